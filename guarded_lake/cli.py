@@ -1,0 +1,179 @@
+"""The command line. Each command prints one JSON document, and exits with 1 if a check failed or access was denied."""
+
+from __future__ import annotations
+
+import json
+import os
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from guarded_lake.errors import CheckFailed, LakeError
+from guarded_lake.keys import Keyring
+from guarded_lake.lake import Lake
+from guarded_lake.plans.access.gate import PREVIEW_ROWS, REPORT_ROWS, AccessGate, Answer
+from guarded_lake.plans.audit.reports import newest_first
+from guarded_lake.plans.curation.deliveries import curate_runs
+from guarded_lake.plans.curation.retention import erase_patients, expired_patients
+from guarded_lake.plans.intake.integrity import verify_manifests
+from guarded_lake.plans.intake.landing import land_folder
+from guarded_lake.plans.intake.reading import read_landed
+from guarded_lake.plans.leaks.stored_cells import require_no_leaks
+from guarded_lake.plans.marts.summaries import build_marts
+from guarded_lake.plans.protection.key_upkeep import rotate_lake
+from guarded_lake.plans.runs.daily import run_lake
+from guarded_lake.policy import DEFAULT_ROLES, HEALTH_TABLES, role_policies, table_policies, today
+from guarded_lake.session import materialize
+from guarded_lake.sources.manifests import landed_files
+
+KEY_FILE_VARIABLE = "GUARDED_LAKE_KEYS"
+
+Command = Callable[[AccessGate, Namespace], DataFrame | Answer | dict]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    args = _parser().parse_args(argv)
+    try:
+        result = _write_new_keys(args) if args.name == "new-keys" else args.command(_open_lake(args), args)
+    except (LakeError, OSError) as failure:
+        if isinstance(failure, CheckFailed):
+            _print(failure.report)
+        print(f"error: {failure}", file=sys.stderr)
+        return 1
+    _print(result)
+    return int(isinstance(result, Answer) and not result.allowed)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="guarded_lake", description=__doc__)
+    parser.add_argument("--lake", help="the lake's root folder, as a path or URI")
+    parser.add_argument("--keys", default=os.environ.get(KEY_FILE_VARIABLE), help=f"key file (${KEY_FILE_VARIABLE})")
+    parser.add_argument("--policy", help="JSON file with 'tables', 'roles' or 'fernet_tables' to replace the defaults")
+    commands = parser.add_subparsers(dest="name", required=True)
+    arguments = {
+        "role": {},
+        "table": {},
+        "column": {},
+        "mart": {},
+        "file": {"help": "where to write the keys; it must not exist"},
+        "--key-id": {"default": today()},
+        "--source": {"required": True, "help": "the folder with one CSV file per table"},
+        "--date": {"default": today(), "help": "the run date (today in UTC)"},
+        "--site": {"type": int, "default": 0},
+        "--single-line": {"action": "store_true", "help": "no field holds a line break, so files can be split"},
+        "--as-of": {"action": "store_true", "help": "leave out deliveries after the run date"},
+        "--known": {"help": "text file with one known plaintext value per line"},
+        "--limit": {"type": int},
+        "--died-before": {"type": date.fromisoformat, "required": True},
+    }
+
+    def add(name: str, summary: str, command: Command | None, *accepted: str, **defaults: int) -> None:
+        subparser = commands.add_parser(name, help=summary, description=summary)
+        for argument in accepted:
+            subparser.add_argument(argument, **arguments[argument])
+        subparser.set_defaults(command=command, **defaults)
+
+    add("new-keys", "write a key file; with --keys, a copy that has a new current key", None, "file", "--key-id")
+    add("run", "land, curate, check and summarise a bundle", _run, "--source", "--date", "--single-line")
+    add("land", "copy a bundle to the raw zone, with a manifest", _land, "--source", "--date", "--site")
+    add("curate", "validate, de-duplicate, seal and store a landed run", _curate, "--date", "--single-line")
+    add("marts", "build the marts from the curated zone", _marts, "--date", "--as-of")
+    add("verify", "list the landed files that don't match their manifests", _verify)
+    add("leak-check", "fail if a stored sensitive cell is unprotected", _leak_check, "--known")
+    add("rotate", "move all tables to the current key", lambda gate, _: rotate_lake(gate.lake))
+    add("purge", "erase the patients who died before a day", _purge, "--died-before")
+    add("roles", "list the roles", lambda gate, _: {"roles": list(gate.roles)})
+    add("view", "the first rows of a role's view", _view, "role", "table", "--limit", limit=PREVIEW_ROWS)
+    add("column", "some cells of one column", _column, "role", "table", "column", "--limit", limit=PREVIEW_ROWS)
+    add("report", "the leading rows of a mart", _report, "role", "mart", "--limit", limit=REPORT_ROWS)
+    add("audit-log", "the newest audit entries", _audit_log, "--limit", limit=REPORT_ROWS)
+    return parser
+
+
+def _open_lake(args: Namespace) -> AccessGate:
+    if not args.lake:
+        raise LakeError("--lake is required")
+    config = json.loads(Path(args.policy).read_text("utf-8")) if args.policy else {}
+    tables = table_policies(config["tables"]) if "tables" in config else HEALTH_TABLES
+    roles = role_policies(config["roles"]) if "roles" in config else DEFAULT_ROLES
+    spark = SparkSession.builder.appName(f"guarded-lake {args.name}").getOrCreate()
+    return AccessGate(Lake(spark, args.lake, _read_keys(args), tables, config.get("fernet_tables")), roles)
+
+
+def _read_keys(args: Namespace) -> Keyring | None:
+    return Keyring.from_json(Path(args.keys).read_text("utf-8")) if args.keys else None
+
+
+def _write_new_keys(args: Namespace) -> dict:
+    keyring = _read_keys(args).with_new_key(args.key_id) if args.keys else Keyring.generate(args.key_id)
+    with open(args.file, "x", encoding="utf-8", opener=lambda path, flags: os.open(path, flags, 0o600)) as file:
+        file.write(keyring.to_json())
+    return {"current_id": keyring.current_id, "key_ids": list(keyring.data_keys)}
+
+
+def _run(gate: AccessGate, args: Namespace) -> DataFrame:
+    return run_lake(gate.lake, args.source, args.date, multiline=not args.single_line)
+
+
+def _land(gate: AccessGate, args: Namespace) -> DataFrame:
+    return land_folder(gate.lake, args.source, args.date, args.site)
+
+
+def _curate(gate: AccessGate, args: Namespace) -> DataFrame:
+    return curate_runs(gate.lake, read_landed(gate.lake, args.date, multiline=not args.single_line), [args.date])
+
+
+def _marts(gate: AccessGate, args: Namespace) -> DataFrame:
+    return build_marts(gate.lake, args.date, args.as_of)
+
+
+def _verify(gate: AccessGate, args: Namespace) -> DataFrame:
+    faults = materialize(verify_manifests(landed_files(gate.lake.raw)).where("status != 'ok'"))
+    if not faults.isEmpty():
+        raise CheckFailed(f"{faults.count()} landed files don't match their manifests", faults)
+    return faults
+
+
+def _leak_check(gate: AccessGate, args: Namespace) -> DataFrame:
+    known = gate.lake.spark.read.text(args.known).toDF("known_text") if args.known else None
+    return require_no_leaks(gate.lake, known)
+
+
+def _purge(gate: AccessGate, args: Namespace) -> DataFrame:
+    return erase_patients(gate.lake, expired_patients(gate.lake, args.died_before))
+
+
+def _view(gate: AccessGate, args: Namespace) -> Answer:
+    return gate.preview(args.role, args.table, args.limit)
+
+
+def _column(gate: AccessGate, args: Namespace) -> Answer:
+    answer = gate.column(args.role, args.table, args.column)
+    return Answer(answer.decision, answer.rows.limit(args.limit)) if answer.allowed else answer
+
+
+def _report(gate: AccessGate, args: Namespace) -> Answer:
+    return gate.mart(args.role, args.mart, args.limit)
+
+
+def _audit_log(gate: AccessGate, args: Namespace) -> DataFrame:
+    return newest_first(gate.lake.audit_log.lines()).orderBy("recency_rank").limit(args.limit)
+
+
+def _print(result: DataFrame | Answer | dict) -> None:
+    if isinstance(result, Answer):
+        result = {"allowed": result.allowed, "outcome": result.decision.outcome, **_as_document(result.rows)}
+    elif isinstance(result, DataFrame):
+        result = _as_document(result)
+    print(json.dumps(result, indent=2, default=str))
+
+
+def _as_document(report: DataFrame | None) -> dict:
+    """Only for reports and previews, which are small."""
+    if report is None:
+        return {"columns": [], "rows": []}
+    return {"columns": report.columns, "rows": report.toArrow().to_pylist()}

@@ -14,5 +14,10 @@ def sql_files() -> dict[str, Path]:
 
 
 def expected_sql(path: Path) -> str:
-    """One statement over the input tables: the file's query behind the shared table expressions."""
-    return f"{_SHARED_TABLES.read_text('utf-8')}\nSELECT * FROM (\n{path.read_text('utf-8')}\n)"
+    """A SQL file as one statement over the input tables."""
+    return with_clean_tables(path.read_text("utf-8"))
+
+
+def with_clean_tables(query: str) -> str:
+    """A query behind the table expressions that all SQL files share."""
+    return f"{_SHARED_TABLES.read_text('utf-8')}SELECT * FROM (\n{query}\n)"

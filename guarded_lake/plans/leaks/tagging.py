@@ -98,12 +98,16 @@ def _fit_and_score(examples: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def _with_features(words: DataFrame) -> DataFrame:
-    """Replace `context` by hashed features: each position's shape and last character, and neighbouring pairs."""
+    """Replace `context` by hashed features: each word's last character and shape, and neighbouring pairs.
+
+    The farthest word gives only its last character. It often belongs to the sentence before, which the model
+    would otherwise learn by heart.
+    """
     places = range(len(CONTEXT))
     terms = [
-        *[f"concat('{place}=', context[{place}])" for place in places],
         *[f"concat('{place}$', right(context[{place}], 1))" for place in places],
-        *[f"concat('{place}+', context[{place}], ' ', context[{place + 1}])" for place in places[:-1]],
+        *[f"concat('{place}=', context[{place}])" for place in places[1:]],
+        *[f"concat('{place}+', context[{place}], ' ', context[{place + 1}])" for place in places[1:-1]],
     ]
     hasher = HashingTF(numFeatures=FEATURE_BUCKETS, binary=True, inputCol="terms", outputCol="features")
     return hasher.transform(words.withColumn("terms", F.expr(f"array({', '.join(terms)})"))).drop("terms", "context")

@@ -130,8 +130,9 @@ def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the marts' source tables and build all three marts under the newest run date."""
     sources = {table for mart in MARTS.values() for table in mart.sources}
     deliveries = Records.from_folder(spark, data_dir).deliveries(*sources)
-    newest = max(run_dates_in(*deliveries.values()), default=today())
-    return build_marts(_sandbox_with_curated(spark, deliveries), newest)
+    newest = max(run_dates_in(*deliveries.values()), default=None)
+    report = build_marts(_sandbox_with_curated(spark, deliveries), newest or today())
+    return report.withColumn(RUN_DATE, F.lit(newest).cast("string"))
 
 
 def condition_prevalence_by_age(spark: SparkSession, data_dir: str) -> DataFrame:

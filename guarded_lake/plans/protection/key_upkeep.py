@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from guarded_lake.functions import crypto
 from guarded_lake.lake import Lake, quarantine_policy
 from guarded_lake.operators.protection import Cipher, data_key_id, filled_cells
-from guarded_lake.operators.shaping import cells
+from guarded_lake.operators.shaping import cells, of_table, total
 from guarded_lake.policy import KEY_ID, RUN_DATE
 from guarded_lake.sandbox import sandbox_with_sealed_patients
+from guarded_lake.session import run_concurrently, union_all
 from guarded_lake.sources.tables import PartitionedTable
 
 ROTATION_COUNTS = ("rotated_cells", "sealed_cells", "lost_cells")
@@ -85,10 +87,16 @@ def rotate_table(lake: Lake, table: str) -> DataFrame:
     return rotated.read()
 
 
-def rotate_quarantine(lake: Lake, table: str) -> None:
-    """Move a table's rejects to the current key as well, so that the older keys can be destroyed."""
-    quarantine, policy = lake.quarantine(table), quarantine_policy(lake.policies[table])
-    quarantine.replace(lake.cipher.seal(lake.cipher.unseal(quarantine.read(), policy), policy))
+def rotate_lake(lake: Lake) -> DataFrame:
+    """Rotate every table and its rejects, and return the totals of `rotate_table`'s counts per table."""
+
+    def rotate(table: str) -> DataFrame:
+        rejects, policy = lake.quarantine(table), quarantine_policy(lake.policies[table])
+        rejects.replace(lake.cipher.seal(lake.cipher.unseal(rejects.read(), policy), policy))
+        return of_table(rotate_table(lake, table).agg(*[total(name).alias(name) for name in ROTATION_COUNTS]), table)
+
+    sealed = [table for table, policy in lake.policies.items() if policy.sealed_columns]
+    return union_all(run_concurrently(lake.spark, [partial(rotate, table) for table in sealed]))
 
 
 def _looks_like_fernet(cell: Column) -> Column:

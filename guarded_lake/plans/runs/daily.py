@@ -16,7 +16,7 @@ from guarded_lake.session import union_all
 
 
 def run_lake(lake: Lake, source_dir: str, run_date: str, multiline: bool = True) -> DataFrame:
-    """Take the CSV files in `source_dir` through all stages, and return the marts as `mart_cells` does.
+    """Take the CSV files in `source_dir` through all stages, and return the report of `build_marts`.
 
     The first stage that fails ends the run with its error. Running a date again duplicates nothing. The
     time and memory of the finished stages are appended to the lake's stage metrics either way.
@@ -31,10 +31,9 @@ def run_lake(lake: Lake, source_dir: str, run_date: str, multiline: bool = True)
         with meter.stage("leak_check"):
             require_no_leaks(lake, run_date=run_date)
         with meter.stage("marts"):
-            build_marts(lake, run_date)
+            return build_marts(lake, run_date)
     finally:
         meter.store(population)
-    return mart_cells(lake, run_date)
 
 
 def mart_cells(lake: Lake, run_date: str) -> DataFrame:
