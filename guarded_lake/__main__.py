@@ -1,5 +1,5 @@
 import sys
 
-from guarded_lake.cli import main
+from guarded_lake.cli.main import main
 
 sys.exit(main())

@@ -13,6 +13,10 @@ class KeyringError(LakeError):
     """A key that the job needs is missing or malformed."""
 
 
+class ConfigError(LakeError):
+    """A policy is malformed or contradicts itself."""
+
+
 class AccessDenied(LakeError):
     """A job ran under a role that may not read its input."""
 
@@ -23,3 +27,7 @@ class CheckFailed(LakeError):
     def __init__(self, message: str, report: DataFrame):
         super().__init__(message)
         self.report = report
+
+
+class EmptyRun(CheckFailed):
+    """A run date gave no valid row in any table, which usually means a wrong date or folder."""

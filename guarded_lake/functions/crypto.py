@@ -59,6 +59,18 @@ def decrypt(cell: Column, key: Column, context: str, strict: bool = False) -> Co
     return open_cell(cell, key, aad=F.lit(context)).cast("string")
 
 
+def fernet_body(value: Column, key: FernetKey) -> Column:
+    """The part of a Fernet token that gets signed. Its IV is random, so it must be computed only once per cell."""
+    header = F.expr("unhex(concat('80', lpad(hex(unix_seconds(current_timestamp())), 16, '0')))")
+    text = value.cast("string").cast("binary")
+    return F.concat(header, F.aes_encrypt(text, key.encryption, F.lit("CBC"), F.lit("PKCS")))
+
+
+def fernet_token(body: Column, key: FernetKey) -> Column:
+    """The signed text of a `fernet_body`. Spark's base64 has the standard alphabet, and breaks long lines."""
+    return F.translate(F.base64(F.concat(body, F.unhex(hmac_sha256(body, key.signing)))), "+/\r\n", "-_")
+
+
 def fernet_bytes(text: Column) -> Column:
     """The bytes of a well-formed Fernet token, null for any other text."""
     standard_base64 = F.replace(F.replace(text, F.lit("-"), F.lit("+")), F.lit("_"), F.lit("/"))

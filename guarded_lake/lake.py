@@ -56,6 +56,13 @@ class Lake:
         types = quarantine_policy(self.policies[table]).stored_types
         return PartitionedTable(self.root.child("quarantine", table), types, file_format="json")
 
+    def unopened_cells(self, table: str) -> PartitionedTable:
+        """Where key rotation keeps the ciphertext that it couldn't open, beside the row's readable columns."""
+        policy = self.policies[table]
+        readable = {name: kind for name, kind in policy.stored_types.items() if name not in policy.sensitive}
+        types = {**readable, "column_name": "string", "cell": "binary", "rotated_to": "string"}
+        return PartitionedTable(self.root.child("quarantine", f"{table}_cells"), types, ("rotated_to", RUN_DATE))
+
     def mart(self, name: str, types: Mapping[str, str]) -> PartitionedTable:
         return PartitionedTable(self.root.child("marts", name), {**types, RUN_DATE: "string"})
 
@@ -68,10 +75,15 @@ class Lake:
 
     def stored(self, table: str) -> DataFrame:
         """A table's curated rows as they lie in storage."""
-        if table in self.fernet_tables:
-            schema = ddl(self.policies[table].delivered_types)
-            return self.spark.read.schema(schema).parquet(self.fernet_tables[table])
-        return self.curated(table).read()
+        if table not in self.fernet_tables:
+            return self.curated(table).read()
+        policy = self.policies[table]
+        types = policy.delivered_types | dict.fromkeys(policy.sealed_columns, "string")
+        schema = ddl(types | {alias: types[column] for alias, column in policy.aliases.items()})
+        rows = self.spark.read.schema(schema).parquet(self.fernet_tables[table])
+        for alias, column in policy.aliases.items():
+            rows = rows.withColumn(column, F.coalesce(column, alias)).drop(alias)
+        return rows
 
     def records(self) -> Records:
         """The curated zone, decrypted, for trusted jobs. People read it through an `AccessGate`."""

@@ -1,4 +1,4 @@
-"""Gap-free row numbers without sorting everything in one task."""
+"""Running totals and gap-free row numbers without sorting everything in one task."""
 
 from __future__ import annotations
 
@@ -13,14 +13,19 @@ _SIGN_BIT = -(2**63)
 
 
 def with_row_numbers(rows: DataFrame, position: Column, name: str) -> DataFrame:
-    """Number the rows from 0 in the order of `position`, a unique bigint that may have gaps.
+    """Number the rows from 0 in the order of `position`, a unique bigint that may have gaps."""
+    return with_total_before(rows, position, F.lit(1), name)
 
-    Rows are numbered within blocks of neighbouring positions, and each block learns how many rows precede
-    it from the same scheme applied to the block sizes. The width of a block bounds its window, however the
-    positions are spread.
+
+def with_total_before(rows: DataFrame, position: Column, weight: Column, name: str) -> DataFrame:
+    """Add the total `weight` of the rows at a smaller `position`, a unique bigint that may have gaps.
+
+    Rows are summed within blocks of neighbouring positions, and each block learns what precedes it from the
+    same scheme applied to the block totals. The width of a block bounds its window, however the positions
+    are spread. `rows` is scanned once per level, so materialize it first if it is costly to compute.
     """
     unsigned = position.cast("bigint").bitwiseXOR(F.lit(_SIGN_BIT))
-    weighted = rows.withColumns({"_position": unsigned, "_weight": F.lit(1)})
+    weighted = rows.withColumns({"_position": unsigned, "_weight": weight})
     return _with_weight_before(weighted, _BLOCK_BITS).select(*rows.columns, F.col("_before").alias(name))
 
 

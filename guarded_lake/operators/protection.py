@@ -14,6 +14,7 @@ from guarded_lake.errors import KeyringError
 from guarded_lake.functions import crypto
 from guarded_lake.functions.parsing import as_column, parse_year
 from guarded_lake.keys import Keyring
+from guarded_lake.operators.shaping import computed_once
 from guarded_lake.policy import BIRTH_YEAR, KEY_ID, PATIENT_TOKEN, TablePolicy
 from guarded_lake.session import ddl, literal_frame
 
@@ -65,6 +66,13 @@ class Cipher:
             changes[PATIENT_TOKEN] = self.link_token(policy.subject)
         return rows.withColumns(changes)
 
+    def seal_as_fernet(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
+        """Replace the sensitive cells by Fernet tokens under the newest Fernet key, adding no column."""
+        key, columns = self.fernet_keys[0], policy.sealed_columns
+        bodies = F.struct(*[crypto.fernet_body(F.col(column), key).alias(column) for column in columns])
+        tokens = {column: crypto.fernet_token(F.col("_bodies")[column], key) for column in columns}
+        return computed_once(rows, "_bodies", bodies).withColumns(tokens).drop("_bodies")
+
     def unseal(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Open a sealed table. A cell that doesn't open fails the job, so that no later write can lose it."""
         unknown_key = F.raise_error(F.concat(F.lit("no key opens the rows sealed under "), F.col(KEY_ID)))
@@ -148,7 +156,7 @@ def data_key_id() -> Column:
 
 def filled_cells(columns: Sequence[str]) -> Column:
     """How many of the columns are not null."""
-    return sum((F.col(column).isNotNull().cast("int") for column in columns), F.lit(0))
+    return F.expr(" + ".join(f"int(`{column}` IS NOT NULL)" for column in columns) or "0")
 
 
 def _context(policy: TablePolicy, column: str) -> str:

@@ -5,8 +5,8 @@ The values are secrets, so they never become literals of a plan.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from guarded_lake.operators.protection import hidden_values
 INLINE_VALUES = 1_000
 INLINE_VALUE_LENGTH = 200
 
+_LOOK_AHEAD = 6
+
 
 def contained_values(rows: DataFrame, text: str, values: DataFrame, carry: Sequence[Column | str]) -> DataFrame:
     """The `carry` columns of each row, with every distinct `value` that its text contains. Both sides may be huge.
@@ -69,11 +71,18 @@ def _stretches(text: Column, alphabets: dict[int, list[str]]) -> Column:
 
 
 def _any_of(values: Iterable[str]) -> str:
-    """A pattern for the literal values, grouped by first character so that few are tried at each position."""
-    branches = [
-        f"{_escaped(first)}(?:{'|'.join(_escaped(value[1:]) for value in group)})"
-        for first, group in groupby(sorted(set(values)), key=lambda value: value[0])
-    ]
+    """A pattern for the literal values.
+
+    Trying every value at every position is slow. So a look-ahead first checks each of the next few characters
+    against those that the values have in that place, which rules out nearly all positions.
+    """
+    by_lead = defaultdict(set)
+    for value in values:
+        by_lead[min(len(value), _LOOK_AHEAD)].add(value)
+    branches = []
+    for lead, group in sorted(by_lead.items()):
+        possible = "".join(f"[{_escaped(sorted({value[place] for value in group}))}]" for place in range(lead))
+        branches.append(f"(?={possible})(?:{'|'.join(map(_escaped, sorted(group)))})")
     return "|".join(branches) or "(?!)"
 
 

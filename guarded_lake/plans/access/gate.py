@@ -13,6 +13,7 @@ from guarded_lake.operators.protection import filled_cells
 from guarded_lake.plans.access.rules import ALLOWED, Decision, decide
 from guarded_lake.plans.marts.summaries import MARTS
 from guarded_lake.policy import DEFAULT_ROLES, RUN_DATE, RolePolicy
+from guarded_lake.records import Records
 
 # How many rows a preview and a mart report show.
 PREVIEW_ROWS = 50
@@ -112,6 +113,19 @@ class AccessGate:
         rows = self._revealed(rows, decision) if allowed else rows.withColumn(column, F.lit(None).cast("string"))
         return rows.select(*[name for name in policy.key if name not in policy.sensitive], RUN_DATE, column)
 
+    def guarded(self, role: str, records: Records, with_phi: bool) -> Records:
+        """The records for a job that runs on a role's behalf. Each table is authorised and logged as it is first used.
+
+        Pass `with_phi` if the job's result shows sensitive values. Using a table raises `AccessDenied` if the
+        role may not see that much of it.
+        """
+
+        def read(table: str) -> DataFrame:
+            self.authorize(role, table, self.lake.policies[table].visible_columns(with_phi)).raise_if_denied()
+            return records.delivered(table)
+
+        return Records(read, records.policies)
+
     def _logged(self, decision: Decision) -> Decision:
         self.lake.audit_log.append(decision.role, decision.table, decision.columns, decision.allowed, decision.outcome)
         return decision

@@ -11,16 +11,21 @@ from guarded_lake.functions.parsing import utc_date
 from guarded_lake.operators.numbering import with_row_numbers
 from guarded_lake.plans.access.rules import sensitive_columns, with_table_denial
 from guarded_lake.policy import HEALTH_TABLES, TablePolicy
+from guarded_lake.session import materialize
 from guarded_lake.sources.audit_log import entries
 from guarded_lake.sources.inputs import read_input
 
 
 def newest_first(lines: DataFrame) -> DataFrame:
     """All entries with `recency_rank`, which is 1 for the one appended last, whatever its timestamp."""
-    numbered = with_row_numbers(entries(lines), F.bitwise_not("line_no"), "newer_entries")
-    return numbered.selectExpr(
-        "line_no", "newer_entries + 1 AS recency_rank", "role_name", "table_name", "column_names", "allowed", "logged_at"
-    )
+    numbered = with_row_numbers(materialize(entries(lines)), F.bitwise_not("line_no"), "newer_entries")
+    rank = (F.col("newer_entries") + 1).alias("recency_rank")
+    return numbered.select("line_no", rank, "role_name", "table_name", "column_names", "allowed", "logged_at")
+
+
+def latest_entries(lines: DataFrame, limit: int) -> DataFrame:
+    """The `limit` entries that were appended last, newest first. Each task keeps only that many."""
+    return entries(lines).orderBy(F.desc("line_no")).limit(limit)
 
 
 def sensitive_column_use(lines: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> DataFrame:

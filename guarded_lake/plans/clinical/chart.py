@@ -22,25 +22,20 @@ CHART_COLUMNS = {
 }
 
 
-def chart_summary(gate: AccessGate, role: str, records: Records | None = None) -> DataFrame:
+def patient_charts(records: Records) -> DataFrame:
     """Each patient's name, visits, open conditions and medications, and latest heart rate.
 
-    Reads the gate's curated zone unless other `records` are given. Every table is reduced to one row per
-    patient before it is joined, so a patient with very many rows is no burden.
-
-    Raises:
-        AccessDenied: the role may not see one of `CHART_COLUMNS`.
+    Every table is reduced to one row per patient before it is joined, so a patient with very many rows is no burden.
     """
-    for table, columns in CHART_COLUMNS.items():
-        gate.authorize(role, table, columns).raise_if_denied()
-    records = records or gate.lake.records()
 
     def open_codes(table: str) -> DataFrame:
         ongoing = records.valid(table).where(F.isnull("stop_at"))
         return ongoing.groupBy("patient").agg(F.count_distinct("code").alias(f"open_{table}"))
 
-    visits = records.current("encounters", "patient", "start_at").groupBy("patient").agg(
-        F.count("*").alias("encounter_count"), F.max(parse_date("start_at")).alias("last_visit")
+    visits = (
+        records.current("encounters", "patient", "start_at")
+        .groupBy("patient")
+        .agg(F.count("*").alias("encounter_count"), F.max(parse_date("start_at")).alias("last_visit"))
     )
     rate = parse_number("obs_value")
     is_reading = (F.col("code") == HEART_RATE) & parse_date("taken_at").isNotNull() & rate.isNotNull()
@@ -53,6 +48,17 @@ def chart_summary(gate: AccessGate, role: str, records: Records | None = None) -
     return chart.fillna(0, ["encounter_count", "open_conditions", "open_medications"])
 
 
+def chart_summary(gate: AccessGate, role: str, records: Records | None = None) -> DataFrame:
+    """`patient_charts` for a role, from the gate's curated zone unless other `records` are given.
+
+    Raises:
+        AccessDenied: the role may not see one of `CHART_COLUMNS`.
+    """
+    for table, columns in CHART_COLUMNS.items():
+        gate.authorize(role, table, columns).raise_if_denied()
+    return patient_charts(records or gate.lake.records())
+
+
 def patient_chart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart summary of every patient, read and logged as a clinician."""
     return chart_summary(AccessGate(sandbox_lake(spark)), "clinician", Records.from_folder(spark, data_dir))

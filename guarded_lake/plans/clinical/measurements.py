@@ -1,7 +1,9 @@
-"""The usual range of each numeric measurement."""
+"""Numeric measurements: their values in standard form, and the usual range of each."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,59 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 # A quantile's rank is off by at most one part in this many.
 RANK_ACCURACY = 1_000
 
+# A comma before three digits may mark thousands or decimals, so such a text is not guessed at.
+_MEASUREMENT = r"\A *[<>]? *(-?[0-9]+(?:\.[0-9]+|,[0-9]{1,2})?) *\z"
+
+
+class Conversion(NamedTuple):
+    """The standard value is (value + offset) * factor."""
+
+    units: str
+    factor: float
+    offset: float = 0.0
+
+
+# The customary units that some senders use, with their metric equivalents.
+TO_STANDARD_UNITS = {
+    "lb": Conversion("kg", 0.45359237),
+    "in": Conversion("cm", 2.54),
+    "°F": Conversion("°C", 5 / 9, offset=-32.0),
+}
+
+
+def standard_measurements(records: Records) -> DataFrame:
+    """Every observation but the notes as a number in metric units, without the patient.
+
+    `handling` is the first that applies of 'no_number', 'limit' (as in '<0.1', where `comparator` keeps the
+    sign), 'converted', 'reformatted' (padding or a decimal comma) and 'as_sent'.
+    """
+    columns = ("encounter", "code", "taken_at", "category", "obs_value", "units")
+    measured = records.current("observations", *columns).where("category IS DISTINCT FROM 'note'")
+    parsed = measured.withColumn("digits", F.regexp_extract("obs_value", _MEASUREMENT, 1))
+    parsed = parsed.withColumn("number", F.translate("digits", ",", ".").try_cast("double"))
+
+    value, units = F.col("number"), F.col("units")
+    for sent, standard in TO_STANDARD_UNITS.items():
+        value = F.when(F.col("units") == sent, (F.col("number") + standard.offset) * standard.factor).otherwise(value)
+        units = F.when(F.col("units") == sent, standard.units).otherwise(units)
+    sign = F.expr("left(ltrim(obs_value), 1)")
+    handling = (
+        F.when(F.isnull("number"), "no_number")
+        .when(sign.isin("<", ">"), "limit")
+        .when(F.col("units").isin(list(TO_STANDARD_UNITS)), "converted")
+        .when(F.expr("digits != obs_value OR contains(digits, ',')"), "reformatted")
+        .otherwise("as_sent")
+    )
+    return parsed.withColumn("handling", handling).select(
+        "encounter",
+        "code",
+        "taken_at",
+        F.when(F.col("handling") == "limit", sign).alias("comparator"),
+        value.alias("standard_value"),
+        units.alias("units"),
+        "handling",
+    )
+
 
 def measurement_ranges(records: Records) -> DataFrame:
     """The count and approximate quantiles of the numbers per code and units.
@@ -19,7 +74,7 @@ def measurement_ranges(records: Records) -> DataFrame:
     Tasks summarise their rows in small mergeable sketches, so no code's values meet in one place.
     """
     observations = records.current("observations", "code", "units", "obs_value")
-    summaries = (
+    return (
         observations.withColumn("value", parse_number("obs_value"))
         .where(F.isnotnull("value"))
         .groupBy("code", "units")
@@ -27,8 +82,14 @@ def measurement_ranges(records: Records) -> DataFrame:
             F.count("*").alias("value_count"),
             F.percentile_approx("value", list(QUANTILES.values()), RANK_ACCURACY).alias("quantiles"),
         )
+        .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )
-    return summaries.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}).drop("quantiles")
+
+
+def standardize_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn delivered readings such as ' 72 ', '7,5', '<0.1' or pounds into comparable numbers."""
+    return standard_measurements(Records.from_folder(spark, data_dir))
 
 
 def approx_observation_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,10 @@ class Backfill:
         markers = [name.partition("-") for name in self._finished.names()]
         return {unquote(run_date): int(attempt) for attempt, _, run_date in markers if attempt.isdigit()}
 
+    def pending(self, run_dates: Iterable[str]) -> list[str]:
+        """Those of the run dates that aren't finished, oldest first."""
+        return sorted(set(run_dates) - self.finished().keys())
+
     def run(
         self, deliveries: Mapping[str, DataFrame], run_dates: Sequence[str], step: int = RUN_DATES_PER_WRITE
     ) -> list[str]:
@@ -38,7 +42,7 @@ class Backfill:
         """
         attempt = 1 + sum(name.isdigit() for name in self._attempts.names())
         self._attempts.add_file(str(attempt))
-        pending = sorted(set(run_dates) - self.finished().keys())
+        pending = self.pending(run_dates)
         for start in range(0, len(pending), step):
             store_deliveries(self._lake, deliveries, pending[start : start + step])
             for run_date in pending[start : start + step]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.config import table_policies
 from guarded_lake.lake import Lake
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.protection import filled_cells
 from guarded_lake.operators.shaping import of_table, total
 from guarded_lake.plans.curation.deliveries import store_deliveries
-from guarded_lake.policy import RUN_DATE, table_policies, today
+from guarded_lake.policy import RUN_DATE, today
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import union_all
 from guarded_lake.sources.inputs import read_input

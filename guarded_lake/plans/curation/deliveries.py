@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.errors import CheckFailed
+from guarded_lake.errors import CheckFailed, EmptyRun
 from guarded_lake.lake import Lake, quarantine_policy
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.shaping import of_table, run_dates_in, total
@@ -81,7 +81,8 @@ def curate_runs(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequ
     `valid_rows` is counted while writing and `written_rows` from storage afterwards.
 
     Raises:
-        CheckFailed: a run wrote no row in any table, or storage doesn't hold what was written.
+        CheckFailed: storage doesn't hold what was written.
+        EmptyRun: a run wrote no row in any table. The other runs are stored all the same.
     """
     report = []
     for start in range(0, len(run_dates), RUN_DATES_PER_WRITE):
@@ -91,7 +92,7 @@ def curate_runs(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequ
         raise CheckFailed("the curated zone doesn't hold the rows that were written to it", frame)
     empty_runs = set(run_dates) - {run_date for _, run_date, *_, written in report if written}
     if empty_runs:
-        raise CheckFailed(f"no table has a valid row for {', '.join(sorted(empty_runs))}", frame)
+        raise EmptyRun(f"no table has a valid row for {', '.join(sorted(empty_runs))}", frame)
     return frame
 
 
@@ -122,7 +123,7 @@ def _curate_and_count(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates
     )
     valid_by_table = dict(zip(present, stored))
     in_storage = _count_by_run(
-        {table: _of_runs(lake.curated(table).read(), run_dates).selectExpr(RUN_DATE, "true AS flag") for table in present}
+        {table: lake.curated(table).read(zip(run_dates)).selectExpr(RUN_DATE, "true AS flag") for table in present}
     )
     report = []
     for table in lake.policies:
@@ -193,11 +194,11 @@ def _record_ref(policy: TablePolicy) -> Column:
 
 
 def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate every delivery of the six tables and report each run's row counts, those of failed runs too."""
+    """Curate every delivery of the six tables and report each run's row counts, those of empty runs too."""
     deliveries = Records.from_folder(spark, data_dir).deliveries()
     try:
         return curate_runs(sandbox_lake(spark), deliveries, run_dates_in(*deliveries.values()))
-    except CheckFailed as failure:
+    except EmptyRun as failure:
         return failure.report
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
@@ -10,17 +11,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.errors import LakeError
 from guarded_lake.functions.parsing import parse_date
+from guarded_lake.inventory import sealed_copies
 from guarded_lake.lake import Lake
 from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.shaping import of_table
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.policy import PATIENT_TOKEN
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import literal_frame, run_concurrently, union_all
+from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.tables import PartitionedTable
 
 RETENTION_CUTOFF = date(2025, 1, 1)
+PURGE_REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
 
 _ORDERED, _DONE = "_ORDERED", "_DONE"
 
@@ -31,39 +37,52 @@ def expired_patients(lake: Lake, died_before: date) -> DataFrame:
     return latest.where(parse_date("deathdate") < F.lit(died_before)).select(F.col("id").alias(PATIENT_TOKEN))
 
 
-def erase_patients(lake: Lake, tokens: DataFrame, also_from: Sequence[PartitionedTable] = ()) -> DataFrame:
-    """Remove the patients from every curated table, every quarantine and `also_from`, in all partitions.
+def tokens_of(lake: Lake, patient_ids: DataFrame) -> DataFrame:
+    """The tokens of a single column of patient ids, such as those of people who asked to be forgotten."""
+    return patient_ids.toDF("id").select(lake.cipher.link_token("id").alias(PATIENT_TOKEN))
+
+
+def erase_patients(lake: Lake, tokens: DataFrame) -> DataFrame:
+    """Remove the patients from the curated zone and from every sealed copy of it, in all partitions.
 
     The tokens are stored as an order before anything is removed, and a run carries out all open orders.
     So running again finishes an interrupted purge, even if the rows that named the patients are gone.
     Only partitions that hold such a patient are rewritten, and the remaining cells keep their ciphertext.
+    Delivered files and exports are never altered, so they need a retention period of their own.
 
-    Returns rows_before, rows_erased and rows_after for each curated table.
-    """
-    orders = lake.root.child("erasures")
-    new_order = orders.child(uuid.uuid4().hex)
-    tokens.select(PATIENT_TOKEN).write.parquet(new_order.path)
-    new_order.add_file(_ORDERED)
-    open_orders = [
-        order
-        for order in map(orders.child, orders.names())
-        if order.child(_ORDERED).exists() and not order.child(_DONE).exists()
-    ]
-    doomed = lake.spark.read.schema(f"{PATIENT_TOKEN} binary").parquet(*[order.path for order in open_orders])
+    Returns rows_before, rows_erased and rows_after for each curated table, as counted in storage.
 
+    Raises:
+        LakeError: the lake still reads Fernet tables, which it doesn't own and so can't erase from.
+    """
+    if lake.fernet_tables:
+        raise LakeError(f"rotate {', '.join(lake.fernet_tables)} into the lake before purging")
+    orders = _open_orders(lake, tokens)
+    doomed = lake.spark.read.schema(f"{PATIENT_TOKEN} binary").parquet(*[order.path for order in orders])
     names = [name for name, policy in lake.policies.items() if policy.subject]
-    curated = [lake.curated(name) for name in names]
-    tables = [*curated, *map(lake.quarantine, names), *also_from]
+    others = [*map(lake.unopened_cells, names), *[copy.storage for copy in sealed_copies(lake)]]
+    tables = [*map(lake.curated, names), *[one for one in others if PATIENT_TOKEN in one.types and one.folder.exists()]]
+
     before, affected = _inspect(tables, doomed)
-    run_concurrently(lake.spark, [partial(_erase_from, table, doomed, hit) for table, hit in zip(tables, affected) if hit])
-    after, _ = _inspect(curated, doomed)
-    for order in open_orders:
+    erasures = [partial(_erase_from, table, doomed, hit) for table, hit in zip(tables, affected) if hit]
+    run_concurrently(lake.spark, erasures)
+    for order in orders:
         order.add_file(_DONE)
 
-    report = [(name, old, old - new, new) for name, old, new in zip(names, before, after)]
-    return literal_frame(
-        lake.spark, report, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
-    )
+    remaining = union_all(of_table(lake.curated(name).read().select(), name) for name in names)
+    after = Counter(dict(remaining.groupBy("table_name").count().collect()))
+    report = [(name, rows, rows - after[name], after[name]) for name, rows in zip(names, before)]
+    return literal_frame(lake.spark, report, PURGE_REPORT)
+
+
+def _open_orders(lake: Lake, tokens: DataFrame) -> list[Folder]:
+    """Store the tokens as a new order, and return it with all earlier ones that were never finished."""
+    orders = lake.root.child("erasures")
+    new_order = orders.child(uuid.uuid4().hex)
+    tokens.select(PATIENT_TOKEN).write.parquet(new_order.path)
+    new_order.add_file(_ORDERED)
+    stored = map(orders.child, orders.names())
+    return [order for order in stored if order.child(_ORDERED).exists() and not order.child(_DONE).exists()]
 
 
 def _inspect(tables: Sequence[PartitionedTable], doomed: DataFrame) -> tuple[list[int], list[list[list[str]]]]:

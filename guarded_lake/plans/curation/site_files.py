@@ -16,28 +16,23 @@ from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.policy import HEALTH_TABLES, RUN_DATE, TablePolicy
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import union_all
-from guarded_lake.sources.csv_files import UNKNOWN_FIELDS, as_delivery, parse_csv_cells
+from guarded_lake.sources.csv_files import as_delivery, parse_csv_cells
 from guarded_lake.sources.files import FILE_BYTES
 from guarded_lake.sources.inputs import read_input
 
-_FILE_COLUMNS = (UNKNOWN_FIELDS, "file_id")
-
 
 def per_file_policies(policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> dict[str, TablePolicy]:
-    """The policies for a lake of site files, whose rows remember their file and are unique only within it.
+    """The policies for a lake of site files, whose rows remember their file and are unique only within it."""
 
-    Nobody has classified the columns that a site adds of its own accord, so they are kept, but sealed.
-    """
-    return {
-        name: replace(
+    def per_file(policy: TablePolicy) -> TablePolicy:
+        return replace(
             policy,
-            columns=(*policy.columns, *_FILE_COLUMNS),
+            columns=(*policy.columns, "file_id"),
             key=(*policy.key, "file_id") if policy.key else (),
-            sensitive=(*policy.sensitive, UNKNOWN_FIELDS),
             types={**policy.types, "file_id": "bigint"},
         )
-        for name, policy in policies.items()
-    }
+
+    return {name: per_file(policy.keeping_unknown_fields()) for name, policy in policies.items()}
 
 
 def curate_site_files(lake: Lake, files: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def curate_site_files(lake: Lake, files: DataFrame) -> DataFrame:
     """
     deliveries = {}
     for table, policy in lake.policies.items():
-        declared = replace(policy, columns=tuple(name for name in policy.columns if name not in _FILE_COLUMNS))
+        declared = replace(policy, columns=tuple(name for name in policy.columns if name != "file_id"))
         own_files = files.where(F.col("filename") == f"{table}.csv").select("file_id", RUN_DATE, FILE_BYTES)
         deliveries[table] = as_delivery(parse_csv_cells(own_files, declared), declared)
     store_deliveries(lake, deliveries)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,40 +13,53 @@ from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.policy import HEALTH_TABLES, PATIENTS, RUN_DATE, TablePolicy
+from guarded_lake.records import Records
 from guarded_lake.session import union_all
-from guarded_lake.sources.csv_files import as_delivery, parse_csv_cells, read_csv_files
-from guarded_lake.sources.files import FILE_BYTES, stored_content, stored_first_line
+from guarded_lake.sources.csv_files import (
+    as_delivery,
+    header_columns,
+    parse_csv_cells,
+    read_csv_files,
+    without_aliases,
+)
+from guarded_lake.sources.csv_pieces import CsvFile, csv_pieces
+from guarded_lake.sources.files import FILE_BYTES, with_size_and_header
 from guarded_lake.sources.inputs import read_input
-from guarded_lake.sources.manifests import MANIFEST_NAME, delivered_name, landed_sites, parse_manifest, raw_path
+from guarded_lake.sources.manifests import delivered_name, landed_run_dates, listed_files
+from guarded_lake.sources.tables import empty_frame
+
+# A larger file is cut into pieces, so that no task has to read all of it.
+WHOLE_FILE_BYTES = 512 << 20
 
 
 def check_headers(files: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> DataFrame:
-    """Compare the header of each table's file with its declared columns.
+    """The tables' files, with the verdict on each header in `status`, `missing_columns` and `extra_columns`.
 
     The status is the first that applies of 'unreadable', 'empty', 'missing_required', 'different_columns',
-    'reordered' and 'ok'. `missing_columns` and `extra_columns` name the differences.
+    'reordered' and 'ok'.
     """
+    by_filename = {f"{name}.csv": policy for name, policy in policies.items()}
+
+    def of_file(value: Callable[[TablePolicy], Column]) -> Column:
+        return F.coalesce(*[F.when(F.col("filename") == name, value(policy)) for name, policy in by_filename.items()])
 
-    def of_file(setting: str) -> Column:
-        lists = {f"{name}.csv": ",".join(getattr(policy, setting)).lower() for name, policy in policies.items()}
-        by_name = F.map_from_arrays(F.lit(list(lists)), F.lit(list(lists.values())))
+    def listed(columns: Callable[[TablePolicy], Sequence[str]]) -> Column:
+        lists = [",".join(columns(policy)).lower() for policy in by_filename.values()]
+        by_name = F.map_from_arrays(F.lit(list(by_filename)), F.lit(lists))
         return F.array_remove(F.split(by_name[F.col("filename")], ","), "")
 
-    content = F.col(FILE_BYTES)
+    content, names = F.col(FILE_BYTES), F.expr("split(nullif(header, ''), ',')")
     first_line = F.regexp_extract(file_text(content), r"\A[^\r\n]*+", 0)
     header = F.when(is_utf8(content), F.lower(F.replace(first_line, F.lit('"'))))
-    tables = files.where(F.col("filename").isin([f"{name}.csv" for name in policies]))
-    named = computed_once(tables, "header", header).withColumns(
-        {"names": F.expr("split(nullif(header, ''), ',')"), "expected": of_file("columns"), "required": of_file("required")}
-    )
-    compared = named.withColumns(
-        {
-            "missing": F.array_except("expected", "names"),
-            "extra": F.expr("filter(names, name -> NOT array_contains(expected, name))"),
-        }
+    compared = (
+        computed_once(files.where(F.col("filename").isin(list(by_filename))), "header", header)
+        .withColumn("names", of_file(lambda policy: without_aliases(names, policy)))
+        .withColumns({"expected": listed(header_columns), "required": listed(lambda policy: policy.required)})
+        .withColumn("missing", F.array_except("expected", "names"))
+        .withColumn("extra", F.expr("filter(names, name -> NOT array_contains(expected, name))"))
     )
     return compared.selectExpr(
-        "file_id",
+        *files.columns,
         """CASE
             WHEN header IS NULL THEN 'unreadable'
             WHEN header = '' THEN 'empty'
@@ -60,33 +73,56 @@ def check_headers(files: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH
     )
 
 
-def read_landed(lake: Lake, run_date: str, multiline: bool = True) -> dict[str, DataFrame]:
-    """The rows that all sites landed for a run date, by table. Tables without a file are absent.
+def read_landed(lake: Lake, *run_dates: str) -> dict[str, DataFrame]:
+    """The rows that all sites landed for the run dates, by table. Tables without a file are absent.
 
-    Only files that a manifest lists are read, so a landing in progress is never curated. Files with the
-    same header share one scan.
+    Only files that a manifest lists are read, so a landing in progress is never curated. Planning the scans
+    takes one short row per file, as Spark's own listing does.
     """
-    manifest = stored_content(raw_path(lake.raw, F.lit(MANIFEST_NAME)))
-    sites = landed_sites(lake.raw, run_date).withColumn("content", manifest)
-    files = sites.withColumn("filename", F.explode(parse_manifest(F.col("content"))["files"]["filename"]))
-    paths = files.select(delivered_name("filename").alias("name"), raw_path(lake.raw, F.col("filename")).alias("path"))
-    layouts = defaultdict(list)
-    for name, path, header in paths.withColumn("header", stored_first_line(F.col("path"))).collect():
-        layouts[name.removesuffix(".csv"), header].append(path)
-
-    scans = defaultdict(list)
-    for (table, header), same_header in layouts.items():
-        if header and table in lake.policies:
-            scans[table].append(read_csv_files(lake.spark, same_header, header, lake.policies[table], multiline))
+    listed = listed_files(lake.raw, run_dates).withColumn("filename", delivered_name("filename"))
+    files = defaultdict(list)
+    for run_date, filename, path, size, header in with_size_and_header(listed).collect():
+        if header:
+            files[filename].append(CsvFile(run_date, path, size, header))
     return {
-        table: as_delivery(union_all(frames), lake.policies[table]).withColumn(RUN_DATE, F.lit(run_date))
-        for table, frames in scans.items()
+        table: as_delivery(_read_files(lake.spark, files[f"{table}.csv"], policy), policy)
+        for table, policy in lake.policies.items()
+        if files[f"{table}.csv"]
     }
 
 
+def landed_records(lake: Lake) -> Records:
+    """All deliveries in the raw zone as they were sent, for the checks that need rejected and repeated rows."""
+    landed = read_landed(lake, *landed_run_dates(lake.raw))
+
+    def read(table: str) -> DataFrame:
+        types = lake.policies[table].delivered_types
+        return landed[table].select(*types) if table in landed else empty_frame(lake.spark, types)
+
+    return Records(read, lake.policies)
+
+
+def _read_files(spark: SparkSession, files: Sequence[CsvFile], policy: TablePolicy) -> DataFrame:
+    """A run's files with the same header share one scan, and all large files share another."""
+    large, layouts = [], defaultdict(list)
+    for file in files:
+        if file.size > WHOLE_FILE_BYTES:
+            large.append(file)
+        else:
+            layouts[file.run_date, file.header].append(file.path)
+    scans = [
+        read_csv_files(spark, paths, header, policy).withColumn(RUN_DATE, F.lit(run_date))
+        for (run_date, header), paths in layouts.items()
+    ]
+    if large:
+        scans.append(parse_csv_cells(csv_pieces(spark, large), policy))
+    return union_all(scans)
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find missing, unexpected and reordered columns in every CSV file before any of them is read."""
-    return check_headers(read_input(spark, data_dir, "bundle_files"))
+    checked = check_headers(read_input(spark, data_dir, "bundle_files"))
+    return checked.select("file_id", "status", "missing_columns", "extra_columns")
 
 
 def read_patient_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.plans.leaks.free_text import MIN_MASKED_LENGTH, notes_with_patients
 from guarded_lake.records import Records
@@ -56,22 +57,28 @@ def words_in_context(notes: DataFrame) -> DataFrame:
     shifted = [F.slice("shapes", place + 1, F.size("marked")).alias(f"at_{place}") for place in range(len(CONTEXT))]
     words = split.select("*", F.posexplode(F.arrays_zip("marked", *shifted)).alias("word_no", "word"))
     labels = [F.when(F.col("word.marked").contains(mark), KINDS.index(kind)) for kind, mark in _MARKS.items()]
-    context = F.array(*[f"word.at_{place}" for place in range(len(CONTEXT))])
-    return words.withColumns({"label": F.coalesce(*labels, F.lit(0)), "context": context}).drop("marked", "shapes", "word")
+    context = F.concat_ws(" ", *[f"word.at_{place}" for place in range(len(CONTEXT))])
+    described = words.withColumns({"label": F.coalesce(*labels, F.lit(0)), "context": context})
+    return described.drop("marked", "shapes", "word")
 
 
 def unlisted_identifiers(records: Records, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """The runs of words that look like a name or address and that redaction by known values would leave.
 
     Returns encounter, taken_at, kind, first_word (from 1), words and confidence, but never the text.
+    Notes repeat their phrases, so the model learns from and scores each distinct context only once.
     """
     words = words_in_context(notes_with_patients(records).distinct())
-    examples = materialize(_with_features(words.where("patient_known").groupBy("context", "label").count()))
-    odds = _fit_and_score(examples, _with_features(words.where("label = 0")))
+    contexts = words.groupBy("context", "label").agg(F.count_if("patient_known").alias("examples"))
+    scored = _fit_and_score(materialize(_with_features(contexts)))
     is_name = F.col("odds")[KINDS.index("name")] >= F.col("odds")[KINDS.index("address")]
-    found = odds.withColumns(
-        {"confidence": 1 - F.col("odds")[0], "kind": F.when(is_name, "name").otherwise("address")}
-    ).where(F.col("confidence") >= min_confidence)
+    verdicts = scored.where("label = 0").select(
+        "context",
+        F.when(is_name, "name").otherwise("address").alias("kind"),
+        (1 - F.col("odds")[0]).alias("confidence"),
+    )
+    suspect = materialize(verdicts.where(F.col("confidence") >= min_confidence))
+    found = lookup(words.where("label = 0"), suspect, "context")
 
     run = ["encounter", "taken_at", "note_digest", "kind"]
     run_no = F.col("word_no") - F.row_number().over(Window.partitionBy(*run).orderBy("word_no"))
@@ -87,30 +94,35 @@ def unlisted_identifiers(records: Records, min_confidence: float = MIN_CONFIDENC
     )
 
 
-def _fit_and_score(examples: DataFrame, words: DataFrame) -> DataFrame:
-    """The words with `odds`, the probability of each of `KINDS`. Without examples of two kinds, all are ordinary."""
-    if examples.select("label").distinct().count() < 2:
-        return words.withColumn("odds", F.lit([1.0, 0.0, 0.0]))
-    weight = F.col("count") * F.when(F.col("label") > 0, IDENTIFIER_WEIGHT).otherwise(1.0)
-    weighted = examples.withColumn("weight", weight).withMetadata("label", {"ml_attr": {"type": "nominal", "vals": KINDS}})
-    learner = LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-5, standardization=False, maxIter=20)
-    return computed_once(learner.fit(weighted).transform(words), "odds", vector_to_array("probability"))
+def _fit_and_score(contexts: DataFrame) -> DataFrame:
+    """Add `odds`, the probability of each of `KINDS`. Without examples of two kinds, all contexts are ordinary."""
+    examples = contexts.where("examples > 0")
+    if len(examples.select("label").distinct().collect()) < 2:
+        return contexts.withColumn("odds", F.lit([1.0, 0.0, 0.0]))
+    weight = F.col("examples") * F.when(F.col("label") > 0, IDENTIFIER_WEIGHT).otherwise(1.0)
+    all_kinds = {"ml_attr": {"type": "nominal", "vals": KINDS}}
+    learner = LogisticRegression(
+        family="multinomial", weightCol="weight", regParam=1e-5, standardization=False, maxIter=20
+    )
+    model = learner.fit(examples.withColumn("weight", weight).withMetadata("label", all_kinds))
+    return computed_once(model.transform(contexts), "odds", vector_to_array("probability"))
 
 
-def _with_features(words: DataFrame) -> DataFrame:
-    """Replace `context` by hashed features: each word's last character and shape, and neighbouring pairs.
+def _with_features(contexts: DataFrame) -> DataFrame:
+    """Add hashed features of `context`: each word's last character and shape, and neighbouring pairs.
 
     The farthest word gives only its last character. It often belongs to the sentence before, which the model
     would otherwise learn by heart.
     """
     places = range(len(CONTEXT))
     terms = [
-        *[f"concat('{place}$', right(context[{place}], 1))" for place in places],
-        *[f"concat('{place}=', context[{place}])" for place in places[1:]],
-        *[f"concat('{place}+', context[{place}], ' ', context[{place + 1}])" for place in places[1:-1]],
+        *[f"concat('{place}$', right(shapes[{place}], 1))" for place in places],
+        *[f"concat('{place}=', shapes[{place}])" for place in places[1:]],
+        *[f"concat('{place}+', shapes[{place}], ' ', shapes[{place + 1}])" for place in places[1:-1]],
     ]
+    described = contexts.withColumn("shapes", F.split("context", " ")).withColumn("terms", F.array(*map(F.expr, terms)))
     hasher = HashingTF(numFeatures=FEATURE_BUCKETS, binary=True, inputCol="terms", outputCol="features")
-    return hasher.transform(words.withColumn("terms", F.expr(f"array({', '.join(terms)})"))).drop("terms", "context")
+    return hasher.transform(described).drop("shapes", "terms")
 
 
 def _words(text: Column) -> Column:

@@ -57,7 +57,7 @@ class Mart:
     """A summary that is built for every run.
 
     Attributes:
-        sources: the tables it is built from. A role must be allowed all of them to read it.
+        sources: the tables it is built from, the counted one last. A role must be allowed all of them to read it.
         measure: the column that counts source rows.
         order: the order in which it is stored and reported. A leading '-' sorts downwards.
     """

@@ -17,6 +17,7 @@ from guarded_lake.sources.tables import SnapshotTable
 MAX_SHIFT_DAYS = 365
 OLDEST_AGE_BAND = 90
 
+EXTRACT_NAME = "extracts/encounters"
 EXTRACT_TYPES = {
     "encounter_token": "string",
     PATIENT_TOKEN: "string",
@@ -59,9 +60,9 @@ def export_encounters(gate: AccessGate, role: str, records: Records | None = Non
     Raises:
         AccessDenied: the role may not read patients or encounters.
     """
-    lake, name = gate.lake, "extracts/encounters"
-    gate.authorize_derived(role, name, ("patients", "encounters"), list(EXTRACT_TYPES)).raise_if_denied()
-    extract = SnapshotTable(lake.root.child(name), EXTRACT_TYPES)
+    lake = gate.lake
+    gate.authorize_derived(role, EXTRACT_NAME, ("patients", "encounters"), list(EXTRACT_TYPES)).raise_if_denied()
+    extract = SnapshotTable(lake.root.child(EXTRACT_NAME), EXTRACT_TYPES)
     extract.publish(deidentify_encounters(records or lake.records(), lake.cipher))
     return extract.read()
 

@@ -8,17 +8,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.errors import KeyringError
 from guarded_lake.functions import crypto
-from guarded_lake.lake import Lake, quarantine_policy
+from guarded_lake.inventory import sealed_copies
+from guarded_lake.lake import Lake
 from guarded_lake.operators.protection import Cipher, data_key_id, filled_cells
 from guarded_lake.operators.shaping import cells, of_table, total
-from guarded_lake.policy import KEY_ID, RUN_DATE
+from guarded_lake.policy import KEY_ID, RUN_DATE, TablePolicy
 from guarded_lake.sandbox import sandbox_with_sealed_patients
-from guarded_lake.session import run_concurrently, union_all
+from guarded_lake.session import materialize, run_concurrently, union_all
 from guarded_lake.sources.tables import PartitionedTable
 
 ROTATION_COUNTS = ("rotated_cells", "sealed_cells", "lost_cells")
 
+_UNOPENED = "_unopened"
+
 
 def cell_states(lake: Lake, table: str) -> DataFrame:
     """Count a stored table's sensitive cells per run date, column and state.
@@ -43,60 +47,86 @@ def cell_states(lake: Lake, table: str) -> DataFrame:
     return scanned.groupBy(RUN_DATE, "column_name", state.alias("cell_state")).agg(F.count("*").alias("cells"))
 
 
-def unopened_cells(lake: Lake, table: str) -> PartitionedTable:
-    """Where rotation keeps the ciphertext that it couldn't open, beside the row's readable columns."""
-    policy = lake.policies[table]
-    readable = {name: policy.delivered_types[name] for name in policy.visible_columns(with_sensitive=False)}
-    types = {**readable, KEY_ID: "string", "column_name": "string", "cell": "binary", "rotated_to": "string"}
-    return PartitionedTable(lake.root.child("quarantine", f"{table}_cells"), types, ("rotated_to", RUN_DATE))
-
-
 def rotate_table(lake: Lake, table: str) -> DataFrame:
     """Store a table in the curated zone with every sensitive cell under the keyring's current key.
 
     A cell that an older key opens is encrypted anew, and one that was never encrypted is sealed as it
     stands. Ciphertext that no key opens is quarantined first and then becomes null. The old files stay
-    readable until the new ones are complete, and a Fernet table is never changed at all.
+    readable until the new ones are complete, and a Fernet table is never changed at all. Run dates that are
+    under the current key already are skipped, so an interrupted rotation can simply be started again.
+
+    Returns the rewritten rows, sealed, each with its rotated_cells, sealed_cells and lost_cells.
 
-    Returns the new table, sealed, with each row's rotated_cells, sealed_cells and lost_cells.
+    Raises:
+        KeyringError: rows name a data key that the keyring lacks. Rotating would lose all their cells.
     """
-    policy, rows = lake.policies[table], lake.stored(table)
-    columns = policy.sealed_columns
-    holds_fernet = KEY_ID not in rows.columns
-    old_key_id = F.lit("fernet") if holds_fernet else F.col(KEY_ID)
-    opened = lake.cipher.try_unseal(_with_stored_copies(rows, columns).withColumn(_stored(KEY_ID), old_key_id), policy)
-    opened = opened.withColumn("rotated_cells", filled_cells(columns))
-    if holds_fernet:
-        never_sealed = {name: F.when(~_looks_like_fernet(F.col(_stored(name))), F.col(_stored(name))) for name in columns}
-        opened = opened.withColumns({name: F.coalesce(name, never_sealed[name]) for name in columns})
+    policy, curated = lake.policies[table], lake.curated(table)
+    run_dates = None if table in lake.fernet_tables else _stale_partitions(lake, curated)
+    rewritten = replace(curated, types={**curated.types, **dict.fromkeys(ROTATION_COUNTS, "int")})
+    if run_dates != []:
+        rows = lake.stored(table) if run_dates is None else curated.read(run_dates)
+        # Ciphers are the costly part, so they run once and both tables are copied from the sealed result.
+        staged = materialize(lake.cipher.seal(_opened(lake.cipher, rows, policy), policy))
+        lost = staged.select("*", F.inline(_UNOPENED)).withColumns(
+            {KEY_ID: F.col(_stored(KEY_ID)), "rotated_to": F.lit(lake.keyring.current_id)}
+        )
+        lake.unopened_cells(table).replace(lost.where(F.isnotnull("cell")))
+        rewritten.replace(staged)
+    return rewritten.read(run_dates)
+
+
+def rotate_lake(lake: Lake) -> DataFrame:
+    """Move every sealed row of the lake to the current key, after which the older keys can be given up.
+
+    Returns the totals of `rotate_table`'s counts for each curated table.
+    """
+
+    def rotate_curated(table: str) -> DataFrame:
+        return of_table(rotate_table(lake, table).agg(*[total(name).alias(name) for name in ROTATION_COUNTS]), table)
+
+    def rotate_copy(storage: PartitionedTable, policy: TablePolicy) -> None:
+        if stale := _stale_partitions(lake, storage):
+            storage.replace(lake.cipher.seal(lake.cipher.unseal(storage.read(stale), policy), policy))
+
+    copies = [copy for copy in sealed_copies(lake) if KEY_ID in copy.storage.types]
+    run_concurrently(lake.spark, [partial(rotate_copy, *copy) for copy in copies])
+    sealed = [table for table, policy in lake.policies.items() if policy.sealed_columns]
+    return union_all(run_concurrently(lake.spark, [partial(rotate_curated, table) for table in sealed]))
+
+
+def _stale_partitions(lake: Lake, storage: PartitionedTable) -> list[list[str]]:
+    """The partitions with a row under an older key, from a scan of the key ids alone."""
+    keyed = storage.read().select(storage.partition_values(), data_key_id().alias("data_key"))
+    stale = keyed.where(~F.col("data_key").eqNullSafe(lake.keyring.current_id)).distinct().collect()
+    if missing := {str(key) for _, key in stale} - lake.keyring.data_keys.keys():
+        raise KeyringError(f"{storage.folder.path} needs keys that were not supplied: {', '.join(sorted(missing))}")
+    return [partition for partition, _ in stale]
 
-    lost = opened.withColumns({name: F.when(F.isnull(name), F.col(_stored(name)).cast("binary")) for name in columns})
-    lost = lost.withColumns({KEY_ID: F.col(_stored(KEY_ID)), "rotated_to": F.lit(lake.keyring.current_id)})
-    context = [*policy.visible_columns(with_sensitive=False), KEY_ID, "rotated_to"]
-    unopened_cells(lake, table).replace(cells(lost, columns, context).where(F.isnotnull("cell")))
 
+def _opened(cipher: Cipher, rows: DataFrame, policy: TablePolicy) -> DataFrame:
+    """Stored rows in plaintext, with `ROTATION_COUNTS`, their old key id and the cells that didn't open."""
+    columns, holds_fernet = policy.sealed_columns, KEY_ID not in rows.columns
+    as_stored = {name: F.col(_stored(name)) for name in columns}
+    copies = {_stored(name): F.col(name) for name in columns}
+    copies[_stored(KEY_ID)] = F.lit("fernet") if holds_fernet else F.col(KEY_ID)
+    opened = cipher.try_unseal(rows.withColumns(copies), policy).withColumn("rotated_cells", filled_cells(columns))
+    if holds_fernet:
+        opened = opened.withColumns(
+            {name: F.coalesce(name, F.when(~_looks_like_fernet(cell), cell)) for name, cell in as_stored.items()}
+        )
+    unopened = [
+        F.struct(F.lit(name).alias("column_name"), F.when(F.isnull(name), cell.cast("binary")).alias("cell"))
+        for name, cell in as_stored.items()
+    ]
     counted = opened.withColumns(
         {
             "sealed_cells": filled_cells(columns) - F.col("rotated_cells"),
             "lost_cells": filled_cells([_stored(name) for name in columns]) - filled_cells(columns),
+            _UNOPENED: F.array(*unopened),
         }
     )
-    curated = lake.curated(table)
-    rotated = replace(curated, types={**curated.types, **dict.fromkeys(ROTATION_COUNTS, "int")})
-    rotated.replace(lake.cipher.seal(counted, policy))
-    return rotated.read()
-
-
-def rotate_lake(lake: Lake) -> DataFrame:
-    """Rotate every table and its rejects, and return the totals of `rotate_table`'s counts per table."""
-
-    def rotate(table: str) -> DataFrame:
-        rejects, policy = lake.quarantine(table), quarantine_policy(lake.policies[table])
-        rejects.replace(lake.cipher.seal(lake.cipher.unseal(rejects.read(), policy), policy))
-        return of_table(rotate_table(lake, table).agg(*[total(name).alias(name) for name in ROTATION_COUNTS]), table)
-
-    sealed = [table for table, policy in lake.policies.items() if policy.sealed_columns]
-    return union_all(run_concurrently(lake.spark, [partial(rotate, table) for table in sealed]))
+    # The copies may hold plaintext, and must never be written anywhere.
+    return counted.drop(*map(_stored, columns))
 
 
 def _looks_like_fernet(cell: Column) -> Column:
@@ -107,10 +137,6 @@ def _stored(column: str) -> str:
     return f"_stored_{column}"
 
 
-def _with_stored_copies(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.selectExpr("*", *[f"`{name}` AS `{_stored(name)}`" for name in columns])
-
-
 def token_integrity_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which stored patient cells are really encrypted, damaged, or still under a retired key."""
     return cell_states(sandbox_with_sealed_patients(spark, data_dir), "patients")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import parse_date, parse_number
@@ -33,7 +33,7 @@ LINK_CHECKS = {
 
 def broken_links(records: Records) -> DataFrame:
     """Per clinical table, the rows that point to an unknown patient, an unknown encounter or another patient's."""
-    tables = [table for table, policy in records.policies.items() if "encounter" in policy.required]
+    tables = [table for table, policy in records.policies.items() if "encounter" in policy.columns]
     rows = union_all(of_table(records.current(table, "patient", "encounter"), table) for table in tables)
     patients = records.valid("patients").selectExpr("id AS patient").distinct().withColumn("patient_known", F.lit(True))
     visits = records.current("encounters", "id", "patient").toDF("encounter", "visit_patient")
@@ -43,13 +43,41 @@ def broken_links(records: Records) -> DataFrame:
     return union_all([resolved, even_if_empty]).groupBy("table_name").agg(*counts)
 
 
+def reference_repairs(records: Records) -> DataFrame:
+    """Per table and verdict, the patient references that match no valid patient, and their valid rows.
+
+    A reference is 'repairable' if it equals exactly one id but for case and outer spaces, 'ambiguous' if it
+    equals several in that way, and otherwise 'unknown'. Rows are counted per reference before any join.
+    """
+
+    def folded(column: str) -> Column:
+        return F.lower(F.trim(column)).alias("folded")
+
+    ids = records.valid("patients").selectExpr("id AS patient").distinct()
+    lookalikes = ids.groupBy(folded("patient")).agg(F.count("*").alias("ids"))
+    references = union_all(
+        of_table(records.valid(table).select("patient"), table)
+        for table, policy in records.policies.items()
+        if policy.subject == "patient"
+    )
+    unmatched = references.groupBy("table_name", "patient").count().join(ids, "patient", "left_anti")
+    verdict = F.expr("CASE WHEN ids = 1 THEN 'repairable' WHEN ids > 1 THEN 'ambiguous' ELSE 'unknown' END AS verdict")
+    return (
+        lookup(unmatched.select("*", folded("patient")), lookalikes, "folded", "left")
+        .groupBy("table_name", verdict)
+        .agg(F.count("*").alias("reference_count"), F.sum("count").alias("row_count"))
+    )
+
+
 def implausible_encounters(records: Records) -> DataFrame:
     """One row per encounter and rule of `PLAUSIBILITY_RULES` that it fails."""
     encounters = records.current("encounters", "id", "patient", "start_at", "stop_at", "total_cost").withColumns(
         {"start_day": parse_date("start_at"), "stop_day": parse_date("stop_at"), "cost": parse_number("total_cost")}
     )
     lives = records.current("patients", "id", "birthdate", "deathdate").select(
-        F.col("id").alias("patient"), parse_date("birthdate").alias("birth_day"), parse_date("deathdate").alias("death_day")
+        F.col("id").alias("patient"),
+        parse_date("birthdate").alias("birth_day"),
+        parse_date("deathdate").alias("death_day"),
     )
     failed = F.array(*[F.when(F.expr(rule), name) for name, rule in PLAUSIBILITY_RULES.items()])
     checked = lookup(encounters, lives, "patient", "left").select("id", F.explode(failed).alias("failed_rule"))
@@ -61,6 +89,11 @@ def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFram
     return broken_links(Records.from_folder(spark, data_dir))
 
 
+def repairable_patient_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many rows lose their patient only through case or padding, which senders can fix cheaply."""
+    return reference_repairs(Records.from_folder(spark, data_dir))
+
+
 def encounter_plausibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag encounters with unreadable or impossible dates or costs."""
     return implausible_encounters(Records.from_folder(spark, data_dir))

@@ -18,19 +18,21 @@ def key_conflicts(records: Records) -> DataFrame:
     """The keys that one delivery repeats, with their copies, distinct versions and the columns that differ."""
 
     def conflicts(policy: TablePolicy) -> DataFrame:
-        rows = records.valid(policy.name)
-        versions = rows.groupBy(*rows.columns).count()
+        rows, record = records.valid(policy.name), [RUN_DATE, *policy.key]
+        # Few keys are repeated. Finding them by the key alone spares all others the column-by-column comparison.
+        repeated = rows.groupBy(*record).count().where("count > 1").drop("count")
+        versions = lookup(rows, repeated, record, "left_semi").groupBy(*rows.columns).count()
         differing = [
             F.expr(f"IF(min(`{name}`) != max(`{name}`) OR count(`{name}`) NOT IN (0, count(*)), '{name}', NULL)")
             for name in policy.columns
             if name not in policy.key
         ]
-        per_key = versions.groupBy(RUN_DATE, *policy.key).agg(
+        per_key = versions.groupBy(*record).agg(
             F.sum("count").alias("copies"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
-        return of_table(per_key.where("copies > 1"), policy.name)
+        return of_table(per_key, policy.name)
 
     return union_all(conflicts(policy) for policy in records.policies.values() if policy.key)
 
@@ -65,13 +67,15 @@ def lateness(records: Records, table: str = "observations", event_time: str = "t
 
     `late_rows` are dated before the previous delivery, which should have held them.
     """
-    rows = records.valid(table)
-    first_seen = rows.groupBy(*records.policies[table].columns).agg(F.min(RUN_DATE).alias(RUN_DATE))
-    run_dates = run_dates_in(records.delivered(table))
-    runs = literal_frame(rows.sparkSession, zip(run_dates, [None, *run_dates]), "run_date string, previous_run string")
+    rows, run_dates = records.valid(table), run_dates_in(records.delivered(table))
+    in_order = zip(range(len(run_dates)), run_dates, [None, *run_dates])
+    runs = literal_frame(rows.sparkSession, in_order, "run_no int, run_date string, previous_run string")
+    # Runs go by their number here, because a minimum of text would make Spark sort the whole table.
+    copies = rows.join(runs, RUN_DATE).groupBy(*records.policies[table].columns)
+    first_seen = copies.agg(F.min("run_no").alias("run_no"))
 
     # The exact median comes from a histogram with one row per delivery and day.
-    days = first_seen.groupBy(RUN_DATE, parse_date(event_time).alias("day")).count().join(runs, RUN_DATE)
+    days = first_seen.groupBy("run_no", parse_date(event_time).alias("day")).count().join(runs, "run_no")
     lags = days.withColumn("lag", F.datediff(parse_date(RUN_DATE), "day")).where(F.isnotnull("lag"))
     delivery = Window.partitionBy(RUN_DATE)
     past_middle = 2 * F.sum("count").over(delivery.orderBy("lag")) >= F.sum("count").over(delivery)

@@ -15,7 +15,7 @@ from guarded_lake.plans.runs.metrics import StageMeter
 from guarded_lake.session import union_all
 
 
-def run_lake(lake: Lake, source_dir: str, run_date: str, multiline: bool = True) -> DataFrame:
+def run_lake(lake: Lake, source_dir: str, run_date: str, site_id: int = 0) -> DataFrame:
     """Take the CSV files in `source_dir` through all stages, and return the report of `build_marts`.
 
     The first stage that fails ends the run with its error. Running a date again duplicates nothing. The
@@ -24,9 +24,9 @@ def run_lake(lake: Lake, source_dir: str, run_date: str, multiline: bool = True)
     meter, population = StageMeter(lake, run_date), None
     try:
         with meter.stage("ingestion"):
-            land_folder(lake, source_dir, run_date)
+            land_folder(lake, source_dir, run_date, site_id)
         with meter.stage("curation"):
-            counts = curate_runs(lake, read_landed(lake, run_date, multiline), [run_date])
+            counts = curate_runs(lake, read_landed(lake, run_date), [run_date])
             population = sum(row.written_rows for row in counts.where("table_name = 'patients'").collect())
         with meter.stage("leak_check"):
             require_no_leaks(lake, run_date=run_date)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
-from typing import Any
 
 from pyspark.sql.types import StructType
 
+from guarded_lake.errors import ConfigError
+
 RUN_DATE = "run_date"
 ALL_TABLES = "*"
 
@@ -17,6 +18,9 @@ BIRTH_YEAR = "birth_year"
 PATIENT_TOKEN = "patient_token"
 KEY_ID = "key_id"
 
+# In a table that keeps them, the names and values of a record's undeclared fields, as JSON.
+UNKNOWN_FIELDS = "unknown_fields"
+
 # A smaller count could single people out, so published tables withhold it.
 SMALLEST_PUBLISHED_COUNT = 11
 
@@ -38,6 +42,7 @@ class TablePolicy:
         subject: names the patient. Its keyed token is stored so that tables link without decryption.
         birthdate: a date whose year stays readable, which is all that age bands need.
         types: Spark SQL types of the columns that are not text.
+        aliases: other header names, in lower case, each with the column that it stands for.
     """
 
     name: str
@@ -48,6 +53,13 @@ class TablePolicy:
     subject: str | None = None
     birthdate: str | None = None
     types: Mapping[str, str] = field(default_factory=dict)
+    aliases: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        # Spark takes 'SSN' for 'ssn'. These rules don't, and so would store such a column readable.
+        hidden = {column.lower() for column in self.sensitive}
+        if misspelt := [column for column in self.visible_columns(with_sensitive=False) if column.lower() in hidden]:
+            raise ConfigError(f"{self.name}: {misspelt} must be listed as sensitive in the same case")
 
     @property
     def sealed_columns(self) -> list[str]:
@@ -80,6 +92,12 @@ class TablePolicy:
         types = {column.name: column.dataType.simpleString() for column in schema if column.name != RUN_DATE}
         return replace(self, columns=tuple(types), types=types)
 
+    def keeping_unknown_fields(self) -> TablePolicy:
+        """These rules with a column for the fields that senders add. Nobody has classified those, so it is sealed."""
+        if UNKNOWN_FIELDS in self.columns:
+            return self
+        return replace(self, columns=(*self.columns, UNKNOWN_FIELDS), sensitive=(*self.sensitive, UNKNOWN_FIELDS))
+
 
 @dataclass(frozen=True)
 class RolePolicy:
@@ -92,26 +110,6 @@ class RolePolicy:
         return ALL_TABLES in self.allowed_tables or table in self.allowed_tables
 
 
-def table_policies(config: Mapping[str, Mapping[str, Any]]) -> dict[str, TablePolicy]:
-    """Table policies from plain configuration, such as parsed JSON, keyed by table name."""
-    lists = ("columns", "required", "key", "sensitive")
-    return {name: TablePolicy(name, **_with_tuples(rules, lists)) for name, rules in config.items()}
-
-
-def role_policies(config: Mapping[str, Mapping[str, Any]]) -> dict[str, RolePolicy]:
-    """Role policies from plain configuration, keyed by role name."""
-    return {name: RolePolicy(**_with_tuples(rules, ("allowed_tables",))) for name, rules in config.items()}
-
-
-def _with_tuples(rules: Mapping[str, Any], lists: tuple[str, ...]) -> dict[str, Any]:
-    """Freeze the list-valued settings. A lone name stands for a list of one."""
-    frozen = dict(rules)
-    for setting in frozen.keys() & lists:
-        value = frozen[setting]
-        frozen[setting] = (value,) if isinstance(value, str) else tuple(value)
-    return frozen
-
-
 def _clinical_table(name: str, columns: str) -> TablePolicy:
     return TablePolicy(
         name,

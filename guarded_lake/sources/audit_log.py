@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import parse_instant, parse_json_object
+from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.numbering import with_total_before
 from guarded_lake.operators.shaping import computed_once
-from guarded_lake.session import literal_frame
+from guarded_lake.session import literal_frame, materialize
 from guarded_lake.sources.folders import Folder
 
 ENTRY_FIELDS = "role string, table string, columns array<string>, allowed boolean, timestamp string"
 
+_APPEND_TIME = r"/(\d{20})-[0-9a-f]{32}(?:\.jsonl|/[^/]+)\z"
 _LOOKS_LIKE_OTHER_JSON = r"(?m)^(?:[-0-9\[{]|true$|false$)"
 
 
@@ -38,7 +41,10 @@ class AuditLog:
 
     def append_all(self, decisions: DataFrame) -> None:
         """Log a frame of role, table, columns and allowed. Further columns become further fields."""
-        decisions.withColumn("timestamp", F.lit(_now())).write.json(self.folder.child(_append_name()).path)
+        # The append is named once it is complete, so that it can't slip in before lines that have been numbered.
+        pending = self.folder.pending_child()
+        decisions.withColumn("timestamp", F.lit(_now())).write.json(pending.path)
+        self.folder.reveal(pending, _append_name())
 
     def fields(self, schema: str) -> DataFrame:
         """The declared fields of every line, in no particular order. An absent log is empty."""
@@ -58,15 +64,30 @@ class AuditLog:
             F.monotonically_increasing_id().alias("read_order"),
         )
         # A split has no more lines than bytes, so byte offsets leave room for numbering each split on its own.
-        # The window over all files sees one row per file, as many as the listing behind the scan.
-        room = F.col("file_size") + 1
-        files = lines.select("file_path", "file_size").distinct()
-        starts = files.select("file_path", (F.sum(room).over(Window.orderBy("file_path")) - room).alias("start"))
         in_split = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("read_order"))
-        numbered = lines.withColumn("in_split", in_split).join(starts, "file_path")
+        starts = _file_starts(materialize(lines.select("file_path", "file_size").distinct()))
+        numbered = lookup(lines.withColumn("in_split", in_split), starts, "file_path")
         line_no = 2 * (F.col("start") + F.col("file_block_start")) + F.col("in_split")
         return numbered.select(line_no.alias("line_no"), "line_text")
 
+    def follow(self) -> DataFrame:
+        """The log as a stream of line_text."""
+        reader = self.folder.spark.readStream
+        return reader.text(self.folder.path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
+
+
+def _file_starts(files: DataFrame) -> DataFrame:
+    """The byte at which each file would `start` if the whole log were one file.
+
+    Files that were brought in from another log have no time in their names, and come first.
+    """
+    appended_at = F.coalesce(F.regexp_extract("file_path", _APPEND_TIME, 1).try_cast("bigint"), F.lit(0))
+    files = files.withColumns({"appended_at": appended_at, "room": F.col("file_size") + 1})
+    appends = files.groupBy("appended_at").agg(F.sum("room").alias("append_room"))
+    appends = with_total_before(appends, F.col("appended_at"), F.col("append_room"), "append_start")
+    in_append = F.sum("room").over(Window.partitionBy("appended_at").orderBy("file_path")) - F.col("room")
+    return files.join(appends, "appended_at").select("file_path", (F.col("append_start") + in_append).alias("start"))
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add role_name, table_name, column_names, allowed and logged_at to a batch or stream of line_text.

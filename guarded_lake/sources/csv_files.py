@@ -1,6 +1,8 @@
 """Read CSV files into a table's declared columns by header name, whatever its case and order.
 
-Both readers give null for absent columns and empty fields, and neither trims nor converts text.
+Both readers give null for absent columns and empty fields, and neither trims nor converts text. They add
+`unknown_fields`, a JSON list of the names and values that no column takes, and `_malformed_record`, the text
+of a record whose field count isn't the header's.
 """
 
 from __future__ import annotations
@@ -8,74 +10,82 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.csv_text import file_text, is_utf8, split_fields, split_records
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.operators.validation import MALFORMED_RECORD
-from guarded_lake.policy import TablePolicy
+from guarded_lake.policy import UNKNOWN_FIELDS, TablePolicy
 from guarded_lake.session import ddl
 from guarded_lake.sources.files import FILE_BYTES
 from guarded_lake.sources.folders import without_wildcards
 
-UNKNOWN_FIELDS = "unknown_fields"
+
+def header_columns(policy: TablePolicy) -> list[str]:
+    """The columns that a file's header should name, in order."""
+    return [column for column in policy.columns if column != UNKNOWN_FIELDS]
+
+
+def without_aliases(names: Column, policy: TablePolicy) -> Column:
+    """An array of lower-case header names with each alias replaced by the name of its column."""
+    if not policy.aliases:
+        return names
+    columns = F.create_map(*[F.lit(name.lower()) for pair in policy.aliases.items() for name in pair])
+    return F.transform(names, lambda name: F.coalesce(columns[name], name))
 
 
 def parse_csv_cells(files: DataFrame, policy: TablePolicy) -> DataFrame:
     """The records of many small UTF-8 files that are held in `file_bytes`, each with a header of its own.
 
-    Next to the files' other columns and the table's, a row has `unknown_fields`, a JSON list of the names
-    and values that no column takes, and `_malformed_record`, its text if its field count isn't the header's.
+    Every record keeps the other columns of its file.
     """
-    kept = [column for column in files.columns if column != FILE_BYTES]
+    kept, columns = [column for column in files.columns if column != FILE_BYTES], header_columns(policy)
     content = F.col(FILE_BYTES)
-    split = computed_once(files.where(is_utf8(content)), "_records", split_records(file_text(content)))
-    headed = split.withColumn("_header", split_fields(F.lower(F.get("_records", 0))))
-    places = F.transform(F.lit([name.lower() for name in policy.columns]), lambda name: F.array_position("_header", name))
-    placed = headed.withColumn("_places", places.cast("array<int>"))
-    records = placed.withColumn("_unknown", F.expr("array_except(sequence(1, array_size(_header)), _places)")).select(
-        *kept,
-        "_header",
-        "_places",
-        "_unknown",
-        F.explode(F.slice("_records", 2, F.size("_records"))).alias("_record"),
+    places = F.transform(F.lit([name.lower() for name in columns]), lambda name: F.array_position("_header", name))
+    records = (
+        computed_once(files.where(is_utf8(content)), "_records", split_records(file_text(content)))
+        .withColumn("_header", without_aliases(split_fields(F.lower(F.get("_records", 0))), policy))
+        .withColumn("_places", places.cast("array<int>"))
+        .withColumn("_unknown", F.expr("array_except(sequence(1, array_size(_header)), _places)"))
+        .withColumn("_record", F.expr("explode(slice(_records, 2, size(_records)))"))
     )
-    fields = computed_once(records, "_fields", split_fields(F.col("_record")))
-    unknown = "transform(_unknown, place -> array(get(_header, place - 1), get(_fields, place - 1)))"
-    return fields.select(
+    unknown = "transform(_unknown, place -> array(get(_header, place - 1), nullif(get(_fields, place - 1), '')))"
+    return computed_once(records, "_fields", split_fields(F.col("_record"))).selectExpr(
         *kept,
-        *[
-            F.expr(f"nullif(get(_fields, _places[{index}] - 1), '') AS `{column}`")
-            for index, column in enumerate(policy.columns)
-        ],
-        F.expr(f"IF(size(_unknown) > 0, to_json({unknown}), NULL) AS {UNKNOWN_FIELDS}"),
-        F.expr(f"IF(size(_fields) != size(_header), _record, NULL) AS {MALFORMED_RECORD}"),
+        *[f"nullif(get(_fields, _places[{index}] - 1), '') AS `{name}`" for index, name in enumerate(columns)],
+        f"IF(size(_unknown) > 0, to_json({unknown}), NULL) AS {UNKNOWN_FIELDS}",
+        f"IF(size(_fields) != size(_header), _record, NULL) AS {MALFORMED_RECORD}",
     )
 
 
-def read_csv_files(
-    spark: SparkSession, paths: Sequence[str], header: str, policy: TablePolicy, multiline: bool = True
-) -> DataFrame:
-    """The records of stored files of any size that all start with the line `header`, with `_malformed_record`.
+def read_csv_files(spark: SparkSession, paths: Sequence[str], header: str, policy: TablePolicy) -> DataFrame:
+    """The records of stored files that all start with the line `header`.
 
-    Spark can't split a file whose fields may hold line breaks. Pass `multiline=False` where senders
-    promise that they don't, or have large tables delivered in parts.
+    Fields may hold line breaks, so Spark gives each file to a single task. Large files go through
+    `csv_pieces` and `parse_csv_cells` instead.
     """
-    names = [name.lower() for name in next(csv.reader([header]))]
+    names = [policy.aliases.get(name, name).lower() for name in next(csv.reader([header.lower()]))]
     fields = {f"field_{place}": "string" for place in range(len(names))}
     reader = spark.read.schema(ddl({**fields, MALFORMED_RECORD: "string"})).options(
         header=True,
         escape='"',
-        multiLine=multiline,
+        multiLine=True,
         columnNameOfCorruptRecord=MALFORMED_RECORD,
         # With pruning on, Spark doesn't notice records that have too few or too many fields.
         columnPruning=False,
     )
-    records = reader.csv([without_wildcards(path) for path in paths])
-    sources = [f"field_{names.index(name.lower())}" if name.lower() in names else "NULL" for name in policy.columns]
-    columns = [f"CAST({source} AS string) AS `{name}`" for source, name in zip(sources, policy.columns)]
-    return records.selectExpr(*columns, MALFORMED_RECORD)
+    sources = {name: f"field_{names.index(name.lower())}" for name in header_columns(policy) if name.lower() in names}
+    unknown = [F.array(F.lit(name), field) for name, field in zip(names, fields) if field not in sources.values()]
+    return (
+        reader.csv([without_wildcards(path) for path in paths])
+        .withColumn(UNKNOWN_FIELDS, F.to_json(F.array(*unknown)) if unknown else F.lit(None).cast("string"))
+        .selectExpr(
+            *[f"string({sources.get(name, 'NULL')}) AS `{name}`" for name in header_columns(policy)],
+            UNKNOWN_FIELDS,
+            MALFORMED_RECORD,
+        )
+    )
 
 
 def as_delivery(records: DataFrame, policy: TablePolicy) -> DataFrame:
@@ -84,10 +94,9 @@ def as_delivery(records: DataFrame, policy: TablePolicy) -> DataFrame:
     The fields of a malformed record may have slipped, say an ssn into a column that is stored readable.
     They are blanked, and the record survives only as its text, which the quarantine seals.
     """
-    return records.withColumns(
-        {
-            column: F.expr(f"IF({MALFORMED_RECORD} IS NULL, try_cast(`{column}` AS {kind}), NULL)")
-            for column, kind in policy.delivered_types.items()
-            if column in policy.columns
-        }
-    )
+    typed = {
+        column: F.expr(f"IF({MALFORMED_RECORD} IS NULL, try_cast(`{column}` AS {kind}), NULL)")
+        for column, kind in policy.delivered_types.items()
+        if column in policy.columns
+    }
+    return records.withColumns(typed) if UNKNOWN_FIELDS in typed else records.withColumns(typed).drop(UNKNOWN_FIELDS)

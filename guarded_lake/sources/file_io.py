@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import io
 import posixpath
 import re
 import sys
@@ -19,6 +20,13 @@ from pyspark import cloudpickle
 
 CHUNK_BYTES = 8 << 20
 MAX_HEADER_BYTES = 1 << 20
+MAX_PIECE_BYTES = 1 << 30
+
+# CSV quoting as in `csv_text`: a quote opens a field only at the field's start, and any other is plain text.
+_REST_OF_FIELD = rb'(?:[^"]++|"")*+"'
+_FIELD_OR_STRAY_QUOTE = rb'(?<![^,\n])"%s|(?<=[^,\n])"' % _REST_OF_FIELD
+_CLOSED_TEXT = rb'(?:[^"]++|%s)*+' % _FIELD_OR_STRAY_QUOTE
+_REST_OF_RECORD = rb'%s(?:[^"\n]++|%s)*+\n' % (_REST_OF_FIELD, _FIELD_OR_STRAY_QUOTE)
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -38,10 +46,38 @@ def read_if_present(uri: str) -> bytes | None:
         return None
 
 
-def read_first_line(uri: str) -> str:
-    """The first line that holds anything, without a byte order mark."""
-    start = next(read_chunks(uri, MAX_HEADER_BYTES), b"").removeprefix(codecs.BOM_UTF8)
-    return re.match(rb"[\r\n]*([^\r\n]*)", start).group(1).decode(errors="replace")
+def size_and_header(uri: str) -> tuple[int, str]:
+    """A file's size, and its first line that holds anything, without a byte order mark."""
+    file_system, path = _resolve(uri)
+    with file_system.open_input_file(path) as file:
+        start = file.read(MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
+        return file.size(), re.match(rb"[\r\n]*([^\r\n]*)", start).group(1).decode(errors="replace")
+
+
+def scan_quotes(uri: str, offset: int, length: int) -> tuple[int, int, int, int | None]:
+    """Follow the CSV quoting through the lines that start within a range of bytes.
+
+    Returns where they start, whether they end inside quotes if they begin outside, the same if they begin
+    inside, and where in that case the open record ends, if it does.
+    """
+    file_system, path = _resolve(uri)
+    with io.BufferedReader(file_system.open_input_file(path)) as file:
+        if offset:
+            file.seek(offset - 1)
+            file.readline()
+        start = file.tell()
+        lines = file.read(offset + length - 1 - start) + file.readline() if start < offset + length else b""
+    ends_quoted = [int(not re.fullmatch(opening + _CLOSED_TEXT, lines)) for opening in (b"", _REST_OF_FIELD)]
+    open_record = re.match(_REST_OF_RECORD, lines)
+    return start, *ends_quoted, start + open_record.end() if open_record else None
+
+
+def read_range(uri: str, start: int, end: int) -> bytes:
+    if end - start > MAX_PIECE_BYTES:
+        raise ValueError(f"{uri} has a record of endless length after byte {start}: is a quote never closed?")
+    file_system, path = _resolve(uri)
+    with file_system.open_input_file(path) as file:
+        return file.read_at(end - start, start)
 
 
 def read_chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:

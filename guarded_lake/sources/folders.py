@@ -42,13 +42,23 @@ class Folder:
 
     def add_file(self, name: str, text: str = "") -> None:
         """Create a small file that readers see whole or not at all."""
-        file_system, pending = self.child(f".{uuid.uuid4().hex}.pending")._resolve()
-        stream = file_system.create(pending, False)
+        pending = self.pending_child()
+        file_system, path = pending._resolve()
+        stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not file_system.rename(pending, self.child(name)._resolve()[1]):
+        self.reveal(pending, name)
+
+    def pending_child(self) -> Folder:
+        """An unused, hidden name inside this folder. Readers skip what is written there until `reveal`."""
+        return self.child(f".{uuid.uuid4().hex}.pending")
+
+    def reveal(self, pending: Folder, name: str) -> None:
+        """Give a finished `pending_child` its real name."""
+        file_system, path = pending._resolve()
+        if not file_system.rename(path, self.child(name)._resolve()[1]):
             raise OSError(f"could not create {name} in {self.path}")
 
     def new_temporary_child(self, name: str) -> Folder:

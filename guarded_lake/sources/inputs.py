@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from guarded_lake.errors import LakeError
 from guarded_lake.policy import HEALTH_TABLES, PATIENTS, RolePolicy
-from guarded_lake.session import ddl
+from guarded_lake.session import ddl, literal_frame
 
 MAX_ROLES = 100_000
 
@@ -36,6 +38,10 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(input_path(data_dir, name))
 
 
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS["access_requests"]).parquet(path)
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """Table `name` of the folder as a stream of its files, about `batch_bytes` of them per micro-batch."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
@@ -49,3 +55,9 @@ def roles_from_grants(grants: DataFrame) -> dict[str, RolePolicy]:
     if len(rows) > MAX_ROLES:
         raise LakeError(f"more than {MAX_ROLES} roles: decide requests in bulk against the table instead")
     return {row.role_name: RolePolicy(row.can_view_phi, tuple(row.allowed_tables)) for row in rows}
+
+
+def grants_from_roles(spark: SparkSession, roles: Mapping[str, RolePolicy]) -> DataFrame:
+    """Role policies as the table that bulk decisions and reviews join to."""
+    rows = [(name, role.can_view_phi, list(role.allowed_tables)) for name, role in roles.items()]
+    return literal_frame(spark, rows, INPUT_SCHEMAS["role_grants"])

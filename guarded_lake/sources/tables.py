@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.policy import RUN_DATE
+from guarded_lake.policy import RUN_DATE, TablePolicy
 from guarded_lake.session import ddl, literal_frame
 from guarded_lake.sources.folders import Folder, without_wildcards
 
@@ -131,3 +132,10 @@ class SnapshotTable:
 
     def _path(self, version: int) -> str:
         return self.folder.child(f"version={version}").path
+
+
+class SealedTable(NamedTuple):
+    """Stored rows together with the policy under which they were sealed."""
+
+    storage: PartitionedTable
+    policy: TablePolicy

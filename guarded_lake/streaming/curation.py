@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.lake import Lake
+from guarded_lake.lake import Lake, quarantine_policy
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import of_table
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.plans.curation.deliveries import sealed_rejects
+from guarded_lake.policy import PATIENT_TOKEN
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import run_concurrently, union_all
-from guarded_lake.sources.inputs import stream_input
-from guarded_lake.sources.tables import SnapshotTable
+from guarded_lake.sources.tables import SealedTable, SnapshotTable
 from guarded_lake.streaming.micro_batches import PERIOD, BatchLog, DistinctRows, StreamJob
 
 VISIT_TOKEN = "visit_token"
@@ -25,6 +25,7 @@ class ObservationCuration(StreamJob):
     """Stores each valid observation once, sealed, and quarantines the others with a reason."""
 
     name = "observations"
+    inputs = ("raw_observations",)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -38,6 +39,10 @@ class ObservationCuration(StreamJob):
             [partial(self.curated.add_unseen, batch, batch_id), partial(self.quarantine.add, rejects, batch_id)],
         )
 
+    def sealed_tables(self) -> list[SealedTable]:
+        policy = self.lake.policies["observations"]
+        return [SealedTable(self.curated.table, policy), SealedTable(self.quarantine.table, quarantine_policy(policy))]
+
 
 class ProcedureLinking(StreamJob):
     """Releases a procedure once a valid encounter with its encounter id and patient has arrived, before or after it.
@@ -46,10 +51,11 @@ class ProcedureLinking(StreamJob):
     """
 
     name = "procedures"
+    inputs = ("raw_encounters", "raw_procedures")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.visits = BatchLog(self.folder.child("visits"), {VISIT_TOKEN: "binary"})
+        self.visits = BatchLog(self.folder.child("visits"), {VISIT_TOKEN: "binary", PATIENT_TOKEN: "binary"})
         self.arrived = DistinctRows(
             self.folder.child("arrived"), lake, "procedures", "start_at", visit_token=("encounter", "patient")
         )
@@ -62,11 +68,14 @@ class ProcedureLinking(StreamJob):
         return union_all([of_table(visits, "encounters"), of_table(procedures, "procedures")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visit_token = self.lake.cipher.row_token(("encounter", "patient")).alias(VISIT_TOKEN)
+        visits = batch.where("table_name = 'encounters'").select(
+            self.lake.cipher.row_token(("encounter", "patient")).alias(VISIT_TOKEN),
+            self.lake.cipher.link_token("patient").alias(PATIENT_TOKEN),
+        )
         run_concurrently(
             self.lake.spark,
             [
-                partial(self.visits.add, batch.where("table_name = 'encounters'").select(visit_token), batch_id),
+                partial(self.visits.add, visits, batch_id),
                 partial(self.arrived.add_unseen, batch.where("table_name = 'procedures'"), batch_id),
             ],
         )
@@ -82,6 +91,10 @@ class ProcedureLinking(StreamJob):
             ],
         )
 
+    def sealed_tables(self) -> list[SealedTable]:
+        tables = (self.visits.table, self.arrived.table, self.linked.table, self.waiting.all_versions())
+        return [SealedTable(table, self.lake.policies["procedures"]) for table in tables]
+
     def procedures(self) -> DataFrame:
         """All procedures so far, sealed, with the status 'linked' or 'waiting'."""
         tables = {"linked": self.linked, "waiting": self.waiting}
@@ -92,12 +105,12 @@ def stream_curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate observations from a stream of files, and read the stored table back decrypted."""
     lake = sandbox_lake(spark)
     job, policy = ObservationCuration(lake), lake.policies["observations"]
-    job.catch_up(stream_input(spark, data_dir, "raw_observations"))
+    job.catch_up(*job.streams_from(data_dir))
     return lake.cipher.unseal(job.curated.read(), policy).select(*policy.columns)
 
 
 def stream_link_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream encounters and procedures, and show which procedures found their encounter."""
     job = ProcedureLinking(sandbox_lake(spark))
-    job.catch_up(stream_input(spark, data_dir, "raw_encounters"), stream_input(spark, data_dir, "raw_procedures"))
+    job.catch_up(*job.streams_from(data_dir))
     return job.procedures().select("encounter", "code", "start_at", "status")

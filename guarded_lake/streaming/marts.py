@@ -17,8 +17,7 @@ from guarded_lake.policy import BIRTH_YEAR, KEY_ID, PATIENT_TOKEN, RUN_DATE
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import run_concurrently
-from guarded_lake.sources.inputs import stream_input
-from guarded_lake.sources.tables import SnapshotTable
+from guarded_lake.sources.tables import SealedTable, SnapshotTable
 from guarded_lake.streaming.micro_batches import BatchLog, DistinctRows, StreamJob, add_counts
 
 
@@ -26,6 +25,7 @@ class EncounterVolume(StreamJob):
     """Encounters per month and class. A better version of an encounter takes back the count of the one it beats."""
 
     name = "encounter_volume"
+    inputs = ("raw_encounters",)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -54,6 +54,9 @@ class EncounterVolume(StreamJob):
             ],
         )
 
+    def sealed_tables(self) -> list[SealedTable]:
+        return [SealedTable(self.versions.table, self._policy)]
+
     @staticmethod
     def _counted(encounters: DataFrame, step: int) -> DataFrame:
         return encounters.select(
@@ -67,6 +70,7 @@ class ConditionPrevalence(StreamJob):
     """Conditions per description and age band, against the curated patients. Those of others are set aside."""
 
     name = "condition_prevalence"
+    inputs = ("raw_conditions",)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -79,7 +83,8 @@ class ConditionPrevalence(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.conditions.add_unseen(batch, batch_id)
         new = self.conditions.read(batch_id)
-        patients = self.lake.pseudonymous_records().current("patients", "id", BIRTH_YEAR).toDF(PATIENT_TOKEN, BIRTH_YEAR)
+        curated = self.lake.pseudonymous_records()
+        patients = curated.current("patients", "id", BIRTH_YEAR).toDF(PATIENT_TOKEN, BIRTH_YEAR)
         counted = lookup(new, patients, PATIENT_TOKEN).select(
             "description", age_band("start_at", BIRTH_YEAR).alias("age_band"), F.lit(1).alias("patient_count")
         )
@@ -91,11 +96,14 @@ class ConditionPrevalence(StreamJob):
             ],
         )
 
+    def sealed_tables(self) -> list[SealedTable]:
+        return [SealedTable(log.table, self.lake.policies["conditions"]) for log in (self.conditions, self.unmatched)]
+
 
 def stream_encounter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly visit counts by class, maintained from a stream in which corrections replace earlier versions."""
     job = EncounterVolume(sandbox_lake(spark))
-    job.catch_up(stream_input(spark, data_dir, "raw_encounters"))
+    job.catch_up(*job.streams_from(data_dir))
     return job.mart.read()
 
 
@@ -104,5 +112,5 @@ def stream_condition_prevalence(spark: SparkSession, data_dir: str) -> DataFrame
     lake = sandbox_lake(spark)
     store_curated(lake, "patients", Records.from_folder(spark, data_dir).delivered("patients"))
     job = ConditionPrevalence(lake)
-    job.catch_up(stream_input(spark, data_dir, "raw_conditions"))
+    job.catch_up(*job.streams_from(data_dir))
     return job.mart.read()

@@ -14,16 +14,21 @@ from guarded_lake.operators.protection import ROW_TOKEN
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.policy import RUN_DATE
 from guarded_lake.sources.folders import Folder
-from guarded_lake.sources.tables import PartitionedTable, SnapshotTable
+from guarded_lake.sources.inputs import stream_input
+from guarded_lake.sources.tables import PartitionedTable, SealedTable, SnapshotTable
 
 BATCH_ID = "batch_id"
 PERIOD = "period"
 
 
 class StreamJob:
-    """A job with its checkpoint and tables below `streams/<name>` in a lake."""
+    """A job with its checkpoint and tables below `streams/<name>` in a lake.
+
+    `inputs` names the tables of a data folder whose streams it takes, in order.
+    """
 
     name: str
+    inputs: tuple[str, ...]
     output_mode = "append"
 
     def __init__(self, lake: Lake):
@@ -39,6 +44,10 @@ class StreamJob:
         """Store the effects of one micro-batch. It may be called again for the last one after a stop."""
         raise NotImplementedError
 
+    def sealed_tables(self) -> list[SealedTable]:
+        """The job's tables that purges and key rotations must reach."""
+        return []
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, and look for new files `every` so often. Without it, stop once caught up."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
@@ -49,6 +58,10 @@ class StreamJob:
         """Process everything that has arrived, and return."""
         self.start(*streams).awaitTermination()
 
+    def streams_from(self, data_dir: str) -> list[DataFrame]:
+        """The job's `inputs`, as files arrive in a data folder."""
+        return [stream_input(self.lake.spark, data_dir, name) for name in self.inputs]
+
 
 class BatchLog:
     """A table to which every micro-batch adds partitions of its own, optionally one per `period`."""

@@ -15,7 +15,6 @@ from guarded_lake.operators.joins import lookup
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import materialize, union_all
 from guarded_lake.sources.audit_log import entries
-from guarded_lake.sources.inputs import stream_input
 from guarded_lake.sources.tables import PartitionedTable, SnapshotTable
 from guarded_lake.streaming.micro_batches import PERIOD, BatchLog, StreamJob
 
@@ -32,6 +31,7 @@ class DenialAlerts(StreamJob):
     """
 
     name = "denial_alerts"
+    inputs = ("audit_lines",)
     output_mode = "update"
 
     def __init__(self, lake: Lake, give_up_after: str | None = None):
@@ -94,6 +94,7 @@ class AccessSessions(StreamJob):
     """
 
     name = "access_sessions"
+    inputs = ("access_requests",)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -117,7 +118,8 @@ class AccessSessions(StreamJob):
             return
 
         earliest = new.groupBy("caller_id").agg(F.min("requested_at").alias("since"))
-        touched = stored.join(earliest, "caller_id").where(F.col("session_end") + interval(SESSION_GAP) >= F.col("since"))
+        within_reach = F.col("session_end") + interval(SESSION_GAP) >= F.col("since")
+        touched = lookup(stored, earliest, "caller_id").where(within_reach)
         starts = materialize(earliest.union(touched.select("caller_id", "session_start")))
         first_day = starts.agg(F.min(utc_date("since")).cast("string")).first()[0]
         if first_day is None:
@@ -138,12 +140,12 @@ class AccessSessions(StreamJob):
 def stream_denial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the audit log and return the windows in which a role was refused again and again."""
     job = DenialAlerts(sandbox_lake(spark))
-    job.catch_up(stream_input(spark, data_dir, "audit_lines"))
+    job.catch_up(*job.streams_from(data_dir))
     return job.alerts.read()
 
 
 def stream_access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the requests and return each caller's sessions, with the roles and tables used in them."""
     job = AccessSessions(sandbox_lake(spark))
-    job.catch_up(stream_input(spark, data_dir, "access_requests"))
+    job.catch_up(*job.streams_from(data_dir))
     return job.sessions.read().drop("start_day")

@@ -10,14 +10,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from guarded_lake import Keyring, Lake
+from guarded_lake.config import table_policies
 from guarded_lake.errors import CheckFailed, KeyringError
 from guarded_lake.lake import quarantine_policy
-from guarded_lake.plans.curation import deliveries as curation
-from guarded_lake.plans.curation import retention
+from guarded_lake.plans.curation import deliveries, retention
 from guarded_lake.plans.curation.backfill import Backfill
+from guarded_lake.plans.curation.compaction import compact_table
 from guarded_lake.plans.curation.deliveries import curate_runs, rerun_deliveries, store_deliveries, stored_counts
 from guarded_lake.plans.curation.retention import erase_patients, expired_patients
-from guarded_lake.policy import table_policies
 from guarded_lake.session import literal_frame, materialize
 from tests.support import RUN, bag, frame, stored_files
 
@@ -32,7 +32,7 @@ def test_every_row_is_accounted_for_and_absent_tables_give_zeros(spark, lake):
 
 
 def test_only_the_given_run_dates_are_curated_however_many_jobs_that_takes(spark, lake, monkeypatch):
-    monkeypatch.setattr(curation, "RUN_DATES_PER_WRITE", 2)
+    monkeypatch.setattr(deliveries, "RUN_DATES_PER_WRITE", 2)
     rows = frame(spark, "conditions", *[{"run_date": name} for name in "abcd"])
     report = curate_runs(lake, {"conditions": rows}, ["a", "b", "d"]).where("written_rows = 1")
     assert bag(report, "run_date") == bag(lake.stored("conditions"), "run_date") == bag(zip("abd"))
@@ -117,6 +117,18 @@ def test_a_failed_backfill_resumes_without_touching_finished_run_dates(spark, la
     assert len(finished) == 4 and finished.items() <= stored_files(lake.root).items()
 
 
+def test_compaction_merges_small_files_and_keeps_every_cell(spark, lake, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(spark, "conditions", *[{"code": str(code)} for code in range(40)], {"run_date": LATER})
+    store_deliveries(lake, {"conditions": rows})
+    table = lake.curated("conditions")
+    cells, files = bag(table.read()), stored_files(table.folder)
+
+    assert [compact_table(table), compact_table(table)] == [1, 0]
+    assert len(files) > len(stored_files(table.folder)) == 2
+    assert bag(table.read()) == cells
+
+
 @pytest.fixture
 def lake_with_an_expired_patient(spark, lake) -> Lake:
     patients = [

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import hashlib
+import io
 import json
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -14,13 +18,15 @@ from guarded_lake.errors import CheckFailed
 from guarded_lake.lake import quarantine_policy
 from guarded_lake.plans.curation.deliveries import curate_runs
 from guarded_lake.plans.curation.site_files import curate_csv_deliveries, curate_site_files, per_file_policies
+from guarded_lake.plans.intake import reading
 from guarded_lake.plans.intake.integrity import verify_manifests
 from guarded_lake.plans.intake.landing import land_bundles, land_folder
-from guarded_lake.plans.intake.reading import read_landed, read_patient_csv_files
+from guarded_lake.plans.intake.reading import check_headers, read_landed, read_patient_csv_files
 from guarded_lake.policy import PATIENTS, TablePolicy
 from guarded_lake.session import literal_frame
 from guarded_lake.sources import file_io
 from guarded_lake.sources.csv_files import parse_csv_cells
+from guarded_lake.sources.csv_pieces import CsvFile, csv_pieces
 from guarded_lake.sources.files import with_measures
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.manifests import landed_files
@@ -89,7 +95,13 @@ def test_changes_in_the_raw_zone_are_found(lake, tmp_path):
     assert bag(verify_manifests(landed_files(lake.raw)), "filename", "status") == bag(expected)
 
 
-def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path):
+@pytest.fixture(params=["whole files", "pieces"])
+def either_reader(request, monkeypatch):
+    if request.param == "pieces":
+        monkeypatch.setattr(reading, "WHOLE_FILE_BYTES", 0)
+
+
+def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_reader):
     parts = {
         "conditions.csv/part[1].csv": b'\xef\xbb\xbfPATIENT,ENCOUNTER,CODE,DESCRIPTION\np1,e1,10," a,""b""\nc\\ "\n\np1,e2,"",\n',
         "conditions.csv/part2.csv": b'"Code",extra,patient,encounter\r\n20,x,p2,e3\r\n30,x,p3\r\n40,x,p4,e4,surplus',
@@ -108,6 +120,36 @@ def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path):
     assert read_landed(lake, "another day") == {}
 
 
+def test_aliases_and_unknown_fields_are_honoured(spark, tmp_path, either_reader):
+    policy = replace(HEALTH_TABLES["conditions"], aliases={"visit": "encounter"}).keeping_unknown_fields()
+    lake = Lake(spark, tmp_path / "lake", policies={"conditions": policy})
+    content = b"PATIENT,VISIT,CODE,Ward,Bed\np1,e1,10,East,\n"
+    land_folder(lake, deliver(tmp_path / "in", {"conditions.csv": content}), RUN)
+    rows = read_landed(lake, RUN)["conditions"]
+    assert bag(rows, "encounter", "unknown_fields") == bag([("e1", '[["ward","East"],["bed",null]]')])
+    checked = check_headers(literal_frame(spark, [(1, 1, RUN, "conditions.csv", content)], FILES), lake.policies)
+    assert bag(checked, "status", "extra_columns") == bag([("different_columns", "ward,bed")])
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 7, 64, 100_000])
+def test_pieces_hold_every_record_once_wherever_the_cuts_fall(spark, tmp_path, piece_bytes):
+    random, text = Random(piece_bytes), io.StringIO()
+    fields = ["", "x", "é\U0001f600", '"', "\n", '"\n"', ',"\n', "a\r\nb", "1,2\n3,4\n", '\n",\n,"', "long\n" * 40]
+    text.write("a,b\n")
+    for _ in range(150):
+        csv.writer(text, lineterminator=random.choice(["\n", "\r\n", "\n\n"])).writerow(random.choices(fields, k=2))
+        text.write(random.choice(["", "", "5'10\",stray quote\n"]))
+    content = text.getvalue().rstrip("\r\n").encode()
+    source = deliver(tmp_path, {"one.csv": content, "two.csv": content})
+
+    files = [CsvFile(name, f"file:{source}/{name}.csv", len(content), "a,b") for name in ("one", "two")]
+    pieces = csv_pieces(spark, files, piece_bytes)
+    records = parse_csv_cells(pieces, TablePolicy("any", columns=("a", "b")))
+    expected = [(file.run_date, a or None, b or None) for file in files for a, b in csv_records(content)[1:]]
+    assert bag(records, "run_date", "a", "b") == bag(expected)
+    assert pieces.where(f"length(file_bytes) > {piece_bytes + 500}").isEmpty()
+
+
 def inbox_records(data_dir: str, policy: TablePolicy):
     """Each readable inbox file of the table: its id, and for each record its fields, named values and raggedness."""
     for file in table_rows(data_dir, "bundle_files"):

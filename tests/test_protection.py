@@ -13,18 +13,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from guarded_lake import Keyring, Lake
-from guarded_lake.errors import KeyringError
+from guarded_lake.errors import AccessDenied, KeyringError
 from guarded_lake.functions.crypto import hmac_pads
 from guarded_lake.lake import quarantine_policy
 from guarded_lake.operators.protection import Cipher
+from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.deliveries import store_deliveries
-from guarded_lake.plans.protection.key_upkeep import (
-    cell_states,
-    rotate_encryption_key,
-    rotate_lake,
-    rotate_table,
-    unopened_cells,
-)
+from guarded_lake.plans.protection.fernet_export import export_as_fernet
+from guarded_lake.plans.protection.key_upkeep import cell_states, rotate_encryption_key, rotate_lake, rotate_table
 from guarded_lake.policy import PATIENTS
 from guarded_lake.sandbox import sample_keyring, sandbox_with_sealed_patients
 from guarded_lake.session import literal_frame
@@ -116,6 +112,30 @@ def test_fernet_tokens_open_at_any_length_and_no_shortened_one_does(spark):
     assert bag(opened, "ssn") == bag(zip(texts * 2 + [None] * len(shortened)))
 
 
+def test_an_export_opens_with_an_independent_fernet_reader_and_takes_a_privileged_role(spark, tmp_path):
+    gate = AccessGate(Lake(spark, tmp_path, sample_keyring()))
+    patients = [{"id": str(number), "address": text} for number, text in enumerate(ODD_TEXTS * 2)]
+    store_deliveries(gate.lake, {"patients": frame(spark, "patients", *patients)})
+    for role, table in (("analyst", "patients"), ("clinician", "../raw")):
+        with pytest.raises(AccessDenied):
+            export_as_fernet(gate, role, table)
+
+    tokens = [row.address for row in export_as_fernet(gate, "clinician", "patients").read().collect()]
+    newest_key = gate.lake.keyring.fernet_keys[:1]
+    assert Counter(fernet_open(spark, newest_key, token) for token in tokens) == Counter(ODD_TEXTS * 2)
+    assert len(set(tokens)) == len(tokens) - 1
+
+
+def test_a_fernet_table_with_other_column_names_is_served_in_place(spark, tmp_path):
+    keyring, policy = sample_keyring(), replace(PATIENTS, aliases={"last": "last_name"})
+    row = ("p1", fernet_seal(spark, keyring.fernet_keys[1], "Lee"), RUN)
+    table = literal_frame(spark, [row], "Id string, LAST string, run_date string")
+    table.write.partitionBy("run_date").parquet(str(tmp_path / "old"))
+    lake = Lake(spark, tmp_path / "lake", keyring, {"patients": policy}, {"patients": str(tmp_path / "old")})
+    served = AccessGate(lake).view("clinician", "patients").rows
+    assert bag(served, "id", "last_name", "run_date") == bag([("p1", "Lee", RUN)])
+
+
 def test_a_keyring_survives_its_file_format_and_refuses_bad_keys():
     keyring = sample_keyring().with_new_key("next")
     assert Keyring.from_json(keyring.to_json()) == keyring
@@ -157,7 +177,7 @@ def test_rotation_quarantines_exactly_the_cells_that_it_loses(spark, data_dirs):
         if (row[name] or "").startswith("gAAAA") and fernet_open(spark, lake.keyring.fernet_keys, row[name]) is None
     ]
     assert lost
-    assert bag(unopened_cells(lake, "patients").read(), "id", "run_date", "column_name", "cell") == bag(lost)
+    assert bag(lake.unopened_cells("patients").read(), "id", "run_date", "column_name", "cell") == bag(lost)
     assert b"Marianne" not in b"".join(stored_files(lake.root).values())
 
 

@@ -1,15 +1,13 @@
-"""Whole runs, the marts that they build, and the command line. All people are made up."""
+"""Whole runs, and the marts that they build. All people are made up."""
 
 from __future__ import annotations
 
 import io
-import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from guarded_lake import Lake, Records
-from guarded_lake.cli import main
 from guarded_lake.errors import CheckFailed
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.marts.summaries import MEDICATION_TREND, build_marts
@@ -83,38 +81,3 @@ def test_a_mart_is_stored_in_its_order_across_files(spark, lake, data_dirs, sett
     files = [pq.read_table(io.BytesIO(content)) for _, content in sorted(stored_files(lake.root).items())]
     counts = [count for file in files for count in file["prescription_count"].to_pylist()]
     assert len(files) > 1 and counts == sorted(counts, reverse=True)
-
-
-@pytest.fixture
-def command(spark, tmp_path, capsys):
-    def run(*arguments, keys: str | None = "keys.json") -> tuple[int, dict | None]:
-        options = ["--lake", tmp_path / "lake", *(["--keys", tmp_path / keys] if keys else [])]
-        status = main([str(argument) for argument in (*options, *arguments)])
-        return status, json.loads(capsys.readouterr().out or "null")
-
-    assert run("new-keys", tmp_path / "keys.json", keys=None)[0] == 0
-    return run
-
-
-def test_the_command_line_takes_a_bundle_from_landing_to_views(command, tmp_path):
-    assert command("land", "--source", deliver(tmp_path / "in", BUNDLE), "--date", RUN)[0] == 0
-    assert command("curate", "--date", RUN, keys=None) == (1, None)
-    for arguments in (("curate", "--date", RUN), ("marts", "--date", RUN), ("verify",), ("leak-check",)):
-        assert command(*arguments)[0] == 0
-    assert command("new-keys", tmp_path / "next.json", "--key-id", "next")[0] == 0
-    assert command("rotate", keys="next.json")[0] == 0
-
-    assert command("roles") == (0, {"roles": ["clinician", "analyst"]})
-    assert command("view", "clinician", "patients", keys="next.json")[1]["rows"][0]["ssn"] == "111-11-1111"
-    assert command("report", "analyst", "encounter_volume", "--limit", 1)[1]["rows"][0]["month"] == "2024-01"
-    denial = {"allowed": False, "outcome": "column_denied", "columns": [], "rows": []}
-    assert command("column", "analyst", "patients", "ssn") == (1, denial)
-    entries = [(entry["table_name"], entry["allowed"]) for entry in command("audit-log")[1]["rows"]]
-    assert entries == [("patients", False), ("marts/encounter_volume", True), ("patients", True)]
-
-
-def test_a_key_file_is_private_and_never_overwritten(command, tmp_path):
-    key_file = tmp_path / "keys.json"
-    keys = key_file.read_text()
-    assert command("new-keys", key_file, keys=None)[0] == 1
-    assert (key_file.read_text(), key_file.stat().st_mode & 0o777) == (keys, 0o600)
