@@ -20,6 +20,7 @@ from guarded_lake.lake import Lake
 from guarded_lake.plans.access.gate import AccessGate, Answer
 from guarded_lake.policy import today
 
+ROOT_VARIABLE = "GUARDED_LAKE_ROOT"
 KEY_FILE_VARIABLE = "GUARDED_LAKE_KEYS"
 # Reports are short unless a check fails all over the lake. The document then says how many rows it leaves out.
 MAX_PRINTED_ROWS = 10_000
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="guarded_lake", description=__doc__)
-    parser.add_argument("--lake", help="the lake's root folder, as a path or URI")
+    parser.add_argument("--lake", default=os.environ.get(ROOT_VARIABLE), help=f"root path or URI (${ROOT_VARIABLE})")
     parser.add_argument("--keys", default=os.environ.get(KEY_FILE_VARIABLE), help=f"key file (${KEY_FILE_VARIABLE})")
     parser.add_argument("--policy", help="JSON file with 'tables', 'roles' or 'fernet_tables' to replace the defaults")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")

@@ -2,17 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guarded_lake.operators.joins import lookup
+
 TILE_ITEMS = 128
 
+_MASK_BITS = 63
+
+
+def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
+    """item_a < item_b for the pairs that at least `min_baskets` hold, with baskets_both, baskets_a and baskets_b.
+
+    `contents` has distinct rows of basket and item. The counts are exact, yet two kinds of pairs are never formed.
+    A rare item is in no frequent pair. And the `min_baskets - 1` largest baskets can't make a pair frequent on
+    their own, so their items only get one bit per basket, and the pairs of the others are checked against those.
+    """
+    largest_first = [F.desc("count"), F.asc("basket")]
+    largest = contents.groupBy("basket").count().orderBy(*largest_first).limit(min(min_baskets - 1, _MASK_BITS))
+    bits = largest.withColumn("place", F.row_number().over(Window.orderBy(*largest_first)))
+    marked = contents.join(F.broadcast(bits.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")), "basket", "left")
+
+    items = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("coalesce(bit_or(bit), 0) AS mask"))
+    items = items.where(F.col("baskets") >= min_baskets)
+    ordinary = lookup(marked.where(F.isnull("bit")), items, "item", "left_semi")
+    baskets = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    pairs = pair_counts(baskets, "items", tile_items)
+    for side in "ab":
+        pairs = lookup(pairs, items.toDF(f"item_{side}", f"baskets_{side}", f"mask_{side}"), f"item_{side}")
+    counted = pairs.withColumn("baskets_both", F.expr("baskets + bit_count(mask_a & mask_b)"))
+    return counted.where(F.col("baskets_both") >= min_baskets).select(
+        "item_a", "item_b", "baskets_both", "baskets_a", "baskets_b"
+    )
+
 
 def pair_counts(baskets: DataFrame, items: str, tile_items: int = TILE_ITEMS) -> DataFrame:
     """item_a < item_b and the number of `baskets` that hold both, given one sorted array of items per basket.
 
     There is no self-join. A basket's pairs form a triangle, which is cut into tiles of bounded size. Grouping
-    the tiles merges those that baskets have in common and spreads a huge basket over many tasks. Each tile's
+    the tiles merges those that baskets have in common and spreads a large basket over many tasks. Each tile's
     pairs then go straight into its task's partial counts, so at most one row per pair and task is shuffled.
     """
     last_tile = f"(size(`{items}`) - 1) div {tile_items}"

@@ -23,7 +23,8 @@ def near_pairs(texts: DataFrame, segments_from_size: dict[int, int] = SEGMENTS_F
 
     `texts` has distinct rows of block and text. Each pair appears once, in no particular orientation.
     """
-    segments = F.greatest(F.lit(3), *[F.when(F.col("count") >= size, count) for size, count in segments_from_size.items()])
+    by_size = [F.when(F.col("count") >= size, count) for size, count in segments_from_size.items()]
+    segments = F.greatest(F.lit(MAX_EDITS + 1), *by_size)
     blocks = texts.groupBy("block").count().where("count > 1").select("block", segments.alias("segments"))
     blanked = (
         lookup(texts, blocks, "block")

@@ -46,4 +46,5 @@ def daily_coverage(spans: DataFrame, group: str, member: str, start: str, end: s
             "last_day": F.lead("day").over(over_time) - 1,
         }
     )
-    return levels.where("spans > 0").select(group, F.explode(F.sequence("day", "last_day")).alias("day"), "spans", "members")
+    each_day = F.explode(F.sequence("day", "last_day")).alias("day")
+    return levels.where("spans > 0").select(group, each_day, "spans", "members")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.errors import KeyringError
 from guarded_lake.functions import crypto
+from guarded_lake.functions.csv_text import is_utf8
 from guarded_lake.functions.parsing import as_column, parse_year
 from guarded_lake.keys import Keyring
 from guarded_lake.operators.shaping import computed_once
@@ -92,12 +93,16 @@ class Cipher:
 
     def authenticated(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Replace each cell of a sealed table's sensitive columns by whether it opens. Nulls stay null."""
+        return rows.withColumns({column: self._opens(policy, column) for column in policy.sealed_columns})
 
-        def opens(column: str) -> Column:
-            text = crypto.decrypt(F.col(column), self._row_key, _context(policy, column))
-            return F.when(F.isnotnull(column), text.isNotNull())
+    def exposed(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
+        """Replace each cell of a sealed table's sensitive columns by whether it is plaintext. Nulls stay null.
 
-        return rows.withColumns({column: opens(column) for column in policy.sealed_columns})
+        Plaintext is UTF-8. Ciphertext is so only by rare chance, and just those cells are decrypted to clear them.
+        """
+        return rows.withColumns(
+            {column: is_utf8(F.col(column)) & ~self._opens(policy, column) for column in policy.sealed_columns}
+        )
 
     @cached_property
     def fernet_keys(self) -> list[crypto.FernetKey]:
@@ -107,6 +112,10 @@ class Cipher:
         halves = [self._hidden(*crypto.hmac_pads(key[:16]), key[16:]) for key in self._keyring.fernet_keys]
         return [crypto.FernetKey(crypto.MacKey(inner, outer), encryption) for inner, outer, encryption in halves]
 
+    def _opens(self, policy: TablePolicy, column: str) -> Column:
+        text = crypto.decrypt(F.col(column), self._row_key, _context(policy, column))
+        return F.when(F.isnotnull(column), text.isNotNull())
+
     def _open(self, rows: DataFrame, policy: TablePolicy, key: Column, strict: bool) -> DataFrame:
         opened = {
             column: crypto.decrypt(F.col(column), key, _context(policy, column), strict)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +22,10 @@ def missing_fields_reason(policy: TablePolicy) -> str:
 
 def is_rejected(rows: DataFrame, policy: TablePolicy) -> Column:
     """True where a record is malformed or a required column is null. Blank text counts as a value."""
-    malformed = F.isnotnull(MALFORMED_RECORD) if MALFORMED_RECORD in rows.columns else F.lit(False)
-    return reduce(operator.or_, [F.isnull(column) for column in policy.required], malformed)
+    faults = [f"`{column}` IS NULL" for column in policy.required]
+    if MALFORMED_RECORD in rows.columns:
+        faults.append(f"{MALFORMED_RECORD} IS NOT NULL")
+    return F.expr(" OR ".join(faults) or "false")
 
 
 def valid_rows(rows: DataFrame, policy: TablePolicy) -> DataFrame:

@@ -52,7 +52,8 @@ def score_caller_days(
     counts = today.withColumn("by_caller", F.sum("today").over(Window.partitionBy("caller_id", "habit", "choice")))
 
     others_share = "(by_all - by_caller + 0.5D) / (all_requests - caller_requests + 1)"
-    usual_share = f"(by_caller - today + {PRIOR_REQUESTS} * {others_share}) / (caller_requests - requests + {PRIOR_REQUESTS})"
+    usual_count = f"by_caller - today + {PRIOR_REQUESTS} * {others_share}"
+    usual_share = f"({usual_count}) / (caller_requests - requests + {PRIOR_REQUESTS})"
     caller_day = ["caller_id", "day", "requests", "denied_requests"]
     return (
         lookup(lookup(counts, by_all, ["habit", "choice"]), days, ["caller_id", "day"])

@@ -88,7 +88,7 @@ def role_switches(
     """
     target = ["caller_id", "table_name", "column_name"]
     for_sensitive = F.isnotnull("caller_id") & F.array_contains(sensitive_columns(policies), F.col("column_name"))
-    asked = lookup(requests.where(for_sensitive).distinct(), grants.select("role_name", "can_view_phi"), "role_name", "left")
+    asked = lookup(requests.where(for_sensitive).distinct(), grants, "role_name", "left")
     privileged, micros = F.col("can_view_phi").eqNullSafe(True), F.unix_micros("requested_at")
     follow_ups = (
         asked.where(privileged)

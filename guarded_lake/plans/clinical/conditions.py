@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.lake import Lake
-from guarded_lake.operators.cooccurrence import pair_counts
-from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.cooccurrence import frequent_pairs
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.policy import RUN_DATE, SMALLEST_PUBLISHED_COUNT
 from guarded_lake.records import Records
@@ -21,19 +20,10 @@ SKETCH_PRECISION = 14
 def comorbidities(records: Records, min_patients: int = SMALLEST_PUBLISHED_COUNT) -> DataFrame:
     """The pairs of codes that at least `min_patients` have both of, and how much more often than by chance."""
     diagnoses = records.valid("conditions").select("patient", "code").distinct()
-    common = diagnoses.groupBy("code").count().where(F.col("count") >= min_patients)
-    # A rare code can't be in a common pair. What is left of a patient's codes is bounded by the code list.
-    baskets = lookup(diagnoses, common.select("code"), "code", "left_semi").groupBy("patient")
-    pairs = pair_counts(baskets.agg(F.sort_array(F.collect_list("code")).alias("codes")), "codes")
+    pairs = frequent_pairs(diagnoses.toDF("basket", "item"), min_patients)
     population = diagnoses.agg(F.count_distinct("patient")).scalar()
-    lift = F.col("patients_both") / F.col("patients_a") * population / F.col("patients_b")
-    return (
-        pairs.toDF("code_a", "code_b", "patients_both")
-        .where(F.col("patients_both") >= min_patients)
-        .join(common.toDF("code_a", "patients_a"), "code_a")
-        .join(common.toDF("code_b", "patients_b"), "code_b")
-        .select("code_a", "code_b", "patients_both", lift.alias("lift"))
-    )
+    lift = F.col("baskets_both") / F.col("baskets_a") * population / F.col("baskets_b")
+    return pairs.select("item_a", "item_b", "baskets_both", lift).toDF("code_a", "code_b", "patients_both", "lift")
 
 
 def patient_sketches(lake: Lake) -> PartitionedTable:

@@ -18,8 +18,8 @@ CENSUS_FROM, CENSUS_UNTIL = date(2023, 1, 1), date(2026, 1, 1)
 
 def visits(records: Records) -> DataFrame:
     """Encounters as id, patient, organization, lower-cased encounter_class, start_day and stop_day."""
-    encounters = records.current("encounters", "id", "patient", "organization", "encounter_class", "start_at", "stop_at")
-    return encounters.select(
+    columns = ("id", "patient", "organization", "encounter_class", "start_at", "stop_at")
+    return records.current("encounters", *columns).select(
         "id",
         "patient",
         "organization",

@@ -47,7 +47,8 @@ def prescriptions_with_pressure(records: Records, valid_days: int = READING_VALI
     )
     columns = ("patient", "encounter", "code", "start_at")
     prescriptions = records.current("medications", *columns).withColumn("day", F.unix_date(parse_date("start_at")))
-    return as_of_join(prescriptions, readings, ["patient"], "day", valid_days).select(*columns, "reading_date", "systolic")
+    matched = as_of_join(prescriptions, readings, ["patient"], "day", valid_days)
+    return matched.select(*columns, "reading_date", "systolic")
 
 
 def medication_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

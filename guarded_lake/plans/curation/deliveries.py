@@ -23,6 +23,7 @@ from guarded_lake.policy import BIRTH_YEAR, RUN_DATE, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import literal_frame, materialize, run_concurrently, union_all
+from guarded_lake.sources.inputs import has_input
 
 # Every task writes a file for each run date in its job, so a long backlog is cut into several jobs.
 RUN_DATES_PER_WRITE = 32
@@ -194,10 +195,14 @@ def _record_ref(policy: TablePolicy) -> Column:
 
 
 def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate every delivery of the six tables and report each run's row counts, those of empty runs too."""
-    deliveries = Records.from_folder(spark, data_dir).deliveries()
+    """Curate every delivery of the six tables and report each run's row counts, those of empty runs too.
+
+    A table that the folder lacks is skipped and gives zeros.
+    """
+    lake, records = sandbox_lake(spark), Records.from_folder(spark, data_dir)
+    deliveries = records.deliveries(*[table for table in lake.policies if has_input(spark, data_dir, f"raw_{table}")])
     try:
-        return curate_runs(sandbox_lake(spark), deliveries, run_dates_in(*deliveries.values()))
+        return curate_runs(lake, deliveries, run_dates_in(*deliveries.values()))
     except EmptyRun as failure:
         return failure.report
 

@@ -19,7 +19,7 @@ def similar_patients(records: Records) -> DataFrame:
     """All pairs id_a < id_b with the same birthdate and names at most two edits apart, ignoring case."""
     name = F.lower(F.concat_ws(" ", F.trim("first_name"), F.trim("last_name")))
     patients = records.current("patients", "id", "birthdate", "first_name", "last_name")
-    people = patients.select("id", parse_date("birthdate").alias("block"), name.alias("text")).where(F.isnotnull("block"))
+    people = patients.select("id", parse_date("birthdate").alias("block"), name.alias("text")).dropna()
     names = people.groupBy("block", "text").count()
     equal = names.where("count > 1").selectExpr("block", "text AS text_a", "text AS text_b", "0 AS distance")
     pairs = near_pairs(names.drop("count")).unionByName(equal)

@@ -19,7 +19,8 @@ from guarded_lake.sources.tables import PartitionedTable
 
 def distinct_table(lake: Lake, table: str) -> PartitionedTable:
     """Each distinct row, sealed, under the run date that brought it first."""
-    return PartitionedTable(lake.root.child("distinct", table), {**lake.policies[table].stored_types, ROW_TOKEN: "binary"})
+    types = {**lake.policies[table].stored_types, ROW_TOKEN: "binary"}
+    return PartitionedTable(lake.root.child("distinct", table), types)
 
 
 def append_unseen(lake: Lake, table: str, batch: DataFrame) -> None:
@@ -41,9 +42,9 @@ def append_report(lake: Lake, table: str, deliveries: DataFrame) -> DataFrame:
         valid_rows(deliveries, lake.policies[table]).distinct().selectExpr(RUN_DATE, "1 AS offered"),
         distinct_table(lake, table).read().selectExpr(RUN_DATE, "1 AS inserted"),
     ]
-    per_delivery = union_all(parts).groupBy(RUN_DATE).agg(
-        total("offered").alias("offered_rows"), total("inserted").alias("inserted_rows")
-    )
+    counts = total("offered").alias("offered_rows"), total("inserted").alias("inserted_rows")
+    # The running sum sees one row per delivery.
+    per_delivery = union_all(parts).groupBy(RUN_DATE).agg(*counts)
     return per_delivery.withColumns(
         {
             "known_rows": F.col("offered_rows") - F.col("inserted_rows"),

@@ -62,4 +62,5 @@ def patient_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = sandbox_lake(spark)
     for batch in backlog_then_newest(Records.from_folder(spark, data_dir).delivered("patients")):
         merge_history(lake, batch)
-    return lake.cipher.unseal(patient_history(lake).read(), lake.policies["patients"]).select("id", *_VALIDITY, *TRACKED)
+    opened = lake.cipher.unseal(patient_history(lake).read(), lake.policies["patients"])
+    return opened.select("id", *_VALIDITY, *TRACKED)

@@ -22,7 +22,8 @@ START_MONTH = ("start_year", "start_month")
 
 def current_table(lake: Lake, table: str) -> SnapshotTable:
     """One sealed row per key, with the run date that first brought the key."""
-    return SnapshotTable(lake.root.child("current", table), {**lake.policies[table].stored_types, FIRST_RUN_DATE: "string"})
+    types = {**lake.policies[table].stored_types, FIRST_RUN_DATE: "string"}
+    return SnapshotTable(lake.root.child("current", table), types)
 
 
 def merge_latest(lake: Lake, table: str, batch: DataFrame) -> None:

@@ -82,7 +82,8 @@ def _draft_manifests(files: DataFrame, expected: list[str]) -> DataFrame:
     )
     present = F.transform(F.concat("files.filename", "unreadable_files"), lambda name: delivered_name(name))
     skipped = F.concat(F.array_except(F.lit(expected), present), "unreadable_files").alias("skipped_files")
-    return bundles.select(*BUNDLE, "file_ids", F.struct(RUN_DATE, "files", skipped, "unreadable_files").alias("manifest"))
+    manifest = F.struct(RUN_DATE, "files", skipped, "unreadable_files").alias("manifest")
+    return bundles.select(*BUNDLE, "file_ids", manifest)
 
 
 def _sorted_list(values: Column) -> Column:

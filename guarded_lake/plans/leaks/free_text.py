@@ -9,7 +9,7 @@ from guarded_lake.functions.identifiers import identifier_counts, mask_identifie
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import cells, of_table, total
 from guarded_lake.operators.substrings import contained_values
-from guarded_lake.policy import RUN_DATE
+from guarded_lake.policy import RUN_DATE, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.session import union_all
 
@@ -20,12 +20,15 @@ MIN_MASKED_LENGTH = 5
 
 def pattern_hits(records: Records) -> DataFrame:
     """Count the rows and matches of each kind of identifier, in every column that is not sensitive."""
-    readable = union_all(
-        of_table(cells(records.delivered(table), [name for name in policy.columns if name not in policy.sensitive]), table)
-        for table, policy in records.policies.items()
-    )
+
+    def readable_cells(policy: TablePolicy) -> DataFrame:
+        columns = [name for name in policy.columns if name not in policy.sensitive]
+        as_text = records.delivered(policy.name).selectExpr(*[f"string(`{name}`) AS `{name}`" for name in columns])
+        return of_table(cells(as_text, columns), policy.name)
+
     return (
-        readable.where(may_hold_identifier(F.col("cell")))
+        union_all(map(readable_cells, records.policies.values()))
+        .where(may_hold_identifier(F.col("cell")))
         .select("table_name", "column_name", F.inline(identifier_counts(F.col("cell"))))
         .where("matches > 0")
         .groupBy("table_name", "column_name", "kind")
@@ -51,7 +54,8 @@ def exposed_patients(records: Records) -> DataFrame:
     row_digest = F.sha2(F.to_json(F.array(*observations.columns)), 256).alias("observation")
     matches = contained_values(observations, "obs_value", shared, carry=["patient", row_digest])
     most_shared_first = F.sort_array(F.collect_set(F.struct("owners", "value")), asc=False)["value"]
-    leaks = lookup(matches, shared, "value").groupBy("observation", "patient", "kind").agg(most_shared_first.alias("values"))
+    per_observation = lookup(matches, shared, "value").groupBy("observation", "patient", "kind")
+    leaks = per_observation.agg(most_shared_first.alias("values"))
 
     by_patient = leaks.select(F.col("patient").alias("id"), "kind", "observation", F.explode("values").alias("value"))
     own = lookup(by_patient, owners, ["id", "kind", "value"], "left_semi").drop("value").distinct()

@@ -32,7 +32,7 @@ def leak_report(
     """Scan every non-null sensitive cell, or those of some tables or one run, and count the leaks per column.
 
     A text cell leaks if it contains a `known_text`. For the lake's own cells there is a stronger test that
-    needs no list and that random bytes can't fail by chance: they leak unless they authenticate under a key.
+    needs no list and that random bytes can't fail by chance: they leak if they hold any text at all.
     `gate_passed` is the verdict on the whole report.
     """
     names = [name for name in tables or lake.policies if lake.policies[name].sealed_columns]
@@ -67,8 +67,8 @@ def _checked_cells(lake: Lake, table: str, known: DataFrame | None) -> DataFrame
     """run_date, column_name and leaks for each sensitive cell. `leaks` is null where the cell is."""
     policy, rows = lake.policies[table], lake.stored(table)
     if KEY_ID in rows.columns:
-        verdicts = cells(lake.cipher.authenticated(rows, policy), policy.sealed_columns, [RUN_DATE])
-        return verdicts.selectExpr(RUN_DATE, "column_name", "NOT cell AS leaks")
+        verdicts = cells(lake.cipher.exposed(rows, policy), policy.sealed_columns, [RUN_DATE])
+        return verdicts.withColumnRenamed("cell", "leaks")
     if known is None:
         raise LakeError(f"checking the text cells of {table} takes a list of known values")
     return _flag_known(cells(rows, policy.sealed_columns, [RUN_DATE]), known).drop("cell")
@@ -97,4 +97,5 @@ def plaintext_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leak_spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a repeatable sample of 20 stored patient cells per run and column for known plaintext."""
-    return spot_check(read_input(spark, data_dir, "sealed_patients"), PATIENTS, read_input(spark, data_dir, "known_values"))
+    known = read_input(spark, data_dir, "known_values")
+    return spot_check(read_input(spark, data_dir, "sealed_patients"), PATIENTS, known)

@@ -61,7 +61,8 @@ def _fit(visits: DataFrame) -> DataFrame:
     for name in PRICE_FACTORS:
         fitted = fitted.withColumn("left_over", F.col("left_over") - F.col("visits") * F.col(explained))
         alike, explained = Window.partitionBy(name), f"log_{name}"
-        fitted = fitted.withColumn(explained, F.sum("left_over").over(alike) / (F.sum("visits").over(alike) + PRIOR_VISITS))
+        log_factor = F.sum("left_over").over(alike) / (F.sum("visits").over(alike) + PRIOR_VISITS)
+        fitted = fitted.withColumn(explained, log_factor)
     return fitted
 
 

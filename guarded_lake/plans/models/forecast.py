@@ -15,7 +15,9 @@ HORIZON_MONTHS = 6
 SEASONAL_WAVES = 2
 
 
-def forecast_volume(records: Records, months: Sequence[str] = REPORTED_MONTHS, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast_volume(
+    records: Records, months: Sequence[str] = REPORTED_MONTHS, horizon: int = HORIZON_MONTHS
+) -> DataFrame:
     """The actual and forecast count per class in the last `horizon` of the consecutive `months`.
 
     Only the months before those are learned from. Spark reduces the encounters to one count per month and

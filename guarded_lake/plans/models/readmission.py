@@ -34,24 +34,34 @@ def stays_with_features(records: Records) -> DataFrame:
     """id, stop_day, readmitted and the array `features` of each stay, from what was known at discharge."""
     all_visits = visits(records)
     stays = all_visits.where(is_stay())
-    # A patient's history is reduced to one row per day before the window runs over it.
-    days = union_all(
-        [all_visits.selectExpr("patient", "start_day AS day", "id", "encounter_class"), stays.selectExpr("patient", "stop_day AS day")]
-    )
+    births = records.current("patients", "id", BIRTH_YEAR).toDF("patient", BIRTH_YEAR)
+    age = F.year("stop_day") - F.col(BIRTH_YEAR)
+    with_history = lookup(with_readmission(stays), _recent_visits(all_visits), ["patient", "stop_day"])
+    known = lookup(with_history, births, "patient", "left")
+    features = F.array(*map(F.expr, FEATURES)).alias("features")
+    return known.withColumn("age", F.when(age.between(0, 120), age)).select("id", "stop_day", "readmitted", features)
+
+
+def _recent_visits(all_visits: DataFrame) -> DataFrame:
+    """Per patient and `stop_day` of a stay, the visits that began in the year up to it.
+
+    A patient's history is reduced to one row per day before the window runs over it.
+    """
+    arrivals = all_visits.selectExpr("patient", "start_day AS day", "id", "encounter_class").where(F.isnotnull("day"))
+    discharges = all_visits.where(is_stay()).selectExpr("patient", "stop_day AS day", "stop_day")
     counts = {
         "recent_visits": F.count("id"),
         "recent_admissions": F.count_if(F.col("encounter_class") == "inpatient"),
         "recent_emergencies": F.count_if(F.col("encounter_class") == "emergency"),
     }
-    per_day = days.where(F.isnotnull("day")).groupBy("patient", "day").agg(*[count.alias(name) for name, count in counts.items()])
     past_year = Window.partitionBy("patient").orderBy(F.unix_date("day")).rangeBetween(-HISTORY_DAYS, 0)
-    history = per_day.withColumns({name: F.sum(name).over(past_year) for name in counts}).withColumnRenamed("day", "stop_day")
-
-    births = records.current("patients", "id", BIRTH_YEAR).toDF("patient", BIRTH_YEAR)
-    age = F.year("stop_day") - F.col(BIRTH_YEAR)
-    known = lookup(lookup(with_readmission(stays), history, ["patient", "stop_day"]), births, "patient", "left")
-    features = F.array(*map(F.expr, FEATURES)).alias("features")
-    return known.withColumn("age", F.when(age.between(0, 120), age)).select("id", "stop_day", "readmitted", features)
+    return (
+        union_all([arrivals, discharges])
+        .groupBy("patient", "day")
+        .agg(F.max("stop_day").alias("stop_day"), *[count.alias(name) for name, count in counts.items()])
+        .withColumns({name: F.sum(name).over(past_year) for name in counts})
+        .where(F.isnotnull("stop_day"))
+    )
 
 
 def readmission_risks(
@@ -68,8 +78,8 @@ def _fit(training: DataFrame) -> Column:
     stays, readmitted = training.agg(F.count("*"), F.count_if("readmitted")).first()
     if readmitted in (0, stays):
         return F.lit((readmitted + 1) / (stays + 2))
-    examples = training.select(F.col("readmitted").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
+    examples = training.select(F.col("readmitted").cast("double"), array_to_vector("features"))
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples.toDF("label", "features"))
     terms = [F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 

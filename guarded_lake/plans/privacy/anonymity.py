@@ -57,14 +57,14 @@ def generalize(records: Records, min_size: int = MIN_GROUP_SIZE) -> DataFrame:
     Patients that no level releases get the level after the last, and no values. Patients who look alike at the
     finest level share their fate, so the levels work on the counts of those combinations, not on patients.
     """
-    patients = records.current("patients", "id", BIRTH_YEAR, "zip", "gender").select(
-        "id", F.struct(BIRTH_YEAR, F.substring("zip", 1, LEVELS[0].zip_characters).alias("zip"), "gender").alias("exact")
-    )
+    exact = F.struct(BIRTH_YEAR, F.substring("zip", 1, LEVELS[0].zip_characters).alias("zip"), "gender")
+    patients = records.current("patients", "id", BIRTH_YEAR, "zip", "gender").select("id", exact.alias("exact"))
     combinations = patients.groupBy("exact").count().withColumns({"release": _release(0), "size": F.col("count")})
     is_released = F.col("size") >= min_size
     for number in range(1, len(LEVELS)):
         # Released combinations keep a window of their own, so only the few that are left over meet in the coarse ones.
-        coarsened = combinations.withColumn("release", F.when(is_released, F.col("release")).otherwise(_release(number)))
+        release = F.when(is_released, F.col("release")).otherwise(_release(number))
+        coarsened = combinations.withColumn("release", release)
         alike = Window.partitionBy("release", F.when(is_released, F.col("exact")))
         combinations = coarsened.withColumn("size", F.greatest("size", F.sum("count").over(alike)))
     outcomes = combinations.select("exact", F.when(is_released, F.col("release")).alias("release"))

@@ -32,7 +32,8 @@ def private_volume(
     """
     random, rate = SystemRandom(), epsilon / visits_per_patient
     counted = first_per_key(visits_on_grid(records, months), ["patient"], ["id"], keep=visits_per_patient)
-    draws = [(*cell, random.expovariate(rate) - random.expovariate(rate)) for cell in product(months, ENCOUNTER_CLASSES)]
+    grid = product(months, ENCOUNTER_CLASSES)
+    draws = [(*cell, random.expovariate(rate) - random.expovariate(rate)) for cell in grid]
     noise = literal_frame(counted.sparkSession, draws, "month string, encounter_class string, noise double")
     return union_all([counted, noise]).groupBy(*GRID_CELL).agg((F.count("id") + F.sum("noise")).alias("noisy_count"))
 

@@ -18,7 +18,7 @@ def token_usage(records: Records, cipher: Cipher) -> DataFrame:
     Rows are counted first, so a token is computed once per identifier and not once per row.
     """
     mentions = union_all(
-        records.delivered(table).select(F.col(policy.subject).alias("identifier"), F.lit(table == "patients").alias("own"))
+        records.delivered(table).select(policy.subject, F.lit(table == "patients")).toDF("identifier", "own")
         for table, policy in records.policies.items()
         if policy.subject
     )

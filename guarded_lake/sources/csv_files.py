@@ -99,4 +99,4 @@ def as_delivery(records: DataFrame, policy: TablePolicy) -> DataFrame:
         for column, kind in policy.delivered_types.items()
         if column in policy.columns
     }
-    return records.withColumns(typed) if UNKNOWN_FIELDS in typed else records.withColumns(typed).drop(UNKNOWN_FIELDS)
+    return (records if UNKNOWN_FIELDS in typed else records.drop(UNKNOWN_FIELDS)).withColumns(typed)

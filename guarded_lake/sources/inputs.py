@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from guarded_lake.errors import LakeError
 from guarded_lake.policy import HEALTH_TABLES, PATIENTS, RolePolicy
 from guarded_lake.session import ddl, literal_frame
+from guarded_lake.sources.folders import Folder
 
 MAX_ROLES = 100_000
 
@@ -32,6 +33,10 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, input_path(data_dir, name)).exists()
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table `name` of the folder. A table without a declared schema brings its own."""
     reader = spark.read.schema(INPUT_SCHEMAS[name]) if name in INPUT_SCHEMAS else spark.read

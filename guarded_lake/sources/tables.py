@@ -28,6 +28,11 @@ def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     return literal_frame(spark, [], ddl(types))
 
 
+def _declared(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Exactly a table's columns, in order, so that no working column is ever stored."""
+    return rows.selectExpr(*[f"`{name}`" for name in types])
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table in `column=value` folders, changed by replacing whole partitions.
@@ -47,7 +52,7 @@ class PartitionedTable:
             return empty_frame(self.folder.spark, self.types)
         reader = self.folder.spark.read.format(self.file_format).schema(ddl(self.types))
         reader = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[self.file_format])
-        return reader.load([without_wildcards(folder.path) for folder in folders]).select(*self.types)
+        return _declared(reader.load([without_wildcards(folder.path) for folder in folders]), self.types)
 
     def partition_values(self) -> Column:
         """A row's partition values as an array of text."""
@@ -64,8 +69,7 @@ class PartitionedTable:
         """
         covered = self._existing(covering)
         files_before = [folder.names() for folder in covered]
-        rows = rows.select(*self.types)
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(_declared(rows, self.types)).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.partition_by).save(self.folder.path)
         for folder, files in zip(covered, files_before):
             if folder.names() == files:
@@ -73,7 +77,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add files for the rows. No stored file is touched."""
-        self._writer(rows.select(*self.types)).mode("append").partitionBy(*self.partition_by).save(self.folder.path)
+        writer = self._writer(_declared(rows, self.types)).mode("append")
+        writer.partitionBy(*self.partition_by).save(self.folder.path)
 
     def partitions(self) -> dict[tuple[str, ...], Folder]:
         """The stored partitions by their values, as text."""
@@ -123,7 +128,7 @@ class SnapshotTable:
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
-            rows.select(*self.types).write.mode("overwrite").parquet(self._path(version))
+            _declared(rows, self.types).write.mode("overwrite").parquet(self._path(version))
             self.folder.child("_complete").add_file(str(version))
 
     def all_versions(self) -> PartitionedTable:

@@ -3,7 +3,8 @@ WITH paused AS (
         AS pause
     FROM requests WHERE caller_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (WHERE pause > 900000000) OVER (PARTITION BY caller_id ORDER BY requested_at) AS session_no
+    SELECT *,
+        count(*) FILTER (WHERE pause > 900000000) OVER (PARTITION BY caller_id ORDER BY requested_at) AS session_no
     FROM paused
 )
 SELECT caller_id, min(requested_at) AS session_start, max(requested_at) AS session_end, count(*) AS requests,

@@ -31,6 +31,7 @@ RUN_DATES = ["007", "2024-01-01", "2024-04-01", "2024-04-01-bench-5", "2025-07-0
 PATIENT_IDS = [f"p{n}" for n in range(70)] + ["P1", " p1", "", "\uffee", "\U0001f600"]
 ENCOUNTER_IDS = [f"e{n}" for n in range(260)] + ["E1", ""]
 BAD_DATES = ["unknown", "2024-02-30", "14/03/2024", "2024-3-1", "2024-03-1T", " 2024-03-01", "2024", "", "   "]
+BIRTHDATES = ["1980-05-17"] * 9 + ["1980-05-17T00:00:00Z", "1983-01-01", "1921-12-31", "2026-02-01", "?", ""]
 NUMBERS = ["12", "7.5", "120.25", "-3", "0", "-0.0", "007", "1e3", "NaN", "1,240.50", "5.", ".5", "8\n", " 9", "\u0663"]
 LABELS = ["Flu", "flu", "Flu ", "Café", "Cafe\u0301", 'say "hi", twice', "two\nlines", "a\r\nb", "a\\b|c", "", " "]
 FIRST_NAMES = ["Ann", "Anne", "ANN", " Ann ", "Änn", "An", "A", "", "Jo\U0001f600", "Joe", "Marianne", "Mari$1"]
@@ -58,7 +59,8 @@ NOTE_PARTS = [
     "Reports a cough.",
 ]
 ROLES = ["clinician", "analyst", "analyst", "billing", "pharmacist", "suspended", "guest", "Clinician", "", "rôle", "7"]
-TABLES = ["patients", "patients", "patients", "encounters", "medications", "invoices", "*", "../raw/patients", "Patients"]
+TABLES = ["patients"] * 3 + ["encounters", "medications", "invoices", "*", "../raw/patients", "Patients"]
+KNOWN_TEXTS = [None, "", "9.*-", "11-000", "Leigh", "Leigh", "(555", "r\nU"]
 COLUMNS = ["ssn", "ssn", "patient", "zip", "run_date", "SSN", "birth_year", "", "ssn,zip"]
 GRANTS = [
     ("clinician", True, ["*"]),
@@ -85,7 +87,7 @@ def write_dirty_tables(spark: SparkSession, folder: Path, seed: int = 1) -> str:
         "access_requests": maker.requests(),
         "audit_lines": maker.audit_lines(),
         "role_grants": [dict(zip(("role_name", "can_view_phi", "allowed_tables"), grant)) for grant in GRANTS],
-        "known_values": [{"known_text": text} for text in (None, "", "9.*-", "11-000", "Leigh", "Leigh", "(555", "r\nU")],
+        "known_values": [{"known_text": text} for text in KNOWN_TEXTS],
         **maker.trade_tables(),
     }
     for name, rows in tables.items():
@@ -113,7 +115,7 @@ class _Maker(Random):
             "id": PATIENT_IDS if table == "patients" else ENCOUNTER_IDS,
             "patient": PATIENT_IDS + ["p1"] * 35 + ["stranger"],
             "encounter": ENCOUNTER_IDS + ["e1"] * 60 + ["nowhere"] * 5,
-            "birthdate": ["1980-05-17"] * 9 + ["1980-05-17T00:00:00Z", "1983-01-01", "1921-12-31", "2026-02-01", "?", ""],
+            "birthdate": BIRTHDATES,
             "ssn": SSNS,
             "drivers": [f"D{n}" for n in range(150)] + ["  ", "", "900-11-0001", "900110001"] * 4,
             "first_name": FIRST_NAMES,
@@ -150,7 +152,9 @@ class _Maker(Random):
             altered = token[:40] + token[40:].swapcase()
             return self.choice([token] * 5 + [text, altered, token[:-1], token[:-8], token[:5], "gAAAA" + "!" * 95])
 
-        return [{**row, **{name: stored(row[name]) for name in policy.sensitive if row[name] is not None}} for row in complete]
+        for row in complete:
+            row.update({name: stored(row[name]) for name in policy.sensitive if row[name] is not None})
+        return complete
 
     def csv_file(self, table: str) -> bytes:
         names = [name for name in HEALTH_TABLES[table].columns if self.random() > 0.03]
@@ -173,7 +177,8 @@ class _Maker(Random):
             {"filename": name, "row_count": len(content.splitlines()) - 1, "checksum": hashlib.md5(content).hexdigest()}
             for name, content in files.items()
         ]
-        damage = [{}] * 6 + [{"row_count": 99}, {"row_count": None}, {"checksum": "0"}, {"filename": "lost.csv"}, {"filename": None}]
+        damage = [{}] * 6 + [{"row_count": 99}, {"row_count": None}, {"checksum": "0"}]
+        damage += [{"filename": "lost.csv"}, {"filename": None}]
         listed = [{**entry, **self.choice(damage)} for entry in listed + listed[:2]]
         text = json.dumps({"run_date": "x", "files": listed, "skipped_files": ["patients.csv"]}, indent=1)
         return self.choice([text] * 9 + [text[:-9], text[:60], text + "}", f"[{text}]", "{}", '{"files": []}']).encode()
@@ -181,8 +186,10 @@ class _Maker(Random):
     def bundle_files(self) -> list[dict]:
         rows = []
         for site_id in range(-1, 36):
-            files = {f"{table}.csv": self.csv_file(table) for table in HEALTH_TABLES if self.random() < 0.8 and site_id > 1}
-            files[self.choice(["export.log", "Patients.csv", "patients.csv.bak"])] = self.choice([b"a\rb\r", b"\n\n", b"\xff"])
+            sent = (table for table in HEALTH_TABLES if self.random() < 0.8 and site_id > 1)
+            files = {f"{table}.csv": self.csv_file(table) for table in sent}
+            stray = self.choice([b"a\rb\r", b"\n\n", b"\xff"])
+            files[self.choice(["export.log", "Patients.csv", "patients.csv.bak"])] = stray
             area = "raw" if site_id % 2 else "inbox"
             if area == "raw" and self.random() < 0.9:
                 files["_manifest.json"] = self.manifest(files)
@@ -192,7 +199,8 @@ class _Maker(Random):
 
     def instant(self) -> datetime:
         steps = timedelta(minutes=5 * self.choice([*range(8), *range(8), *range(0, 900, 4)]))
-        return datetime(2025, 11, 30, 23, 40, tzinfo=timezone.utc) + steps + timedelta(microseconds=self.choice([0, 0, 1, -1]))
+        jitter = timedelta(microseconds=self.choice([0, 0, 1, -1]))
+        return datetime(2025, 11, 30, 23, 40, tzinfo=timezone.utc) + steps + jitter
 
     def requests(self) -> list[dict]:
         rows = [
@@ -221,8 +229,10 @@ class _Maker(Random):
         }
         changes = [{"role": None}, {"role": 7}, {"table": ["patients"]}, {"columns": "ssn"}, {"columns": [1]}]
         changes += [{"allowed": "true"}, {"timestamp": "2025-12-01T00:00:00"}, {"timestamp": "2025-02-30T00:00:00Z"}]
-        line = json.dumps({**entry, **self.choice([{}] * 40 + [{"note": {"a": 1}}] + changes)}, ensure_ascii=self.random() < 0.5)
-        return self.choice([line] * 40 + ["", "  ", line[:-1], line[:30], line + line, f"[{line}]", line.replace('"', "'")])
+        entry |= self.choice([{}] * 40 + [{"note": {"a": 1}}] + changes)
+        line = json.dumps(entry, ensure_ascii=self.random() < 0.5)
+        damaged = ["", "  ", line[:-1], line[:30], line + line, f"[{line}]", line.replace('"', "'")]
+        return self.choice([line] * 40 + damaged)
 
     def audit_lines(self) -> list[dict]:
         numbers = {self.choice([number, -number, number << 20, number << 52]) for number in range(1500)}
@@ -240,5 +250,7 @@ class _Maker(Random):
             | {"value": self.choice(amounts), "props": self.maybe("{}", 0.5)}
             for _ in range(90)
         ]
-        lines = [{"l_orderkey": 1, "l_quantity": self.choice(amounts), "l_shipdate": self.choice(times)} for _ in range(40)]
+        lines = [
+            {"l_orderkey": 1, "l_quantity": self.choice(amounts), "l_shipdate": self.choice(times)} for _ in range(40)
+        ]
         return {"customer": customers, "events": events, "lineitem": lines}

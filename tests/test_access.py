@@ -32,7 +32,8 @@ ROLES = {**DEFAULT_ROLES, "billing": RolePolicy(allowed_tables=("encounters",))}
 
 
 def logged(lake: Lake) -> list[tuple]:
-    lines = [line for _, content in sorted(stored_files(lake.audit_log.folder).items()) for line in content.splitlines()]
+    files = stored_files(lake.audit_log.folder)
+    lines = [line for path in sorted(files) for line in files[path].splitlines()]
     return [(entry["role"], entry["table"], entry["columns"], entry["allowed"]) for entry in map(json.loads, lines)]
 
 
@@ -44,7 +45,8 @@ def test_each_role_sees_its_own_view_of_every_table(spark, lake):
         open_rows = rows.drop(*HEALTH_TABLES[table].sensitive)
         assert bag(AccessGate(lake).preview("clinician", table).rows) == bag(rows)
         assert bag(keyless.view("analyst", table).rows) == bag(open_rows)
-        assert logged(lake)[-2:] == [("clinician", table, rows.columns, True), ("analyst", table, open_rows.columns, True)]
+        assert logged(lake)[-2] == ("clinician", table, rows.columns, True)
+        assert logged(lake)[-1] == ("analyst", table, open_rows.columns, True)
 
 
 @pytest.mark.parametrize(
@@ -77,7 +79,8 @@ def test_access_is_logged_even_if_the_read_then_fails(spark, tmp_path):
 def test_a_mart_takes_access_to_its_sources(lake):
     gate = AccessGate(lake, ROLES)
     names = ["encounter_volume", "medication_trend", "../curated/patients"]
-    assert [gate.mart("billing", name).decision.outcome for name in names] == ["allowed", "table_denied", "unknown_table"]
+    outcomes = [gate.mart("billing", name).decision.outcome for name in names]
+    assert outcomes == ["allowed", "table_denied", "unknown_table"]
     assert [entry[3] for entry in logged(lake)] == [True, False, False]
 
 
@@ -85,7 +88,8 @@ def test_jobs_on_the_curated_zone_check_and_log_their_role(spark, lake):
     store_deliveries(lake, {table: frame(spark, table, {}) for table in ("patients", "encounters", "conditions")})
     gate = AccessGate(lake, ROLES)
     chart = chart_summary(gate, "clinician")
-    assert bag(chart, "id", "last_name", "encounter_count", "open_conditions", "heart_rate") == bag([("p1", "Lee", 1, 1, None)])
+    shown = bag(chart, "id", "last_name", "encounter_count", "open_conditions", "heart_rate")
+    assert shown == bag([("p1", "Lee", 1, 1, None)])
     assert export_encounters(gate, "analyst").count() == 1
     assert [entry[1] for entry in logged(lake)] == [*CHART_COLUMNS, "extracts/encounters"]
     for job, role in ((chart_summary, "analyst"), (export_encounters, "billing")):
@@ -97,13 +101,15 @@ def test_decrypting_views_match_opening_each_cell_by_hand(spark, data_dir):
     stored, keys = table_rows(data_dir, "sealed_patients"), sample_keyring().fernet_keys
     opened = [{**row, **{name: fernet_open(spark, keys, row[name]) for name in PATIENTS.sensitive}} for row in stored]
     bad_cells = [sum(old[name] is not None and new[name] is None for name in old) for old, new in zip(stored, opened)]
-    assert bag(clinician_patient_view(spark, data_dir)) == bag((*row.values(), bad) for row, bad in zip(opened, bad_cells))
+    viewed = [(*row.values(), bad) for row, bad in zip(opened, bad_cells)]
+    assert bag(clinician_patient_view(spark, data_dir)) == bag(viewed)
 
     seen = [(role, row["id"], row["run_date"], None) for role in ("analyst", "guest") for row in opened]
     seen += [("clinician", row["id"], row["run_date"], row["last_name"]) for row in opened]
     assert bag(decrypt_if_allowed(spark, data_dir)) == bag(seen)
 
-    granted = [("clinician", "ssn"), ("clinician", "zip"), ("analyst", "zip")] if table_rows(data_dir, "role_grants") else []
+    has_roles = table_rows(data_dir, "role_grants")
+    granted = [("clinician", "ssn"), ("clinician", "zip"), ("analyst", "zip")] if has_roles else []
     asked = [(role, column) for role in ("clinician", "analyst", "billing", "guest") for column in ("ssn", "zip")]
     answers = [(role, column, True, row[column]) for role, column in granted for row in opened]
     answers += [(*request, False, None) for request in asked if request not in granted]

@@ -55,7 +55,8 @@ def test_nothing_is_stored_without_a_key(spark, tmp_path):
 
 
 def test_the_survivor_is_one_whole_valid_row_whatever_the_order(spark, lake):
-    versions = [{"address": "b", "city": "a"}, {"address": "a", "city": "b"}, {"city": "a"}, {"address": "0", "ssn": None}]
+    versions = [{"address": "b", "city": "a"}, {"address": "a", "city": "b"}, {"city": "a"}]
+    versions.append({"address": "0", "ssn": None})
     for ordered in (versions, versions[::-1]):
         store_deliveries(lake, {"patients": frame(spark, "patients", *ordered)})
         assert bag(lake.records().valid("patients"), "address", "city") == bag([("a", "b")])
@@ -66,7 +67,8 @@ def test_rejects_are_json_lines_with_visible_nulls_and_sealed_values(spark, lake
     ((path, content),) = stored_files(lake.root.child("quarantine")).items()
     reject = json.loads(content)
     assert path.startswith(f"patients/run_date={RUN}/")
-    assert reject["_reject_reason"] == "missing one of required fields: ['id', 'birthdate', 'ssn', 'first_name', 'last_name']"
+    required = "['id', 'birthdate', 'ssn', 'first_name', 'last_name']"
+    assert reject["_reject_reason"] == f"missing one of required fields: {required}"
     assert (reject["id"], reject["ssn"], reject["_missing_columns"]) == ("p1", None, "ssn")
     assert b"Quintavalle" not in content
 
@@ -107,7 +109,8 @@ def test_a_failed_backfill_resumes_without_touching_finished_run_dates(spark, la
     tables = {table: frame(spark, table, *rows) for table in ("conditions", "procedures")}
     failing = F.when(F.col("run_date") == "b", F.raise_error(F.lit("disk lost")).cast("string"))
     with pytest.raises(PySparkException):
-        Backfill(lake).run({**tables, "procedures": materialize(tables["procedures"]).withColumn("description", failing)}, run_dates, step=1)
+        procedures = materialize(tables["procedures"]).withColumn("description", failing)
+        Backfill(lake).run({**tables, "procedures": procedures}, run_dates, step=1)
     finished = {path: content for path, content in stored_files(lake.root).items() if "run_date=a" in path}
 
     assert Backfill(lake).run(tables, run_dates) == run_dates[1:]

@@ -38,11 +38,13 @@ def large(sample_data) -> str:
 
 
 def test_patient_estimates_are_close(spark, data_dir):
-    exact = clean_sql(data_dir, "SELECT code, run_date, count(DISTINCT patient) FROM valid_conditions GROUP BY code, ROLLUP (run_date)")
+    query = "SELECT code, run_date, count(DISTINCT patient) FROM valid_conditions GROUP BY code, ROLLUP (run_date)"
+    exact = clean_sql(data_dir, query)
     true = {(code, run_date): count for code, run_date, count in bag(exact)}
     estimates = approx_patients_per_condition(spark, data_dir).collect()
     assert len(estimates) == len(true)
-    assert all(estimate == pytest.approx(true[code, run_date], rel=0.05, abs=2) for code, run_date, estimate in estimates)
+    for code, run_date, estimate in estimates:
+        assert estimate == pytest.approx(true[code, run_date], rel=0.05, abs=2)
 
 
 def test_sketches_stay_small_and_merge_over_deliveries(spark, lake):
@@ -55,7 +57,8 @@ def test_sketches_stay_small_and_merge_over_deliveries(spark, lake):
 
 
 def test_quantiles_are_values_near_their_rank(spark, data_dir):
-    exact = clean_sql(data_dir, "SELECT code, units, list(reading) FROM observations WHERE reading IS NOT NULL GROUP BY ALL")
+    query = "SELECT code, units, list(reading) FROM observations WHERE reading IS NOT NULL GROUP BY ALL"
+    exact = clean_sql(data_dir, query)
     groups = {(code, units): np.array(values) for code, units, values in bag(exact)}
     estimates = approx_observation_quantiles(spark, data_dir).collect()
     assert len(estimates) == len(groups)
@@ -64,7 +67,8 @@ def test_quantiles_are_values_near_their_rank(spark, data_dir):
         assert row.value_count == len(values) and row.p05 <= row.p50 <= row.p95
         for name, quantile in QUANTILES.items():
             assert row[name] in values
-            assert (values < row[name]).sum() + 1 - slack <= quantile * len(values) <= (values <= row[name]).sum() + slack
+            first_place, last_place = (values < row[name]).sum() + 1, (values <= row[name]).sum()
+            assert first_place - slack <= quantile * len(values) <= last_place + slack
 
 
 def test_noise_has_the_promised_scale_around_counts_with_bounded_contributions(spark, data_dir):
@@ -82,7 +86,8 @@ def test_noise_has_the_promised_scale_around_counts_with_bounded_contributions(s
 
 def test_published_monthly_cases_are_true_and_none_is_small(spark, data_dir):
     dated = "SELECT code, left(start_at, 7) AS month FROM conditions WHERE start_day IS NOT NULL"
-    exact = clean_sql(data_dir, f"SELECT code, month, count(*) FROM ({dated}) GROUP BY CUBE (code, month) HAVING count(*) >= 11")
+    query = f"SELECT code, month, count(*) FROM ({dated}) GROUP BY CUBE (code, month) HAVING count(*) >= 11"
+    exact = clean_sql(data_dir, query)
     shown = bag(complementary_cell_suppression(spark, data_dir).where("cases > 0"), "code", "month", "cases")
     assert shown <= bag(exact)
     assert len(shown) >= 0.7 * exact.num_rows
@@ -91,13 +96,15 @@ def test_published_monthly_cases_are_true_and_none_is_small(spark, data_dir):
 def test_every_callers_day_gets_a_finite_score(spark, data_dir):
     scores = access_anomaly_scores(spark, data_dir).where("abs(anomaly_score) < 1e6")
     day = "CAST(make_timestamp(epoch_us(requested_at)) AS DATE)"
-    expected = clean_sql(data_dir, f"SELECT caller_id, {day}, count(*) FROM requests WHERE caller_id IS NOT NULL GROUP BY ALL")
+    query = f"SELECT caller_id, {day}, count(*) FROM requests WHERE caller_id IS NOT NULL GROUP BY ALL"
+    expected = clean_sql(data_dir, query)
     assert bag(scores, "caller_id", "day", "requests") == bag(expected)
 
 
 def test_every_recent_stay_gets_a_risk_and_its_true_outcome(spark, data_dir):
     outcomes = """
-        SELECT id, EXISTS (SELECT 1 FROM stays n WHERE n.patient = s.patient AND n.start_day - s.stop_day BETWEEN 1 AND 30)
+        SELECT id,
+            EXISTS (SELECT 1 FROM stays n WHERE n.patient = s.patient AND n.start_day - s.stop_day BETWEEN 1 AND 30)
         FROM stays s WHERE stop_day BETWEEN DATE '2025-01-01' AND DATE '2025-11-30'
     """
     scored = readmission_risk_model(spark, data_dir).where("risk BETWEEN 0 AND 1")
@@ -115,12 +122,15 @@ def test_a_stays_features_ignore_what_happens_after_it(spark, data_dirs):
     records = Records.from_folder(spark, data_dirs["sample"])
     encounters = records.current("encounters", *records.policies["encounters"].delivered_types)
     so_far = {"patients": records.delivered("patients"), "encounters": encounters.where("start_at < '2024-07'")}
-    with_future, without = (stays_with_features(known).where("stop_day < '2024-07-01'") for known in (records, Records(so_far.get)))
+    with_future, without = (
+        stays_with_features(known).where("stop_day < '2024-07-01'") for known in (records, Records(so_far.get))
+    )
     assert bag(with_future, "id", "features") == bag(without, "id", "features")
 
 
 def test_every_recent_visit_gets_a_positive_expected_cost(spark, data_dir):
-    expected = clean_sql(data_dir, "SELECT id, CASE WHEN cost > 0 THEN cost END FROM encounters WHERE year(start_day) = 2025")
+    query = "SELECT id, CASE WHEN cost > 0 THEN cost END FROM encounters WHERE year(start_day) = 2025"
+    expected = clean_sql(data_dir, query)
     scored = encounter_cost_model(spark, data_dir).where("expected_cost > 0 AND expected_cost < 1e9")
     assert bag(scored, "id", "actual_cost") == bag(expected)
 
@@ -131,7 +141,8 @@ def test_expected_costs_beat_class_means_and_ignore_the_scored_years_costs(spark
             OVER (PARTITION BY lower(encounter_class)) AS class_mean
         FROM encounters
     """
-    scored = encounter_cost_model(spark, large).toPandas().merge(clean_sql(large, class_means).to_pandas()).set_index("id")
+    baseline = clean_sql(large, class_means).to_pandas()
+    scored = encounter_cost_model(spark, large).toPandas().merge(baseline).set_index("id")
     errors = scored[["expected_cost", "class_mean"]].sub(scored.actual_cost, axis=0).abs().mean()
     assert errors.expected_cost <= 0.65 * errors.class_mean
 
@@ -143,7 +154,8 @@ def test_expected_costs_beat_class_means_and_ignore_the_scored_years_costs(spark
 
 def test_the_forecast_covers_the_grid_beside_the_actual_counts(spark, data_dir):
     forecast = encounter_volume_forecast(spark, data_dir).where("forecast_count BETWEEN 0 AND 1e9")
-    actual = clean_sql(data_dir, f"SELECT month, encounter_class, count(*) FROM ({ON_GRID}) WHERE month >= '2025-07' GROUP BY ALL")
+    query = f"SELECT month, encounter_class, count(*) FROM ({ON_GRID}) WHERE month >= '2025-07' GROUP BY ALL"
+    actual = clean_sql(data_dir, query)
     assert forecast.count() == 36
     assert bag(forecast.where("actual_count > 0"), *GRID, "actual_count") == bag(actual)
 
@@ -154,9 +166,11 @@ def test_the_forecast_is_close(spark, large):
 
 
 def test_patients_with_equal_codes_share_a_segment(spark, data_dir):
-    codes = dict(bag(clean_sql(data_dir, "SELECT patient, list_sort(list(DISTINCT code)) FROM conditions GROUP BY ALL")).keys())
+    query = "SELECT patient, list_sort(list(DISTINCT code)) FROM conditions GROUP BY ALL"
+    codes = dict(bag(clean_sql(data_dir, query)).keys())
     segments = patient_condition_segments(spark, data_dir).where("segment BETWEEN 0 AND 5").collect()
-    assert bag((row.patient, row.code_count) for row in segments) == bag((patient, len(own)) for patient, own in codes.items())
+    code_counts = [(patient, len(own)) for patient, own in codes.items()]
+    assert bag((row.patient, row.code_count) for row in segments) == bag(code_counts)
     assert len({(codes[row.patient], row.segment) for row in segments}) == len(set(codes.values()))
 
 

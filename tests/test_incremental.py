@@ -37,7 +37,8 @@ def torn_deliveries(rows: DataFrame) -> list[DataFrame]:
 def test_current_patients_do_not_depend_on_batching(spark, lake, dirty):
     for batch in torn_deliveries(read_input(spark, dirty, "raw_patients")):
         merge_latest(lake, "patients", batch)
-    assert_matches_sql(lake.cipher.unseal(current_table(lake, "patients").read(), PATIENTS), dirty, "merge_patients_latest")
+    current = lake.cipher.unseal(current_table(lake, "patients").read(), PATIENTS)
+    assert_matches_sql(current, dirty, "merge_patients_latest")
 
 
 def test_a_failed_merge_leaves_the_previous_table(spark, lake, dirty):

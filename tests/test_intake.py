@@ -37,7 +37,8 @@ CONDITIONS = b"PATIENT,ENCOUNTER,CODE\np1,e1,10\n"
 
 
 def test_files_measure_the_same_in_a_column_and_as_a_stream(spark):
-    contents = [b"".join(parts) for size in range(5) for parts in product([b"a", b"\r", b"\n", b"\xc3", b"\xa9"], repeat=size)]
+    alphabet = [b"a", b"\r", b"\n", b"\xc3", b"\xa9"]
+    contents = [b"".join(parts) for size in range(5) for parts in product(alphabet, repeat=size)]
     expected = [
         (csv_records(content) is not None, len(content.splitlines()) - 1, hashlib.md5(content).hexdigest())
         for content in contents
@@ -54,10 +55,12 @@ def test_a_folder_lands_untouched_with_its_manifest(lake, tmp_path):
     manifest = json.loads(landed.pop("_manifest.json"))
     assert landed == {"conditions.csv": CONDITIONS, "patients.csv": b""}
     assert manifest["run_date"] == RUN
-    assert [(entry["filename"], entry["row_count"]) for entry in manifest["files"]] == [("conditions.csv", 1), ("patients.csv", -1)]
+    listed = [(entry["filename"], entry["row_count"]) for entry in manifest["files"]]
+    assert listed == [("conditions.csv", 1), ("patients.csv", -1)]
     assert manifest["files"][0]["checksum"] == hashlib.md5(CONDITIONS).hexdigest()
     assert manifest["files"][0]["loaded_at"].endswith("+00:00")
-    assert sorted(manifest["skipped_files"]) == ["encounters.csv", "medications.csv", "observations.csv", "procedures.csv"]
+    skipped = ["encounters.csv", "medications.csv", "observations.csv", "procedures.csv"]
+    assert sorted(manifest["skipped_files"]) == skipped
     assert bag(report, "status") == bag(zip(["loaded"] * 2 + ["unreadable"] + ["missing"] * 3))
 
 
@@ -89,7 +92,8 @@ def test_changes_in_the_raw_zone_are_found(lake, tmp_path):
     land_folder(lake, deliver(tmp_path / "in", dict.fromkeys(names, CONDITIONS)), RUN)
     bundle = local(lake.raw) / RUN / "0"
     (bundle / "patients.csv").rename(bundle / "patients.old")
-    deliver(bundle, {"encounters.csv": CONDITIONS + b"more", "conditions.csv": CONDITIONS.lower(), "../1/stray.csv": b""})
+    deliver(bundle, {"encounters.csv": CONDITIONS + b"more", "conditions.csv": CONDITIONS.lower()})
+    deliver(bundle.parent / "1", {"stray.csv": b""})
     statuses = ["missing", "row_count_mismatch", "checksum_mismatch", "ok", "extra", "no_manifest"]
     expected = zip([*names, "patients.old", "stray.csv"], statuses)
     assert bag(verify_manifests(landed_files(lake.raw)), "filename", "status") == bag(expected)
@@ -103,7 +107,9 @@ def either_reader(request, monkeypatch):
 
 def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_reader):
     parts = {
-        "conditions.csv/part[1].csv": b'\xef\xbb\xbfPATIENT,ENCOUNTER,CODE,DESCRIPTION\np1,e1,10," a,""b""\nc\\ "\n\np1,e2,"",\n',
+        "conditions.csv/part[1].csv": (
+            b'\xef\xbb\xbfPATIENT,ENCOUNTER,CODE,DESCRIPTION\np1,e1,10," a,""b""\nc\\ "\n\np1,e2,"",\n'
+        ),
         "conditions.csv/part2.csv": b'"Code",extra,patient,encounter\r\n20,x,p2,e3\r\n30,x,p3\r\n40,x,p4,e4,surplus',
         "conditions.csv/_SUCCESS": b"",
         "patients.csv": b"",
@@ -157,7 +163,8 @@ def inbox_records(data_dir: str, policy: TablePolicy):
         if (file["area"], file["filename"]) == ("inbox", f"{policy.name}.csv") and records is not None:
             header = [name.lower() for name in records[0]] if records else []
             named = [dict(reversed(list(zip(header, fields)))) for fields in records[1:]]
-            yield file["file_id"], [(fields, row, len(fields) != len(header)) for fields, row in zip(records[1:], named)]
+            ragged = [len(fields) != len(header) for fields in records[1:]]
+            yield file["file_id"], list(zip(records[1:], named, ragged))
 
 
 def test_patient_files_read_as_with_pythons_own_reader(spark, data_dir):
@@ -174,8 +181,10 @@ def test_site_files_are_counted_as_with_pythons_own_reader(spark, data_dir):
     for policy in HEALTH_TABLES.values():
         for file_id, records in inbox_records(data_dir, policy):
             whole = [(fields, row) for fields, row, ragged in records if not ragged]
-            valid = [row["id"] if policy.key else tuple(fields) for fields, row in whole if all(map(row.get, policy.required))]
-            expected.append((file_id, len(records), len(records) - len(whole), len(whole) - len(valid), len(set(valid))))
+            complete = [(fields, row) for fields, row in whole if all(map(row.get, policy.required))]
+            valid = [row["id"] if policy.key else tuple(fields) for fields, row in complete]
+            malformed, rejected = len(records) - len(whole), len(whole) - len(valid)
+            expected.append((file_id, len(records), malformed, rejected, len(set(valid))))
     assert bag(curate_csv_deliveries(spark, data_dir)) == bag(expected)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from guarded_lake import Records
 from guarded_lake.operators import substrings
 from guarded_lake.operators.components import connected_components
-from guarded_lake.operators.cooccurrence import pair_counts
+from guarded_lake.operators.cooccurrence import frequent_pairs, pair_counts
 from guarded_lake.operators.edit_distance import near_pairs
 from guarded_lake.operators.joins import as_of_join, lookup
 from guarded_lake.operators.numbering import with_row_numbers
@@ -34,7 +34,8 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(spark, se
     )
     facts = spark.range(60_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "sha2(string(id), 512) AS payload")
     dimension = spark.range(30_000).groupBy(F.col("id").alias("key")).count()
-    result = lookup(facts, dimension, "key", how).groupBy("key").agg(F.max(F.hash("*")).alias("hash")).agg(F.sum("hash"))
+    per_key = lookup(facts, dimension, "key", how).groupBy("key").agg(F.max(F.hash("*")).alias("hash"))
+    result = per_key.agg(F.sum("hash"))
     result.collect()
     assert "skew=true" in plan_text(result)
 
@@ -62,14 +63,16 @@ def test_as_of_join(spark, within):
         earlier = [] if None in (key, at) else [(key, at - back) for back in range(within + 1)]
         return next((events[event] for event in earlier if event in events), None)
 
-    event_rows = literal_frame(spark, [(*event, number) for event, number in events.items()], "key string, at int, number int")
+    numbered = [(*event, number) for event, number in events.items()]
+    event_rows = literal_frame(spark, numbered, "key string, at int, number int")
     joined = as_of_join(literal_frame(spark, rows, "key string, at int"), event_rows, ["key"], "at", within)
     assert bag(joined, "key", "at", "number") == bag((*row, latest(*row)) for row in rows)
 
 
 def test_row_numbers_have_no_gaps_over_the_whole_range_of_positions(spark):
     random = Random(3)
-    positions = {-(2**63), -1, 0, 2**63 - 1, *[random.randint(-3, 3) * 2**bits + low for bits in range(61) for low in (-1, 0, 5)]}
+    near_block_edges = [random.randint(-3, 3) * 2**bits + low for bits in range(61) for low in (-1, 0, 5)]
+    positions = {-(2**63), -1, 0, 2**63 - 1, *near_block_edges}
     numbered = with_row_numbers(literal_frame(spark, zip(positions), "position bigint"), F.col("position"), "number")
     assert bag(numbered, "number", "position") == bag(enumerate(sorted(positions)))
     assert "SinglePartition" not in plan_text(numbered)
@@ -107,7 +110,8 @@ def test_components_follow_long_chains_and_large_hubs(spark, edges_in_memory):
     chain, star, cycle = nodes[:300], nodes[300:697], nodes[697:]
     edges = [*zip(chain, chain[1:]), *[(star[-1], leaf) for leaf in star], *combinations(cycle, 2), ("alone", "alone")]
     found = connected_components(literal_frame(spark, edges * 2, "a string, b string"), edges_in_memory)
-    assert bag(found) == bag((node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group))
+    roots = [(node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group)]
+    assert bag(found) == bag(roots)
 
 
 @pytest.mark.parametrize("tile_items", [1, 4, 128])
@@ -119,6 +123,20 @@ def test_pair_counts_are_the_same_for_any_tile_size(spark, tile_items):
     assert bag(counts) == bag((*pair, count) for pair, count in expected.items())
 
 
+@pytest.mark.parametrize("min_baskets", [1, 11, 70])
+def test_frequent_pairs_count_the_largest_baskets_without_pairing_their_items(spark, min_baskets):
+    random = Random(min_baskets)
+    baskets = [sorted(random.sample(range(20), random.choice([1, 2, 4, 9, 16]))) for _ in range(6 * min_baskets)]
+    baskets.append(range(30))
+    items = Counter(item for basket in baskets for item in basket)
+    pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    expected = [(a, b, both, items[a], items[b]) for (a, b), both in pairs.items() if both >= min_baskets]
+
+    contents = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = frequent_pairs(literal_frame(spark, contents, "basket int, item int"), min_baskets, tile_items=4)
+    assert expected and bag(found) == bag(expected)
+
+
 @pytest.mark.parametrize("inline_values", [0, 1_000])
 def test_short_and_long_lists_flag_the_same_texts(spark, monkeypatch, inline_values):
     monkeypatch.setattr(substrings, "INLINE_VALUES", inline_values)
@@ -129,15 +147,19 @@ def test_short_and_long_lists_flag_the_same_texts(spark, monkeypatch, inline_val
 
     values, texts = [text(5) for _ in range(60)] + ["Quintavalle"], [text(25) for _ in range(300)] + [""]
     value_rows = literal_frame(spark, zip([*values, *values, "", None]), "value string")
-    flagged = substrings.flag_containing(literal_frame(spark, zip([*texts, None]), "text string"), "text", value_rows, "hit")
-    assert bag(flagged, "text", "hit") == bag([(None, None), *[(one, any(value in one for value in values)) for one in texts]])
+    text_rows = literal_frame(spark, zip([*texts, None]), "text string")
+    flagged = substrings.flag_containing(text_rows, "text", value_rows, "hit")
+    expected = [(one, any(value in one for value in values)) for one in texts]
+    assert bag(flagged, "text", "hit") == bag([(None, None), *expected])
     assert "uintavalle" not in plan_text(flagged)
 
 
-@pytest.mark.parametrize("seed, sizes", [(1, [40] * 12 + [3]), (2, [0, 0, 1, 15, 60]), (3, [0] * 6 + [2, 30]), (4, [0] * 15 + [1])])
+@pytest.mark.parametrize(
+    "seed, sizes", [(1, [40] * 12 + [3]), (2, [0, 0, 1, 15, 60]), (3, [0] * 6 + [2, 30]), (4, [0] * 15 + [1])]
+)
 def test_no_hidden_count_follows_from_the_published_ones(spark, seed, sizes):
     random = Random(seed)
-    rows = [(row, column) for row in ["total", "", *"abcde"] for column in "tuvwxyz" for _ in range(random.choice(sizes))]
+    rows = [cell for cell in product(["total", "", *"abcde"], "tuvwxyz") for _ in range(random.choice(sizes))]
     true = Counter(cell for row, column in rows for cell in product((row, None), (column, None)))
     table = suppress_with_totals(literal_frame(spark, rows, "kind string, day string"), "kind", "day", 11).collect()
     assert len(table) == len({row for row, _ in true}) * len({column for _, column in true})
@@ -147,7 +169,9 @@ def test_no_hidden_count_follows_from_the_published_ones(spark, seed, sizes):
     # Each row and column gives one equation. A count is safe if some solution of them all moves it.
     hidden = [(row, column) for row, column, suppressed, _ in table if suppressed and true[row, column]]
     lines = {(side, cell[side]) for cell in hidden for side in (0, 1)}
-    equations = np.array([[(cell[side] == name) * (-1 if cell[1 - side] is None else 1) for cell in hidden] for side, name in lines])
+    equations = np.array(
+        [[(cell[side] == name) * (-1 if cell[1 - side] is None else 1) for cell in hidden] for side, name in lines]
+    )
     freedom = 1 - np.diag(np.linalg.pinv(equations) @ equations)
     assert hidden and (freedom > 1e-9).all()
     assert len(hidden) <= 5 * sum(count < 11 for count in true.values())

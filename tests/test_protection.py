@@ -43,7 +43,9 @@ def test_equal_values_get_different_ciphertexts_that_hide_them(spark, lake):
     assert {(row.phone, row.birth_year) for row in sealed} == {(None, 1990)}
 
 
-@pytest.mark.parametrize("damage", ["concat(substring(ssn, 1, 20), substring(ssn, 22))", "concat(ssn, X'00')", "first_name"])
+@pytest.mark.parametrize(
+    "damage", ["concat(substring(ssn, 1, 20), substring(ssn, 22))", "concat(ssn, X'00')", "first_name"]
+)
 def test_an_altered_or_moved_cell_does_not_open(spark, lake, damage):
     damaged = lake.cipher.seal(frame(spark, "patients", {}), PATIENTS).withColumn("ssn", F.expr(damage))
     assert bag(lake.cipher.try_unseal(damaged, PATIENTS), "ssn", "last_name") == bag([(None, "Lee")])
@@ -80,7 +82,12 @@ def test_keys_show_in_no_plan_and_no_stored_file(spark, tmp_path):
     keyring = replace(Keyring.generate(), fernet_keys=sample_keyring().fernet_keys)
     lake, rows = Lake(spark, tmp_path, keyring), frame(spark, "patients", {}, {"ssn": None})
     store_deliveries(lake, {"patients": rows})
-    results = [lake.cipher.seal(rows, PATIENTS), lake.records().valid("patients"), lake.cipher.try_unseal(rows, PATIENTS)]
+    results = [
+        lake.cipher.seal(rows, PATIENTS),
+        lake.records().valid("patients"),
+        lake.cipher.try_unseal(rows, PATIENTS),
+        lake.cipher.seal_as_fernet(rows, PATIENTS),
+    ]
     for result in results:
         result.collect()
     shown = "".join(map(plan_text, results)).lower() + repr(keyring)

@@ -29,14 +29,15 @@ def dirty(data_dirs) -> str:
 
 @pytest.fixture
 def stream_with_a_crash(spark, lake: Lake, dirty: str, tmp_path: Path):
-    """Runs a job over shuffled files, one per micro-batch. The second batch is stored but not committed, so it is replayed."""
+    """Runs a job over shuffled files, one per micro-batch. The second is stored but not committed, and so replayed."""
 
     def run(job_class: type[StreamJob], *tables: str):
         for table in tables:
             rows = table_rows(dirty, table)
             Random(table).shuffle(rows)
             for part in range(FILES):
-                write_parquet(tmp_path / f"{table}.parquet" / f"{part}.parquet", rows[part::FILES], INPUT_SCHEMAS[table])
+                path = tmp_path / f"{table}.parquet" / f"{part}.parquet"
+                write_parquet(path, rows[part::FILES], INPUT_SCHEMAS[table])
         applied = []
 
         class Crashing(job_class):
@@ -79,7 +80,8 @@ def test_condition_prevalence(stream_with_a_crash, spark, lake, dirty):
     store_curated(lake, "patients", records.delivered("patients"))
     job = stream_with_a_crash(ConditionPrevalence, "raw_conditions")
     assert_matches_sql(job.mart.read(), dirty, "stream_condition_prevalence")
-    strangers = records.current("conditions", "patient").join(records.valid("patients"), F.expr("patient = id"), "left_anti")
+    conditions = records.current("conditions", "patient")
+    strangers = conditions.join(records.valid("patients"), F.expr("patient = id"), "left_anti")
     assert bag(lake.cipher.unseal(job.unmatched.read(), CONDITIONS), "patient") == bag(strangers)
 
 
