@@ -9,8 +9,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
+from guarded_lake.errors import LakeError
 from guarded_lake.plans.access.gate import AccessGate, Answer
 from guarded_lake.policy import today
+from guarded_lake.sources.folders import Folder
 
 # What a command returns is printed, so it must be small. Results that grow with the data go through `written`.
 Result = DataFrame | Answer | dict
@@ -44,6 +46,8 @@ def command(*arguments: Argument) -> Callable[[Action], Command]:
 
 def written(rows: DataFrame, path: str) -> dict:
     """Store a result as Parquet in a folder that doesn't exist yet, and describe it."""
+    if Folder(rows.sparkSession, path).exists():
+        raise LakeError(f"{path} exists already")
     rows.write.parquet(path)
     return {"written_to": path, "columns": rows.columns}
 

@@ -7,8 +7,8 @@ from argparse import Namespace
 from guarded_lake.cli.command import DATE, Result, argument, command
 from guarded_lake.errors import LakeError
 from guarded_lake.plans.access.gate import AccessGate
+from guarded_lake.plans.curation.accounting import curate_runs
 from guarded_lake.plans.curation.backfill import Backfill
-from guarded_lake.plans.curation.deliveries import curate_runs
 from guarded_lake.plans.intake.landing import land_folder
 from guarded_lake.plans.intake.reading import read_landed
 from guarded_lake.plans.marts.summaries import build_marts

@@ -16,7 +16,7 @@ from guarded_lake.plans.access.requests import review_grants, role_switches
 from guarded_lake.plans.audit import compaction, hash_tree
 from guarded_lake.plans.audit.reports import latest_entries, policy_violations, sensitive_column_use
 from guarded_lake.plans.curation.compaction import compact_table
-from guarded_lake.plans.curation.deliveries import quarantine_report
+from guarded_lake.plans.curation.rejects import quarantine_report
 from guarded_lake.plans.curation.retention import erase_patients, expired_patients, tokens_of
 from guarded_lake.plans.intake.integrity import verify_manifests
 from guarded_lake.plans.leaks.stored_cells import require_no_leaks

@@ -77,6 +77,6 @@ def band(value: Column, width: int = 10) -> Column:
     return (F.floor(value / width) * width).cast("int")
 
 
-def age_band(event_time: Column | str, birth_year: Column | str) -> Column:
-    """The ten-year age band at an event, by calendar years: birthdays don't matter."""
-    return band(parse_year(event_time) - as_column(birth_year))
+def age_band(year: Column | str, birth_year: Column | str) -> Column:
+    """The ten-year age band in a calendar year: birthdays don't matter."""
+    return band(as_column(year) - as_column(birth_year))

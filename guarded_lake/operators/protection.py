@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import secrets
 from collections.abc import Sequence
 from functools import cached_property
@@ -22,6 +21,8 @@ from guarded_lake.session import ddl, literal_frame
 ROW_TOKEN = "row_token"
 LINK_TOKEN_BYTES = 16
 
+_KEY = "_row_key"
+
 
 class Cipher:
     """A keyring at work in one Spark session.
@@ -29,15 +30,15 @@ class Cipher:
     Spark prints literals in plans, event logs and error messages, so keys reach the executors as scalar
     subqueries over a local relation instead.
 
-    Random GCM nonces are safe for only a few billion cells per key. Each cipher therefore seals with a
-    key of its own, derived from the current data key and a random salt. Rows record both in `key_id`,
-    as `<data key id>.<salt>`.
+    Random GCM nonces are safe for only a few billion cells per key. Each task therefore seals with a
+    key of its own, derived from the current data key, the cipher's random salt and the task's partition.
+    Rows record all three in `key_id`, as `<data key id>.<salt>.<partition>`.
     """
 
     def __init__(self, spark: SparkSession, keyring: Keyring):
         self._spark = spark
         self._keyring = keyring
-        self._key_id = f"{keyring.current_id}.{secrets.token_hex(8)}"
+        self._salt = secrets.token_hex(8)
 
     def token(self, value: Column | str) -> Column:
         """The hex HMAC-SHA256 of a value's text: equal for equal values, and useless without the key."""
@@ -55,17 +56,17 @@ class Cipher:
         """Encrypt the policy's sensitive columns, adding what later jobs need to do without the key."""
         present = set(rows.columns)
         changes = {
-            column: crypto.encrypt(F.col(column), self._sealing_key, _context(policy, column))
+            column: crypto.encrypt(F.col(column), F.col(_KEY), _context(policy, column))
             for column in policy.sensitive
             if column in present
         }
         if changes:
-            changes[KEY_ID] = F.lit(self._key_id)
+            rows = rows.withColumn(KEY_ID, self._new_key_id).withColumn(_KEY, self._row_key)
         if policy.birthdate in present and BIRTH_YEAR not in present:
             changes[BIRTH_YEAR] = parse_year(policy.birthdate)
         if policy.subject in present and PATIENT_TOKEN not in present:
             changes[PATIENT_TOKEN] = self.link_token(policy.subject)
-        return rows.withColumns(changes)
+        return rows.withColumns(changes).drop(_KEY)
 
     def seal_as_fernet(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Replace the sensitive cells by Fernet tokens under the newest Fernet key, adding no column."""
@@ -76,6 +77,8 @@ class Cipher:
 
     def unseal(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Open a sealed table. A cell that doesn't open fails the job, so that no later write can lose it."""
+        if not policy.sealed_columns:
+            return rows
         unknown_key = F.raise_error(F.concat(F.lit("no key opens the rows sealed under "), F.col(KEY_ID)))
         opened = self._open(rows, policy, F.coalesce(self._row_key, unknown_key), strict=True)
         typed = [column for column in policy.sensitive if column in policy.types and column in rows.columns]
@@ -118,18 +121,17 @@ class Cipher:
 
     def _open(self, rows: DataFrame, policy: TablePolicy, key: Column, strict: bool) -> DataFrame:
         opened = {
-            column: crypto.decrypt(F.col(column), key, _context(policy, column), strict)
+            column: crypto.decrypt(F.col(column), F.col(_KEY), _context(policy, column), strict)
             for column in policy.sensitive
             if column in rows.columns
         }
-        return rows.withColumns(opened).drop(KEY_ID)
+        return rows.withColumn(_KEY, key).withColumns(opened).drop(KEY_ID, _KEY)
 
     @cached_property
-    def _sealing_key(self) -> Column:
+    def _new_key_id(self) -> Column:
         if self._keyring.current_id is None:
             raise KeyringError("sensitive columns can't be stored: no encryption key was supplied")
-        data_key = self._keyring.data_keys[self._keyring.current_id]
-        return self._hidden(hashlib.sha256(data_key + self._key_id.encode()).digest())[0]
+        return F.concat(F.lit(f"{self._keyring.current_id}.{self._salt}."), F.spark_partition_id())
 
     @cached_property
     def _row_key(self) -> Column:

@@ -29,6 +29,10 @@ def of_table(rows: DataFrame, table: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), "*")
 
 
+def of_runs(rows: DataFrame, run_dates: Sequence[str]) -> DataFrame:
+    return rows.where(F.col(RUN_DATE).isin(list(run_dates)))
+
+
 def total(column: Column | str) -> Column:
     """A sum that is zero, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

@@ -11,6 +11,7 @@ from guarded_lake.functions.parsing import utc_date
 from guarded_lake.operators.joins import lookup
 from guarded_lake.plans.access.requests import decide_requests, requests_and_grants
 from guarded_lake.policy import HEALTH_TABLES, TablePolicy
+from guarded_lake.session import materialize
 
 # The habits that are learned. Hours are grouped in threes, and long names are reduced to a hash.
 HABITS = {
@@ -35,19 +36,14 @@ def score_caller_days(
     and a busy but ordinary day doesn't stand out for its size.
     """
     decided = decide_requests(requests.where(F.isnotnull("caller_id")), grants, policies)
-    decided = decided.withColumn("day", utc_date("requested_at"))
-    days = decided.groupBy("caller_id", "day").agg(
-        F.count("*").alias("requests"), F.count_if(~F.col("allowed")).alias("denied_requests")
-    )
-    days = days.withColumns(
-        {
-            "caller_requests": F.sum("requests").over(Window.partitionBy("caller_id")),
-            "all_requests": days.agg(F.sum("requests")).scalar(),
-        }
-    )
     stacked = ", ".join(f"'{habit}', xxhash64({value})" for habit, value in HABITS.items())
-    choices = decided.selectExpr("caller_id", "day", f"stack({len(HABITS)}, {stacked}) AS (habit, choice)")
-    today = choices.groupBy("caller_id", "habit", "choice", "day").agg(F.count("*").alias("today"))
+    today = materialize(
+        decided.withColumn("day", utc_date("requested_at"))
+        .selectExpr("caller_id", "day", "allowed", f"stack({len(HABITS)}, {stacked}) AS (habit, choice)")
+        .groupBy("caller_id", "habit", "choice", "day")
+        .agg(F.count("*").alias("today"), F.count_if(~F.col("allowed")).alias("denied"))
+    )
+    days = _day_totals(today)
     by_all = today.groupBy("habit", "choice").agg(F.sum("today").alias("by_all"))
     counts = today.withColumn("by_caller", F.sum("today").over(Window.partitionBy("caller_id", "habit", "choice")))
 
@@ -67,6 +63,19 @@ def score_caller_days(
     )
 
 
+def _day_totals(today: DataFrame) -> DataFrame:
+    """Each caller's requests per day, on all its days, and everybody's. `today` has counted each once per habit."""
+    days = today.groupBy("caller_id", "day").agg(
+        F.expr(f"sum(today) div {len(HABITS)} AS requests"), F.expr(f"sum(denied) div {len(HABITS)} AS denied_requests")
+    )
+    return days.withColumns(
+        {
+            "caller_requests": F.sum("requests").over(Window.partitionBy("caller_id")),
+            "all_requests": days.agg(F.sum("requests")).scalar(),
+        }
+    )
+
+
 def access_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every caller's day by how unusual its hours, roles, tables, columns and refusals are."""
     return score_caller_days(*requests_and_grants(spark, data_dir))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import run_dates_in
-from guarded_lake.plans.curation.deliveries import RUN_DATES_PER_WRITE, store_deliveries, stored_counts
+from guarded_lake.plans.curation.accounting import RUN_DATES_PER_WRITE, stored_counts
+from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.policy import RUN_DATE
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake

@@ -5,33 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from guarded_lake.errors import CheckFailed, EmptyRun
 from guarded_lake.lake import Lake, quarantine_policy
 from guarded_lake.operators.dedupe import dedupe_deliveries
-from guarded_lake.operators.shaping import of_table, run_dates_in, total
-from guarded_lake.operators.validation import (
-    MISSING_COLUMNS,
-    REJECT_REASON,
-    is_rejected,
-    rejected_rows,
-    valid_rows,
-)
-from guarded_lake.policy import BIRTH_YEAR, RUN_DATE, TablePolicy
+from guarded_lake.operators.shaping import of_runs, run_dates_in
+from guarded_lake.operators.validation import rejected_rows, valid_rows
+from guarded_lake.policy import BIRTH_YEAR, RUN_DATE
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import literal_frame, materialize, run_concurrently, union_all
-from guarded_lake.sources.inputs import has_input
-
-# Every task writes a file for each run date in its job, so a long backlog is cut into several jobs.
-RUN_DATES_PER_WRITE = 32
-
-RUN_REPORT = (
-    "table_name string, run_date string, read_rows bigint, rejected_rows bigint, "
-    "duplicate_rows bigint, valid_rows bigint, written_rows bigint"
-)
+from guarded_lake.session import run_concurrently
 
 
 def sealed_valid_rows(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
@@ -62,7 +45,7 @@ def store_deliveries(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates:
     What the lake held for these tables and run dates is replaced, old rejects included. Other run dates stay.
     """
     if run_dates is not None:
-        deliveries = {table: _of_runs(rows, run_dates) for table, rows in deliveries.items()}
+        deliveries = {table: of_runs(rows, run_dates) for table, rows in deliveries.items()}
     elif any(lake.curated(table).folder.exists() or lake.quarantine(table).folder.exists() for table in deliveries):
         run_dates = run_dates_in(*deliveries.values())
     run_concurrently(
@@ -75,138 +58,6 @@ def store_deliveries(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates:
     )
 
 
-def curate_runs(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequence[str]) -> DataFrame:
-    """Curate the run dates in every table of the lake, and account for each row.
-
-    Returns one row per table and run date; a table that is absent from `deliveries` gives zeros.
-    `valid_rows` is counted while writing and `written_rows` from storage afterwards.
-
-    Raises:
-        CheckFailed: storage doesn't hold what was written.
-        EmptyRun: a run wrote no row in any table. The other runs are stored all the same.
-    """
-    report = []
-    for start in range(0, len(run_dates), RUN_DATES_PER_WRITE):
-        report += _curate_and_count(lake, deliveries, run_dates[start : start + RUN_DATES_PER_WRITE])
-    frame = literal_frame(lake.spark, report, RUN_REPORT)
-    if any(valid != written for *_, valid, written in report):
-        raise CheckFailed("the curated zone doesn't hold the rows that were written to it", frame)
-    empty_runs = set(run_dates) - {run_date for _, run_date, *_, written in report if written}
-    if empty_runs:
-        raise EmptyRun(f"no table has a valid row for {', '.join(sorted(empty_runs))}", frame)
-    return frame
-
-
-def _curate_and_count(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequence[str]) -> list[tuple]:
-    present = {table: _of_runs(rows, run_dates) for table, rows in deliveries.items()}
-    rows_per_run = F.array(*[F.count_if(F.col(RUN_DATE) == run_date) for run_date in run_dates]).alias("rows")
-
-    def store_and_count(table: str) -> dict[str, int]:
-        written = Observation()
-        sealed = sealed_valid_rows(lake, table, present[table]).observe(written, rows_per_run)
-        lake.curated(table).replace(sealed, covering=zip(run_dates))
-        return dict(zip(run_dates, written.get.get("rows", ())))
-
-    def count_delivered() -> dict[tuple[str, str], tuple[int, int]]:
-        flagged = {
-            table: rows.select(RUN_DATE, is_rejected(rows, lake.policies[table]).alias("flag"))
-            for table, rows in present.items()
-        }
-        return _count_by_run(flagged)
-
-    delivered, *stored = run_concurrently(
-        lake.spark,
-        [
-            count_delivered,
-            *[partial(store_and_count, table) for table in present],
-            *[partial(store_rejects, lake, table, rows, run_dates) for table, rows in present.items()],
-        ],
-    )
-    valid_by_table = dict(zip(present, stored))
-    in_storage = _count_by_run(
-        {table: lake.curated(table).read(zip(run_dates)).selectExpr(RUN_DATE, "true AS flag") for table in present}
-    )
-    report = []
-    for table in lake.policies:
-        for run_date in run_dates:
-            read, rejected = delivered.get((table, run_date), (0, 0))
-            valid = valid_by_table.get(table, {}).get(run_date, 0)
-            written, _ = in_storage.get((table, run_date), (0, 0))
-            report.append((table, run_date, read, rejected, read - rejected - valid, valid, written))
-    return report
-
-
-def _count_by_run(flagged: Mapping[str, DataFrame]) -> dict[tuple[str, str], tuple[int, int]]:
-    """Per table and run date, the number of rows and of those with `flag` set."""
-    if not flagged:
-        return {}
-    stacked = union_all(of_table(rows, table) for table, rows in flagged.items())
-    counts = stacked.groupBy("table_name", RUN_DATE).agg(F.count("*"), F.count_if("flag"))
-    return {(table, run_date): (rows, flags) for table, run_date, rows, flags in counts.collect()}
-
-
-def _of_runs(rows: DataFrame, run_dates: Sequence[str]) -> DataFrame:
-    return rows.where(F.col(RUN_DATE).isin(list(run_dates)))
-
-
-def stored_counts(lake: Lake, tables: Sequence[str], run_dates: Sequence[str] = ()) -> DataFrame:
-    """curated_rows and rejected_rows in storage per table_name and run_date. `run_dates` show even if empty."""
-    expected = [(table, run_date) for table in tables for run_date in run_dates]
-    parts = [literal_frame(lake.spark, expected, "table_name string, run_date string")]
-    for table in tables:
-        parts.append(of_table(lake.curated(table).read().selectExpr(RUN_DATE, "1 AS curated"), table))
-        parts.append(of_table(lake.quarantine(table).read().selectExpr(RUN_DATE, "1 AS rejected"), table))
-    counts = total("curated").alias("curated_rows"), total("rejected").alias("rejected_rows")
-    return union_all(parts).groupBy("table_name", RUN_DATE).agg(*counts)
-
-
-def rerun_deliveries(lake: Lake, corrected: Mapping[str, DataFrame], run_dates: Sequence[str]) -> DataFrame:
-    """Curate run dates again from corrected deliveries, and set every run's stored counts before against after."""
-    before = materialize(stored_counts(lake, list(corrected), run_dates))
-    store_deliveries(lake, corrected, run_dates)
-    after = stored_counts(lake, list(corrected))
-    run = ["table_name", RUN_DATE]
-    compared = before.toDF(*run, "curated_before", "rejected_before").join(
-        after.toDF(*run, "curated_after", "rejected_after"), run, "left"
-    )
-    return compared.fillna(0)
-
-
-def quarantine_report(lake: Lake) -> DataFrame:
-    """One row per quarantined row: where it came from, a handle for the sender, and what is wrong with it."""
-    return union_all(
-        lake.quarantine(table)
-        .read()
-        .select(
-            F.lit(table).alias("table_name"),
-            RUN_DATE,
-            _record_ref(policy).alias("record_ref"),
-            F.col(MISSING_COLUMNS).alias("missing_columns"),
-            F.col(REJECT_REASON).alias("reject_reason"),
-        )
-        for table, policy in lake.policies.items()
-    )
-
-
-def _record_ref(policy: TablePolicy) -> Column:
-    """The first key or required column that may be shown."""
-    handles = [column for column in (*policy.key, *policy.required) if column not in policy.sensitive]
-    return (F.col(handles[0]) if handles else F.lit(None)).cast("string")
-
-
-def curate_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate every delivery of the six tables and report each run's row counts, those of empty runs too.
-
-    A table that the folder lacks is skipped and gives zeros.
-    """
-    lake, records = sandbox_lake(spark), Records.from_folder(spark, data_dir)
-    deliveries = records.deliveries(*[table for table in lake.policies if has_input(spark, data_dir, f"raw_{table}")])
-    try:
-        return curate_runs(lake, deliveries, run_dates_in(*deliveries.values()))
-    except EmptyRun as failure:
-        return failure.report
-
-
 def curate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate patients and read them back decrypted, with the birth year that is stored readable."""
     return _curate_and_read_back(spark, data_dir, "patients", BIRTH_YEAR)
@@ -227,11 +78,3 @@ def _curate_and_read_back(spark: SparkSession, data_dir: str, table: str, *deriv
     store_deliveries(lake, Records.from_folder(spark, data_dir).deliveries(table))
     policy = lake.policies[table]
     return lake.cipher.unseal(lake.stored(table), policy).select(RUN_DATE, *policy.columns, *derived)
-
-
-def rejected_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine every row that lacks a required value, and list the quarantine."""
-    lake = sandbox_lake(spark)
-    deliveries = Records.from_folder(spark, data_dir).deliveries()
-    run_concurrently(spark, [partial(store_rejects, lake, table, rows) for table, rows in deliveries.items()])
-    return quarantine_report(lake)

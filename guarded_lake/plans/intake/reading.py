@@ -18,6 +18,7 @@ from guarded_lake.session import union_all
 from guarded_lake.sources.csv_files import (
     as_delivery,
     header_columns,
+    names_required_columns,
     parse_csv_cells,
     read_csv_files,
     without_aliases,
@@ -103,19 +104,22 @@ def landed_records(lake: Lake) -> Records:
 
 
 def _read_files(spark: SparkSession, files: Sequence[CsvFile], policy: TablePolicy) -> DataFrame:
-    """A run's files with the same header share one scan, and all large files share another."""
-    large, layouts = [], defaultdict(list)
+    """A run's files with the same header share one scan, and all large files are read in pieces by another.
+
+    So are files without a usable header, because Spark's reader would write their first line to its log.
+    """
+    in_pieces, layouts = [], defaultdict(list)
     for file in files:
-        if file.size > WHOLE_FILE_BYTES:
-            large.append(file)
+        if file.size > WHOLE_FILE_BYTES or not names_required_columns(file.header, policy):
+            in_pieces.append(file)
         else:
             layouts[file.run_date, file.header].append(file.path)
     scans = [
         read_csv_files(spark, paths, header, policy).withColumn(RUN_DATE, F.lit(run_date))
         for (run_date, header), paths in layouts.items()
     ]
-    if large:
-        scans.append(parse_csv_cells(csv_pieces(spark, large), policy))
+    if in_pieces:
+        scans.append(parse_csv_cells(csv_pieces(spark, in_pieces), policy))
     return union_all(scans)
 
 

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.parsing import age_band, month_label
+from guarded_lake.functions.parsing import age_band, month_label, parse_year
 from guarded_lake.lake import Lake
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import run_dates_in, total
@@ -23,14 +23,19 @@ from guarded_lake.session import run_concurrently, union_all
 def condition_prevalence(records: Records) -> DataFrame:
     """Conditions of known patients per description and age band.
 
-    `patient_count` counts conditions; `distinct_patients` counts people.
+    `patient_count` counts conditions; `distinct_patients` counts people. Conditions are counted per patient,
+    description and year before the join, so even a record that very many rows point to brings only a few to it.
     """
-    conditions = records.current("conditions", "patient", "description", "start_at")
+    per_patient = (
+        records.current("conditions", "patient", "description", "start_at")
+        .groupBy("patient", "description", parse_year("start_at").alias("year"))
+        .count()
+    )
     patients = records.current("patients", "id", BIRTH_YEAR).withColumnRenamed("id", "patient")
     return (
-        lookup(conditions, patients, "patient")
-        .groupBy("description", age_band("start_at", BIRTH_YEAR).alias("age_band"))
-        .agg(F.count("*").alias("patient_count"), F.count_distinct("patient").alias("distinct_patients"))
+        lookup(per_patient, patients, "patient")
+        .groupBy("description", age_band("year", BIRTH_YEAR).alias("age_band"))
+        .agg(F.sum("count").alias("patient_count"), F.count_distinct("patient").alias("distinct_patients"))
     )
 
 

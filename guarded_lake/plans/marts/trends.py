@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.parsing import band, parse_date, parse_month
+from guarded_lake.functions.parsing import age_band, parse_date, parse_month
 from guarded_lake.operators.joins import lookup
 from guarded_lake.policy import BIRTH_YEAR, today
 from guarded_lake.records import Records
@@ -53,7 +53,7 @@ def prescriptions_by_month(records: Records) -> DataFrame:
 
 def prevalence_rates(records: Records, year: int = REPORTING_YEAR) -> DataFrame:
     """The share of patients who have each code, per ten-year age group in `year` and for 'all' ages."""
-    age_group = F.coalesce(band(year - F.col(BIRTH_YEAR)).cast("string"), F.lit("unknown"))
+    age_group = F.coalesce(age_band(F.lit(year), BIRTH_YEAR).cast("string"), F.lit("unknown"))
     patients = records.current("patients", "id", BIRTH_YEAR).select(
         F.col("id").alias("patient"), age_group.alias("age_group")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.parsing import age_band, parse_date
+from guarded_lake.functions.parsing import age_band, parse_date, parse_year
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.protection import Cipher
 from guarded_lake.plans.access.gate import AccessGate
@@ -43,7 +43,7 @@ def deidentify_encounters(records: Records, cipher: Cipher) -> DataFrame:
     )
     encounters = records.current("encounters", "id", "patient", "start_at", "encounter_class")
     shift = 1 + F.conv(F.substring(PATIENT_TOKEN, 1, 8), 16, 10).cast("bigint") % MAX_SHIFT_DAYS
-    age = age_band("start_at", BIRTH_YEAR)
+    age = age_band(parse_year("start_at"), BIRTH_YEAR)
     released = lookup(encounters, patients, "patient").withColumns(
         {
             "encounter_token": cipher.token("id"),

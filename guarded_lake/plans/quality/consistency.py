@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import parse_date, parse_number
 from guarded_lake.operators.joins import lookup
-from guarded_lake.operators.shaping import of_table
+from guarded_lake.operators.shaping import of_table, total
 from guarded_lake.records import Records
 from guarded_lake.session import literal_frame, union_all
 
@@ -23,9 +23,9 @@ PLAUSIBILITY_RULES = {
 
 # When a clinical row counts in each column of the link report.
 LINK_CHECKS = {
-    "checked_rows": "patient IS NOT NULL",
-    "unknown_patient": "patient IS NOT NULL AND patient_known IS NULL",
-    "unknown_encounter": "patient IS NOT NULL AND visit_patient IS NULL",
+    "checked_rows": "true",
+    "unknown_patient": "patient_known IS NULL",
+    "unknown_encounter": "visit_patient IS NULL",
     "patient_mismatch": "visit_patient != patient",
     "sound_rows": "patient_known AND visit_patient = patient",
 }
@@ -35,11 +35,12 @@ def broken_links(records: Records) -> DataFrame:
     """Per clinical table, the rows that point to an unknown patient, an unknown encounter or another patient's."""
     tables = [table for table, policy in records.policies.items() if "encounter" in policy.columns]
     rows = union_all(of_table(records.current(table, "patient", "encounter"), table) for table in tables)
+    links = rows.groupBy("table_name", "patient", "encounter").count()
     patients = records.valid("patients").selectExpr("id AS patient").distinct().withColumn("patient_known", F.lit(True))
     visits = records.current("encounters", "id", "patient").toDF("encounter", "visit_patient")
-    resolved = lookup(lookup(rows, patients, "patient", "left"), visits, "encounter", "left")
+    resolved = lookup(lookup(links, patients, "patient", "left"), visits, "encounter", "left")
     even_if_empty = literal_frame(rows.sparkSession, zip(tables), "table_name string")
-    counts = [F.count_if(F.expr(check)).alias(name) for name, check in LINK_CHECKS.items()]
+    counts = [total(F.when(F.expr(check), F.col("count"))).alias(name) for name, check in LINK_CHECKS.items()]
     return union_all([resolved, even_if_empty]).groupBy("table_name").agg(*counts)
 
 

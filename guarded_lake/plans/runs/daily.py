@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guarded_lake.lake import Lake
-from guarded_lake.plans.curation.deliveries import curate_runs
+from guarded_lake.plans.curation.accounting import curate_runs
 from guarded_lake.plans.intake.landing import land_folder
 from guarded_lake.plans.intake.reading import read_landed
 from guarded_lake.plans.leaks.stored_cells import require_no_leaks

@@ -8,6 +8,7 @@ of a record whose field count isn't the header's.
 from __future__ import annotations
 
 import csv
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,17 @@ def header_columns(policy: TablePolicy) -> list[str]:
     return [column for column in policy.columns if column != UNKNOWN_FIELDS]
 
 
+def header_names(header: str) -> list[str]:
+    """The lower-case names in a header line."""
+    return next(csv.reader([header.lower()]))
+
+
+def names_required_columns(header: str, policy: TablePolicy) -> bool:
+    """Whether a first line is a usable header. If it isn't, it may well be a record, and so sensitive."""
+    named = {policy.aliases.get(name, name).lower() for name in header_names(header)}
+    return named >= {column.lower() for column in policy.required}
+
+
 def without_aliases(names: Column, policy: TablePolicy) -> Column:
     """An array of lower-case header names with each alias replaced by the name of its column."""
     if not policy.aliases:
@@ -65,9 +77,11 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], header: str, polic
     Fields may hold line breaks, so Spark gives each file to a single task. Large files go through
     `csv_pieces` and `parse_csv_cells` instead.
     """
-    names = [policy.aliases.get(name, name).lower() for name in next(csv.reader([header.lower()]))]
-    fields = {f"field_{place}": "string" for place in range(len(names))}
-    reader = spark.read.schema(ddl({**fields, MALFORMED_RECORD: "string"})).options(
+    fields = header_names(header)
+    names = [policy.aliases.get(name, name).lower() for name in fields]
+    if len(set(fields)) < len(fields) or not all(re.fullmatch(r"[a-z][a-z0-9_]*", field) for field in fields):
+        fields = [f"field_{place}" for place in range(len(fields))]
+    reader = spark.read.schema(ddl(dict.fromkeys([*fields, MALFORMED_RECORD], "string"))).options(
         header=True,
         escape='"',
         multiLine=True,
@@ -75,7 +89,7 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], header: str, polic
         # With pruning on, Spark doesn't notice records that have too few or too many fields.
         columnPruning=False,
     )
-    sources = {name: f"field_{names.index(name.lower())}" for name in header_columns(policy) if name.lower() in names}
+    sources = {name: fields[names.index(name.lower())] for name in header_columns(policy) if name.lower() in names}
     unknown = [F.array(F.lit(name), field) for name, field in zip(names, fields) if field not in sources.values()]
     return (
         reader.csv([without_wildcards(path) for path in paths])

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.parsing import age_band, month_label
+from guarded_lake.functions.parsing import age_band, month_label, parse_year
 from guarded_lake.lake import Lake
 from guarded_lake.operators.dedupe import latest_per_key
 from guarded_lake.operators.joins import lookup
@@ -85,9 +85,8 @@ class ConditionPrevalence(StreamJob):
         new = self.conditions.read(batch_id)
         curated = self.lake.pseudonymous_records()
         patients = curated.current("patients", "id", BIRTH_YEAR).toDF(PATIENT_TOKEN, BIRTH_YEAR)
-        counted = lookup(new, patients, PATIENT_TOKEN).select(
-            "description", age_band("start_at", BIRTH_YEAR).alias("age_band"), F.lit(1).alias("patient_count")
-        )
+        age = age_band(parse_year("start_at"), BIRTH_YEAR).alias("age_band")
+        counted = lookup(new, patients, PATIENT_TOKEN).select("description", age, F.lit(1).alias("patient_count"))
         run_concurrently(
             self.lake.spark,
             [

@@ -19,6 +19,10 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The tests run thousands of tiny jobs, so compiling code quickly matters more than compiling it well.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -29,7 +29,7 @@ JOBS = {name: job_beside(path) for name, path in SQL_FILES.items()}
 def results(request, spark, data_dir):
     """The selected jobs' results. They run side by side, since each leaves most cores idle on so little data."""
     selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
     jobs = {name: JOBS[name] for name in selected}
     yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for name, job in jobs.items()}
     pool.shutdown(cancel_futures=True)

@@ -46,7 +46,7 @@ def results(request, spark, sample_data, tmp_path_factory):
         return on_lake.toArrow(), analysis.compute(delivered).toArrow()
 
     selected = [item.callspec.params["analysis"] for item in request.session.items if "analysis" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(spark.sparkContext.defaultParallelism)
     yield {name: pool.submit(both, name) for name in selected}
     pool.shutdown(cancel_futures=True)
 

@@ -91,6 +91,7 @@ def test_an_analysis_is_written_only_for_a_role_that_may_see_it(command, tmp_pat
     assert not (tmp_path / "out").exists()
     assert command("analyse", "clinician", "episodes", "--out", tmp_path / "out")[0] == 0
     assert "episode_start" in pq.read_table(tmp_path / "out").column_names
+    assert command("analyse", "clinician", "episodes", "--out", tmp_path / "out") == (1, None)
 
 
 @pytest.mark.parametrize("arguments", [["analyses"], ["metrics"], ["compact"], ["extract", "analyst"], ["audit-log"]])

@@ -13,10 +13,11 @@ from guarded_lake import Keyring, Lake
 from guarded_lake.config import table_policies
 from guarded_lake.errors import CheckFailed, KeyringError
 from guarded_lake.lake import quarantine_policy
-from guarded_lake.plans.curation import deliveries, retention
+from guarded_lake.plans.curation import accounting, retention
+from guarded_lake.plans.curation.accounting import curate_all_tables, curate_runs, rerun_deliveries, stored_counts
 from guarded_lake.plans.curation.backfill import Backfill
 from guarded_lake.plans.curation.compaction import compact_table
-from guarded_lake.plans.curation.deliveries import curate_runs, rerun_deliveries, store_deliveries, stored_counts
+from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.curation.retention import erase_patients, expired_patients
 from guarded_lake.session import literal_frame, materialize
 from tests.support import RUN, bag, frame, stored_files
@@ -31,8 +32,13 @@ def test_every_row_is_accounted_for_and_absent_tables_give_zeros(spark, lake):
     assert report == bag([("patients", RUN, 4, 1, 1, 2, 2), *absent])
 
 
+def test_a_table_that_the_folder_lacks_is_skipped(spark, tmp_path):
+    frame(spark, "conditions", {}).write.parquet(str(tmp_path / "raw_conditions.parquet"))
+    assert bag(curate_all_tables(spark, str(tmp_path)), "written_rows") == bag(zip([1, 0, 0, 0, 0, 0]))
+
+
 def test_only_the_given_run_dates_are_curated_however_many_jobs_that_takes(spark, lake, monkeypatch):
-    monkeypatch.setattr(deliveries, "RUN_DATES_PER_WRITE", 2)
+    monkeypatch.setattr(accounting, "RUN_DATES_PER_WRITE", 2)
     rows = frame(spark, "conditions", *[{"run_date": name} for name in "abcd"])
     report = curate_runs(lake, {"conditions": rows}, ["a", "b", "d"]).where("written_rows = 1")
     assert bag(report, "run_date") == bag(lake.stored("conditions"), "run_date") == bag(zip("abd"))

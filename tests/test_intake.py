@@ -16,7 +16,7 @@ import pytest
 from guarded_lake import HEALTH_TABLES, Keyring, Lake
 from guarded_lake.errors import CheckFailed
 from guarded_lake.lake import quarantine_policy
-from guarded_lake.plans.curation.deliveries import curate_runs
+from guarded_lake.plans.curation.accounting import curate_runs
 from guarded_lake.plans.curation.site_files import curate_csv_deliveries, curate_site_files, per_file_policies
 from guarded_lake.plans.intake import reading
 from guarded_lake.plans.intake.integrity import verify_manifests
@@ -30,7 +30,7 @@ from guarded_lake.sources.csv_pieces import CsvFile, csv_pieces
 from guarded_lake.sources.files import with_measures
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.manifests import landed_files
-from tests.support import RUN, bag, csv_records, deliver, local, stored_files, table_rows
+from tests.support import RUN, bag, csv_records, deliver, local, plan_text, stored_files, table_rows
 
 FILES = "file_id bigint, site_id bigint, run_date string, filename string, file_bytes binary"
 CONDITIONS = b"PATIENT,ENCOUNTER,CODE\np1,e1,10\n"
@@ -126,6 +126,17 @@ def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_r
     assert read_landed(lake, "another day") == {}
 
 
+def test_files_with_repeated_odd_or_absent_header_names_are_still_read(lake, tmp_path):
+    parts = {
+        "conditions.csv/odd.csv": b"patient,encounter,code,CODE,a.b,\np1,e1,10,20,x,y\n",
+        "conditions.csv/headless.csv": b"Quintavalle,e2,10\np2,e3,10\n",
+    }
+    land_folder(lake, deliver(tmp_path / "in", parts), RUN)
+    rows = read_landed(lake, RUN)["conditions"]
+    assert bag(rows, "patient", "code") == bag([("p1", "10"), (None, None)])
+    assert "uintavalle" not in plan_text(rows)
+
+
 def test_aliases_and_unknown_fields_are_honoured(spark, tmp_path, either_reader):
     policy = replace(HEALTH_TABLES["conditions"], aliases={"visit": "encounter"}).keeping_unknown_fields()
     lake = Lake(spark, tmp_path / "lake", policies={"conditions": policy})

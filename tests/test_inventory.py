@@ -48,7 +48,7 @@ def busy_lake(spark, lake, tmp_path) -> Lake:
     deliveries = {}
     for table, policy in HEALTH_TABLES.items():
         rows = [{"id": f"e-{one}", "encounter": f"e-{one}", policy.subject: one} for one in ("p1", "p2")]
-        rejects = [{**row, policy.required[-1]: None} for row in rows]
+        rejects = [{**row, "ssn": None, "start_at": None, "code": None} for row in rows]
         deliveries[table] = frame(spark, table, *rows, *rejects, *[{**row, "encounter": "late"} for row in rows])
         pq.write_table(deliveries[table].toArrow(), tmp_path / f"raw_{table}.parquet")
     jobs = [job(lake) for job in STREAM_JOBS.values() if job.inputs[0].startswith("raw_")]
@@ -68,11 +68,11 @@ def test_no_file_keeps_the_old_key_or_an_erased_patient(spark, busy_lake):
     data_keys = {table: {key_id[:2] for key_id in ids} for table, ids in stored_values(lake, KEY_ID).items()}
     assert data_keys == dict.fromkeys(sealed, {"k2"})
     opened = union_all(
-        lake.cipher.unseal(storage.read(), policy).select("first_name" if policy.subject == "id" else "patient")
+        lake.cipher.unseal(storage.read(), policy).select("last_name" if policy.subject == "id" else "patient")
         for storage, policy in sealed_copies(lake)
         if KEY_ID in storage.types
     )
-    assert set(bag(opened)) == {(None, "p1"), (None, "p2"), ("Ann", None)}
+    assert set(bag(opened)) == {(None, "p1"), (None, "p2"), ("Lee", None)}
 
     doomed = tokens_of(lake, literal_frame(spark, [("p1",)], "id string"))
     erase_patients(lake, doomed)

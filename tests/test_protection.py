@@ -23,7 +23,7 @@ from guarded_lake.plans.protection.fernet_export import export_as_fernet
 from guarded_lake.plans.protection.key_upkeep import cell_states, rotate_encryption_key, rotate_lake, rotate_table
 from guarded_lake.policy import PATIENTS
 from guarded_lake.sandbox import sample_keyring, sandbox_with_sealed_patients
-from guarded_lake.session import literal_frame
+from guarded_lake.session import literal_frame, materialize
 from tests.support import RUN, bag, fernet_open, fernet_seal, frame, plan_text, stored_files, table_rows
 
 ODD_TEXTS = ["123-45-6789", "John Smith", "", "  ", "Zoë \U0001f600", "a\r\nb", "x" * 70_000, None]
@@ -53,6 +53,14 @@ def test_an_altered_or_moved_cell_does_not_open(spark, lake, damage):
         lake.cipher.unseal(damaged, PATIENTS).collect()
 
 
+def test_each_task_seals_with_a_key_of_its_own(spark, lake):
+    rows = frame(spark, "patients", *[{"id": str(number)} for number in range(40)]).repartition(3, "id")
+    sealed = materialize(lake.cipher.seal(rows, PATIENTS))
+    ((key_id,), own_rows), *others = bag(sealed, "key_id").items()
+    under_one_key = lake.cipher.try_unseal(sealed.withColumn("key_id", F.lit(key_id)), PATIENTS)
+    assert len(others) == 2 and under_one_key.where("ssn IS NOT NULL").count() == own_rows
+
+
 def test_rows_under_an_unknown_key_fail_instead_of_turning_null(spark, lake):
     sealed = lake.cipher.seal(frame(spark, "patients", {}), PATIENTS)
     with pytest.raises(PySparkException, match="no key opens"):
