@@ -6,6 +6,7 @@ from argparse import Namespace
 
 from guarded_lake.cli.command import DATE, Result, argument, command
 from guarded_lake.errors import LakeError
+from guarded_lake.operators.shaping import run_dates_in
 from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.accounting import curate_runs
 from guarded_lake.plans.curation.backfill import Backfill
@@ -14,7 +15,7 @@ from guarded_lake.plans.intake.reading import read_landed
 from guarded_lake.plans.marts.summaries import build_marts
 from guarded_lake.plans.runs.daily import run_lake
 from guarded_lake.plans.runs.updates import update_merged_tables
-from guarded_lake.sources.manifests import landed_run_dates
+from guarded_lake.sources.manifests import landed_run_dates, listed_files
 from guarded_lake.streaming.jobs import STREAM_JOBS
 
 SOURCE = argument("--source", required=True, help="the folder with one CSV file, or folder of parts, per table")
@@ -49,7 +50,7 @@ def marts(gate: AccessGate, args: Namespace) -> Result:
 def backfill(gate: AccessGate, args: Namespace) -> Result:
     """Curate every landed run date that this backfill hasn't finished yet."""
     backlog = Backfill(gate.lake, args.name)
-    run_dates = backlog.pending(landed_run_dates(gate.lake.raw))
+    run_dates = run_dates_in(listed_files(gate.lake.raw, backlog.pending(landed_run_dates(gate.lake.raw))))
     return {"curated": backlog.run(read_landed(gate.lake, *run_dates), run_dates)}
 
 

@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from guarded_lake.cli import loading, reading, upkeep
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         result = _write_new_keys(args) if args.command == "new-keys" else args.action(_open_lake(args), args)
-    except (LakeError, OSError) as failure:
+    except (LakeError, OSError, AnalysisException) as failure:
         if isinstance(failure, CheckFailed):
             _print(failure.report)
         print(f"error: {failure}", file=sys.stderr)

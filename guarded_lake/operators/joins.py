@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# The most that a batch's keys may take as a hash table, counting a fixed overhead for each, to be broadcast.
+MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_ENTRY = 64
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join `rows`, where a key may be hot, to a dimension with few rows per key.
@@ -25,6 +29,19 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
+def with_key_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a huge table whose text or binary `key` occurs in a batch.
+
+    Adaptive execution learns that a batch is small only after it has begun to shuffle the table. So the keys are
+    measured first. If they fit they are broadcast, and the table is only scanned.
+    """
+    keys = batch.select(key)
+    (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        return stored.join(F.broadcast(keys.where(F.isnotnull(key))), key, "left_semi")
+    return lookup(stored, keys.distinct(), key, "left_semi")
+
+
 def as_of_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str, within: int) -> DataFrame:
     """Give each row the other columns of its latest event that lies 0 to `within` ticks before it.
 

@@ -22,9 +22,10 @@ def with_total_before(rows: DataFrame, position: Column, weight: Column, name: s
 
     Rows are summed within blocks of neighbouring positions, and each block learns what precedes it from the
     same scheme applied to the block totals. The width of a block bounds its window, however the positions
-    are spread. `rows` is scanned once per level, so materialize it first if it is costly to compute.
+    are spread. `rows` is scanned twice, so materialize it first if it is costly to compute.
     """
-    unsigned = position.cast("bigint").bitwiseXOR(F.lit(_SIGN_BIT))
+    # A position that can't be null gets no null filters from the joins, so the upper levels can share one scan.
+    unsigned = F.coalesce(position.cast("bigint"), F.lit(0)).bitwiseXOR(F.lit(_SIGN_BIT))
     weighted = rows.withColumns({"_position": unsigned, "_weight": weight})
     return _with_weight_before(weighted, _BLOCK_BITS).select(*rows.columns, F.col("_before").alias(name))
 

@@ -2,64 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guarded_lake.operators.dedupe import first_per_key
 from guarded_lake.session import materialize, union_all
 
+# Inside this module a cell lies at a `row` and a `col`. Their names get a prefix, so none can equal `_TOTAL`.
+_CELL = ["row", "col"]
+_PREFIX = "="
 _TOTAL = "total"
-_CELL = ["r", "c"]
 
 
 def suppress_with_totals(rows: DataFrame, row: str, column: str, threshold: int) -> DataFrame:
     """Count rows by two text columns, with totals under null, and hide every count below `threshold`.
 
-    Returns the full grid as `row`, `column`, suppressed and count, which is null where suppressed.
+    Returns the full grid as `row`, `column`, suppressed and count, which is null where suppressed. `column`
+    must have no more values than a table can have columns, as months do.
 
     A hidden count is safe if it is a corner of a rectangle of hidden counts: one can be added to two opposite
     corners and taken from the other two without changing any published figure. So a row with a small count hides
     a second one, and for each two columns that it hides, so does the other row that loses least by that. Zeros
     among the hidden counts are hidden too, or a reader would know that each is at least one.
     """
-    labelled = rows.select(F.concat(F.lit("="), row).alias("r"), F.concat(F.lit("="), column).alias("c"))
-    counts = labelled.groupBy(*_CELL).count().cube(*_CELL).agg(F.sum("count").alias("count")).fillna(_TOTAL, _CELL)
-    smallest_first = Window.partitionBy("r").orderBy("count", "c")
-    protects_row = (F.row_number().over(smallest_first) == 2) & (F.first("count").over(smallest_first) < threshold)
-    hidden = (F.col("count") < threshold) | (protects_row & (F.col("r") != _TOTAL))
-    table = materialize(counts.withColumn("hidden", hidden))
-
-    corners = _missing_corners(table).withColumn("hidden", F.lit(True))
-    columns = [name for (name,) in table.where(F.col("r") == _TOTAL).select("c").collect()]
-    grid = table.where(F.col("c") == _TOTAL).select("r", F.explode(F.lit(columns).cast("array<string>")).alias("c"))
-    cells = union_all([table, corners, grid]).groupBy(*_CELL).agg(
-        F.coalesce(F.max("count"), F.lit(0)).alias("count"), (F.count_if("hidden") > 0).alias("hidden")
+    named = rows.select(*[F.concat(F.lit(_PREFIX), name) for name in (row, column)]).toDF(*_CELL)
+    counts = named.groupBy(*_CELL).count().cube(*_CELL).agg(F.sum("count").alias("count")).fillna(_TOTAL, _CELL)
+    table = materialize(_hidden_within_rows(counts, threshold))
+    cells = (
+        union_all([table, _missing_corners(table).withColumn("hidden", F.lit(True)), _full_grid(table)])
+        .groupBy(*_CELL)
+        .agg(F.coalesce(F.max("count"), F.lit(0)).alias("count"), (F.count_if("hidden") > 0).alias("hidden"))
     )
-    among_hidden = F.max("hidden").over(Window.partitionBy("r")) & F.max("hidden").over(Window.partitionBy("c"))
-    decided = cells.withColumn("suppressed", F.col("hidden") | ((F.col("count") == 0) & among_hidden))
-    return decided.selectExpr(
-        f"IF(r = '{_TOTAL}', NULL, substr(r, 2)) AS `{row}`",
-        f"IF(c = '{_TOTAL}', NULL, substr(c, 2)) AS `{column}`",
+    in_row, in_column = (F.max("hidden").over(Window.partitionBy(side)) for side in _CELL)
+    decided = cells.withColumn("suppressed", F.col("hidden") | ((F.col("count") == 0) & in_row & in_column))
+    return decided.select(
+        _published_name("row").alias(row),
+        _published_name("col").alias(column),
         "suppressed",
-        "IF(suppressed, NULL, count) AS count",
+        F.when(~F.col("suppressed"), F.col("count")).alias("count"),
     )
 
 
+def _hidden_within_rows(counts: DataFrame, threshold: int) -> DataFrame:
+    """Add `hidden` for the small counts, and for the next smallest in each row that has one."""
+    smallest_first = Window.partitionBy("row").orderBy("count", "col")
+    protects_row = (F.row_number().over(smallest_first) == 2) & (F.first("count").over(smallest_first) < threshold)
+    return counts.withColumn("hidden", (F.col("count") < threshold) | (protects_row & ~_is_total("row")))
+
+
 def _missing_corners(table: DataFrame) -> DataFrame:
     """The cells that complete a rectangle for every hidden cell, at the least cost in published counts."""
-    in_row = Window.partitionBy("r").orderBy("c")
-    neighbour = F.coalesce(F.lead("c").over(in_row), F.lag("c").over(in_row))
-    hidden = table.where(F.col("hidden") & (F.col("r") != _TOTAL))
-    sides = hidden.select("c", neighbour.alias("other")).groupBy("c", "other").agg(F.count("*").alias("rows"))
-    costs = table.selectExpr("r", "c", "IF(hidden, 0, count) AS cost")
-    other_costs = costs.toDF("r", "other", "other_cost")
+    in_row = Window.partitionBy("row").orderBy("col")
+    neighbour = F.coalesce(F.lead("col").over(in_row), F.lag("col").over(in_row))
+    hidden = table.where(F.col("hidden") & ~_is_total("row"))
+    sides = hidden.select("col", neighbour.alias("other_col")).groupBy("col", "other_col").count()
+    costs = table.select(*_CELL, F.expr("IF(hidden, 0, count) AS cost"))
+    other_costs = costs.toDF("row", "other_col", "other_cost")
 
     # A side that two rows hide is a rectangle already. For the others, the row of totals is always an option.
-    options = sides.where("rows = 1").join(costs, "c").join(other_costs, ["r", "other"])
-    cheapest = first_per_key(options, ["c", "other"], [F.col("cost") + F.col("other_cost"), "r"], keep=2)
+    options = sides.where("count = 1").join(costs, "col").join(other_costs, ["row", "other_col"])
+    cheapest = first_per_key(options, ["col", "other_col"], [F.col("cost") + F.col("other_cost"), "row"], keep=2)
 
     # A hidden total borrows a side from a row that hides its column.
-    totals = F.col("r") == _TOTAL
-    options = sides.join(costs.where(totals & (F.col("cost") == 0)), "c").join(other_costs, ["r", "other"])
-    for_totals = first_per_key(options, ["c"], ["other_cost", "other"])
-    return union_all([cheapest, for_totals]).select("r", F.explode(F.array("c", "other")).alias("c"))
+    hidden_totals = costs.where(_is_total("row") & (F.col("cost") == 0))
+    options = sides.join(hidden_totals, "col").join(other_costs, ["row", "other_col"])
+    for_totals = first_per_key(options, ["col"], ["other_cost", "other_col"])
+    return union_all([cheapest, for_totals]).select("row", F.explode(F.array("col", "other_col")).alias("col"))
+
+
+def _full_grid(table: DataFrame) -> DataFrame:
+    """Every cell of the published table, empty ones included."""
+    columns = [name for (name,) in table.where(_is_total("row")).select("col").collect()]
+    return table.where(_is_total("col")).select("row", F.explode(F.lit(columns).cast("array<string>")).alias("col"))
+
+
+def _is_total(side: str) -> Column:
+    return F.col(side) == _TOTAL
+
+
+def _published_name(side: str) -> Column:
+    return F.when(~_is_total(side), F.substr(side, F.lit(len(_PREFIX) + 1)))

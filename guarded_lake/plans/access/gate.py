@@ -79,13 +79,15 @@ class AccessGate:
         return Answer(decision, self._revealed(self.lake.stored(table), decision).select(column))
 
     def preview(self, role: str, table: str, limit: int = PREVIEW_ROWS) -> Answer:
-        """The first rows of the role's view by key and run date. Only those rows are decrypted."""
+        """The first rows of the role's view by key and run date, or without a key as stored.
+
+        Only those rows are decrypted.
+        """
         decision = self.authorize(role, table)
         if not decision.allowed:
             return Answer(decision)
-        policy = self.lake.policies[table]
-        order = [*policy.key, RUN_DATE] if policy.key else policy.visible_columns(with_sensitive=False)
-        first = self.lake.stored(table).orderBy(*order).limit(limit)
+        key, rows = self.lake.policies[table].key, self.lake.stored(table)
+        first = (rows.orderBy(*key, RUN_DATE) if key else rows).limit(limit)
         return Answer(decision, self._revealed(first, decision).select(*decision.columns))
 
     def mart(self, role: str, name: str, limit: int = REPORT_ROWS) -> Answer:

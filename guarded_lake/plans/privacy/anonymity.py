@@ -57,7 +57,7 @@ def generalize(records: Records, min_size: int = MIN_GROUP_SIZE) -> DataFrame:
     Patients that no level releases get the level after the last, and no values. Patients who look alike at the
     finest level share their fate, so the levels work on the counts of those combinations, not on patients.
     """
-    exact = F.struct(BIRTH_YEAR, F.substring("zip", 1, LEVELS[0].zip_characters).alias("zip"), "gender")
+    exact = F.struct(BIRTH_YEAR, _zip_prefix(F.col("zip"), LEVELS[0]).alias("zip"), "gender")
     patients = records.current("patients", "id", BIRTH_YEAR, "zip", "gender").select("id", exact.alias("exact"))
     combinations = patients.groupBy("exact").count().withColumns({"release": _release(0), "size": F.col("count")})
     is_released = F.col("size") >= min_size
@@ -76,11 +76,15 @@ def _release(number: int) -> Column:
     return F.struct(
         F.lit(number).alias("release_level"),
         band(exact[BIRTH_YEAR], level.birth_years).alias("birth_from"),
-        F.nullif(F.substring(exact["zip"], 1, level.zip_characters), F.lit("")).alias("zip_prefix"),
+        _zip_prefix(exact["zip"], level).alias("zip_prefix"),
         F.when(F.lit(level.with_gender), exact["gender"]).alias("gender"),
     )
 
 
+def _zip_prefix(zip_code: Column, level: Level) -> Column:
+    return F.nullif(F.substring(zip_code, 1, level.zip_characters), F.lit(""))
+
+
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well the columns that analysts can see single out patients or reveal their conditions."""
     return group_risks(Records.from_folder(spark, data_dir))

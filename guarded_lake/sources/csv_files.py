@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.csv_text import file_text, is_utf8, split_fields, split_records
+from guarded_lake.functions.csv_text import file_text, is_utf8, split_fields, split_records, unquoted
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.policy import UNKNOWN_FIELDS, TablePolicy
@@ -54,18 +54,21 @@ def parse_csv_cells(files: DataFrame, policy: TablePolicy) -> DataFrame:
     """
     kept, columns = [column for column in files.columns if column != FILE_BYTES], header_columns(policy)
     content = F.col(FILE_BYTES)
+    names = F.expr(f"transform(_header, name -> coalesce({unquoted('name')}, ''))")
     places = F.transform(F.lit([name.lower() for name in columns]), lambda name: F.array_position("_header", name))
     records = (
         computed_once(files.where(is_utf8(content)), "_records", split_records(file_text(content)))
-        .withColumn("_header", without_aliases(split_fields(F.lower(F.get("_records", 0))), policy))
+        .withColumn("_header", split_fields(F.lower(F.get("_records", 0))))
+        .withColumn("_header", without_aliases(names, policy))
         .withColumn("_places", places.cast("array<int>"))
         .withColumn("_unknown", F.expr("array_except(sequence(1, array_size(_header)), _places)"))
         .withColumn("_record", F.expr("explode(slice(_records, 2, size(_records)))"))
     )
-    unknown = "transform(_unknown, place -> array(get(_header, place - 1), nullif(get(_fields, place - 1), '')))"
+    values = [unquoted(f"get(_fields, _places[{index}] - 1)") for index in range(len(columns))]
+    unknown = f"transform(_unknown, place -> array(get(_header, place - 1), {unquoted('get(_fields, place - 1)')}))"
     return computed_once(records, "_fields", split_fields(F.col("_record"))).selectExpr(
         *kept,
-        *[f"nullif(get(_fields, _places[{index}] - 1), '') AS `{name}`" for index, name in enumerate(columns)],
+        *[f"{value} AS `{name}`" for value, name in zip(values, columns)],
         f"IF(size(_unknown) > 0, to_json({unknown}), NULL) AS {UNKNOWN_FIELDS}",
         f"IF(size(_fields) != size(_header), _record, NULL) AS {MALFORMED_RECORD}",
     )

@@ -80,9 +80,8 @@ class ProcedureLinking(StreamJob):
             ],
         )
         pending = self.waiting.read(before=batch_id).unionByName(self.arrived.read(batch_id).drop(PERIOD))
-        # The many stored visits are only scanned; the few that matter are all that meets the procedures.
-        awaited = pending.select(VISIT_TOKEN).distinct()
-        present = lookup(self.visits.read(), awaited, VISIT_TOKEN, "left_semi").distinct()
+        known_visits = [self.visits.read(batch_id), self.visits.earlier_matches(pending, VISIT_TOKEN, batch_id)]
+        present = union_all(known_visits).select(VISIT_TOKEN).distinct()
         run_concurrently(
             self.lake.spark,
             [

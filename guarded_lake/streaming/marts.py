@@ -43,7 +43,7 @@ class EncounterVolume(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key, cipher = list(self._policy.key), self.lake.cipher
-        stored = self.versions.read_before(batch_id).join(batch.select(*key).distinct(), key, "left_semi")
+        stored = self.versions.earlier_matches(batch, "id", batch_id)
         known = cipher.unseal(stored, self._policy).select(*self._compared)
         before, after = latest_per_key(known, key), latest_per_key(known.unionByName(batch), key)
         run_concurrently(

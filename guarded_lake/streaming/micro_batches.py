@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Container, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from guarded_lake.functions.parsing import parse_year
 from guarded_lake.lake import Lake
+from guarded_lake.operators.joins import with_key_in
 from guarded_lake.operators.protection import ROW_TOKEN
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.policy import RUN_DATE
@@ -78,16 +79,19 @@ class BatchLog:
         """The rows of one micro-batch, or of all."""
         return self._read(lambda values: batch_id in (None, int(values[-1])))
 
-    def read_before(self, batch_id: int, periods: Container[str] | None = None) -> DataFrame:
-        """The rows of all earlier micro-batches, optionally only in some periods."""
-        return self._read(lambda values: int(values[-1]) < batch_id and (periods is None or values[0] in periods))
-
-    def unseen(self, rows: DataFrame, identity: str, batch_id: int) -> DataFrame:
-        """The rows whose `identity` no earlier batch stored. Copies share a period, so only those are read."""
+    def earlier_matches(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """What earlier micro-batches stored under the rows' keys. A key stays in its period, so no other is read."""
         if batch_id == 0:
-            return rows
-        periods = {period for (period,) in rows.select(PERIOD).distinct().collect()}
-        return rows.join(self.read_before(batch_id, periods).select(identity), identity, "left_anti")
+            return self.table.read([]).drop(BATCH_ID)
+        earlier = self._read(lambda values: int(values[-1]) < batch_id)
+        if PERIOD in self.types:
+            periods = [period for (period,) in rows.select(PERIOD).distinct().collect()]
+            earlier = earlier.where(F.col(PERIOD).isin(periods))
+        return with_key_in(earlier, rows, key)
+
+    def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
+        """The rows whose `key` no earlier micro-batch stored."""
+        return rows.join(self.earlier_matches(rows, key, batch_id).select(key), key, "left_anti")
 
     def _read(self, wanted: Callable[[tuple[str, ...]], bool]) -> DataFrame:
         return self.table.read(list(filter(wanted, self.table.partitions()))).drop(BATCH_ID)

@@ -51,6 +51,7 @@ def test_a_backlog_with_short_headers_is_curated_merged_and_purged(command, tmp_
 
     patients = b"Id,BIRTHDATE,SSN,PASSPORT,FIRST,LAST\np1,1990-12-31,111-11-1111,X1234567,Ann,Lee\np2,,,,Bo,Ray\n"
     configured("land", "--source", deliver(tmp_path / "in", {"patients.csv": patients}), "--date", RUN)
+    deliver(tmp_path / "lake/raw/still-landing/0", {"patients.csv": patients})
     assert [configured("backfill") for _ in range(2)] == [{"curated": [RUN]}, {"curated": []}]
     assert configured("merge", "--date", RUN) == {"merged": ["patients"]}
 
@@ -68,6 +69,7 @@ def test_a_backlog_with_short_headers_is_curated_merged_and_purged(command, tmp_
 
 def test_decisions_are_logged_watched_reviewed_and_sealed(command, tmp_path, data_dirs):
     requests = f"{data_dirs['dirty']}/access_requests.parquet"
+    assert command("decide", "--requests", tmp_path / "absent", "--out", tmp_path / "decided") == (1, None)
     assert command("decide", "--requests", requests, "--out", tmp_path / "decided")[0] == 0
     decided = pq.read_table(tmp_path / "decided").num_rows
     assert sum(day["line_count"] for day in command("compact-log")[1]["rows"]) == decided > 0

@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from guarded_lake import Records
-from guarded_lake.operators import substrings
+from guarded_lake.operators import joins, substrings
 from guarded_lake.operators.components import connected_components
 from guarded_lake.operators.cooccurrence import frequent_pairs, pair_counts
 from guarded_lake.operators.edit_distance import near_pairs
-from guarded_lake.operators.joins import as_of_join, lookup
+from guarded_lake.operators.joins import as_of_join, lookup, with_key_in
 from guarded_lake.operators.numbering import with_row_numbers
 from guarded_lake.operators.suppression import suppress_with_totals
 from guarded_lake.session import literal_frame
@@ -45,6 +45,16 @@ def test_a_lookup_refuses_keys_whose_hashes_would_differ(spark):
         lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
 
 
+@pytest.mark.parametrize("limit, broadcast", [(200, False), (2_000, True)])
+def test_a_batchs_keys_are_broadcast_only_if_they_fit(spark, settings, monkeypatch, limit, broadcast):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
+    stored = literal_frame(spark, zip(["a", "a", "b", None]), "key string")
+    matches = with_key_in(stored, literal_frame(spark, zip(["a", "a", "long" * 50, None]), "key string"), "key")
+    assert bag(matches) == bag(zip("aa"))
+    assert ("BroadcastHashJoin" in plan_text(matches)) == broadcast
+
+
 def test_latest_versions_are_cut_down_before_the_shuffle_and_read_few_columns(spark, data_dirs):
     plan = plan_text(Records.from_folder(spark, data_dirs["sample"]).current("encounters", "start_at"))
     below_the_shuffle = plan.rpartition("Exchange")[2]

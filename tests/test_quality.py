@@ -1,9 +1,10 @@
-"""Quality reports on rows whose answers are worked out by hand. The rows are made up."""
+"""Quality and privacy reports on rows whose answers are worked out by hand. The rows are made up."""
 
 from __future__ import annotations
 
 from guarded_lake.plans.clinical.measurements import standard_measurements
 from guarded_lake.plans.intake.scorecard import score_sites
+from guarded_lake.plans.privacy.anonymity import generalize
 from guarded_lake.plans.quality.consistency import reference_repairs
 from guarded_lake.plans.quality.drift import missing_value_drift
 from guarded_lake.session import literal_frame
@@ -52,3 +53,10 @@ def test_only_a_sites_own_repeated_rows_make_a_file_stale(spark):
     schema = "file_id bigint, site_id bigint, run_date string, filename string, file_bytes binary"
     scores = score_sites(literal_frame(spark, [(number, *file) for number, file in enumerate(files)], schema))
     assert bag(scores) == bag([(1, 3, 13, 0, 5, 2), (2, 1, 4, 1, 1, 0), (3, 1, 6, 0, 0, 0)])
+
+
+def test_patients_are_released_at_the_first_level_with_five_alike(spark):
+    zips = ["", "", "", None, None, "12301", "12302", "12303", "12304", "12304", "99999"]
+    released = generalize(records_of(spark, patients=[{"id": str(n), "zip": one} for n, one in enumerate(zips)]))
+    expected = [(0, 1990, None)] * 5 + [(1, 1990, "123")] * 5 + [(5, None, None)]
+    assert bag(released, "release_level", "birth_from", "zip_prefix") == bag(expected)
