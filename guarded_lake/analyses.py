@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 
+from guarded_lake.errors import ConfigError
 from guarded_lake.lake import Lake
 from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.clinical import chart, conditions, costs, measurements, stays, treatments
 from guarded_lake.plans.identity import resolution
 from guarded_lake.plans.intake import integrity
 from guarded_lake.plans.intake.reading import landed_records
-from guarded_lake.plans.leaks import free_text, tagging
+from guarded_lake.plans.leaks import free_text, policy_gaps, tagging
 from guarded_lake.plans.marts import reconciliation, trends
 from guarded_lake.plans.models import cost, forecast, readmission, segments
 from guarded_lake.plans.privacy import anonymity, noise, small_cells
-from guarded_lake.plans.quality import consistency, drift, profile, senders, vocabulary
+from guarded_lake.plans.quality import consistency, drift, missing_encounters, profile, senders, vocabulary
 from guarded_lake.records import Records
 
 
@@ -39,9 +42,34 @@ class Analysis:
     def summary(self) -> str:
         return inspect.getdoc(self.compute).partition("\n")[0]
 
-    def run(self, gate: AccessGate, role: str) -> DataFrame:
+    @property
+    def options(self) -> dict[str, Any]:
+        """The computation's thresholds and periods, with their defaults."""
+        _, *parameters = inspect.signature(self.compute).parameters.values()
+        return {parameter.name: parameter.default for parameter in parameters}
+
+    def parse_options(self, settings: Iterable[str]) -> dict[str, Any]:
+        """Options from texts such as 'year=2026' or 'scored_period=2026-01-01,2026-06-30'."""
+        parsed = {}
+        for setting in settings:
+            name, _, text = setting.partition("=")
+            if name not in self.options:
+                raise ConfigError(f"unknown option {name!r}; this analysis has {list(self.options)}")
+            try:
+                parsed[name] = _parse_like(self.options[name], text)
+            except ValueError as error:
+                raise ConfigError(f"{name}: {error}") from error
+        return parsed
+
+    def run(self, gate: AccessGate, role: str, **options: Any) -> DataFrame:
         """The result, after one audit entry per table. Raises `AccessDenied` if the role may not read one."""
-        return self.compute(gate.guarded(role, self.source(gate.lake), self.shows_phi))
+        return self.compute(gate.guarded(role, self.source(gate.lake), self.shows_phi), **options)
+
+
+def _parse_like(default: Any, text: str) -> Any:
+    if isinstance(default, tuple):
+        return tuple(_parse_like(default[0], part) for part in text.split(","))
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
 
 
 ANALYSES: Mapping[str, Analysis] = {
@@ -73,6 +101,7 @@ ANALYSES: Mapping[str, Analysis] = {
     "identifier-patterns": Analysis(free_text.pattern_hits, landed_records),
     "exposed-patients": Analysis(free_text.exposed_patients, landed_records),
     "unlisted-identifiers": Analysis(tagging.unlisted_identifiers, Lake.records),
+    "identifying-columns": Analysis(policy_gaps.identifying_columns, Lake.records),
     "redacted-notes": Analysis(free_text.redact_notes, Lake.records),
     # Identity
     "similar-patients": Analysis(resolution.similar_patients, Lake.records, shows_phi=True),
@@ -88,6 +117,7 @@ ANALYSES: Mapping[str, Analysis] = {
     "missing-value-drift": Analysis(drift.missing_value_drift, landed_records),
     "key-conflicts": Analysis(senders.key_conflicts, landed_records),
     "reject-recovery": Analysis(senders.reject_recovery, landed_records),
+    "suggested-encounters": Analysis(missing_encounters.suggested_encounters, landed_records),
     "content-digests": Analysis(integrity.content_digests, landed_records),
     "mart-reconciliation": Analysis(reconciliation.reconcile_marts, landed_records),
 }

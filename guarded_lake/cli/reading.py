@@ -42,14 +42,20 @@ def report(gate: AccessGate, args: Namespace) -> Result:
 
 @command()
 def analyses(gate: AccessGate, args: Namespace) -> Result:
-    """List the analyses and what each one returns."""
-    return {name: analysis.summary for name, analysis in ANALYSES.items()}
+    """List the analyses, with what each one returns and its options."""
+    return {name: {"returns": analysis.summary, "options": analysis.options} for name, analysis in ANALYSES.items()}
 
 
-@command(ROLE, argument("analysis", choices=list(ANALYSES), metavar="analysis", help="one of: %(choices)s"), OUT)
+@command(
+    ROLE,
+    argument("analysis", choices=list(ANALYSES), metavar="analysis", help="one of: %(choices)s"),
+    argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="change a period or threshold"),
+    OUT,
+)
 def analyse(gate: AccessGate, args: Namespace) -> Result:
     """Run an analysis over the whole lake."""
-    return written(ANALYSES[args.analysis].run(gate, args.role), args.out)
+    analysis = ANALYSES[args.analysis]
+    return written(analysis.run(gate, args.role, **analysis.parse_options(args.set)), args.out)
 
 
 @command(ROLE)

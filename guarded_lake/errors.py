@@ -14,7 +14,7 @@ class KeyringError(LakeError):
 
 
 class ConfigError(LakeError):
-    """A policy is malformed or contradicts itself."""
+    """A policy or an option is malformed or contradicts itself."""
 
 
 class AccessDenied(LakeError):

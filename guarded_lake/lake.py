@@ -29,7 +29,7 @@ class Lake:
         audit/log/                         one JSON line per access decision
 
     `fernet_tables` maps table names to Parquet that was curated elsewhere, with Fernet tokens in its
-    sensitive columns. Views, leak checks and key rotation read such a table where it lies.
+    sensitive columns. Such a table is read where it lies, and never written to.
     """
 
     def __init__(
@@ -90,7 +90,8 @@ class Lake:
 
         def read(table: str) -> DataFrame:
             policy = self.policies[table]
-            return self.cipher.unseal(self.curated(table).read(), policy).select(*policy.delivered_types)
+            unseal = self.cipher.try_unseal if table in self.fernet_tables else self.cipher.unseal
+            return unseal(self.stored(table), policy).select(*policy.delivered_types)
 
         return Records(read, self.policies)
 
@@ -98,11 +99,13 @@ class Lake:
         """The curated zone as far as it reads without a key, optionally only up to a run date.
 
         Patients are named by their tokens, birthdates are reduced to `birth_year`, and all other
-        sensitive columns are absent.
+        sensitive columns are absent. Fernet tables store neither, so they do take the keys.
         """
 
         def read(table: str) -> DataFrame:
-            policy, rows = self.policies[table], self.curated(table).read()
+            policy, rows = self.policies[table], self.stored(table)
+            if table in self.fernet_tables:
+                rows = self.cipher.with_links(self.cipher.try_unseal(rows, policy), policy)
             columns = [
                 F.col(PATIENT_TOKEN).alias(column) if column == policy.subject else column
                 for column in policy.delivered_types

@@ -52,21 +52,27 @@ class Cipher:
         """A link token over several columns, which recognises a stored row despite its random ciphertext."""
         return self.link_token(F.to_json(F.array(*[F.col(column).cast("string") for column in columns])))
 
+    def with_links(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
+        """Add what later jobs need to do without the key, unless the rows have it: the token and the birth year."""
+        present, links = set(rows.columns), {}
+        if policy.birthdate in present and BIRTH_YEAR not in present:
+            links[BIRTH_YEAR] = parse_year(policy.birthdate)
+        if policy.subject in present and PATIENT_TOKEN not in present:
+            links[PATIENT_TOKEN] = self.link_token(policy.subject)
+        return rows.withColumns(links)
+
     def seal(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
-        """Encrypt the policy's sensitive columns, adding what later jobs need to do without the key."""
-        present = set(rows.columns)
-        changes = {
+        """The rows `with_links`, and with the policy's sensitive columns encrypted."""
+        sealed = {
             column: crypto.encrypt(F.col(column), F.col(_KEY), _context(policy, column))
             for column in policy.sensitive
-            if column in present
+            if column in rows.columns
         }
-        if changes:
-            rows = rows.withColumn(KEY_ID, self._new_key_id).withColumn(_KEY, self._row_key)
-        if policy.birthdate in present and BIRTH_YEAR not in present:
-            changes[BIRTH_YEAR] = parse_year(policy.birthdate)
-        if policy.subject in present and PATIENT_TOKEN not in present:
-            changes[PATIENT_TOKEN] = self.link_token(policy.subject)
-        return rows.withColumns(changes).drop(_KEY)
+        linked = self.with_links(rows, policy)
+        if not sealed:
+            return linked
+        keyed = linked.withColumn(KEY_ID, self._new_key_id).withColumn(_KEY, self._row_key)
+        return keyed.withColumns(sealed).drop(_KEY)
 
     def seal_as_fernet(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Replace the sensitive cells by Fernet tokens under the newest Fernet key, adding no column."""

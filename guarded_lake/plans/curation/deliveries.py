@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guarded_lake.errors import LakeError
 from guarded_lake.lake import Lake, quarantine_policy
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.shaping import of_runs, run_dates_in
@@ -19,6 +20,8 @@ from guarded_lake.session import run_concurrently
 
 def sealed_valid_rows(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     """What the curated zone keeps of the rows. Sealing comes last, so no ciphertext is ever shuffled."""
+    if table in lake.fernet_tables:
+        raise LakeError(f"rotate {table} into the lake first, or its new rows would not show beside the Fernet ones")
     policy = lake.policies[table]
     return lake.cipher.seal(dedupe_deliveries(valid_rows(rows, policy), policy), policy)
 

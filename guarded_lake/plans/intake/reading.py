@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,11 +95,14 @@ def read_landed(lake: Lake, *run_dates: str) -> dict[str, DataFrame]:
 
 def landed_records(lake: Lake) -> Records:
     """All deliveries in the raw zone as they were sent, for the checks that need rejected and repeated rows."""
-    landed = read_landed(lake, *landed_run_dates(lake.raw))
+
+    @cache
+    def landed() -> dict[str, DataFrame]:
+        return read_landed(lake, *landed_run_dates(lake.raw))
 
     def read(table: str) -> DataFrame:
         types = lake.policies[table].delivered_types
-        return landed[table].select(*types) if table in landed else empty_frame(lake.spark, types)
+        return landed()[table].select(*types) if table in landed() else empty_frame(lake.spark, types)
 
     return Records(read, lake.policies)
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from guarded_lake import DEFAULT_ROLES, Keyring, Lake, Records, RolePolicy
 from guarded_lake.analyses import ANALYSES
-from guarded_lake.errors import AccessDenied
+from guarded_lake.errors import AccessDenied, ConfigError
 from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.intake.landing import land_folder
@@ -66,3 +67,13 @@ def test_an_analysis_takes_access_to_every_table_that_it_reads(lake):
         ANALYSES["visit-costs"].run(gate, "billing")
     logged = lake.audit_log.fields("table string, allowed boolean")
     assert bag(logged) == bag([("encounters", True), ("medications", False)])
+
+
+def test_options_are_parsed_like_their_defaults():
+    analysis = ANALYSES["readmission-risks"]
+    options = analysis.parse_options(["train_before=2025-12-01", "scored_period=2026-01-01,2026-06-30"])
+    assert options == {"train_before": date(2025, 12, 1), "scored_period": (date(2026, 1, 1), date(2026, 6, 30))}
+    assert ANALYSES["private-volume"].parse_options(["epsilon=0.5"]) == {"epsilon": 0.5}
+    for mistake in ("train_before=soon", "records=all"):
+        with pytest.raises(ConfigError):
+            analysis.parse_options([mistake])

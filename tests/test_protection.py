@@ -13,12 +13,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from guarded_lake import Keyring, Lake
-from guarded_lake.errors import AccessDenied, KeyringError
+from guarded_lake.errors import AccessDenied, KeyringError, LakeError
 from guarded_lake.functions.crypto import hmac_pads
 from guarded_lake.lake import quarantine_policy
 from guarded_lake.operators.protection import Cipher
 from guarded_lake.plans.access.gate import AccessGate
-from guarded_lake.plans.curation.deliveries import store_deliveries
+from guarded_lake.plans.curation.deliveries import store_curated, store_deliveries
+from guarded_lake.plans.curation.retention import erase_patients, tokens_of
+from guarded_lake.plans.marts.summaries import condition_prevalence
 from guarded_lake.plans.protection.fernet_export import export_as_fernet
 from guarded_lake.plans.protection.key_upkeep import cell_states, rotate_encryption_key, rotate_lake, rotate_table
 from guarded_lake.policy import PATIENTS
@@ -151,6 +153,20 @@ def test_a_fernet_table_with_other_column_names_is_served_in_place(spark, tmp_pa
     assert bag(served, "id", "last_name", "run_date") == bag([("p1", "Lee", RUN)])
 
 
+def test_marts_are_built_from_fernet_tables_but_nothing_is_written_to_them(spark, tmp_path):
+    keyring, paths = sample_keyring(), {table: str(tmp_path / table) for table in ("patients", "conditions")}
+    lake = Lake(spark, tmp_path / "lake", keyring, fernet_tables=paths)
+    for table, path in paths.items():
+        lake.cipher.seal_as_fernet(frame(spark, table, {}), lake.policies[table]).write.parquet(path)
+
+    for records in (lake.records(), lake.pseudonymous_records()):
+        assert bag(condition_prevalence(records)) == bag([(None, None, 1, 1)])
+    with pytest.raises(LakeError, match="rotate"):
+        store_curated(lake, "patients", frame(spark, "patients", {}))
+    with pytest.raises(LakeError, match="rotate"):
+        erase_patients(lake, tokens_of(lake, literal_frame(spark, [("p1",)], "id string")))
+
+
 def test_a_keyring_survives_its_file_format_and_refuses_bad_keys():
     keyring = sample_keyring().with_new_key("next")
     assert Keyring.from_json(keyring.to_json()) == keyring
