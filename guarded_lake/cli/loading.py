@@ -15,7 +15,7 @@ from guarded_lake.plans.intake.reading import read_landed
 from guarded_lake.plans.marts.summaries import build_marts
 from guarded_lake.plans.runs.daily import run_lake
 from guarded_lake.plans.runs.updates import update_merged_tables
-from guarded_lake.sources.manifests import landed_run_dates, listed_files
+from guarded_lake.sources.manifests import landed_bundles, landed_run_dates, listed_files
 from guarded_lake.streaming.jobs import STREAM_JOBS
 
 SOURCE = argument("--source", required=True, help="the folder with one CSV file, or folder of parts, per table")
@@ -49,8 +49,8 @@ def marts(gate: AccessGate, args: Namespace) -> Result:
 @command(argument("--name", default="default", help="a backfill resumes the earlier one of its name"))
 def backfill(gate: AccessGate, args: Namespace) -> Result:
     """Curate every landed run date that this backfill hasn't finished yet."""
-    backlog = Backfill(gate.lake, args.name)
-    run_dates = run_dates_in(listed_files(gate.lake.raw, backlog.pending(landed_run_dates(gate.lake.raw))))
+    backlog, raw = Backfill(gate.lake, args.name), gate.lake.raw
+    run_dates = run_dates_in(listed_files(raw, landed_bundles(raw, backlog.pending(landed_run_dates(raw)))))
     return {"curated": backlog.run(read_landed(gate.lake, *run_dates), run_dates)}
 
 

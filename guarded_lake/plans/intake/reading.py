@@ -15,7 +15,7 @@ from guarded_lake.operators.shaping import computed_once
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.policy import HEALTH_TABLES, PATIENTS, RUN_DATE, TablePolicy
 from guarded_lake.records import Records
-from guarded_lake.session import union_all
+from guarded_lake.session import literal_frame, materialize, union_all
 from guarded_lake.sources.csv_files import (
     as_delivery,
     header_columns,
@@ -24,14 +24,16 @@ from guarded_lake.sources.csv_files import (
     read_csv_files,
     without_aliases,
 )
-from guarded_lake.sources.csv_pieces import CsvFile, csv_pieces
-from guarded_lake.sources.files import FILE_BYTES, with_size_and_header
+from guarded_lake.sources.csv_pieces import SIZED_FILES, csv_pieces
+from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, with_size_and_header
 from guarded_lake.sources.inputs import read_input
-from guarded_lake.sources.manifests import delivered_name, landed_run_dates, listed_files
+from guarded_lake.sources.manifests import delivered_name, landed_bundles, landed_run_dates, listed_files
 from guarded_lake.sources.tables import empty_frame
 
 # A larger file is cut into pieces, so that no task has to read all of it.
 WHOLE_FILE_BYTES = 512 << 20
+# Spark's reader is the faster one, but it needs every path in the plan, and a scan for each different header.
+MAX_PLANNED_BUNDLES = 200
 
 
 def check_headers(files: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> DataFrame:
@@ -78,19 +80,14 @@ def check_headers(files: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH
 def read_landed(lake: Lake, *run_dates: str) -> dict[str, DataFrame]:
     """The rows that all sites landed for the run dates, by table. Tables without a file are absent.
 
-    Only files that a manifest lists are read, so a landing in progress is never curated. Planning the scans
-    takes one short row per file, as Spark's own listing does.
+    Only files that a manifest lists are read, so a landing in progress is never curated.
     """
-    listed = listed_files(lake.raw, run_dates).withColumn("filename", delivered_name("filename"))
-    files = defaultdict(list)
-    for run_date, filename, path, size, header in with_size_and_header(listed).collect():
-        if header:
-            files[filename].append(CsvFile(run_date, path, size, header))
-    return {
-        table: as_delivery(_read_files(lake.spark, files[f"{table}.csv"], policy), policy)
-        for table, policy in lake.policies.items()
-        if files[f"{table}.csv"]
-    }
+    bundles = landed_bundles(lake.raw, run_dates)
+    table_name = F.regexp_replace(delivered_name("filename"), r"\.csv\z", "").alias("table_name")
+    listed = listed_files(lake.raw, bundles).select(table_name, RUN_DATE, SOURCE_PATH)
+    files = with_size_and_header(listed.where(F.col("table_name").isin(list(lake.policies)))).where("header != ''")
+    tables = _read_by_layout(lake, files) if len(bundles) <= MAX_PLANNED_BUNDLES else _read_in_pieces(lake, files)
+    return {name: as_delivery(tables[name], policy) for name, policy in lake.policies.items() if name in tables}
 
 
 def landed_records(lake: Lake) -> Records:
@@ -107,24 +104,36 @@ def landed_records(lake: Lake) -> Records:
     return Records(read, lake.policies)
 
 
-def _read_files(spark: SparkSession, files: Sequence[CsvFile], policy: TablePolicy) -> DataFrame:
-    """A run's files with the same header share one scan, and all large files are read in pieces by another.
+def _read_by_layout(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
+    """Give each run date's files with the same header one scan by Spark's own reader.
 
-    So are files without a usable header, because Spark's reader would write their first line to its log.
+    Large files are read in pieces instead. So are files without a usable header, because Spark's reader would
+    write their first line to its log.
     """
-    in_pieces, layouts = [], defaultdict(list)
-    for file in files:
-        if file.size > WHOLE_FILE_BYTES or not names_required_columns(file.header, policy):
-            in_pieces.append(file)
+    layouts, in_pieces = defaultdict(list), defaultdict(list)
+    for table, run_date, path, size, header in files.collect():
+        if size <= WHOLE_FILE_BYTES and names_required_columns(header, lake.policies[table]):
+            layouts[table, run_date, header].append(path)
         else:
-            layouts[file.run_date, file.header].append(file.path)
-    scans = [
-        read_csv_files(spark, paths, header, policy).withColumn(RUN_DATE, F.lit(run_date))
-        for (run_date, header), paths in layouts.items()
-    ]
-    if in_pieces:
-        scans.append(parse_csv_cells(csv_pieces(spark, in_pieces), policy))
-    return union_all(scans)
+            in_pieces[table].append((run_date, path, size))
+
+    scans = defaultdict(list)
+    for (table, run_date, header), paths in layouts.items():
+        records = read_csv_files(lake.spark, paths, header, lake.policies[table])
+        scans[table].append(records.withColumn(RUN_DATE, F.lit(run_date)))
+    for table, sized in in_pieces.items():
+        pieces = csv_pieces(literal_frame(lake.spark, sized, SIZED_FILES))
+        scans[table].append(parse_csv_cells(pieces, lake.policies[table]))
+    return {table: union_all(frames) for table, frames in scans.items()}
+
+
+def _read_in_pieces(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
+    """One scan per table, whose tasks find each file's columns themselves. The list of files is never collected."""
+    sized = materialize(files.drop("header"))
+    return {
+        table: parse_csv_cells(csv_pieces(sized.where(F.col("table_name") == table)), lake.policies[table])
+        for (table,) in sized.select("table_name").distinct().collect()
+    }
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import age_band, month_label, parse_year
 from guarded_lake.lake import Lake
-from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import run_dates_in, total
 from guarded_lake.plans.curation.deliveries import store_curated
 from guarded_lake.policy import BIRTH_YEAR, RUN_DATE, today
@@ -24,7 +23,8 @@ def condition_prevalence(records: Records) -> DataFrame:
     """Conditions of known patients per description and age band.
 
     `patient_count` counts conditions; `distinct_patients` counts people. Conditions are counted per patient,
-    description and year before the join, so even a record that very many rows point to brings only a few to it.
+    description and year before the join, so the code list and the calendar bound what any patient brings to it.
+    The count of people then reuses the join's partitioning.
     """
     per_patient = (
         records.current("conditions", "patient", "description", "start_at")
@@ -33,7 +33,7 @@ def condition_prevalence(records: Records) -> DataFrame:
     )
     patients = records.current("patients", "id", BIRTH_YEAR).withColumnRenamed("id", "patient")
     return (
-        lookup(per_patient, patients, "patient")
+        per_patient.join(patients, "patient")
         .groupBy("description", age_band("year", BIRTH_YEAR).alias("age_band"))
         .agg(F.sum("count").alias("patient_count"), F.count_distinct("patient").alias("distinct_patients"))
     )

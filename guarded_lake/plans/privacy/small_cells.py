@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import age_band, parse_month, parse_year
-from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.suppression import suppress_with_totals
 from guarded_lake.policy import BIRTH_YEAR, SMALLEST_PUBLISHED_COUNT, today
 from guarded_lake.records import Records
@@ -15,10 +14,11 @@ from guarded_lake.sandbox import sandbox_lake
 
 def publishable_prevalence(records: Records, threshold: int = SMALLEST_PUBLISHED_COUNT) -> DataFrame:
     """Different patients per code, age band and gender, null where there are fewer than `threshold`."""
+    # One row per patient, code and year is all that the count needs, so no patient is hot in the join.
     conditions = records.valid("conditions").select("patient", "code", parse_year("start_at").alias("year")).distinct()
     patients = records.current("patients", "id", BIRTH_YEAR, "gender").withColumnRenamed("id", "patient")
     counts = (
-        lookup(conditions, patients, "patient")
+        conditions.join(patients, "patient")
         .groupBy("code", age_band("year", BIRTH_YEAR).alias("age_band"), "gender")
         .agg(F.count_distinct("patient").alias("patients"))
     )

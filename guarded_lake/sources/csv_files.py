@@ -29,8 +29,11 @@ def header_columns(policy: TablePolicy) -> list[str]:
 
 
 def header_names(header: str) -> list[str]:
-    """The lower-case names in a header line."""
-    return next(csv.reader([header.lower()]))
+    """The lower-case names in a header line, none if it can't be one."""
+    try:
+        return next(csv.reader([header.lower()]))
+    except csv.Error:
+        return []
 
 
 def names_required_columns(header: str, policy: TablePolicy) -> bool:

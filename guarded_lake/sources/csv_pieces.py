@@ -8,54 +8,47 @@ shows which case holds, and thereby where each range's first record begins (the
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guarded_lake.policy import RUN_DATE
-from guarded_lake.session import literal_frame
-from guarded_lake.sources.file_io import read_range, scan_quotes
-from guarded_lake.sources.files import FILE_BYTES
+from guarded_lake.sources.file_io import read_piece, scan_quotes
+from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH
 
 PIECE_BYTES = 8 << 20
 TASK_BYTES = 128 << 20
 
+SIZED_FILES = f"{RUN_DATE} string, {SOURCE_PATH} string, size bigint"
 
-class CsvFile(NamedTuple):
-    run_date: str
-    path: str
-    size: int
-    header: str
 
-
-def csv_pieces(spark: SparkSession, files: Sequence[CsvFile], piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """The files as run_date and file_bytes of small CSV files, which each hold the header and whole records."""
+def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """`SIZED_FILES` as run_date and file_bytes of small CSV files, which each hold the header and whole records."""
 
     @F.pandas_udf("line_start bigint, plain_ends_quoted int, quoted_ends_quoted int, quoted_record_end bigint")
     def scan(paths: pd.Series, offsets: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([scan_quotes(path, offset, piece_bytes) for path, offset in zip(paths, offsets)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            header = f"{piece['header']}\n".encode() if piece["start"] else b""
-            content = header + read_range(piece["path"], piece["start"], piece["end"])
-            yield pa.record_batch({RUN_DATE: [piece[RUN_DATE]], FILE_BYTES: [content]})
+        for batch in batches:
+            for piece in batch.to_pylist():
+                content = read_piece(piece[SOURCE_PATH], piece["start"], piece["end"])
+                yield pa.record_batch({RUN_DATE: [piece[RUN_DATE]], FILE_BYTES: [content]})
 
-    tasks = max(spark.sparkContext.defaultParallelism, sum(file.size for file in files) // TASK_BYTES)
+    (total_bytes,) = files.agg(F.sum("size")).first()
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total_bytes or 0) // TASK_BYTES)
     ranges = (
-        literal_frame(spark, files, "run_date string, path string, size bigint, header string")
-        .withColumn("offset", F.expr(f"explode(sequence(0L, size, {piece_bytes}L))"))
+        files.withColumn("offset", F.expr(f"explode(sequence(0L, size, {piece_bytes}L))"))
         .repartition(tasks)
-        .withColumn("scan", scan.asNondeterministic()("path", "offset"))
+        .withColumn("scan", scan.asNondeterministic()(SOURCE_PATH, "offset"))
         .select("*", "scan.*")
     )
-    next_start = F.lead("start").over(Window.partitionBy("path").orderBy("offset"))
+    next_start = F.lead("start").over(Window.partitionBy(SOURCE_PATH).orderBy("offset"))
     pieces = _with_record_start(ranges).where(F.isnotnull("start")).withColumn("end", F.coalesce(next_start, "size"))
-    work = pieces.select(*CsvFile._fields, "start", "end").repartition(tasks)
+    work = pieces.select(RUN_DATE, SOURCE_PATH, "start", "end").repartition(tasks)
     return work.mapInArrow(read, f"{RUN_DATE} string, {FILE_BYTES} binary")
 
 
@@ -65,7 +58,7 @@ def _with_record_start(ranges: DataFrame) -> DataFrame:
     A range that ends the same way in both cases settles the state. Any other keeps it or flips it. So a range
     begins in the state that was settled last, flipped as often as the ranges since then have flipped it.
     """
-    earlier = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(SOURCE_PATH).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     plain, quoted = F.col("plain_ends_quoted"), F.col("quoted_ends_quoted")
     counted = ranges.withColumn("flips", F.count_if(plain > quoted).over(earlier))
     settled = F.last(F.when(plain == quoted, plain + F.col("flips")), ignorenulls=True).over(earlier)

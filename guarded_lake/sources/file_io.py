@@ -15,7 +15,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
 
 CHUNK_BYTES = 8 << 20
@@ -50,8 +50,7 @@ def size_and_header(uri: str) -> tuple[int, str]:
     """A file's size, and its first line that holds anything, without a byte order mark."""
     file_system, path = _resolve(uri)
     with file_system.open_input_file(path) as file:
-        start = file.read(MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
-        return file.size(), re.match(rb"[\r\n]*([^\r\n]*)", start).group(1).decode(errors="replace")
+        return file.size(), _header(file).decode(errors="replace")
 
 
 def scan_quotes(uri: str, offset: int, length: int) -> tuple[int, int, int, int | None]:
@@ -72,12 +71,13 @@ def scan_quotes(uri: str, offset: int, length: int) -> tuple[int, int, int, int
     return start, *ends_quoted, start + open_record.end() if open_record else None
 
 
-def read_range(uri: str, start: int, end: int) -> bytes:
+def read_piece(uri: str, start: int, end: int) -> bytes:
+    """A range of a CSV file's bytes, behind the file's header."""
     if end - start > MAX_PIECE_BYTES:
         raise ValueError(f"{uri} has a record of endless length after byte {start}: is a quote never closed?")
     file_system, path = _resolve(uri)
     with file_system.open_input_file(path) as file:
-        return file.read_at(end - start, start)
+        return (_header(file) + b"\n" if start else b"") + file.read_at(end - start, start)
 
 
 def read_chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:
@@ -112,6 +112,11 @@ def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
     file_system.move(pending, path)
 
 
+def _header(file: NativeFile) -> bytes:
+    start = file.read(MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
+    return re.match(rb"[\r\n]*([^\r\n]*)", start).group(1)
+
+
 def _decodes(decoder: codecs.IncrementalDecoder, chunk: bytes, final: bool = False) -> bool:
     try:
         decoder.decode(chunk, final)

@@ -1,4 +1,4 @@
-"""The gate, bulk decisions and the audit log."""
+"""The gate, bulk decisions and the audit log. The requests and log lines, forged ones too, are made up."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Curation, backfills and purges, as they show in storage."""
+"""Curation, backfills and purges, as they show in storage. All people are made up."""
 
 from __future__ import annotations
 

@@ -26,7 +26,7 @@ from guarded_lake.policy import PATIENTS, TablePolicy
 from guarded_lake.session import literal_frame
 from guarded_lake.sources import file_io
 from guarded_lake.sources.csv_files import parse_csv_cells
-from guarded_lake.sources.csv_pieces import CsvFile, csv_pieces
+from guarded_lake.sources.csv_pieces import SIZED_FILES, csv_pieces
 from guarded_lake.sources.files import with_measures
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.manifests import landed_files
@@ -99,10 +99,11 @@ def test_changes_in_the_raw_zone_are_found(lake, tmp_path):
     assert bag(verify_manifests(landed_files(lake.raw)), "filename", "status") == bag(expected)
 
 
-@pytest.fixture(params=["whole files", "pieces"])
+@pytest.fixture(params=[None, "WHOLE_FILE_BYTES", "MAX_PLANNED_BUNDLES"])
 def either_reader(request, monkeypatch):
-    if request.param == "pieces":
-        monkeypatch.setattr(reading, "WHOLE_FILE_BYTES", 0)
+    """Reads files whole, and then in pieces for each of the two limits that call for it."""
+    if request.param:
+        monkeypatch.setattr(reading, request.param, 0)
 
 
 def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_reader):
@@ -129,6 +130,7 @@ def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_r
 def test_files_with_repeated_odd_or_absent_header_names_are_still_read(lake, tmp_path):
     parts = {
         "conditions.csv/odd.csv": b"patient,encounter,code,CODE,a.b,\np1,e1,10,20,x,y\n",
+        "conditions.csv/endless.csv": b"x" * 200_000,
         "conditions.csv/headless.csv": b"Quintavalle,e2,10\np2,e3,10\n",
     }
     land_folder(lake, deliver(tmp_path / "in", parts), RUN)
@@ -159,10 +161,10 @@ def test_pieces_hold_every_record_once_wherever_the_cuts_fall(spark, tmp_path, p
     content = text.getvalue().rstrip("\r\n").encode()
     source = deliver(tmp_path, {"one.csv": content, "two.csv": content})
 
-    files = [CsvFile(name, f"file:{source}/{name}.csv", len(content), "a,b") for name in ("one", "two")]
-    pieces = csv_pieces(spark, files, piece_bytes)
+    files = [(name, f"file:{source}/{name}.csv", len(content)) for name in ("one", "two")]
+    pieces = csv_pieces(literal_frame(spark, files, SIZED_FILES), piece_bytes)
     records = parse_csv_cells(pieces, TablePolicy("any", columns=("a", "b")))
-    expected = [(file.run_date, a or None, b or None) for file in files for a, b in csv_records(content)[1:]]
+    expected = [(name, a or None, b or None) for name, *_ in files for a, b in csv_records(content)[1:]]
     assert bag(records, "run_date", "a", "b") == bag(expected)
     assert pieces.where(f"length(file_bytes) > {piece_bytes + 500}").isEmpty()
 
