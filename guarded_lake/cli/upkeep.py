@@ -59,8 +59,7 @@ def metrics(gate: AccessGate, args: Namespace) -> Result:
 @command()
 def key_states(gate: AccessGate, args: Namespace) -> Result:
     """Count the sensitive cells of all tables that are under the current key, a retired one or none."""
-    tables = [table for table, policy in gate.lake.policies.items() if policy.sealed_columns]
-    states = union_all(of_table(cell_states(gate.lake, table), table) for table in tables)
+    states = union_all(of_table(cell_states(gate.lake, table), table) for table in gate.lake.sensitive_tables())
     return states.groupBy("table_name", "cell_state").agg(total("cells").alias("cells"))
 
 

@@ -8,10 +8,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.errors import ConfigError
 from guarded_lake.keys import Keyring
 from guarded_lake.operators.protection import Cipher
 from guarded_lake.operators.validation import MALFORMED_RECORD, MISSING_COLUMNS, REJECT_REASON
-from guarded_lake.policy import BIRTH_YEAR, HEALTH_TABLES, PATIENT_TOKEN, RUN_DATE, TablePolicy
+from guarded_lake.policy import BIRTH_YEAR, HEALTH_TABLES, PATIENT_TOKEN, RUN_DATE, TablePolicies, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.session import ddl
 from guarded_lake.sources.audit_log import AuditLog
@@ -43,12 +44,18 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, str(root)).qualified()
         self.keyring = keyring or Keyring()
-        self.policies = policies
+        self.policies = TablePolicies(policies)
         self.fernet_tables = fernet_tables or {}
         self.cipher = Cipher(spark, self.keyring)
         self.raw = self.root.child("raw")
         self.audit_log = AuditLog(self.root.child("audit", "log"))
 
+    def sensitive_tables(self) -> list[str]:
+        """The tables that have sensitive columns, for the jobs that make no sense without any."""
+        if tables := [table for table, policy in self.policies.items() if policy.sealed_columns]:
+            return tables
+        raise ConfigError("no table has a sensitive column")
+
     def curated(self, table: str) -> PartitionedTable:
         return PartitionedTable(self.root.child("curated", table), self.policies[table].stored_types)
 
@@ -114,7 +121,8 @@ class Lake:
             rows = rows.select(BIRTH_YEAR, *columns) if policy.birthdate else rows.select(*columns)
             return rows if up_to is None else rows.where(F.col(RUN_DATE) <= up_to)
 
-        return Records(read, {name: replace(policy, required=()) for name, policy in self.policies.items()})
+        already_valid = {name: replace(policy, required=()) for name, policy in self.policies.items()}
+        return Records(read, TablePolicies(already_valid))
 
 
 def quarantine_policy(policy: TablePolicy) -> TablePolicy:

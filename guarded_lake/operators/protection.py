@@ -86,9 +86,7 @@ class Cipher:
         if not policy.sealed_columns:
             return rows
         unknown_key = F.raise_error(F.concat(F.lit("no key opens the rows sealed under "), F.col(KEY_ID)))
-        opened = self._open(rows, policy, F.coalesce(self._row_key, unknown_key), strict=True)
-        typed = [column for column in policy.sensitive if column in policy.types and column in rows.columns]
-        return opened.withColumns({column: F.col(column).cast(policy.types[column]) for column in typed})
+        return self._open(rows, policy, F.coalesce(self._row_key, unknown_key), strict=True)
 
     def try_unseal(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Open a sealed table, or one that holds Fernet tokens. A cell that doesn't open becomes null."""
@@ -117,7 +115,7 @@ class Cipher:
     def fernet_keys(self) -> list[crypto.FernetKey]:
         """The Fernet keys, newest first. The first half of each signs and the second half encrypts."""
         if not self._keyring.fernet_keys:
-            raise KeyringError("the table holds Fernet tokens, but no Fernet key was supplied")
+            raise KeyringError("Fernet tokens can't be read or made: no Fernet key was supplied")
         halves = [self._hidden(*crypto.hmac_pads(key[:16]), key[16:]) for key in self._keyring.fernet_keys]
         return [crypto.FernetKey(crypto.MacKey(inner, outer), encryption) for inner, outer, encryption in halves]
 
@@ -131,7 +129,8 @@ class Cipher:
             for column in policy.sensitive
             if column in rows.columns
         }
-        return rows.withColumn(_KEY, key).withColumns(opened).drop(KEY_ID, _KEY)
+        typed = {column: opened[column].cast(policy.types[column]) for column in opened.keys() & policy.types.keys()}
+        return rows.withColumn(_KEY, key).withColumns(opened | typed).drop(KEY_ID, _KEY)
 
     @cached_property
     def _new_key_id(self) -> Column:

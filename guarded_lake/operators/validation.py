@@ -9,10 +9,10 @@ from guarded_lake.policy import TablePolicy
 
 REJECT_REASON = "_reject_reason"
 MISSING_COLUMNS = "_missing_columns"
-# The CSV readers put the text of a record here when its fields don't line up with the header.
+# The CSV readers put the text of a record here when its fields don't fit the header or their types.
 MALFORMED_RECORD = "_malformed_record"
 
-MALFORMED_REASON = "field count differs from the header"
+MALFORMED_REASON = "fields do not fit the header or the column types"
 
 
 def missing_fields_reason(policy: TablePolicy) -> str:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.errors import LakeError
+from guarded_lake.errors import ConfigError, LakeError
 from guarded_lake.functions.parsing import parse_date
 from guarded_lake.inventory import sealed_copies
 from guarded_lake.lake import Lake
@@ -57,9 +57,11 @@ def erase_patients(lake: Lake, tokens: DataFrame) -> DataFrame:
     """
     if lake.fernet_tables:
         raise LakeError(f"rotate {', '.join(lake.fernet_tables)} into the lake before purging")
+    names = [name for name, policy in lake.policies.items() if policy.subject]
+    if not names:
+        raise ConfigError("no table names a subject to erase")
     orders = _open_orders(lake, tokens)
     doomed = lake.spark.read.schema(f"{PATIENT_TOKEN} binary").parquet(*[order.path for order in orders])
-    names = [name for name, policy in lake.policies.items() if policy.subject]
     others = [*map(lake.unopened_cells, names), *[copy.storage for copy in sealed_copies(lake)]]
     tables = [*map(lake.curated, names), *[one for one in others if PATIENT_TOKEN in one.types and one.folder.exists()]]
 

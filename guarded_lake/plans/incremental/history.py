@@ -20,41 +20,46 @@ _VALIDITY = {"version_no": "int", "valid_from": "string", "valid_to": "string"}
 
 
 def patient_history(lake: Lake) -> SnapshotTable:
-    """One sealed row per version. `valid_to` is null while the version holds."""
+    """One sealed row per version. `valid_to` is null while it holds, and `seen_in` lists the runs that confirmed it."""
     stored = lake.policies["patients"].stored_types
     types = {name: stored[name] for name in ("id", *TRACKED, PATIENT_TOKEN, KEY_ID)}
-    return SnapshotTable(lake.root.child("history", "patients"), {**types, **_VALIDITY})
+    return SnapshotTable(lake.root.child("history", "patients"), {**types, **_VALIDITY, "seen_in": "array<string>"})
 
 
 def merge_history(lake: Lake, batch: DataFrame) -> None:
-    """Close and add versions where a batch changes a tracked column. Batches must come in run date order.
+    """Close and add versions where a batch of whole deliveries changes a tracked column.
 
-    Only the open versions of the batch's patients are decrypted. The windows see one row per delivery.
+    Only the batch's patients are decrypted and worked out again. Their versions remember every delivery that
+    they were seen in, so one that comes out of turn splits or extends them just as it would have in turn.
     """
     policy, target = lake.policies["patients"], patient_history(lake)
     stored, valid = target.read(), valid_rows(batch, policy)
-    offered = dedupe_deliveries(valid, policy).select("id", F.col(RUN_DATE).alias("valid_from"), *TRACKED)
     offered_ids = valid.select("id").distinct()
-    still_open = stored.where(F.isnull("valid_to"))
-    reopened = lake.cipher.unseal(still_open.join(offered_ids, "id", "left_semi"), policy).drop(PATIENT_TOKEN)
+    known = lake.cipher.unseal(stored.join(offered_ids, "id", "left_semi"), policy)
+    sightings = union_all(
+        [
+            dedupe_deliveries(valid, policy).select("id", RUN_DATE, *TRACKED, F.lit(False).alias("is_stored")),
+            known.select("id", F.explode("seen_in").alias(RUN_DATE), *TRACKED, F.lit(True).alias("is_stored")),
+        ]
+    )
+    untouched = stored.join(offered_ids, "id", "left_anti")
+    target.publish(untouched.unionByName(lake.cipher.seal(_versions(sightings), policy)))
+
 
+def _versions(sightings: DataFrame) -> DataFrame:
+    """Fold each patient's consecutive sightings with equal details. A window sees at most two per delivery."""
     patient = Window.partitionBy("id")
-    in_order = patient.orderBy("valid_from")
-    is_stored, details = F.isnotnull("version_no"), F.struct(*TRACKED)
-    open_since = F.max(F.when(is_stored, F.col("valid_from"))).over(patient)
-    timeline = union_all([reopened, offered]).withColumn("open_since", open_since)
-    timeline = timeline.where(is_stored | F.isnull("open_since") | (F.col("valid_from") > F.col("open_since")))
-    changes = timeline.withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_order))).where("changed")
-    first_version_no = F.coalesce(F.first("version_no").over(in_order), F.lit(1))
-    versions = changes.select(
-        "id",
-        *TRACKED,
-        (first_version_no + F.row_number().over(in_order) - 1).alias("version_no"),
-        "valid_from",
-        F.lead("valid_from").over(in_order).alias("valid_to"),
+    in_order, details = patient.orderBy(RUN_DATE, "is_stored"), F.struct(*TRACKED)
+    return (
+        sightings.withColumn("replaced", F.lag(RUN_DATE).over(in_order).eqNullSafe(F.col(RUN_DATE)))
+        .where("NOT replaced")
+        .withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_order)))
+        .withColumn("version_no", F.count_if("changed").over(in_order).cast("int"))
+        .groupBy("id", "version_no", *TRACKED)
+        .agg(F.sort_array(F.collect_list(RUN_DATE)).alias("seen_in"))
+        .withColumn("valid_from", F.get("seen_in", 0))
+        .withColumn("valid_to", F.lead("valid_from").over(patient.orderBy("version_no")))
     )
-    untouched = [stored.where(F.isnotnull("valid_to")), still_open.join(offered_ids, "id", "left_anti")]
-    target.publish(union_all([*untouched, lake.cipher.seal(versions, policy)]))
 
 
 def patient_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

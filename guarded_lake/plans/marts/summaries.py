@@ -16,7 +16,7 @@ from guarded_lake.plans.curation.deliveries import store_curated
 from guarded_lake.policy import BIRTH_YEAR, RUN_DATE, today
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import run_concurrently, union_all
+from guarded_lake.session import literal_frame, run_concurrently, union_all
 
 
 def condition_prevalence(records: Records) -> DataFrame:
@@ -116,19 +116,23 @@ MARTS: Mapping[str, Mart] = {mart.name: mart for mart in (CONDITION_PREVALENCE,
 def build_marts(lake: Lake, run_date: str, as_of: bool = False) -> DataFrame:
     """Build the standard marts from the curated zone, without any key, and report what each one holds.
 
-    They cover the whole zone, or with `as_of` only the deliveries up to the run date.
+    They cover the whole zone, or with `as_of` only the deliveries up to the run date. A lake whose policy leaves
+    out a mart's source tables doesn't get that mart.
     """
     records = lake.pseudonymous_records(up_to=run_date if as_of else None)
-    stored = run_concurrently(lake.spark, [partial(mart.build, lake, records, run_date) for mart in MARTS.values()])
-    return union_all(
-        rows.agg(
+
+    def build(mart: Mart) -> DataFrame:
+        return mart.build(lake, records, run_date).agg(
             F.lit(mart.name).alias("mart"),
             F.lit(run_date).alias(RUN_DATE),
             F.count("*").alias("mart_rows"),
             total(mart.measure).alias("counted_rows"),
         )
-        for mart, rows in zip(MARTS.values(), stored)
-    )
+
+    marts = [mart for mart in MARTS.values() if set(mart.sources) <= lake.policies.keys()]
+    if not marts:
+        return literal_frame(lake.spark, [], "mart string, run_date string, mart_rows bigint, counted_rows bigint")
+    return union_all(run_concurrently(lake.spark, [partial(build, mart) for mart in marts]))
 
 
 def build_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:

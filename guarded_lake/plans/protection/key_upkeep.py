@@ -90,8 +90,8 @@ def rotate_lake(lake: Lake) -> DataFrame:
 
     copies = [copy for copy in sealed_copies(lake) if KEY_ID in copy.storage.types]
     run_concurrently(lake.spark, [partial(rotate_copy, *copy) for copy in copies])
-    sealed = [table for table, policy in lake.policies.items() if policy.sealed_columns]
-    return union_all(run_concurrently(lake.spark, [partial(rotate_curated, table) for table in sealed]))
+    rotations = [partial(rotate_curated, table) for table in lake.sensitive_tables()]
+    return union_all(run_concurrently(lake.spark, rotations))
 
 
 def _stale_partitions(lake: Lake, storage: PartitionedTable) -> list[list[str]]:

@@ -99,6 +99,13 @@ class TablePolicy:
         return replace(self, columns=(*self.columns, UNKNOWN_FIELDS), sensitive=(*self.sensitive, UNKNOWN_FIELDS))
 
 
+class TablePolicies(dict[str, TablePolicy]):
+    """Policies by table name. A job that needs an undeclared table fails with a plain message."""
+
+    def __missing__(self, table: str) -> TablePolicy:
+        raise ConfigError(f"this job needs the table {table!r}, which the policy doesn't declare")
+
+
 @dataclass(frozen=True)
 class RolePolicy:
     """The tables a role may read, and whether it sees protected health information (PHI) decrypted."""

@@ -37,9 +37,9 @@ def header_names(header: str) -> list[str]:
 
 
 def names_required_columns(header: str, policy: TablePolicy) -> bool:
-    """Whether a first line is a usable header. If it isn't, it may well be a record, and so sensitive."""
+    """Whether a first line is certainly a header. Any other may be a record, and so sensitive."""
     named = {policy.aliases.get(name, name).lower() for name in header_names(header)}
-    return named >= {column.lower() for column in policy.required}
+    return bool(policy.required) and named >= {column.lower() for column in policy.required}
 
 
 def without_aliases(names: Column, policy: TablePolicy) -> Column:
@@ -111,12 +111,17 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], header: str, polic
 def as_delivery(records: DataFrame, policy: TablePolicy) -> DataFrame:
     """Prepare either reader's records for curation by giving the columns their declared types.
 
-    The fields of a malformed record may have slipped, say an ssn into a column that is stored readable.
-    They are blanked, and the record survives only as its text, which the quarantine seals.
+    A value that doesn't fit its type makes the record malformed too. The fields of a malformed record may have
+    slipped, say an ssn into a column that is stored readable. They are blanked, and the record survives only as
+    its text, which the quarantine seals.
     """
-    typed = {
-        column: F.expr(f"IF({MALFORMED_RECORD} IS NULL, try_cast(`{column}` AS {kind}), NULL)")
-        for column, kind in policy.delivered_types.items()
-        if column in policy.columns
-    }
-    return (records if UNKNOWN_FIELDS in typed else records.drop(UNKNOWN_FIELDS)).withColumns(typed)
+    types = {column: policy.delivered_types[column] for column in policy.columns}
+    typed = {column: f"try_cast(`{column}` AS {kind})" for column, kind in types.items()}
+    if misfits := [f"(`{name}` IS NOT NULL AND {typed[name]} IS NULL)" for name in types if types[name] != "string"]:
+        as_text = F.when(F.expr(" OR ".join(misfits)), F.to_json(F.struct(*policy.columns)))
+        records = records.withColumn(MALFORMED_RECORD, F.coalesce(MALFORMED_RECORD, as_text))
+    if UNKNOWN_FIELDS not in types:
+        records = records.drop(UNKNOWN_FIELDS)
+    return records.withColumns(
+        {column: F.expr(f"IF({MALFORMED_RECORD} IS NULL, {value}, NULL)") for column, value in typed.items()}
+    )

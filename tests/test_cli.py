@@ -101,6 +101,18 @@ def test_commands_cope_with_a_new_lake(command, arguments):
     assert command(*arguments)[0] == 0
 
 
+def test_jobs_that_do_not_apply_to_a_lakes_tables_fail_plainly(command, tmp_path):
+    deliver(tmp_path, {"policy.json": b'{"tables": {"notes": {"columns": ["id", "text"]}}}', "ids.txt": b"p1"})
+    for arguments in (
+        ["analyse", "analyst", "census", "--out", tmp_path / "out"],
+        ["stream", "observations", "--source", tmp_path],
+        ["purge", "--ids", tmp_path / "ids.txt"],
+        ["key-states"],
+        ["rotate"],
+    ):
+        assert command("--policy", tmp_path / "policy.json", *arguments) == (1, None)
+
+
 def test_a_long_report_says_how_much_it_leaves_out(command, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "MAX_PRINTED_ROWS", 2)
     deliver(tmp_path / "lake/raw" / RUN / "0", dict.fromkeys("abc", b""))

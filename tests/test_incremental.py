@@ -80,8 +80,9 @@ def test_appends_skip_known_rows_and_rewrite_nothing(spark, lake, dirty):
     assert_matches_sql(append_report(lake, "medications", deliveries), dirty, "append_new_medications")
 
 
-def test_history_does_not_depend_on_batch_sizes_or_repeats(spark, lake, dirty):
-    for batch in batches(read_input(spark, dirty, "raw_patients"), IN_ORDER):
+@pytest.mark.parametrize("plan", [IN_ORDER, SHUFFLED])
+def test_history_does_not_depend_on_batch_sizes_order_or_repeats(spark, lake, dirty, plan):
+    for batch in batches(read_input(spark, dirty, "raw_patients"), plan):
         merge_history(lake, batch)
     assert_matches_sql(lake.cipher.unseal(patient_history(lake).read(), PATIENTS), dirty, "patient_change_history")
 

@@ -7,8 +7,11 @@ import io
 import pyarrow.parquet as pq
 import pytest
 
-from guarded_lake import Lake, Records
+from guarded_lake import Keyring, Lake, Records
+from guarded_lake.config import table_policies
 from guarded_lake.errors import CheckFailed
+from guarded_lake.lake import quarantine_policy
+from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.marts.summaries import MEDICATION_TREND, build_marts
 from guarded_lake.plans.runs.daily import mart_cells, run_lake
@@ -58,6 +61,22 @@ def test_a_run_builds_the_marts_and_running_it_again_duplicates_nothing(lake, tm
     assert bag(measured, "run_date", "population", "stage") == bag([(RUN, 3, stage) for stage in stages * 2])
 
 
+def test_a_lake_of_other_tables_runs_without_marts_and_quarantines_mistyped_values(spark, tmp_path):
+    claims = {"columns": ["id", "amount"], "types": {"amount": "double"}, "sensitive": "amount"}
+    lake = Lake(spark, tmp_path / "lake", Keyring.generate(), table_policies({"claims": claims}))
+    assert run_lake(lake, deliver(tmp_path / "in", {"claims.csv": b"id,amount\nc1,12.5\nc2,\nc3,n/a\n"}), RUN).isEmpty()
+
+    assert bag(AccessGate(lake).view("clinician", "claims").rows) == bag([("c1", 12.5, RUN), ("c2", None, RUN)])
+    rejects = lake.cipher.unseal(lake.quarantine("claims").read(), quarantine_policy(lake.policies["claims"]))
+    assert bag(rejects, "_malformed_record") == bag([('{"id":"c3","amount":"n/a"}',)])
+
+
+def test_a_table_without_any_rules_is_curated(spark, tmp_path):
+    lake = Lake(spark, tmp_path / "lake", policies=table_policies({"notes": {"columns": ["id", "text"]}}))
+    run_lake(lake, deliver(tmp_path / "in", {"notes.csv": b"id,text\n1,a\n1,a\n,\n"}), RUN)
+    assert bag(lake.records().valid("notes")) == bag([("1", "a", RUN), (None, None, RUN)])
+
+
 def test_a_run_stops_at_the_first_failed_stage(lake, tmp_path):
     with pytest.raises(CheckFailed):
         run_lake(lake, deliver(tmp_path / "in", {"patients.csv": b"Id\np1\n"}), RUN)
