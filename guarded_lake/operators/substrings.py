@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.protection import hidden_values
+from guarded_lake.operators.shaping import computed_once
 
 # A list up to this size, of values up to this length, is matched in place as one pattern.
 INLINE_VALUES = 1_000
@@ -32,7 +33,9 @@ def contained_values(rows: DataFrame, text: str, values: DataFrame, carry: Seque
     alphabets: dict[int, list[str]] = {}
     for length, character in lengths_and_characters.distinct().collect():
         alphabets.setdefault(length, []).append(character)
-    stretches = rows.withColumn("value", F.explode(_stretches(F.col(text), alphabets))).select(*carry, "value")
+    # The text is left behind before a row multiplies, or each of its stretches would drag all of it along.
+    candidates = computed_once(rows, "value", _stretches(F.col(text), alphabets)).where(F.size("value") > 0)
+    stretches = candidates.select(*carry, "value").withColumn("value", F.explode("value"))
     return lookup(stretches, values.distinct(), "value", "left_semi")
 
 

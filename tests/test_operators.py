@@ -164,6 +164,15 @@ def test_short_and_long_lists_flag_the_same_texts(spark, monkeypatch, inline_val
     assert "uintavalle" not in plan_text(flagged)
 
 
+def test_the_stretches_of_a_long_text_are_joined_without_the_text(spark):
+    texts = literal_frame(spark, [("".join(Random(1).choices("0123456789", k=20_000)) + "-1-",)], "text string")
+    values = literal_frame(spark, zip(["0123456789", "-1-"]), "value string")
+    found = substrings.contained_values(texts, "text", values, [F.length("text").alias("length")])
+    assert bag(found, "length", "value") == bag([(20_003, "-1-")])
+    after_multiplying = plan_text(found).partition("Optimized Logical Plan")[2].partition("Generate")[0]
+    assert "Join" in after_multiplying and "text#" not in after_multiplying
+
+
 @pytest.mark.parametrize(
     "seed, sizes", [(1, [40] * 12 + [3]), (2, [0, 0, 1, 15, 60]), (3, [0] * 6 + [2, 30]), (4, [0] * 15 + [1])]
 )
