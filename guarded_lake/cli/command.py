@@ -20,6 +20,8 @@ Action = Callable[[AccessGate, Namespace], Result]
 
 
 class Argument(NamedTuple):
+    """A name and the options that `ArgumentParser.add_argument` takes for it."""
+
     name: str
     options: Mapping[str, Any]
 
@@ -41,6 +43,7 @@ def argument(name: str, **options: Any) -> Argument:
 
 
 def command(*arguments: Argument) -> Callable[[Action], Command]:
+    """A decorator that turns an action into a command."""
     return lambda action: Command(action, arguments)
 
 

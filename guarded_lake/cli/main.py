@@ -28,6 +28,7 @@ MAX_PRINTED_ROWS = 10_000
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     try:
         result = _write_new_keys(args) if args.command == "new-keys" else args.action(_open_lake(args), args)

@@ -21,6 +21,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE
     """
     largest_first = [F.desc("count"), F.asc("basket")]
     largest = contents.groupBy("basket").count().orderBy(*largest_first).limit(min(min_baskets - 1, _MASK_BITS))
+    # The window and the broadcast get no more rows than a mask has bits.
     bits = largest.withColumn("place", F.row_number().over(Window.orderBy(*largest_first)))
     marked = contents.join(F.broadcast(bits.selectExpr("basket", "shiftleft(1L, place - 1) AS bit")), "basket", "left")
 

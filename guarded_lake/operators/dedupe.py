@@ -26,6 +26,7 @@ def latest_first(rows: DataFrame, key: Sequence[str]) -> list[Column]:
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's winning version in the order of `latest_first`."""
     return first_per_key(rows, key, latest_first(rows, key))
 
 

@@ -29,6 +29,7 @@ def is_rejected(rows: DataFrame, policy: TablePolicy) -> Column:
 
 
 def valid_rows(rows: DataFrame, policy: TablePolicy) -> DataFrame:
+    """The well-formed rows that have every required value, repeats included."""
     return rows.where(~is_rejected(rows, policy)).drop(MALFORMED_RECORD)
 
 

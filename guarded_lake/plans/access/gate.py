@@ -99,6 +99,7 @@ class AccessGate:
         if not decision.allowed:
             return Answer(decision)
         leading = self.lake.mart(name, mart.types).read().orderBy(*mart.sort_columns()).limit(limit)
+        # Each task keeps only its own leading rows, and the window sees just `limit` of them.
         rank = F.row_number().over(Window.orderBy(*mart.sort_columns()))
         return Answer(decision, leading.select(rank.alias("report_rank"), *decision.columns))
 

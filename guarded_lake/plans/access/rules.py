@@ -83,4 +83,5 @@ def columns_of_table(policies: Mapping[str, TablePolicy], pick: Callable[[TableP
 
 
 def sensitive_columns(policies: Mapping[str, TablePolicy]) -> Column:
+    """The sensitive column names of a row's table_name."""
     return columns_of_table(policies, lambda policy: policy.sealed_columns)

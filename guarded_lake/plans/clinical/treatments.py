@@ -24,8 +24,10 @@ def episodes(records: Records, gap_days: int = EPISODE_GAP_DAYS, ongoing_until:
     periods = records.current("medications", *treatment, "start_at", "stop_at").withColumns(
         {"start": parse_date("start_at"), "end": F.coalesce(parse_date("stop_at"), F.lit(ongoing_until))}
     )
-    by_start = periods.where("start <= end").groupBy(*treatment, "start").agg(
-        F.max("end").alias("end"), F.count("*").alias("prescriptions")
+    by_start = (
+        periods.where("start <= end")
+        .groupBy(*treatment, "start")
+        .agg(F.max("end").alias("end"), F.count("*").alias("prescriptions"))
     )
     return (
         with_run_start(by_start, treatment, "start", "end", F.lit(gap_days), "episode_start")

@@ -70,7 +70,8 @@ def merge_by_month(lake: Lake, batch: DataFrame) -> None:
     )
     # An equal stored row beats the offered one, so a repeated delivery touches nothing.
     wins = F.row_number().over(Window.partitionBy(*key).orderBy(*latest_first(versions, key))) == 1
-    changes = materialize(lake.cipher.seal(versions.withColumn("wins", wins).where("wins = is_new"), policy))
+    entering_or_leaving = versions.withColumn("wins", wins).where("IF(is_new, wins, NOT wins)")
+    changes = materialize(lake.cipher.seal(entering_or_leaving, policy))
     months = changes.select(*START_MONTH).distinct().collect()
     if months:
         staying = target.read(months).join(changes.where("NOT is_new"), [*key, *START_MONTH], "left_anti")

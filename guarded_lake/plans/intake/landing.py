@@ -19,9 +19,9 @@ from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.manifests import (
     BUNDLE,
-    MANIFEST_NAME,
     bundle_in_folder,
     delivered_name,
+    manifest_path,
     parse_manifest,
     raw_path,
 )
@@ -37,20 +37,11 @@ def land_bundles(lake: Lake, files: DataFrame) -> DataFrame:
     Returns each expected file's status ('loaded', 'missing' or 'unreadable'), row_count and checksum, and
     whether its bundle has landed. For a bundle that had landed before, these come from its manifest.
     """
-    manifest_path = raw_path(lake.raw, F.lit(MANIFEST_NAME))
-    earlier = []
-    if lake.raw.exists():
-        found = files.select(*BUNDLE).distinct().withColumn("content", stored_content(manifest_path))
-        found = found.where(F.isnotnull("content"))
-        earlier.append(materialize(found.select(*BUNDLE, parse_manifest(F.col("content")).alias("manifest"))))
-        files = lookup(files, earlier[0].select(*BUNDLE), BUNDLE, "left_anti")
-
-    bundles = materialize(_draft_manifests(files, [f"{table}.csv" for table in lake.policies]))
-    chosen = files.join(bundles.select(F.explode("file_ids").alias("file_id")), "file_id", "left_semi")
-    write_files(chosen, raw_path(lake.raw, F.col("filename")))
-    landed = bundles.where(F.size("file_ids") > 0)
-    write_files(landed.withColumn(FILE_BYTES, F.to_json("manifest", {"pretty": "true"}).cast("binary")), manifest_path)
-    return _file_report(union_all([bundles.drop("file_ids"), *earlier]))
+    if not lake.raw.exists():
+        return _file_report(_land_new(lake, files))
+    earlier = materialize(_stored_manifests(lake, files.select(*BUNDLE).distinct()))
+    new = _land_new(lake, lookup(files, earlier.select(*BUNDLE), BUNDLE, "left_anti"))
+    return _file_report(union_all([new, earlier]))
 
 
 def land_folder(lake: Lake, source_dir: str, run_date: str, site_id: int = 0) -> DataFrame:
@@ -65,6 +56,22 @@ def land_folder(lake: Lake, source_dir: str, run_date: str, site_id: int = 0) ->
     return report
 
 
+def _stored_manifests(lake: Lake, bundles: DataFrame) -> DataFrame:
+    """Those of the bundles that have landed, each with its `manifest`."""
+    found = bundles.withColumn("content", stored_content(manifest_path(lake.raw))).where(F.isnotnull("content"))
+    return found.select(*BUNDLE, parse_manifest(F.col("content")).alias("manifest"))
+
+
+def _land_new(lake: Lake, files: DataFrame) -> DataFrame:
+    """Store the readable files and then their manifests. Returns every bundle's `manifest`, stored or not."""
+    bundles = materialize(_draft_manifests(files, [f"{table}.csv" for table in lake.policies]))
+    chosen = files.join(bundles.select(F.explode("file_ids").alias("file_id")), "file_id", "left_semi")
+    write_files(chosen, raw_path(lake.raw, F.col("filename")))
+    as_json = F.to_json("manifest", {"pretty": "true"}).cast("binary")
+    write_files(bundles.where(F.size("file_ids") > 0).withColumn(FILE_BYTES, as_json), manifest_path(lake.raw))
+    return bundles.drop("file_ids")
+
+
 def _draft_manifests(files: DataFrame, expected: list[str]) -> DataFrame:
     """Per bundle, its manifest and the ids of the files to store. Only measures are shuffled, never content."""
     is_expected = delivered_name("filename").isin(expected)

@@ -17,6 +17,8 @@ MIN_GROUP_SIZE = 5
 
 
 class Level(NamedTuple):
+    """How much detail a release keeps: the width of its birth bands, the start of the zip, and the gender."""
+
     birth_years: int
     zip_characters: int
     with_gender: bool

@@ -112,23 +112,29 @@ class AccessSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.requests.add(self.requests.unseen(batch.distinct(), "request_id", batch_id), batch_id)
-        new, stored = self.requests.read(batch_id), self.sessions.read()
+        new = self.requests.read(batch_id)
         if batch_id == 0:
             self._store(sessionize(new))
-            return
+        else:
+            self._restate(materialize(self._unsettled(new)))
 
+    def _unsettled(self, new: DataFrame) -> DataFrame:
+        """caller_id and `since`, for each caller's first new request and for the stored sessions that it can reach."""
         earliest = new.groupBy("caller_id").agg(F.min("requested_at").alias("since"))
         within_reach = F.col("session_end") + interval(SESSION_GAP) >= F.col("since")
-        touched = lookup(stored, earliest, "caller_id").where(within_reach)
-        starts = materialize(earliest.union(touched.select("caller_id", "session_start")))
-        first_day = starts.agg(F.min(utc_date("since")).cast("string")).first()[0]
+        touched = lookup(self.sessions.read(), earliest, "caller_id").where(within_reach)
+        return earliest.union(touched.select("caller_id", "session_start"))
+
+    def _restate(self, unsettled: DataFrame) -> None:
+        """Work out each caller's sessions again from its first unsettled instant, and rewrite the days concerned."""
+        (first_day,) = unsettled.agg(F.min(utc_date("since"))).first()
         if first_day is None:
             return
-        redo = starts.groupBy("caller_id").agg(F.min("since").alias("since"))
-        recent = self.requests.read().where(F.col(PERIOD) >= first_day[:7])
+        redo = unsettled.groupBy("caller_id").agg(F.min("since").alias("since"))
+        recent = self.requests.read().where(F.col(PERIOD) >= first_day.isoformat()[:7])
         redone = materialize(sessionize(lookup(recent, redo, "caller_id").where("requested_at >= since")))
-        changed = starts.select("since").union(redone.select("session_start"))
-        days = changed.select(utc_date("since").cast("string")).distinct().collect()
+        old_and_new_starts = unsettled.select("since").union(redone.select("session_start"))
+        days = old_and_new_starts.select(utc_date("since").cast("string")).distinct().collect()
         kept = self.sessions.read(days).join(redo, "caller_id", "left").where("since IS NULL OR session_start < since")
         self._store(union_all([kept, redone]), covering=days)
 
