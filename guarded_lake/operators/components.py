@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,14 +22,15 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
     `edges` has two columns of node ids. Large-star and small-star steps (Kiveris et al., "Connected Components
     in MapReduce and Beyond", 2014) turn each component into a star, in a number of passes that grows only with
-    the logarithm of its size. Between them, tasks shortcut whatever edges they happen to hold together.
+    the logarithm of its size. Between them, each task shortcuts up to `edges_in_memory` edges at a time.
     """
-    forest = _oriented(edges.toDF("node", "root")).distinct()
+    forest = materialize(_oriented(edges.toDF("node", "root")))
     while True:
-        forest = materialize(_shortcut_in_tasks(forest, edges_in_memory))
-        if _is_stars(forest):
+        chunks = max(1, math.ceil(forest.count() / edges_in_memory))
+        forest = materialize(_shortcut_in_tasks(forest.coalesce(chunks), edges_in_memory))
+        if chunks == 1 or _is_stars(forest):
             return forest
-        forest = _small_star(materialize(_large_star(forest)))
+        forest = materialize(_small_star(materialize(_large_star(forest))))
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
