@@ -14,6 +14,7 @@ import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
@@ -100,16 +101,28 @@ def measure(chunks: Iterable[bytes]) -> tuple[bool, int, str]:
     return readable and _decodes(decoder, b"", final=True), lines - 1, digest.hexdigest()
 
 
-def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
+def open_stored(uri: str) -> io.BufferedReader:
+    """A stored file, for reading at any position."""
+    file_system, path = _resolve(uri)
+    return io.BufferedReader(file_system.open_input_file(path), 1 << 16)
+
+
+@contextmanager
+def new_file(uri: str) -> Iterator[NativeFile]:
     """Write under a hidden name and rename, so that a lost or repeated task never leaves half a file."""
     file_system, path = _resolve(uri)
     folder = posixpath.dirname(path)
     file_system.create_dir(folder)
     pending = f"{folder}/.{uuid.uuid4().hex}.pending"
-    with file_system.open_output_stream(pending, compression=None) as stream:
+    with file_system.open_output_stream(pending, compression=None, buffer_size=1 << 16) as stream:
+        yield stream
+    file_system.move(pending, path)
+
+
+def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
+    with new_file(uri) as stream:
         for chunk in chunks:
             stream.write(chunk)
-    file_system.move(pending, path)
 
 
 def _header(file: NativeFile) -> bytes:
