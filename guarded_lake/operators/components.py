@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guarded_lake.operators.joins import lookup
-from guarded_lake.session import materialize
+from guarded_lake.session import materialize, materialize_with_total
 
 EDGES_IN_MEMORY = 1_000_000
 
@@ -24,13 +24,14 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     in MapReduce and Beyond", 2014) turn each component into a star, in a number of passes that grows only with
     the logarithm of its size. Between them, each task shortcuts up to `edges_in_memory` edges at a time.
     """
-    forest = materialize(_oriented(edges.toDF("node", "root")))
+    forest = _oriented(edges.toDF("node", "root"))
     while True:
-        chunks = max(1, math.ceil(forest.count() / edges_in_memory))
+        forest, size = materialize_with_total(forest)
+        chunks = max(1, math.ceil(size / edges_in_memory))
         forest = materialize(_shortcut_in_tasks(forest.coalesce(chunks), edges_in_memory))
         if chunks == 1 or _is_stars(forest):
             return forest
-        forest = materialize(_small_star(materialize(_large_star(forest))))
+        forest = _small_star(materialize(_large_star(forest)))
 
 
 def _oriented(edges: DataFrame) -> DataFrame:

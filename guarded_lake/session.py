@@ -11,7 +11,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,6 +43,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_with_total(rows: DataFrame, weight: Column | None = None) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows or the sum of their `weight`, taken while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.sum(F.lit(1) if weight is None else weight).alias("total")))
+    return stored, written.get.get("total") or 0
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string from column names and their Spark SQL types."""
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
