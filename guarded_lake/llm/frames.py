@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guarded_lake.operators.joins import lookup
+from guarded_lake.session import materialize_with_total
 
 MAX_BROADCAST_ROWS = 500_000
 
 
-def attach(rows: DataFrame, narrow: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join `rows` to a stored table of a few fixed-width columns.
+@dataclass(frozen=True)
+class NarrowTable:
+    """A stored table of a few fixed-width columns, and its number of rows."""
 
-    The table is counted first. If it is small it is broadcast, and the wide rows stay where they are.
-    """
-    if narrow.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(narrow), on, how)
-    return lookup(rows, narrow, on, how)
+    rows: DataFrame
+    count: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> NarrowTable:
+        return cls(*materialize_with_total(rows))
+
+
+def attach(rows: DataFrame, narrow: NarrowTable, on: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to a narrow table. If that is small it is broadcast, and the wide rows stay where they are."""
+    if narrow.count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(narrow.rows), on, how)
+    return lookup(rows, narrow.rows, on, how)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -1,2 +1,5 @@
-"""The exact Jaccard join on word shingles: `shingles` makes the sets, `screen` and `routing` bring the right ones
-together, `divide_skip` searches them within a task, and `join` puts the steps in order."""
+"""The exact Jaccard join on word shingles.
+
+`shingles` makes the sets. `screen` and `contest` rule out those that can't link, `routing` brings the others together
+in shards, and `divide_skip` searches a shard. `join` puts the steps in order.
+"""

@@ -14,18 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.llm.corpus import or_empty, read_documents
-from guarded_lake.llm.frames import attach, one_row_per_key
+from guarded_lake.llm.frames import NarrowTable, attach, one_row_per_key
+from guarded_lake.llm.jaccard.contest import contested_sets
 from guarded_lake.llm.jaccard.divide_skip import search_shards
 from guarded_lake.llm.jaccard.routing import Router
 from guarded_lake.llm.jaccard.screen import profile
 from guarded_lake.llm.jaccard.shingles import Similarity, shingled
 from guarded_lake.operators.components import connected_components
 from guarded_lake.operators.joins import lookup
-from guarded_lake.session import materialize
+from guarded_lake.session import materialize, materialize_with_total
 
 NEAR_COPIES = Similarity(words=5, percent=75)
 SHARD_SHINGLES = 1 << 18
 
+_SHARDS_OF_A_CROWD = 8
+
 NEAR_COPY_CLASSES_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
@@ -58,9 +61,10 @@ def similar_pairs(
     The links have `doc_id` < `other_id`, `overlap` and `union_size`. Each set appears there under the smallest id
     that has it, the `representative` that the second frame gives for every `doc_id` beside its `n_shingles`.
     """
-    members, sets = _distinct_sets(docs, similarity)
+    members, sets, total_shingles = _distinct_sets(docs, similarity)
     router = Router(similarity, shard_shingles)
-    links = search_shards(router.by_prefixes(router.contested(sets)), similarity, every_link=True)
+    housed, _ = router.housed(materialize(contested_sets(sets, total_shingles, similarity)))
+    links = search_shards(router.by_prefixes(housed), similarity, every_link=True)
     ends = ["least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id"]
     return links.selectExpr(*ends, "overlap", "union_size").distinct(), members
 
@@ -73,19 +77,20 @@ def similarity_classes(
     A group of near copies has quadratically many links but needs few of them to hang together. So likely neighbours
     are searched first, and the exhaustive search then looks only for links between different components.
     """
-    members, sets = _distinct_sets(docs, similarity)
+    members, sets, total_shingles = _distinct_sets(docs, similarity)
     router = Router(similarity, shard_shingles)
 
     def links(placed: DataFrame) -> DataFrame:
         return search_shards(placed, similarity, every_link=False).select("doc_id", "other_id")
 
     forest = connected_components(links(router.by_min_hashes(sets)))
-    contested = router.contested(_relabel(sets, forest))
-    if router.is_crowded(contested):
+    contested = materialize(contested_sets(_relabel(sets, forest), total_shingles, similarity))
+    housed, most_shards = router.housed(contested)
+    if most_shards >= _SHARDS_OF_A_CROWD:
         # Settle in a single shard the outsiders that would otherwise visit every shard of the crowd.
         forest = connected_components(forest.union(links(router.by_min_hashes(contested))))
-        contested = _relabel(contested, forest)
-    forest = connected_components(forest.union(links(router.by_prefixes(contested))))
+        housed = _relabel(housed, forest)
+    forest = connected_components(forest.union(links(router.by_prefixes(housed))))
 
     rooted = lookup(members, forest.toDF("representative", "root"), "representative", "left")
     return rooted.selectExpr("doc_id", "n_shingles", "coalesce(root, representative) AS component_id")
@@ -102,25 +107,22 @@ def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return similarity_classes(read_documents(spark, sf_dir))
 
 
-def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Every document with its representative, and the sets of those representatives that may have a link."""
-    texts = _one_text_per_id(docs)
-    profiles = profile(texts, similarity)
-    firsts = materialize(profiles.where("may_link").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    members = lookup(profiles, firsts.withColumnRenamed("doc_id", "first_id"), "digest", "left").selectExpr(
+def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, int]:
+    """Every document with its representative, the sets of the representatives that may link, and their total size."""
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
+    has_repeats, text_bytes = texts.selectExpr("count(*) > count(DISTINCT doc_id)", "sum(octet_length(text))").first()
+    if has_repeats:
+        texts = texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    profiles = profile(texts, text_bytes or 0, similarity)
+    firsts = NarrowTable.store(profiles.where("may_link").groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    members = lookup(profiles, firsts.rows.withColumnRenamed("doc_id", "first_id"), "digest", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(first_id, doc_id) AS representative"
     )
-    sets = materialize(shingled(attach(texts, firsts.select("doc_id"), "doc_id"), similarity.words))
-    return members, sets.withColumn("component", F.col("doc_id"))
-
-
-def _one_text_per_id(docs: DataFrame) -> DataFrame:
-    """The ids are checked on their own, so that no text moves where they are unique."""
-    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
-    (unique,) = texts.selectExpr("count(*) = count(DISTINCT doc_id)").first()
-    return texts if unique else texts.groupBy("doc_id").agg(F.max("text").alias("text"))
+    chosen = attach(texts, firsts, "doc_id", "left_semi")
+    sets, total_shingles = materialize_with_total(shingled(chosen, similarity.words), F.col("size"))
+    return members, sets.withColumn("component", F.col("doc_id")), total_shingles
 
 
 def _relabel(sets: DataFrame, forest: DataFrame) -> DataFrame:
-    rooted = attach(sets, forest.toDF("doc_id", "root"), "doc_id", "left")
+    rooted = attach(sets, NarrowTable(forest.toDF("doc_id", "root"), forest.count()), "doc_id", "left")
     return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")

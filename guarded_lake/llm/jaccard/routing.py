@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guarded_lake.llm.frames import attach
+from guarded_lake.llm.frames import NarrowTable, attach
 from guarded_lake.llm.jaccard.shingles import Similarity
 from guarded_lake.operators.joins import lookup
 from guarded_lake.session import materialize
@@ -29,52 +29,36 @@ class Router:
 
         A large group is dealt over many shards, differently for the two shingles, so its shards overlap.
         """
-        anchored = sets.withColumn("anchor", F.explode(F.slice(F.sort_array("shingles"), 1, 2)))
-        return _deal(anchored, self._crowds(anchored)).withColumns({"asks": F.lit(True), "resides": F.lit(True)})
-
-    def contested(self, sets: DataFrame) -> DataFrame:
-        """The sets that may link with another component, cut down to the shingles found there, rarest first."""
-        postings = sets.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
-        frequencies = materialize(
-            postings.groupBy("shingle")
-            .agg(F.count("*").alias("frequency"), F.expr("min(component) != max(component) AS contested"))
-            .where("contested")
-            .drop("contested")
-        )
-        return materialize(
-            attach(postings, frequencies, "shingle")
-            .groupBy("doc_id", "component", "size")
-            .agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle")))["shingle"].alias("shingles"))
-            .where(f"100L * size(shingles) >= {self.similarity.percent} * size")
-        )
-
-    def is_crowded(self, sets: DataFrame) -> bool:
-        """Whether more sets have the same smallest shingle than one shard holds."""
-        return not self._crowds(sets.withColumn("anchor", F.array_min("shingles"))).isEmpty()
-
-    def by_prefixes(self, contested: DataFrame) -> DataFrame:
+        smallest = F.array_min("shingles")
+        anchors = F.array_compact(F.array(smallest, F.array_min(F.array_remove("shingles", smallest))))
+        placed, _ = self._deal(sets.withColumn("anchor", F.explode(anchors)))
+        return placed.withColumns({"asks": F.lit(True), "resides": F.lit(True)})
+
+    def housed(self, contested: DataFrame) -> tuple[DataFrame, int]:
+        """Give each set a `home` shard by its smallest shingle. Also returns the most shards that one shingle fills."""
+        placed, crowds = self._deal(contested.withColumn("anchor", F.array_min("shingles")))
+        most_parts = crowds.rows.agg(F.max("parts")).first()[0] if crowds.count else 1
+        return placed.withColumnRenamed("shard", "home"), most_parts
+
+    def by_prefixes(self, housed: DataFrame) -> DataFrame:
         """Place the sets so that any two that link across components meet.
 
-        Each set resides in one shard. It visits those shards where a larger component has one of its rarest
+        Each set resides in its home. It visits those homes where a larger component has one of its rarest
         shingles, so the members of a huge group stay put and the few outsiders come to them.
         """
-        anchored = contested.withColumn("anchor", F.array_min("shingles"))
-        housed = _deal(anchored, self._crowds(anchored)).withColumnRenamed("shard", "home")
         visits = materialize(self._visits(housed).withColumnRenamed("home", "anchor"))
 
         # A home with too many visitors receives them in parts, and its residents attend each.
-        crowds = self._crowds(visits)
-        hosts = lookup(housed.selectExpr("doc_id", "home AS anchor"), visits.select("anchor").distinct(), "anchor")
-        attending = attach(hosts, crowds, "anchor", "left").withColumn(
-            "part", F.expr("explode(sequence(0L, coalesce(parts, 1) - 1))")
-        )
+        visitors, _ = self._deal(visits.withColumn("home", F.col("anchor")))
+        residents = housed.select("doc_id", "home").join(visitors.select("home", "shard").distinct(), "home")
         roles = (
-            attending.selectExpr("xxhash64(anchor, part) AS shard", "doc_id", "false AS visits")
-            .union(_deal(visits, crowds).selectExpr("shard", "doc_id", "true"))
-            .groupBy("shard", "doc_id")
+            residents.selectExpr("shard", "doc_id", "false AS visits")
+            .union(visitors.selectExpr("shard", "doc_id", "true"))
+            .repartition("doc_id")
+            .groupBy("doc_id", "shard")
             .agg(F.expr("bool_or(visits) AS asks"), F.expr("bool_or(NOT visits) AS resides"))
         )
-        return lookup(roles, contested, "doc_id")
+        return roles.join(housed, "doc_id")
 
     def _visits(self, housed: DataFrame) -> DataFrame:
         """`doc_id`, `size` and each `home` that holds a possible partner, by the prefix and position filters.
@@ -83,7 +67,7 @@ class Router:
         keeps it within a short prefix, and its position there bounds the size of a partner.
         """
         percent = self.similarity.percent
-        members = materialize(housed.groupBy("component").agg(F.count("*").alias("members")))
+        members = NarrowTable.store(housed.groupBy("component").agg(F.count("*").alias("members")))
         prefix = f"slice(shingles, 1, int(size(shingles) - ({percent} * size + 99) div 100 + 1))"
         prefixes = materialize(
             attach(housed, members, "component")
@@ -93,25 +77,21 @@ class Router:
                 "doc_id",
                 "home",
                 "size",
-                "struct(members, component) AS rank",
+                "CAST(members AS decimal(16)) * 100000000000000000000 + component AS rank",
                 f"(contested - position) * {100 + percent} div {percent} - size AS reach",
             )
         )
         extremes = [F.max("rank").alias("top_rank"), F.min("size").alias("min_size"), F.max("reach").alias("max_reach")]
         promising = "rank < top_rank AND reach >= min_size AND size <= max_reach"
-        anywhere = lookup(prefixes, prefixes.groupBy("shingle").agg(*extremes), "shingle").where(promising)
-        askers = anywhere.select("shingle", "doc_id", "size", "rank", "reach")
         directory = prefixes.groupBy("shingle", "home").agg(*extremes)
+        anywhere = directory.toDF("shingle", "home", "rank", "size", "reach").groupBy("shingle").agg(*extremes)
+        askers = lookup(prefixes.drop("home"), anywhere, "shingle").where(promising).drop(*anywhere.columns[1:])
         return lookup(askers, directory, "shingle").where(promising).select("doc_id", "size", "home").distinct()
 
-    def _crowds(self, anchored: DataFrame) -> DataFrame:
-        """Each `anchor` that has too much for one shard, with the number of `parts` that it needs."""
+    def _deal(self, anchored: DataFrame) -> tuple[DataFrame, NarrowTable]:
+        """Replace `anchor` by `shard`. Also returns the anchors that need several shards, with their `parts`."""
         parts = F.ceil(F.sum(F.col("size") + _DOCUMENT_LOAD) / self.shard_shingles)
         counted = anchored.groupBy("anchor").agg(F.least(parts, F.count("*")).alias("parts"))
-        return materialize(counted.where("parts > 1"))
-
-
-def _deal(anchored: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Replace `anchor` by `shard`."""
-    shard = F.expr("xxhash64(anchor, pmod(xxhash64(doc_id, anchor), coalesce(parts, 1)))")
-    return attach(anchored, crowds, "anchor", "left").withColumn("shard", shard).drop("anchor", "parts")
+        crowds = NarrowTable.store(counted.where("parts > 1"))
+        shard = F.expr("xxhash64(anchor, pmod(xxhash64(doc_id, anchor), coalesce(parts, 1)))")
+        return attach(anchored, crowds, "anchor", "left").withColumn("shard", shard).drop("anchor", "parts"), crowds

@@ -11,14 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from guarded_lake.llm.batches import starts_of_runs
+from guarded_lake.llm.jaccard.parcels import pack, unpack_marks, unpack_numbers
 from guarded_lake.llm.jaccard.shingles import Similarity, scramble, shingled_runs
 from guarded_lake.session import materialize
 
@@ -32,18 +31,16 @@ _PARCEL = pa.schema({"bucket": pa.int64(), "marks": pa.binary(), "owners": pa.bi
 _MESSAGE = pa.unify_schemas([_PARCEL, _TALLY])
 
 
-def profile(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def profile(docs: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
     """`doc_id`, the `size` and 128-bit `digest` of its set, and whether it `may_link` with another document."""
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(_MIN_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in shingled_runs(batches, similarity.words):
             yield from _messages(ids, sets, buckets)
 
-    tallies = docs.mapInArrow(announce, from_arrow_schema(_MESSAGE)).groupBy("bucket").applyInArrow(
-        _settle, from_arrow_schema(_TALLY)
-    )
+    messages = docs.mapInArrow(announce, from_arrow_schema(_MESSAGE))
+    tallies = messages.groupBy("bucket").applyInArrow(_settle, from_arrow_schema(_TALLY))
     described = [F.max(name).alias(name) for name in ("size", "digest_high", "digest_low")]
     return materialize(
         tallies.groupBy("doc_id")
@@ -73,20 +70,9 @@ def _messages(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator
         digest_low=digests[1::2],
         private=np.bincount(rows[once], minlength=len(ids)),
     )
-    yield _parcels(shingles[once], ids[rows[once]], buckets)
-    yield _parcels(np.unique(shingles[~once]), None, buckets)
-
-
-def _parcels(shingles: np.ndarray, owners: np.ndarray | None, buckets: int) -> pa.RecordBatch:
-    bucket = (shingles >> np.uint64(32)).astype(np.int64) % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    starts = starts_of_runs(bucket[order])
-    parts = np.split(order, starts)[1:]
-    columns = {"marks": [shingles[part].astype(np.uint32).tobytes() for part in parts]}
-    if owners is not None:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        columns["owners"] = [pack(np.diff(owners[part], prepend=0).tobytes()) for part in parts]
-    return _message(bucket=bucket[order[starts]], **columns)
+    repeated = np.sort(shingles[~once])
+    yield _message(**pack(shingles[once], buckets, owners=ids[rows[once]]))
+    yield _message(**pack(repeated[starts_of_runs(repeated)], buckets))
 
 
 def _message(**columns: np.ndarray | list) -> pa.RecordBatch:
@@ -96,14 +82,11 @@ def _message(**columns: np.ndarray | list) -> pa.RecordBatch:
 
 def _settle(bucket: pa.Table) -> pa.Table:
     """Pass a bucket's tallies on, and take back the shingles that different tasks each believed to be private."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    parcels = bucket.filter(pc.field("marks").is_valid())
-    owned, repeated = parcels.filter(pc.field("owners").is_valid()), parcels.filter(pc.field("owners").is_null())
-    marks = np.frombuffer(b"".join(owned["marks"].to_pylist() + repeated["marks"].to_pylist()), np.uint32)
-    steps = [np.frombuffer(unpack(packed), np.int64) for packed in owned["owners"].to_pylist()]
-    owners = np.concatenate([np.empty(0, np.int64), *map(np.cumsum, steps)])
+    parcels = bucket.filter(bucket["marks"].is_valid())
+    owned, repeated = parcels.filter(parcels["owners"].is_valid()), parcels.filter(parcels["owners"].is_null())
+    marks, owners = np.concatenate([unpack_marks(owned), unpack_marks(repeated)]), unpack_numbers(owned, "owners")
     ids, lost = np.unique(owners[~_occurs_once(marks)[: len(owners)]], return_counts=True)
-    tallies = bucket.filter(pc.field("marks").is_null()).select(_TALLY.names)
+    tallies = bucket.filter(bucket["marks"].is_null()).select(_TALLY.names)
     return pa.concat_tables([tallies, pa.table({"doc_id": ids, "private": -lost})], promote_options="default")
 
 

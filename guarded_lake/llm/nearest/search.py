@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from guarded_lake.llm.frames import attach
+from guarded_lake.llm.batches import boundaries
+from guarded_lake.llm.frames import NarrowTable, attach
 from guarded_lake.llm.nearest.index import VectorIndex, build_index, usable_vectors
 from guarded_lake.llm.nearest.scan import SIGNIFICANCE, ShardScan
 from guarded_lake.operators.joins import lookup
@@ -38,8 +40,12 @@ def nearest(
     quantizer = index.quantizer
     block_rows = max(1, block_values // quantizer.dimensions)
     rows = index.rows.withColumn("list", F.col("lists")[0])
-    places, total = _list_places(rows)
-    probes = len(quantizer.centroids) if total <= _EXHAUSTIVE_UP_TO_K * k else index.probes_for(k, recall)
+    lengths = np.zeros(len(quantizer.centroids), int)
+    for number, length in rows.groupBy("list").count().collect():
+        lengths[number] = length
+    probes = _probes(index, lengths, k, recall)
+    layout = zip(range(len(lengths)), boundaries(lengths).tolist(), lengths.tolist())
+    places = literal_frame(rows.sparkSession, layout, "list int, start bigint, length bigint").where("length > 0")
 
     # Lists are laid end to end and cut into shards, so small lists share a shard and a huge one spans many.
     own_shard = F.expr(f"(start + pmod(xxhash64(vec_id), length)) div {block_rows}")
@@ -49,7 +55,7 @@ def nearest(
     probed = encoded.select("vec_id", F.explode("lists").alias("list")).join(F.broadcast(places), "list")
     visits = materialize(probed.selectExpr("vec_id", spanned).distinct())
 
-    parts = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
+    parts = NarrowTable.store(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
     asking = lookup(attach(visits, parts, "shard"), encoded, "vec_id").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), "parts")
     )
@@ -74,10 +80,8 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
 
 
-def _list_places(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Each `list` with its `start` and `length`, and the total. The index's sample bounds the number of lists."""
-    places, total = [], 0
-    for number, length in sorted(rows.groupBy("list").count().collect()):
-        places.append((number, total, length))
-        total += length
-    return literal_frame(rows.sparkSession, places, "list int, start bigint, length bigint"), total
+def _probes(index: VectorIndex, lengths: np.ndarray, k: int, recall: float) -> int:
+    """Enough lists for the recall, and so many that even the shortest ones hold `k` other vectors."""
+    if lengths.sum() <= _EXHAUSTIVE_UP_TO_K * k:
+        return len(lengths)
+    return max(index.probes_for(k, recall), int(np.searchsorted(np.cumsum(np.sort(lengths)), k + 1)) + 1)

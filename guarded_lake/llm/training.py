@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from guarded_lake.llm.frames import attach
+from guarded_lake.llm.frames import NarrowTable, attach
 from guarded_lake.session import materialize
 
 # Up to this rank, Spark cuts a window's rows in each task before it shuffles them.
@@ -27,13 +27,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
     lanes = math.ceil(max_docs / _PUSHED_DOWN_RANKS)
     in_lane = Window.partitionBy("label", F.pmod("draw", F.lit(lanes))).orderBy("draw")
     known = labels.select("doc_id", "label").dropna().distinct().withColumn("draw", F.xxhash64("doc_id", "label"))
-    drawn = materialize(known.withColumn("rank", F.row_number().over(in_lane)).where(F.col("rank") <= max_docs // lanes))
+    drawn = known.withColumn("rank", F.row_number().over(in_lane)).where(F.col("rank") <= max_docs // lanes)
 
-    found = attach(docs.select("doc_id", "text"), drawn, "doc_id").where("text != ''")
+    found = attach(docs.select("doc_id", "text"), NarrowTable.store(drawn), "doc_id").where("text != ''")
     texts = materialize(found.groupBy("label", "draw").agg(F.max("text").alias("text")))
     size = F.octet_length("text")
     before = texts.select("draw", (F.sum(size).over(Window.partitionBy("label").orderBy("draw")) - size).alias("bytes"))
-    return attach(texts, materialize(before.where(F.col("bytes") < max_bytes)), "draw", "left_semi")
+    return attach(texts, NarrowTable.store(before.where(F.col("bytes") < max_bytes)), "draw", "left_semi")
 
 
 @dataclass(frozen=True)
@@ -45,15 +45,14 @@ class Calibration:
 
     @classmethod
     def fit(cls, scores: np.ndarray, is_positive: np.ndarray, weights: np.ndarray) -> Calibration:
-        """Fit to weighted examples. Softened targets and a weak pull to the default curve keep it finite."""
-        positives, negatives = weights[is_positive].sum(), weights[~is_positive].sum()
-        targets = np.where(is_positive, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+        """Fit to weighted examples. A weak pull to the default curve keeps it finite if they are separable."""
+        targets = is_positive.astype(float)
         inputs = np.column_stack([scores, np.ones(len(scores))])
         default = np.array([cls.slope, cls.intercept])
 
         def loss(line: np.ndarray) -> float:
-            odds = inputs @ line
-            return weights @ (np.logaddexp(0, odds) - targets * odds) + _PRIOR_STRENGTH * np.sum((line - default) ** 2) / 2
+            odds, pull = inputs @ line, _PRIOR_STRENGTH * np.sum((line - default) ** 2) / 2
+            return weights @ (np.logaddexp(0, odds) - targets * odds) + pull
 
         line = default
         for _ in range(_NEWTON_STEPS):

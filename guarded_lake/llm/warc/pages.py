@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.llm.batches import text_slices
 from guarded_lake.llm.corpus import or_empty, read_pages
-from guarded_lake.llm.frames import attach
+from guarded_lake.llm.frames import NarrowTable, attach
 from guarded_lake.llm.warc.normalise import normalise_archives, read_index, read_records
 from guarded_lake.llm.warc.records import GZIP_WINDOW, DamagedArchive, record_bytes
 from guarded_lake.operators.joins import lookup
@@ -46,7 +46,7 @@ def write_pages(
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = or_empty("html").cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("sha256"))
-    repeated = materialize(
+    repeated = NarrowTable.store(
         hashed.where(F.length("payload") >= revisit_from_bytes)
         .groupBy("sha256")
         .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
