@@ -104,6 +104,8 @@ def build_index(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int =
     draw = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(max(count, 1)))
     drawn = usable.where(draw < sample_rows).orderBy(draw, "vec_id").limit(sample_rows).toArrow()
     sample = as_matrix(drawn["vector"].combine_chunks(), dimensions)
+    # Copies of one vector would claim many centroids, and leave all of their lists but one empty.
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
 
     training = _directions(sample[0::2])[0]
     lists = max(1, min(math.isqrt(count), len(training) // _MIN_SAMPLE_PER_LIST))

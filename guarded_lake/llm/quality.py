@@ -1,8 +1,8 @@
 """A quality classifier by compression.
 
 One zstandard dictionary is built from good text and one from bad. A text's advantage is how many bytes less it takes
-with the good dictionary, per byte of its own. A logistic curve, fitted to labelled texts that neither dictionary has
-seen, turns the advantage into the probability that the text is good.
+with the good dictionary, per byte of its own. A logistic curve turns the advantage into the probability that the
+text is good. It is fitted by cross-validation, so no labelled text is judged by a dictionary that has seen it.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _LEVEL = 3
 _PIECE_BYTES = 1024
 # Every text counts as if it also had this many bytes of average text, since a few bytes prove little.
 _PRIOR_BYTES = 256
-_CALIBRATION_ONE_IN = 4
+_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -67,23 +67,23 @@ def fit_quality(
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "quality = 1 AS label")
     sample = labelled_sample(docs, known, sample_docs, sample_bytes).toArrow().sort_by("draw")
     population = dict(known.groupBy("label").agg(F.count_distinct("doc_id")).collect())
-
-    dictionaries, held_back = {}, []
-    for label in (True, False):
-        texts = sample.filter(sample["label"].to_numpy() == label)["text"].cast(pa.large_binary()).to_pylist()
-        unseen = slice(_CALIBRATION_ONE_IN - 1, None, _CALIBRATION_ONE_IN)
-        held_back += [(text, label, population[label] / len(texts)) for text in texts[unseen]]
-        del texts[unseen]
-        dictionaries[label] = _dictionary(texts)
-    good, bad = dictionaries[True], dictionaries[False]
-    if not held_back:
-        return QualityModel(good, bad, 0.0, Calibration())
-
-    texts, is_good, weights = zip(*held_back)
-    weights = np.array(weights) / np.mean(weights)
-    saved, sizes = _bytes_saved(good, bad)(texts), np.array([len(text) for text in texts])
+    if not sample.num_rows:
+        return QualityModel(b"", b"", 0.0, Calibration())
+    texts, is_good = sample["text"].cast(pa.large_binary()).to_numpy(), sample["label"].to_numpy()
+    weights, fold = np.zeros(len(texts)), np.zeros(len(texts), int)
+    for label in np.unique(is_good):
+        (own,) = np.nonzero(is_good == label)
+        weights[own], fold[own] = population[label] / len(own), np.arange(len(own)) % _FOLDS
+
+    def dictionaries(seen: np.ndarray) -> tuple[bytes, bytes]:
+        return _dictionary(texts[seen & is_good]), _dictionary(texts[seen & ~is_good])
+
+    saved, sizes = np.zeros(len(texts)), np.array([len(text) for text in texts])
+    for number in range(_FOLDS):
+        saved[fold == number] = _bytes_saved(*dictionaries(fold != number))(texts[fold == number])
     usual = float(weights @ saved / (weights @ sizes))
-    return QualityModel(good, bad, usual, Calibration.fit(_advantage(saved, sizes, usual), np.array(is_good), weights))
+    calibration = Calibration.fit(_advantage(saved, sizes, usual), is_good, weights / weights.mean())
+    return QualityModel(*dictionaries(np.ones(len(texts), bool)), usual, calibration)
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, accept_from: float = ACCEPT_FROM) -> DataFrame:
