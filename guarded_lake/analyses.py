@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -10,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from guarded_lake.errors import ConfigError
+from guarded_lake.errors import AccessDenied, ConfigError
 from guarded_lake.lake import Lake
 from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.clinical import chart, conditions, costs, measurements, stays, treatments
@@ -22,6 +23,7 @@ from guarded_lake.plans.marts import reconciliation, trends
 from guarded_lake.plans.models import cost, forecast, readmission, segments
 from guarded_lake.plans.privacy import anonymity, noise, small_cells
 from guarded_lake.plans.quality import consistency, drift, missing_encounters, profile, senders, vocabulary
+from guarded_lake.policy import PrivacyLimits
 from guarded_lake.records import Records
 
 
@@ -30,7 +32,7 @@ class Analysis:
     """A computation, and the least revealing form of the lake's records that it can work with.
 
     Attributes:
-        source: by default the curated zone as it reads without a key, in which patients are tokens.
+        source: by default the curated zone as it reads without decrypting, in which patients are tokens.
         shows_phi: the result names patients or shows sensitive values, so the role must be allowed those.
     """
 
@@ -62,10 +64,26 @@ class Analysis:
         return parsed
 
     def run(self, gate: AccessGate, role: str, **options: Any) -> DataFrame:
-        """The result, after one audit entry per table. Raises `AccessDenied` if the role may not read one."""
+        """The result, after one audit entry per table. Raises `AccessDenied` if the role may not read one.
+
+        No role can set an option beyond the gate's privacy limits.
+        """
+        _require_within(gate.privacy, self.options | options)
         return self.compute(gate.guarded(role, self.source(gate.lake), self.shows_phi), **options)
 
 
+def _require_within(limits: PrivacyLimits, options: Mapping[str, Any]) -> None:
+    allowed = {
+        "threshold": (limits.smallest_count, math.inf),
+        "min_patients": (limits.smallest_count, math.inf),
+        "min_size": (limits.smallest_group, math.inf),
+        "epsilon": (math.ulp(0), limits.largest_epsilon),
+    }
+    for name, (least, most) in allowed.items():
+        if name in options and not least <= options[name] <= most:
+            raise AccessDenied(f"{name}={options[name]} is beyond the lake's privacy limits")
+
+
 def _parse_like(default: Any, text: str) -> Any:
     if isinstance(default, tuple):
         return tuple(_parse_like(default[0], part) for part in text.split(","))
@@ -118,6 +136,7 @@ ANALYSES: Mapping[str, Analysis] = {
     "key-conflicts": Analysis(senders.key_conflicts, landed_records),
     "reject-recovery": Analysis(senders.reject_recovery, landed_records),
     "suggested-encounters": Analysis(missing_encounters.suggested_encounters, landed_records),
+    "rows-without-encounter": Analysis(missing_encounters.rows_without_encounter, landed_records, shows_phi=True),
     "content-digests": Analysis(integrity.content_digests, landed_records),
     "mart-reconciliation": Analysis(reconciliation.reconcile_marts, landed_records),
 }

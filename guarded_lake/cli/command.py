@@ -55,7 +55,12 @@ def written(rows: DataFrame, path: str) -> dict:
     return {"written_to": path, "columns": rows.columns}
 
 
+def known_values(gate: AccessGate, args: Namespace) -> DataFrame | None:
+    return gate.lake.spark.read.text(args.known).toDF("known_text") if args.known else None
+
+
 ROLE = argument("role", help="the role on whose behalf the command runs")
 TABLE = argument("table")
 DATE = argument("--date", default=today(), help="the run date (today in UTC)")
+KNOWN = argument("--known", help="a text file with one plaintext value per line that no stored cell may contain")
 OUT = argument("--out", required=True, help="a new folder for the result, as Parquet")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 
-from guarded_lake.cli.command import DATE, Result, argument, command
+from guarded_lake.cli.command import DATE, KNOWN, Result, argument, command, known_values
 from guarded_lake.errors import LakeError
 from guarded_lake.operators.shaping import run_dates_in
 from guarded_lake.plans.access.gate import AccessGate
@@ -15,17 +15,17 @@ from guarded_lake.plans.intake.reading import read_landed
 from guarded_lake.plans.marts.summaries import build_marts
 from guarded_lake.plans.runs.daily import run_lake
 from guarded_lake.plans.runs.updates import update_merged_tables
-from guarded_lake.sources.manifests import landed_bundles, landed_run_dates, listed_files
+from guarded_lake.sources.manifests import landed_run_dates, listed_files
 from guarded_lake.streaming.jobs import STREAM_JOBS
 
 SOURCE = argument("--source", required=True, help="the folder with one CSV file, or folder of parts, per table")
 SITE = argument("--site", type=int, default=0, help="the number of the sending site")
 
 
-@command(SOURCE, DATE, SITE)
+@command(SOURCE, DATE, SITE, KNOWN)
 def run(gate: AccessGate, args: Namespace) -> Result:
     """Land a bundle, curate it, check it for plaintext and build the marts."""
-    return run_lake(gate.lake, args.source, args.date, args.site)
+    return run_lake(gate.lake, args.source, args.date, args.site, known_values(gate, args))
 
 
 @command(SOURCE, DATE, SITE)
@@ -42,7 +42,7 @@ def curate(gate: AccessGate, args: Namespace) -> Result:
 
 @command(DATE, argument("--as-of", action="store_true", help="leave out deliveries after the run date"))
 def marts(gate: AccessGate, args: Namespace) -> Result:
-    """Build the marts from the curated zone. This takes no key."""
+    """Build the marts from the curated zone. This takes only the token key."""
     return build_marts(gate.lake, args.date, args.as_of)
 
 
@@ -50,7 +50,7 @@ def marts(gate: AccessGate, args: Namespace) -> Result:
 def backfill(gate: AccessGate, args: Namespace) -> Result:
     """Curate every landed run date that this backfill hasn't finished yet."""
     backlog, raw = Backfill(gate.lake, args.name), gate.lake.raw
-    run_dates = run_dates_in(listed_files(raw, landed_bundles(raw, backlog.pending(landed_run_dates(raw)))))
+    run_dates = run_dates_in(listed_files(raw, backlog.pending(landed_run_dates(raw))))
     return {"curated": backlog.run(read_landed(gate.lake, *run_dates), run_dates)}
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from pathlib import Path
@@ -13,17 +14,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from guarded_lake.cli import loading, reading, upkeep
-from guarded_lake.cli.command import Result
+from guarded_lake.cli.command import Result, written
 from guarded_lake.config import LakeConfig
 from guarded_lake.errors import CheckFailed, LakeError
 from guarded_lake.keys import Keyring
 from guarded_lake.lake import Lake
 from guarded_lake.plans.access.gate import AccessGate, Answer
+from guarded_lake.plans.runs.metrics import SAMPLING_SETTINGS
 from guarded_lake.policy import today
 
 ROOT_VARIABLE = "GUARDED_LAKE_ROOT"
 KEY_FILE_VARIABLE = "GUARDED_LAKE_KEYS"
-# Reports are short unless a check fails all over the lake. The document then says how many rows it leaves out.
+# Reports are short unless a check fails all over the lake. A longer one is stored whole, and printed in part.
 MAX_PRINTED_ROWS = 10_000
 
 
@@ -34,10 +36,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         result = _write_new_keys(args) if args.command == "new-keys" else args.action(_open_lake(args), args)
     except (LakeError, OSError, AnalysisException) as failure:
         if isinstance(failure, CheckFailed):
-            _print(failure.report)
+            _print(_stored_report(failure.report, args))
         print(f"error: {failure}", file=sys.stderr)
         return 1
-    _print(result)
+    _print(_as_document(result, args))
     return int(isinstance(result, Answer) and not result.allowed)
 
 
@@ -45,7 +47,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="guarded_lake", description=__doc__)
     parser.add_argument("--lake", default=os.environ.get(ROOT_VARIABLE), help=f"root path or URI (${ROOT_VARIABLE})")
     parser.add_argument("--keys", default=os.environ.get(KEY_FILE_VARIABLE), help=f"key file (${KEY_FILE_VARIABLE})")
-    parser.add_argument("--policy", help="JSON file with 'tables', 'roles' or 'fernet_tables' to replace the defaults")
+    parser.add_argument("--policy", help="JSON file with 'tables', 'roles', 'privacy' or 'fernet_tables'")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     summary = "Write a key file. With --keys, write a copy of that one which has a new current key."
@@ -66,8 +68,10 @@ def _open_lake(args: Namespace) -> AccessGate:
         raise LakeError("--lake is required")
     config = LakeConfig.from_json(Path(args.policy).read_text("utf-8")) if args.policy else LakeConfig()
     keyring = _read_keys(args)
-    spark = SparkSession.builder.appName(f"guarded-lake {args.command}").config("spark.ui.enabled", False).getOrCreate()
-    return AccessGate(Lake(spark, args.lake, keyring, config.tables, config.fernet_tables), config.roles)
+    settings = {"spark.ui.enabled": "false", **SAMPLING_SETTINGS}
+    builder = SparkSession.builder.appName(f"guarded-lake {args.command}").config(map=settings)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    return AccessGate(Lake(spark, args.lake, keyring, config.tables, config.fernet_tables), config.roles, config.privacy)
 
 
 def _read_keys(args: Namespace) -> Keyring | None:
@@ -81,18 +85,28 @@ def _write_new_keys(args: Namespace) -> dict:
     return {"current_id": keyring.current_id, "key_ids": list(keyring.data_keys)}
 
 
-def _print(result: Result) -> None:
+def _print(document: dict) -> None:
+    print(json.dumps(document, indent=2, default=str))
+
+
+def _as_document(result: Result, args: Namespace) -> dict:
+    """An answer may be sensitive, so it is never stored. It has as many rows as its caller asked for."""
     if isinstance(result, Answer):
-        result = {"allowed": result.allowed, "outcome": result.decision.outcome, **_as_document(result.rows)}
-    elif isinstance(result, DataFrame):
-        result = _as_document(result)
-    print(json.dumps(result, indent=2, default=str))
+        return {"allowed": result.allowed, "outcome": result.decision.outcome, **_as_rows(result.rows)}
+    if not isinstance(result, DataFrame):
+        return result
+    document = _as_rows(result.limit(MAX_PRINTED_ROWS + 1))
+    return document if len(document["rows"]) <= MAX_PRINTED_ROWS else _stored_report(result, args)
+
+
+def _stored_report(report: DataFrame, args: Namespace) -> dict:
+    """Store the whole report in the lake, and describe it with its first rows."""
+    stored = written(report, f"{args.lake}/reports/{args.command}/{today()}-{uuid.uuid4().hex}")
+    document = _as_rows(report.limit(MAX_PRINTED_ROWS))
+    return {**stored, **document, "rows_not_shown": report.count() - len(document["rows"])}
 
 
-def _as_document(report: DataFrame | None) -> dict:
-    if report is None:
+def _as_rows(rows: DataFrame | None) -> dict:
+    if rows is None:
         return {"columns": [], "rows": []}
-    document = {"columns": report.columns, "rows": report.limit(MAX_PRINTED_ROWS).toArrow().to_pylist()}
-    if len(document["rows"]) == MAX_PRINTED_ROWS:
-        document["rows_not_shown"] = report.count() - MAX_PRINTED_ROWS
-    return document
+    return {"columns": rows.columns, "rows": rows.toArrow().to_pylist()}

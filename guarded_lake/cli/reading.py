@@ -40,6 +40,12 @@ def report(gate: AccessGate, args: Namespace) -> Result:
     return gate.mart(args.role, args.mart, args.limit)
 
 
+@command()
+def reports(gate: AccessGate, args: Namespace) -> Result:
+    """List the marts that the lake holds, each with the tables that a role needs for it."""
+    return {name: mart.sources for name, mart in gate.lake.catalog.marts().items()}
+
+
 @command()
 def analyses(gate: AccessGate, args: Namespace) -> Result:
     """List the analyses, with what each one returns and its options."""
@@ -80,4 +86,4 @@ def decide(gate: AccessGate, args: Namespace) -> Result:
     return written(decided, args.out)
 
 
-COMMANDS = (roles, view, column, report, analyses, analyse, extract, export_fernet, decide)
+COMMANDS = (roles, view, column, report, reports, analyses, analyse, extract, export_fernet, decide)

@@ -4,24 +4,30 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from guarded_lake.cli.command import OUT, Result, argument, command, written
+from guarded_lake.cli.command import KNOWN, OUT, TABLE, Result, argument, command, known_values, written
+from guarded_lake.config import LakeConfig
 from guarded_lake.errors import CheckFailed, LakeError
 from guarded_lake.operators.shaping import of_table, total
 from guarded_lake.plans.access.anomalies import score_caller_days
 from guarded_lake.plans.access.gate import REPORT_ROWS, AccessGate
 from guarded_lake.plans.access.requests import review_grants, role_switches
 from guarded_lake.plans.audit import compaction, hash_tree
-from guarded_lake.plans.audit.reports import latest_entries, policy_violations, sensitive_column_use
+from guarded_lake.plans.audit.reports import lake_products, latest_entries, policy_violations, sensitive_column_use
+from guarded_lake.plans.curation import policy_change
+from guarded_lake.plans.curation.accounting import stored_counts
 from guarded_lake.plans.curation.compaction import compact_table
 from guarded_lake.plans.curation.rejects import quarantine_report
 from guarded_lake.plans.curation.retention import erase_patients, expired_patients, tokens_of
+from guarded_lake.plans.intake.headers import unusable_files
 from guarded_lake.plans.intake.integrity import verify_manifests
 from guarded_lake.plans.leaks.stored_cells import require_no_leaks
 from guarded_lake.plans.protection.key_upkeep import cell_states, rotate_lake
 from guarded_lake.plans.runs.metrics import stage_metrics
+from guarded_lake.policy import TablePolicies
 from guarded_lake.session import materialize, union_all
 from guarded_lake.sources.inputs import grants_from_roles, read_requests
 from guarded_lake.sources.manifests import landed_files
@@ -37,11 +43,16 @@ def verify(gate: AccessGate, args: Namespace) -> Result:
     return _require_none(faults, "landed files don't match their manifests")
 
 
-@command(argument("--known", help="a text file with one known plaintext value per line, for Fernet tables"))
+@command(KNOWN, argument("--date", help="check only this run date"))
 def leak_check(gate: AccessGate, args: Namespace) -> Result:
-    """Fail if a stored sensitive cell is unprotected."""
-    known = gate.lake.spark.read.text(args.known).toDF("known_text") if args.known else None
-    return require_no_leaks(gate.lake, known)
+    """Fail if a sensitive cell is unprotected, or if any cell contains a known value."""
+    return require_no_leaks(gate.lake, known_values(gate, args), run_date=args.date)
+
+
+@command(OUT)
+def bad_files(gate: AccessGate, args: Namespace) -> Result:
+    """List the landed files of which no row could be curated, and why."""
+    return written(unusable_files(gate.lake).read(), args.out)
 
 
 @command(OUT)
@@ -69,6 +80,13 @@ def rotate(gate: AccessGate, args: Namespace) -> Result:
     return rotate_lake(gate.lake)
 
 
+@command(TABLE, argument("--to", required=True, help="the policy file that is to hold from now on"))
+def change_policy(gate: AccessGate, args: Namespace) -> Result:
+    """Bring a table's stored rows from the current policy under a new one."""
+    new = TablePolicies(LakeConfig.from_json(Path(args.to).read_text("utf-8")).tables)[args.table]
+    return stored_counts(policy_change.change_policy(gate.lake, new), [args.table])
+
+
 @command(
     argument("--died-before", type=date.fromisoformat, help="erase the patients who died before this day"),
     argument("--ids", help="erase the patients in this text file, one id per line"),
@@ -99,14 +117,14 @@ def audit_log(gate: AccessGate, args: Namespace) -> Result:
 
 @command()
 def compact_log(gate: AccessGate, args: Namespace) -> Result:
-    """Copy the audit log into a few files per day."""
-    return compaction.compact_log(gate.lake, materialize(gate.lake.audit_log.lines()))
+    """Copy the audit log into a few files per day, from which it is then read."""
+    return compaction.compact_own_log(gate.lake)
 
 
 @command()
 def seal_log(gate: AccessGate, args: Namespace) -> Result:
     """Fail if the audit log changed since it was last sealed. Otherwise seal it again and show the root digest."""
-    lines = materialize(gate.lake.audit_log.lines())
+    lines = materialize(gate.lake.audit_log.appended_lines())
     _require_none(hash_tree.broken_seals(gate.lake, lines), "runs of audit lines don't match their seal")
     return hash_tree.seal_log(gate.lake, lines).orderBy("tree_level", ascending=False).limit(1)
 
@@ -116,7 +134,8 @@ def review_log(gate: AccessGate, args: Namespace) -> Result:
     """List logged access that today's roles forbid, or the daily use of sensitive columns."""
     lake, lines = gate.lake, gate.lake.audit_log.lines()
     if args.review == "violations":
-        return written(policy_violations(lines, grants_from_roles(lake.spark, gate.roles), lake.policies), args.out)
+        grants = grants_from_roles(lake.spark, gate.roles)
+        return written(policy_violations(lines, grants, lake.policies, lake_products(lake)), args.out)
     return written(sensitive_column_use(lines, lake.policies), args.out)
 
 
@@ -142,10 +161,12 @@ def _require_none(faults: DataFrame, problem: str) -> DataFrame:
 COMMANDS = (
     verify,
     leak_check,
+    bad_files,
     rejects,
     metrics,
     key_states,
     rotate,
+    change_policy,
     purge,
     compact,
     audit_log,

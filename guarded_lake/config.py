@@ -8,12 +8,12 @@ from dataclasses import dataclass, field, fields, replace
 from typing import Any
 
 from guarded_lake.errors import ConfigError
-from guarded_lake.policy import DEFAULT_ROLES, HEALTH_TABLES, RolePolicy, TablePolicy
+from guarded_lake.policy import DEFAULT_ROLES, HEALTH_TABLES, PrivacyLimits, RolePolicy, TablePolicy
 
 Settings = Mapping[str, Any]
 
 _LISTS = ("columns", "required", "key", "sensitive", "allowed_tables")
-_FLAGS = ("can_view_phi", "keep_unknown_fields")
+_FLAGS = ("can_view_phi", "seal_undeclared")
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class LakeConfig:
     tables: Mapping[str, TablePolicy] = field(default_factory=lambda: HEALTH_TABLES)
     roles: Mapping[str, RolePolicy] = field(default_factory=lambda: DEFAULT_ROLES)
     fernet_tables: Mapping[str, str] = field(default_factory=dict)
+    privacy: PrivacyLimits = PrivacyLimits()
 
     @classmethod
     def from_json(cls, text: str) -> LakeConfig:
@@ -30,12 +31,12 @@ class LakeConfig:
             document = json.loads(text)
         except ValueError as error:
             raise ConfigError(f"the policy file is not JSON: {error}") from error
-        readers = {"tables": table_policies, "roles": role_policies, "fernet_tables": dict}
+        readers = {"tables": table_policies, "roles": role_policies, "fernet_tables": dict, "privacy": privacy_limits}
         return cls(**{name: readers[name](section) for name, section in _checked("policy", document, readers).items()})
 
 
 def table_policies(config: Mapping[str, Settings]) -> dict[str, TablePolicy]:
-    """Table policies by name. The settings are `TablePolicy`'s attributes and `keep_unknown_fields`.
+    """Table policies by name. The settings are `TablePolicy`'s attributes.
 
     A health-record table starts from its standard rules, so it needs only the settings that differ.
     """
@@ -48,16 +49,24 @@ def role_policies(config: Mapping[str, Settings]) -> dict[str, RolePolicy]:
     return {name: RolePolicy(**_checked(name, settings, known)) for name, settings in config.items()}
 
 
+def privacy_limits(settings: Settings) -> PrivacyLimits:
+    limits = _checked("privacy", settings, [setting.name for setting in fields(PrivacyLimits)])
+    if not all(isinstance(limit, int | float) and limit > 0 for limit in limits.values()):
+        raise ConfigError("privacy: every limit must be a positive number")
+    return PrivacyLimits(**limits)
+
+
 def _table_policy(name: str, settings: Settings) -> TablePolicy:
-    settings = _checked(name, settings, [*(setting.name for setting in fields(TablePolicy)[1:]), "keep_unknown_fields"])
-    keeps_unknown_fields = settings.pop("keep_unknown_fields", False)
-    settings["aliases"] = {alias.lower(): column for alias, column in settings.get("aliases", {}).items()}
-    policy = replace(HEALTH_TABLES.get(name, TablePolicy(name)), **settings)
+    settings = _checked(name, settings, {setting.name for setting in fields(TablePolicy)} - {"name", "undeclared"})
+    standard = HEALTH_TABLES.get(name, TablePolicy(name))
+    aliases = {alias.lower(): column for alias, column in settings.pop("aliases", {}).items()}
+    policy = replace(standard, **settings)
 
-    named = {*policy.required, *policy.key, policy.subject, policy.birthdate, *policy.aliases.values()} - {None}
+    named = {*policy.required, *policy.key, policy.subject, policy.birthdate, *aliases.values()} - {None}
     if policy.columns and (undeclared := named - set(policy.columns)):
         raise ConfigError(f"{name}: the rules name undeclared columns {sorted(undeclared)}")
-    return policy.keeping_unknown_fields() if keeps_unknown_fields else policy
+    taken = {column.lower() for column in policy.columns}
+    return replace(policy, aliases={alias: to for alias, to in standard.aliases.items() if alias not in taken} | aliases)
 
 
 def _checked(owner: str, settings: Settings, known: Collection[str]) -> dict[str, Any]:

@@ -53,7 +53,7 @@ def encrypt(value: Column, key: Column, context: str) -> Column:
     return F.aes_encrypt(value.cast("string").cast("binary"), key, aad=F.lit(context))
 
 
-def decrypt(cell: Column, key: Column, context: str, strict: bool = False) -> Column:
+def decrypt(cell: Column, key: Column, context: Column | str, strict: bool = False) -> Column:
     """The text in an encrypted cell. An altered cell gives null, or fails the job if `strict`."""
     open_cell = F.aes_decrypt if strict else F.try_aes_decrypt
     return open_cell(cell, key, aad=F.lit(context)).cast("string")

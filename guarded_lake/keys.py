@@ -53,6 +53,10 @@ class Keyring:
         data_keys = {**self.data_keys, key_id: secrets.token_bytes(KEY_BYTES)}
         return replace(self, current_id=key_id, data_keys=data_keys)
 
+    def token_only(self) -> Keyring:
+        """A keyring that links tables but opens no cell, for the jobs that build marts and erase patients."""
+        return Keyring(token_key=self.token_key)
+
     def current_only(self) -> Keyring:
         """This keyring without its retired keys."""
         data_keys = {key_id: key for key_id, key in self.data_keys.items() if key_id == self.current_id}

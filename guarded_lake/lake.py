@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.catalog import Catalog, MartEntry
 from guarded_lake.errors import ConfigError
 from guarded_lake.keys import Keyring
 from guarded_lake.operators.protection import Cipher
@@ -17,7 +18,12 @@ from guarded_lake.records import Records
 from guarded_lake.session import ddl
 from guarded_lake.sources.audit_log import AuditLog
 from guarded_lake.sources.folders import Folder
-from guarded_lake.sources.tables import PartitionedTable
+from guarded_lake.sources.tables import PartitionedTable, SnapshotTable
+
+# In a quarantine, the tokens of all fields of a malformed record, any of which may be the patient.
+FIELD_TOKENS = "_field_tokens"
+# A replayed micro-batch reads the version before its own, and a reader may still be busy with the one before that.
+STREAM_VERSIONS = 3
 
 
 class Lake:
@@ -27,6 +33,7 @@ class Lake:
         quarantine/<table>/run_date=.../   rejected rows as JSON lines, sealed
         curated/<table>/run_date=.../      valid, de-duplicated rows as Parquet, sealed
         marts/<name>/run_date=.../         summaries without patient identity
+        catalog/                           the marts' descriptions, and the columns that senders added
         audit/log/                         one JSON line per access decision
 
     `fernet_tables` maps table names to Parquet that was curated elsewhere, with Fernet tokens in its
@@ -44,7 +51,9 @@ class Lake:
         self.spark = spark
         self.root = Folder(spark, str(root)).qualified()
         self.keyring = keyring or Keyring()
-        self.policies = TablePolicies(policies)
+        self.catalog = Catalog(self.root.child("catalog"))
+        added = self.catalog.added_columns()
+        self.policies = TablePolicies({name: one.with_undeclared(added.get(name, ())) for name, one in policies.items()})
         self.fernet_tables = fernet_tables or {}
         self.cipher = Cipher(spark, self.keyring)
         self.raw = self.root.child("raw")
@@ -56,11 +65,18 @@ class Lake:
             return tables
         raise ConfigError("no table has a sensitive column")
 
+    def add_columns(self, table: str, names: Sequence[str]) -> None:
+        """Have a table store, from now on, those of the delivered columns that its policy doesn't declare."""
+        before = self.policies[table]
+        self.policies[table] = before.with_undeclared(names)
+        self.catalog.add_columns(table, self.policies[table].undeclared[len(before.undeclared) :])
+
     def curated(self, table: str) -> PartitionedTable:
         return PartitionedTable(self.root.child("curated", table), self.policies[table].stored_types)
 
     def quarantine(self, table: str) -> PartitionedTable:
-        types = quarantine_policy(self.policies[table]).stored_types
+        policy = self.policies[table]
+        types = quarantine_policy(policy).stored_types | ({FIELD_TOKENS: "array<binary>"} if policy.subject else {})
         return PartitionedTable(self.root.child("quarantine", table), types, file_format="json")
 
     def unopened_cells(self, table: str) -> PartitionedTable:
@@ -73,12 +89,29 @@ class Lake:
     def mart(self, name: str, types: Mapping[str, str]) -> PartitionedTable:
         return PartitionedTable(self.root.child("marts", name), {**types, RUN_DATE: "string"})
 
-    def publish_mart(self, name: str, rows: DataFrame, run_date: str, order: Sequence[Column] = ()) -> DataFrame:
-        """Store a summary under a run date, replacing only that run date, and return it as stored."""
-        table = self.mart(name, dict(rows.dtypes))
-        dated = rows.withColumn(RUN_DATE, F.lit(run_date))
-        table.replace(dated.orderBy(RUN_DATE, *order) if order else dated, covering=[(run_date,)])
-        return table.read([(run_date,)]).drop(RUN_DATE)
+    def publish_mart(
+        self, name: str, rows: DataFrame, run_date: str, sources: Sequence[str], order: Sequence[str] = ()
+    ) -> DataFrame:
+        """Store a summary of the `sources` under a run date, replacing only that run date, and return it as stored.
+
+        From then on, roles can ask the gate for it by name.
+        """
+        entry = MartEntry(name, sources, dict(rows.dtypes), order)
+        self.store_mart(entry, rows.withColumn(RUN_DATE, F.lit(run_date)), [run_date])
+        return self.mart(name, entry.types).read([(run_date,)]).drop(RUN_DATE)
+
+    def store_mart(self, entry: MartEntry, rows: DataFrame, covering: Sequence[str] = ()) -> None:
+        """Store summary rows in order, replacing the run dates that they carry and those that `covering` lists."""
+        in_order = rows.orderBy(RUN_DATE, *entry.sort_columns()) if entry.order else rows
+        self.mart(entry.name, entry.types).replace(in_order, covering=zip(covering))
+        self.catalog.add_mart(entry)
+
+    def stream_mart(self, entry: MartEntry) -> SnapshotTable:
+        return SnapshotTable(self.root.child("streams", entry.stream, "mart"), entry.types, STREAM_VERSIONS)
+
+    def read_mart(self, entry: MartEntry) -> DataFrame:
+        """A mart of the catalog: all its run dates, or the latest counts of a stream."""
+        return self.stream_mart(entry).read() if entry.stream else self.mart(entry.name, entry.types).read()
 
     def stored(self, table: str) -> DataFrame:
         """A table's curated rows as they lie in storage."""
@@ -86,9 +119,10 @@ class Lake:
             return self.curated(table).read()
         policy = self.policies[table]
         types = policy.delivered_types | dict.fromkeys(policy.sealed_columns, "string")
-        schema = ddl(types | {alias: types[column] for alias, column in policy.aliases.items()})
+        aliases = {alias: column for alias, column in policy.aliases.items() if column in types}
+        schema = ddl(types | {alias: types[column] for alias, column in aliases.items()})
         rows = self.spark.read.schema(schema).parquet(self.fernet_tables[table])
-        for alias, column in policy.aliases.items():
+        for alias, column in aliases.items():
             rows = rows.withColumn(column, F.coalesce(column, alias)).drop(alias)
         return rows
 
@@ -100,19 +134,21 @@ class Lake:
             unseal = self.cipher.try_unseal if table in self.fernet_tables else self.cipher.unseal
             return unseal(self.stored(table), policy).select(*policy.delivered_types)
 
-        return Records(read, self.policies)
+        return Records(read, self.policies, self.cipher)
 
     def pseudonymous_records(self, up_to: str | None = None) -> Records:
-        """The curated zone as far as it reads without a key, optionally only up to a run date.
+        """The curated zone as far as it reads without decrypting, optionally only up to a run date.
 
         Patients are named by their tokens, birthdates are reduced to `birth_year`, and all other
-        sensitive columns are absent. Fernet tables store neither, so they do take the keys.
+        sensitive columns are absent. Readable ids are tokenised as they are read, which takes the token key.
+        Fernet tables store neither tokens nor years, so they take their own keys too.
         """
 
         def read(table: str) -> DataFrame:
             policy, rows = self.policies[table], self.stored(table)
             if table in self.fernet_tables:
-                rows = self.cipher.with_links(self.cipher.try_unseal(rows, policy), policy)
+                rows = self.cipher.try_unseal(rows, policy)
+            rows = self.cipher.with_links(rows, policy)
             columns = [
                 F.col(PATIENT_TOKEN).alias(column) if column == policy.subject else column
                 for column in policy.delivered_types

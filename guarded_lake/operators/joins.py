@@ -29,17 +29,19 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     return joined.drop("_key_hash")
 
 
-def with_key_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a huge table whose text or binary `key` occurs in a batch.
+def with_key_in(stored: DataFrame, batch: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The rows of a huge table whose text or binary `key` occurs in a batch or, with 'left_anti', doesn't.
 
     Adaptive execution learns that a batch is small only after it has begun to shuffle the table. So the keys are
     measured first. If they fit they are broadcast, and the table is only scanned.
     """
     keys = batch.select(key)
     (size,) = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_ENTRY)).first()
-    if (size or 0) <= MAX_BROADCAST_BYTES:
-        return stored.join(F.broadcast(keys.where(F.isnotnull(key))), key, "left_semi")
-    return lookup(stored, keys.distinct(), key, "left_semi")
+    if size is None:
+        return stored if how == "left_anti" else stored.limit(0)
+    if size <= MAX_BROADCAST_BYTES:
+        return stored.join(F.broadcast(keys.where(F.isnotnull(key))), key, how)
+    return lookup(stored, keys.distinct(), key, how)
 
 
 def as_of_join(rows: DataFrame, events: DataFrame, by: Sequence[str], at: str, within: int) -> DataFrame:

@@ -46,14 +46,22 @@ class Cipher:
 
     def link_token(self, value: Column | str) -> Column:
         """The token in the compact binary form that tables store and join on."""
-        return F.unhex(F.substring(self.token(value), 1, 2 * LINK_TOKEN_BYTES))
+        return _compact(self.token(value))
 
     def row_token(self, columns: Sequence[str]) -> Column:
         """A link token over several columns, which recognises a stored row despite its random ciphertext."""
-        return self.link_token(F.to_json(F.array(*[F.col(column).cast("string") for column in columns])))
+        return self.link_token(_as_json(columns))
+
+    def record_token(self, policy: TablePolicy) -> Column:
+        """The `row_token` of all a table's columns. It stays the same when the table gains a column that is null."""
+        declared = _as_json(policy.declared_columns)
+        if not policy.undeclared:
+            return self.link_token(declared)
+        added = F.to_json(F.struct(*sorted(policy.undeclared)), {"ignoreNullFields": "true"})
+        return self.link_token(F.concat_ws("", declared, F.nullif(added, F.lit("{}"))))
 
     def with_links(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
-        """Add what later jobs need to do without the key, unless the rows have it: the token and the birth year."""
+        """Add what later jobs need to do without decrypting, unless the rows have it: the token and the birth year."""
         present, links = set(rows.columns), {}
         if policy.birthdate in present and BIRTH_YEAR not in present:
             links[BIRTH_YEAR] = parse_year(policy.birthdate)
@@ -61,14 +69,23 @@ class Cipher:
             links[PATIENT_TOKEN] = self.link_token(policy.subject)
         return rows.withColumns(links)
 
+    def with_link_tokens(self, rows: DataFrame, name: str, values: Column) -> DataFrame:
+        """Add the link tokens of an array of values. A lambda can't hold a subquery, so the key comes as columns."""
+        key = crypto.MacKey(F.col("_inner"), F.col("_outer"))
+        keyed = rows.withColumns({"_inner": self._token_key.inner, "_outer": self._token_key.outer})
+        tokens = F.transform(values, lambda value: _compact(crypto.hmac_sha256(value, key)))
+        return keyed.withColumn(name, tokens).drop("_inner", "_outer")
+
     def seal(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
-        """The rows `with_links`, and with the policy's sensitive columns encrypted."""
+        """The rows with the links that the table stores, and with the policy's sensitive columns encrypted."""
         sealed = {
             column: crypto.encrypt(F.col(column), F.col(_KEY), _context(policy, column))
             for column in policy.sensitive
             if column in rows.columns
         }
         linked = self.with_links(rows, policy)
+        if policy.subject not in policy.sensitive:
+            linked = linked.drop(PATIENT_TOKEN)
         if not sealed:
             return linked
         keyed = linked.withColumn(KEY_ID, self._new_key_id).withColumn(_KEY, self._row_key)
@@ -98,18 +115,9 @@ class Cipher:
             {column: crypto.fernet_decrypt(F.col(column), self.fernet_keys) for column in columns}
         )
 
-    def authenticated(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
-        """Replace each cell of a sealed table's sensitive columns by whether it opens. Nulls stay null."""
-        return rows.withColumns({column: self._opens(policy, column) for column in policy.sealed_columns})
-
-    def exposed(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
-        """Replace each cell of a sealed table's sensitive columns by whether it is plaintext. Nulls stay null.
-
-        Plaintext is UTF-8. Ciphertext is so only by rare chance, and just those cells are decrypted to clear them.
-        """
-        return rows.withColumns(
-            {column: is_utf8(F.col(column)) & ~self._opens(policy, column) for column in policy.sealed_columns}
-        )
+    def opens(self, cell: Column, table: Column, column: Column) -> Column:
+        """Whether a cell of a sealed row authenticates as one of the named table and column."""
+        return crypto.decrypt(cell, self._row_key, F.concat_ws(".", table, column)).isNotNull()
 
     @cached_property
     def fernet_keys(self) -> list[crypto.FernetKey]:
@@ -119,10 +127,6 @@ class Cipher:
         halves = [self._hidden(*crypto.hmac_pads(key[:16]), key[16:]) for key in self._keyring.fernet_keys]
         return [crypto.FernetKey(crypto.MacKey(inner, outer), encryption) for inner, outer, encryption in halves]
 
-    def _opens(self, policy: TablePolicy, column: str) -> Column:
-        text = crypto.decrypt(F.col(column), self._row_key, _context(policy, column))
-        return F.when(F.isnotnull(column), text.isNotNull())
-
     def _open(self, rows: DataFrame, policy: TablePolicy, key: Column, strict: bool) -> DataFrame:
         opened = {
             column: crypto.decrypt(F.col(column), F.col(_KEY), _context(policy, column), strict)
@@ -175,6 +179,24 @@ def filled_cells(columns: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"int(`{column}` IS NOT NULL)" for column in columns) or "0")
 
 
+def is_text(cell: Column) -> Column:
+    """Whether stored bytes read as UTF-8, or as Latin-1 without control codes. Ciphertext seldom does."""
+    return is_utf8(cell) | ~F.decode(cell, "ISO-8859-1").rlike(r"[\x00-\x08\x0E-\x1F\x7F-\x9F]")
+
+
+def as_text(cell: Column) -> Column:
+    """Stored bytes as UTF-8 if they are that, and otherwise as Latin-1."""
+    return F.when(is_utf8(cell), cell.cast("string")).otherwise(F.decode(cell, "ISO-8859-1"))
+
+
+def _compact(token: Column) -> Column:
+    return F.unhex(F.substring(token, 1, 2 * LINK_TOKEN_BYTES))
+
+
+def _as_json(columns: Sequence[str]) -> Column:
+    return F.to_json(F.array(*[F.col(column).cast("string") for column in columns]))
+
+
 def _context(policy: TablePolicy, column: str) -> str:
     """Binds a ciphertext to its column: copied to another one, it no longer opens."""
     return f"{policy.name}.{column}"

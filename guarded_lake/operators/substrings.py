@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.operators.joins import lookup
@@ -19,24 +19,36 @@ from guarded_lake.operators.shaping import computed_once
 INLINE_VALUES = 1_000
 INLINE_VALUE_LENGTH = 200
 
-_LOOK_AHEAD = 6
+# Values are found by their first few characters, their lead. Up to a head's length they are compared on the spot.
+_LEAD = 6
+_HEAD = 48
 
 
 def contained_values(rows: DataFrame, text: str, values: DataFrame, carry: Sequence[Column | str]) -> DataFrame:
-    """The `carry` columns of each row, with every distinct `value` that its text contains. Both sides may be huge.
+    """The distinct `carry` columns of the rows, each with every `value` that its text contains. Both sides may be huge.
 
-    A stretch of text can only equal a value if it is as long as one and uses only characters that values of
-    that length use. Those few stretches are cut out and joined to the values by equality.
+    Stretches that could start a value are cut out and joined to the values' leads. The lengths of the values with
+    that lead then tell which prefixes of a stretch to look up. Only a value longer than a head needs the text again.
     """
-    values = _usable(values)
-    lengths_and_characters = values.select(F.length("value"), F.explode(F.array_distinct(F.split("value", ""))))
-    alphabets: dict[int, list[str]] = {}
-    for length, character in lengths_and_characters.distinct().collect():
-        alphabets.setdefault(length, []).append(character)
+    values = _usable(values).distinct()
+    heads = values.selectExpr(f"left(value, {_HEAD}) AS head", "value")
+    lead = F.expr(f"left(head, {_LEAD}) AS lead")
+    lengths = heads.groupBy(lead).agg(F.collect_set(F.length("head")).alias("lengths"))
+    shapes, has_long_values = _lead_shapes(heads.select(lead, F.length("value") > _HEAD).toDF("lead", "is_long"))
+
+    carried, digest = rows.select(*carry).columns, F.unhex(F.sha2(text, 256)).alias("_whole_text")
     # The text is left behind before a row multiplies, or each of its stretches would drag all of it along.
-    candidates = computed_once(rows, "value", _stretches(F.col(text), alphabets)).where(F.size("value") > 0)
-    stretches = candidates.select(*carry, "value").withColumn("value", F.explode("value"))
-    return lookup(stretches, values.distinct(), "value", "left_semi")
+    cut = computed_once(rows, "stretch", _stretches(rows.sparkSession, F.col(text), shapes))
+    stretches = cut.where("size(stretch) > 0").select(*carry, digest, "stretch").withColumn("stretch", F.explode("stretch"))
+    leads = F.array_distinct(F.array(*[F.left("stretch", F.lit(length)) for length in shapes or [_LEAD]]))
+    begun = lookup(stretches.withColumn("lead", F.explode(leads)), lengths, "lead")
+    prefixes = begun.withColumn("head", F.expr("explode(transform(lengths, length -> left(stretch, length)))"))
+    matches = lookup(prefixes, heads, "head")
+    found = matches.where("head = value").select(*carried, "value")
+    if has_long_values:
+        with_text = lookup(matches.where("head != value"), rows.select(digest, text).distinct(), "_whole_text")
+        found = found.union(with_text.where(F.contains(text, "value")).select(*carried, "value"))
+    return found.distinct()
 
 
 def flag_containing(rows: DataFrame, text: str, values: DataFrame, flag: str) -> DataFrame:
@@ -61,16 +73,26 @@ def _usable(values: DataFrame) -> DataFrame:
     return values.select("value").where(F.col("value") != "")
 
 
-def _stretches(text: Column, alphabets: dict[int, list[str]]) -> Column:
-    """The distinct, possibly overlapping, stretches that have one of the lengths and keep to its alphabet."""
-    if not alphabets:
-        return F.array().cast("array<string>")
-    # One pass throws away the text between long enough runs of possible characters, which is most of it.
-    possible = _escaped(sorted({character for alphabet in alphabets.values() for character in alphabet}))
-    runs = F.regexp_extract_all(text, F.lit(f"[{possible}]{{{min(alphabets)},}}+"), 0)
-    patterns = [f"(?=([{_escaped(sorted(alphabet))}]{{{length}}}))" for length, alphabet in sorted(alphabets.items())]
-    in_runs = F.transform(runs, lambda run: F.concat(*[F.regexp_extract_all(run, F.lit(one), 1) for one in patterns]))
-    return F.array_distinct(F.flatten(in_runs))
+def _lead_shapes(leads: DataFrame) -> tuple[dict[int, str], bool]:
+    """For each length of lead, a pattern of the characters that each place can have. Also whether a value is long.
+
+    All characters outside ASCII count as one, so what is collected is bounded whatever the values are.
+    """
+    places = leads.selectExpr("length(lead) AS length", "is_long", "posexplode(split(lead, '')) AS (place, character)")
+    seen = places.groupBy("length", "place").agg(F.expr("collect_set(least(ascii(character), 128))"), F.bool_or("is_long"))
+    shapes, has_long_values = defaultdict(str), False
+    for length, _, codes, is_long in sorted(seen.collect()):
+        ranges = [_escaped(chr(code)) if code < 128 else r"\x{80}-\x{10ffff}" for code in sorted(codes)]
+        shapes[length] += f"[{''.join(ranges)}]"
+        has_long_values |= is_long
+    return shapes, has_long_values
+
+
+def _stretches(spark: SparkSession, text: Column, shapes: dict[int, str]) -> Column:
+    """The distinct, possibly overlapping, stretches of a head's length that start in one of the shapes."""
+    starts = "|".join(shapes.values()) or "(?!)"
+    (pattern,) = hidden_values(spark, f"(?s)(?={starts})(?=(.{{1,{_HEAD}}}))".encode())
+    return F.array_distinct(F.regexp_extract_all(text, pattern.cast("string"), 1))
 
 
 def _any_of(values: Iterable[str]) -> str:
@@ -81,7 +103,7 @@ def _any_of(values: Iterable[str]) -> str:
     """
     by_lead = defaultdict(set)
     for value in values:
-        by_lead[min(len(value), _LOOK_AHEAD)].add(value)
+        by_lead[min(len(value), _LEAD)].add(value)
     branches = []
     for lead, group in sorted(by_lead.items()):
         possible = "".join(f"[{_escaped(sorted({value[place] for value in group}))}]" for place in range(lead))

@@ -14,9 +14,10 @@ _PREFIX = "="
 _TOTAL = "total"
 
 
-def suppress_with_totals(rows: DataFrame, row: str, column: str, threshold: int) -> DataFrame:
+def suppress_with_totals(rows: DataFrame, row: str, column: str, threshold: int, person: str | None = None) -> DataFrame:
     """Count rows by two text columns, with totals under null, and hide every count below `threshold`.
 
+    With `person`, a count is small if it covers that few different people, however many rows they have.
     Returns the full grid as `row`, `column`, suppressed and count, which is null where suppressed. `column`
     must have no more values than a table can have columns, as months do.
 
@@ -25,8 +26,10 @@ def suppress_with_totals(rows: DataFrame, row: str, column: str, threshold: int)
     a second one, and for each two columns that it hides, so does the other row that loses least by that. Zeros
     among the hidden counts are hidden too, or a reader would know that each is at least one.
     """
-    named = rows.select(*[F.concat(F.lit(_PREFIX), name) for name in (row, column)]).toDF(*_CELL)
-    counts = named.groupBy(*_CELL).count().cube(*_CELL).agg(F.sum("count").alias("count")).fillna(_TOTAL, _CELL)
+    cell = [F.concat(F.lit(_PREFIX), name).alias(side) for name, side in zip((row, column), _CELL)]
+    per_person = rows.groupBy(*cell, *[person] if person else []).count()
+    people = F.count_distinct(person) if person else F.sum("count")
+    counts = per_person.cube(*_CELL).agg(F.sum("count").alias("count"), people.alias("people")).fillna(_TOTAL, _CELL)
     table = materialize(_hidden_within_rows(counts, threshold))
     cells = (
         union_all([table, _missing_corners(table).withColumn("hidden", F.lit(True)), _full_grid(table)])
@@ -45,9 +48,10 @@ def suppress_with_totals(rows: DataFrame, row: str, column: str, threshold: int)
 
 def _hidden_within_rows(counts: DataFrame, threshold: int) -> DataFrame:
     """Add `hidden` for the small counts, and for the next smallest in each row that has one."""
-    smallest_first = Window.partitionBy("row").orderBy("count", "col")
-    protects_row = (F.row_number().over(smallest_first) == 2) & (F.first("count").over(smallest_first) < threshold)
-    return counts.withColumn("hidden", (F.col("count") < threshold) | (protects_row & ~_is_total("row")))
+    is_small = F.col("people") < threshold
+    smallest_first = Window.partitionBy("row").orderBy(~is_small, "count", "col")
+    protects_row = (F.row_number().over(smallest_first) == 2) & F.first(is_small).over(smallest_first)
+    return counts.withColumn("hidden", is_small | (protects_row & ~_is_total("row"))).drop("people")
 
 
 def _missing_corners(table: DataFrame) -> DataFrame:

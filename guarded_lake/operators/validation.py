@@ -9,7 +9,7 @@ from guarded_lake.policy import TablePolicy
 
 REJECT_REASON = "_reject_reason"
 MISSING_COLUMNS = "_missing_columns"
-# The CSV readers put the text of a record here when its fields don't fit the header or their types.
+# The CSV parser puts the text of a record here when its quotes, its number of fields or their types are wrong.
 MALFORMED_RECORD = "_malformed_record"
 
 MALFORMED_REASON = "fields do not fit the header or the column types"
@@ -30,7 +30,7 @@ def is_rejected(rows: DataFrame, policy: TablePolicy) -> Column:
 
 def valid_rows(rows: DataFrame, policy: TablePolicy) -> DataFrame:
     """The well-formed rows that have every required value, repeats included."""
-    return rows.where(~is_rejected(rows, policy)).drop(MALFORMED_RECORD)
+    return _with_undeclared(rows, policy).where(~is_rejected(rows, policy)).drop(MALFORMED_RECORD)
 
 
 def rejected_rows(rows: DataFrame, policy: TablePolicy) -> DataFrame:
@@ -39,9 +39,15 @@ def rejected_rows(rows: DataFrame, policy: TablePolicy) -> DataFrame:
         rows = rows.withColumn(MALFORMED_RECORD, F.lit(None).cast("string"))
     well_formed = F.isnull(MALFORMED_RECORD)
     missing = F.concat_ws(",", *[F.when(F.isnull(column), column) for column in policy.required])
-    return rows.where(is_rejected(rows, policy)).withColumns(
+    return _with_undeclared(rows, policy).where(is_rejected(rows, policy)).withColumns(
         {
             REJECT_REASON: F.when(well_formed, missing_fields_reason(policy)).otherwise(MALFORMED_REASON),
             MISSING_COLUMNS: F.when(well_formed, missing),
         }
     )
+
+
+def _with_undeclared(rows: DataFrame, policy: TablePolicy) -> DataFrame:
+    """The columns that other senders have added are null in these rows."""
+    absent = [column for column in policy.undeclared if column not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("string"))) if absent else rows

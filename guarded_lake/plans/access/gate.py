@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from guarded_lake.lake import Lake
 from guarded_lake.operators.protection import filled_cells
-from guarded_lake.plans.access.rules import ALLOWED, Decision, decide
-from guarded_lake.plans.marts.summaries import MARTS
-from guarded_lake.policy import DEFAULT_ROLES, RUN_DATE, RolePolicy
+from guarded_lake.plans.access.rules import ALLOWED, MART_PREFIX, UNKNOWN_REPORT, Decision, decide
+from guarded_lake.policy import DEFAULT_ROLES, RUN_DATE, PrivacyLimits, RolePolicy
 from guarded_lake.records import Records
 
 # How many rows a preview and a mart report show.
@@ -40,9 +39,12 @@ class AccessGate:
     authorises but doesn't authenticate.
     """
 
-    def __init__(self, lake: Lake, roles: Mapping[str, RolePolicy] = DEFAULT_ROLES):
+    def __init__(
+        self, lake: Lake, roles: Mapping[str, RolePolicy] = DEFAULT_ROLES, privacy: PrivacyLimits = PrivacyLimits()
+    ):
         self.lake = lake
         self.roles = roles
+        self.privacy = privacy
 
     def authorize(self, role: str, table: str, columns: Sequence[str] | None = None) -> Decision:
         """Decide a request and log the decision."""
@@ -90,15 +92,18 @@ class AccessGate:
         first = (rows.orderBy(*key, RUN_DATE) if key else rows).limit(limit)
         return Answer(decision, self._revealed(first, decision).select(*decision.columns))
 
-    def mart(self, role: str, name: str, limit: int = REPORT_ROWS) -> Answer:
-        """The leading rows of a mart over all its run dates, numbered by `report_rank`."""
-        if name not in MARTS:
-            return Answer(self.authorize(role, f"marts/{name}"))
-        mart = MARTS[name]
-        decision = self.authorize_derived(role, f"marts/{name}", mart.sources, [RUN_DATE, *mart.types])
+    def mart(self, role: str, name: str, limit: int | None = REPORT_ROWS) -> Answer:
+        """The leading rows of any mart that the lake holds, numbered by `report_rank`. Without a limit, all of it."""
+        mart = self.lake.catalog.mart(name)
+        if mart is None:
+            return Answer(self._logged(Decision(role, MART_PREFIX + name, (), UNKNOWN_REPORT)))
+        decision = self.authorize_derived(role, MART_PREFIX + name, mart.sources, mart.columns)
         if not decision.allowed:
             return Answer(decision)
-        leading = self.lake.mart(name, mart.types).read().orderBy(*mart.sort_columns()).limit(limit)
+        rows = self.lake.read_mart(mart).select(*decision.columns)
+        if limit is None:
+            return Answer(decision, rows)
+        leading = rows.orderBy(*mart.sort_columns()).limit(limit)
         # Each task keeps only its own leading rows, and the window sees just `limit` of them.
         rank = F.row_number().over(Window.orderBy(*mart.sort_columns()))
         return Answer(decision, leading.select(rank.alias("report_rank"), *decision.columns))
@@ -127,7 +132,7 @@ class AccessGate:
             self.authorize(role, table, self.lake.policies[table].visible_columns(with_phi)).raise_if_denied()
             return records.delivered(table)
 
-        return Records(read, records.policies)
+        return Records(read, records.policies, records.cipher)
 
     def _logged(self, decision: Decision) -> Decision:
         self.lake.audit_log.append(decision.role, decision.table, decision.columns, decision.allowed, decision.outcome)

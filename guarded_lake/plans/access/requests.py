@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.lake import Lake
@@ -19,6 +19,7 @@ from guarded_lake.plans.access.rules import (
 )
 from guarded_lake.policy import HEALTH_TABLES, TablePolicy
 from guarded_lake.sandbox import sandbox_lake
+from guarded_lake.session import materialize
 from guarded_lake.sources.inputs import read_input
 
 FOLLOW_UP_WINDOW = timedelta(minutes=10)
@@ -45,14 +46,16 @@ def decide_requests(
 
 
 def serve_requests(lake: Lake, requests: DataFrame, grants: DataFrame) -> DataFrame:
-    """Decide the requests, and log each one whose request_id the audit log doesn't hold yet."""
-    decided = decide_requests(requests, grants, lake.policies)
-    logged = lake.audit_log.fields("request_id bigint").where(F.isnotnull("request_id"))
-    lake.audit_log.append_all(
-        decided.join(logged, "request_id", "left_anti").selectExpr(
-            "role_name AS role", "table_name AS table", "columns", "allowed", "outcome", "request_id", "caller_id"
-        )
-    )
+    """Decide the requests, and log each one whose request_id the audit log doesn't hold yet.
+
+    Ids rise with arrival, so only the few earlier batches whose ids overlap this one's are looked at.
+    """
+    ids, bounds = Observation(), (F.min("request_id").alias("first"), F.max("request_id").alias("last"))
+    decided = materialize(decide_requests(requests, grants, lake.policies).observe(ids, *bounds))
+    request_ids = range(0) if ids.get.get("first") is None else range(ids.get["first"], ids.get["last"] + 1)
+    new = decided.join(lake.audit_log.logged_requests(request_ids), "request_id", "left_anti")
+    fields = "role_name AS role", "table_name AS table", "columns", "allowed", "outcome", "request_id", "caller_id"
+    lake.audit_log.append_all(new.selectExpr(*fields), request_ids)
     return decided.select("request_id", "allowed", "outcome", F.array_join("columns", ",").alias("logged_columns"))
 
 

@@ -17,6 +17,9 @@ from guarded_lake.operators.joins import lookup
 from guarded_lake.policy import ALL_TABLES, HEALTH_TABLES, RolePolicy, TablePolicy
 
 ALLOWED = "allowed"
+UNKNOWN_REPORT = "unknown_report"
+# The audit log names a mart like this, to tell it from a table.
+MART_PREFIX = "marts/"
 
 
 @dataclass(frozen=True)
@@ -71,9 +74,15 @@ def with_table_denial(requests: DataFrame, grants: DataFrame, policies: Mapping[
     return lookup(requests, grants, "role_name", "left").withColumn("table_denial", denial)
 
 
+def grant_covers(tables: Column) -> Column:
+    """Whether a row's allowed_tables admit all of an array of tables."""
+    granted = F.array_compact("allowed_tables")
+    return F.array_contains(granted, ALL_TABLES) | (F.array_size(F.array_except(tables, granted)) == 0)
+
+
 def grant_covers_table() -> Column:
     """Whether a row's allowed_tables admit its table_name."""
-    return F.arrays_overlap(F.array_compact("allowed_tables"), F.array(F.lit(ALL_TABLES), "table_name"))
+    return grant_covers(F.array("table_name"))
 
 
 def columns_of_table(policies: Mapping[str, TablePolicy], pick: Callable[[TablePolicy], Sequence[str]]) -> Column:

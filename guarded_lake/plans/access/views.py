@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,30 +47,29 @@ def preview_patient_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_single_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """What four roles get when they ask for a sensitive and for an ordinary column of patients."""
-    gate = _gate_with_granted_roles(spark, data_dir)
+    roles = ("clinician", "analyst", "billing", "guest")
+    gate = _gate_with_granted_roles(spark, data_dir, roles)
     return union_all(
-        column_answer_rows(spark, gate.column(role, "patients", column))
-        for role in ("clinician", "analyst", "billing", "guest")
-        for column in ("ssn", "zip")
+        column_answer_rows(spark, gate.column(role, "patients", column)) for role in roles for column in ("ssn", "zip")
     )
 
 
 def decrypt_if_allowed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored last name as three roles see it: decrypted or null, but never as ciphertext or an error."""
-    gate = _gate_with_granted_roles(spark, data_dir)
+    roles = ("clinician", "analyst", "guest")
+    gate = _gate_with_granted_roles(spark, data_dir, roles)
     return union_all(
-        gate.masked(role, "patients", "last_name").select(F.lit(role).alias("role_name"), "*")
-        for role in ("clinician", "analyst", "guest")
+        gate.masked(role, "patients", "last_name").select(F.lit(role).alias("role_name"), "*") for role in roles
     )
 
 
 def read_mart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the medication mart of each delivery, and read its leading rows back by name as an analyst."""
     lake = sandbox_lake(spark)
-    MEDICATION_TREND.store(lake, prescription_counts_per_delivery(Records.from_folder(spark, data_dir)))
+    lake.store_mart(MEDICATION_TREND.entry, prescription_counts_per_delivery(Records.from_folder(spark, data_dir)))
     return AccessGate(lake).mart("analyst", MEDICATION_TREND.name).rows
 
 
-def _gate_with_granted_roles(spark: SparkSession, data_dir: str) -> AccessGate:
-    roles = roles_from_grants(read_input(spark, data_dir, "role_grants"))
+def _gate_with_granted_roles(spark: SparkSession, data_dir: str, names: Sequence[str]) -> AccessGate:
+    roles = roles_from_grants(read_input(spark, data_dir, "role_grants"), names)
     return AccessGate(sandbox_with_sealed_patients(spark, data_dir), roles)

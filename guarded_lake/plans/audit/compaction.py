@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import utc_date
 from guarded_lake.lake import Lake
-from guarded_lake.operators.joins import lookup
 from guarded_lake.sandbox import sandbox_lake
+from guarded_lake.session import materialize
 from guarded_lake.sources.audit_log import parse_lines
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.tables import PartitionedTable
@@ -18,23 +20,45 @@ NOT_AN_ENTRY = "unreadable"
 
 def daily_log(lake: Lake) -> PartitionedTable:
     """The compacted log. Lines that aren't entries are kept under `log_day=unreadable`."""
-    types = {"line_no": "bigint", "line_text": "string", "log_day": "string"}
-    return PartitionedTable(lake.root.child("audit", "by_day"), types, partition_by=("log_day",))
+    return lake.audit_log.by_day
 
 
 def compact_log(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Copy every line, unchanged, to the folder of its entry's UTC day, and summarise what each folder holds.
+    """Copy numbered lines, unchanged, to the folder of each entry's UTC day, and summarise what each folder holds.
 
     Only days with a line that isn't stored yet are rewritten, together with what they hold. So compacting
     again, or from a part of the log, neither duplicates nor loses anything.
     """
     table = daily_log(lake)
-    day = F.coalesce(utc_date("logged_at").cast("string"), F.lit(NOT_AN_ENTRY))
     stored = table.read()
-    new = parse_lines(lines.join(stored, "line_no", "left_anti")).select("line_no", "line_text", day.alias("log_day"))
-    days = new.unionByName(lookup(stored, new.select("log_day").distinct(), "log_day", "left_semi"))
+    _add_to_days(table, stored, lines.join(stored, "line_no", "left_anti"))
+    return _summary(table)
+
+
+def compact_own_log(lake: Lake) -> DataFrame:
+    """`compact_log` for what the lake has logged since it last did this. Readers then skip those appends."""
+    log = lake.audit_log
+    before = log.compaction()
+    appends, reached = log.appends_since(before)
+    if appends:
+        lines = materialize(log.numbered(appends, before.last_line_no))
+        # Lines beyond the last recorded compaction are those of one that stopped. They are among the new ones again.
+        _add_to_days(log.by_day, log.by_day.read().where(F.col("line_no") <= before.last_line_no), lines)
+        (last_line_no,) = lines.agg(F.max("line_no")).first()
+        log.record_compaction(replace(reached, last_line_no=last_line_no or before.last_line_no))
+    return _summary(log.by_day)
+
+
+def _add_to_days(table: PartitionedTable, stored: DataFrame, lines: DataFrame) -> None:
+    day = F.coalesce(utc_date("logged_at").cast("string"), F.lit(NOT_AN_ENTRY))
+    new = parse_lines(lines).select("line_no", "line_text", day.alias("log_day"))
+    touched = [log_day for (log_day,) in new.select("log_day").distinct().collect()] if table.folder.exists() else []
+    days = new.unionByName(stored.where(F.col("log_day").isin(touched)))
     # Rebalancing merges quiet days into one task and spreads a busy day over several.
     table.replace(days.hint("rebalance", "log_day").sortWithinPartitions("log_day", "line_no"))
+
+
+def _summary(table: PartitionedTable) -> DataFrame:
     return (
         table.read()
         .groupBy(F.col("log_day").try_cast("date").alias("log_day"))

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import utc_date
+from guarded_lake.lake import Lake
 from guarded_lake.operators.numbering import with_row_numbers
-from guarded_lake.plans.access.rules import sensitive_columns, with_table_denial
+from guarded_lake.plans.access.rules import MART_PREFIX, grant_covers, sensitive_columns, with_table_denial
+from guarded_lake.plans.privacy.extract import EXTRACT_NAME, EXTRACT_SOURCES
 from guarded_lake.policy import HEALTH_TABLES, TablePolicy
 from guarded_lake.session import materialize
 from guarded_lake.sources.audit_log import entries
@@ -40,17 +42,33 @@ def sensitive_column_use(lines: DataFrame, policies: Mapping[str, TablePolicy] =
 
 
 def policy_violations(
-    lines: DataFrame, grants: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH_TABLES
+    lines: DataFrame,
+    grants: DataFrame,
+    policies: Mapping[str, TablePolicy] = HEALTH_TABLES,
+    products: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """The entries that were logged as allowed although the grants forbid them, with the rule they break."""
+    """The entries that were logged as allowed although the grants forbid them, with the rule they break.
+
+    `products` names the marts and extracts, each with its source tables. A read of one is judged by those.
+    """
     saw_sensitive = ~F.col("can_view_phi") & F.arrays_overlap("column_names", sensitive_columns(policies))
     violation = F.coalesce("table_denial", F.when(saw_sensitive, "column_denied"))
+    if products:
+        sources = F.coalesce(*[F.when(F.col("table_name") == name, F.lit(list(products[name]))) for name in products])
+        is_product = (F.col("table_denial") == "unknown_table") & sources.isNotNull()
+        violation = F.when(is_product, F.when(~grant_covers(sources), "table_denied")).otherwise(violation)
     replayed = with_table_denial(entries(lines).where("allowed"), grants, policies)
     return replayed.select("line_no", "role_name", "table_name", violation.alias("violation")).where(
         F.isnotnull("violation")
     )
 
 
+def lake_products(lake: Lake) -> dict[str, Sequence[str]]:
+    """What a lake serves besides its tables, by the names in its log."""
+    marts = {MART_PREFIX + name: mart.sources for name, mart in lake.catalog.marts().items()}
+    return {**marts, EXTRACT_NAME: EXTRACT_SOURCES}
+
+
 def audit_log_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole audit log as typed entries, ranked from the most recently appended."""
     return newest_first(read_input(spark, data_dir, "audit_lines"))

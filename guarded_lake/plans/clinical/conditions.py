@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.catalog import MartEntry
 from guarded_lake.lake import Lake
 from guarded_lake.operators.cooccurrence import frequent_pairs
 from guarded_lake.operators.validation import valid_rows
@@ -15,6 +16,7 @@ from guarded_lake.sources.tables import PartitionedTable
 
 # 2^14 registers: at most about 8 KB per sketch, with a standard error below 1%.
 SKETCH_PRECISION = 14
+SKETCHES = MartEntry("condition_patient_sketches", ["conditions"], {"code": "string", "sketch": "binary"})
 
 
 def comorbidities(records: Records, min_patients: int = SMALLEST_PUBLISHED_COUNT) -> DataFrame:
@@ -28,14 +30,14 @@ def comorbidities(records: Records, min_patients: int = SMALLEST_PUBLISHED_COUNT
 
 def patient_sketches(lake: Lake) -> PartitionedTable:
     """One HyperLogLog sketch of patient tokens per code and delivery."""
-    return lake.mart("condition_patient_sketches", {"code": "string", "sketch": "binary"})
+    return lake.mart(SKETCHES.name, SKETCHES.types)
 
 
 def store_patient_sketches(lake: Lake, conditions: DataFrame) -> None:
     """Summarise deliveries of conditions. Tokens go in, so nobody can test a sketch for an id that they know."""
     sketch = F.hll_sketch_agg(lake.cipher.token("patient"), SKETCH_PRECISION).alias("sketch")
     per_delivery = valid_rows(conditions, lake.policies["conditions"]).groupBy("code", RUN_DATE)
-    patient_sketches(lake).replace(per_delivery.agg(sketch))
+    lake.store_mart(SKETCHES, per_delivery.agg(sketch))
 
 
 def estimated_patients(lake: Lake) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.errors import CheckFailed, EmptyRun
@@ -21,7 +21,7 @@ from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import literal_frame, materialize, run_concurrently, union_all
 from guarded_lake.sources.inputs import has_input
 
-# Every task writes a file for each run date in its job, so a long backlog is cut into several jobs.
+# Every row is compared with each run date in its job, so a long backlog is cut into several jobs.
 RUN_DATES_PER_WRITE = 32
 
 RUN_REPORT = (
@@ -64,35 +64,34 @@ def curate_runs(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequ
 
 
 def _curate_and_count(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequence[str]) -> list[RunCounts]:
+    """Each table is read twice, for its valid rows and for its rejects. The counts ride along with those writes."""
     present = {table: of_runs(rows, run_dates) for table, rows in deliveries.items()}
-    verdicts = {
-        table: rows.select(RUN_DATE, is_rejected(rows, lake.policies[table]).alias("rejected"))
-        for table, rows in present.items()
-    }
-    rows_per_run = F.array(*[F.count_if(F.col(RUN_DATE) == run_date) for run_date in run_dates]).alias("rows")
-
-    def store_and_count(table: str) -> dict[str, int]:
-        # Spark applies the counts of a job's last stage once, however often its tasks are retried.
-        written = Observation()
-        sealed = sealed_valid_rows(lake, table, present[table]).observe(written, rows_per_run)
-        lake.curated(table).replace(sealed, covering=zip(run_dates))
-        return dict(zip(run_dates, written.get.get("rows", ())))
-
-    delivered, *results = run_concurrently(
-        lake.spark,
-        [
-            partial(_count_alike, verdicts),
-            *[partial(store_and_count, table) for table in present],
-            *[partial(store_rejects, lake, table, rows, run_dates) for table, rows in present.items()],
-        ],
-    )
-    valid_by_table = dict(zip(present, results))
+
+    # Spark applies the counts of a job's last stage once, however often its tasks are retried.
+    def per_run(name: str, counted: Column) -> Column:
+        return F.array(*[F.count_if((F.col(RUN_DATE) == run_date) & counted) for run_date in run_dates]).alias(name)
+
+    def store_valid(table: str) -> Observation:
+        observed, sealed = Observation(), sealed_valid_rows(lake, table, present[table], run_dates)
+        lake.curated(table).replace(sealed.observe(observed, per_run("valid", F.lit(True))), covering=zip(run_dates))
+        return observed
+
+    def store_others(table: str) -> Observation:
+        observed, rows = Observation(), present[table]
+        counts = per_run("read", F.lit(True)), per_run("rejected", is_rejected(rows, lake.policies[table]))
+        store_rejects(lake, table, rows.observe(observed, *counts), run_dates)
+        return observed
+
+    jobs = [(table, partial(store, table)) for store in (store_valid, store_others) for table in present]
+    totals = Counter()
+    for (table, _), observed in zip(jobs, run_concurrently(lake.spark, [job for _, job in jobs])):
+        for name, values in observed.get.items():
+            totals.update({(table, run_date, name): value for run_date, value in zip(run_dates, values)})
     stored = _count_alike({name: of_runs(lake.curated(name).read(), run_dates).select(RUN_DATE) for name in present})
 
     def counts(table: str, run_date: str) -> RunCounts:
-        accepted, rejected = delivered[table, run_date, False], delivered[table, run_date, True]
-        valid, written = valid_by_table.get(table, {}).get(run_date, 0), stored[table, run_date]
-        return RunCounts(table, run_date, accepted + rejected, rejected, accepted - valid, valid, written)
+        read, rejected, valid = (totals[table, run_date, name] for name in ("read", "rejected", "valid"))
+        return RunCounts(table, run_date, read, rejected, read - rejected - valid, valid, stored[table, run_date])
 
     return [counts(table, run_date) for table in lake.policies for run_date in run_dates]
 

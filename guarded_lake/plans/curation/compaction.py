@@ -17,6 +17,7 @@ def compact_table(table: PartitionedTable, small_file_bytes: int = SMALL_FILE_BY
     """
     if not table.folder.exists():
         return 0
+    table.finish_open_change()
     files = table.read().select(table.partition_values().alias("folder"), "_metadata.file_path", "_metadata.file_size")
     fragmented = (F.count("*") > 1) & (F.avg("file_size") < small_file_bytes)
     judged = files.distinct().groupBy("folder").agg(fragmented.alias("fragmented"))

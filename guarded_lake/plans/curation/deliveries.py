@@ -6,35 +6,50 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from guarded_lake.errors import LakeError
-from guarded_lake.lake import Lake, quarantine_policy
+from guarded_lake.lake import FIELD_TOKENS, Lake, quarantine_policy
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.shaping import of_runs, run_dates_in
-from guarded_lake.operators.validation import rejected_rows, valid_rows
+from guarded_lake.operators.validation import MALFORMED_RECORD, rejected_rows, valid_rows
 from guarded_lake.policy import BIRTH_YEAR, RUN_DATE
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import run_concurrently
 
+# What may stand between the fields of a malformed record: first in CSV, then in padded text and JSON.
+_FIELD_SEPARATORS = (r'[,"\r\n]', r'[,;"\s:{}]')
 
-def sealed_valid_rows(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
-    """What the curated zone keeps of the rows. Sealing comes last, so no ciphertext is ever shuffled."""
+
+def sealed_valid_rows(lake: Lake, table: str, rows: DataFrame, run_dates: Sequence[str] = ()) -> DataFrame:
+    """What the curated zone keeps of the rows. Sealing comes last, so no ciphertext is ever shuffled.
+
+    Rows of several run dates are gathered by run date first. Otherwise every task would write a file for each.
+    """
     if table in lake.fernet_tables:
         raise LakeError(f"rotate {table} into the lake first, or its new rows would not show beside the Fernet ones")
     policy = lake.policies[table]
-    return lake.cipher.seal(dedupe_deliveries(valid_rows(rows, policy), policy), policy)
+    kept = dedupe_deliveries(valid_rows(rows, policy), policy)
+    return lake.cipher.seal(kept if len(run_dates) == 1 else kept.hint("rebalance", RUN_DATE), policy)
 
 
 def sealed_rejects(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
-    """What the quarantine keeps of a batch or stream of rows."""
+    """What the quarantine keeps of a batch or stream of rows.
+
+    Nobody knows which field of a malformed record is the patient. All of them get a token, so that a purge finds it.
+    """
     policy = lake.policies[table]
-    return lake.cipher.seal(rejected_rows(rows, policy), quarantine_policy(policy))
+    rejects = rejected_rows(rows, policy)
+    if policy.subject:
+        fields = F.array_union(*[F.split(MALFORMED_RECORD, separators) for separators in _FIELD_SEPARATORS])
+        rejects = lake.cipher.with_link_tokens(rejects, FIELD_TOKENS, F.array_remove(fields, ""))
+    return lake.cipher.seal(rejects, quarantine_policy(policy))
 
 
 def store_curated(lake: Lake, table: str, rows: DataFrame, run_dates: Sequence[str] = ()) -> None:
     """Replace the curated run dates that have valid rows, and `run_dates` even if they have none."""
-    lake.curated(table).replace(sealed_valid_rows(lake, table, rows), covering=zip(run_dates))
+    lake.curated(table).replace(sealed_valid_rows(lake, table, rows, run_dates), covering=zip(run_dates))
 
 
 def store_rejects(lake: Lake, table: str, rows: DataFrame, run_dates: Sequence[str] = ()) -> None:

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 from guarded_lake.errors import ConfigError, LakeError
 from guarded_lake.functions.parsing import parse_date
 from guarded_lake.inventory import sealed_copies
-from guarded_lake.lake import Lake
+from guarded_lake.lake import FIELD_TOKENS, Lake
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import of_table
 from guarded_lake.plans.curation.deliveries import store_deliveries
-from guarded_lake.policy import PATIENT_TOKEN
+from guarded_lake.policy import PATIENT_TOKEN, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import literal_frame, run_concurrently, union_all
 from guarded_lake.sources.folders import Folder
-from guarded_lake.sources.tables import PartitionedTable
+from guarded_lake.sources.tables import PartitionedTable, SealedTable
 
 RETENTION_CUTOFF = date(2025, 1, 1)
 PURGE_REPORT = "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint"
@@ -48,6 +48,7 @@ def erase_patients(lake: Lake, tokens: DataFrame) -> DataFrame:
     The tokens are stored as an order before anything is removed, and a run carries out all open orders.
     So running again finishes an interrupted purge, even if the rows that named the patients are gone.
     Only partitions that hold such a patient are rewritten, and the remaining cells keep their ciphertext.
+    A malformed record in the quarantine goes if any of its fields is such a patient's id.
     Delivered files and exports are never altered, so they need a retention period of their own.
 
     Returns rows_before, rows_erased and rows_after for each curated table, as counted in storage.
@@ -62,11 +63,15 @@ def erase_patients(lake: Lake, tokens: DataFrame) -> DataFrame:
         raise ConfigError("no table names a subject to erase")
     orders = _open_orders(lake, tokens)
     doomed = lake.spark.read.schema(f"{PATIENT_TOKEN} binary").parquet(*[order.path for order in orders])
-    others = [*map(lake.unopened_cells, names), *[copy.storage for copy in sealed_copies(lake)]]
-    tables = [*map(lake.curated, names), *[one for one in others if PATIENT_TOKEN in one.types and one.folder.exists()]]
-
-    before, affected = _inspect(tables, doomed)
-    erasures = [partial(_erase_from, table, doomed, hit) for table, hit in zip(tables, affected) if hit]
+    tables = [SealedTable(lake.curated(name), lake.policies[name]) for name in names]
+    others = [*[SealedTable(lake.unopened_cells(name), lake.policies[name]) for name in names], *sealed_copies(lake)]
+    tables += [table for table in others if table.policy.subject and table.storage.folder.exists()]
+    for storage, policy in list(tables):
+        storage.finish_open_change()
+        tables += [SealedTable(leftover, policy) for leftover in storage.leftovers()]
+
+    before, affected = _inspect(lake, tables, doomed)
+    erasures = [partial(_erase_from, *table, lake, doomed, hit) for table, hit in zip(tables, affected) if hit]
     run_concurrently(lake.spark, erasures)
     for order in orders:
         order.add_file(_DONE)
@@ -87,12 +92,20 @@ def _open_orders(lake: Lake, tokens: DataFrame) -> list[Folder]:
     return [order for order in stored if order.child(_ORDERED).exists() and not order.child(_DONE).exists()]
 
 
-def _inspect(tables: Sequence[PartitionedTable], doomed: DataFrame) -> tuple[list[int], list[list[list[str]]]]:
-    """Each table's row count and its partitions that hold a doomed patient, from one scan of the tokens."""
-    stacked = union_all(
-        table.read().select(F.lit(place).alias("place"), table.partition_values().alias("folder"), PATIENT_TOKEN)
-        for place, table in enumerate(tables)
-    )
+def _with_patient(lake: Lake, rows: DataFrame, policy: TablePolicy) -> DataFrame:
+    """Stored rows with `patient_token`, which a table with readable ids doesn't store."""
+    return rows if PATIENT_TOKEN in rows.columns else rows.withColumn(PATIENT_TOKEN, lake.cipher.link_token(policy.subject))
+
+
+def _inspect(lake: Lake, tables: Sequence[SealedTable], doomed: DataFrame) -> tuple[list[int], list[list[list[str]]]]:
+    """Each curated table's row count, and all partitions that hold a doomed patient, from one scan of the tokens."""
+
+    def mentions(place: int, storage: PartitionedTable, policy: TablePolicy) -> DataFrame:
+        token = F.explode(F.coalesce(FIELD_TOKENS, F.array(PATIENT_TOKEN))) if FIELD_TOKENS in storage.types else PATIENT_TOKEN
+        rows = _with_patient(lake, storage.read(), policy)
+        return rows.select(F.lit(place), storage.partition_values(), token).toDF("place", "folder", PATIENT_TOKEN)
+
+    stacked = union_all(mentions(place, *table) for place, table in enumerate(tables))
     flagged = lookup(stacked, doomed.distinct().withColumn("doomed", F.lit(True)), PATIENT_TOKEN, "left")
     sizes, affected = [0] * len(tables), [[] for _ in tables]
     for place, folder, rows, hits in flagged.groupBy("place", "folder").agg(F.count("*"), F.count("doomed")).collect():
@@ -102,8 +115,16 @@ def _inspect(tables: Sequence[PartitionedTable], doomed: DataFrame) -> tuple[lis
     return sizes, affected
 
 
-def _erase_from(table: PartitionedTable, doomed: DataFrame, partitions: Sequence[Sequence[str]]) -> None:
-    table.replace(lookup(table.read(partitions), doomed, PATIENT_TOKEN, "left_anti"), covering=partitions)
+def _erase_from(
+    table: PartitionedTable, policy: TablePolicy, lake: Lake, doomed: DataFrame, partitions: Sequence[Sequence[str]]
+) -> None:
+    stored = _with_patient(lake, table.read(partitions), policy)
+    staying = lookup(stored, doomed, PATIENT_TOKEN, "left_anti")
+    if FIELD_TOKENS in table.types:
+        fields = stored.select(FIELD_TOKENS, F.explode(FIELD_TOKENS).alias(PATIENT_TOKEN))
+        malformed = lookup(fields, doomed, PATIENT_TOKEN, "left_semi").select(FIELD_TOKENS).distinct()
+        staying = lookup(staying, malformed, FIELD_TOKENS, "left_anti")
+    table.replace(staying, covering=partitions)
 
 
 def purge_expired_patients(spark: SparkSession, data_dir: str) -> DataFrame:

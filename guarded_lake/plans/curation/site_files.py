@@ -1,23 +1,27 @@
-"""Curate the small CSV files of many sites straight from their bytes, each file on its own."""
+"""Curate the CSV files of many sites straight from their bytes, each file on its own."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.csv_text import file_text, is_utf8, split_records
+from guarded_lake.functions.csv_text import file_text, first_record, is_utf8
 from guarded_lake.lake import Lake
-from guarded_lake.operators.shaping import total
+from guarded_lake.operators.shaping import cells, of_table, total
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.plans.curation.deliveries import store_deliveries
-from guarded_lake.policy import HEALTH_TABLES, RUN_DATE, TablePolicy
+from guarded_lake.plans.intake.headers import HeaderSurvey, admit_headers, survey_headers
+from guarded_lake.plans.intake.reading import stored_large_file
+from guarded_lake.policy import AGREED_HEADERS, HEALTH_TABLES, RUN_DATE, TablePolicy, today
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import union_all
+from guarded_lake.session import cached, literal_frame, materialize, union_all
 from guarded_lake.sources.csv_files import as_delivery, parse_csv_cells
-from guarded_lake.sources.files import FILE_BYTES
+from guarded_lake.sources.csv_pieces import FAULT, load_pieces, plan_pieces
+from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH
 from guarded_lake.sources.inputs import read_input
 
 
@@ -32,35 +36,108 @@ def per_file_policies(policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> di
             types={**policy.types, "file_id": "bigint"},
         )
 
-    return {name: per_file(policy.keeping_unknown_fields()) for name, policy in policies.items()}
+    return {name: per_file(policy) for name, policy in policies.items()}
 
 
-def curate_site_files(lake: Lake, files: DataFrame) -> DataFrame:
-    """Curate files (file_id, run_date, filename, file_bytes) into a lake that has `per_file_policies`.
+class SiteFiles:
+    """Files, as file_id, run_date, filename and file_bytes, on their way into a lake that has `per_file_policies`.
 
-    The files must be all that there are for their run dates. A bad record goes to the quarantine and a file
-    that isn't UTF-8 is passed over; neither stops the rest. Returns the counts of each file that was read.
+    They must be all that there are for their run dates. Several rows with one id are pieces of one file.
     """
-    deliveries = {}
-    for table, policy in lake.policies.items():
-        declared = replace(policy, columns=tuple(name for name in policy.columns if name != "file_id"))
-        own_files = files.where(F.col("filename") == f"{table}.csv").select("file_id", RUN_DATE, FILE_BYTES)
-        deliveries[table] = as_delivery(parse_csv_cells(own_files, declared), declared)
-    store_deliveries(lake, deliveries)
-
-    content, malformed = F.col(FILE_BYTES), F.isnotnull(MALFORMED_RECORD).cast("int")
-    readable = files.where(F.col("filename").isin([f"{table}.csv" for table in lake.policies]) & is_utf8(content))
-    records = F.greatest(F.size(split_records(file_text(content))) - 1, F.lit(0))
-    set_aside = malformed.alias("malformed_rows"), (1 - malformed).alias("rejected_rows")
-    parts = [readable.select("file_id", records.alias("read_rows"))]
-    for table in lake.policies:
-        parts.append(lake.quarantine(table).read().select("file_id", *set_aside))
-        parts.append(lake.stored(table).selectExpr("file_id", "1 AS written_rows"))
-    counts = ("read_rows", "malformed_rows", "rejected_rows", "written_rows")
-    return union_all(parts).groupBy("file_id").agg(*[total(name).alias(name) for name in counts])
+
+    def __init__(self, lake: Lake, files: DataFrame):
+        self._lake = lake
+        table_name = F.regexp_extract("filename", r"\A(.*)\.csv\z", 1).alias("table_name")
+        named = files.select("file_id", RUN_DATE, table_name, FILE_BYTES)
+        self._files = named.where(F.col("table_name").isin(list(lake.policies)))
+
+    def admit(self, strict: bool = True) -> HeaderSurvey:
+        """Put the headers through `admit_headers`."""
+        content = F.col(FILE_BYTES)
+        headed = self._files.withColumns(
+            {
+                "file": F.col("file_id").cast("string"),
+                "size": F.length(content),
+                "header": F.when(is_utf8(content), first_record(file_text(content))),
+            }
+        )
+        fault = F.expr("CASE WHEN header IS NULL THEN 'unreadable' WHEN header = '' THEN 'no_header' END")
+        survey = survey_headers(headed.withColumn(FAULT, fault), self._delivered_policies())
+        admit_headers(self._lake, survey, strict)
+        return survey
+
+    def curate(self) -> DataFrame:
+        """Parse each file once, store its records, and return its counts.
+
+        A bad record goes to the quarantine and a file that isn't UTF-8 is passed over; neither stops the rest.
+        """
+        with ExitStack() as caches:
+            deliveries = {}
+            for table, policy in self._delivered_policies().items():
+                own_files = self._files.where(F.col("table_name") == table).drop("table_name")
+                deliveries[table] = caches.enter_context(cached(as_delivery(parse_csv_cells(own_files, policy), policy)))
+            readable = self._files.where(is_utf8(F.col(FILE_BYTES))).select("file_id")
+            records = union_all([readable, *[rows.selectExpr("file_id", "1 AS one") for rows in deliveries.values()]])
+            parts = [materialize(records.groupBy("file_id").agg(total("one").alias("read_rows")))]
+            store_deliveries(self._lake, deliveries)
+
+        malformed = F.isnotnull(MALFORMED_RECORD).cast("int")
+        set_aside = malformed.alias("malformed_rows"), (1 - malformed).alias("rejected_rows")
+        for table in deliveries:
+            parts.append(self._lake.quarantine(table).read().select("file_id", *set_aside))
+            parts.append(self._lake.stored(table).selectExpr("file_id", "1 AS written_rows"))
+        counts = ("read_rows", "malformed_rows", "rejected_rows", "written_rows")
+        return union_all(parts).groupBy("file_id").agg(*[total(name).alias(name) for name in counts])
+
+    def _delivered_policies(self) -> dict[str, TablePolicy]:
+        return {
+            table: replace(policy, columns=tuple(name for name in policy.columns if name != "file_id"))
+            for table, policy in self._lake.policies.items()
+        }
+
+
+def curate_site_files(lake: Lake, files: DataFrame, strict: bool = True) -> DataFrame:
+    """Curate `SiteFiles` with all their columns, and return the counts of each. Their source is scanned once.
+
+    Raises:
+        CheckFailed: `strict` is set, and all files of some table lack a required column.
+    """
+    with cached(files):
+        batch = SiteFiles(lake, files)
+        batch.admit(strict)
+        return batch.curate()
+
+
+def column_contents(lake: Lake, columns: Mapping[str, set[str]]) -> DataFrame:
+    """For the named columns of each curated table, the stored cells that aren't null, and their different values."""
+    names = [(table, column) for table in columns for column in columns[table]]
+    parts = [literal_frame(lake.spark, [(*name, None) for name in names], "table_name string, column_name string, cell string")]
+    parts += [of_table(cells(lake.records().delivered(table), sorted(columns[table])), table) for table in columns]
+    counts = F.count("cell").alias("filled_cells"), F.count_distinct("cell").alias("distinct_values")
+    return union_all(parts).groupBy("table_name", "column_name").agg(*counts)
 
 
 def curate_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate every CSV file in the inbox and report what became of its records."""
+    lake = sandbox_lake(spark, per_file_policies(AGREED_HEADERS))
+    return curate_site_files(lake, _inbox(spark, data_dir), strict=False)
+
+
+def curate_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curate the inbox and the large sender's file under their own headers, and count what each column holds."""
+    files = _inbox(spark, data_dir)
+    if path := stored_large_file(spark, data_dir):
+        schema = f"file_id bigint, run_date string, filename string, {SOURCE_PATH} string"
+        pieces = plan_pieces(literal_frame(spark, [(None, today(), "medications.csv", path)], schema))
+        files = files.unionByName(load_pieces(pieces.drop("size"), pieces.first()["size"]))
+    lake = sandbox_lake(spark, per_file_policies())
+    with cached(files):
+        batch = SiteFiles(lake, files)
+        survey = batch.admit(strict=False)
+        batch.curate()
+    return column_contents(lake, survey.columns)
+
+
+def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_input(spark, data_dir, "bundle_files").where("area = 'inbox'")
-    return curate_site_files(sandbox_lake(spark, per_file_policies()), files)
+    return files.select("file_id", RUN_DATE, "filename", FILE_BYTES)

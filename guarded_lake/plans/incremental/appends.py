@@ -31,7 +31,7 @@ def append_unseen(lake: Lake, table: str, batch: DataFrame) -> None:
     """
     policy, target = lake.policies[table], distinct_table(lake, table)
     offered = valid_rows(batch, policy).groupBy(*policy.columns).agg(F.min(RUN_DATE).alias(RUN_DATE))
-    offered = offered.withColumn(ROW_TOKEN, lake.cipher.row_token(policy.columns))
+    offered = offered.withColumn(ROW_TOKEN, lake.cipher.record_token(policy))
     target.append(lake.cipher.seal(offered.join(target.read().select(ROW_TOKEN), ROW_TOKEN, "left_anti"), policy))
 
 

@@ -22,7 +22,7 @@ _VALIDITY = {"version_no": "int", "valid_from": "string", "valid_to": "string"}
 def patient_history(lake: Lake) -> SnapshotTable:
     """One sealed row per version. `valid_to` is null while it holds, and `seen_in` lists the runs that confirmed it."""
     stored = lake.policies["patients"].stored_types
-    types = {name: stored[name] for name in ("id", *TRACKED, PATIENT_TOKEN, KEY_ID)}
+    types = {name: stored[name] for name in ("id", *TRACKED, PATIENT_TOKEN, KEY_ID) if name in stored}
     return SnapshotTable(lake.root.child("history", "patients"), {**types, **_VALIDITY, "seen_in": "array<string>"})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from guarded_lake.catalog import MartEntry
 from guarded_lake.functions.parsing import month_label
 from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import run_dates_in
@@ -15,11 +16,16 @@ from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.sources.tables import PartitionedTable
 
+REVISIONS = MartEntry(
+    "encounter_volume_revisions",
+    sources=["encounters"],
+    types={"month": "string", "encounter_count": "bigint", "count_change": "bigint"},
+)
+
 
 def volume_revisions(lake: Lake) -> PartitionedTable:
     """The mart as a series of revisions: under each run date, the months whose count it changed."""
-    types = {"month": "string", "encounter_count": "bigint", "count_change": "bigint"}
-    return lake.mart("encounter_volume_revisions", types)
+    return lake.mart(REVISIONS.name, REVISIONS.types)
 
 
 def volume_as_of(lake: Lake, run_date: str) -> DataFrame:
@@ -57,8 +63,8 @@ def refresh_volume(lake: Lake, batch: DataFrame) -> None:
     revisions = volume_revisions(lake)
     all_changes = changes.unionByName(revisions.read().where(~is_restated).drop("encounter_count"))
     running_count = F.sum("count_change").over(Window.partitionBy("month").orderBy(RUN_DATE))
-    restated = [values for values in revisions.partitions() if values[0] >= run_dates[0]]
-    revisions.replace(all_changes.withColumn("encounter_count", running_count).where(is_restated), covering=restated)
+    restated = [run_date for (run_date,) in revisions.partitions() if run_date >= run_dates[0]]
+    lake.store_mart(REVISIONS, all_changes.withColumn("encounter_count", running_count).where(is_restated), restated)
 
 
 def refresh_encounter_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from guarded_lake.errors import CheckFailed
 from guarded_lake.lake import Lake
 from guarded_lake.operators.dedupe import first_per_key
-from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.joins import lookup, with_key_in
 from guarded_lake.policy import RUN_DATE
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import materialize, union_all
-from guarded_lake.sources.files import FILE_BYTES, stored_content, with_measures, write_files
+from guarded_lake.sources.files import FILE_BYTES, copied_with_measures, stored_content, write_files
 from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.manifests import (
@@ -37,11 +37,18 @@ def land_bundles(lake: Lake, files: DataFrame) -> DataFrame:
     Returns each expected file's status ('loaded', 'missing' or 'unreadable'), row_count and checksum, and
     whether its bundle has landed. For a bundle that had landed before, these come from its manifest.
     """
-    if not lake.raw.exists():
-        return _file_report(_land_new(lake, files))
-    earlier = materialize(_stored_manifests(lake, files.select(*BUNDLE).distinct()))
-    new = _land_new(lake, lookup(files, earlier.select(*BUNDLE), BUNDLE, "left_anti"))
-    return _file_report(union_all([new, earlier]))
+    expected = [f"{table}.csv" for table in lake.policies]
+    names = files.select(*BUNDLE, "filename", "file_id")
+    reports, fresh = [], names
+    if lake.raw.exists():
+        reports.append(materialize(_stored_manifests(lake, names.select(*BUNDLE).distinct())))
+        fresh = lookup(names, reports[0].select(*BUNDLE), BUNDLE, "left_anti")
+    wanted = files.where(delivered_name("filename").isin(expected))
+    copied = copied_with_measures(_first_of_each_name(wanted, names, fresh), raw_path(lake.raw, F.col("filename")))
+    bundles = materialize(_manifests(union_all([copied, fresh.select(*BUNDLE)]), expected))
+    as_json = F.to_json("manifest", {"pretty": "true"}).cast("binary")
+    write_files(bundles.where(F.size("manifest.files") > 0).withColumn(FILE_BYTES, as_json), manifest_path(lake.raw))
+    return _file_report(union_all([bundles, *reports]))
 
 
 def land_folder(lake: Lake, source_dir: str, run_date: str, site_id: int = 0) -> DataFrame:
@@ -62,35 +69,26 @@ def _stored_manifests(lake: Lake, bundles: DataFrame) -> DataFrame:
     return found.select(*BUNDLE, parse_manifest(F.col("content")).alias("manifest"))
 
 
-def _land_new(lake: Lake, files: DataFrame) -> DataFrame:
-    """Store the readable files and then their manifests. Returns every bundle's `manifest`, stored or not."""
-    bundles = materialize(_draft_manifests(files, [f"{table}.csv" for table in lake.policies]))
-    chosen = files.join(bundles.select(F.explode("file_ids").alias("file_id")), "file_id", "left_semi")
-    write_files(chosen, raw_path(lake.raw, F.col("filename")))
-    as_json = F.to_json("manifest", {"pretty": "true"}).cast("binary")
-    write_files(bundles.where(F.size("file_ids") > 0).withColumn(FILE_BYTES, as_json), manifest_path(lake.raw))
-    return bundles.drop("file_ids")
+def _first_of_each_name(files: DataFrame, names: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The files without those that have landed or repeat a name. That is settled on the names, so no content moves."""
+    first = first_per_key(fresh, [*BUNDLE, "filename"], ["file_id"])
+    key = F.col("file_id").cast("string").alias("file_key")
+    surplus = names.join(first.select("file_id"), "file_id", "left_anti").select(key)
+    return with_key_in(files.select("*", key), surplus, "file_key", "left_anti")
 
 
-def _draft_manifests(files: DataFrame, expected: list[str]) -> DataFrame:
-    """Per bundle, its manifest and the ids of the files to store. Only measures are shuffled, never content."""
-    is_expected = delivered_name("filename").isin(expected)
-    measured = first_per_key(with_measures(files.where(is_expected)), [*BUNDLE, "filename"], ["file_id"])
+def _manifests(measured: DataFrame, expected: list[str]) -> DataFrame:
+    """Each bundle with its `manifest`."""
     loaded_at = F.lit(datetime.now(timezone.utc).isoformat()).alias("loaded_at")
     readable = F.col("readable")
-    bundles = (
-        union_all([measured, files.where(~is_expected).select(*BUNDLE)])
-        .groupBy(*BUNDLE)
-        .agg(
-            F.collect_list(F.when(readable, F.col("file_id"))).alias("file_ids"),
-            _sorted_list(F.when(readable, F.struct("filename", "row_count", "checksum", loaded_at))).alias("files"),
-            _sorted_list(F.when(~readable, F.col("filename"))).alias("unreadable_files"),
-        )
+    bundles = measured.groupBy(*BUNDLE).agg(
+        _sorted_list(F.when(readable, F.struct("filename", "row_count", "checksum", loaded_at))).alias("files"),
+        _sorted_list(F.when(~readable, F.col("filename"))).alias("unreadable_files"),
     )
     present = F.transform(F.concat("files.filename", "unreadable_files"), lambda name: delivered_name(name))
     skipped = F.concat(F.array_except(F.lit(expected), present), "unreadable_files").alias("skipped_files")
     manifest = F.struct(RUN_DATE, "files", skipped, "unreadable_files").alias("manifest")
-    return bundles.select(*BUNDLE, "file_ids", manifest)
+    return bundles.select(*BUNDLE, manifest)
 
 
 def _sorted_list(values: Column) -> Column:

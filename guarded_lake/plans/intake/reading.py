@@ -1,93 +1,69 @@
-"""Check the headers of delivered CSV files and read their records."""
+"""Read stored CSV files: one of any size, or all that the sites landed for some run dates."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.csv_text import file_text, is_utf8
+from guarded_lake.errors import CheckFailed
 from guarded_lake.lake import Lake
-from guarded_lake.operators.shaping import computed_once
 from guarded_lake.operators.validation import MALFORMED_RECORD
-from guarded_lake.policy import HEALTH_TABLES, PATIENTS, RUN_DATE, TablePolicy
+from guarded_lake.plans.intake.headers import HeaderSurvey, admit_headers, survey_headers
+from guarded_lake.policy import MEDICATIONS, PATIENTS, RUN_DATE, TablePolicy
 from guarded_lake.records import Records
-from guarded_lake.session import literal_frame, materialize, union_all
-from guarded_lake.sources.csv_files import (
-    as_delivery,
-    header_columns,
-    names_required_columns,
-    parse_csv_cells,
-    read_csv_files,
-    without_aliases,
-)
-from guarded_lake.sources.csv_pieces import SIZED_FILES, csv_pieces
-from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, with_size_and_header
+from guarded_lake.session import literal_frame, new_scratch_folder
+from guarded_lake.sources.csv_files import as_delivery, parse_csv_cells
+from guarded_lake.sources.csv_pieces import FAULT, PIECE_BYTES, load_pieces, plan_pieces
+from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, store_blocks
+from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.inputs import read_input
-from guarded_lake.sources.manifests import delivered_name, landed_bundles, landed_run_dates, listed_files
+from guarded_lake.sources.manifests import delivered_name, landed_run_dates, listed_files
 from guarded_lake.sources.tables import empty_frame
 
-# A larger file is cut into pieces, so that no task has to read all of it.
-WHOLE_FILE_BYTES = 512 << 20
-# Spark's reader is the faster one, but it needs every path in the plan, and a scan for each different header.
-MAX_PLANNED_BUNDLES = 200
+# The medications of the large sender, who adds a payer and instructions.
+LARGE_SENDER = replace(
+    MEDICATIONS,
+    columns=tuple("start_at stop_at patient payer encounter code description dispenses total_cost instructions".split()),
+)
+
 
+@dataclass(frozen=True)
+class _LandedFiles:
+    """The planned pieces of the files that some run dates' manifests list, and what their headers say."""
 
-def check_headers(files: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> DataFrame:
-    """The tables' files, with the verdict on each header in `status`, `missing_columns` and `extra_columns`.
+    pieces: DataFrame
+    survey: HeaderSurvey
+    piece_bytes: int
 
-    The status is the first that applies of 'unreadable', 'empty', 'missing_required', 'different_columns',
-    'reordered' and 'ok'.
-    """
-    by_filename = {f"{name}.csv": policy for name, policy in policies.items()}
-
-    def of_file(value: Callable[[TablePolicy], Column]) -> Column:
-        return F.coalesce(*[F.when(F.col("filename") == name, value(policy)) for name, policy in by_filename.items()])
-
-    def listed(columns: Callable[[TablePolicy], Sequence[str]]) -> Column:
-        lists = [",".join(columns(policy)).lower() for policy in by_filename.values()]
-        by_name = F.map_from_arrays(F.lit(list(by_filename)), F.lit(lists))
-        return F.array_remove(F.split(by_name[F.col("filename")], ","), "")
-
-    content, names = F.col(FILE_BYTES), F.expr("split(nullif(header, ''), ',')")
-    first_line = F.regexp_extract(file_text(content), r"\A[^\r\n]*+", 0)
-    header = F.when(is_utf8(content), F.lower(F.replace(first_line, F.lit('"'))))
-    compared = (
-        computed_once(files.where(F.col("filename").isin(list(by_filename))), "header", header)
-        .withColumn("names", of_file(lambda policy: without_aliases(names, policy)))
-        .withColumns({"expected": listed(header_columns), "required": listed(lambda policy: policy.required)})
-        .withColumn("missing", F.array_except("expected", "names"))
-        .withColumn("extra", F.expr("filter(names, name -> NOT array_contains(expected, name))"))
-    )
-    return compared.selectExpr(
-        *files.columns,
-        """CASE
-            WHEN header IS NULL THEN 'unreadable'
-            WHEN header = '' THEN 'empty'
-            WHEN arrays_overlap(missing, required) THEN 'missing_required'
-            WHEN size(missing) + size(extra) > 0 THEN 'different_columns'
-            WHEN names != expected THEN 'reordered'
-            ELSE 'ok'
-        END AS status""",
-        "array_join(missing, ',') AS missing_columns",
-        "array_join(extra, ',') AS extra_columns",
-    )
-
-
-def read_landed(lake: Lake, *run_dates: str) -> dict[str, DataFrame]:
-    """The rows that all sites landed for the run dates, by table. Tables without a file are absent.
-
-    Only files that a manifest lists are read, so a landing in progress is never curated.
+    @classmethod
+    def scan(cls, lake: Lake, run_dates: list[str], piece_bytes: int) -> _LandedFiles:
+        table_name = F.regexp_replace(delivered_name("filename"), r"\.csv\z", "").alias("table_name")
+        listed = listed_files(lake.raw, run_dates).select(table_name, RUN_DATE, SOURCE_PATH)
+        pieces = plan_pieces(listed.where(F.col("table_name").isin(list(lake.policies))), piece_bytes)
+        files = pieces.where(F.isnotnull("header")).withColumnRenamed(SOURCE_PATH, "file")
+        return cls(pieces, survey_headers(files, lake.policies), piece_bytes)
+
+    def rows(self, policies: Mapping[str, TablePolicy]) -> dict[str, DataFrame]:
+        def of_table(table: str, size: int) -> DataFrame:
+            own = self.pieces.where(F.col("table_name") == table).drop("table_name", "size")
+            return as_delivery(parse_csv_cells(load_pieces(own, size, self.piece_bytes), policies[table]), policies[table])
+
+        return {table: of_table(table, size) for table, size in self.survey.readable_bytes.items()}
+
+
+def read_landed(lake: Lake, *run_dates: str, piece_bytes: int = PIECE_BYTES) -> dict[str, DataFrame]:
+    """The rows that all sites landed for the run dates, by table. Tables without a readable file are absent.
+
+    Only files that a manifest lists are read, so a landing in progress is never curated. Their headers go through
+    `admit_headers` first, so the rows have every delivered column.
     """
-    bundles = landed_bundles(lake.raw, run_dates)
-    table_name = F.regexp_replace(delivered_name("filename"), r"\.csv\z", "").alias("table_name")
-    listed = listed_files(lake.raw, bundles).select(table_name, RUN_DATE, SOURCE_PATH)
-    files = with_size_and_header(listed.where(F.col("table_name").isin(list(lake.policies)))).where("header != ''")
-    tables = _read_by_layout(lake, files) if len(bundles) <= MAX_PLANNED_BUNDLES else _read_in_pieces(lake, files)
-    return {name: as_delivery(tables[name], policy) for name, policy in lake.policies.items() if name in tables}
+    landed = _LandedFiles.scan(lake, list(run_dates), piece_bytes)
+    admit_headers(lake, landed.survey)
+    return landed.rows(lake.policies)
 
 
 def landed_records(lake: Lake) -> Records:
@@ -95,55 +71,47 @@ def landed_records(lake: Lake) -> Records:
 
     @cache
     def landed() -> dict[str, DataFrame]:
-        return read_landed(lake, *landed_run_dates(lake.raw))
+        return _LandedFiles.scan(lake, list(landed_run_dates(lake.raw)), PIECE_BYTES).rows(lake.policies)
 
     def read(table: str) -> DataFrame:
         types = lake.policies[table].delivered_types
         return landed()[table].select(*types) if table in landed() else empty_frame(lake.spark, types)
 
-    return Records(read, lake.policies)
+    return Records(read, lake.policies, lake.cipher)
 
 
-def _read_by_layout(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
-    """Give each run date's files with the same header one scan by Spark's own reader.
+def read_csv_file(spark: SparkSession, path: str, policy: TablePolicy, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The records of one stored CSV file, as `parse_csv_cells` gives them. Many tasks share the work.
 
-    Large files are read in pieces instead. So are files without a usable header, because Spark's reader would
-    write their first line to its log.
+    Raises:
+        CheckFailed: the file has one of the faults of `plan_pieces`, such as having no header.
     """
-    layouts, in_pieces = defaultdict(list), defaultdict(list)
-    for table, run_date, path, size, header in files.collect():
-        if size <= WHOLE_FILE_BYTES and names_required_columns(header, lake.policies[table]):
-            layouts[table, run_date, header].append(path)
-        else:
-            in_pieces[table].append((run_date, path, size))
-
-    scans = defaultdict(list)
-    for (table, run_date, header), paths in layouts.items():
-        records = read_csv_files(lake.spark, paths, header, lake.policies[table])
-        scans[table].append(records.withColumn(RUN_DATE, F.lit(run_date)))
-    for table, sized in in_pieces.items():
-        pieces = csv_pieces(literal_frame(lake.spark, sized, SIZED_FILES))
-        scans[table].append(parse_csv_cells(pieces, lake.policies[table]))
-    return {table: union_all(frames) for table, frames in scans.items()}
-
-
-def _read_in_pieces(lake: Lake, files: DataFrame) -> dict[str, DataFrame]:
-    """One scan per table, whose tasks find each file's columns themselves. The list of files is never collected."""
-    sized = materialize(files.drop("header"))
-    return {
-        table: parse_csv_cells(csv_pieces(sized.where(F.col("table_name") == table)), lake.policies[table])
-        for (table,) in sized.select("table_name").distinct().collect()
-    }
-
-
-def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missing, unexpected and reordered columns in every CSV file before any of them is read."""
-    checked = check_headers(read_input(spark, data_dir, "bundle_files"))
-    return checked.select("file_id", "status", "missing_columns", "extra_columns")
+    file = literal_frame(spark, [(Folder(spark, path).qualified().path,)], f"{SOURCE_PATH} string")
+    pieces = plan_pieces(file, piece_bytes)
+    report = pieces.where(F.isnotnull("header")).select(SOURCE_PATH, "size", FAULT)
+    _, size, fault = report.first()
+    if fault:
+        raise CheckFailed(f"{path} can't be read: {fault}", report)
+    return parse_csv_cells(load_pieces(pieces.drop("size"), size, piece_bytes), policy)
+
+
+def stored_large_file(spark: SparkSession, data_dir: str) -> str | None:
+    """Store the file that arrived in blocks, and return its path. None if no block has arrived."""
+    file = new_scratch_folder(spark).child("medications.csv")
+    store_blocks(read_input(spark, data_dir, "large_csv_blocks"), file)
+    return file.path if file.exists() else None
+
+
+def read_large_csv_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the large sender's medications. `ragged` marks those that don't fit the header."""
+    if path := stored_large_file(spark, data_dir):
+        records = read_csv_file(spark, path, LARGE_SENDER)
+        return records.select(*LARGE_SENDER.columns, F.isnotnull(MALFORMED_RECORD).alias("ragged"))
+    return empty_frame(spark, dict.fromkeys(LARGE_SENDER.columns, "string") | {"ragged": "boolean"})
 
 
 def read_patient_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All patient records in the inbox as one table. `ragged` marks records with too few or too many fields."""
     files = read_input(spark, data_dir, "bundle_files").where("area = 'inbox' AND filename = 'patients.csv'")
-    records = parse_csv_cells(files.select("file_id", FILE_BYTES), PATIENTS)
+    records = parse_csv_cells(files.select("file_id", FILE_BYTES), replace(PATIENTS, aliases={}))
     return records.select("file_id", *PATIENTS.columns, F.isnotnull(MALFORMED_RECORD).alias("ragged"))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from guarded_lake.functions.csv_text import data_line_count
 from guarded_lake.operators.dedupe import first_per_key
-from guarded_lake.plans.intake.reading import check_headers
-from guarded_lake.policy import HEALTH_TABLES, TablePolicy
+from guarded_lake.plans.intake.headers import check_headers
+from guarded_lake.policy import AGREED_HEADERS, TablePolicy
 from guarded_lake.session import union_all
 from guarded_lake.sources.files import FILE_BYTES
 from guarded_lake.sources.inputs import read_input
@@ -20,7 +20,7 @@ UNUSABLE_HEADERS = ("unreadable", "empty", "missing_required")
 DRIFTED_HEADERS = ("different_columns", "reordered")
 
 
-def score_sites(files: DataFrame, policies: Mapping[str, TablePolicy] = HEALTH_TABLES) -> DataFrame:
+def score_sites(files: DataFrame, policies: Mapping[str, TablePolicy] = AGREED_HEADERS) -> DataFrame:
     """Per site, its bundles and how many of their files are missing, unusable, drifted or stale.
 
     No row of an unusable file can be curated. A drifted one can be read, but its header isn't the agreed one.

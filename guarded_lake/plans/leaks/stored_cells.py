@@ -1,16 +1,18 @@
-"""Check stored sensitive cells, as they are, for plaintext that is known to belong to patients."""
+"""Check stored cells, as they are, for plaintext that is known to belong to patients."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.errors import CheckFailed, LakeError
+from guarded_lake.functions.csv_text import is_utf8
 from guarded_lake.lake import Lake
 from guarded_lake.operators.dedupe import first_per_key
-from guarded_lake.operators.shaping import cells, of_table
+from guarded_lake.operators.protection import as_text, is_text
+from guarded_lake.operators.shaping import cells, of_runs, of_table, total
 from guarded_lake.operators.substrings import flag_containing
 from guarded_lake.policy import KEY_ID, PATIENTS, RUN_DATE, TablePolicy
 from guarded_lake.sandbox import sandbox_with_sealed_patients
@@ -27,35 +29,48 @@ LEAK_REPORT = (
 
 
 def leak_report(
-    lake: Lake, known: DataFrame | None = None, tables: Sequence[str] = (), run_date: str | None = None
+    lake: Lake,
+    known: DataFrame | None = None,
+    tables: Sequence[str] = (),
+    run_date: str | None = None,
+    any_text: bool = True,
+    readable_columns: bool = True,
 ) -> DataFrame:
-    """Scan every non-null sensitive cell, or those of some tables or one run, and count the leaks per column.
+    """Scan every non-null stored cell, or those of some tables or one run, and count the leaks per column.
 
-    A text cell leaks if it contains a `known_text`. For the lake's own cells there is a stronger test that
-    needs no list and that random bytes can't fail by chance: they leak if they hold any text at all.
-    `gate_passed` is the verdict on the whole report.
+    A cell leaks if its stored bytes contain a `known_text`, unless it is properly encrypted. With `any_text`, one of
+    the lake's own sensitive cells also leaks if it holds any text at all, which takes no list. Without a list, or
+    without `readable_columns`, only sensitive columns are scanned. `gate_passed` is the verdict on the whole report.
     """
-    names = [name for name in tables or lake.policies if lake.policies[name].sealed_columns]
-    counts = []
-    if names:
-        checked = union_all(of_table(_checked_cells(lake, name, known), name) for name in names)
-        if run_date is not None:
-            checked = checked.where(F.col(RUN_DATE) == run_date)
-        per_column = checked.groupBy("table_name", RUN_DATE, "column_name")
-        counts = per_column.agg(F.count("leaks"), F.count_if("leaks")).collect()
+    scanned = []
+    for table in tables or lake.policies:
+        policy = lake.policies[table]
+        if columns := policy.columns if readable_columns and known is not None else policy.sealed_columns:
+            if known is None and table in lake.fernet_tables:
+                raise LakeError(f"checking the text cells of {table} takes a list of known values")
+            rows = lake.stored(table) if run_date is None else of_runs(lake.stored(table), [run_date])
+            scanned.append(of_table(_stored_cells(rows, policy, columns), table))
+    counts = _count_leaks(lake, union_all(scanned), known, any_text) if scanned else []
     gate_passed = not any(leaking for *_, leaking in counts)
     return literal_frame(lake.spark, [(*row, not row[-1], gate_passed) for row in counts], LEAK_REPORT)
 
 
 def require_no_leaks(
-    lake: Lake, known: DataFrame | None = None, tables: Sequence[str] = (), run_date: str | None = None
+    lake: Lake,
+    known: DataFrame | None = None,
+    tables: Sequence[str] = (),
+    run_date: str | None = None,
+    any_text: bool = True,
 ) -> DataFrame:
-    """Store the leak report under `leak_reports`, and return it if it is clean.
+    """Store the whole leak report under `leak_reports`, and return it if it is clean.
 
     Raises:
+        LakeError: there is no such lake or run, so nothing could be checked.
         CheckFailed: a cell leaks. The report is stored all the same.
     """
-    report = leak_report(lake, known, tables, run_date)
+    if not any(_holds(lake, table, run_date) for table in tables or lake.policies):
+        raise LakeError(f"{lake.root.path} holds no curated table" + (f" for {run_date}" if run_date else ""))
+    report = leak_report(lake, known, tables, run_date, any_text)
     SnapshotTable(lake.root.child("leak_reports"), dict(report.dtypes)).publish(report.coalesce(1))
     failed = {f"{row.table_name}.{row.column_name}" for row in report.where("NOT column_passed").collect()}
     if failed:
@@ -63,19 +78,47 @@ def require_no_leaks(
     return report
 
 
-def _checked_cells(lake: Lake, table: str, known: DataFrame | None) -> DataFrame:
-    """run_date, column_name and leaks for each sensitive cell. `leaks` is null where the cell is."""
-    policy, rows = lake.policies[table], lake.stored(table)
-    if KEY_ID in rows.columns:
-        verdicts = cells(lake.cipher.exposed(rows, policy), policy.sealed_columns, [RUN_DATE])
-        return verdicts.withColumnRenamed("cell", "leaks")
-    if known is None:
-        raise LakeError(f"checking the text cells of {table} takes a list of known values")
-    return _flag_known(cells(rows, policy.sealed_columns, [RUN_DATE]), known).drop("cell")
+def leaks_by_column(lake: Lake, report: DataFrame) -> DataFrame:
+    """A leak report summed over its run dates, with a row for every column of the lake's tables."""
+    names = [(table, column) for table, policy in lake.policies.items() for column in policy.columns]
+    every_column = literal_frame(lake.spark, names, "table_name string, column_name string")
+    sums = total("checked_cells").alias("checked_cells"), total("leaking_cells").alias("leaking_cells")
+    summed = union_all([every_column, report]).groupBy("table_name", "column_name").agg(*sums)
+    return summed.withColumn("gate_passed", F.lit(report.where("NOT gate_passed").isEmpty()))
 
 
-def _flag_known(rows: DataFrame, known: DataFrame) -> DataFrame:
-    return flag_containing(rows, "cell", known.select(F.col("known_text").alias("value")), "leaks")
+def _holds(lake: Lake, table: str, run_date: str | None) -> bool:
+    if table in lake.fernet_tables:
+        return run_date is None or not of_runs(lake.stored(table), [run_date]).isEmpty()
+    return lake.curated(table).folder.exists() if run_date is None else (run_date,) in lake.curated(table).partitions()
+
+
+def _stored_cells(rows: DataFrame, policy: TablePolicy, columns: Sequence[str]) -> DataFrame:
+    """run_date, column_name and the bytes of each `cell`. Those that should be sealed also have their key_id."""
+    as_bytes = rows.withColumns({column: F.col(column).cast("string").cast("binary") for column in columns})
+    if KEY_ID not in rows.columns:
+        return cells(as_bytes, columns, [RUN_DATE])
+    is_sealed = F.col("column_name").isin(policy.sealed_columns)
+    return cells(as_bytes, columns, [RUN_DATE, KEY_ID]).withColumn(KEY_ID, F.when(is_sealed, F.nvl(KEY_ID, F.lit(""))))
+
+
+def _count_leaks(lake: Lake, stored: DataFrame, known: DataFrame | None, any_text: bool) -> list[Row]:
+    """Random bytes may look like a leak by chance. Just those few cells are decrypted, to clear them."""
+    cell, leaks = F.col("cell"), F.lit(False)
+    if known is not None:
+        # Bytes that aren't UTF-8 throughout are searched both as that and as Latin-1.
+        either = F.concat_ws("\N{REPLACEMENT CHARACTER}", F.make_valid_utf8(cell.cast("string")), as_text(cell))
+        searched = stored.withColumn("text", F.when(is_utf8(cell), cell.cast("string")).otherwise(either))
+        stored, leaks = _flag_known(searched, known, "text"), F.col("leaks")
+    if KEY_ID in stored.columns:
+        suspect = leaks | is_text(cell) if any_text else leaks
+        opens = lake.cipher.opens(cell, F.col("table_name"), F.col("column_name"))
+        leaks = F.when(F.isnull(KEY_ID), leaks).when(suspect, ~opens)
+    return stored.groupBy("table_name", RUN_DATE, "column_name").agg(F.count(cell), F.count_if(leaks)).collect()
+
+
+def _flag_known(rows: DataFrame, known: DataFrame, text: str = "cell") -> DataFrame:
+    return flag_containing(rows, text, known.select(F.col("known_text").alias("value")), "leaks")
 
 
 def spot_check(rows: DataFrame, policy: TablePolicy, known: DataFrame, size: int = SPOT_CHECK_CELLS) -> DataFrame:
@@ -92,7 +135,8 @@ def spot_check(rows: DataFrame, policy: TablePolicy, known: DataFrame, size: int
 def plaintext_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan all sensitive cells of stored patients for known plaintext, and give the gate's verdict."""
     lake = sandbox_with_sealed_patients(spark, data_dir)
-    return leak_report(lake, read_input(spark, data_dir, "known_values"), ["patients"]).drop("table_name")
+    known = read_input(spark, data_dir, "known_values")
+    return leak_report(lake, known, ["patients"], readable_columns=False).drop("table_name")
 
 
 def leak_spot_check_sample(spark: SparkSession, data_dir: str) -> DataFrame:

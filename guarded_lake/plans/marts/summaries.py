@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.catalog import MartEntry
 from guarded_lake.functions.parsing import age_band, month_label, parse_year
 from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import run_dates_in, total
@@ -59,13 +60,7 @@ def prescription_counts_per_delivery(records: Records) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A summary that is built for every run.
-
-    Attributes:
-        sources: the tables it is built from, the counted one last. A role must be allowed all of them to read it.
-        measure: the column that counts source rows.
-        order: the order in which it is stored and reported. A leading '-' sorts downwards.
-    """
+    """A summary that is built for every run. `measure` counts source rows; `MartEntry` explains the rest."""
 
     name: str
     sources: tuple[str, ...]
@@ -74,16 +69,13 @@ class Mart:
     order: tuple[str, ...]
     summarise: Callable[[Records], DataFrame]
 
-    def sort_columns(self) -> list[Column]:
-        return [F.desc(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in self.order]
-
-    def store(self, lake: Lake, rows: DataFrame) -> None:
-        """Store summary rows in order, replacing the run dates that they carry."""
-        lake.mart(self.name, self.types).replace(rows.orderBy(RUN_DATE, *self.sort_columns()))
+    @property
+    def entry(self) -> MartEntry:
+        return MartEntry(self.name, self.sources, self.types, self.order)
 
     def build(self, lake: Lake, records: Records, run_date: str) -> DataFrame:
         """Summarise the records under a run date, replacing only that run date, and return what is stored."""
-        return lake.publish_mart(self.name, self.summarise(records), run_date, self.sort_columns())
+        return lake.publish_mart(self.name, self.summarise(records), run_date, self.sources, self.order)
 
 
 CONDITION_PREVALENCE = Mart(
@@ -114,7 +106,7 @@ MARTS: Mapping[str, Mart] = {mart.name: mart for mart in (CONDITION_PREVALENCE,
 
 
 def build_marts(lake: Lake, run_date: str, as_of: bool = False) -> DataFrame:
-    """Build the standard marts from the curated zone, without any key, and report what each one holds.
+    """Build the standard marts from the curated zone, without decrypting, and report what each one holds.
 
     They cover the whole zone, or with `as_of` only the deliveries up to the run date. A lake whose policy leaves
     out a mart's source tables doesn't get that mart.

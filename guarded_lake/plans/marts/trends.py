@@ -74,7 +74,7 @@ def prevalence_rates(records: Records, year: int = REPORTING_YEAR) -> DataFrame:
 def monthly_condition_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the mart of monthly cases and first-time patients per condition."""
     cases = condition_cases(Records.from_folder(spark, data_dir))
-    return sandbox_lake(spark).publish_mart("condition_cases", cases, today())
+    return sandbox_lake(spark).publish_mart("condition_cases", cases, today(), ["conditions"])
 
 
 def medication_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,33 +3,41 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.numbering import with_row_numbers
 from guarded_lake.records import Records
+from guarded_lake.session import materialize, materialize_with_total
 
 SEGMENTS = 6
-# Centres are dense, so a longer code list than this is hashed into as many dimensions.
-MAX_DIMENSIONS = 1 << 17
+
+
+def patient_vectors(records: Records) -> DataFrame:
+    """patient, code_count and `features`: a sparse vector of length one, with a dimension of its own for every code."""
+    diagnoses = records.valid("conditions").select("patient", "code").distinct()
+    numbered = with_row_numbers(materialize(diagnoses.select("code").distinct()), F.xxhash64("code"), "dimension")
+    codes, dimensions = materialize_with_total(numbered)
+    indices = F.sort_array(F.collect_list("dimension")).alias("indices")
+    patients = materialize(lookup(diagnoses, codes, "code").groupBy("patient").agg(indices))
+
+    # No built-in function makes a sparse vector, but Spark reads one from the JSON of its fields.
+    values = F.expr("array_repeat(1 / sqrt(size(indices)), size(indices))").alias("values")
+    fields = F.struct(F.lit(0).alias("type"), F.lit(dimensions).alias("size"), "indices", values).alias("vector")
+    features = F.from_json(F.to_json(F.struct(fields)), StructType().add("vector", VectorUDT()))["vector"]
+    return patients.select("patient", F.size("indices").cast("bigint").alias("code_count"), features.alias("features"))
 
 
 def segment_patients(records: Records, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """patient, code_count and segment, by k-means on each patient's codes as a vector of length one."""
-    diagnoses = records.valid("conditions").select("patient", "code")
-    patients = diagnoses.groupBy("patient").agg(F.collect_set("code").alias("codes"))
-    code_list = sorted(code for (code,) in diagnoses.select("code").distinct().limit(MAX_DIMENSIONS + 1).collect())
-    code_count = F.size("codes").cast("bigint").alias("code_count")
-    if not code_list:
-        return patients.select("patient", code_count, F.lit(0).alias("segment"))
-
-    if len(code_list) <= MAX_DIMENSIONS:
-        encoder = CountVectorizerModel.from_vocabulary(code_list, inputCol="codes", outputCol="flags")
-    else:
-        encoder = HashingTF(numFeatures=MAX_DIMENSIONS, binary=True, inputCol="codes", outputCol="flags")
-    vectors = Normalizer(inputCol="flags", outputCol="features").transform(encoder.transform(patients))
+    vectors = patient_vectors(records)
+    if vectors.isEmpty():
+        return vectors.select("patient", "code_count", F.lit(0).alias("segment"))
     model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).select("patient", code_count, "segment")
+    return model.transform(vectors).drop("features")
 
 
 def patient_condition_segments(spark: SparkSession, data_dir: str) -> DataFrame:

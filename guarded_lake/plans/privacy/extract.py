@@ -18,6 +18,7 @@ MAX_SHIFT_DAYS = 365
 OLDEST_AGE_BAND = 90
 
 EXTRACT_NAME = "extracts/encounters"
+EXTRACT_SOURCES = ("patients", "encounters")
 EXTRACT_TYPES = {
     "encounter_token": "string",
     PATIENT_TOKEN: "string",
@@ -61,7 +62,7 @@ def export_encounters(gate: AccessGate, role: str, records: Records | None = Non
         AccessDenied: the role may not read patients or encounters.
     """
     lake = gate.lake
-    gate.authorize_derived(role, EXTRACT_NAME, ("patients", "encounters"), list(EXTRACT_TYPES)).raise_if_denied()
+    gate.authorize_derived(role, EXTRACT_NAME, EXTRACT_SOURCES, list(EXTRACT_TYPES)).raise_if_denied()
     extract = SnapshotTable(lake.root.child(EXTRACT_NAME), EXTRACT_TYPES)
     extract.publish(deidentify_encounters(records or lake.records(), lake.cipher))
     return extract.read()

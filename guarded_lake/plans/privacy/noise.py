@@ -41,4 +41,4 @@ def private_volume(
 def noisy_encounter_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish monthly visit counts by class so that no patient's presence can be told from them."""
     volume = private_volume(Records.from_folder(spark, data_dir))
-    return sandbox_lake(spark).publish_mart("private_encounter_volume", volume, today())
+    return sandbox_lake(spark).publish_mart("private_encounter_volume", volume, today(), ["encounters"])

@@ -28,19 +28,19 @@ def publishable_prevalence(records: Records, threshold: int = SMALLEST_PUBLISHED
 
 
 def publishable_monthly_cases(records: Records, threshold: int = SMALLEST_PUBLISHED_COUNT) -> DataFrame:
-    """Dated conditions per code and month, with totals under null, in which no small count can be recovered."""
-    dated = records.current("conditions", "code", "start_at").withColumn("month", parse_month("start_at"))
-    table = suppress_with_totals(dated.where(F.isnotnull("month")), "code", "month", threshold)
+    """Dated conditions per code and month, with totals under null, in which no count of few people can be recovered."""
+    dated = records.current("conditions", "code", "patient", "start_at").withColumn("month", parse_month("start_at"))
+    table = suppress_with_totals(dated.where(F.isnotnull("month")), "code", "month", threshold, person="patient")
     return table.withColumnRenamed("count", "cases")
 
 
 def suppress_small_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish condition prevalence by age band and gender, with counts of fewer than 11 patients withheld."""
     prevalence = publishable_prevalence(Records.from_folder(spark, data_dir))
-    return sandbox_lake(spark).publish_mart("published_prevalence", prevalence, today())
+    return sandbox_lake(spark).publish_mart("published_prevalence", prevalence, today(), ["patients", "conditions"])
 
 
 def complementary_cell_suppression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish condition counts by month with row and column totals, hiding enough to protect the small ones."""
     cases = publishable_monthly_cases(Records.from_folder(spark, data_dir))
-    return sandbox_lake(spark).publish_mart("published_monthly_cases", cases, today())
+    return sandbox_lake(spark).publish_mart("published_monthly_cases", cases, today(), ["conditions"])

@@ -12,7 +12,7 @@ from guarded_lake.errors import KeyringError
 from guarded_lake.functions import crypto
 from guarded_lake.inventory import sealed_copies
 from guarded_lake.lake import Lake
-from guarded_lake.operators.protection import Cipher, data_key_id, filled_cells
+from guarded_lake.operators.protection import Cipher, as_text, data_key_id, filled_cells, is_text
 from guarded_lake.operators.shaping import cells, of_table, total
 from guarded_lake.policy import KEY_ID, RUN_DATE, TablePolicy
 from guarded_lake.sandbox import sandbox_with_sealed_patients
@@ -33,9 +33,14 @@ def cell_states(lake: Lake, table: str) -> DataFrame:
     policy, rows = lake.policies[table], lake.stored(table)
     columns, cell = policy.sealed_columns, F.col("cell")
     if KEY_ID in rows.columns:
-        scanned = cells(lake.cipher.authenticated(rows, policy), columns, [RUN_DATE, KEY_ID])
+        scanned = cells(rows, columns, [RUN_DATE, KEY_ID])
         key_state = F.when(data_key_id() == lake.keyring.current_id, "current_key").otherwise("retired_key")
-        state = F.when(cell.isNull(), "null").when(cell, key_state).otherwise("unverified")
+        state = (
+            F.when(cell.isNull(), "null")
+            .when(lake.cipher.opens(cell, F.lit(policy.name), F.col("column_name")), key_state)
+            .when(is_text(cell), "plaintext")
+            .otherwise("unverified")
+        )
     else:
         keys = lake.cipher.fernet_keys
         key_states = [F.lit("retired_key" if place else "current_key") for place in range(len(keys))]
@@ -53,7 +58,7 @@ def rotate_table(lake: Lake, table: str) -> DataFrame:
     A cell that an older key opens is encrypted anew, and one that was never encrypted is sealed as it
     stands. Ciphertext that no key opens is quarantined first and then becomes null. The old files stay
     readable until the new ones are complete, and a Fernet table is never changed at all. Run dates that are
-    under the current key already are skipped, so an interrupted rotation can simply be started again.
+    wholly under the current key are skipped, so an interrupted rotation can simply be started again.
 
     Returns the rewritten rows, sealed, each with its rotated_cells, sealed_cells and lost_cells.
 
@@ -61,7 +66,7 @@ def rotate_table(lake: Lake, table: str) -> DataFrame:
         KeyringError: rows name a data key that the keyring lacks. Rotating would lose all their cells.
     """
     policy, curated = lake.policies[table], lake.curated(table)
-    run_dates = None if table in lake.fernet_tables else _stale_partitions(lake, curated)
+    run_dates = None if table in lake.fernet_tables else _stale_partitions(lake, curated, policy)
     rewritten = replace(curated, types={**curated.types, **dict.fromkeys(ROTATION_COUNTS, "int")})
     if run_dates != []:
         rows = lake.stored(table) if run_dates is None else curated.read(run_dates)
@@ -94,10 +99,12 @@ def rotate_lake(lake: Lake) -> DataFrame:
     return union_all(run_concurrently(lake.spark, rotations))
 
 
-def _stale_partitions(lake: Lake, storage: PartitionedTable) -> list[list[str]]:
-    """The partitions with a row under an older key, from a scan of the key ids alone."""
-    keyed = storage.read().select(storage.partition_values(), data_key_id().alias("data_key"))
-    stale = keyed.where(~F.col("data_key").eqNullSafe(lake.keyring.current_id)).distinct().collect()
+def _stale_partitions(lake: Lake, storage: PartitionedTable, policy: TablePolicy | None = None) -> list[list[str]]:
+    """The partitions with a row under an older key or, given the policy, with a cell that was never encrypted."""
+    is_stale = ~data_key_id().eqNullSafe(lake.keyring.current_id)
+    for column in policy.sealed_columns if policy else ():
+        is_stale |= is_text(F.col(column)) & ~lake.cipher.opens(F.col(column), F.lit(policy.name), F.lit(column))
+    stale = storage.read().where(is_stale).select(storage.partition_values(), data_key_id()).distinct().collect()
     if missing := {str(key) for _, key in stale} - lake.keyring.data_keys.keys():
         raise KeyringError(f"{storage.folder.path} needs keys that were not supplied: {', '.join(sorted(missing))}")
     return [partition for partition, _ in stale]
@@ -110,10 +117,13 @@ def _opened(cipher: Cipher, rows: DataFrame, policy: TablePolicy) -> DataFrame:
     copies = {_stored(name): F.col(name) for name in columns}
     copies[_stored(KEY_ID)] = F.lit("fernet") if holds_fernet else F.col(KEY_ID)
     opened = cipher.try_unseal(rows.withColumns(copies), policy).withColumn("rotated_cells", filled_cells(columns))
-    if holds_fernet:
-        opened = opened.withColumns(
-            {name: F.coalesce(name, F.when(~_looks_like_fernet(cell), cell)) for name, cell in as_stored.items()}
-        )
+
+    def never_encrypted(cell: Column) -> Column:
+        return F.when(~_looks_like_fernet(cell), cell) if holds_fernet else F.when(is_text(cell), as_text(cell))
+
+    opened = opened.withColumns(
+        {name: F.coalesce(F.col(name).cast("string"), never_encrypted(cell)) for name, cell in as_stored.items()}
+    )
     unopened = [
         F.struct(F.lit(name).alias("column_name"), F.when(F.isnull(name), cell.cast("binary")).alias("cell"))
         for name, cell in as_stored.items()

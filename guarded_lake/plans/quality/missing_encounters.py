@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import parse_date
 from guarded_lake.operators.joins import lookup
-from guarded_lake.operators.shaping import of_table
+from guarded_lake.operators.protection import ROW_TOKEN, Cipher
 from guarded_lake.policy import RUN_DATE
 from guarded_lake.records import Records
+from guarded_lake.sandbox import sample_keyring
 from guarded_lake.session import union_all
 
 # The column that dates the rows of each clinical table.
@@ -21,19 +22,36 @@ EVENT_TIMES = {
 }
 
 
+def rows_without_encounter(records: Records) -> DataFrame:
+    """Each distinct row that lacks nothing but its encounter, in full and with the keyed token that reports name it by."""
+
+    def of(table: str) -> DataFrame:
+        policy = records.policies[table]
+        others = [column for column in policy.required if column != "encounter"]
+        lacking = records.delivered(table).where(F.isnull("encounter")).dropna(subset=others)
+        spelled = F.concat_ws(",", *[F.coalesce(F.hex(F.col(name).cast("string")), F.lit("-")) for name in policy.columns])
+        first_sent = lacking.groupBy(*policy.columns).agg(F.min(RUN_DATE).alias(RUN_DATE))
+        return first_sent.select(
+            F.lit(table).alias("table_name"),
+            RUN_DATE,
+            records.cipher.token(spelled).alias(ROW_TOKEN),
+            "patient",
+            "code",
+            F.col(EVENT_TIMES[table]).alias("event_at"),
+            F.to_json(F.struct(*policy.columns)).alias("record"),
+        )
+
+    return union_all(of(table) for table in EVENT_TIMES if table in records.policies)
+
+
 def suggested_encounters(records: Records) -> DataFrame:
     """Each distinct row that lacks nothing but its encounter, with the patient's visits that began on its day.
 
     `suggested_encounter` is set if there is exactly one such visit. It is for the sender to confirm: nothing
-    leaves the quarantine on a guess. Visits are counted per patient and day before the join.
+    leaves the quarantine on a guess. A row is named by the run date that first brought it and by its `row_token`,
+    which `rows_without_encounter` resolves. Visits are counted per patient and day before the join.
     """
-
-    def without_encounter(table: str) -> DataFrame:
-        others = [column for column in records.policies[table].required if column != "encounter"]
-        rows = records.delivered(table).where(F.isnull("encounter")).dropna(subset=others).drop(RUN_DATE).distinct()
-        return of_table(rows.select("patient", "code", F.col(EVENT_TIMES[table]).alias("event_at")), table)
-
-    rows = union_all(without_encounter(table) for table in EVENT_TIMES if table in records.policies)
+    rows = rows_without_encounter(records)
     visits = (
         records.current("encounters", "id", "patient", "start_at")
         .groupBy("patient", parse_date("start_at").alias("day"))
@@ -41,6 +59,8 @@ def suggested_encounters(records: Records) -> DataFrame:
     )
     return lookup(rows.withColumn("day", parse_date("event_at")), visits, ["patient", "day"], "left").selectExpr(
         "table_name",
+        RUN_DATE,
+        ROW_TOKEN,
         "code",
         "event_at",
         "coalesce(visits, 0) AS visits_that_day",
@@ -50,4 +70,4 @@ def suggested_encounters(records: Records) -> DataFrame:
 
 def suggest_missing_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rows that were rejected for a missing encounter to the patient's visit of that day."""
-    return suggested_encounters(Records.from_folder(spark, data_dir))
+    return suggested_encounters(Records.from_folder(spark, data_dir, Cipher(spark, sample_keyring())))

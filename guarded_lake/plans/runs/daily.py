@@ -15,9 +15,10 @@ from guarded_lake.plans.runs.metrics import StageMeter
 from guarded_lake.session import union_all
 
 
-def run_lake(lake: Lake, source_dir: str, run_date: str, site_id: int = 0) -> DataFrame:
+def run_lake(lake: Lake, source_dir: str, run_date: str, site_id: int = 0, known: DataFrame | None = None) -> DataFrame:
     """Take the CSV files in `source_dir` through all stages, and return the report of `build_marts`.
 
+    Given `known` values, the leak check also searches every column of the run for them.
     The first stage that fails ends the run with its error. Running a date again duplicates nothing. The
     time and memory of the finished stages are appended to the lake's stage metrics either way.
     """
@@ -29,7 +30,7 @@ def run_lake(lake: Lake, source_dir: str, run_date: str, site_id: int = 0) -> Da
             counts = curate_runs(lake, read_landed(lake, run_date), [run_date])
             population = sum(row.written_rows for row in counts.where("table_name = 'patients'").collect())
         with meter.stage("leak_check"):
-            require_no_leaks(lake, run_date=run_date)
+            require_no_leaks(lake, known, run_date=run_date)
         with meter.stage("marts"):
             return build_marts(lake, run_date)
     finally:

@@ -8,11 +8,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
+from pyspark.sql import SparkSession
+
 from guarded_lake.lake import Lake
 from guarded_lake.policy import RUN_DATE
-from guarded_lake.session import ddl, literal_frame
+from guarded_lake.session import ddl, is_local, literal_frame
 from guarded_lake.sources.tables import PartitionedTable
 
+# With these, executors sample their memory while tasks run, and count their Python workers too.
+SAMPLING_SETTINGS = {"spark.executor.metrics.pollingInterval": "1s", "spark.executor.processTreeMetrics.enabled": "true"}
+
+_MEMORY_METRICS = ("JVMHeapMemory", "JVMOffHeapMemory", "ProcessTreePythonRSSMemory")
 _TYPES = {
     RUN_DATE: "string",
     "attempt": "string",
@@ -21,6 +27,7 @@ _TYPES = {
     "started_at": "timestamp",
     "seconds": "double",
     "peak_memory_kb": "bigint",
+    "session_memory_kb": "bigint",
 }
 
 
@@ -32,28 +39,48 @@ def stage_metrics(lake: Lake) -> PartitionedTable:
 class StageMeter:
     """Measures the stages of one attempt at a run.
 
-    Memory is the peak use of the JVM that hosts the session. In local mode that includes all tasks; on a
-    cluster, executors report theirs to Spark's event log.
+    `peak_memory_kb` is the most that any executor used during the stage's jobs, as executors report it to the
+    session. It is null if they took no sample; see `SAMPLING_SETTINGS`. `session_memory_kb` is the peak of the JVM
+    that hosts the session. In local mode that JVM is the executor, and the two are the same.
     """
 
     def __init__(self, lake: Lake, run_date: str):
         self._lake = lake
         self._run_date = run_date
-        self._measured: list[tuple[str, datetime, float, int]] = []
+        self._measured: list[tuple[str, datetime, float, int | None, int]] = []
         self._pools = list(getattr(lake.spark._jvm, "java.lang.management.ManagementFactory").getMemoryPoolMXBeans())
 
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
+        spark, tag = self._lake.spark, f"{name}-{uuid.uuid4().hex}"
         for pool in self._pools:
             pool.resetPeakUsage()
         started_at, start = datetime.now(timezone.utc), time.perf_counter()
-        yield
+        spark.sparkContext.addJobTag(tag)
+        try:
+            yield
+        finally:
+            spark.sparkContext.removeJobTag(tag)
         seconds = time.perf_counter() - start
-        peak_bytes = sum(pool.getPeakUsage().getUsed() for pool in self._pools)
-        self._measured.append((name, started_at, seconds, peak_bytes // 1024))
+        own_peak = sum(pool.getPeakUsage().getUsed() for pool in self._pools) // 1024
+        peak = own_peak if is_local(spark) else _executor_peak_kb(spark, tag)
+        self._measured.append((name, started_at, seconds, peak, own_peak))
 
     def store(self, population: int | None) -> None:
         """Append the measured stages. `population` is the run's number of patients, if it got that far."""
         attempt = uuid.uuid4().hex
         rows = [(self._run_date, attempt, population, *stage) for stage in self._measured]
         stage_metrics(self._lake).replace(literal_frame(self._lake.spark, rows, ddl(_TYPES)).coalesce(1))
+
+
+def _executor_peak_kb(spark: SparkSession, tag: str) -> int | None:
+    """The largest sample from the jobs with a tag, out of what the session's own listener has kept."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    tracker, peaks = spark.sparkContext.statusTracker(), []
+    jobs = filter(None, map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag)))
+    for stage_id in filter(tracker.getStageInfo, {stage_id for job in jobs for stage_id in job.stageIds}):
+        sample = context.statusStore().lastStageAttempt(stage_id).peakExecutorMetrics()
+        if sample.isDefined():
+            peaks.append(sum(map(sample.get().getMetricValue, _MEMORY_METRICS)))
+    return max(peaks, default=0) // 1024 or None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
@@ -18,8 +18,15 @@ BIRTH_YEAR = "birth_year"
 PATIENT_TOKEN = "patient_token"
 KEY_ID = "key_id"
 
-# In a table that keeps them, the names and values of a record's undeclared fields, as JSON.
-UNKNOWN_FIELDS = "unknown_fields"
+# Names that the lake's tables and jobs use themselves. A sender's own column of such a name is stored under another.
+RESERVED_NAMES = (
+    *(RUN_DATE, BIRTH_YEAR, PATIENT_TOKEN, KEY_ID),
+    *"row_token visit_token file_id table_name column_name cell rotated_to first_run_date version".split(),
+    *"start_year start_month is_new wins admitted batch_id bucket slot".split(),
+)
+
+# The short names under which many senders export four of the columns.
+SHORT_HEADERS = {"first": "first_name", "last": "last_name", "start": "start_at", "stop": "stop_at"}
 
 # A smaller count could single people out, so published tables withhold it.
 SMALLEST_PUBLISHED_COUNT = 11
@@ -39,10 +46,13 @@ class TablePolicy:
         required: a row with one of these null is rejected.
         key: identifies a record whose later versions replace it. Without a key, the whole row does.
         sensitive: stored encrypted and hidden from unprivileged roles.
-        subject: names the patient. Its keyed token is stored so that tables link without decryption.
+        subject: names the patient. If it is sensitive, its keyed token is stored so that tables link without
+            decryption. If it is readable, the token is left out, since the pair would give the other tables away.
         birthdate: a date whose year stays readable, which is all that age bands need.
         types: Spark SQL types of the columns that are not text.
         aliases: other header names, in lower case, each with the column that it stands for.
+        seal_undeclared: whether the columns that senders add are sensitive. Otherwise only those listed as such are.
+        undeclared: the last of `columns`, which senders have added. The lake keeps track of these itself.
     """
 
     name: str
@@ -54,6 +64,8 @@ class TablePolicy:
     birthdate: str | None = None
     types: Mapping[str, str] = field(default_factory=dict)
     aliases: Mapping[str, str] = field(default_factory=dict)
+    seal_undeclared: bool = False
+    undeclared: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         # Spark takes 'SSN' for 'ssn'. These rules don't, and so would store such a column readable.
@@ -61,6 +73,10 @@ class TablePolicy:
         if misspelt := [column for column in self.visible_columns(with_sensitive=False) if column.lower() in hidden]:
             raise ConfigError(f"{self.name}: {misspelt} must be listed as sensitive in the same case")
 
+    @property
+    def declared_columns(self) -> list[str]:
+        return [column for column in self.columns if column not in self.undeclared]
+
     @property
     def sealed_columns(self) -> list[str]:
         """The sensitive columns that the table has."""
@@ -77,7 +93,7 @@ class TablePolicy:
         types = self.delivered_types | dict.fromkeys(self.sealed_columns, "binary")
         if self.birthdate:
             types[BIRTH_YEAR] = "int"
-        if self.subject:
+        if self.subject in self.sensitive:
             types[PATIENT_TOKEN] = "binary"
         if self.sealed_columns:
             types[KEY_ID] = "string"
@@ -92,11 +108,15 @@ class TablePolicy:
         types = {column.name: column.dataType.simpleString() for column in schema if column.name != RUN_DATE}
         return replace(self, columns=tuple(types), types=types)
 
-    def keeping_unknown_fields(self) -> TablePolicy:
-        """These rules with a column for the fields that senders add. Nobody has classified those, so it is sealed."""
-        if UNKNOWN_FIELDS in self.columns:
-            return self
-        return replace(self, columns=(*self.columns, UNKNOWN_FIELDS), sensitive=(*self.sensitive, UNKNOWN_FIELDS))
+    def with_undeclared(self, names: Iterable[str]) -> TablePolicy:
+        """These rules with a text column for each of the lower-case names that they don't have yet."""
+        known = {column.lower() for column in self.columns}
+        new = tuple(name for name in dict.fromkeys(names) if name not in known)
+        listed = {column.lower() for column in self.sensitive}
+        sealed = [name for name in new if name not in self.sensitive and (self.seal_undeclared or name in listed)]
+        return replace(
+            self, columns=self.columns + new, undeclared=self.undeclared + new, sensitive=(*self.sensitive, *sealed)
+        )
 
 
 class TablePolicies(dict[str, TablePolicy]):
@@ -117,6 +137,21 @@ class RolePolicy:
         return ALL_TABLES in self.allowed_tables or table in self.allowed_tables
 
 
+@dataclass(frozen=True)
+class PrivacyLimits:
+    """How far any role may relax the options of an analysis.
+
+    Attributes:
+        smallest_count: the fewest patients that a published count may cover.
+        smallest_group: the fewest patients that must look alike in a release.
+        largest_epsilon: the most privacy that one noisy result may spend.
+    """
+
+    smallest_count: int = SMALLEST_PUBLISHED_COUNT
+    smallest_group: int = 5
+    largest_epsilon: float = 1.0
+
+
 def _clinical_table(name: str, columns: str) -> TablePolicy:
     return TablePolicy(
         name,
@@ -124,6 +159,7 @@ def _clinical_table(name: str, columns: str) -> TablePolicy:
         required=("patient", "encounter", "code"),
         sensitive=("patient",),
         subject="patient",
+        aliases=SHORT_HEADERS,
     )
 
 
@@ -138,6 +174,7 @@ PATIENTS = TablePolicy(
     sensitive=("ssn", "first_name", "last_name", "birthdate", "address", "phone"),
     subject="id",
     birthdate="birthdate",
+    aliases=SHORT_HEADERS,
 )
 ENCOUNTERS = TablePolicy(
     "encounters",
@@ -148,6 +185,7 @@ ENCOUNTERS = TablePolicy(
     key=("id",),
     sensitive=("patient",),
     subject="patient",
+    aliases=SHORT_HEADERS,
 )
 CONDITIONS = _clinical_table("conditions", "start_at stop_at patient encounter code description")
 MEDICATIONS = _clinical_table(
@@ -162,6 +200,9 @@ HEALTH_TABLES: Mapping[str, TablePolicy] = {
     policy.name: policy for policy in (PATIENTS, ENCOUNTERS, CONDITIONS, MEDICATIONS, OBSERVATIONS, PROCEDURES)
 }
 
+# The same tables for checks that hold senders to the agreed header names, and so accept no short ones.
+AGREED_HEADERS: Mapping[str, TablePolicy] = {name: replace(one, aliases={}) for name, one in HEALTH_TABLES.items()}
+
 # The roles of a lake that configures none of its own.
 DEFAULT_ROLES: Mapping[str, RolePolicy] = {
     "clinician": RolePolicy(can_view_phi=True, allowed_tables=(ALL_TABLES,)),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from guarded_lake.functions.parsing import parse_year
 from guarded_lake.operators.dedupe import latest_per_key
+from guarded_lake.operators.protection import Cipher
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.policy import BIRTH_YEAR, HEALTH_TABLES, RUN_DATE, TablePolicy
 from guarded_lake.sources.inputs import read_input
@@ -18,17 +19,23 @@ class Records:
     """A set of tables, each holding the rows of many deliveries.
 
     Analyses take one of these and so run alike on raw deliveries (`from_folder`) and on a lake's curated
-    zone (`Lake.records`, `Lake.pseudonymous_records`).
+    zone (`Lake.records`, `Lake.pseudonymous_records`). Those that put tokens in their results need the `cipher`.
     """
 
-    def __init__(self, read: Callable[[str], DataFrame], policies: Mapping[str, TablePolicy] = HEALTH_TABLES):
+    def __init__(
+        self,
+        read: Callable[[str], DataFrame],
+        policies: Mapping[str, TablePolicy] = HEALTH_TABLES,
+        cipher: Cipher | None = None,
+    ):
         self._read = cache(read)
         self.policies = policies
+        self.cipher = cipher
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Records:
+    def from_folder(cls, spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> Records:
         """The deliveries in a folder's `raw_<table>.parquet` tables."""
-        return cls(lambda table: read_input(spark, data_dir, f"raw_{table}"))
+        return cls(lambda table: read_input(spark, data_dir, f"raw_{table}"), cipher=cipher)
 
     def delivered(self, table: str) -> DataFrame:
         """Every row with its run date, invalid and repeated ones included."""

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -25,11 +26,16 @@ MAX_CONCURRENT_JOBS = 12
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def new_scratch_folder(spark: SparkSession) -> Folder:
     """Make a folder below the shared checkpoint folder. It goes away when the application ends."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise LakeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="guarded-lake-"))
         shared = spark.sparkContext.getCheckpointDir()
@@ -50,6 +56,15 @@ def materialize_with_total(rows: DataFrame, weight: Column | None = None) -> tup
     return stored, written.get.get("total") or 0
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute rows once for the actions within the block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def ddl(types: Mapping[str, str]) -> str:
     """A schema string from column names and their Spark SQL types."""
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())

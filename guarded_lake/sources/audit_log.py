@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timezone
+from dataclasses import asdict, dataclass, replace
+from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,77 +18,150 @@ from guarded_lake.functions.parsing import parse_instant, parse_json_object
 from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.numbering import with_total_before
 from guarded_lake.operators.shaping import computed_once
-from guarded_lake.session import literal_frame, materialize
-from guarded_lake.sources.folders import Folder
+from guarded_lake.session import literal_frame, materialize, run_concurrently, union_all
+from guarded_lake.sources.folders import Folder, without_wildcards
+from guarded_lake.sources.tables import PartitionedTable
 
 ENTRY_FIELDS = "role string, table string, columns array<string>, allowed boolean, timestamp string"
 
-_APPEND_TIME = r"/(\d{20})-[0-9a-f]{32}(?:\.jsonl|/[^/]+)\z"
+_HOUR, _HOUR_NAME = "%Y-%m-%dT%H", r"\d{4}-\d\d-\d\dT\d\d"
 _LOOKS_LIKE_OTHER_JSON = r"(?m)^(?:[-0-9\[{]|true$|false$)"
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """How far the daily table reaches: over all hours before `open_from`, and over the named `appends`."""
+
+    last_line_no: int = 0
+    open_from: str = ""
+    appends: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class AuditLog:
-    """A folder of appends, each a new file or sub-folder named by its time.
+    """A folder for each hour, in which every append is a new file or sub-folder named by its time.
 
     Writers share no file, so they need no lock. There is deliberately no way to change or remove an entry.
+    Readers take what has been compacted from the daily table, and open only the appends since.
     """
 
     folder: Folder
 
+    @property
+    def by_day(self) -> PartitionedTable:
+        types = {"line_no": "bigint", "line_text": "string", "log_day": "string"}
+        return PartitionedTable(self.folder.parent.child("by_day"), types, partition_by=("log_day",))
+
     def append(self, role: str, table: str, columns: Sequence[str], allowed: bool, outcome: str) -> None:
         """Log one decision, without starting a Spark job."""
-        entry = dict(role=role, table=table, columns=list(columns), allowed=allowed, timestamp=_now())
+        entry = dict(role=role, table=table, columns=list(columns), allowed=allowed, timestamp=_now().isoformat())
         self.folder.add_file(f"{_append_name()}.jsonl", json.dumps({**entry, "outcome": outcome}) + "\n")
 
-    def append_all(self, decisions: DataFrame) -> None:
-        """Log a frame of role, table, columns and allowed. Further columns become further fields."""
+    def append_all(self, decisions: DataFrame, request_ids: range | None = None) -> None:
+        """Log a frame of role, table, columns and allowed. Further columns become further fields.
+
+        If it has a request_id within `request_ids`, the ids are also kept where `logged_requests` finds them.
+        """
+        lines, ids = self.folder.pending_child(), self._request_ids.pending_child()
+        writes = [partial(decisions.withColumn("timestamp", F.lit(_now().isoformat())).write.json, lines.path)]
+        if request_ids:
+            writes.append(partial(decisions.select("request_id").write.parquet, ids.path))
+        run_concurrently(self.folder.spark, writes)
         # The append is named once it is complete, so that it can't slip in before lines that have been numbered.
-        pending = self.folder.pending_child()
-        decisions.withColumn("timestamp", F.lit(_now())).write.json(pending.path)
-        self.folder.reveal(pending, _append_name())
+        name = _append_name()
+        if request_ids:
+            self._request_ids.reveal(ids, f"{request_ids.start}_{request_ids.stop}_{name.replace('/', '_')}")
+        self.folder.reveal(lines, name)
+
+    def logged_requests(self, request_ids: range) -> DataFrame:
+        """The request_id of each logged request, from those appends whose ids overlap the range."""
+        overlapping = []
+        for name in self._request_ids.names():
+            if not name.startswith("."):
+                start, stop, *append = name.split("_")
+                overlaps = int(start) < request_ids.stop and request_ids.start < int(stop)
+                if overlaps and self.folder.child(*append).exists():
+                    overlapping.append(self._request_ids.child(name).path)
+        return self.folder.spark.read.schema("request_id bigint").parquet(*map(without_wildcards, overlapping))
 
     def fields(self, schema: str) -> DataFrame:
         """The declared fields of every line, in no particular order. An absent log is empty."""
-        if not self.folder.exists():
-            return literal_frame(self.folder.spark, [], schema)
-        return self.folder.spark.read.schema(schema).json(self.folder.path, recursiveFileLookup=True)
+        reached = self.compaction()
+        texts = union_all([self._compacted(reached), self._texts(self.appends_since(reached)[0]).select("line_text")])
+        return texts.select(F.from_json("line_text", schema).alias("entry")).select("entry.*")
 
     def lines(self) -> DataFrame:
         """Every line as line_no and line_text. Numbers rise in append order, with gaps. An absent log is empty."""
-        if not self.folder.exists():
+        reached = self.compaction()
+        return self._compacted(reached).union(self.numbered(self.appends_since(reached)[0], reached.last_line_no))
+
+    def appended_lines(self) -> DataFrame:
+        """Like `lines`, but all from the appends themselves, which is what a seal must vouch for."""
+        return self.numbered(self.appends_since(Compaction())[0])
+
+    def follow(self) -> DataFrame:
+        """The log as a stream of line_text."""
+        reader = self.folder.spark.readStream
+        return reader.text(self.folder.path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
+
+    def compaction(self) -> Compaction:
+        names = [name for name in self._compactions.names() if name.isdigit()]
+        return Compaction(**json.loads(self._compactions.read_file(names[-1]))) if names else Compaction()
+
+    def record_compaction(self, reached: Compaction) -> None:
+        self._compactions.add_file(f"{len(self._compactions.names()):09d}", json.dumps(asdict(reached)))
+
+    def appends_since(self, reached: Compaction) -> tuple[list[str], Compaction]:
+        """The appends, or whole hours, that lie beyond a compaction, and how far one would reach that took them in.
+
+        A writer with a slow clock may still add to this hour and the last, so those are tracked append by append.
+        """
+        open_from, done = (_now() - timedelta(hours=1)).strftime(_HOUR), set(reached.appends)
+        begun, found = {name.partition("/")[0] for name in done}, []
+        for name in self.folder.names():
+            if not re.fullmatch(_HOUR_NAME, name):
+                found += [] if name.startswith((".", "_")) else [name]
+            elif name >= reached.open_from:
+                one_by_one = name >= open_from or name in begun
+                found += [f"{name}/{append}" for append in self.folder.child(name).names()] if one_by_one else [name]
+        tracked = [name for name in found if name >= open_from or not re.match(rf"{_HOUR_NAME}(/|\Z)", name)]
+        return [name for name in found if name not in done], replace(reached, open_from=open_from, appends=tracked)
+
+    def numbered(self, appends: Sequence[str], after: int = 0) -> DataFrame:
+        """The lines of some appends. Files that were brought in from another log lie in no hour, and come first."""
+        if not appends:
             return literal_frame(self.folder.spark, [], "line_no bigint, line_text string")
-        lines = self.folder.spark.read.text(self.folder.path, recursiveFileLookup=True).select(
-            F.col("value").alias("line_text"),
+        lines = self._texts(appends).select(
+            "line_text",
             "_metadata.file_path",
             "_metadata.file_size",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_order"),
         )
+        files = lines.select("file_path", "file_size").distinct()
+        in_order = files.orderBy(F.col("file_path").rlike(f"/{_HOUR_NAME}/"), "file_path")
+        placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
+        starts = with_total_before(placed, F.col("place"), F.col("file_size") + 1, "start").select("file_path", "start")
         # A split has no more lines than bytes, so byte offsets leave room for numbering each split on its own.
         in_split = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("read_order"))
-        starts = _file_starts(materialize(lines.select("file_path", "file_size").distinct()))
         numbered = lookup(lines.withColumn("in_split", in_split), starts, "file_path")
-        line_no = 2 * (F.col("start") + F.col("file_block_start")) + F.col("in_split")
+        line_no = after + 2 * (F.col("start") + F.col("file_block_start")) + F.col("in_split")
         return numbered.select(line_no.alias("line_no"), "line_text")
 
-    def follow(self) -> DataFrame:
-        """The log as a stream of line_text."""
-        reader = self.folder.spark.readStream
-        return reader.text(self.folder.path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
+    @property
+    def _request_ids(self) -> Folder:
+        return self.folder.parent.child("request_ids")
 
+    @property
+    def _compactions(self) -> Folder:
+        return self.folder.parent.child("compactions")
 
-def _file_starts(files: DataFrame) -> DataFrame:
-    """The byte at which each file would `start` if the whole log were one file.
+    def _compacted(self, reached: Compaction) -> DataFrame:
+        return self.by_day.read().where(F.col("line_no") <= reached.last_line_no).drop("log_day")
 
-    Files that were brought in from another log have no time in their names, and come first.
-    """
-    appended_at = F.coalesce(F.regexp_extract("file_path", _APPEND_TIME, 1).try_cast("bigint"), F.lit(0))
-    files = files.withColumns({"appended_at": appended_at, "room": F.col("file_size") + 1})
-    appends = files.groupBy("appended_at").agg(F.sum("room").alias("append_room"))
-    appends = with_total_before(appends, F.col("appended_at"), F.col("append_room"), "append_start")
-    in_append = F.sum("room").over(Window.partitionBy("appended_at").orderBy("file_path")) - F.col("room")
-    return files.join(appends, "appended_at").select("file_path", (F.col("append_start") + in_append).alias("start"))
+    def _texts(self, appends: Sequence[str]) -> DataFrame:
+        paths = [without_wildcards(self.folder.child(name).path) for name in appends]
+        return self.folder.spark.read.schema("line_text string").text(paths, recursiveFileLookup=True)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -128,9 +203,9 @@ def _names_are_text(entry: Column) -> Column:
     return F.when(names.rlike(_LOOKS_LIKE_OTHER_JSON), as_declared).otherwise(True)
 
 
-def _now() -> str:
-    return datetime.now(timezone.utc).isoformat()
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
 
 
 def _append_name() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    return f"{_now().strftime(_HOUR)}/{time.time_ns():020d}-{uuid.uuid4().hex}"

@@ -1,45 +1,23 @@
-"""Read CSV files into a table's declared columns by header name, whatever its case and order.
+"""The lake's one CSV parser. It reads records into a table's columns by header name, whatever its case and order.
 
-Both readers give null for absent columns and empty fields, and neither trims nor converts text. They add
-`unknown_fields`, a JSON list of the names and values that no column takes, and `_malformed_record`, the text
-of a record whose field count isn't the header's.
+Absent columns and empty fields are null, and text is neither trimmed nor converted. A record whose field count isn't
+the header's, or that has a quote which isn't closed as it should be, also gets its text in `_malformed_record`.
 """
 
 from __future__ import annotations
 
-import csv
-import re
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guarded_lake.functions.csv_text import file_text, is_utf8, split_fields, split_records, unquoted
+from guarded_lake.functions.csv_text import field_values, file_text, has_broken_quotes, is_utf8, split_records
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.operators.validation import MALFORMED_RECORD
-from guarded_lake.policy import UNKNOWN_FIELDS, TablePolicy
-from guarded_lake.session import ddl
+from guarded_lake.policy import RESERVED_NAMES, TablePolicy
 from guarded_lake.sources.files import FILE_BYTES
-from guarded_lake.sources.folders import without_wildcards
-
-
-def header_columns(policy: TablePolicy) -> list[str]:
-    """The columns that a file's header should name, in order."""
-    return [column for column in policy.columns if column != UNKNOWN_FIELDS]
-
 
-def header_names(header: str) -> list[str]:
-    """The lower-case names in a header line, none if it can't be one."""
-    try:
-        return next(csv.reader([header.lower()]))
-    except csv.Error:
-        return []
+BROKEN_QUOTES = "_broken_quotes"
 
-
-def names_required_columns(header: str, policy: TablePolicy) -> bool:
-    """Whether a first line is certainly a header. Any other may be a record, and so sensitive."""
-    named = {policy.aliases.get(name, name).lower() for name in header_names(header)}
-    return bool(policy.required) and named >= {column.lower() for column in policy.required}
+_PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,63}\z"
 
 
 def without_aliases(names: Column, policy: TablePolicy) -> Column:
@@ -50,66 +28,51 @@ def without_aliases(names: Column, policy: TablePolicy) -> Column:
     return F.transform(names, lambda name: F.coalesce(columns[name], name))
 
 
-def parse_csv_cells(files: DataFrame, policy: TablePolicy) -> DataFrame:
-    """The records of many small UTF-8 files that are held in `file_bytes`, each with a header of its own.
+def with_column_names(files: DataFrame, header: Column, policy: TablePolicy) -> DataFrame:
+    """Add `_names`: for each field of a header record, the lower-case name of the column that takes it.
 
-    Every record keeps the other columns of its file.
+    A name that is repeated, reserved, or not a plain word, is made plain and gets a digest that keeps it unique.
     """
-    kept, columns = [column for column in files.columns if column != FILE_BYTES], header_columns(policy)
-    content = F.col(FILE_BYTES)
-    names = F.expr(f"transform(_header, name -> coalesce({unquoted('name')}, ''))")
-    places = F.transform(F.lit([name.lower() for name in columns]), lambda name: F.array_position("_header", name))
-    records = (
-        computed_once(files.where(is_utf8(content)), "_records", split_records(file_text(content)))
-        .withColumn("_header", split_fields(F.lower(F.get("_records", 0))))
-        .withColumn("_header", without_aliases(names, policy))
-        .withColumn("_places", places.cast("array<int>"))
-        .withColumn("_unknown", F.expr("array_except(sequence(1, array_size(_header)), _places)"))
-        .withColumn("_record", F.expr("explode(slice(_records, 2, size(_records)))"))
-    )
-    values = [unquoted(f"get(_fields, _places[{index}] - 1)") for index in range(len(columns))]
-    unknown = f"transform(_unknown, place -> array(get(_header, place - 1), {unquoted('get(_fields, place - 1)')}))"
-    return computed_once(records, "_fields", split_fields(F.col("_record"))).selectExpr(
-        *kept,
-        *[f"{value} AS `{name}`" for value, name in zip(values, columns)],
-        f"IF(size(_unknown) > 0, to_json({unknown}), NULL) AS {UNKNOWN_FIELDS}",
-        f"IF(size(_fields) != size(_header), _record, NULL) AS {MALFORMED_RECORD}",
-    )
+    names = F.col("_names")
+    declared = [column.lower() for column in policy.declared_columns]
 
+    def column_name(name: Column, place: Column) -> Column:
+        repeats = F.size(F.slice(names, 1, place)) - F.size(F.array_remove(F.slice(names, 1, place), name))
+        is_usable = name.isin(declared) | (name.rlike(_PLAIN_NAME) & ~name.rlike(rf"\A({'|'.join(RESERVED_NAMES)})\z"))
+        made_plain = F.substring(F.regexp_replace(name, "[^a-z0-9]+", "_"), 1, 40)
+        unique = F.concat_ws("_", F.lit("x"), made_plain, F.substring(F.md5(F.concat_ws(":", repeats, name)), 1, 8))
+        return F.when(is_usable & (repeats == 0), name).otherwise(unique)
 
-def read_csv_files(spark: SparkSession, paths: Sequence[str], header: str, policy: TablePolicy) -> DataFrame:
-    """The records of stored files that all start with the line `header`.
+    written = computed_once(files, "_names", without_aliases(field_values(F.lower(header)), policy))
+    return written.withColumn("_names", F.transform(names, column_name))
 
-    Fields may hold line breaks, so Spark gives each file to a single task. Large files go through
-    `csv_pieces` and `parse_csv_cells` instead.
+
+def parse_csv_cells(files: DataFrame, policy: TablePolicy) -> DataFrame:
+    """The records of small UTF-8 files, or pieces of large ones, that are held in `file_bytes` with their headers.
+
+    Every record keeps the other columns of its file, and says in `_broken_quotes` whether that is its fault.
     """
-    fields = header_names(header)
-    names = [policy.aliases.get(name, name).lower() for name in fields]
-    if len(set(fields)) < len(fields) or not all(re.fullmatch(r"[a-z][a-z0-9_]*", field) for field in fields):
-        fields = [f"field_{place}" for place in range(len(fields))]
-    reader = spark.read.schema(ddl(dict.fromkeys([*fields, MALFORMED_RECORD], "string"))).options(
-        header=True,
-        escape='"',
-        multiLine=True,
-        columnNameOfCorruptRecord=MALFORMED_RECORD,
-        # With pruning on, Spark doesn't notice records that have too few or too many fields.
-        columnPruning=False,
+    kept, content = [column for column in files.columns if column != FILE_BYTES], F.col(FILE_BYTES)
+    split = computed_once(files.where(is_utf8(content)), "_records", split_records(file_text(content))).drop(FILE_BYTES)
+    wanted = F.split(F.lit(",".join(policy.columns).lower()), ",")
+    records = (
+        with_column_names(split, F.get("_records", 0), policy)
+        .withColumn("_places", F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1))
+        .selectExpr(*kept, "_places", "size(_names) AS _width", "slice(_records, 2, size(_records)) AS _records")
+        .selectExpr(*kept, "_places", "_width", "explode(_records) AS _record")
     )
-    sources = {name: fields[names.index(name.lower())] for name in header_columns(policy) if name.lower() in names}
-    unknown = [F.array(F.lit(name), field) for name, field in zip(names, fields) if field not in sources.values()]
-    return (
-        reader.csv([without_wildcards(path) for path in paths])
-        .withColumn(UNKNOWN_FIELDS, F.to_json(F.array(*unknown)) if unknown else F.lit(None).cast("string"))
-        .selectExpr(
-            *[f"string({sources.get(name, 'NULL')}) AS `{name}`" for name in header_columns(policy)],
-            UNKNOWN_FIELDS,
-            MALFORMED_RECORD,
-        )
+    record = F.col("_record")
+    parsed = F.struct(field_values(record).alias("_fields"), has_broken_quotes(record).alias(BROKEN_QUOTES))
+    return computed_once(records, "_parsed", parsed).select("*", "_parsed.*").selectExpr(
+        *kept,
+        *[f"nullif(get(_fields, _places[{index}]), '') AS `{name}`" for index, name in enumerate(policy.columns)],
+        f"IF({BROKEN_QUOTES} OR size(_fields) != _width, _record, NULL) AS {MALFORMED_RECORD}",
+        BROKEN_QUOTES,
     )
 
 
 def as_delivery(records: DataFrame, policy: TablePolicy) -> DataFrame:
-    """Prepare either reader's records for curation by giving the columns their declared types.
+    """Prepare parsed records for curation by giving the columns their declared types.
 
     A value that doesn't fit its type makes the record malformed too. The fields of a malformed record may have
     slipped, say an ssn into a column that is stored readable. They are blanked, and the record survives only as
@@ -120,8 +83,6 @@ def as_delivery(records: DataFrame, policy: TablePolicy) -> DataFrame:
     if misfits := [f"(`{name}` IS NOT NULL AND {typed[name]} IS NULL)" for name in types if types[name] != "string"]:
         as_text = F.when(F.expr(" OR ".join(misfits)), F.to_json(F.struct(*policy.columns)))
         records = records.withColumn(MALFORMED_RECORD, F.coalesce(MALFORMED_RECORD, as_text))
-    if UNKNOWN_FIELDS not in types:
-        records = records.drop(UNKNOWN_FIELDS)
-    return records.withColumns(
+    return records.drop(BROKEN_QUOTES).withColumns(
         {column: F.expr(f"IF({MALFORMED_RECORD} IS NULL, {value}, NULL)") for column, value in typed.items()}
     )

@@ -1,66 +1,108 @@
-"""Read a CSV file of any size in many tasks, although its quoted fields may hold line breaks.
+"""Cut stored CSV files of any size into pieces of whole records, although quoted fields may hold line breaks.
 
 A task that starts in the middle of such a file can't tell whether it is inside quotes. So a first pass has
 each task work out both cases for its range of bytes. Chaining these tiny answers from the start of the file
 shows which case holds, and thereby where each range's first record begins (the two-pass scheme in Ge et al.,
 "Speculative Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019).
+
+Every file goes this way. Its size decides the number of pieces and nothing else.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from guarded_lake.policy import RUN_DATE
-from guarded_lake.sources.file_io import read_piece, scan_quotes
-from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH
+from guarded_lake.session import ddl, materialize, materialize_with_total
+from guarded_lake.sources import csv_bytes
+from guarded_lake.sources.csv_bytes import read_piece, scan_range, size_and_header
+from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, per_file, spread
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 TASK_BYTES = 128 << 20
 
-SIZED_FILES = f"{RUN_DATE} string, {SOURCE_PATH} string, size bigint"
-
+FAULT = "fault"
 
-def csv_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """`SIZED_FILES` as run_date and file_bytes of small CSV files, which each hold the header and whole records."""
+_SCAN = (
+    "line_start bigint, is_utf8 boolean, closes_well boolean, "
+    "plain_ends_quoted int, quoted_ends_quoted int, quoted_record_end bigint"
+)
 
-    @F.pandas_udf("line_start bigint, plain_ends_quoted int, quoted_ends_quoted int, quoted_record_end bigint")
-    def scan(paths: pd.Series, offsets: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([scan_quotes(path, offset, piece_bytes) for path, offset in zip(paths, offsets)])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                content = read_piece(piece[SOURCE_PATH], piece["start"], piece["end"])
-                yield pa.record_batch({RUN_DATE: [piece[RUN_DATE]], FILE_BYTES: [content]})
+def plan_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Scan the files at `source_path` once, and store the `start` and `end` of their pieces.
 
-    (total_bytes,) = files.agg(F.sum("size")).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, (total_bytes or 0) // TASK_BYTES)
+    Every file has a piece that starts at 0. That one carries the `header`. All of a file's pieces carry its other
+    columns, its `size`, and its `fault` if no record of it can be read: 'unreadable' (not UTF-8), 'no_header',
+    'cr_line_ends' or 'record_too_long'.
+    """
+    looked_up = per_file(size_and_header, "size bigint, header string")(SOURCE_PATH)
+    sized, total_bytes = materialize_with_total(
+        spread(files).withColumn("found", looked_up).select(*files.columns, "found.*"), F.col("size")
+    )
+    scan = per_file(lambda path, offset: scan_range(path, offset, piece_bytes), _SCAN)
     ranges = (
-        files.withColumn("offset", F.expr(f"explode(sequence(0L, size, {piece_bytes}L))"))
-        .repartition(tasks)
-        .withColumn("scan", scan.asNondeterministic()(SOURCE_PATH, "offset"))
+        sized.withColumn("offset", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {piece_bytes}L))"))
+        .withColumn("header", F.expr("IF(offset = 0, header, NULL)"))
+        .repartition(_tasks(files.sparkSession, total_bytes, piece_bytes))
+        .withColumn("scan", scan(SOURCE_PATH, "offset"))
         .select("*", "scan.*")
     )
-    next_start = F.lead("start").over(Window.partitionBy(SOURCE_PATH).orderBy("offset"))
-    pieces = _with_record_start(ranges).where(F.isnotnull("start")).withColumn("end", F.coalesce(next_start, "size"))
-    work = pieces.select(RUN_DATE, SOURCE_PATH, "start", "end").repartition(tasks)
-    return work.mapInArrow(read, f"{RUN_DATE} string, {FILE_BYTES} binary")
+    file = Window.partitionBy(SOURCE_PATH)
+    pieces = (
+        _with_record_start(ranges)
+        .withColumn("is_utf8", F.bool_and("is_utf8").over(file))
+        .where(F.isnotnull("start"))
+        .withColumn("end", F.coalesce(F.lead("start").over(file.orderBy("offset")), "size"))
+    )
+    fault = F.expr(
+        rf"""CASE
+            WHEN NOT is_utf8 THEN 'unreadable'
+            WHEN header = '' THEN 'no_header'
+            WHEN regexp_replace(header, '"[^"]*+"', '') LIKE '%\r%' THEN 'cr_line_ends'
+            WHEN `end` - start > {csv_bytes.MAX_RECORD_BYTES} THEN 'record_too_long'
+        END"""
+    )
+    judged = pieces.withColumn(FAULT, F.min(fault).over(file))
+    return materialize(judged.select(*files.columns, "size", "header", "start", "end", FAULT))
+
+
+def load_pieces(pieces: DataFrame, total_bytes: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Planned pieces as small CSV files in `file_bytes`, each with the header. Those with a fault are left out."""
+    kept = {name: kind for name, kind in pieces.dtypes if name not in ("header", "start", "end", FAULT, SOURCE_PATH)}
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, place in enumerate(batch.select([SOURCE_PATH, "start", "end"]).to_pylist()):
+                content = pa.array([read_piece(*place.values())])
+                yield batch[row : row + 1].append_column(FILE_BYTES, content).select([*kept, FILE_BYTES])
+
+    work = pieces.where(F.isnull(FAULT)).select(*kept, SOURCE_PATH, "start", "end")
+    tasks = _tasks(pieces.sparkSession, total_bytes, piece_bytes)
+    return work.repartition(tasks).mapInArrow(read, ddl({**kept, FILE_BYTES: "binary"}))
+
+
+def _tasks(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / piece_bytes))
+    return max(1, busy_cores, total_bytes // TASK_BYTES)
 
 
 def _with_record_start(ranges: DataFrame) -> DataFrame:
     """Add the `start` of each scanned range's first record, null if the range lies within a single record.
 
     A range that ends the same way in both cases settles the state. Any other keeps it or flips it. So a range
-    begins in the state that was settled last, flipped as often as the ranges since then have flipped it.
+    begins in the state that was settled last, flipped as often as the ranges since then have flipped it. But a
+    quote that the ranges from here on don't close well has opened no field at all.
     """
-    earlier = Window.partitionBy(SOURCE_PATH).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    file = Window.partitionBy(SOURCE_PATH)
+    earlier = file.orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    will_close = F.last("closes_well", ignorenulls=True).over(file.orderBy(F.desc("offset")))
     plain, quoted = F.col("plain_ends_quoted"), F.col("quoted_ends_quoted")
-    counted = ranges.withColumn("flips", F.count_if(plain > quoted).over(earlier))
+    counted = ranges.withColumn("will_close", will_close).withColumn("flips", F.count_if(plain > quoted).over(earlier))
     settled = F.last(F.when(plain == quoted, plain + F.col("flips")), ignorenulls=True).over(earlier)
-    begins_quoted = (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1
+    begins_quoted = ((F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 1) & F.col("will_close")
     return counted.withColumn("start", F.when(begins_quoted, F.col("quoted_record_end")).otherwise(F.col("line_start")))

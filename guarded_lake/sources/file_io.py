@@ -13,21 +13,15 @@ import posixpath
 import re
 import sys
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import accumulate
 
 from pyarrow import NativeFile, fs
 from pyspark import cloudpickle
 
 CHUNK_BYTES = 8 << 20
-MAX_HEADER_BYTES = 1 << 20
-MAX_PIECE_BYTES = 1 << 30
-
-# CSV quoting as in `csv_text`: a quote opens a field only at the field's start, and any other is plain text.
-_REST_OF_FIELD = rb'(?:[^"]++|"")*+"'
-_FIELD_OR_STRAY_QUOTE = rb'(?<![^,\n])"%s|(?<=[^,\n])"' % _REST_OF_FIELD
-_CLOSED_TEXT = rb'(?:[^"]++|%s)*+' % _FIELD_OR_STRAY_QUOTE
-_REST_OF_RECORD = rb'%s(?:[^"\n]++|%s)*+\n' % (_REST_OF_FIELD, _FIELD_OR_STRAY_QUOTE)
 
 # Tasks receive these functions themselves, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -47,64 +41,91 @@ def read_if_present(uri: str) -> bytes | None:
         return None
 
 
-def size_and_header(uri: str) -> tuple[int, str]:
-    """A file's size, and its first line that holds anything, without a byte order mark."""
+def read_chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:
     file_system, path = _resolve(uri)
-    with file_system.open_input_file(path) as file:
-        return file.size(), _header(file).decode(errors="replace")
+    with file_system.open_input_stream(path, compression=None) as stream:
+        while chunk := stream.read(size):
+            yield chunk
 
 
-def scan_quotes(uri: str, offset: int, length: int) -> tuple[int, int, int, int | None]:
-    """Follow the CSV quoting through the lines that start within a range of bytes.
+class Measures:
+    """Whether a stream of bytes is UTF-8 throughout, its lines after the header, and its MD5."""
 
-    Returns where they start, whether they end inside quotes if they begin outside, the same if they begin
-    inside, and where in that case the open record ends, if it does.
-    """
-    file_system, path = _resolve(uri)
-    with io.BufferedReader(file_system.open_input_file(path)) as file:
-        if offset:
-            file.seek(offset - 1)
-            file.readline()
-        start = file.tell()
-        lines = file.read(offset + length - 1 - start) + file.readline() if start < offset + length else b""
-    ends_quoted = [int(not re.fullmatch(opening + _CLOSED_TEXT, lines)) for opening in (b"", _REST_OF_FIELD)]
-    open_record = re.match(_REST_OF_RECORD, lines)
-    return start, *ends_quoted, start + open_record.end() if open_record else None
-
-
-def read_piece(uri: str, start: int, end: int) -> bytes:
-    """A range of a CSV file's bytes, behind the file's header."""
-    if end - start > MAX_PIECE_BYTES:
-        raise ValueError(f"{uri} has a record of endless length after byte {start}: is a quote never closed?")
-    file_system, path = _resolve(uri)
-    with file_system.open_input_file(path) as file:
-        return (_header(file) + b"\n" if start else b"") + file.read_at(end - start, start)
+    def __init__(self) -> None:
+        self._digest, self._decoder = hashlib.md5(usedforsecurity=False), codecs.getincrementaldecoder("utf-8")()
+        self._line_ends, self._last_byte = 0, b"\n"
+        self.readable = True
 
+    def add(self, chunk: bytes) -> None:
+        self._digest.update(chunk)
+        self.readable = self.readable and _decodes(self._decoder, chunk)
+        self._line_ends += chunk.count(b"\n") + chunk.count(b"\r") - (self._last_byte + chunk).count(b"\r\n")
+        self._last_byte = chunk[-1:] or self._last_byte
 
-def read_chunks(uri: str, size: int = CHUNK_BYTES) -> Iterator[bytes]:
-    file_system, path = _resolve(uri)
-    with file_system.open_input_stream(path, compression=None) as stream:
-        while chunk := stream.read(size):
-            yield chunk
+    def result(self) -> tuple[bool, int, str]:
+        lines = self._line_ends + (self._last_byte not in b"\r\n")
+        return self.readable and not self._decoder.getstate()[0], lines - 1, self._digest.hexdigest()
 
 
 def measure(chunks: Iterable[bytes]) -> tuple[bool, int, str]:
-    """Whether the bytes are UTF-8 throughout, their lines after the header, and their MD5."""
-    digest, decoder = hashlib.md5(usedforsecurity=False), codecs.getincrementaldecoder("utf-8")()
-    readable, line_ends, last_byte = True, 0, b"\n"
+    measures = Measures()
     for chunk in chunks:
-        digest.update(chunk)
-        readable = readable and _decodes(decoder, chunk)
-        line_ends += chunk.count(b"\n") + chunk.count(b"\r") - (last_byte + chunk).count(b"\r\n")
-        last_byte = chunk[-1:]
-    lines = line_ends + (last_byte not in b"\r\n")
-    return readable and _decodes(decoder, b"", final=True), lines - 1, digest.hexdigest()
+        measures.add(chunk)
+    return measures.result()
+
+
+def copy_if_readable(uri: str, chunks: Iterable[bytes]) -> tuple[bool, int | None, str | None]:
+    """Store and measure bytes in one pass. If they turn out not to be UTF-8, no file is left."""
+    measures, chunks = Measures(), iter(chunks)
+    measures.add(first := next(chunks, b""))
+    with suppress(UnicodeError):
+        if measures.readable:
+            with new_file(uri) as stream:
+                stream.write(first)
+                for chunk in chunks:
+                    measures.add(chunk)
+                    stream.write(chunk)
+                if not measures.result()[0]:
+                    raise UnicodeError
+            return measures.result()
+    return False, None, None
 
 
 def open_stored(uri: str) -> io.BufferedReader:
-    """A stored file, for reading at any position."""
+    """A stored file, for reading at any position. It may be a folder of segments, which follow each other by name."""
     file_system, path = _resolve(uri)
-    return io.BufferedReader(file_system.open_input_file(path), 1 << 16)
+    is_folder = file_system.get_file_info(path).type == fs.FileType.Directory
+    return io.BufferedReader(_Segments(file_system, path) if is_folder else file_system.open_input_file(path), 1 << 16)
+
+
+class _Segments(io.RawIOBase):
+    """The files of a folder as one. Many tasks can't write a single file together, but they can write this."""
+
+    def __init__(self, file_system: fs.FileSystem, folder: str):
+        found = file_system.get_file_info(fs.FileSelector(folder))
+        segments = sorted((entry.path, entry.size) for entry in found if not entry.base_name.startswith("."))
+        self._file_system, self._paths = file_system, [path for path, _ in segments]
+        self._starts, self._position = [0, *accumulate(size for _, size in segments)], 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._starts[-1])[whence]
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        if self._position >= self._starts[-1]:
+            return 0
+        segment = bisect_right(self._starts, self._position) - 1
+        with self._file_system.open_input_file(self._paths[segment]) as file:
+            content = file.read_at(len(buffer), self._position - self._starts[segment])
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
 
 
 @contextmanager
@@ -114,8 +135,13 @@ def new_file(uri: str) -> Iterator[NativeFile]:
     folder = posixpath.dirname(path)
     file_system.create_dir(folder)
     pending = f"{folder}/.{uuid.uuid4().hex}.pending"
-    with file_system.open_output_stream(pending, compression=None, buffer_size=1 << 16) as stream:
-        yield stream
+    stream = file_system.open_output_stream(pending, compression=None, buffer_size=1 << 16)
+    try:
+        with stream:
+            yield stream
+    except Exception:
+        file_system.delete_file(pending)
+        raise
     file_system.move(pending, path)
 
 
@@ -125,11 +151,6 @@ def write_whole(uri: str, chunks: Iterable[bytes]) -> None:
             stream.write(chunk)
 
 
-def _header(file: NativeFile) -> bytes:
-    start = file.read(MAX_HEADER_BYTES).removeprefix(codecs.BOM_UTF8)
-    return re.match(rb"[\r\n]*([^\r\n]*)", start).group(1)
-
-
 def _decodes(decoder: codecs.IncrementalDecoder, chunk: bytes, final: bool = False) -> bool:
     try:
         decoder.decode(chunk, final)

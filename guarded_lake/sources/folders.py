@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,14 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     def child(self, *names: str) -> Folder:
         return Folder(self.spark, "/".join([self.path.rstrip("/"), *names]))
 
@@ -38,17 +47,29 @@ class Folder:
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        # The listing is joined in the JVM, since each call into it costs far more than a name.
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
+
+    def read_file(self, name: str) -> str | None:
+        """The text of a small file, None if it is absent."""
+        file_system, path = self.child(name)._resolve()
+        if not file_system.exists(path):
+            return None
+        with closing(file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def set_file(self, name: str, text: str) -> None:
+        """Write a small file in place. A stop in the middle leaves it empty."""
+        file_system, path = self.child(name)._resolve()
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(text.encode())
 
     def add_file(self, name: str, text: str = "") -> None:
         """Create a small file that readers see whole or not at all."""
         pending = self.pending_child()
-        file_system, path = pending._resolve()
-        stream = file_system.create(path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.set_file(pending.name, text)
         self.reveal(pending, name)
 
     def pending_child(self) -> Folder:
@@ -58,18 +79,35 @@ class Folder:
     def reveal(self, pending: Folder, name: str) -> None:
         """Give a finished `pending_child` its real name."""
         file_system, path = pending._resolve()
-        if not file_system.rename(path, self.child(name)._resolve()[1]):
+        target = self.child(name)._resolve()[1]
+        if "/" in name:
+            file_system.mkdirs(target.getParent())
+        if not file_system.rename(path, target):
             raise OSError(f"could not create {name} in {self.path}")
 
-    def new_temporary_child(self, name: str) -> Folder:
-        """Make a sub-folder that did not exist, and have it removed when the application ends."""
+    def new_child(self, name: str) -> OwnFolder:
+        """Make a sub-folder that did not exist."""
         folder = self.child(name).qualified()
         file_system, path = folder._resolve()
         if file_system.exists(path) or not file_system.mkdirs(path):
             raise OSError(f"could not make a new folder at {folder.path}")
+        return OwnFolder(self.spark, folder.path)
+
+    def new_temporary_child(self, name: str) -> OwnFolder:
+        """A `new_child` that is removed when the application ends."""
+        folder = self.new_child(name)
+        file_system, path = folder._resolve()
         file_system.deleteOnExit(path)
         return folder
 
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Folder):
+    """A folder that this run has made with `new_child`. No other kind can be removed."""
+
+    def discard(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

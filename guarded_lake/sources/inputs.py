@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guarded_lake.errors import LakeError
 from guarded_lake.policy import HEALTH_TABLES, PATIENTS, RolePolicy
 from guarded_lake.session import ddl, literal_frame
 from guarded_lake.sources.folders import Folder
 
-MAX_ROLES = 100_000
-
 INPUT_SCHEMAS = {
     **{f"raw_{name}": ddl(policy.delivered_types) for name, policy in HEALTH_TABLES.items()},
     "sealed_patients": ddl(PATIENTS.delivered_types),
     "bundle_files": (
         "file_id bigint, area string, site_id bigint, run_date string, filename string, file_bytes binary"
     ),
+    "large_csv_blocks": "block_no bigint, block_bytes binary",
     "access_requests": (
         "request_id bigint, requested_at timestamp, caller_id bigint, "
         "role_name string, table_name string, column_name string"
@@ -54,11 +52,9 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 
-def roles_from_grants(grants: DataFrame) -> dict[str, RolePolicy]:
-    """Role policies from a table of role_name, can_view_phi and allowed_tables."""
-    rows = grants.limit(MAX_ROLES + 1).collect()
-    if len(rows) > MAX_ROLES:
-        raise LakeError(f"more than {MAX_ROLES} roles: decide requests in bulk against the table instead")
+def roles_from_grants(grants: DataFrame, names: Collection[str]) -> dict[str, RolePolicy]:
+    """The policies of the named roles, from a table of role_name, can_view_phi and allowed_tables of any size."""
+    rows = grants.where(grants.role_name.isin(list(names))).collect()
     return {row.role_name: RolePolicy(row.can_view_phi, tuple(row.allowed_tables)) for row in rows}
 
 

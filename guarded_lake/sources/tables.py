@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,8 +14,10 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.policy import RUN_DATE, TablePolicy
-from guarded_lake.session import ddl, literal_frame
-from guarded_lake.sources.folders import Folder, without_wildcards
+from guarded_lake.session import ddl, literal_frame, run_concurrently, union_all
+from guarded_lake.sources.folders import Folder, OwnFolder, without_wildcards
+
+Partition = tuple[str, ...]
 
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -22,6 +27,7 @@ _FORMAT_OPTIONS = {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     },
 }
+_CHANGES, _COMMITTED, _APPLIED = "_changes", "_COMMITTED", "_APPLIED"
 
 
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
@@ -33,10 +39,18 @@ def _declared(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*[f"`{name}`" for name in types])
 
 
+def _as_text(partitions: Iterable[Sequence]) -> set[Partition]:
+    return {tuple(map(str, values)) for values in partitions}
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table in `column=value` folders, changed by replacing whole partitions.
 
+    A change is first written in full below `_changes`. One marker then commits it: from that moment on `read` takes
+    all its partitions from there, until they have been put in their places. So a stop at any point leaves either the
+    old table or the new one, and the next change finishes what is open.
+
     The schema is declared, never inferred, so that run dates stay text whatever they look like.
     """
 
@@ -47,41 +61,102 @@ class PartitionedTable:
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The rows stored now, in all partitions or in those with the given values. An absent table is empty."""
-        folders = [self.folder] if partitions is None else self._existing(partitions)
-        if not folders or not self.folder.exists():
-            return empty_frame(self.folder.spark, self.types)
-        reader = self.folder.spark.read.format(self.file_format).schema(ddl(self.types))
-        reader = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[self.file_format])
-        return _declared(reader.load([without_wildcards(folder.path) for folder in folders]), self.types)
+        wanted, change = None if partitions is None else _as_text(partitions), self._open_change()
+        if change is None:
+            return self._scan(wanted)
+        covered = change._in_place().keys() | change._emptied()
+        unchanged = (self._in_place().keys() if wanted is None else wanted) - covered
+        return union_all([self._scan(unchanged), change._scan(wanted)])
 
     def partition_values(self) -> Column:
         """A row's partition values as an array of text."""
         return F.array(*[F.col(column).cast("string") for column in self.partition_by])
 
-    def replace(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
-        """Replace the partitions that `rows` fall in and leave the others alone.
+    def partitions(self) -> set[Partition]:
+        """The values, as text, of the stored partitions."""
+        change = self._open_change()
+        return {*self._in_place(), *(change._in_place() if change else ())}
 
-        Spark stages the new files and swaps them in when the job commits. So a failed job changes
-        nothing, and `rows` may be derived from this very table.
+    def replace(self, rows: DataFrame, covering: Iterable[Sequence] = ()) -> None:
+        """Replace, all at once, the partitions that `rows` fall in. They may be derived from this very table.
 
         `covering` lists partitions, as tuples of values, for which `rows` is the whole new content
         even if it holds no row for them.
         """
-        covered = self._existing(covering)
-        files_before = [folder.names() for folder in covered]
-        writer = self._writer(_declared(rows, self.types)).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).save(self.folder.path)
-        for folder, files in zip(covered, files_before):
-            if folder.names() == files:
-                self._writer(empty_frame(folder.spark, self.types).drop(*self.partition_by)).save(folder.path)
+        if not self.folder.exists():
+            pending = self.folder.parent.pending_child()
+            self._writer(_declared(rows, self.types)).partitionBy(*self.partition_by).save(pending.path)
+            self.folder.parent.reveal(pending, self.folder.name)
+            return
+        change = self.stage(rows)
+        self.commit(change.name, covering)
+        change.discard()
+
+    def stage(self, rows: DataFrame) -> OwnFolder:
+        """Write a change into a new folder, where no reader looks yet."""
+        change = self.folder.child(_CHANGES).new_child(uuid.uuid4().hex)
+        try:
+            replace(self, folder=change).append(rows)
+        except Exception:
+            change.discard()
+            raise
+        return change
+
+    def commit(self, name: str, covering: Iterable[Sequence] = ()) -> None:
+        """Make a staged change take effect. Committing it again does nothing."""
+        self.finish_open_change()
+        change = self._staged(name)
+        if change.folder.exists() and not change.folder.child(_COMMITTED).exists():
+            change.folder.add_file(_COMMITTED, json.dumps(sorted(_as_text(covering) - change._in_place().keys())))
+            self._apply(change)
+
+    def finish_open_change(self) -> None:
+        """Put in place what a stopped job has committed. Other programs see the table right only after that."""
+        if change := self._open_change():
+            self._apply(change)
+
+    def leftovers(self) -> list[PartitionedTable]:
+        """The staged changes that stopped jobs left behind. Nothing reads them, but an erasure must reach them."""
+        return [self._staged(name) for name in self.folder.child(_CHANGES).names()]
 
     def append(self, rows: DataFrame) -> None:
         """Add files for the rows. No stored file is touched."""
-        writer = self._writer(_declared(rows, self.types)).mode("append")
-        writer.partitionBy(*self.partition_by).save(self.folder.path)
-
-    def partitions(self) -> dict[tuple[str, ...], Folder]:
-        """The stored partitions by their values, as text."""
+        if self._open_change():
+            # The rows may have been derived from the change's files, so those must not move before they are read.
+            self.replace(self.read().unionByName(_declared(rows, self.types)))
+        else:
+            writer = self._writer(_declared(rows, self.types)).mode("append")
+            writer.partitionBy(*self.partition_by).save(self.folder.path)
+
+    def _apply(self, change: PartitionedTable) -> None:
+        """New partitions are moved in. The others are overwritten with a copy, so that this can be repeated."""
+        staged, in_place = change._in_place(), self._in_place()
+        for values in staged.keys() - in_place.keys():
+            self.folder.reveal(staged[values], staged[values].path.removeprefix(f"{change.folder.path}/"))
+        writes = []
+        if rewritten := staged.keys() & in_place.keys():
+            writer = self._writer(change._scan(rewritten)).option("partitionOverwriteMode", "dynamic")
+            writes.append(partial(writer.partitionBy(*self.partition_by).save, self.folder.path, mode="overwrite"))
+        nothing = empty_frame(self.folder.spark, self.types).drop(*self.partition_by)
+        for values in change._emptied() & in_place.keys():
+            writes.append(partial(self._writer(nothing).save, in_place[values].path, mode="overwrite"))
+        run_concurrently(self.folder.spark, writes)
+        change.folder.add_file(_APPLIED)
+
+    def _staged(self, name: str) -> PartitionedTable:
+        return replace(self, folder=self.folder.child(_CHANGES, name))
+
+    def _open_change(self) -> PartitionedTable | None:
+        for change in self.leftovers():
+            if change.folder.child(_COMMITTED).exists() and not change.folder.child(_APPLIED).exists():
+                return change
+        return None
+
+    def _emptied(self) -> set[Partition]:
+        """The partitions that this change covers without having rows for them."""
+        return _as_text(json.loads(self.folder.read_file(_COMMITTED)))
+
+    def _in_place(self) -> dict[Partition, Folder]:
         found = {(): self.folder}
         for column in self.partition_by:
             found = {
@@ -92,51 +167,62 @@ class PartitionedTable:
             }
         return found
 
-    def _existing(self, partitions: Iterable[Sequence]) -> list[Folder]:
-        wanted = {tuple(map(str, values)) for values in partitions}
-        return [folder for values, folder in self.partitions().items() if values in wanted] if wanted else []
+    def _scan(self, wanted: set[Partition] | None) -> DataFrame:
+        if wanted is None:
+            folders = [self.folder] if self.folder.exists() else []
+        else:
+            folders = [folder for values, folder in self._in_place().items() if values in wanted] if wanted else []
+        if not folders:
+            return empty_frame(self.folder.spark, self.types)
+        reader = self.folder.spark.read.format(self.file_format).schema(ddl(self.types))
+        reader = reader.options(basePath=self.folder.path, **_FORMAT_OPTIONS[self.file_format])
+        return _declared(reader.load([without_wildcards(folder.path) for folder in folders]), self.types)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).mode("overwrite")
+        return rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """A table that is rewritten as a whole, each time into a new `version=N` folder.
+    """A table that is rewritten as a whole, each time into another `version=N` folder.
 
-    A version counts once its marker exists, so readers never see half of an update. Older versions
-    stay until the owner of the storage expires them.
+    A version counts once its marker names it, so readers never see half of an update. With `folders`, versions take
+    turns in that many folders. Without, all of them stay until the owner of the storage expires them.
     """
 
     folder: Folder
     types: Mapping[str, str]
+    folders: int | None = None
 
     def versions(self) -> list[int]:
         """The complete versions, oldest first."""
-        return sorted(int(name) for name in self.folder.child("_complete").names() if name.isdigit())
+        markers = self.folder.child("_complete")
+        names = [name for name in markers.names() if name.isdigit()]
+        return sorted(int(text) for text in (map(markers.read_file, names) if self.folders else names) if text)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest complete version, or the newest below `before`. No rows if there is none."""
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
             return empty_frame(self.folder.spark, self.types)
-        return self.folder.spark.read.schema(ddl(self.types)).parquet(self._path(versions[-1]))
+        return self.all_versions().read([(self._place(versions[-1]),)]).drop("version")
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Store `rows` as the next version. Publishing a given version for a second time does nothing."""
-        versions = self.versions()
+        versions, markers = self.versions(), self.folder.child("_complete")
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
-            _declared(rows, self.types).write.mode("overwrite").parquet(self._path(version))
-            self.folder.child("_complete").add_file(str(version))
+            place = self._place(version)
+            _declared(rows, self.types).write.mode("overwrite").parquet(self.folder.child(f"version={place}").path)
+            markers.set_file(str(place), str(version))
 
     def all_versions(self) -> PartitionedTable:
         """Every stored version as one table, for jobs that must reach old copies too."""
         return PartitionedTable(self.folder, {**self.types, "version": "bigint"}, ("version",))
 
-    def _path(self, version: int) -> str:
-        return self.folder.child(f"version={version}").path
+    def _place(self, version: int) -> int:
+        return version % self.folders if self.folders else version
 
 
 class SealedTable(NamedTuple):

@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from guarded_lake.lake import Lake, quarantine_policy
 from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.protection import ROW_TOKEN
 from guarded_lake.operators.shaping import of_table
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.plans.curation.deliveries import sealed_rejects
 from guarded_lake.policy import PATIENT_TOKEN
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import run_concurrently, union_all
-from guarded_lake.sources.tables import SealedTable, SnapshotTable
-from guarded_lake.streaming.micro_batches import PERIOD, BatchLog, DistinctRows, StreamJob
+from guarded_lake.session import cached, run_concurrently, union_all
+from guarded_lake.sources.tables import SealedTable
+from guarded_lake.streaming.micro_batches import BatchLog, DistinctRows, StreamJob, key_bucket
 
 VISIT_TOKEN = "visit_token"
 
@@ -29,7 +30,7 @@ class ObservationCuration(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.curated = DistinctRows(self.folder.child("curated"), lake, "observations", "taken_at")
+        self.curated = DistinctRows(self.folder.child("curated"), lake, "observations")
         self.quarantine = BatchLog(self.folder.child("quarantine"), lake.quarantine("observations").types)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -55,49 +56,43 @@ class ProcedureLinking(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.visits = BatchLog(self.folder.child("visits"), {VISIT_TOKEN: "binary", PATIENT_TOKEN: "binary"})
-        self.arrived = DistinctRows(
-            self.folder.child("arrived"), lake, "procedures", "start_at", visit_token=("encounter", "patient")
-        )
-        types = {name: kind for name, kind in self.arrived.types.items() if name != PERIOD}
-        self.linked = BatchLog(self.folder.child("linked"), types)
-        self.waiting = SnapshotTable(self.folder.child("waiting"), types)
+        tokens = {VISIT_TOKEN: "binary", PATIENT_TOKEN: "binary"}
+        self.visits = BatchLog(self.folder.child("visits"), tokens, key_bucket(VISIT_TOKEN))
+        self.arrived = DistinctRows(self.folder.child("arrived"), lake, "procedures", visit_token=("encounter", "patient"))
+        self.linked = BatchLog(self.folder.child("linked"), self.arrived.types)
 
     def prepare(self, encounters: DataFrame, procedures: DataFrame) -> DataFrame:
         visits = valid_rows(encounters, self.lake.policies["encounters"]).selectExpr("id AS encounter", "patient")
         return union_all([of_table(visits, "encounters"), of_table(procedures, "procedures")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        visits = batch.where("table_name = 'encounters'").select(
-            self.lake.cipher.row_token(("encounter", "patient")).alias(VISIT_TOKEN),
-            self.lake.cipher.link_token("patient").alias(PATIENT_TOKEN),
-        )
-        run_concurrently(
-            self.lake.spark,
-            [
-                partial(self.visits.add, visits, batch_id),
-                partial(self.arrived.add_unseen, batch.where("table_name = 'procedures'"), batch_id),
-            ],
-        )
-        pending = self.waiting.read(before=batch_id).unionByName(self.arrived.read(batch_id).drop(PERIOD))
-        known_visits = [self.visits.read(batch_id), self.visits.earlier_matches(pending, VISIT_TOKEN, batch_id)]
-        present = union_all(known_visits).select(VISIT_TOKEN).distinct()
-        run_concurrently(
-            self.lake.spark,
-            [
-                partial(self.linked.add, lookup(pending, present, VISIT_TOKEN, "left_semi"), batch_id),
-                partial(self.waiting.publish, lookup(pending, present, VISIT_TOKEN, "left_anti"), batch_id),
-            ],
-        )
+        named = batch.where("table_name = 'encounters'").select("encounter", "patient").distinct()
+        tokens = {
+            VISIT_TOKEN: self.lake.cipher.row_token(("encounter", "patient")),
+            PATIENT_TOKEN: self.lake.cipher.link_token("patient"),
+        }
+        with cached(named.withColumns(tokens)) as visits:
+            run_concurrently(
+                self.lake.spark,
+                [
+                    partial(self.visits.add, self.visits.unseen(visits, VISIT_TOKEN, batch_id), batch_id),
+                    partial(self.arrived.add_unseen, batch.where("table_name = 'procedures'"), batch_id),
+                ],
+            )
+        # A procedure is released by whichever of the two comes later, so those that wait are never looked at again.
+        new_visits, new_procedures = self.visits.read(batch_id), self.arrived.read(batch_id)
+        present = new_visits.unionByName(self.visits.earlier_matches(new_procedures, VISIT_TOKEN, batch_id))
+        awaited = self.arrived.earlier_matches(new_visits, VISIT_TOKEN, batch_id)
+        self.linked.add(lookup(new_procedures, present, VISIT_TOKEN, "left_semi").unionByName(awaited), batch_id)
 
     def sealed_tables(self) -> list[SealedTable]:
-        tables = (self.visits.table, self.arrived.table, self.linked.table, self.waiting.all_versions())
-        return [SealedTable(table, self.lake.policies["procedures"]) for table in tables]
+        return [SealedTable(log.table, self.lake.policies["procedures"]) for log in (self.visits, self.arrived, self.linked)]
 
     def procedures(self) -> DataFrame:
         """All procedures so far, sealed, with the status 'linked' or 'waiting'."""
-        tables = {"linked": self.linked, "waiting": self.waiting}
-        return union_all(table.read().withColumn("status", F.lit(status)) for status, table in tables.items())
+        linked = self.linked.read()
+        tables = {"linked": linked, "waiting": self.arrived.read().join(linked, ROW_TOKEN, "left_anti")}
+        return union_all(rows.withColumn("status", F.lit(status)) for status, rows in tables.items())
 
 
 def stream_curate_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,24 +7,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.catalog import MartEntry
 from guarded_lake.functions.parsing import age_band, month_label, parse_year
-from guarded_lake.lake import Lake
+from guarded_lake.lake import STREAM_VERSIONS, Lake
 from guarded_lake.operators.dedupe import latest_per_key
-from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.joins import lookup, with_key_in
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.plans.curation.deliveries import store_curated
 from guarded_lake.policy import BIRTH_YEAR, KEY_ID, PATIENT_TOKEN, RUN_DATE
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import run_concurrently
+from guarded_lake.session import cached, run_concurrently
 from guarded_lake.sources.tables import SealedTable, SnapshotTable
-from guarded_lake.streaming.micro_batches import BatchLog, DistinctRows, StreamJob, add_counts
+from guarded_lake.streaming.micro_batches import BatchLog, DistinctRows, StreamJob, add_counts, key_bucket
+
+LIVE_VOLUME = MartEntry(
+    "live_encounter_volume",
+    sources=["encounters"],
+    types={"month": "string", "encounter_class": "string", "encounter_count": "bigint"},
+    stream="encounter_volume",
+)
+LIVE_PREVALENCE = MartEntry(
+    "live_condition_prevalence",
+    sources=["patients", "conditions"],
+    types={"description": "string", "age_band": "int", "patient_count": "bigint"},
+    stream="condition_prevalence",
+)
 
 
 class EncounterVolume(StreamJob):
     """Encounters per month and class. A better version of an encounter takes back the count of the one it beats."""
 
-    name = "encounter_volume"
+    name = LIVE_VOLUME.stream
     inputs = ("raw_encounters",)
 
     def __init__(self, lake: Lake):
@@ -33,10 +47,8 @@ class EncounterVolume(StreamJob):
         # Columns after the class can't change which month and class an encounter counts in.
         self._compared = [*self._policy.columns[: self._policy.columns.index("encounter_class") + 1], RUN_DATE]
         types = {name: self._policy.stored_types[name] for name in (*self._compared, PATIENT_TOKEN, KEY_ID)}
-        self.versions = BatchLog(self.folder.child("versions"), types)
-        self.mart = SnapshotTable(
-            self.folder.child("mart"), {"month": "string", "encounter_class": "string", "encounter_count": "bigint"}
-        )
+        self.versions = BatchLog(self.folder.child("versions"), types, key_bucket("id"))
+        self.mart = lake.stream_mart(LIVE_VOLUME)
 
     def prepare(self, encounters: DataFrame) -> DataFrame:
         return valid_rows(encounters, self._policy).select(*self._compared)
@@ -44,15 +56,10 @@ class EncounterVolume(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         key, cipher = list(self._policy.key), self.lake.cipher
         stored = self.versions.earlier_matches(batch, "id", batch_id)
-        known = cipher.unseal(stored, self._policy).select(*self._compared)
-        before, after = latest_per_key(known, key), latest_per_key(known.unionByName(batch), key)
-        run_concurrently(
-            self.lake.spark,
-            [
-                partial(self.versions.add, cipher.seal(latest_per_key(batch, key), self._policy), batch_id),
-                partial(add_counts, self.mart, self._counted(after, 1).union(self._counted(before, -1)), batch_id),
-            ],
-        )
+        with cached(cipher.unseal(stored, self._policy).select(*self._compared)) as known:
+            before, after = latest_per_key(known, key), latest_per_key(known.unionByName(batch), key)
+            add_counts(self.lake, LIVE_VOLUME, self._counted(after, 1).union(self._counted(before, -1)), batch_id)
+        self.versions.add(cipher.seal(latest_per_key(batch, key), self._policy), batch_id)
 
     def sealed_tables(self) -> list[SealedTable]:
         return [SealedTable(self.versions.table, self._policy)]
@@ -69,34 +76,44 @@ class EncounterVolume(StreamJob):
 class ConditionPrevalence(StreamJob):
     """Conditions per description and age band, against the curated patients. Those of others are set aside."""
 
-    name = "condition_prevalence"
+    name = LIVE_PREVALENCE.stream
     inputs = ("raw_conditions",)
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.conditions = DistinctRows(self.folder.child("conditions"), lake, "conditions", "start_at")
+        self.conditions = DistinctRows(self.folder.child("conditions"), lake, "conditions")
         self.unmatched = BatchLog(self.folder.child("unmatched"), self.conditions.types)
-        self.mart = SnapshotTable(
-            self.folder.child("mart"), {"description": "string", "age_band": "int", "patient_count": "bigint"}
-        )
+        self.mart = lake.stream_mart(LIVE_PREVALENCE)
+        types = {PATIENT_TOKEN: "binary", BIRTH_YEAR: "int"}
+        self.birth_years = SnapshotTable(self.folder.child("birth_years"), types, STREAM_VERSIONS)
+        self._patient_files: set[str] | None = None
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.conditions.add_unseen(batch, batch_id)
         new = self.conditions.read(batch_id)
-        curated = self.lake.pseudonymous_records()
-        patients = curated.current("patients", "id", BIRTH_YEAR).toDF(PATIENT_TOKEN, BIRTH_YEAR)
-        age = age_band(parse_year("start_at"), BIRTH_YEAR).alias("age_band")
-        counted = lookup(new, patients, PATIENT_TOKEN).select("description", age, F.lit(1).alias("patient_count"))
-        run_concurrently(
-            self.lake.spark,
-            [
-                partial(self.unmatched.add, lookup(new, patients, PATIENT_TOKEN, "left_anti"), batch_id),
-                partial(add_counts, self.mart, counted, batch_id),
-            ],
-        )
+        with cached(with_key_in(self._current_birth_years(), new, PATIENT_TOKEN)) as patients:
+            age = age_band(parse_year("start_at"), BIRTH_YEAR).alias("age_band")
+            counted = lookup(new, patients, PATIENT_TOKEN).select("description", age, F.lit(1).alias("patient_count"))
+            run_concurrently(
+                self.lake.spark,
+                [
+                    partial(self.unmatched.add, lookup(new, patients, PATIENT_TOKEN, "left_anti"), batch_id),
+                    partial(add_counts, self.lake, LIVE_PREVALENCE, counted, batch_id),
+                ],
+            )
 
     def sealed_tables(self) -> list[SealedTable]:
-        return [SealedTable(log.table, self.lake.policies["conditions"]) for log in (self.conditions, self.unmatched)]
+        tables = (self.conditions.table, self.unmatched.table, self.birth_years.all_versions())
+        return [SealedTable(table, self.lake.policies["conditions"]) for table in tables]
+
+    def _current_birth_years(self) -> DataFrame:
+        """Each patient's latest birth year. It is worked out at the start, and again if the curated patients change."""
+        files = set(self.lake.stored("patients").inputFiles())
+        if files != self._patient_files:
+            latest = self.lake.pseudonymous_records().current("patients", "id", BIRTH_YEAR)
+            self.birth_years.publish(latest.toDF(PATIENT_TOKEN, BIRTH_YEAR).orderBy(PATIENT_TOKEN))
+            self._patient_files = files
+        return self.birth_years.read()
 
 
 def stream_encounter_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from guarded_lake.functions.parsing import parse_year
+from guarded_lake.catalog import MartEntry
 from guarded_lake.lake import Lake
 from guarded_lake.operators.joins import with_key_in
 from guarded_lake.operators.protection import ROW_TOKEN
 from guarded_lake.operators.validation import valid_rows
 from guarded_lake.policy import RUN_DATE
+from guarded_lake.session import cached
 from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.inputs import stream_input
-from guarded_lake.sources.tables import PartitionedTable, SealedTable, SnapshotTable
+from guarded_lake.sources.tables import PartitionedTable, SealedTable
 
-BATCH_ID = "batch_id"
-PERIOD = "period"
+BATCH_ID, BUCKET, SLOT = "batch_id", "bucket", "slot"
+KEY_BUCKETS = 4096
+
+# Every fourth batch takes in the three before it, every sixteenth the fifteen before it, and so on up to the last level.
+_MERGE_WIDTH = 4
+_LAST_LEVEL = 6
 
 
 class StreamJob:
@@ -51,7 +56,7 @@ class StreamJob:
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, and look for new files `every` so often. Without it, stop once caught up."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", self.folder.child("checkpoint").path).start()
 
@@ -63,64 +68,90 @@ class StreamJob:
         """The job's `inputs`, as files arrive in a data folder."""
         return [stream_input(self.lake.spark, data_dir, name) for name in self.inputs]
 
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self.apply(batch, batch_id)
+
+
+def key_bucket(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(KEY_BUCKETS))
+
 
 class BatchLog:
-    """A table to which every micro-batch adds partitions of its own, optionally one per `period`."""
+    """A table to which every micro-batch adds rows, and in which later ones look up their keys.
 
-    def __init__(self, folder: Folder, types: Mapping[str, str]):
-        partition_by = (PERIOD, BATCH_ID) if PERIOD in types else (BATCH_ID,)
+    A batch goes into a slot, and full levels of slots are merged into one of the next level, as the digits of a
+    counter carry. So the folders and files grow with the logarithm of the number of batches. Within a file, rows are
+    sorted by `bucket`, a small integer that follows from their key, and a look-up skips the pages of other buckets.
+    """
+
+    def __init__(self, folder: Folder, types: Mapping[str, str], bucket: Column | None = None):
         self.types = types
-        self.table = PartitionedTable(folder, {**types, BATCH_ID: "bigint"}, partition_by)
+        self.table = PartitionedTable(folder, {**types, BUCKET: "int", BATCH_ID: "bigint", SLOT: "string"}, (SLOT,))
+        self._bucket = F.lit(0) if bucket is None else bucket
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.replace(rows.withColumn(BATCH_ID, F.lit(batch_id)))
+        """Store a batch's rows, in place of any that an earlier attempt at it stored."""
+        slots = _slots(batch_id)
+        rows = rows.select(*self.types, self._bucket.alias(BUCKET), F.lit(batch_id).cast("bigint").alias(BATCH_ID))
+        if len(slots) > 1:
+            rows = rows.union(self.table.read(slots).where(F.col(BATCH_ID) < batch_id).drop(SLOT))
+        placed = rows.withColumn(SLOT, F.lit(*slots[0])).hint("rebalance", BUCKET)
+        self.table.replace(placed.sortWithinPartitions(SLOT, BUCKET), covering=slots)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of one micro-batch, or of all."""
-        return self._read(lambda values: batch_id in (None, int(values[-1])))
+        """All rows, or those of the micro-batch that was added last."""
+        if batch_id is None:
+            return self.table.read().select(*self.types)
+        return self.table.read(_slots(batch_id)[:1]).where(F.col(BATCH_ID) == batch_id).select(*self.types)
+
+    def from_bucket(self, first: int) -> DataFrame:
+        return self.table.read().where(F.col(BUCKET) >= first).select(*self.types)
 
     def earlier_matches(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """What earlier micro-batches stored under the rows' keys. A key stays in its period, so no other is read."""
-        if batch_id == 0:
-            return self.table.read([]).drop(BATCH_ID)
-        earlier = self._read(lambda values: int(values[-1]) < batch_id)
-        if PERIOD in self.types:
-            periods = [period for (period,) in rows.select(PERIOD).distinct().collect()]
-            earlier = earlier.where(F.col(PERIOD).isin(periods))
-        return with_key_in(earlier, rows, key)
+        """What earlier micro-batches stored under the keys of `rows`, which are read twice more."""
+        buckets = [str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()] if batch_id else []
+        if not buckets:
+            return self.table.read([]).select(*self.types)
+        earlier = self.table.read().where(f"{BATCH_ID} < {batch_id} AND {BUCKET} IN ({', '.join(buckets)})")
+        return with_key_in(earlier.select(*self.types), rows, key)
 
     def unseen(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
         """The rows whose `key` no earlier micro-batch stored."""
         return rows.join(self.earlier_matches(rows, key, batch_id).select(key), key, "left_anti")
 
-    def _read(self, wanted: Callable[[tuple[str, ...]], bool]) -> DataFrame:
-        return self.table.read(list(filter(wanted, self.table.partitions()))).drop(BATCH_ID)
-
 
 class DistinctRows(BatchLog):
     """The distinct valid rows of a table without a key, sealed, however often and late they are sent."""
 
-    def __init__(self, folder: Folder, lake: Lake, table: str, event_time: str, **links: Sequence[str]):
-        """`links` names further tokens to store, each with the columns that it stands for."""
-        self._lake, self._policy, self._event_time = lake, lake.policies[table], event_time
-        self._tokens = {ROW_TOKEN: self._policy.columns, **links}
+    def __init__(self, folder: Folder, lake: Lake, table: str, **links: Sequence[str]):
+        """`links` names further tokens to store, each with the columns that it stands for. The first sets the bucket."""
+        self._lake, self._policy, self._links = lake, lake.policies[table], links
         types = {name: kind for name, kind in self._policy.stored_types.items() if name != RUN_DATE}
-        super().__init__(folder, {**types, **dict.fromkeys(self._tokens, "binary"), PERIOD: "string"})
+        tokens = [*links, ROW_TOKEN]
+        super().__init__(folder, types | dict.fromkeys(tokens, "binary"), key_bucket(tokens[0]))
 
     def add_unseen(self, batch: DataFrame, batch_id: int) -> None:
         cipher = self._lake.cipher
-        rows = valid_rows(batch, self._policy).select(*self._policy.columns).distinct()
-        tokens = {name: cipher.row_token(columns) for name, columns in self._tokens.items()}
-        rows = rows.withColumns({**tokens, PERIOD: _year_or_undated(self._event_time)})
-        self.add(cipher.seal(self.unseen(rows, ROW_TOKEN, batch_id), self._policy), batch_id)
+        distinct = valid_rows(batch, self._policy).select(*self._policy.columns).distinct()
+        tokens = {name: cipher.row_token(columns) for name, columns in self._links.items()}
+        with cached(distinct.withColumns({**tokens, ROW_TOKEN: cipher.record_token(self._policy)})) as rows:
+            self.add(cipher.seal(self.unseen(rows, ROW_TOKEN, batch_id), self._policy), batch_id)
 
 
-def add_counts(mart: SnapshotTable, changes: DataFrame, batch_id: int) -> None:
-    """Publish the mart with a batch's changes added to its last column. Groups that fall to zero go."""
-    *groups, count = mart.types
+def add_counts(lake: Lake, entry: MartEntry, changes: DataFrame, batch_id: int) -> None:
+    """Publish a stream's mart with a batch's changes added to its last column. Groups that fall to zero go."""
+    mart, (*groups, count) = lake.stream_mart(entry), entry.types
     summed = mart.read(before=batch_id).unionByName(changes).groupBy(*groups).agg(F.sum(count).alias(count))
     mart.publish(summed.where(F.col(count) != 0), version=batch_id)
+    lake.catalog.add_mart(entry)
 
 
-def _year_or_undated(event_time: str) -> Column:
-    return F.coalesce(parse_year(event_time).cast("string"), F.lit("undated"))
+def _slots(batch_id: int) -> list[tuple[str]]:
+    """The slot that a batch goes into, followed by those that are merged into it."""
+    level, count = 0, batch_id + 1
+    while level < _LAST_LEVEL and count % _MERGE_WIDTH == 0:
+        level, count = level + 1, count // _MERGE_WIDTH
+    own = (level, count if level == _LAST_LEVEL else count % _MERGE_WIDTH)
+    below = [(lower, digit) for lower in range(level) for digit in range(1, _MERGE_WIDTH)]
+    return [(f"{height}-{digit}",) for height, digit in (own, *below)]

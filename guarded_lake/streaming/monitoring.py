@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.parsing import interval, utc_date
-from guarded_lake.lake import Lake
+from guarded_lake.lake import STREAM_VERSIONS, Lake
 from guarded_lake.operators.intervals import with_run_start
 from guarded_lake.operators.joins import lookup
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import materialize, union_all
+from guarded_lake.session import cached, union_all
 from guarded_lake.sources.audit_log import entries
 from guarded_lake.sources.tables import PartitionedTable, SnapshotTable
-from guarded_lake.streaming.micro_batches import PERIOD, BatchLog, StreamJob
+from guarded_lake.streaming.micro_batches import BatchLog, StreamJob
 
 ALERT_WINDOW, ALERT_SLIDE = "10 minutes", "5 minutes"
 MIN_DENIALS = 5
@@ -27,24 +27,19 @@ class DenialAlerts(StreamJob):
     """The windows in which a role had at least five denials, and at least half of its requests were denied.
 
     Spark's state holds two counters per role and window. Late entries update them, and may withdraw an alert.
-    Pass `give_up_after`, such as '30 days', to drop older state and with it any entries that are later still.
     """
 
     name = "denial_alerts"
     inputs = ("audit_lines",)
     output_mode = "update"
 
-    def __init__(self, lake: Lake, give_up_after: str | None = None):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
-        self._give_up_after = give_up_after
         types = {"role_name": "string", "window_start": "timestamp", "denied_count": "bigint", "entry_count": "bigint"}
-        self.alerts = SnapshotTable(self.folder.child("alerts"), types)
+        self.alerts = SnapshotTable(self.folder.child("alerts"), types, STREAM_VERSIONS)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        logged = entries(lines)
-        if self._give_up_after:
-            logged = logged.withWatermark("logged_at", self._give_up_after)
-        counts = logged.groupBy("role_name", F.window("logged_at", ALERT_WINDOW, ALERT_SLIDE)).agg(
+        counts = entries(lines).groupBy("role_name", F.window("logged_at", ALERT_WINDOW, ALERT_SLIDE)).agg(
             F.count_if(~F.col("allowed")).alias("denied_count"), F.count("*").alias("entry_count")
         )
         return counts.withColumn("window_start", F.col("window.start")).drop("window")
@@ -87,7 +82,7 @@ def sessionize(requests: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 class AccessSessions(StreamJob):
-    """A table of sessions by the day of their start, open ones included.
+    """A table of sessions by the day of their end, open ones included.
 
     A late request can lengthen a session or join two. So for each caller in a batch, the sessions from the
     first one that its requests can touch are worked out again, and only the days that hold them are rewritten.
@@ -102,45 +97,44 @@ class AccessSessions(StreamJob):
             request_id="bigint", requested_at="timestamp", caller_id="bigint", role_name="string", table_name="string"
         )
         session_types = dict(caller_id="bigint", session_start="timestamp", session_end="timestamp")
-        session_types |= dict(requests="bigint", role_count="bigint", table_count="bigint", start_day="string")
-        self.requests = BatchLog(self.folder.child("requests"), {**request_types, PERIOD: "string"})
-        self.sessions = PartitionedTable(self.folder.child("sessions"), session_types, ("start_day",))
+        session_types |= dict(requests="bigint", role_count="bigint", table_count="bigint", end_day="string")
+        self.requests = BatchLog(self.folder.child("requests"), request_types, F.unix_date(utc_date("requested_at")))
+        self.sessions = PartitionedTable(self.folder.child("sessions"), session_types, ("end_day",))
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        month = F.date_format(utc_date("requested_at"), "yyyy-MM")
-        return requests.where(F.isnotnull("caller_id")).withColumn(PERIOD, month).select(*self.requests.types)
+        return requests.where(F.isnotnull("caller_id")).select(*self.requests.types)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.requests.add(self.requests.unseen(batch.distinct(), "request_id", batch_id), batch_id)
         new = self.requests.read(batch_id)
         if batch_id == 0:
             self._store(sessionize(new))
-        else:
-            self._restate(materialize(self._unsettled(new)))
+        elif first_day := new.agg(F.min(utc_date(F.col("requested_at") - interval(SESSION_GAP)))).first()[0]:
+            with cached(self._unsettled(new, first_day)) as unsettled:
+                self._restate(unsettled)
 
-    def _unsettled(self, new: DataFrame) -> DataFrame:
-        """caller_id and `since`, for each caller's first new request and for the stored sessions that it can reach."""
+    def _unsettled(self, new: DataFrame, first_day: date) -> DataFrame:
+        """Each caller's first new request as `since`, and the stored sessions that it can reach, with their day."""
         earliest = new.groupBy("caller_id").agg(F.min("requested_at").alias("since"))
+        recent = self.sessions.read(days for days in self.sessions.partitions() if days[0] >= first_day.isoformat())
         within_reach = F.col("session_end") + interval(SESSION_GAP) >= F.col("since")
-        touched = lookup(self.sessions.read(), earliest, "caller_id").where(within_reach)
-        return earliest.union(touched.select("caller_id", "session_start"))
+        touched = lookup(recent, earliest, "caller_id").where(within_reach)
+        return union_all([earliest, touched.selectExpr("caller_id", "session_start AS since", "end_day")])
 
     def _restate(self, unsettled: DataFrame) -> None:
         """Work out each caller's sessions again from its first unsettled instant, and rewrite the days concerned."""
-        (first_day,) = unsettled.agg(F.min(utc_date("since"))).first()
-        if first_day is None:
-            return
+        (first_day,) = unsettled.agg(F.min(F.unix_date(utc_date("since")))).first()
         redo = unsettled.groupBy("caller_id").agg(F.min("since").alias("since"))
-        recent = self.requests.read().where(F.col(PERIOD) >= first_day.isoformat()[:7])
-        redone = materialize(sessionize(lookup(recent, redo, "caller_id").where("requested_at >= since")))
-        old_and_new_starts = unsettled.select("since").union(redone.select("session_start"))
-        days = old_and_new_starts.select(utc_date("since").cast("string")).distinct().collect()
-        kept = self.sessions.read(days).join(redo, "caller_id", "left").where("since IS NULL OR session_start < since")
-        self._store(union_all([kept, redone]), covering=days)
+        recent = lookup(self.requests.from_bucket(first_day), redo, "caller_id").where("requested_at >= since")
+        with cached(sessionize(recent)) as redone:
+            new_days = redone.select(utc_date("session_end").cast("string"))
+            days = unsettled.select("end_day").dropna().union(new_days).distinct().collect()
+            stored = self.sessions.read(days).join(redo, "caller_id", "left")
+            self._store(union_all([stored.where("since IS NULL OR session_start < since"), redone]), covering=days)
 
     def _store(self, sessions: DataFrame, covering: Sequence[Sequence[str]] = ()) -> None:
-        by_day = sessions.withColumn("start_day", utc_date("session_start").cast("string"))
-        self.sessions.replace(by_day.hint("rebalance", "start_day"), covering)
+        by_day = sessions.withColumn("end_day", utc_date("session_end").cast("string"))
+        self.sessions.replace(by_day.hint("rebalance", "end_day"), covering)
 
 
 def stream_denial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,4 +148,4 @@ def stream_access_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the requests and return each caller's sessions, with the roles and tables used in them."""
     job = AccessSessions(sandbox_lake(spark))
     job.catch_up(*job.streams_from(data_dir))
-    return job.sessions.read().drop("start_day")
+    return job.sessions.read().drop("end_day")

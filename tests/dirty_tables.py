@@ -71,6 +71,18 @@ GRANTS = [
 ]
 
 
+def large_csv_blocks() -> list[dict]:
+    """One file in blocks of seven bytes, last block first."""
+    content = (
+        "\ufeff\r\nSTART,PATIENT,PAYER,ENCOUNTER,CODE,INSTRUCTIONS\r\n"
+        '2024-01-01,p1,A,e1,10,"take\r\nwith ""food"", \\"\n'
+        '2024-01-01,p1,B,e1,10,"take\r\nwith ""food"", \\"\n\n'
+        '"",p2,\u00e9\U0001f600,e2,20,2" strip\r\n'
+        'short,p3\n,p4,A,,30,"x\n,p5,A,e5,30,y\n"\n,p6,A,e6,40,"\r",surplus'
+    ).encode()
+    return [{"block_no": start - 50, "block_bytes": content[start : start + 7]} for start in range(0, len(content), 7)][::-1]
+
+
 def write_empty_tables(folder: Path) -> str:
     for name, schema in SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", [], schema)
@@ -84,6 +96,7 @@ def write_dirty_tables(spark: SparkSession, folder: Path, seed: int = 1) -> str:
     tables |= {
         "sealed_patients": maker.sealed_patients(spark),
         "bundle_files": maker.bundle_files(),
+        "large_csv_blocks": large_csv_blocks(),
         "access_requests": maker.requests(),
         "audit_lines": maker.audit_lines(),
         "role_grants": [dict(zip(("role_name", "can_view_phi", "allowed_tables"), grant)) for grant in GRANTS],

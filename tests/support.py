@@ -8,7 +8,8 @@ import hashlib
 import hmac
 import io
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -96,6 +97,22 @@ def write_parquet(path: Path, rows: list[dict], schema: str) -> None:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema))), path)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of the queries that run within the block. The list is filled when the block ends."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def last_id() -> int:
+        spark.range(0).collect()
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    plans, before = [], last_id()
+    yield plans
+    executions = [store.execution(number) for number in range(before + 1, last_id())]
+    plans += [one.get().physicalPlanDescription() for one in executions if one.isDefined()]
+
+
 def local(folder: Folder) -> Path:
     return Path(folder.path.removeprefix("file:"))
 

@@ -15,18 +15,19 @@ from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.access.requests import decide_requests, requests_and_grants, serve_requests
 from guarded_lake.plans.access.rules import decide
 from guarded_lake.plans.access.views import clinician_patient_view, decrypt_if_allowed, request_single_column
-from guarded_lake.plans.audit.compaction import compact_log, daily_log
+from guarded_lake.plans.audit.compaction import compact_log, compact_own_log, daily_log
 from guarded_lake.plans.audit.hash_tree import broken_seals, seal_log
-from guarded_lake.plans.audit.reports import newest_first, policy_violations
+from guarded_lake.plans.audit.reports import lake_products, newest_first, policy_violations
 from guarded_lake.plans.clinical.chart import CHART_COLUMNS, chart_summary
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.privacy.extract import export_encounters
 from guarded_lake.policy import PATIENTS
 from guarded_lake.sandbox import sample_keyring
 from guarded_lake.session import literal_frame
-from guarded_lake.sources.audit_log import entries
-from guarded_lake.sources.inputs import INPUT_SCHEMAS, read_input, roles_from_grants
-from tests.support import bag, fernet_open, frame, stored_files, table_rows
+from guarded_lake.sources import audit_log
+from guarded_lake.sources.audit_log import AuditLog, entries
+from guarded_lake.sources.inputs import INPUT_SCHEMAS, grants_from_roles, read_input, roles_from_grants
+from tests.support import bag, executed_plans, fernet_open, frame, stored_files, table_rows
 
 ROLES = {**DEFAULT_ROLES, "billing": RolePolicy(allowed_tables=("encounters",))}
 
@@ -76,12 +77,19 @@ def test_access_is_logged_even_if_the_read_then_fails(spark, tmp_path):
     assert logged(lake) == [("analyst", "patients", ["zip"], True)]
 
 
-def test_a_mart_takes_access_to_its_sources(lake):
-    gate = AccessGate(lake, ROLES)
-    names = ["encounter_volume", "medication_trend", "../curated/patients"]
-    outcomes = [gate.mart("billing", name).decision.outcome for name in names]
-    assert outcomes == ["allowed", "table_denied", "unknown_table"]
-    assert [entry[3] for entry in logged(lake)] == [True, False, False]
+def test_any_stored_mart_is_served_to_those_with_access_to_its_sources(spark, lake):
+    counts = literal_frame(spark, [("b", 2), ("a", 1)], "ward string, visits bigint")
+    lake.publish_mart("ward_volume", counts, "2024", ["encounters"])
+    lake.publish_mart("ward_cases", counts, "2024", ["encounters", "conditions"])
+    gate, names = AccessGate(lake, ROLES), ["ward_volume", "ward_cases", "medication_trend", "../curated/patients"]
+    answers = [gate.mart("billing", name) for name in names]
+    assert [one.decision.outcome for one in answers] == ["allowed", "table_denied", "unknown_report", "unknown_report"]
+    assert bag(answers[0].rows) == bag([(1, "2024", "a", 1), (2, "2024", "b", 2)])
+    assert [entry[3] for entry in logged(lake)] == [True, False, False, False]
+
+    lake.audit_log.append("billing", "marts/ward_cases", [], True, "allowed")
+    found = policy_violations(lake.audit_log.lines(), grants_from_roles(spark, ROLES), products=lake_products(lake))
+    assert bag(found, "table_name", "violation") == bag([("marts/ward_cases", "table_denied")])
 
 
 def test_jobs_on_the_curated_zone_check_and_log_their_role(spark, lake):
@@ -118,7 +126,8 @@ def test_decrypting_views_match_opening_each_cell_by_hand(spark, data_dir):
 
 def test_bulk_and_single_decisions_agree(spark, data_dirs):
     requests, grants = requests_and_grants(spark, data_dirs["dirty"])
-    roles, decided = roles_from_grants(grants), decide_requests(requests, grants).collect()
+    decided = decide_requests(requests, grants).collect()
+    roles = roles_from_grants(grants, {row.role_name for row in decided})
     assert len({row.outcome for row in decided}) == 6
     for row in decided:
         single = decide(row.role_name, row.table_name, None if row.column_name is None else [row.column_name], roles)
@@ -130,9 +139,12 @@ def test_served_requests_are_logged_once_and_earlier_entries_stay(spark, lake, d
     AccessGate(lake).view("guest", "patients")
     serve_requests(lake, requests.where("request_id < 900"), grants)
     earlier = stored_files(lake.audit_log.folder)
-    for _ in range(2):
-        served = serve_requests(lake, requests, grants)
+    with executed_plans(spark) as plans:
+        for _ in range(2):
+            served = serve_requests(lake, requests, grants)
 
+    assert not any("Scan json" in plan or "Scan text" in plan for plan in plans)
+    assert lake.audit_log.logged_requests(range(2**62, 2**62 + 9)).inputFiles() == []
     assert earlier.items() <= stored_files(lake.audit_log.folder).items()
     in_log = bag(lake.audit_log.fields("request_id bigint, allowed boolean"))
     assert in_log == bag(served, "request_id", "allowed") + bag([(None, False)])
@@ -163,6 +175,30 @@ def test_compaction_neither_changes_nor_repeats_nor_loses_a_line(spark, lake, da
     assert len(files) == len(daily_log(lake).partitions())
 
 
+def test_readers_open_only_the_appends_since_the_last_compaction(lake, monkeypatch):
+    log, start = lake.audit_log, datetime(2025, 12, 1, 22, tzinfo=timezone.utc)
+
+    def append(role: str, hour: int) -> None:
+        monkeypatch.setattr(audit_log, "_now", lambda: start + timedelta(hours=hour))
+        log.append(role, "t", [], True, "allowed")
+
+    append("a", 0)
+    append("b", 3)
+    compact_own_log(lake)
+    append("slow clock", 2)
+    append("c", 7)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(AuditLog, "record_compaction", None)
+        compact_own_log(lake)
+    assert log.fields("role string").count() == 4
+    compact_own_log(lake)
+    append("d", 7)
+
+    assert sum("/log/" in path for path in log.fields("role string").inputFiles()) == 1
+    in_order = entries(log.lines()).orderBy("line_no").collect()
+    assert [entry.role_name for entry in in_order] == ["a", "b", "slow clock", "c", "d"]
+
+
 @pytest.mark.parametrize("size, levels", [(1, [1]), (16, [1]), (17, [1, 1, 2]), (256, [1] * 16 + [2])])
 def test_the_tree_ends_at_its_first_single_node(spark, lake, size, levels):
     lines = literal_frame(spark, [(7 * number, "same") for number in range(size)], INPUT_SCHEMAS["audit_lines"])

@@ -33,16 +33,19 @@ NOT_COMPARABLE = {
 def results(request, spark, sample_data, tmp_path_factory):
     """For each selected analysis, its result on a lake of the smallest sample, and on the delivered rows."""
     folder, sample = tmp_path_factory.mktemp("analyses"), Records.from_folder(spark, str(sample_data / "sf0.001"))
-    delivered = Records(lambda table: sample.delivered(table).replace("", None).withColumn("run_date", F.lit(RUN)))
+    lake = Lake(spark, folder / "lake", Keyring.generate())
+    delivered = Records(
+        lambda table: sample.delivered(table).replace("", None).withColumn("run_date", F.lit(RUN)), cipher=lake.cipher
+    )
     for table, rows in delivered.deliveries().items():
         rows.drop("run_date").toPandas().to_csv(folder / f"{table}.csv", index=False)
-    lake = Lake(spark, folder / "lake", Keyring.generate())
     land_folder(lake, str(folder), RUN)
     store_deliveries(lake, read_landed(lake, RUN))
 
     def both(name: str):
         analysis = ANALYSES[name]
-        gate = AccessGate(Lake(spark, lake.root.path) if analysis.source is Lake.pseudonymous_records else lake)
+        without_data_keys = Lake(spark, lake.root.path, lake.keyring.token_only())
+        gate = AccessGate(without_data_keys if analysis.source is Lake.pseudonymous_records else lake)
         on_lake = analysis.run(gate, "clinician" if analysis.shows_phi else "analyst")
         return on_lake.toArrow(), analysis.compute(delivered).toArrow()
 
@@ -69,6 +72,23 @@ def test_an_analysis_takes_access_to_every_table_that_it_reads(lake):
     assert bag(logged) == bag([("encounters", True), ("medications", False)])
 
 
+@pytest.mark.parametrize(
+    "name, options",
+    [
+        ("publishable-prevalence", {"threshold": 10}),
+        ("publishable-cases", {"threshold": 0}),
+        ("comorbidities", {"min_patients": 1}),
+        ("k-anonymous-patients", {"min_size": 4}),
+        ("private-volume", {"epsilon": 1.5}),
+        ("private-volume", {"epsilon": float("nan")}),
+    ],
+)
+def test_no_role_can_go_beyond_the_privacy_limits(lake, name, options):
+    for role in DEFAULT_ROLES:
+        with pytest.raises(AccessDenied, match="privacy limits"):
+            ANALYSES[name].run(AccessGate(lake), role, **options)
+
+
 def test_options_are_parsed_like_their_defaults():
     analysis = ANALYSES["readmission-risks"]
     options = analysis.parse_options(["train_before=2025-12-01", "scored_period=2026-01-01,2026-06-30"])

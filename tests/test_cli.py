@@ -42,6 +42,10 @@ def test_the_command_line_takes_a_bundle_from_landing_to_views(command, tmp_path
     entries = [(entry["table_name"], entry["allowed"]) for entry in command("audit-log")[1]["rows"]]
     assert entries == [("patients", False), ("marts/encounter_volume", True), ("patients", True)]
 
+    assert command("extract", "analyst", keys="next.json")[0] == 0
+    assert command("review-log", "violations", "--out", tmp_path / "violations")[0] == 0
+    assert pq.read_table(tmp_path / "violations").num_rows == 0
+
 
 def test_a_backlog_with_short_headers_is_curated_merged_and_purged(command, tmp_path):
     def configured(*arguments):
@@ -56,8 +60,8 @@ def test_a_backlog_with_short_headers_is_curated_merged_and_purged(command, tmp_
     assert configured("merge", "--date", RUN) == {"merged": ["patients"]}
 
     (row,) = configured("view", "clinician", "patients")["rows"]
-    assert (row["last_name"], json.loads(row["unknown_fields"])) == ("Lee", [["passport", "X1234567"]])
-    assert "unknown_fields" not in configured("view", "analyst", "patients")["columns"]
+    assert (row["last_name"], row["passport"]) == ("Lee", "X1234567")
+    assert "passport" not in configured("view", "analyst", "patients")["columns"]
     assert {"table_name": "patients", "cell_state": "current_key", "cells": 5} in configured("key-states")["rows"]
     configured("rejects", "--out", tmp_path / "rejects")
     assert pq.read_table(tmp_path / "rejects")["missing_columns"].to_pylist() == ["birthdate,ssn"]
@@ -96,9 +100,9 @@ def test_an_analysis_is_written_only_for_a_role_that_may_see_it(command, tmp_pat
     assert command("analyse", "clinician", "episodes", "--out", tmp_path / "out") == (1, None)
 
 
-@pytest.mark.parametrize("arguments", [["analyses"], ["metrics"], ["compact"], ["extract", "analyst"], ["audit-log"]])
-def test_commands_cope_with_a_new_lake(command, arguments):
-    assert command(*arguments)[0] == 0
+@pytest.mark.parametrize("line", ["analyses", "reports", "metrics", "compact", "extract analyst", "audit-log"])
+def test_commands_cope_with_a_new_lake(command, line):
+    assert command(*line.split())[0] == 0
 
 
 def test_jobs_that_do_not_apply_to_a_lakes_tables_fail_plainly(command, tmp_path):
@@ -109,15 +113,18 @@ def test_jobs_that_do_not_apply_to_a_lakes_tables_fail_plainly(command, tmp_path
         ["purge", "--ids", tmp_path / "ids.txt"],
         ["key-states"],
         ["rotate"],
+        ["leak-check"],
+        ["change-policy", "patients", "--to", tmp_path / "policy.json"],
     ):
         assert command("--policy", tmp_path / "policy.json", *arguments) == (1, None)
 
 
-def test_a_long_report_says_how_much_it_leaves_out(command, tmp_path, monkeypatch):
+def test_a_long_report_is_stored_whole_and_says_how_much_is_not_printed(command, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "MAX_PRINTED_ROWS", 2)
     deliver(tmp_path / "lake/raw" / RUN / "0", dict.fromkeys("abc", b""))
     status, report = command("verify")
     assert (status, len(report["rows"]), report["rows_not_shown"]) == (1, 2, 1)
+    assert pq.read_table(report["written_to"]).num_rows == 3
 
 
 def test_a_key_file_is_private_and_never_overwritten(command, tmp_path):

@@ -13,11 +13,12 @@ from guarded_lake.policy import PATIENTS
 
 
 def test_a_health_table_keeps_the_rules_that_the_file_does_not_change():
-    tables = {"patients": {"aliases": {"FIRST": "first_name"}, "keep_unknown_fields": True}}
+    tables = {"patients": {"aliases": {"GIVEN": "first_name"}, "seal_undeclared": True}}
     config = LakeConfig.from_json(json.dumps({"tables": tables}))
     (policy,) = config.tables.values()
-    assert (policy.required, policy.sensitive) == (PATIENTS.required, (*PATIENTS.sensitive, "unknown_fields"))
-    assert (policy.aliases, config.roles) == ({"first": "first_name"}, DEFAULT_ROLES)
+    assert policy.required == PATIENTS.required
+    assert policy.with_undeclared(["zip", "passport"]).sensitive == (*PATIENTS.sensitive, "passport")
+    assert (policy.aliases, config.roles) == ({**PATIENTS.aliases, "given": "first_name"}, DEFAULT_ROLES)
 
 
 def test_a_role_gets_only_what_it_is_granted():
@@ -30,6 +31,7 @@ def test_a_role_gets_only_what_it_is_granted():
     [
         '{"tables": ',
         '{"table": {}}',
+        '{"privacy": {"smallest_count": 0}}',
         '{"tables": {"notes": {"columns": ["text"], "sensitve": ["text"]}}}',
         '{"tables": {"notes": {"columns": ["SSN"], "sensitive": ["ssn"]}}}',
         '{"tables": {"notes": {"columns": ["text"], "required": ["id"]}}}',

@@ -18,7 +18,7 @@ from guarded_lake.plans.curation.accounting import curate_all_tables, curate_run
 from guarded_lake.plans.curation.backfill import Backfill
 from guarded_lake.plans.curation.compaction import compact_table
 from guarded_lake.plans.curation.deliveries import store_deliveries
-from guarded_lake.plans.curation.retention import erase_patients, expired_patients
+from guarded_lake.plans.curation.retention import erase_patients, expired_patients, tokens_of
 from guarded_lake.session import literal_frame, materialize
 from tests.support import RUN, bag, frame, stored_files
 
@@ -129,7 +129,8 @@ def test_a_failed_backfill_resumes_without_touching_finished_run_dates(spark, la
 def test_compaction_merges_small_files_and_keeps_every_cell(spark, lake, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = frame(spark, "conditions", *[{"code": str(code)} for code in range(40)], {"run_date": LATER})
-    store_deliveries(lake, {"conditions": rows})
+    for run_date in (RUN, LATER):
+        store_deliveries(lake, {"conditions": rows}, [run_date])
     table = lake.curated("conditions")
     cells, files = bag(table.read()), stored_files(table.folder)
 
@@ -138,6 +139,22 @@ def test_compaction_merges_small_files_and_keeps_every_cell(spark, lake, setting
     assert bag(table.read()) == cells
 
 
+def test_a_small_backlog_makes_one_file_per_run_date_however_many_tasks_write_it(spark, lake, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(spark, "conditions", *[{"code": str(code), "run_date": name} for code in range(40) for name in "abc"])
+    store_deliveries(lake, {"conditions": rows})
+    assert len(stored_files(lake.curated("conditions").folder)) == 3
+
+
+def test_a_purge_removes_the_malformed_records_that_name_the_patient_in_any_field(spark, lake):
+    records = ["p1,e2,1,x,surplus", 'e3,"cut, p1', "p11,e4,1,x,surplus", ",,,,"]
+    rows = frame(spark, "conditions", {"patient": None}).withColumn("_malformed_record", F.explode(F.lit(records)))
+    store_deliveries(lake, {"conditions": rows})
+    erase_patients(lake, tokens_of(lake, literal_frame(spark, [("p1",)], "id string")))
+    left = lake.cipher.unseal(lake.quarantine("conditions").read(), quarantine_policy(lake.policies["conditions"]))
+    assert bag(left, "_malformed_record") == bag(zip(records[2:]))
+
+
 @pytest.fixture
 def lake_with_an_expired_patient(spark, lake) -> Lake:
     patients = [
@@ -164,7 +181,7 @@ def test_a_purge_removes_the_patient_everywhere_and_changes_nothing_else(lake_wi
     ciphertexts = bag(lake.stored("conditions"), "patient")
     unaffected = stored_files(lake.curated("conditions").folder.child(f"run_date={LATER}"))
 
-    assert purge(Lake(lake.spark, lake.root.path)) == bag([("patients", 5, 2, 3), ("conditions", 3, 1, 2)])
+    assert purge(Lake(lake.spark, lake.root.path, lake.keyring.token_only())) == bag([("patients", 5, 2, 3), ("conditions", 3, 1, 2)])
     assert bag(lake.records().valid("conditions"), "patient") == bag([("recent",), ("corrected",)])
     assert bag(lake.stored("conditions"), "patient") <= ciphertexts
     assert stored_files(lake.curated("conditions").folder.child(f"run_date={LATER}")) == unaffected

@@ -19,7 +19,7 @@ from guarded_lake.plans.clinical.measurements import QUANTILES, approx_observati
 from guarded_lake.plans.models.cost import encounter_cost_model, expected_costs
 from guarded_lake.plans.models.forecast import encounter_volume_forecast
 from guarded_lake.plans.models.readmission import readmission_risk_model, stays_with_features
-from guarded_lake.plans.models.segments import patient_condition_segments
+from guarded_lake.plans.models.segments import patient_condition_segments, patient_vectors
 from guarded_lake.plans.privacy.noise import noisy_encounter_volume, private_volume
 from guarded_lake.plans.privacy.small_cells import complementary_cell_suppression
 from tests.support import bag, clean_sql, frame
@@ -174,6 +174,13 @@ def test_patients_with_equal_codes_share_a_segment(spark, data_dir):
     assert len({(codes[row.patient], row.segment) for row in segments}) == len(set(codes.values()))
 
 
+def test_every_code_has_a_dimension_of_its_own_however_many_there_are(spark):
+    rows = spark.range(140_000).selectExpr("string(id div 4) AS patient", "'e1' AS encounter", "string(id) AS code")
+    vectors = [row.features for row in patient_vectors(Records(lambda _: rows)).collect()]
+    assert sorted(index for vector in vectors for index in vector.indices) == list(range(140_000))
+    assert {(vector.size, *vector.values) for vector in vectors} == {(140_000, 0.5, 0.5, 0.5, 0.5)}
+
+
 def test_segments_are_tighter_than_the_population(spark, large):
     diagnoses = clean_sql(large, "SELECT DISTINCT patient, code FROM conditions").to_pandas()
     flags = pd.crosstab(diagnoses.patient, diagnoses.code)

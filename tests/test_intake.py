@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-import csv
 import hashlib
-import io
 import json
+import re
+from collections import defaultdict
 from dataclasses import replace
 from itertools import product
 from pathlib import Path
-from random import Random
 
 import pytest
 
 from guarded_lake import HEALTH_TABLES, Keyring, Lake
 from guarded_lake.errors import CheckFailed
 from guarded_lake.lake import quarantine_policy
+from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.accounting import curate_runs
-from guarded_lake.plans.curation.site_files import curate_csv_deliveries, curate_site_files, per_file_policies
-from guarded_lake.plans.intake import reading
+from guarded_lake.plans.curation.site_files import (
+    curate_csv_deliveries,
+    curate_site_files,
+    curate_undeclared_columns,
+    per_file_policies,
+)
+from guarded_lake.plans.incremental.appends import append_unseen, distinct_table
+from guarded_lake.plans.intake.headers import check_headers, unusable_files
 from guarded_lake.plans.intake.integrity import verify_manifests
 from guarded_lake.plans.intake.landing import land_bundles, land_folder
-from guarded_lake.plans.intake.reading import check_headers, read_landed, read_patient_csv_files
-from guarded_lake.policy import PATIENTS, TablePolicy
+from guarded_lake.plans.intake.reading import read_landed, read_patient_csv_files
+from guarded_lake.policy import PATIENTS, SHORT_HEADERS, TablePolicy
 from guarded_lake.session import literal_frame
 from guarded_lake.sources import file_io
 from guarded_lake.sources.csv_files import parse_csv_cells
-from guarded_lake.sources.csv_pieces import SIZED_FILES, csv_pieces
 from guarded_lake.sources.files import with_measures
 from guarded_lake.sources.inputs import read_input
 from guarded_lake.sources.manifests import landed_files
-from tests.support import RUN, bag, csv_records, deliver, local, plan_text, stored_files, table_rows
+from tests.support import RUN, bag, csv_records, deliver, executed_plans, local, plan_text, stored_files, table_rows
 
 FILES = "file_id bigint, site_id bigint, run_date string, filename string, file_bytes binary"
 CONDITIONS = b"PATIENT,ENCOUNTER,CODE\np1,e1,10\n"
@@ -99,14 +104,8 @@ def test_changes_in_the_raw_zone_are_found(lake, tmp_path):
     assert bag(verify_manifests(landed_files(lake.raw)), "filename", "status") == bag(expected)
 
 
-@pytest.fixture(params=[None, "WHOLE_FILE_BYTES", "MAX_PLANNED_BUNDLES"])
-def either_reader(request, monkeypatch):
-    """Reads files whole, and then in pieces for each of the two limits that call for it."""
-    if request.param:
-        monkeypatch.setattr(reading, request.param, 0)
-
-
-def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_reader):
+@pytest.mark.parametrize("piece_bytes", [5, 1000])
+def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, piece_bytes):
     parts = {
         "conditions.csv/part[1].csv": (
             b'\xef\xbb\xbfPATIENT,ENCOUNTER,CODE,DESCRIPTION\np1,e1,10," a,""b""\nc\\ "\n\np1,e2,"",\n'
@@ -119,7 +118,7 @@ def test_landed_parts_and_sites_are_read_by_header_name(lake, tmp_path, either_r
     land_folder(lake, deliver(tmp_path / "two", {"conditions.csv": CONDITIONS}), RUN, site_id=2)
     deliver(local(lake.raw) / RUN / "3", {"conditions.csv": CONDITIONS + b"still,being,landed\n"})
 
-    deliveries = read_landed(lake, RUN)
+    deliveries = read_landed(lake, RUN, piece_bytes=piece_bytes)
     assert list(deliveries) == ["conditions"]
     assert ("conditions", RUN, 6, 3, 0, 3, 3) in bag(curate_runs(lake, deliveries, [RUN]))
     expected = [("p1", "10", ' a,"b"\nc\\ '), ("p2", "20", None), ("p1", "10", None)]
@@ -137,36 +136,62 @@ def test_files_with_repeated_odd_or_absent_header_names_are_still_read(lake, tmp
     rows = read_landed(lake, RUN)["conditions"]
     assert bag(rows, "patient", "code") == bag([("p1", "10"), (None, None)])
     assert "uintavalle" not in plan_text(rows)
+    assert bag(rows.dropna(subset="patient"), *lake.policies["conditions"].undeclared) == bag([("y", "x", "20")])
 
 
-def test_aliases_and_unknown_fields_are_honoured(spark, tmp_path, either_reader):
-    policy = replace(HEALTH_TABLES["conditions"], aliases={"visit": "encounter"}).keeping_unknown_fields()
+def test_aliases_are_honoured(spark, tmp_path):
+    policy = replace(HEALTH_TABLES["conditions"], aliases={"visit": "encounter"})
     lake = Lake(spark, tmp_path / "lake", policies={"conditions": policy})
     content = b"PATIENT,VISIT,CODE,Ward,Bed\np1,e1,10,East,\n"
     land_folder(lake, deliver(tmp_path / "in", {"conditions.csv": content}), RUN)
-    rows = read_landed(lake, RUN)["conditions"]
-    assert bag(rows, "encounter", "unknown_fields") == bag([("e1", '[["ward","East"],["bed",null]]')])
+    assert bag(read_landed(lake, RUN)["conditions"], "encounter", "ward", "bed") == bag([("e1", "East", None)])
     checked = check_headers(literal_frame(spark, [(1, 1, RUN, "conditions.csv", content)], FILES), lake.policies)
     assert bag(checked, "status", "extra_columns") == bag([("different_columns", "ward,bed")])
 
 
-@pytest.mark.parametrize("piece_bytes", [1, 7, 64, 100_000])
-def test_pieces_hold_every_record_once_wherever_the_cuts_fall(spark, tmp_path, piece_bytes):
-    random, text = Random(piece_bytes), io.StringIO()
-    fields = ["", "x", "é\U0001f600", '"', "\n", '"\n"', ',"\n', "a\r\nb", "1,2\n3,4\n", '\n",\n,"', "long\n" * 40]
-    text.write("a,b\n")
-    for _ in range(150):
-        csv.writer(text, lineterminator=random.choice(["\n", "\r\n", "\n\n"])).writerow(random.choices(fields, k=2))
-        text.write(random.choice(["", "", "5'10\",stray quote\n"]))
-    content = text.getvalue().rstrip("\r\n").encode()
-    source = deliver(tmp_path, {"one.csv": content, "two.csv": content})
+def test_rows_that_differ_only_in_an_undeclared_column_stay_and_are_served_by_its_name(spark, lake, tmp_path):
+    earlier = b"START,PATIENT,ENCOUNTER,CODE\n2024,p1,e1,10\n"
+    later = b"START,PATIENT,PAYER,ENCOUNTER,CODE,RUN_DATE\n2024,p1,A,e1,10,\n2024,p1,B,e1,10,\n2024,p1,,e1,10,\n"
+    for run_date, content in {"a": earlier, "b": later}.items():
+        land_folder(lake, deliver(tmp_path / run_date, {"medications.csv": content}), run_date)
+        deliveries = read_landed(lake, run_date)
+        with executed_plans(spark) as plans:
+            curate_runs(lake, deliveries, [run_date])
+        assert sum("MapInArrow" in plan for plan in plans) == 2 and not any("ArrowEvalPython" in plan for plan in plans)
+        append_unseen(lake, "medications", deliveries["medications"])
+
+    served = AccessGate(Lake(spark, lake.root.path)).view("analyst", "medications").rows
+    expected = [("a", "2024", None), ("b", "2024", "A"), ("b", "2024", "B"), ("b", "2024", None)]
+    assert bag(served, "run_date", "start_at", "payer") == bag(expected)
+    assert bag(distinct_table(lake, "medications").read(), "run_date", "start_at", "payer") == bag(expected[:3])
+
+
+def test_unusable_files_are_reported_and_a_table_of_only_such_stops_the_run(lake, tmp_path):
+    files = {
+        "conditions.csv/good.csv": CONDITIONS,
+        "conditions.csv/late_header.csv": b"\r\n" * 600_000 + CONDITIONS,
+        "conditions.csv/old_line_ends.csv": CONDITIONS.replace(b"\n", b"\r"),
+        "conditions.csv/blank.csv": b"\n\n",
+        "conditions.csv/other.csv": b"patient,code\np1,10\n",
+    }
+    land_folder(lake, deliver(tmp_path / "in", files), RUN)
+    assert read_landed(lake, RUN)["conditions"].count() == 3
+    reported = unusable_files(lake).read().selectExpr("substring_index(file, '/', -1)", "status")
+    expected = {"old_line_ends.csv": "cr_line_ends", "blank.csv": "no_header", "other.csv": "missing_required"}
+    assert bag(reported) == bag(expected.items())
+
+    land_folder(lake, deliver(tmp_path / "next", {"conditions.csv": files["conditions.csv/other.csv"]}), "next")
+    with pytest.raises(CheckFailed, match="conditions lacks a required column") as failure:
+        read_landed(lake, "next")
+    assert bag(failure.value.report, "missing_columns") == bag([("encounter",)])
+
 
-    files = [(name, f"file:{source}/{name}.csv", len(content)) for name in ("one", "two")]
-    pieces = csv_pieces(literal_frame(spark, files, SIZED_FILES), piece_bytes)
-    records = parse_csv_cells(pieces, TablePolicy("any", columns=("a", "b")))
-    expected = [(name, a or None, b or None) for name, *_ in files for a, b in csv_records(content)[1:]]
-    assert bag(records, "run_date", "a", "b") == bag(expected)
-    assert pieces.where(f"length(file_bytes) > {piece_bytes + 500}").isEmpty()
+def test_landing_reads_the_content_once_and_shuffles_none_of_it(spark, lake, data_dirs, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with executed_plans(spark) as plans:
+        land_bundles(lake, read_input(spark, data_dirs["dirty"], "bundle_files").where("area = 'inbox'"))
+    assert sum(bool(re.search("ReadSchema: .*file_bytes", plan)) for plan in plans) == 1
+    assert not any(re.search(r"\) Exchange\nInput .*file_bytes", plan) for plan in plans)
 
 
 def inbox_records(data_dir: str, policy: TablePolicy):
@@ -201,6 +226,27 @@ def test_site_files_are_counted_as_with_pythons_own_reader(spark, data_dir):
     assert bag(curate_csv_deliveries(spark, data_dir)) == bag(expected)
 
 
+def test_every_delivered_column_is_counted_as_with_pythons_own_reader(spark, data_dir):
+    inbox = [(row["filename"], row["file_bytes"]) for row in table_rows(data_dir, "bundle_files") if row["area"] == "inbox"]
+    blocks = sorted(tuple(row.values()) for row in table_rows(data_dir, "large_csv_blocks"))
+    values = defaultdict(list)
+    for filename, content in [*inbox, ("medications.csv", b"".join(block for _, block in blocks))]:
+        policy, records = HEALTH_TABLES.get(filename[:-4]), csv_records(content)
+        if not (policy and filename.endswith(".csv") and records):
+            continue
+        header = [SHORT_HEADERS.get(name.lower(), name.lower()) for name in records[0]]
+        whole = {tuple(fields) for fields in records[1:] if len(fields) == len(header)}
+        rows = [dict(reversed(list(zip(header, fields)))) for fields in whole]
+        rows = [row for row in rows if all(map(row.get, policy.required))]
+        if policy.key:
+            rows.sort(key=lambda row: [(not row.get(name), row.get(name, "")) for name in (*policy.columns, *sorted(header))])
+            rows = {row["id"]: row for row in reversed(rows)}.values()
+        for name in set(header):
+            values[policy.name, name] += [row[name] for row in rows if row[name]]
+    expected = [(*key, len(own), len(set(own))) for key, own in values.items() if key[1].isidentifier()]
+    assert bag(curate_undeclared_columns(spark, data_dir).where("NOT startswith(column_name, 'x_')")) == bag(expected)
+
+
 def test_long_fields_and_stray_quotes_do_no_harm(spark):
     long_text = 'a "quoted" line,\r\n' * 20_000
     quoted = long_text.replace('"', '""')
@@ -211,7 +257,8 @@ def test_long_fields_and_stray_quotes_do_no_harm(spark):
 
 
 def test_slipped_fields_and_unknown_columns_are_stored_sealed(spark, tmp_path):
-    lake = Lake(spark, tmp_path, Keyring.generate(), per_file_policies())
+    policies = {"conditions": replace(HEALTH_TABLES["conditions"], seal_undeclared=True)}
+    lake = Lake(spark, tmp_path, Keyring.generate(), per_file_policies(policies))
     content = b"patient,encounter,code,mother\np1,e1,10,Quintavalle\nextra,900-11-2222,e1,10,x\n"
     report = curate_site_files(lake, literal_frame(spark, [(7, 1, RUN, "conditions.csv", content)], FILES))
     assert bag(report) == bag([(7, 2, 1, 0, 1)])

@@ -32,7 +32,8 @@ def stored_values(lake: Lake, column: str) -> dict[str, set]:
             rows = pq.read_table(io.BytesIO(content)).to_pylist()
         elif path.endswith(".json"):
             rows = [json.loads(line) for line in content.splitlines()]
-            rows = [{**row, PATIENT_TOKEN: base64.b64decode(row[PATIENT_TOKEN])} for row in rows]
+            for row in rows:
+                row |= {name: base64.b64decode(row[name]) for name in row.keys() & {PATIENT_TOKEN}}
         else:
             continue
         table = "/".join(part for part in Path(path).parent.parts if "=" not in part)
@@ -62,6 +63,9 @@ def test_no_file_keeps_the_old_key_or_an_erased_patient(spark, busy_lake):
     zones = {table.split("/")[0] for table in sealed}
     assert zones == {"curated", "quarantine", "current", "distinct", "history", "streams"}
 
+    with_ids = {table for table, ids in stored_values(busy_lake, "id").items() if "p1" in ids}
+    assert len(with_ids) == 4 and not with_ids & with_patients.keys(), "a clear id lies beside its token"
+
     keyring = busy_lake.keyring.with_new_key("k2")
     rotate_lake(Lake(spark, busy_lake.root.path, keyring))
     lake = Lake(spark, busy_lake.root.path, keyring.current_only())
@@ -79,6 +83,7 @@ def test_no_file_keeps_the_old_key_or_an_erased_patient(spark, busy_lake):
     ((token,),) = bag(doomed)
     assert all(token in tokens for tokens in with_patients.values())
     assert stored_values(lake, PATIENT_TOKEN) == {table: tokens - {token} for table, tokens in with_patients.items()}
+    assert [ids for table, ids in stored_values(lake, "id").items() if table in with_ids] == [{"p2"}] * 4
 
 
 def test_rotation_rewrites_only_what_is_stale_and_refuses_to_run_without_an_old_key(spark, lake):

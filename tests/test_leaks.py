@@ -7,13 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from guarded_lake import Records
-from guarded_lake.errors import CheckFailed
+from guarded_lake import Lake, Records
+from guarded_lake.errors import CheckFailed, LakeError
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.leaks.free_text import notes_with_patients, redacted_note
-from guarded_lake.plans.leaks.stored_cells import require_no_leaks
+from guarded_lake.plans.leaks.stored_cells import leak_report, require_no_leaks
 from guarded_lake.plans.leaks.tagging import unlisted_identifiers
+from guarded_lake.plans.protection.key_upkeep import cell_states, rotate_lake
 from guarded_lake.sandbox import sandbox_with_sealed_patients
+from guarded_lake.session import literal_frame
 from guarded_lake.sources.inputs import read_input
 from tests.support import RUN, bag, frame, records_of, stored_files
 
@@ -38,6 +40,40 @@ def test_plaintext_in_the_lakes_own_tables_is_caught_without_a_list(spark, lake)
     assert bag(failure.value.report) == bag([("conditions", RUN, "patient", 2, 1, False, False)])
 
 
+def with_patient_cells(lake: Lake, *contents: bytes) -> None:
+    """Store a condition for each of the bytes, which take the place of its sealed patient, and one that is intact."""
+    codes = range(len(contents) + 1)
+    store_deliveries(lake, {"conditions": frame(lake.spark, "conditions", *[{"code": str(code)} for code in codes])})
+    slipped = F.coalesce(*[F.when(F.col("code") == str(code), F.lit(cell)) for code, cell in enumerate(contents)], "patient")
+    lake.curated("conditions").replace(lake.stored("conditions").withColumn("patient", slipped))
+
+
+def test_known_values_are_found_in_any_stored_bytes_but_never_in_real_ciphertext(spark, lake):
+    with_patient_cells(lake, b"Jos\xe9 123-45-6789", b"\x00\xffJos\xe9", b"\x00\xffJos\xc3\xa9", b"\x80\x00\xff")
+
+    def leaking(*values: str) -> int:
+        report = leak_report(lake, literal_frame(spark, zip(values), "known_text string"), any_text=False)
+        return report.where("column_name = 'patient'").first().leaking_cells
+
+    assert (leaking("123-45-6789"), leaking("Jos\u00e9"), leaking(*map(chr, range(1, 128)))) == (1, 3, 3)
+
+
+def test_the_gate_fails_on_an_absent_lake_or_run(spark, lake):
+    with pytest.raises(LakeError, match="no curated table"):
+        require_no_leaks(lake)
+    store_deliveries(lake, {"conditions": frame(spark, "conditions", {})})
+    with pytest.raises(LakeError, match="another day"):
+        require_no_leaks(lake, run_date="another day")
+
+
+def test_plaintext_in_the_lakes_own_format_is_reported_and_sealed_by_rotation(lake):
+    with_patient_cells(lake, b"Quintavalle", b"Jos\xe9")
+    assert bag(cell_states(lake, "conditions"), "cell_state", "cells") == bag([("plaintext", 2), ("current_key", 1)])
+    assert ("conditions", 1, 2, 0) in bag(rotate_lake(lake))
+    assert bag(lake.records().valid("conditions"), "patient") == bag(zip(["Quintavalle", "Jos\u00e9", "p1"]))
+    assert b"Quintavalle" not in b"".join(stored_files(lake.root).values())
+
+
 def test_the_tagger_finds_the_names_and_addresses_that_redaction_leaves(spark, sample_data):
     records = Records.from_folder(spark, str(sample_data / "sf0.1"))
     # In the sample notes, names and addresses follow these phrases. The tagger isn't told so.

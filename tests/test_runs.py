@@ -14,12 +14,14 @@ from guarded_lake.lake import quarantine_policy
 from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.marts.summaries import MEDICATION_TREND, build_marts
+from guarded_lake.plans.runs import metrics
 from guarded_lake.plans.runs.daily import mart_cells, run_lake
-from guarded_lake.plans.runs.metrics import stage_metrics
+from guarded_lake.plans.runs.metrics import StageMeter, stage_metrics
+from guarded_lake.session import literal_frame
 from tests.support import RUN, bag, deliver, frame, stored_files
 
 BUNDLE = {
-    "patients.csv": b"""Id,BIRTHDATE,SSN,FIRST_NAME,LAST_NAME,ADDRESS,PHONE
+    "patients.csv": b"""Id,BIRTHDATE,SSN,FIRST,LAST,ADDRESS,PHONE
 p1,1990-12-31,111-11-1111,Ann,Lee,1 Elm,555-0001
 p2,,222-22-2222,Bob,Ray,2 Elm,
 p3,1980-01-01,"",Cy,Fox,3 Elm,555-0003
@@ -36,7 +38,7 @@ p5,2025-03-01,555-55-5555,Ed,Kay,,
 2024-01-01,p2,e5,20,Asthma
 2024-01-01,,e6,20,Asthma
 """,
-    "encounters.csv": b"Id,START_AT,PATIENT\ne1,2024-01-01T10:00:00Z,p1\ne2,soon,p1\n",
+    "encounters.csv": b"Id,START,PATIENT\ne1,2024-01-01T10:00:00Z,p1\ne2,soon,p1\n",
 }
 MARTS = [
     ("condition_prevalence", "Asthma", -10, 1),
@@ -84,9 +86,30 @@ def test_a_run_stops_at_the_first_failed_stage(lake, tmp_path):
     assert bag(stage_metrics(lake).read(), "stage", "population") == bag([("ingestion", None)])
 
 
-def test_marts_need_no_key_and_a_rebuild_replaces_only_its_run_date(spark, lake):
+def test_an_unclosed_quote_is_quarantined_and_a_known_value_stops_the_run_before_the_marts(spark, lake, tmp_path):
+    content = b'patient,encounter,code,description\npA,e1,1,"cut\npB,e2,1,x\npC,e3,1,ssn 900-11-2222\n'
+    known = literal_frame(spark, [("900-11-2222",)], "known_text string")
+    with pytest.raises(CheckFailed, match="conditions.description"):
+        run_lake(lake, deliver(tmp_path / "in", {"conditions.csv": content}), RUN, known=known)
+    assert bag(lake.stored("conditions"), "description") == bag([("x",), ("ssn 900-11-2222",)])
+    assert lake.quarantine("conditions").read().count() == 1 and not lake.root.child("marts").exists()
+
+
+def test_on_a_cluster_the_peak_comes_from_the_executors_samples(spark, lake, monkeypatch):
+    monkeypatch.setattr(metrics, "is_local", lambda _: False)
+    meter = StageMeter(lake, RUN)
+    with meter.stage("busy"):
+        spark.range(1).selectExpr("java_method('java.lang.Thread', 'sleep', 500L + id)").collect()
+    with meter.stage("idle"):
+        pass
+    meter.store(None)
+    measured = stage_metrics(lake).read().selectExpr("stage", "peak_memory_kb > 10000", "session_memory_kb > 0")
+    assert bag(measured) == bag([("busy", True, True), ("idle", None, True)])
+
+
+def test_marts_need_no_data_key_and_a_rebuild_replaces_only_its_run_date(spark, lake):
     store_deliveries(lake, {"medications": frame(spark, "medications", {}, {"code": "20", "run_date": "2024-04-01"})})
-    keyless = Lake(spark, lake.root.path)
+    keyless = Lake(spark, lake.root.path, lake.keyring.token_only())
     for run_date in (RUN, "2024-04-01"):
         build_marts(keyless, run_date)
     build_marts(keyless, RUN, as_of=True)
@@ -97,6 +120,6 @@ def test_marts_need_no_key_and_a_rebuild_replaces_only_its_run_date(spark, lake)
 def test_a_mart_is_stored_in_its_order_across_files(spark, lake, data_dirs, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     MEDICATION_TREND.build(lake, Records.from_folder(spark, data_dirs["sample"]), RUN)
-    files = [pq.read_table(io.BytesIO(content)) for _, content in sorted(stored_files(lake.root).items())]
+    files = [pq.read_table(io.BytesIO(content)) for _, content in sorted(stored_files(lake.root.child("marts")).items())]
     counts = [count for file in files for count in file["prescription_count"].to_pylist()]
     assert len(files) > 1 and counts == sorted(counts, reverse=True)

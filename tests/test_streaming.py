@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import io
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from guarded_lake import Lake, Records
+from guarded_lake import Lake, Records, session
+from guarded_lake.plans.access.gate import AccessGate
 from guarded_lake.plans.curation.deliveries import store_curated
 from guarded_lake.policy import CONDITIONS, OBSERVATIONS
+from guarded_lake.session import literal_frame
 from guarded_lake.sources.inputs import INPUT_SCHEMAS, stream_input
+from guarded_lake.sources.tables import SnapshotTable
 from guarded_lake.streaming.curation import ObservationCuration, ProcedureLinking
 from guarded_lake.streaming.marts import ConditionPrevalence, EncounterVolume
-from guarded_lake.streaming.micro_batches import StreamJob
+from guarded_lake.streaming.micro_batches import BatchLog, StreamJob, key_bucket
 from guarded_lake.streaming.monitoring import AccessSessions, DenialAlerts
-from tests.support import assert_matches_sql, bag, table_rows, write_parquet
+from tests.support import assert_matches_sql, bag, frame, plan_text, stored_files, table_rows, write_parquet
 
 FILES = 3
 
@@ -93,3 +99,45 @@ def test_denial_alerts(stream_with_a_crash, dirty):
 def test_access_sessions(stream_with_a_crash, dirty):
     job = stream_with_a_crash(AccessSessions, "access_requests")
     assert_matches_sql(job.sessions.read(), dirty, "stream_access_sessions")
+
+
+def test_files_and_folders_stay_few_over_many_batches(spark, lake):
+    log = BatchLog(lake.root.child("log"), {"key": "string"}, key_bucket("key"))
+    counts = SnapshotTable(lake.root.child("counts"), {"id": "bigint"}, folders=3)
+
+    def keys(batch_id: int):
+        return spark.range(10 * batch_id, 10 * batch_id + 10, numPartitions=1).selectExpr("string(id) AS key")
+
+    for batch_id in [*range(16), 15, 16]:
+        log.add(keys(batch_id), batch_id)
+        counts.publish(spark.range(0, batch_id, numPartitions=1), batch_id)
+    assert bag(log.read()) == bag(zip(map(str, range(170))))
+    assert (counts.read().count(), counts.read(before=16).count(), len(counts.all_versions().partitions())) == (16, 15, 3)
+
+    files = [pq.read_table(io.BytesIO(content)) for content in stored_files(log.table.folder).values()]
+    buckets = [file["bucket"].to_pylist() for file in files if file.num_rows]
+    assert len(files) == len(log.table.partitions()) == 7 and not log.table.leftovers()
+    assert len(buckets) == 2 and all(own == sorted(own) for own in buckets)
+    matches = log.earlier_matches(keys(3), "key", 17)
+    assert bag(matches) == bag(keys(3)) and "In(bucket" in plan_text(matches)
+
+
+def test_birth_years_are_worked_out_again_only_if_the_patients_change(spark, lake):
+    job = ConditionPrevalence(lake)
+    store_curated(lake, "patients", frame(spark, "patients", {}))
+    for batch_id in range(3):
+        if batch_id == 2:
+            store_curated(lake, "patients", frame(spark, "patients", {"birthdate": "1950-01-01", "run_date": "2025"}))
+        job.apply(frame(spark, "conditions", {"start_at": "2024-01-01", "code": str(batch_id)}), batch_id)
+    assert job.birth_years.versions() == [0, 1]
+    served = AccessGate(lake).mart("analyst", "live_condition_prevalence", limit=None).rows
+    assert bag(served) == bag([(None, 30, 2), (None, 70, 1)])
+
+
+def test_a_late_request_joins_sessions_across_midnight_and_leaves_no_scratch_table(spark, lake, monkeypatch):
+    job, midnight = AccessSessions(lake), datetime(2025, 12, 2, tzinfo=timezone.utc)
+    monkeypatch.setattr(session, "new_scratch_folder", lambda _: pytest.fail("a batch asked for scratch space"))
+    for batch_id, minutes in enumerate([(-20, -10, 20), (5,)]):
+        rows = [(minute, midnight + timedelta(minutes=minute), 1, "analyst", "t", None) for minute in minutes]
+        job.apply(job.prepare(literal_frame(spark, rows, INPUT_SCHEMAS["access_requests"])), batch_id)
+    assert bag(job.sessions.read(), "requests", "end_day") == bag([(4, "2025-12-02")])
