@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from guarded_lake.operators.shaping import unused_name
+
 # The most that a batch's keys may take as a hash table, counting a fixed overhead for each, to be broadcast.
 MAX_BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 64
@@ -24,9 +26,9 @@ def lookup(rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     left_types, right_types = dict(rows.dtypes), dict(dimension.dtypes)
     if any(left_types[key] != right_types[key] for key in keys):
         raise TypeError(f"the join keys {keys} must have the same types on both sides")
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    joined = rows.select("*", key_hash).join(dimension.select("*", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    name = unused_name(rows, "_key_hash")
+    key_hash = F.xxhash64(*keys).alias(name)
+    return rows.select("*", key_hash).join(dimension.select("*", key_hash), [name, *keys], how).drop(name)
 
 
 def with_key_in(stored: DataFrame, batch: DataFrame, key: str, how: str = "left_semi") -> DataFrame:

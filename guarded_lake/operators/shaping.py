@@ -19,6 +19,14 @@ def computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(costly)))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A column name that `rows` doesn't have."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell of `columns`, nulls included, as `keep`, column_name and cell."""
     return rows.unpivot(list(keep), list(columns), "column_name", "cell")

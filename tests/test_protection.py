@@ -220,12 +220,12 @@ def test_after_rotation_only_the_new_key_opens_the_lake(spark, lake):
         return bag(cell_states(reader, "patients").where("column_name = 'ssn'"), "run_date", "cell_state", "cells")
 
     assert ssn_states(rotated) == bag([(RUN, "retired_key", 1)])
-    tokens = bag(lake.stored("patients"), "patient_token")
+    tokens = bag(lake.pseudonymous_records().delivered("patients"), "id")
     assert ("patients", 4, 0, 0) in bag(rotate_lake(rotated))
 
     new_key_only = Lake(spark, lake.root.path, rotated.keyring.current_only())
     assert ssn_states(new_key_only) == bag([(RUN, "current_key", 1)])
     assert ssn_states(lake) == bag([(RUN, "unverified", 1)])
-    assert bag(lake.stored("patients"), "patient_token") == tokens
+    assert bag(new_key_only.pseudonymous_records().delivered("patients"), "id") == tokens
     rejects = new_key_only.cipher.unseal(lake.quarantine("patients").read(), quarantine_policy(PATIENTS))
     assert bag(rejects, "id", "first_name") == bag([("p2", "Ann")])
