@@ -38,7 +38,7 @@ def read_header(stream: BinaryIO) -> tuple[bytes, dict[str, str]] | None:
         lines.append(line)
         text = line.decode(errors="replace")
         if text[0] in " \t" and name:
-            fields[name] += " " + text.strip()
+            fields[name] = f"{fields[name]} {text.strip()}".lstrip()
         else:
             name, _, value = text.partition(":")
             name = name.strip().lower()

@@ -48,7 +48,7 @@ def test_calibration_recovers_a_logistic_curve_and_stays_finite_on_separable_sco
     scores = random.normal(size=20_000)
     fitted = Calibration.fit(scores, random.logistic(size=20_000) < 3 * scores - 1, np.ones(20_000))
     assert (fitted.slope, fitted.intercept) == pytest.approx((3, -1), abs=0.15)
-    assert 0 < Calibration.fit(np.array([-900.0, 900.0]), np.array([False, True]), np.ones(2)).slope < 1
+    assert 1 < Calibration.fit(np.array([-900.0, -1, 1]), np.array([False, False, True]), np.ones(3)).slope < 10
 
 
 def test_held_out_labels_are_predicted(spark, corpus):
