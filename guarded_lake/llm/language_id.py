@@ -62,7 +62,8 @@ class ContextTree:
                 parent = self._levels[-1]
                 in_parent = parent.counts[np.searchsorted(parent.grams, _last_bytes(seen, length))]
             total, excluded = np.add.reduceat(times, nodes), np.add.reduceat(in_parent, nodes)
-            self._levels.append(_Level(seen, times, seen[nodes] >> 8, total, np.diff(nodes, append=len(seen)), excluded))
+            kinds = np.diff(nodes, append=len(seen))
+            self._levels.append(_Level(seen, times, seen[nodes] >> 8, total, kinds, excluded))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The exact code length of each gram's last byte."""
@@ -116,8 +117,9 @@ class LanguageModel:
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         bits = self.code_lengths(texts)
         fewest = bits.min(axis=1)
-        columns = [pa.array(list(self.trees)).take(bits.argmin(axis=1)), 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), fewest]
-        return pa.StructArray.from_arrays(columns, ["lang", "score", "bits"])
+        winners = pa.array(list(self.trees)).take(bits.argmin(axis=1))
+        chances = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
+        return pa.StructArray.from_arrays([winners, chances, fewest], ["lang", "score", "bits"])
 
 
 def fit_languages(

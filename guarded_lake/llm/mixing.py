@@ -98,14 +98,14 @@ class Mix:
         A document that is taken whole is unchanged. Otherwise `text` is the stretch, with the spacing that it had.
         """
         document = ["source_no", "offset", "pass_no"]
-        skipped = F.col("start") + F.col("length") - F.sum("length").over(Window.partitionBy(*document).orderBy("start"))
+        taken_so_far = F.sum("length").over(Window.partitionBy(*document).orderBy("start"))
         stretches = (
             self.spans()
-            .withColumn("skipped", skipped)
+            .withColumn("skipped", F.col("start") + F.col("length") - taken_so_far)
             .groupBy(*document, "skipped", "size", F.struct("doc_id", "fingerprint").alias("identity"))
             .agg(F.min("start").cast("int").alias("start"), F.sum("length").cast("int").alias("length"))
         )
-        identity = F.struct("doc_id", _fingerprint().alias("fingerprint"))
+        identity = F.struct("doc_id", _fingerprint())
         rows = self.docs.select(identity.alias("identity"), F.struct("*").alias("row"))
         joined = rows.repartition("identity").dropDuplicates(["identity"]).join(stretches, "identity")
         words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{BLANK}*"), 0)
@@ -122,7 +122,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> Mix:
     never taken, and a long one spans many blocks. Every row is a document, also a repeated one or one without an id.
     Other columns don't matter, no rows give an empty mix, and the same rows give the same mix in any order.
     """
-    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size"), _fingerprint().alias("fingerprint")))
+    sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size"), _fingerprint()))
     sources = materialize(_with_quotas(_with_targets(sizes, recipe), recipe))
     layout = materialize(_lay_out(sizes, sources, recipe))
     return Mix(docs, recipe, sources, layout, _fill_slots(_draw_counts(sources, recipe), sources, recipe))
@@ -147,7 +147,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
 
 
 def _fingerprint() -> Column:
-    return F.xxhash64(F.isnull("source"), "source", "text")
+    return F.xxhash64(F.isnull("source"), "source", "text").alias("fingerprint")
 
 
 def _total_before(column: str, window: Window) -> Column:
@@ -173,7 +173,8 @@ def _with_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     latest_first = Window.orderBy(urgency.desc_nulls_first(), F.desc("source_no"))
     tokens_left = F.sum("source_size").over(everything) * float(recipe.share) - _total_before("limit", earliest_first)
     rated = weighed.withColumn("rate", F.try_divide(tokens_left, F.sum("weight").over(latest_first)))
-    target = F.least(F.col("limit").cast("double"), F.col("weight") * F.coalesce(F.max("rate").over(everything), F.lit(0)))
+    true_rate = F.coalesce(F.max("rate").over(everything), F.lit(0))
+    target = F.least(F.col("limit").cast("double"), F.col("weight") * true_rate)
     return rated.select("source", "source_no", "source_size", target.alias("target"))
 
 
@@ -199,15 +200,12 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
         .withColumn("order", F.xxhash64(F.lit(recipe.seed), "doc_id", "fingerprint"))
         .withColumn("range", F.shiftright("order", 64 - range_bits))
     )
-    range_offsets = (
-        ordered.groupBy("source_no", "range")
-        .agg(F.sum("size").alias("size"))
-        .select("source_no", "range", _total_before("size", Window.partitionBy("source_no").orderBy("range")).alias("base"))
-    )
+    base = _total_before("size", Window.partitionBy("source_no").orderBy("range")).alias("base")
+    range_sizes = ordered.groupBy("source_no", "range").agg(F.sum("size").alias("size"))
     within = _total_before("size", Window.partitionBy("source_no", "range").orderBy("order", "doc_id", "fingerprint"))
     return (
         ordered.withColumn("within", within)
-        .join(range_offsets, ["source_no", "range"])
+        .join(range_sizes.select("source_no", "range", base), ["source_no", "range"])
         .selectExpr("doc_id", "fingerprint", "size", "source_no", "base + within AS offset")
     )
 

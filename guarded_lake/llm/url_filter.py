@@ -67,7 +67,8 @@ class UrlModel:
         # Grams carry a number instead of their URL. It is stored, so a repeated task can't number differently.
         numbered = materialize(distinct.withColumn("url_no", F.monotonically_increasing_id()))
         grams = _grams(numbered, self.order).select("url_no", "gram")
-        priced = lookup(grams, self._log_ratios(grams.select("gram").distinct()), "gram")
+        # Spark underestimates exploded rows. In a left join it can only broadcast the prices, whose size it knows.
+        priced = lookup(grams, materialize(self._log_ratios(grams.select("gram").distinct())), "gram", "left")
         ratios = priced.groupBy("url_no").agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
         p_allow = self.calibration.probability(F.col("log_ratio"))
         return numbered.join(ratios, "url_no").select("url", "log_ratio", p_allow.alias("p_allow"))

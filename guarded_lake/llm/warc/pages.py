@@ -20,7 +20,7 @@ from guarded_lake.llm.frames import NarrowTable, attach
 from guarded_lake.llm.warc.normalise import normalise_archives, read_index, read_records
 from guarded_lake.llm.warc.records import GZIP_WINDOW, DamagedArchive, record_bytes
 from guarded_lake.operators.joins import lookup
-from guarded_lake.session import materialize, new_scratch_folder
+from guarded_lake.session import materialize, new_scratch_folder, union_all
 from guarded_lake.sources.file_io import new_file
 from guarded_lake.sources.folders import Folder
 
@@ -91,14 +91,14 @@ def page_inventory(records: DataFrame) -> DataFrame:
         )
     )
     responses = measured.where("record_type = 'response'")
-    originals = responses.selectExpr("response_id", "page_id AS refers_to", "payload_bytes", "payload_digest").distinct()
+    originals = responses.selectExpr("response_id", "page_id AS refers_to", "payload_bytes", "payload_digest")
     revisits = measured.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
-    resolved = responses.unionByName(lookup(revisits, originals, "response_id", "left"), allowMissingColumns=True)
+    resolved = union_all([responses, lookup(revisits, originals.distinct(), "response_id", "left")])
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def archive_pages(pages: DataFrame, target: str, revisit_from_bytes: int = 0) -> DataFrame:
-    """Store pages in `target` as seekable archives with sidecars, and return their inventory as read back from there."""
+    """Store pages in `target` as seekable archives with sidecars, and return their inventory as read back."""
     spark = pages.sparkSession
     streams = write_pages(pages, new_scratch_folder(spark).path, revisit_from_bytes)
     if damaged := normalise_archives(streams, target).where("fault IS NOT NULL").first():

@@ -78,7 +78,8 @@ def test_classes_match_brute_force_with_tiny_shards_and_no_broadcasts(spark, mon
 def test_pairs_are_all_links_between_different_sets(spark):
     links, members = similar_pairs(table(spark, ROWS), Similarity(words=3, percent=70), shard_shingles=3000)
     sets = {doc_id: plain_set(text, 3) for doc_id, text in ROWS}
-    first = {doc_id: min(other for other in sets if sets[other] == own) if own else doc_id for doc_id, own in sets.items()}
+    smallest = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True) if sets[doc_id]}
+    first = {doc_id: smallest.get(own, doc_id) for doc_id, own in sets.items()}
     assert bag(members, "doc_id", "representative") == bag(first.items())
     assert bag(links) == bag(plain_links({doc_id: sets[doc_id] for doc_id in first.values()}, 70))
 

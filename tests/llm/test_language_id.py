@@ -82,4 +82,5 @@ def test_a_model_of_no_rows_determines_nothing(spark):
 def test_held_out_documents_are_recognised(spark, corpus):
     found, docs = by_id(document_languages(spark, corpus)), table_rows(corpus, "documents")
     assert all(found[doc["doc_id"]].held_out == (zlib.crc32(b"%d" % doc["doc_id"]) % 3 == 1) for doc in docs)
-    assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in docs if found[doc["doc_id"]].held_out]) > 0.96
+    held_out = [doc for doc in docs if found[doc["doc_id"]].held_out]
+    assert np.mean([found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]) > 0.96

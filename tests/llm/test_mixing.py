@@ -49,7 +49,8 @@ def plain_targets(rows: list[tuple]) -> dict[str | None, tuple[int, float]]:
 
 
 def assert_on_target(report: list, rows: list[tuple]) -> None:
-    assert bag((row.doc_id, row.size) for row in report) == bag((i, len((t or "").encode().split())) for i, t, _ in rows)
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text, _ in rows]
+    assert bag((row.doc_id, row.size) for row in report) == bag(sizes)
     for source, (size, target) in plain_targets(rows).items():
         own = [row for row in report if row.source == source]
         assert all(row.source_size == size and row.target == pytest.approx(target) for row in own)

@@ -20,7 +20,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     copies = {200: clean[1], 201: edited(clean[2], 1, 2), 202: edited(clean[1], 2, 2), 203: None, 204: ""}
     labels = [{"doc_id": number, "quality": int(number in clean)} for number in [*clean, *spam]]
     write_parquet(tmp_path / "labels.parquet", labels, LABELS)
-    rows = [(number, text, None, [None, "a", "b"][number % 3], None) for number, text in (clean | spam | copies).items()]
+    texts = clean | spam | copies
+    rows = [(number, text, None, [None, "a", "b"][number % 3], None) for number, text in texts.items()]
     docs = table(spark, [*rows, rows[5], (None, prose(999, 200), None, "a", None)], DOCUMENTS)
 
     results = [docs]

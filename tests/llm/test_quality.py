@@ -57,4 +57,5 @@ def test_held_out_labels_are_predicted(spark, corpus):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found.values())
     held_out = [label for label in table_rows(corpus, "labels") if found[label["doc_id"]].held_out]
     for quality, least in ((1, 0.97), (0, 0.8)):
-        assert np.mean([found[row["doc_id"]].predicted == quality for row in held_out if row["quality"] == quality]) > least
+        predictions = [found[row["doc_id"]].predicted for row in held_out if row["quality"] == quality]
+        assert predictions.count(quality) > least * len(predictions)

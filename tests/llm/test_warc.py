@@ -77,7 +77,8 @@ def test_every_record_becomes_a_member_and_damage_is_reported(spark, tmp_path):
     }
     folder = deliver(tmp_path / "in", files)
     paths = table(spark, [(f"file:{folder}/{name}",) for name in [*files, "plain.warc"]] + [(None,)], "path string")
-    reports = {row.source.partition("/in/")[2]: row for row in normalise_archives(paths, str(tmp_path / "out")).collect()}
+    normalised = normalise_archives(paths, str(tmp_path / "out"))
+    reports = {row.source.partition("/in/")[2]: row for row in normalised.collect()}
     outcomes = [(reports[name].records, reports[name].fault is not None) for name in files]
     assert outcomes == [(8, False), (8, False), (8, False), (0, False), (3, True), (0, True)]
 
