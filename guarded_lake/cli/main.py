@@ -71,7 +71,8 @@ def _open_lake(args: Namespace) -> AccessGate:
     settings = {"spark.ui.enabled": "false", **SAMPLING_SETTINGS}
     builder = SparkSession.builder.appName(f"guarded-lake {args.command}").config(map=settings)
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    return AccessGate(Lake(spark, args.lake, keyring, config.tables, config.fernet_tables), config.roles, config.privacy)
+    lake = Lake(spark, args.lake, keyring, config.tables, config.fernet_tables)
+    return AccessGate(lake, config.roles, config.privacy)
 
 
 def _read_keys(args: Namespace) -> Keyring | None:

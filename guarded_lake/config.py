@@ -66,7 +66,8 @@ def _table_policy(name: str, settings: Settings) -> TablePolicy:
     if policy.columns and (undeclared := named - set(policy.columns)):
         raise ConfigError(f"{name}: the rules name undeclared columns {sorted(undeclared)}")
     taken = {column.lower() for column in policy.columns}
-    return replace(policy, aliases={alias: to for alias, to in standard.aliases.items() if alias not in taken} | aliases)
+    inherited = {alias: column for alias, column in standard.aliases.items() if alias not in taken}
+    return replace(policy, aliases=inherited | aliases)
 
 
 def _checked(owner: str, settings: Settings, known: Collection[str]) -> dict[str, Any]:

@@ -53,7 +53,7 @@ class Lake:
         self.keyring = keyring or Keyring()
         self.catalog = Catalog(self.root.child("catalog"))
         added = self.catalog.added_columns()
-        self.policies = TablePolicies({name: one.with_undeclared(added.get(name, ())) for name, one in policies.items()})
+        self.policies = TablePolicies({name: policies[name].with_undeclared(added.get(name, ())) for name in policies})
         self.fernet_tables = fernet_tables or {}
         self.cipher = Cipher(spark, self.keyring)
         self.raw = self.root.child("raw")

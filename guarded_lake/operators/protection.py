@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import secrets
 from collections.abc import Sequence
 from functools import cached_property
@@ -13,7 +14,7 @@ from guarded_lake.errors import KeyringError
 from guarded_lake.functions import crypto
 from guarded_lake.functions.csv_text import is_utf8
 from guarded_lake.functions.parsing import as_column, parse_year
-from guarded_lake.keys import Keyring
+from guarded_lake.keys import KEY_BYTES, Keyring
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.policy import BIRTH_YEAR, KEY_ID, PATIENT_TOKEN, TablePolicy
 from guarded_lake.session import ddl, literal_frame
@@ -22,6 +23,7 @@ ROW_TOKEN = "row_token"
 LINK_TOKEN_BYTES = 16
 
 _KEY = "_row_key"
+_TASK_KEYS = 1024
 
 
 class Cipher:
@@ -30,9 +32,9 @@ class Cipher:
     Spark prints literals in plans, event logs and error messages, so keys reach the executors as scalar
     subqueries over a local relation instead.
 
-    Random GCM nonces are safe for only a few billion cells per key. Each task therefore seals with a
-    key of its own, derived from the current data key, the cipher's random salt and the task's partition.
-    Rows record all three in `key_id`, as `<data key id>.<salt>.<partition>`.
+    Random GCM nonces are safe for only a few billion cells per key. Tasks therefore take turns among
+    many keys, each derived once from the current data key, the cipher's random salt and a number.
+    Rows record all three in `key_id`, as `<data key id>.<salt>.<number>`.
     """
 
     def __init__(self, spark: SparkSession, keyring: Keyring):
@@ -88,8 +90,7 @@ class Cipher:
             linked = linked.drop(PATIENT_TOKEN)
         if not sealed:
             return linked
-        keyed = linked.withColumn(KEY_ID, self._new_key_id).withColumn(_KEY, self._row_key)
-        return keyed.withColumns(sealed).drop(_KEY)
+        return linked.withColumns(self._task_key).withColumns(sealed).drop(_KEY)
 
     def seal_as_fernet(self, rows: DataFrame, policy: TablePolicy) -> DataFrame:
         """Replace the sensitive cells by Fernet tokens under the newest Fernet key, adding no column."""
@@ -137,10 +138,14 @@ class Cipher:
         return rows.withColumn(_KEY, key).withColumns(opened | typed).drop(KEY_ID, _KEY)
 
     @cached_property
-    def _new_key_id(self) -> Column:
+    def _task_key(self) -> dict[str, Column]:
+        """The key that the current task seals with, and its id."""
         if self._keyring.current_id is None:
             raise KeyringError("sensitive columns can't be stored: no encryption key was supplied")
-        return F.concat(F.lit(f"{self._keyring.current_id}.{self._salt}."), F.spark_partition_id())
+        data_key, stem = self._keyring.data_keys[self._keyring.current_id], f"{self._keyring.current_id}.{self._salt}."
+        derived = (hashlib.sha256(data_key + f"{stem}{number}".encode()).digest() for number in range(_TASK_KEYS))
+        (keys,), turn = self._hidden(b"".join(derived)), F.spark_partition_id() % _TASK_KEYS
+        return {KEY_ID: F.concat(F.lit(stem), turn), _KEY: F.substring(keys, turn * KEY_BYTES + 1, KEY_BYTES)}
 
     @cached_property
     def _row_key(self) -> Column:

@@ -38,8 +38,12 @@ def contained_values(rows: DataFrame, text: str, values: DataFrame, carry: Seque
 
     carried, digest = rows.select(*carry).columns, F.unhex(F.sha2(text, 256)).alias("_whole_text")
     # The text is left behind before a row multiplies, or each of its stretches would drag all of it along.
-    cut = computed_once(rows, "stretch", _stretches(rows.sparkSession, F.col(text), shapes))
-    stretches = cut.where("size(stretch) > 0").select(*carry, digest, "stretch").withColumn("stretch", F.explode("stretch"))
+    stretches = (
+        computed_once(rows, "stretch", _stretches(rows.sparkSession, F.col(text), shapes))
+        .where(F.size("stretch") > 0)
+        .select(*carry, digest, "stretch")
+        .withColumn("stretch", F.explode("stretch"))
+    )
     leads = F.array_distinct(F.array(*[F.left("stretch", F.lit(length)) for length in shapes or [_LEAD]]))
     begun = lookup(stretches.withColumn("lead", F.explode(leads)), lengths, "lead")
     prefixes = begun.withColumn("head", F.expr("explode(transform(lengths, length -> left(stretch, length)))"))
@@ -79,7 +83,8 @@ def _lead_shapes(leads: DataFrame) -> tuple[dict[int, str], bool]:
     All characters outside ASCII count as one, so what is collected is bounded whatever the values are.
     """
     places = leads.selectExpr("length(lead) AS length", "is_long", "posexplode(split(lead, '')) AS (place, character)")
-    seen = places.groupBy("length", "place").agg(F.expr("collect_set(least(ascii(character), 128))"), F.bool_or("is_long"))
+    code = F.least(F.ascii("character"), F.lit(128))
+    seen = places.groupBy("length", "place").agg(F.collect_set(code), F.bool_or("is_long"))
     shapes, has_long_values = defaultdict(str), False
     for length, _, codes, is_long in sorted(seen.collect()):
         ranges = [_escaped(chr(code)) if code < 128 else r"\x{80}-\x{10ffff}" for code in sorted(codes)]

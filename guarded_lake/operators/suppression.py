@@ -14,7 +14,9 @@ _PREFIX = "="
 _TOTAL = "total"
 
 
-def suppress_with_totals(rows: DataFrame, row: str, column: str, threshold: int, person: str | None = None) -> DataFrame:
+def suppress_with_totals(
+    rows: DataFrame, row: str, column: str, threshold: int, person: str | None = None
+) -> DataFrame:
     """Count rows by two text columns, with totals under null, and hide every count below `threshold`.
 
     With `person`, a count is small if it covers that few different people, however many rows they have.

@@ -5,7 +5,8 @@ WITH marts AS (
     SELECT 'condition_cases', 'conditions', count(*), sum(n)
     FROM (SELECT count(*) AS n FROM conditions WHERE start_day IS NOT NULL GROUP BY code, left(start_at, 7))
     UNION ALL
-    SELECT 'procedure_volume', 'procedures', count(*), sum(n) FROM (SELECT count(*) AS n FROM procedures GROUP BY code)
+    SELECT 'procedure_volume', 'procedures', count(*), sum(n)
+    FROM (SELECT count(*) AS n FROM (SELECT DISTINCT * EXCLUDE run_date FROM valid_procedures) GROUP BY code)
     UNION ALL
     SELECT unnest(['no_such_report', '../curated/patients']), NULL, NULL, NULL
 )

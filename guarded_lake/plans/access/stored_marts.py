@@ -22,6 +22,8 @@ from guarded_lake.sources.inputs import read_input
 
 REQUESTED_REPORTS = ("medication_trend", "condition_cases", "procedure_volume", "no_such_report", "../curated/patients")
 
+_SIZE = "report_name string, allowed boolean, mart_rows bigint, counted_rows bigint"
+
 
 def serve_mart_requests(lake: Lake, requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Decide and log requests of role_name and report_name, by the rules of `AccessGate.mart`.
@@ -43,8 +45,8 @@ def serve_mart_requests(lake: Lake, requests: DataFrame, grants: DataFrame) -> D
     logged = f"'{MART_PREFIX}' || report_name AS table", "IF(allowed, columns, array()) AS columns"
     lake.audit_log.append_all(decided.selectExpr("role_name AS role", *logged, "allowed", "outcome"))
 
-    sizes = [literal_frame(lake.spark, [], "report_name string, allowed boolean, mart_rows bigint, counted_rows bigint")]
-    sizes += [_size(lake, marts[name]) for (name,) in decided.where("allowed").select("report_name").distinct().collect()]
+    opened = decided.where("allowed").select("report_name").distinct().collect()
+    sizes = [literal_frame(lake.spark, [], _SIZE), *[_size(lake, marts[name]) for (name,) in opened]]
     served = lookup(decided, union_all(sizes), ["report_name", "allowed"], "left")
     return served.select("role_name", "report_name", "outcome", "mart_rows", "counted_rows")
 

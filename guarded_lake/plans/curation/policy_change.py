@@ -134,8 +134,8 @@ def _new_contents(lake: Lake, changed: Lake, table: str) -> dict[str, DataFrame]
         place = _place(lake, unopened)
         contents[place] = conformed(changed.cipher.with_links(unopened.read(), new), targets[place].types)
 
-    curated = lake.cipher.unseal(lake.curated(table).read(), old).select(*old.delivered_types, F.lit(False).alias(ADMITTED))
-    rejected = _opened_rejects(lake, table).select(*old.delivered_types, F.lit(True).alias(ADMITTED), MALFORMED_RECORD)
+    curated = lake.records().delivered(table).withColumn(ADMITTED, F.lit(False))
+    rejected = _opened_rejects(lake, table).withColumn(ADMITTED, F.lit(True))
     delivered = conformed(union_all([curated, rejected]), new.delivered_types)
     delivered = delivered.select(*new.delivered_types, ADMITTED, MALFORMED_RECORD)
     contents[_place(lake, lake.curated(table))] = sealed_valid_rows(changed, table, delivered)

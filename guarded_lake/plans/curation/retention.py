@@ -94,14 +94,17 @@ def _open_orders(lake: Lake, tokens: DataFrame) -> list[Folder]:
 
 def _with_patient(lake: Lake, rows: DataFrame, policy: TablePolicy) -> DataFrame:
     """Stored rows with `patient_token`, which a table with readable ids doesn't store."""
-    return rows if PATIENT_TOKEN in rows.columns else rows.withColumn(PATIENT_TOKEN, lake.cipher.link_token(policy.subject))
+    if PATIENT_TOKEN in rows.columns:
+        return rows
+    return rows.withColumn(PATIENT_TOKEN, lake.cipher.link_token(policy.subject))
 
 
 def _inspect(lake: Lake, tables: Sequence[SealedTable], doomed: DataFrame) -> tuple[list[int], list[list[list[str]]]]:
     """Each curated table's row count, and all partitions that hold a doomed patient, from one scan of the tokens."""
 
     def mentions(place: int, storage: PartitionedTable, policy: TablePolicy) -> DataFrame:
-        token = F.explode(F.coalesce(FIELD_TOKENS, F.array(PATIENT_TOKEN))) if FIELD_TOKENS in storage.types else PATIENT_TOKEN
+        any_field = F.explode(F.coalesce(FIELD_TOKENS, F.array(PATIENT_TOKEN)))
+        token = any_field if FIELD_TOKENS in storage.types else PATIENT_TOKEN
         rows = _with_patient(lake, storage.read(), policy)
         return rows.select(F.lit(place), storage.partition_values(), token).toDF("place", "folder", PATIENT_TOKEN)
 

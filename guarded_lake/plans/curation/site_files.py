@@ -75,7 +75,8 @@ class SiteFiles:
             deliveries = {}
             for table, policy in self._delivered_policies().items():
                 own_files = self._files.where(F.col("table_name") == table).drop("table_name")
-                deliveries[table] = caches.enter_context(cached(as_delivery(parse_csv_cells(own_files, policy), policy)))
+                parsed = as_delivery(parse_csv_cells(own_files, policy), policy)
+                deliveries[table] = caches.enter_context(cached(parsed))
             readable = self._files.where(is_utf8(F.col(FILE_BYTES))).select("file_id")
             records = union_all([readable, *[rows.selectExpr("file_id", "1 AS one") for rows in deliveries.values()]])
             parts = [materialize(records.groupBy("file_id").agg(total("one").alias("read_rows")))]
@@ -110,8 +111,8 @@ def curate_site_files(lake: Lake, files: DataFrame, strict: bool = True) -> Data
 
 def column_contents(lake: Lake, columns: Mapping[str, set[str]]) -> DataFrame:
     """For the named columns of each curated table, the stored cells that aren't null, and their different values."""
-    names = [(table, column) for table in columns for column in columns[table]]
-    parts = [literal_frame(lake.spark, [(*name, None) for name in names], "table_name string, column_name string, cell string")]
+    names = [(table, column, None) for table in columns for column in columns[table]]
+    parts = [literal_frame(lake.spark, names, "table_name string, column_name string, cell string")]
     parts += [of_table(cells(lake.records().delivered(table), sorted(columns[table])), table) for table in columns]
     counts = F.count("cell").alias("filled_cells"), F.count_distinct("cell").alias("distinct_values")
     return union_all(parts).groupBy("table_name", "column_name").agg(*counts)

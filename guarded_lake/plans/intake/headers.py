@@ -69,8 +69,9 @@ def survey_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) -> Hea
     names = F.expr("explode(array_append(IF(is_header, _names, array()), NULL))")
     tallies = checked.withColumn("name", names).groupBy("table_name", "status", "name").agg(F.count("*"), F.sum("size"))
 
-    problems = checked.where(F.col("status") != OK).withColumn("missing_columns", F.array_join("missing", ","))
-    survey = HeaderSurvey(problems.select("table_name", "file", "status", "missing_columns", RUN_DATE), Counter(), {}, {})
+    missing = F.array_join("missing", ",").alias("missing_columns")
+    problems = checked.where(F.col("status") != OK).select("table_name", "file", "status", missing, RUN_DATE)
+    survey = HeaderSurvey(problems, Counter(), {}, {})
     for table, verdict, name, count, size in sorted(tallies.collect(), key=lambda row: list(policies).index(row[0])):
         if name is not None:
             survey.columns.setdefault(table, set()).add(name)

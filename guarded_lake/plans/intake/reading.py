@@ -25,10 +25,8 @@ from guarded_lake.sources.manifests import delivered_name, landed_run_dates, lis
 from guarded_lake.sources.tables import empty_frame
 
 # The medications of the large sender, who adds a payer and instructions.
-LARGE_SENDER = replace(
-    MEDICATIONS,
-    columns=tuple("start_at stop_at patient payer encounter code description dispenses total_cost instructions".split()),
-)
+_LARGE_SENDER_COLUMNS = "start_at stop_at patient payer encounter code description dispenses total_cost instructions"
+LARGE_SENDER = replace(MEDICATIONS, columns=tuple(_LARGE_SENDER_COLUMNS.split()))
 
 
 @dataclass(frozen=True)
@@ -50,7 +48,8 @@ class _LandedFiles:
     def rows(self, policies: Mapping[str, TablePolicy]) -> dict[str, DataFrame]:
         def of_table(table: str, size: int) -> DataFrame:
             own = self.pieces.where(F.col("table_name") == table).drop("table_name", "size")
-            return as_delivery(parse_csv_cells(load_pieces(own, size, self.piece_bytes), policies[table]), policies[table])
+            records = parse_csv_cells(load_pieces(own, size, self.piece_bytes), policies[table])
+            return as_delivery(records, policies[table])
 
         return {table: of_table(table, size) for table, size in self.survey.readable_bytes.items()}
 

@@ -11,6 +11,8 @@ from guarded_lake.policy import BIRTH_YEAR, SMALLEST_PUBLISHED_COUNT, today
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 
+PLAUSIBLE_MONTHS = ("1900-01", "2099-12")
+
 
 def publishable_prevalence(records: Records, threshold: int = SMALLEST_PUBLISHED_COUNT) -> DataFrame:
     """Different patients per code, age band and gender, null where there are fewer than `threshold`."""
@@ -28,9 +30,14 @@ def publishable_prevalence(records: Records, threshold: int = SMALLEST_PUBLISHED
 
 
 def publishable_monthly_cases(records: Records, threshold: int = SMALLEST_PUBLISHED_COUNT) -> DataFrame:
-    """Dated conditions per code and month, with totals under null, in which no count of few people can be recovered."""
-    dated = records.current("conditions", "code", "patient", "start_at").withColumn("month", parse_month("start_at"))
-    table = suppress_with_totals(dated.where(F.isnotnull("month")), "code", "month", threshold, person="patient")
+    """Dated conditions per code and month, with totals under null, in which no count of few people can be recovered.
+
+    Every month is a column of the table for every code, so the dates of other centuries share one, 'implausible'.
+    """
+    month = parse_month("start_at")
+    label = F.when(month.between(*PLAUSIBLE_MONTHS), month).otherwise("implausible")
+    dated = records.current("conditions", "code", "patient", "start_at").where(month.isNotNull())
+    table = suppress_with_totals(dated.withColumn("month", label), "code", "month", threshold, person="patient")
     return table.withColumnRenamed("count", "cases")
 
 

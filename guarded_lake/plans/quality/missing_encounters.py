@@ -23,13 +23,13 @@ EVENT_TIMES = {
 
 
 def rows_without_encounter(records: Records) -> DataFrame:
-    """Each distinct row that lacks nothing but its encounter, in full and with the keyed token that reports name it by."""
+    """Each distinct row that lacks nothing but its encounter, in full and with the token that reports name it by."""
 
     def of(table: str) -> DataFrame:
         policy = records.policies[table]
         others = [column for column in policy.required if column != "encounter"]
         lacking = records.delivered(table).where(F.isnull("encounter")).dropna(subset=others)
-        spelled = F.concat_ws(",", *[F.coalesce(F.hex(F.col(name).cast("string")), F.lit("-")) for name in policy.columns])
+        spelled = F.concat_ws(",", *[F.expr(f"coalesce(hex(string(`{name}`)), '-')") for name in policy.columns])
         first_sent = lacking.groupBy(*policy.columns).agg(F.min(RUN_DATE).alias(RUN_DATE))
         return first_sent.select(
             F.lit(table).alias("table_name"),

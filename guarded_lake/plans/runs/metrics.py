@@ -16,7 +16,10 @@ from guarded_lake.session import ddl, is_local, literal_frame
 from guarded_lake.sources.tables import PartitionedTable
 
 # With these, executors sample their memory while tasks run, and count their Python workers too.
-SAMPLING_SETTINGS = {"spark.executor.metrics.pollingInterval": "1s", "spark.executor.processTreeMetrics.enabled": "true"}
+SAMPLING_SETTINGS = {
+    "spark.executor.metrics.pollingInterval": "1s",
+    "spark.executor.processTreeMetrics.enabled": "true",
+}
 
 _MEMORY_METRICS = ("JVMHeapMemory", "JVMOffHeapMemory", "ProcessTreePythonRSSMemory")
 _TYPES = {

@@ -21,6 +21,8 @@ from guarded_lake.streaming.micro_batches import BatchLog, DistinctRows, StreamJ
 
 VISIT_TOKEN = "visit_token"
 
+_VISIT = ("encounter", "patient")
+
 
 class ObservationCuration(StreamJob):
     """Stores each valid observation once, sealed, and quarantines the others with a reason."""
@@ -58,7 +60,7 @@ class ProcedureLinking(StreamJob):
         super().__init__(lake)
         tokens = {VISIT_TOKEN: "binary", PATIENT_TOKEN: "binary"}
         self.visits = BatchLog(self.folder.child("visits"), tokens, key_bucket(VISIT_TOKEN))
-        self.arrived = DistinctRows(self.folder.child("arrived"), lake, "procedures", visit_token=("encounter", "patient"))
+        self.arrived = DistinctRows(self.folder.child("arrived"), lake, "procedures", visit_token=_VISIT)
         self.linked = BatchLog(self.folder.child("linked"), self.arrived.types)
 
     def prepare(self, encounters: DataFrame, procedures: DataFrame) -> DataFrame:
@@ -66,9 +68,9 @@ class ProcedureLinking(StreamJob):
         return union_all([of_table(visits, "encounters"), of_table(procedures, "procedures")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        named = batch.where("table_name = 'encounters'").select("encounter", "patient").distinct()
+        named = batch.where("table_name = 'encounters'").select(*_VISIT).distinct()
         tokens = {
-            VISIT_TOKEN: self.lake.cipher.row_token(("encounter", "patient")),
+            VISIT_TOKEN: self.lake.cipher.row_token(_VISIT),
             PATIENT_TOKEN: self.lake.cipher.link_token("patient"),
         }
         with cached(named.withColumns(tokens)) as visits:
@@ -86,7 +88,8 @@ class ProcedureLinking(StreamJob):
         self.linked.add(lookup(new_procedures, present, VISIT_TOKEN, "left_semi").unionByName(awaited), batch_id)
 
     def sealed_tables(self) -> list[SealedTable]:
-        return [SealedTable(log.table, self.lake.policies["procedures"]) for log in (self.visits, self.arrived, self.linked)]
+        logs = (self.visits, self.arrived, self.linked)
+        return [SealedTable(log.table, self.lake.policies["procedures"]) for log in logs]
 
     def procedures(self) -> DataFrame:
         """All procedures so far, sealed, with the status 'linked' or 'waiting'."""

@@ -22,7 +22,7 @@ from guarded_lake.sources.tables import PartitionedTable, SealedTable
 BATCH_ID, BUCKET, SLOT = "batch_id", "bucket", "slot"
 KEY_BUCKETS = 4096
 
-# Every fourth batch takes in the three before it, every sixteenth the fifteen before it, and so on up to the last level.
+# Every fourth batch takes in the three before it, every sixteenth the fifteen before it, and so on.
 _MERGE_WIDTH = 4
 _LAST_LEVEL = 6
 
@@ -125,7 +125,7 @@ class DistinctRows(BatchLog):
     """The distinct valid rows of a table without a key, sealed, however often and late they are sent."""
 
     def __init__(self, folder: Folder, lake: Lake, table: str, **links: Sequence[str]):
-        """`links` names further tokens to store, each with the columns that it stands for. The first sets the bucket."""
+        """`links` names further tokens to store, each with its columns. The first of them sets the bucket."""
         self._lake, self._policy, self._links = lake, lake.policies[table], links
         types = {name: kind for name, kind in self._policy.stored_types.items() if name != RUN_DATE}
         tokens = [*links, ROW_TOKEN]

@@ -80,7 +80,8 @@ def large_csv_blocks() -> list[dict]:
         '"",p2,\u00e9\U0001f600,e2,20,2" strip\r\n'
         'short,p3\n,p4,A,,30,"x\n,p5,A,e5,30,y\n"\n,p6,A,e6,40,"\r",surplus'
     ).encode()
-    return [{"block_no": start - 50, "block_bytes": content[start : start + 7]} for start in range(0, len(content), 7)][::-1]
+    starts = reversed(range(0, len(content), 7))
+    return [{"block_no": start - 50, "block_bytes": content[start : start + 7]} for start in starts]
 
 
 def write_empty_tables(folder: Path) -> str:

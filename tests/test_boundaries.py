@@ -26,13 +26,18 @@ def test_a_switch_of_role_counts_after_the_refusal_and_for_exactly_ten_minutes(s
     refused = [(caller, start, caller, "analyst", "patients", "ssn") for caller in (1, 2, 3, 4)]
     delays = {1: limit, 2: limit + timedelta(microseconds=1), 3: timedelta(0)}
     repeated = [(10 + caller, start + delays[caller], caller, "clinician", "patients", "ssn") for caller in delays]
-    others = [(21, start + limit, 1, "clinician", "patients", "ssn"), (14, start + limit, 4, "clinician", "patients", "phone")]
+    others = [
+        (21, start + limit, 1, "clinician", "patients", "ssn"),
+        (14, start + limit, 4, "clinician", "patients", "phone"),
+    ]
     requests = literal_frame(spark, refused + repeated + others, INPUT_SCHEMAS["access_requests"])
-    assert bag(role_switches(requests, grants_from_roles(spark, DEFAULT_ROLES))) == bag([(1, 1, "analyst", 11, "clinician")])
+    switches = role_switches(requests, grants_from_roles(spark, DEFAULT_ROLES))
+    assert bag(switches) == bag([(1, 1, "analyst", 11, "clinician")])
 
 
 def test_a_stay_covers_its_nights_but_not_its_last_day(spark):
-    periods = [("2022-12-30", "2023-01-03"), ("2023-01-02", "2023-01-04"), ("2023-02-01",) * 2, ("2023-03-05", "2023-03-01")]
+    periods = [("2022-12-30", "2023-01-03"), ("2023-01-02", "2023-01-04")]
+    periods += [("2023-02-01", "2023-02-01"), ("2023-03-05", "2023-03-01")]
     stays = [
         {"id": start, "start_at": start, "stop_at": stop, "encounter_class": "Inpatient"} for start, stop in periods
     ]
@@ -63,7 +68,11 @@ def test_notes_lose_identifier_shapes_and_their_own_patients_values_only(spark):
 
 def test_a_note_leaks_a_patient_once_per_kind_even_inside_a_longer_number(spark):
     patients = [{"phone": "555010000"}, {"ssn": "900-22-2222"}, {"id": "p2", "ssn": "12345678", "phone": "555010000"}]
-    texts = [("p1", "900-11-1111 900-11-1111 900-22-2222"), ("p2", "x1555010000900-22-22221"), ("p2", "12345678 900111111")]
+    texts = [
+        ("p1", "900-11-1111 900-11-1111 900-22-2222"),
+        ("p2", "x1555010000900-22-22221"),
+        ("p2", "12345678 900111111"),
+    ]
     notes = [{"patient": patient, "obs_value": text} for patient, text in texts * 2]
     expected = [("p1", "ssn", 2, 1), ("p1", "phone", 1, 1), ("p2", "phone", 1, 0)]
     assert bag(exposed_patients(records_of(spark, patients=patients, observations=notes))) == bag(expected)
@@ -84,9 +93,10 @@ def test_an_extract_shifts_a_patients_dates_alike_and_caps_ages(spark, lake):
 def test_a_visit_is_suggested_only_if_it_is_alone_on_its_day_and_every_row_can_be_found_again(spark, lake):
     visits = [{"id": name, "start_at": f"2024-01-0{day}T09:00:00Z"} for name, day in (("e1", 1), ("e2", 2), ("e3", 2))]
     rows = [{"encounter": None, "start_at": f"2024-01-0{day}"} for day in (1, 2, 3)]
-    rows += [{**rows[0], "run_date": "2025"}, {**rows[2], "patient": "p2", "run_date": "2025"}, {**rows[0], "code": None}]
+    rows += [rows[0] | {"run_date": "2025"}, rows[2] | {"patient": "p2", "run_date": "2025"}, rows[0] | {"code": None}]
     records = Records(records_of(spark, encounters=visits, conditions=rows).delivered, cipher=lake.cipher)
-    resolved = suggested_encounters(records).join(rows_without_encounter(records).select("row_token", "patient"), "row_token")
+    in_full = rows_without_encounter(records).select("row_token", "patient")
+    resolved = suggested_encounters(records).join(in_full, "row_token")
     expected = [("p1", RUN, 1, "e1"), ("p1", RUN, 2, None), ("p1", RUN, 0, None), ("p2", "2025", 0, None)]
     assert bag(resolved, "patient", "run_date", "visits_that_day", "suggested_encounter") == bag(expected)
 

@@ -181,7 +181,8 @@ def test_a_purge_removes_the_patient_everywhere_and_changes_nothing_else(lake_wi
     ciphertexts = bag(lake.stored("conditions"), "patient")
     unaffected = stored_files(lake.curated("conditions").folder.child(f"run_date={LATER}"))
 
-    assert purge(Lake(lake.spark, lake.root.path, lake.keyring.token_only())) == bag([("patients", 5, 2, 3), ("conditions", 3, 1, 2)])
+    without_data_keys = Lake(lake.spark, lake.root.path, lake.keyring.token_only())
+    assert purge(without_data_keys) == bag([("patients", 5, 2, 3), ("conditions", 3, 1, 2)])
     assert bag(lake.records().valid("conditions"), "patient") == bag([("recent",), ("corrected",)])
     assert bag(lake.stored("conditions"), "patient") <= ciphertexts
     assert stored_files(lake.curated("conditions").folder.child(f"run_date={LATER}")) == unaffected

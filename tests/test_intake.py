@@ -227,7 +227,8 @@ def test_site_files_are_counted_as_with_pythons_own_reader(spark, data_dir):
 
 
 def test_every_delivered_column_is_counted_as_with_pythons_own_reader(spark, data_dir):
-    inbox = [(row["filename"], row["file_bytes"]) for row in table_rows(data_dir, "bundle_files") if row["area"] == "inbox"]
+    files = table_rows(data_dir, "bundle_files")
+    inbox = [(file["filename"], file["file_bytes"]) for file in files if file["area"] == "inbox"]
     blocks = sorted(tuple(row.values()) for row in table_rows(data_dir, "large_csv_blocks"))
     values = defaultdict(list)
     for filename, content in [*inbox, ("medications.csv", b"".join(block for _, block in blocks))]:
@@ -239,7 +240,8 @@ def test_every_delivered_column_is_counted_as_with_pythons_own_reader(spark, dat
         rows = [dict(reversed(list(zip(header, fields)))) for fields in whole]
         rows = [row for row in rows if all(map(row.get, policy.required))]
         if policy.key:
-            rows.sort(key=lambda row: [(not row.get(name), row.get(name, "")) for name in (*policy.columns, *sorted(header))])
+            order = (*policy.columns, *sorted(header))
+            rows.sort(key=lambda row: [(not row.get(name), row.get(name, "")) for name in order])
             rows = {row["id"]: row for row in reversed(rows)}.values()
         for name in set(header):
             values[policy.name, name] += [row[name] for row in rows if row[name]]

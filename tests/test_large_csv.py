@@ -56,7 +56,8 @@ def test_any_jumble_of_quotes_and_line_ends_reads_in_pieces_as_it_does_whole(spa
 def test_a_quote_that_is_not_closed_spoils_only_its_own_record(spark, tmp_path, piece_bytes):
     source = deliver(tmp_path, {"a.csv": b'a,b\r\n1,"cut\r\n2,x\r\n3,"a\r\nb"\r\n4,"never\r\n5,y'})
     records = read_csv_file(spark, f"{source}/a.csv", TWO_COLUMNS, piece_bytes)
-    expected = [("1", '"cut', True), ("2", "x", False), ("3", "a\r\nb", False), ("4", '"never', True), ("5", "y", False)]
+    expected = [("1", '"cut', True), ("2", "x", False), ("3", "a\r\nb", False)]
+    expected += [("4", '"never', True), ("5", "y", False)]
     assert bag(records, "a", "b", "_broken_quotes") == bag(expected)
 
 

@@ -44,7 +44,8 @@ def with_patient_cells(lake: Lake, *contents: bytes) -> None:
     """Store a condition for each of the bytes, which take the place of its sealed patient, and one that is intact."""
     codes = range(len(contents) + 1)
     store_deliveries(lake, {"conditions": frame(lake.spark, "conditions", *[{"code": str(code)} for code in codes])})
-    slipped = F.coalesce(*[F.when(F.col("code") == str(code), F.lit(cell)) for code, cell in enumerate(contents)], "patient")
+    cells = [F.when(F.col("code") == str(code), F.lit(cell)) for code, cell in enumerate(contents)]
+    slipped = F.coalesce(*cells, "patient")
     lake.curated("conditions").replace(lake.stored("conditions").withColumn("patient", slipped))
 
 

@@ -166,7 +166,8 @@ def test_short_and_long_lists_flag_the_same_texts(spark, monkeypatch, inline_val
 
 def test_long_values_that_start_alike_are_told_apart(spark):
     start = "a long \u00e9\U0001f600 opening\n" * 5
-    texts = literal_frame(spark, enumerate([f"x{start}one", f"{start}tw", f"{start}two{start}one"]), "n int, text string")
+    rows = enumerate([f"x{start}one", f"{start}tw", f"{start}two{start}one"])
+    texts = literal_frame(spark, rows, "n int, text string")
     values = literal_frame(spark, [(f"{start}one",), (f"{start}two",)], "value string")
     found = substrings.contained_values(texts, "text", values, ["n"]).selectExpr("n", "right(value, 3)")
     assert bag(found) == bag([(0, "one"), (2, "one"), (2, "two")])

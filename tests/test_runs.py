@@ -120,6 +120,7 @@ def test_marts_need_no_data_key_and_a_rebuild_replaces_only_its_run_date(spark,
 def test_a_mart_is_stored_in_its_order_across_files(spark, lake, data_dirs, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     MEDICATION_TREND.build(lake, Records.from_folder(spark, data_dirs["sample"]), RUN)
-    files = [pq.read_table(io.BytesIO(content)) for _, content in sorted(stored_files(lake.root.child("marts")).items())]
+    stored = stored_files(lake.root.child("marts"))
+    files = [pq.read_table(io.BytesIO(stored[path])) for path in sorted(stored)]
     counts = [count for file in files for count in file["prescription_count"].to_pylist()]
     assert len(files) > 1 and counts == sorted(counts, reverse=True)

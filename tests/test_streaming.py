@@ -112,7 +112,8 @@ def test_files_and_folders_stay_few_over_many_batches(spark, lake):
         log.add(keys(batch_id), batch_id)
         counts.publish(spark.range(0, batch_id, numPartitions=1), batch_id)
     assert bag(log.read()) == bag(zip(map(str, range(170))))
-    assert (counts.read().count(), counts.read(before=16).count(), len(counts.all_versions().partitions())) == (16, 15, 3)
+    assert (counts.read().count(), counts.read(before=16).count()) == (16, 15)
+    assert len(counts.all_versions().partitions()) == 3
 
     files = [pq.read_table(io.BytesIO(content)) for content in stored_files(log.table.folder).values()]
     buckets = [file["bucket"].to_pylist() for file in files if file.num_rows]
