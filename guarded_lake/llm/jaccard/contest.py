@@ -13,24 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guarded_lake.llm.batches import boundaries, starts_of_runs
-from guarded_lake.llm.jaccard.parcels import bucket_of, pack, unpack_marks, unpack_numbers
+from guarded_lake.llm.jaccard.parcels import MARK, NUMBER, PARCELS, Exchange
 from guarded_lake.llm.jaccard.shingles import Similarity
 
 _MIN_BLOCKS = 48
 _BLOCK_SHINGLES = 1 << 20
-_QUESTION = "block bigint, bucket bigint, marks binary, components binary, counts binary"
-_ANSWER = "block bigint, bucket bigint, marks binary, frequencies binary"
+_KINDS = {"question": [MARK, NUMBER, NUMBER, NUMBER], "answer": [MARK, NUMBER, NUMBER]}
 _SET = "doc_id bigint, component bigint, size bigint, shingles array<bigint>"
 
 
 def contested_sets(sets: DataFrame, total_shingles: int, similarity: Similarity) -> DataFrame:
     """The sets that have enough contested shingles for a link, with only those as `shingles`, the rarest first."""
-    blocks = max(_MIN_BLOCKS, total_shingles // _BLOCK_SHINGLES)
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block")
-    by_block = sets.select(block, "doc_id", "component", "size", "shingles").groupBy("block")
-    questions = by_block.applyInArrow(lambda rows: _ask(rows, blocks), _QUESTION)
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _ANSWER).groupBy("block")
-    return by_block.cogroup(answers).applyInArrow(lambda rows, told: _cut_down(rows, told, blocks, similarity), _SET)
+    exchange = Exchange(max(_MIN_BLOCKS, total_shingles // _BLOCK_SHINGLES), _KINDS)
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(exchange.destinations)).alias("block")
+    blocks = sets.select(block, "doc_id", "component", "size", "shingles").groupBy("block")
+    questions = exchange.deliver(blocks.applyInArrow(lambda rows: _ask(exchange, rows), PARCELS))
+    answers = exchange.deliver(questions.applyInArrow(lambda parcels: _answer(exchange, parcels), PARCELS))
+    return blocks.cogroup(answers).applyInArrow(lambda rows, told: _cut_down(exchange, rows, told, similarity), _SET)
 
 
 def _postings(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -39,7 +38,7 @@ def _postings(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return sets.flatten().to_numpy(), pc.list_parent_indices(sets).to_numpy()
 
 
-def _ask(block: pa.Table, buckets: int) -> pa.Table:
+def _ask(exchange: Exchange, block: pa.Table) -> pa.Table:
     """How many of the block's sets have each shingle, and in which component. For several, the count is negated."""
     block = block.sort_by("component")
     shingles, rows = _postings(block)
@@ -49,36 +48,26 @@ def _ask(block: pa.Table, buckets: int) -> pa.Table:
     in_one = np.minimum.reduceat(components[order], starts) == np.maximum.reduceat(components[order], starts)
     counts = np.zeros(len(shingles), np.int64)
     counts[order[starts]] = np.diff(starts, append=len(shingles)) * np.where(in_one, 1, -1)
-    sent = counts != 0
-    parcels = pack(shingles[sent], buckets, components=components[sent], counts=counts[sent])
-    return pa.table({"block": pa.repeat(block["block"][0], len(parcels["bucket"])), **parcels})
+    (sent,) = np.nonzero(counts)
+    asker = np.full(len(sent), block["block"][0].as_py())
+    return exchange.send("question", *exchange.locate(shingles[sent]), components[sent], counts[sent], asker)
 
 
-def _answer(parcels: pa.Table) -> pa.Table:
-    """For each block, the marks that it asked about which are contested, and how many sets have each."""
-    marks = unpack_marks(parcels)
-    components, counts = unpack_numbers(parcels, "components"), unpack_numbers(parcels, "counts")
+def _answer(exchange: Exchange, parcels: pa.Table) -> pa.Table:
+    """Tell each block which of the marks that it asked about are contested, and how many sets have each."""
+    marks, components, counts, askers = exchange.receive(parcels, "question")
     _, first, shingle = np.unique(marks, return_index=True, return_inverse=True)
-    is_contested = np.bincount(shingle, (counts < 0) | (components != components[first][shingle]))[shingle] > 0
-    frequencies = np.bincount(shingle, np.abs(counts)).astype(np.float32)[shingle]
-    asked = boundaries(pc.binary_length(parcels["marks"]).to_numpy() // marks.itemsize)
-    cuts = boundaries(is_contested)[asked[1:-1]]
+    (contested,) = np.nonzero(np.bincount(shingle, (counts < 0) | (components != components[first][shingle]))[shingle])
+    frequencies = np.bincount(shingle, np.abs(counts)).astype(NUMBER)[shingle[contested]]
+    bucket = np.full(len(contested), parcels["address"][0].as_py())
+    return exchange.send("answer", askers[contested], marks[contested], bucket, frequencies)
 
-    def by_block(values: np.ndarray) -> list[bytes]:
-        return [part.tobytes() for part in np.split(values[is_contested], cuts)]
-
-    addresses = {"block": parcels["block"], "bucket": parcels["bucket"]}
-    return pa.table({**addresses, "marks": by_block(marks), "frequencies": by_block(frequencies)})
-
-
-def _cut_down(block: pa.Table, answers: pa.Table, buckets: int, similarity: Similarity) -> pa.Table:
-    marks = unpack_marks(answers)
-    told = np.repeat(answers["bucket"].to_numpy(), pc.binary_length(answers["marks"]).to_numpy() // marks.itemsize)
-    frequencies = np.frombuffer(b"".join(answers["frequencies"].to_pylist()), np.float32)
 
+def _cut_down(exchange: Exchange, block: pa.Table, parcels: pa.Table, similarity: Similarity) -> pa.Table:
     shingles, rows = _postings(block)
-    asked = bucket_of(shingles, buckets).astype(np.int64) << 32 | shingles.astype(np.uint32)
-    answer = pc.index_in(asked, pa.array(told << 32 | marks)).fill_null(-1).to_numpy()
+    own_buckets, own_marks = exchange.locate(shingles)
+    marks, buckets, frequencies = exchange.receive(parcels, "answer")
+    answer = pc.index_in(own_buckets << 32 | own_marks, pa.array(buckets << 32 | marks)).fill_null(-1).to_numpy()
     counts = np.bincount(rows[answer >= 0], minlength=block.num_rows)
     may_link = 100 * counts >= similarity.percent * block["size"].to_numpy()
     kept = (answer >= 0) & may_link[rows]

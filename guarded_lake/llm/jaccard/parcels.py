@@ -1,42 +1,98 @@
-"""Shingles on their way to the task that counts them, packed by bucket.
+"""A shuffle of numbers that are far too many to travel as rows, such as one for every word of a corpus.
 
-Within its bucket a shingle goes by a four-byte mark. Two shingles may get the same mark, which can only make them
-look more widespread than they are.
+A task packs all that it has for one destination into a parcel. With very many destinations a parcel would hold next
+to nothing, so parcels then go through relays, each of which serves the square root of their number.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData
 
 from guarded_lake.llm.batches import starts_of_runs
 
+PARCELS = "address bigint, kind string, columns array<binary>"
+MAX_DIRECT_DESTINATIONS = 2048
+
+# A mark is four random bytes and travels as it is. Numbers are compressed, best if they seldom change or rise slowly.
+MARK, NUMBER = np.uint32, np.int64
+
+_SCHEMA = pa.schema({"address": pa.int64(), "kind": pa.string(), "columns": pa.list_(pa.binary())})
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Carries entries to numbered `destinations`. `kinds` gives the types of the columns of each kind of entry."""
+
+    destinations: int
+    kinds: Mapping[str, Sequence[type]]
+
+    def locate(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The destination of each 64-bit hash, and the mark that it goes by there. Two may get the same of both."""
+        return (hashes.view(np.uint64) >> np.uint64(32)).astype(NUMBER) % self.destinations, hashes.astype(MARK)
 
-def bucket_of(shingles: np.ndarray, buckets: int) -> np.ndarray:
-    return (shingles.view(np.uint64) >> np.uint64(32)).astype(np.uint32) % np.uint32(buckets)
+    def send(self, kind: str, destination: np.ndarray, *columns: np.ndarray) -> pa.Table:
+        """Entries as rows of `PARCELS`. A repeated task uses the same relays again."""
+        if self._relay_width == 1:
+            return _pack(kind, destination, columns)
+        offset, lane = destination % self._relay_width, TaskContext.get().partitionId() % self._relay_width
+        return _pack(kind, destination - offset + lane, [*columns, offset])
 
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """What tasks have sent, grouped by its destination, which is then each parcel's `address`."""
+        if self._relay_width > 1:
+            parcels = parcels.groupBy("address").applyInArrow(lambda held: self._relay(held), PARCELS)
+        return parcels.groupBy("address")
 
-def pack(shingles: np.ndarray, buckets: int, **numbers: np.ndarray) -> dict[str, np.ndarray | list[bytes]]:
-    """Columns with a row per `bucket`: its `marks`, and each of `numbers`, which pack best if they seldom change."""
-    bucket = bucket_of(shingles, buckets)
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    starts = starts_of_runs(bucket[order])
-    marks = np.split(shingles[order].astype(np.uint32), starts)[1:]
-    columns = {"bucket": bucket[order[starts]].astype(np.int64), "marks": [part.tobytes() for part in marks]}
+    def receive(self, parcels: pa.Table, kind: str) -> list[np.ndarray]:
+        """The columns of the delivered entries of one kind."""
+        return _unpack(parcels, kind, self.kinds[kind])
+
+    @property
+    def _relay_width(self) -> int:
+        return 1 if self.destinations <= MAX_DIRECT_DESTINATIONS else math.isqrt(self.destinations) + 1
+
+    def _relay(self, parcels: pa.Table) -> pa.Table:
+        first = parcels["address"][0].as_py() // self._relay_width * self._relay_width
+        onward = []
+        for kind, types in self.kinds.items():
+            *columns, offset = _unpack(parcels, kind, [*types, NUMBER])
+            onward.append(_pack(kind, first + offset, columns))
+        return pa.concat_tables(onward)
+
+
+def _pack(kind: str, address: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
+    order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
+    starts = starts_of_runs(address[order])
     compress = zstandard.ZstdCompressor(level=1).compress
-    for name, values in numbers.items():
-        steps = np.diff(values[order], prepend=0)
-        steps[starts] = values[order[starts]]
-        columns[name] = [compress(part) for part in np.split(steps, starts)[1:]]
-    return columns
 
+    def parts(values: np.ndarray) -> list[bytes]:
+        if values.dtype == MARK:
+            return [part.tobytes() for part in np.split(values, starts)[1:]]
+        steps = np.diff(values, prepend=0)
+        steps[starts] = values[starts]
+        return [compress(part) for part in np.split(steps, starts)[1:]]
 
-def unpack_marks(parcels: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(parcels["marks"].to_pylist()), np.uint32)
+    contents = list(zip(*[parts(column[order]) for column in columns]))
+    return pa.table([address[order[starts]], [kind] * len(starts), contents], schema=_SCHEMA)
 
 
-def unpack_numbers(parcels: pa.Table, name: str) -> np.ndarray:
+def _unpack(parcels: pa.Table, kind: str, types: Sequence[type]) -> list[np.ndarray]:
+    contents = parcels["columns"].filter(pc.equal(parcels["kind"], kind)).to_pylist()
     decompress = zstandard.ZstdDecompressor().decompress
-    steps = [np.frombuffer(decompress(packed), np.int64) for packed in parcels[name].to_pylist()]
-    return np.concatenate([np.empty(0, np.int64), *map(np.cumsum, steps)])
+
+    def values(part: bytes, dtype: type) -> np.ndarray:
+        return np.frombuffer(part, MARK) if dtype is MARK else np.frombuffer(decompress(part), NUMBER).cumsum()
+
+    return [
+        np.concatenate([np.empty(0, dtype), *[values(parcel[place], dtype) for parcel in contents]])
+        for place, dtype in enumerate(types)
+    ]

@@ -1,7 +1,7 @@
 """One cheap pass that proves, for most documents, that they link with nothing.
 
 A document can't link if too many of its shingles are private, that is, found in no other document. To prove it,
-it is enough to look at the shingles in one half of the hash space, and to move only four bytes of each. Both
+it is enough to look at the shingles in one half of the hash space, and to move only a four-byte mark of each. Both
 shortcuts can only make fewer shingles look private, so no link is ever lost.
 """
 
@@ -13,81 +13,68 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from guarded_lake.llm.batches import starts_of_runs
-from guarded_lake.llm.jaccard.parcels import pack, unpack_marks, unpack_numbers
+from guarded_lake.llm.jaccard.parcels import MARK, NUMBER, PARCELS, Exchange
 from guarded_lake.llm.jaccard.shingles import Similarity, scramble, shingled_runs
 from guarded_lake.session import materialize
 
-_MIN_BUCKETS = 256
-_TEXT_BYTES_PER_BUCKET = 32 << 20
-
-# A row with a size describes a document. A row without takes back shingles that turned out not to be private.
-_TALLY = pa.schema(dict.fromkeys(["doc_id", "size", "digest_high", "digest_low", "private"], pa.int64()))
-# A parcel holds shortened shingles of one bucket. Those that a task saw only once come with their `owners`.
-_PARCEL = pa.schema({"bucket": pa.int64(), "marks": pa.binary(), "owners": pa.binary()})
-_MESSAGE = pa.unify_schemas([_PARCEL, _TALLY])
+_MIN_BUCKETS = 48
+_TEXT_BYTES_PER_BUCKET = 16 << 20
+_KINDS = {"document": [NUMBER] * 4, "seen_once": [MARK, NUMBER], "repeated": [MARK], "private": [NUMBER, NUMBER]}
+_PROFILE = "doc_id bigint, size bigint, high bigint, low bigint, private bigint"
 
 
 def profile(docs: DataFrame, text_bytes: int, similarity: Similarity) -> DataFrame:
     """`doc_id`, the `size` and 128-bit `digest` of its set, and whether it `may_link` with another document."""
-    buckets = max(_MIN_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET)
+    exchange = Exchange(max(_MIN_BUCKETS, text_bytes // _TEXT_BYTES_PER_BUCKET), _KINDS)
 
     def announce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in shingled_runs(batches, similarity.words):
-            yield from _messages(ids, sets, buckets)
-
-    messages = docs.mapInArrow(announce, from_arrow_schema(_MESSAGE))
-    tallies = messages.groupBy("bucket").applyInArrow(_settle, from_arrow_schema(_TALLY))
-    described = [F.max(name).alias(name) for name in ("size", "digest_high", "digest_low")]
-    return materialize(
-        tallies.groupBy("doc_id")
-        .agg(*described, F.sum("private").alias("private"))
-        .selectExpr(
-            "doc_id",
-            "size",
-            "struct(digest_high, digest_low) AS digest",
-            f"size > 0 AND 100 * (size - private) >= {similarity.percent} * size AS may_link",
-        )
-    )
+            yield from _announce(exchange, ids, sets).to_batches()
 
+    by_shingle = exchange.deliver(docs.mapInArrow(announce, PARCELS))
+    by_document = exchange.deliver(by_shingle.applyInArrow(lambda parcels: _find_private(exchange, parcels), PARCELS))
+    profiles = by_document.applyInArrow(lambda parcels: _add_up(exchange, parcels), _PROFILE)
+    may_link = f"size > 0 AND 100 * (size - private) >= {similarity.percent} * size AS may_link"
+    return materialize(profiles.selectExpr("doc_id", "size", "struct(high, low) AS digest", may_link))
 
-def _messages(ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
-    """Tallies and parcels for some documents. A shingle is sent once however many of them have it."""
-    sizes = np.fromiter(map(len, sets), np.int64)
+
+def _announce(exchange: Exchange, ids: np.ndarray, sets: list[np.ndarray]) -> pa.Table:
+    """Describe some documents, and send their shingles. One that several of them have is sent once, without owner."""
+    sizes = np.fromiter(map(len, sets), NUMBER)
+    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), NUMBER)
     halves = [shingles[: np.searchsorted(shingles, np.uint64(1 << 63))] for shingles in sets]
-    shingles = np.concatenate(halves)
-    rows = np.repeat(np.arange(len(ids)), [len(half) for half in halves])
+    shingles, owners = np.concatenate(halves), np.repeat(ids, [len(half) for half in halves])
     once = _occurs_once(shingles)
-    digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, sets)), np.int64)
-    yield _message(
-        bucket=scramble(ids.view(np.uint64)).view(np.int64) % buckets,
-        doc_id=ids,
-        size=sizes,
-        digest_high=digests[0::2],
-        digest_low=digests[1::2],
-        private=np.bincount(rows[once], minlength=len(ids)),
-    )
     repeated = np.sort(shingles[~once])
-    yield _message(**pack(shingles[once], buckets, owners=ids[rows[once]]))
-    yield _message(**pack(repeated[starts_of_runs(repeated)], buckets))
+    return pa.concat_tables(
+        [
+            _to_documents(exchange, "document", ids, sizes, digests[0::2], digests[1::2]),
+            exchange.send("seen_once", *exchange.locate(shingles[once]), owners[once]),
+            exchange.send("repeated", *exchange.locate(repeated[starts_of_runs(repeated)])),
+        ]
+    )
+
+
+def _find_private(exchange: Exchange, parcels: pa.Table) -> pa.Table:
+    """Tell each document how many of a bucket's shingles are its own, and pass the descriptions on."""
+    marks, owners = exchange.receive(parcels, "seen_once")
+    is_private = _occurs_once(np.concatenate([marks, *exchange.receive(parcels, "repeated")]))[: len(marks)]
+    private = _to_documents(exchange, "private", *np.unique(owners[is_private], return_counts=True))
+    return pa.concat_tables([private, _to_documents(exchange, "document", *exchange.receive(parcels, "document"))])
 
 
-def _message(**columns: np.ndarray | list) -> pa.RecordBatch:
-    absent = pa.nulls(len(columns["bucket"]))
-    return pa.record_batch([columns.get(field.name, absent.cast(field.type)) for field in _MESSAGE], schema=_MESSAGE)
+def _add_up(exchange: Exchange, parcels: pa.Table) -> pa.Table:
+    documents = pa.table(exchange.receive(parcels, "document"), ["doc_id", "size", "high", "low"]).sort_by("doc_id")
+    owners, counts = exchange.receive(parcels, "private")
+    private = np.bincount(np.searchsorted(documents["doc_id"].to_numpy(), owners), counts, documents.num_rows)
+    return documents.append_column("private", pa.array(private.astype(NUMBER)))
 
 
-def _settle(bucket: pa.Table) -> pa.Table:
-    """Pass a bucket's tallies on, and take back the shingles that different tasks each believed to be private."""
-    parcels = bucket.filter(bucket["marks"].is_valid())
-    owned, repeated = parcels.filter(parcels["owners"].is_valid()), parcels.filter(parcels["owners"].is_null())
-    marks, owners = np.concatenate([unpack_marks(owned), unpack_marks(repeated)]), unpack_numbers(owned, "owners")
-    ids, lost = np.unique(owners[~_occurs_once(marks)[: len(owners)]], return_counts=True)
-    tallies = bucket.filter(bucket["marks"].is_null()).select(_TALLY.names)
-    return pa.concat_tables([tallies, pa.table({"doc_id": ids, "private": -lost})], promote_options="default")
+def _to_documents(exchange: Exchange, kind: str, ids: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    home, _ = exchange.locate(scramble(ids.view(np.uint64)))
+    return exchange.send(kind, home, ids, *columns)
 
 
 def _occurs_once(values: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from guarded_lake.llm import frames
+from guarded_lake.llm.jaccard import parcels
 from guarded_lake.llm.jaccard.divide_skip import InvertedLists
 from guarded_lake.llm.jaccard.join import NEAR_COPY_CLASSES_SQL, near_copy_classes, similar_pairs, similarity_classes
 from guarded_lake.llm.jaccard.shingles import Similarity, shingle_sets
@@ -66,8 +67,9 @@ def plain_classes(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
-def test_classes_match_brute_force_with_tiny_shards_and_no_broadcasts(spark, monkeypatch):
+def test_classes_match_brute_force_with_tiny_shards_relays_and_no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(parcels, "MAX_DIRECT_DESTINATIONS", 1)
     repeats = [(4, "Two Words"), (6, "an earlier text under this id"), (None, BASE)]
     classes = similarity_classes(table(spark, ROWS + repeats), shard_shingles=700)
     expected = plain_classes(ROWS)
