@@ -14,7 +14,7 @@ from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import cells, of_table, total
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.plans.curation.deliveries import store_deliveries
-from guarded_lake.plans.intake.headers import HeaderSurvey, admit_headers, survey_headers
+from guarded_lake.plans.intake.headers import HeaderSummary, admit_headers, summarise_headers
 from guarded_lake.plans.intake.reading import stored_large_file
 from guarded_lake.policy import AGREED_HEADERS, HEALTH_TABLES, RUN_DATE, TablePolicy, today
 from guarded_lake.sandbox import sandbox_lake
@@ -51,7 +51,7 @@ class SiteFiles:
         named = files.select("file_id", RUN_DATE, table_name, FILE_BYTES)
         self._files = named.where(F.col("table_name").isin(list(lake.policies)))
 
-    def admit(self, strict: bool = True) -> HeaderSurvey:
+    def admit(self, strict: bool = True) -> HeaderSummary:
         """Put the headers through `admit_headers`."""
         content = F.col(FILE_BYTES)
         headed = self._files.withColumns(
@@ -62,9 +62,9 @@ class SiteFiles:
             }
         )
         fault = F.expr("CASE WHEN header IS NULL THEN 'unreadable' WHEN header = '' THEN 'no_header' END")
-        survey = survey_headers(headed.withColumn(FAULT, fault), self._delivered_policies())
-        admit_headers(self._lake, survey, strict)
-        return survey
+        headers = summarise_headers(headed.withColumn(FAULT, fault), self._delivered_policies())
+        admit_headers(self._lake, headers, strict)
+        return headers
 
     def curate(self) -> DataFrame:
         """Parse each file once, store its records, and return its counts.
@@ -130,13 +130,13 @@ def curate_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     if path := stored_large_file(spark, data_dir):
         schema = f"file_id bigint, run_date string, filename string, {SOURCE_PATH} string"
         pieces = plan_pieces(literal_frame(spark, [(None, today(), "medications.csv", path)], schema))
-        files = files.unionByName(load_pieces(pieces.drop("size"), pieces.first()["size"]))
+        files = files.unionByName(load_pieces(pieces, pieces.first()["size"]))
     lake = sandbox_lake(spark, per_file_policies())
     with cached(files):
         batch = SiteFiles(lake, files)
-        survey = batch.admit(strict=False)
+        headers = batch.admit(strict=False)
         batch.curate()
-    return column_contents(lake, survey.columns)
+    return column_contents(lake, headers.columns)
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from guarded_lake.functions.csv_text import file_text, is_utf8
 from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.policy import AGREED_HEADERS, RUN_DATE, TablePolicy
-from guarded_lake.session import union_all
+from guarded_lake.session import run_concurrently, union_all
 from guarded_lake.sources.csv_files import with_column_names, without_aliases
 from guarded_lake.sources.csv_pieces import FAULT
 from guarded_lake.sources.files import FILE_BYTES
@@ -25,7 +26,7 @@ OK, MISSING_REQUIRED = "ok", "missing_required"
 
 
 @dataclass(frozen=True)
-class HeaderSurvey:
+class HeaderSummary:
     """What the headers of some files amount to.
 
     Attributes:
@@ -47,7 +48,7 @@ def unusable_files(lake: Lake) -> PartitionedTable:
     return PartitionedTable(lake.root.child("unusable_files"), types)
 
 
-def survey_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) -> HeaderSurvey:
+def summarise_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) -> HeaderSummary:
     """Judge files that are given as table_name, run_date, file, size, header and fault.
 
     A first record that names none of the table's columns may be data, and so sensitive. It adds no column.
@@ -64,36 +65,37 @@ def survey_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) -> Hea
         )
 
     status = F.coalesce(FAULT, F.when(F.size("missing") > 0, MISSING_REQUIRED).otherwise(OK))
-    checked = union_all(judged(*entry) for entry in policies.items()).withColumn("status", status)
+    by_table = run_concurrently(files.sparkSession, [partial(judged, *entry) for entry in policies.items()])
+    checked = union_all(by_table).withColumn("status", status)
     # Each file is counted once under a null name, and once under each name in its header.
     names = F.expr("explode(array_append(IF(is_header, _names, array()), NULL))")
     tallies = checked.withColumn("name", names).groupBy("table_name", "status", "name").agg(F.count("*"), F.sum("size"))
 
     missing = F.array_join("missing", ",").alias("missing_columns")
     problems = checked.where(F.col("status") != OK).select("table_name", "file", "status", missing, RUN_DATE)
-    survey = HeaderSurvey(problems, Counter(), {}, {})
+    headers = HeaderSummary(problems, Counter(), {}, {})
     for table, verdict, name, count, size in sorted(tallies.collect(), key=lambda row: list(policies).index(row[0])):
         if name is not None:
-            survey.columns.setdefault(table, set()).add(name)
+            headers.columns.setdefault(table, set()).add(name)
             continue
-        survey.files[table, verdict] = count
+        headers.files[table, verdict] = count
         if verdict in (OK, MISSING_REQUIRED):
-            survey.readable_bytes[table] = survey.readable_bytes.get(table, 0) + size
-    return survey
+            headers.readable_bytes[table] = headers.readable_bytes.get(table, 0) + size
+    return headers
 
 
-def admit_headers(lake: Lake, survey: HeaderSurvey, strict: bool = True) -> None:
+def admit_headers(lake: Lake, headers: HeaderSummary, strict: bool = True) -> None:
     """Store the report on unusable files, and extend the lake's tables by the columns that they don't have yet.
 
     Raises:
         CheckFailed: `strict` is set, and all readable files of some table lack a required column.
     """
-    if any(status != OK for _, status in survey.files):
-        unusable_files(lake).replace(survey.problems.hint("rebalance", RUN_DATE))
-    hopeless = [table for table in survey.readable_bytes if not survey.files[table, OK]]
+    if any(status != OK for _, status in headers.files):
+        unusable_files(lake).replace(headers.problems.hint("rebalance", RUN_DATE))
+    hopeless = [table for table in headers.readable_bytes if not headers.files[table, OK]]
     if hopeless and strict:
-        raise CheckFailed(f"every header of {', '.join(hopeless)} lacks a required column", survey.problems)
-    for table, columns in survey.columns.items():
+        raise CheckFailed(f"every header of {', '.join(hopeless)} lacks a required column", headers.problems)
+    for table, columns in headers.columns.items():
         lake.add_columns(table, sorted(columns))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from guarded_lake.errors import CheckFailed
 from guarded_lake.lake import Lake
 from guarded_lake.operators.validation import MALFORMED_RECORD
-from guarded_lake.plans.intake.headers import HeaderSurvey, admit_headers, survey_headers
+from guarded_lake.plans.intake.headers import HeaderSummary, admit_headers, summarise_headers
 from guarded_lake.policy import MEDICATIONS, PATIENTS, RUN_DATE, TablePolicy
 from guarded_lake.records import Records
-from guarded_lake.session import literal_frame, new_scratch_folder
+from guarded_lake.session import literal_frame, new_scratch_folder, run_concurrently
 from guarded_lake.sources.csv_files import as_delivery, parse_csv_cells
 from guarded_lake.sources.csv_pieces import FAULT, PIECE_BYTES, load_pieces, plan_pieces
 from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, store_blocks
@@ -34,8 +34,7 @@ class _LandedFiles:
     """The planned pieces of the files that some run dates' manifests list, and what their headers say."""
 
     pieces: DataFrame
-    survey: HeaderSurvey
-    piece_bytes: int
+    headers: HeaderSummary
 
     @classmethod
     def scan(cls, lake: Lake, run_dates: list[str], piece_bytes: int) -> _LandedFiles:
@@ -43,15 +42,17 @@ class _LandedFiles:
         listed = listed_files(lake.raw, run_dates).select(table_name, RUN_DATE, SOURCE_PATH)
         pieces = plan_pieces(listed.where(F.col("table_name").isin(list(lake.policies))), piece_bytes)
         files = pieces.where(F.isnotnull("header")).withColumnRenamed(SOURCE_PATH, "file")
-        return cls(pieces, survey_headers(files, lake.policies), piece_bytes)
+        return cls(pieces, summarise_headers(files, lake.policies))
 
     def rows(self, policies: Mapping[str, TablePolicy]) -> dict[str, DataFrame]:
         def of_table(table: str, size: int) -> DataFrame:
-            own = self.pieces.where(F.col("table_name") == table).drop("table_name", "size")
-            records = parse_csv_cells(load_pieces(own, size, self.piece_bytes), policies[table])
+            own = self.pieces.where(F.col("table_name") == table).drop("table_name")
+            records = parse_csv_cells(load_pieces(own, size), policies[table])
             return as_delivery(records, policies[table])
 
-        return {table: of_table(table, size) for table, size in self.survey.readable_bytes.items()}
+        sizes = self.headers.readable_bytes
+        plans = [partial(of_table, table, size) for table, size in sizes.items()]
+        return dict(zip(sizes, run_concurrently(self.pieces.sparkSession, plans)))
 
 
 def read_landed(lake: Lake, *run_dates: str, piece_bytes: int = PIECE_BYTES) -> dict[str, DataFrame]:
@@ -61,7 +62,7 @@ def read_landed(lake: Lake, *run_dates: str, piece_bytes: int = PIECE_BYTES) ->
     `admit_headers` first, so the rows have every delivered column.
     """
     landed = _LandedFiles.scan(lake, list(run_dates), piece_bytes)
-    admit_headers(lake, landed.survey)
+    admit_headers(lake, landed.headers)
     return landed.rows(lake.policies)
 
 
@@ -91,7 +92,7 @@ def read_csv_file(spark: SparkSession, path: str, policy: TablePolicy, piece_byt
     _, size, fault = report.first()
     if fault:
         raise CheckFailed(f"{path} can't be read: {fault}", report)
-    return parse_csv_cells(load_pieces(pieces.drop("size"), size, piece_bytes), policy)
+    return parse_csv_cells(load_pieces(pieces, size), policy)
 
 
 def stored_large_file(spark: SparkSession, data_dir: str) -> str | None:

@@ -17,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from guarded_lake.session import ddl, materialize, materialize_with_total
+from guarded_lake.operators.shaping import computed_once
+from guarded_lake.session import materialize, materialize_with_total
 from guarded_lake.sources import csv_bytes
 from guarded_lake.sources.csv_bytes import read_piece, scan_range, size_and_header
 from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, per_file, spread
 
-PIECE_BYTES = 4 << 20
-TASK_BYTES = 128 << 20
+PIECE_BYTES = 8 << 20
+MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 20, 128 << 20
 
 FAULT = "fault"
 
+_PIECES_PER_TASK = 4
 _SCAN = (
     "line_start bigint, is_utf8 boolean, closes_well boolean, "
     "plain_ends_quoted int, quoted_ends_quoted int, quoted_record_end bigint"
@@ -34,7 +36,7 @@ _SCAN = (
 
 
 def plan_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Scan the files at `source_path` once, and store the `start` and `end` of their pieces.
+    """Scan the files at `source_path` once, and store the `start` and `end` of pieces of up to `piece_bytes`.
 
     Every file has a piece that starts at 0. That one carries the `header`. All of a file's pieces carry its other
     columns, its `size`, and its `fault` if no record of it can be read: 'unreadable' (not UTF-8), 'no_header',
@@ -44,11 +46,13 @@ def plan_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     sized, total_bytes = materialize_with_total(
         spread(files).withColumn("found", looked_up).select(*files.columns, "found.*"), F.col("size")
     )
+    tasks = _tasks(files.sparkSession, total_bytes)
+    piece_bytes = min(piece_bytes, total_bytes // (_PIECES_PER_TASK * tasks) + 1)
     scan = per_file(lambda path, offset: scan_range(path, offset, piece_bytes), _SCAN)
     ranges = (
         sized.withColumn("offset", F.expr(f"explode(sequence(0L, greatest(size - 1, 0), {piece_bytes}L))"))
         .withColumn("header", F.expr("IF(offset = 0, header, NULL)"))
-        .repartition(_tasks(files.sparkSession, total_bytes, piece_bytes))
+        .repartition(tasks)
         .withColumn("scan", scan(SOURCE_PATH, "offset"))
         .select("*", "scan.*")
     )
@@ -71,24 +75,25 @@ def plan_pieces(files: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     return materialize(judged.select(*files.columns, "size", "header", "start", "end", FAULT))
 
 
-def load_pieces(pieces: DataFrame, total_bytes: int, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """Planned pieces as small CSV files in `file_bytes`, each with the header. Those with a fault are left out."""
-    kept = {name: kind for name, kind in pieces.dtypes if name not in ("header", "start", "end", FAULT, SOURCE_PATH)}
+def load_pieces(pieces: DataFrame, total_bytes: int) -> DataFrame:
+    """Planned pieces as small CSV files in `file_bytes`, each with the header. Those with a fault are left out.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, place in enumerate(batch.select([SOURCE_PATH, "start", "end"]).to_pylist()):
-                content = pa.array([read_piece(*place.values())])
-                yield batch[row : row + 1].append_column(FILE_BYTES, content).select([*kept, FILE_BYTES])
+    A later filter on the pieces' other columns takes effect before any of them is read.
+    """
+
+    def read_pieces(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for place in zip(*[column.to_pylist() for column in columns]):
+                yield pa.array([read_piece(*place)])
 
-    work = pieces.where(F.isnull(FAULT)).select(*kept, SOURCE_PATH, "start", "end")
-    tasks = _tasks(pieces.sparkSession, total_bytes, piece_bytes)
-    return work.repartition(tasks).mapInArrow(read, ddl({**kept, FILE_BYTES: "binary"}))
+    work = pieces.where(F.isnull(FAULT)).repartition(_tasks(pieces.sparkSession, total_bytes))
+    loaded = computed_once(work, FILE_BYTES, F.arrow_udf(read_pieces, "binary")(SOURCE_PATH, "start", "end"))
+    return loaded.drop(SOURCE_PATH, "size", "header", "start", "end", FAULT)
 
 
-def _tasks(spark: SparkSession, total_bytes: int, piece_bytes: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / piece_bytes))
-    return max(1, busy_cores, total_bytes // TASK_BYTES)
+def _tasks(spark: SparkSession, total_bytes: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / MIN_TASK_BYTES))
+    return max(1, busy_cores, total_bytes // MAX_TASK_BYTES)
 
 
 def _with_record_start(ranges: DataFrame) -> DataFrame:

@@ -213,6 +213,7 @@ class SnapshotTable:
         if version is None:
             version = max(versions, default=-1) + 1
         if version not in versions:
+            self.all_versions().finish_open_change()
             place = self._place(version)
             _declared(rows, self.types).write.mode("overwrite").parquet(self.folder.child(f"version={place}").path)
             markers.set_file(str(place), str(version))

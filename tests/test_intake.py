@@ -157,7 +157,8 @@ def test_rows_that_differ_only_in_an_undeclared_column_stay_and_are_served_by_it
         deliveries = read_landed(lake, run_date)
         with executed_plans(spark) as plans:
             curate_runs(lake, deliveries, [run_date])
-        assert sum("MapInArrow" in plan for plan in plans) == 2 and not any("ArrowEvalPython" in plan for plan in plans)
+        reading = [plan for plan in plans if "ArrowEvalPython" in plan]
+        assert len(reading) == 2 and all("read_pieces" in plan and "EqualTo(run_date" in plan for plan in reading)
         append_unseen(lake, "medications", deliveries["medications"])
 
     served = AccessGate(Lake(spark, lake.root.path)).view("analyst", "medications").rows

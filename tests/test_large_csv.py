@@ -24,7 +24,7 @@ def records_of_files(spark, folder, contents: list[bytes], piece_bytes: int):
     source = deliver(folder, {f"{number}.csv": content for number, content in enumerate(contents)})
     files = [(number, f"file:{source}/{number}.csv") for number in range(len(contents))]
     pieces = plan_pieces(literal_frame(spark, files, "file int, source_path string"), piece_bytes)
-    return parse_csv_cells(load_pieces(pieces.drop("size"), 2 * piece_bytes, piece_bytes), TWO_COLUMNS), pieces
+    return parse_csv_cells(load_pieces(pieces, sum(map(len, contents))), TWO_COLUMNS), pieces
 
 
 @pytest.mark.parametrize("piece_bytes", [1, 7, 64, 100_000])
