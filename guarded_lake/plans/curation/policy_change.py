@@ -78,10 +78,10 @@ def apply_policy_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rules(policy: TablePolicy) -> dict:
     """What a policy says about storage, as JSON values. Columns that senders add later don't change it."""
-    rules = asdict(policy)
-    for name in ("columns", "sensitive") if policy.seal_undeclared else ("columns",):
-        rules[name] = [column for column in rules[name] if column not in policy.undeclared]
-    return json.loads(json.dumps({name: rule for name, rule in rules.items() if name not in ("aliases", "undeclared")}))
+    by_default = replace(policy, columns=(), sensitive=()).with_undeclared(policy.undeclared).sensitive
+    sensitive = [column for column in policy.sensitive if column not in by_default]
+    rules = replace(policy, columns=policy.declared_columns, sensitive=sensitive, aliases={}, undeclared=())
+    return json.loads(json.dumps(asdict(rules)))
 
 
 def _last_order(orders: Folder) -> dict | None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
@@ -25,6 +26,10 @@ RESERVED_NAMES = (
     *"start_year start_month is_new wins admitted batch_id bucket slot".split(),
 )
 
+# Undeclared columns that are sealed whatever the policy says: well-known identifiers, and those that had to be renamed.
+# No policy can list the latter, and one may be a second copy of a sensitive column.
+_ALWAYS_SEALED = re.compile(r"patient|ssn|first_name|last_name|birthdate|address|phone|x_.*_[0-9a-f]{8}")
+
 # The short names under which many senders export four of the columns.
 SHORT_HEADERS = {"first": "first_name", "last": "last_name", "start": "start_at", "stop": "stop_at"}
 
@@ -51,7 +56,7 @@ class TablePolicy:
         birthdate: a date whose year stays readable, which is all that age bands need.
         types: Spark SQL types of the columns that are not text.
         aliases: other header names, in lower case, each with the column that it stands for.
-        seal_undeclared: whether the columns that senders add are sensitive. Otherwise only those listed as such are.
+        seal_undeclared: whether all columns that senders add are sensitive, and not just those listed as such.
         undeclared: the last of `columns`, which senders have added. The lake keeps track of these itself.
     """
 
@@ -113,10 +118,9 @@ class TablePolicy:
         known = {column.lower() for column in self.columns}
         new = tuple(name for name in dict.fromkeys(names) if name not in known)
         listed = {column.lower() for column in self.sensitive}
-        sealed = [name for name in new if name not in self.sensitive and (self.seal_undeclared or name in listed)]
-        return replace(
-            self, columns=self.columns + new, undeclared=self.undeclared + new, sensitive=(*self.sensitive, *sealed)
-        )
+        sealed = [name for name in new if self.seal_undeclared or name in listed or _ALWAYS_SEALED.fullmatch(name)]
+        sensitive = tuple(dict.fromkeys([*self.sensitive, *sealed]))
+        return replace(self, columns=self.columns + new, undeclared=self.undeclared + new, sensitive=sensitive)
 
 
 class TablePolicies(dict[str, TablePolicy]):

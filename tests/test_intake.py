@@ -137,6 +137,7 @@ def test_files_with_repeated_odd_or_absent_header_names_are_still_read(lake, tmp
     assert bag(rows, "patient", "code") == bag([("p1", "10"), (None, None)])
     assert "uintavalle" not in plan_text(rows)
     assert bag(rows.dropna(subset="patient"), *lake.policies["conditions"].undeclared) == bag([("y", "x", "20")])
+    assert set(lake.policies["conditions"].undeclared) <= set(lake.policies["conditions"].sealed_columns)
 
 
 def test_aliases_are_honoured(spark, tmp_path):
