@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from guarded_lake.llm.corpus import BLANK, WORD, read_documents, word_count
 from guarded_lake.operators.joins import lookup
-from guarded_lake.session import materialize
+from guarded_lake.session import materialize, materialize_with_total
 
 _SHUFFLE_STEPS = 48
+_SLOTS_PER_TASK = 500_000
 
 # A source's weight, given its name and its place from 0 among the sources, by code point with null last.
 Weighting = Callable[[Column, Column], Column]
@@ -123,9 +124,11 @@ def plan_mix(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> Mix:
     Other columns don't matter, no rows give an empty mix, and the same rows give the same mix in any order.
     """
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size"), _fingerprint()))
-    sources = materialize(_with_quotas(_with_targets(sizes, recipe), recipe))
-    layout = materialize(_lay_out(sizes, sources, recipe))
-    return Mix(docs, recipe, sources, layout, _fill_slots(_draw_counts(sources, recipe), sources, recipe))
+    sources, tickets = materialize_with_total(_with_quotas(_with_targets(sizes, recipe), recipe), F.col("tickets"))
+    # Slots are exploded from a few small rows, which tell Spark neither how much work they are nor how large.
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, tickets // _SLOTS_PER_TASK)
+    slots = materialize(_fill_slots(_draw_counts(sources, recipe, tasks), sources, recipe, tasks))
+    return Mix(docs, recipe, sources, materialize(_lay_out(sizes, sources, recipe)), slots)
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -210,26 +213,26 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     )
 
 
-def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _draw_counts(sources: DataFrame, recipe: Recipe, tasks: int) -> DataFrame:
     """`shard`, `source_no` and the `count` of its tickets that the shard draws from the shuffled urn."""
     width = recipe.shard_blocks
     tickets = (
         sources.where("tickets > 0")
         .withColumn("bundle", F.expr(f"explode(sequence(0L, tickets - 1, {width}L))"))
-        .repartition("source_no", "bundle")
+        .repartition(tasks, "source_no", "bundle")
         .withColumn("ticket", F.expr(f"explode(sequence(bundle, least(bundle + {width}, tickets) - 1))"))
     )
     draw = permuted(F.col("first_ticket") + F.col("ticket"), F.col("all_tickets"), F.lit(recipe.seed))
     return tickets.withColumn("draw", draw).groupBy(F.expr(f"draw div {width} AS shard"), "source_no").count()
 
 
-def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
+def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe, tasks: int) -> DataFrame:
     """Number each source's slots through the shards and map them to blocks. A short last block ends every pass."""
     width = recipe.block_tokens
     numbered = counts.withColumn("before", _total_before("count", Window.partitionBy("source_no").orderBy("shard")))
     turns = (
-        numbered.join(sources, "source_no")
-        .repartition("shard", "source_no")
+        numbered.join(sources, "source_no", "left")
+        .repartition(tasks, "shard")
         .withColumn("turn", F.expr("explode(sequence(before, before + count - 1))"))
         .selectExpr("*", "turn div blocks AS pass_no", "turn % blocks AS index", f"source_size div {width} AS full")
     )
