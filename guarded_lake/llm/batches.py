@@ -56,8 +56,9 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def map_texts(
     text: Column | str, prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, limit: int = RUN_BYTES
 ) -> Column:
-    """A column computed from whole texts, about `limit` bytes of them at a time. Null counts as empty.
+    """A column computed from whole texts, about `limit` bytes of them at a time.
 
+    Null counts as empty, and bytes that aren't UTF-8 as U+FFFD.
     Each task calls `prepare` once, and gets the function that turns an array of texts into an array of results.
     """
 
@@ -68,7 +69,7 @@ def map_texts(
             for rows in text_slices(texts, limit):
                 yield compute(texts[rows])
 
-    return F.arrow_udf(apply, result_type)(or_empty(text))
+    return F.arrow_udf(apply, result_type)(F.make_valid_utf8(or_empty(text)))
 
 
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -54,7 +54,7 @@ def write_pages(
     )
     described = attach(hashed, repeated, "sha256", "left").select(
         "page_id",
-        "url",
+        F.make_valid_utf8("url").alias("url"),
         "payload",
         sha1_base32(F.col("payload")).alias("digest"),
         F.expr("IF(page_id > first_id, first_id, NULL) AS refers_to"),

@@ -71,6 +71,8 @@ def test_awkward_rows_are_encoded_whole(spark, vocabulary, plain_ids):
     expected = [digests(doc_id, text or "", plain_ids(text or "")) for doc_id, text in rows]
     assert bag(tokenize(table(spark, rows), vocabulary).drop("ids")) == bag(expected)
     assert tokenize(table(spark, []), vocabulary).collect() == []
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert tokenize(broken, vocabulary).first().ids == plain_ids("a\ufffd")
 
 
 def test_decoding_joins_split_characters_and_marks_broken_ones(spark, vocabulary, plain_ids):
