@@ -9,7 +9,8 @@ A context and the byte after it make a gram, held as an integer with the newest
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,8 +25,8 @@ from guarded_lake.llm.training import labelled_sample
 
 UNDETERMINED = "und"
 ORDER = 4
-SAMPLE_DOCS = 2000
-SAMPLE_BYTES = 2 << 20
+SAMPLE_DOCS = 8000
+SAMPLE_BYTES = 16 << 20
 
 _MAX_ORDER = 6
 # Stands for the bytes before the start of a text. UTF-8 never uses it.
@@ -103,12 +104,11 @@ class LanguageModel:
         """Bits for each text and language. Each distinct gram in a stretch of bytes is priced once."""
         data, bounds = utf8_bytes(texts)
         bits = np.zeros((len(texts), len(self.trees)))
-        for start in range(0, len(data), RUN_BYTES):
-            end = min(start + RUN_BYTES, len(data))
-            coded = pa.array(_grams(data, bounds, self.order, start, end)).dictionary_encode()
+        for start, grams in _gram_runs(data, bounds, self.order):
+            coded = pa.array(grams).dictionary_encode()
             distinct, rank = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
             places = rank[coded.indices.to_numpy()]
-            within = bounds.clip(start, end) - start
+            within = (bounds - start).clip(0, len(grams))
             (rows,) = np.nonzero(np.diff(within))
             for column, tree in enumerate(self.trees.values()):
                 bits[rows, column] += np.add.reduceat(tree.bits(distinct)[places], within[rows])
@@ -127,19 +127,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn contexts of up to `order` bytes from rows of `doc_id`, `text` and `lang`.
 
-    Each language gives at most `sample_docs` whole texts and about `sample_bytes`, which also bounds its tree. Rows
-    with a null id, a null language or no text are skipped, a repeated row counts once, and other columns are ignored.
+    The languages get equal shares of a sample of `sample_docs` whole texts and about `sample_bytes`, which also bounds
+    the model. Rows with a null id, a null language or no text are skipped, a repeated row counts once, and other
+    columns are ignored.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must lie in 0 to {_MAX_ORDER}")
 
-    def grams_of(texts: pa.Array) -> pa.Array:
-        data, bounds = utf8_bytes(texts)
-        return pa.ListArray.from_arrays(bounds, _grams(data, bounds, order, 0, len(data)))
-
-    sample = labelled_sample(docs, docs.selectExpr("doc_id", "string(lang) AS label"), sample_docs, sample_bytes)
-    grams = sample.select("label", F.explode(map_texts("text", lambda: grams_of, "array<bigint>")).alias("gram"))
-    counted = grams.groupBy("label", "gram").count().toArrow()
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch["label"].unique():
+                for _, grams in _gram_runs(*utf8_bytes(batch["text"].filter(pc.equal(batch["label"], lang))), order):
+                    seen, counts = np.unique(grams, return_counts=True)
+                    yield pa.record_batch({"label": pa.repeat(lang, len(seen)), "gram": seen, "count": counts})
+
+    labels = docs.selectExpr("doc_id", "string(lang) AS label")
+    languages = max(docs.agg(F.count_distinct("lang")).first()[0], 1)
+    sample = labelled_sample(docs, labels, math.ceil(sample_docs / languages), math.ceil(sample_bytes / languages))
+    tallies = sample.select("label", "text").mapInArrow(count_grams, "label string, gram bigint, count bigint")
+    counted = tallies.groupBy("label", "gram").agg(F.sum("count").alias("count")).toArrow()
     trees = {}
     for lang in sorted(counted["label"].unique().to_pylist()):
         own = counted.filter(pc.field("label") == lang)
@@ -155,16 +161,18 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.selectExpr("doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score")
 
 
-def _grams(data: np.ndarray, bounds: np.ndarray, order: int, start: int, end: int) -> np.ndarray:
-    """The longest gram that ends at each position from `start` to `end`. None reaches into the text before."""
-    window = np.concatenate([np.zeros(max(order - start, 0), np.uint8), data[max(start - order, 0) : end]])
-    columns = np.zeros((end - start, 8), np.uint8)
-    for back in range(order + 1):
-        columns[:, back] = window[order - back : len(window) - back]
-    for depth in range(order):
-        rows = bounds + depth - start
-        columns[rows[(rows >= 0) & (rows < len(columns))], depth + 1 : order + 1] = _BEFORE_START
-    return columns.view("<i8").ravel()
+def _gram_runs(data: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The longest gram that ends at each byte, in bounded runs with their starts. None reaches into the text before."""
+    for start in range(0, len(data), RUN_BYTES):
+        end = min(start + RUN_BYTES, len(data))
+        window = np.concatenate([np.zeros(max(order - start, 0), np.uint8), data[max(start - order, 0) : end]])
+        columns = np.zeros((end - start, 8), np.uint8)
+        for back in range(order + 1):
+            columns[:, back] = window[order - back : len(window) - back]
+        for depth in range(order):
+            rows = bounds + depth - start
+            columns[rows[(rows >= 0) & (rows < len(columns))], depth + 1 : order + 1] = _BEFORE_START
+        yield start, columns.view("<i8").ravel()
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
