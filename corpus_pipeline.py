@@ -1,8 +1,12 @@
 """From raw documents to the tokens of a training mix.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but the last
-return the columns of the documents. Null and empty texts pass the first three stages as one empty document, which
-the mix never takes. Repeated rows end at the second stage. No documents in give no rows out.
+return the columns of the documents, further ones included, and all use whole texts of any length.
+
+A null text counts as empty. It scores as average text does, is a copy of any other empty one, links with nothing, is
+never taken by the mix, and has no tokens. Of repeated rows, either stage of de-duplication keeps one, and the other
+stages treat them alike. A null source is a source of its own, and a row without an id is nobody's near copy.
+No documents give no rows.
 """
 
 from __future__ import annotations
