@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -88,13 +89,16 @@ def admit_headers(lake: Lake, headers: HeaderSummary, strict: bool = True) -> No
     """Store the report on unusable files, and extend the lake's tables by the columns that they don't have yet.
 
     Raises:
-        CheckFailed: `strict` is set, and all readable files of some table lack a required column.
+        CheckFailed: `strict` is set, and some table has files with wrong headers or line ends, but no good one.
     """
-    if any(status != OK for _, status in headers.files):
-        unusable_files(lake).replace(headers.problems.hint("rebalance", RUN_DATE))
-    hopeless = [table for table in headers.readable_bytes if not headers.files[table, OK]]
-    if hopeless and strict:
-        raise CheckFailed(f"every header of {', '.join(hopeless)} lacks a required column", headers.problems)
+    if unusable := sum(count for (_, status), count in headers.files.items() if status != OK):
+        report = unusable_files(lake)
+        report.replace(headers.problems.hint("rebalance", RUN_DATE))
+        logging.getLogger(__name__).warning("%d files can't be curated; see %s", unusable, report.folder.path)
+    misformed = {table for table, status in headers.files if status in (MISSING_REQUIRED, "cr_line_ends")}
+    if strict and (hopeless := sorted(table for table in misformed if not headers.files[table, OK])):
+        problem = f"every header of {', '.join(hopeless)} lacks a required column or a proper line end"
+        raise CheckFailed(problem, headers.problems)
     for table, columns in headers.columns.items():
         lake.add_columns(table, sorted(columns))
 

@@ -116,8 +116,9 @@ class AuditLog:
 
         A writer with a slow clock may still add to this hour and the last, so those are tracked append by append.
         """
-        open_from, done = (_now() - timedelta(hours=1)).strftime(_HOUR), set(reached.appends)
-        begun, found = {name.partition("/")[0] for name in done}, []
+        open_from = max(reached.open_from, (_now() - timedelta(hours=1)).strftime(_HOUR))
+        done, found = set(reached.appends), []
+        begun = {name.partition("/")[0] for name in done}
         for name in self.folder.names():
             if not re.fullmatch(_HOUR_NAME, name):
                 found += [] if name.startswith((".", "_")) else [name]
