@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guarded_lake.llm.frames import NarrowTable, attach
@@ -15,8 +15,9 @@ from guarded_lake.llm.jaccard.shingles import Similarity
 from guarded_lake.operators.joins import lookup
 from guarded_lake.session import materialize
 
-# What a document costs a shard besides its shingles, counted in shingles.
-_DOCUMENT_LOAD = 128
+# What a document costs a shard besides its shingles, counted in shingles. It may have to be compared with every
+# other one there, so even a short one weighs a lot.
+_DOCUMENT_LOAD = 2048
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,14 @@ class Router:
 
         A large group is dealt over many shards, differently for the two shingles, so its shards overlap.
         """
-        smallest = F.array_min("shingles")
-        anchors = F.array_compact(F.array(smallest, F.array_min(F.array_remove("shingles", smallest))))
+        smallest = F.array_min(_first_half())
+        anchors = F.array_compact(F.array(smallest, F.array_min(F.array_remove(_first_half(), smallest))))
         placed, _ = self._deal(sets.withColumn("anchor", F.explode(anchors)))
         return placed.withColumns({"asks": F.lit(True), "resides": F.lit(True)})
 
     def housed(self, contested: DataFrame) -> tuple[DataFrame, int]:
         """Give each set a `home` shard by its smallest shingle. Also returns the most shards that one shingle fills."""
-        placed, crowds = self._deal(contested.withColumn("anchor", F.array_min("shingles")))
+        placed, crowds = self._deal(contested.withColumn("anchor", F.array_min(_first_half())))
         most_parts = crowds.rows.agg(F.max("parts")).first()[0] if crowds.count else 1
         return placed.withColumnRenamed("shard", "home"), most_parts
 
@@ -95,3 +96,8 @@ class Router:
         crowds = NarrowTable.store(counted.where("parts > 1"))
         shard = F.expr("xxhash64(anchor, pmod(xxhash64(doc_id, anchor), coalesce(parts, 1)))")
         return attach(anchored, crowds, "anchor", "left").withColumn("shard", shard).drop("anchor", "parts"), crowds
+
+
+def _first_half() -> Column:
+    """Where anchors are taken from. In a contested set that is the rarer half, so boilerplate draws no crowd."""
+    return F.expr("slice(shingles, 1, int(size(shingles) div 2 + 1))")

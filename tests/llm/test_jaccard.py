@@ -71,14 +71,14 @@ def test_classes_match_brute_force_with_tiny_shards_relays_and_no_broadcasts(spa
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(parcels, "MAX_DIRECT_DESTINATIONS", 1)
     repeats = [(4, "Two Words"), (6, "an earlier text under this id"), (None, BASE)]
-    classes = similarity_classes(table(spark, ROWS + repeats), shard_shingles=700)
+    classes = similarity_classes(table(spark, ROWS + repeats), shard_shingles=6000)
     expected = plain_classes(ROWS)
     assert {(10, 100, 10), (11, 75, 10), (12, 74, 12)} <= set(expected)
     assert bag(classes) == bag(expected)
 
 
 def test_pairs_are_all_links_between_different_sets(spark):
-    links, members = similar_pairs(table(spark, ROWS), Similarity(words=3, percent=70), shard_shingles=3000)
+    links, members = similar_pairs(table(spark, ROWS), Similarity(words=3, percent=70), shard_shingles=26_000)
     sets = {doc_id: plain_set(text, 3) for doc_id, text in ROWS}
     smallest = {sets[doc_id]: doc_id for doc_id in sorted(sets, reverse=True) if sets[doc_id]}
     first = {doc_id: smallest.get(own, doc_id) for doc_id, own in sets.items()}
