@@ -21,6 +21,7 @@ BLOCK_VALUES = 1 << 19
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _EXHAUSTIVE_UP_TO_K = 16
+_MIN_SHARDS = 16
 
 
 def nearest(
@@ -48,10 +49,11 @@ def nearest(
     places = literal_frame(rows.sparkSession, layout, "list int, start bigint, length bigint").where("length > 0")
 
     # Lists are laid end to end and cut into shards, so small lists share a shard and a huge one spans many.
-    own_shard = F.expr(f"(start + pmod(xxhash64(vec_id), length)) div {block_rows}")
+    shard_rows = min(block_rows, lengths.sum() // _MIN_SHARDS + 1)
+    own_shard = F.expr(f"(start + pmod(xxhash64(vec_id), length)) div {shard_rows}")
     sharded = rows.join(F.broadcast(places), "list").withColumn("shard", own_shard)
     encoded = materialize(quantizer.encode(usable_vectors(queries), probes))
-    spanned = f"explode(sequence(start div {block_rows}, (start + length - 1) div {block_rows})) AS shard"
+    spanned = f"explode(sequence(start div {shard_rows}, (start + length - 1) div {shard_rows})) AS shard"
     probed = encoded.select("vec_id", F.explode("lists").alias("list")).join(F.broadcast(places), "list")
     visits = materialize(probed.selectExpr("vec_id", spanned).distinct())
 
