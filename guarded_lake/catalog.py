@@ -1,4 +1,4 @@
-"""What a lake records about its own contents: the marts that it holds, and the columns that senders have added."""
+"""What a lake records about its own contents: its marts, the columns that senders added, and changes of policy."""
 
 from __future__ import annotations
 
@@ -45,9 +45,17 @@ class MartEntry:
         return [F.desc(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
 
 
+@dataclass(frozen=True)
+class PolicyChange:
+    """The `storage_rules` that a table was changed to, and the name of the staged change for each of its places."""
+
+    rules: str
+    changes: Mapping[str, str]
+
+
 @dataclass(frozen=True)
 class Catalog:
-    """Small files below one folder. None is ever changed: a newer description of a mart is a further file."""
+    """Small files below one folder. None is ever changed: a newer description is a further file."""
 
     folder: Folder
 
@@ -56,14 +64,19 @@ class Catalog:
 
     def mart(self, name: str) -> MartEntry | None:
         """The newest description. The name may come from anybody, so it is looked up before it is put in a path."""
-        versions = self._files("marts", name) if name in self.folder.child("marts").names() else []
-        return MartEntry(**json.loads(self.folder.child("marts", name).read_file(versions[-1]))) if versions else None
+        description = self._newest("marts", name) if name in self.folder.child("marts").names() else None
+        return MartEntry(**json.loads(description)) if description else None
 
     def add_mart(self, entry: MartEntry) -> None:
-        folder, versions = self.folder.child("marts", entry.name), self._files("marts", entry.name)
-        description = json.dumps(asdict(entry))
-        if not versions or folder.read_file(versions[-1]) != description:
-            folder.add_file(f"{len(versions):06d}", description)
+        self._record(json.dumps(asdict(entry)), "marts", entry.name)
+
+    def policy_changes(self) -> dict[str, PolicyChange]:
+        """The last change of each table that has had one."""
+        orders = {table: self._newest("policies", table) for table in self.folder.child("policies").names()}
+        return {table: PolicyChange(**json.loads(order)) for table, order in orders.items() if order}
+
+    def add_policy_change(self, table: str, change: PolicyChange) -> None:
+        self._record(json.dumps(asdict(change)), "policies", table)
 
     def added_columns(self) -> dict[str, list[str]]:
         """By table, the undeclared columns that it stores, in the order in which they came."""
@@ -74,5 +87,13 @@ class Catalog:
         for number, column in enumerate(columns, len(self._files("columns", table))):
             self.folder.child("columns", table).add_file(f"{number:06d}-{column}")
 
+    def _newest(self, *path: str) -> str | None:
+        files = self._files(*path)
+        return self.folder.child(*path).read_file(files[-1]) if files else None
+
+    def _record(self, text: str, *path: str) -> None:
+        if text != self._newest(*path):
+            self.folder.child(*path).add_file(f"{len(self._files(*path)):06d}", text)
+
     def _files(self, *path: str) -> list[str]:
         return [name for name in self.folder.child(*path).names() if name[0].isdigit()]

@@ -33,7 +33,7 @@ class Lake:
         quarantine/<table>/run_date=.../   rejected rows as JSON lines, sealed
         curated/<table>/run_date=.../      valid, de-duplicated rows as Parquet, sealed
         marts/<name>/run_date=.../         summaries without patient identity
-        catalog/                           the marts' descriptions, and the columns that senders added
+        catalog/                           the marts' descriptions, added columns and changes of policy
         audit/log/                         one JSON line per access decision
 
     `fernet_tables` maps table names to Parquet that was curated elsewhere, with Fernet tokens in its
@@ -54,11 +54,18 @@ class Lake:
         self.catalog = Catalog(self.root.child("catalog"))
         added = self.catalog.added_columns()
         self.policies = TablePolicies({name: policies[name].with_undeclared(added.get(name, ())) for name in policies})
+        self._changed_rules = {table: change.rules for table, change in self.catalog.policy_changes().items()}
         self.fernet_tables = fernet_tables or {}
         self.cipher = Cipher(spark, self.keyring)
         self.raw = self.root.child("raw")
         self.audit_log = AuditLog(self.root.child("audit", "log"))
 
+    def under(self, policy: TablePolicy) -> Lake:
+        """This lake as it is once a table has been changed to the policy."""
+        lake = Lake(self.spark, self.root.path, self.keyring, self.policies | {policy.name: policy}, self.fernet_tables)
+        lake._changed_rules.pop(policy.name, None)
+        return lake
+
     def sensitive_tables(self) -> list[str]:
         """The tables that have sensitive columns, for the jobs that make no sense without any."""
         if tables := [table for table, policy in self.policies.items() if policy.sealed_columns]:
@@ -72,10 +79,10 @@ class Lake:
         self.catalog.add_columns(table, self.policies[table].undeclared[len(before.undeclared) :])
 
     def curated(self, table: str) -> PartitionedTable:
-        return PartitionedTable(self.root.child("curated", table), self.policies[table].stored_types)
+        return PartitionedTable(self.root.child("curated", table), self._stored_policy(table).stored_types)
 
     def quarantine(self, table: str) -> PartitionedTable:
-        policy = self.policies[table]
+        policy = self._stored_policy(table)
         types = quarantine_policy(policy).stored_types | ({FIELD_TOKENS: "array<binary>"} if policy.subject else {})
         return PartitionedTable(self.root.child("quarantine", table), types, file_format="json")
 
@@ -160,6 +167,13 @@ class Lake:
         already_valid = {name: replace(policy, required=()) for name, policy in self.policies.items()}
         return Records(read, TablePolicies(already_valid))
 
+    def _stored_policy(self, table: str) -> TablePolicy:
+        """Under an outdated policy, a job would store in plaintext what a change has sealed."""
+        policy = self.policies[table]
+        if table in self._changed_rules and self._changed_rules[table] != policy.storage_rules:
+            raise ConfigError(f"{table} has been changed to another policy than this one")
+        return policy
+
 
 def quarantine_policy(policy: TablePolicy) -> TablePolicy:
     """The policy of a table's rejects. The text of a malformed record may hold anything, so it is sensitive."""

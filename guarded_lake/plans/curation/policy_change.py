@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict, replace
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guarded_lake.catalog import PolicyChange
 from guarded_lake.errors import ConfigError
 from guarded_lake.inventory import sealed_copies
 from guarded_lake.lake import FIELD_TOKENS, Lake, quarantine_policy
@@ -18,7 +19,6 @@ from guarded_lake.policy import OBSERVATIONS, RUN_DATE, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import run_concurrently, union_all
-from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.tables import PartitionedTable
 
 ADMITTED = "admitted"
@@ -38,22 +38,20 @@ def change_policy(lake: Lake, new: TablePolicy) -> Lake:
     Raises:
         ConfigError: the table was last changed to another policy than the one that `lake` has.
     """
-    table = new.name
-    changed = Lake(lake.spark, lake.root.path, lake.keyring, {**lake.policies, table: new}, lake.fernet_tables)
-    orders = lake.root.child("policy_changes", table)
-    if last := _last_order(orders):
-        if last["policy"] == _rules(changed.policies[table]):
-            _carry_out(changed, table, last["changes"])
+    table, changed = new.name, lake.under(new)
+    rules = changed.policies[table].storage_rules
+    if last := lake.catalog.policy_changes().get(table):
+        if last.rules == rules:
+            _carry_out(changed, table, last.changes)
             return changed
-        if last["policy"] != _rules(lake.policies[table]):
+        if last.rules != lake.policies[table].storage_rules:
             raise ConfigError(f"{table} is stored under another policy than the one that it is to be changed from")
-        _carry_out(lake, table, last["changes"])
+        _carry_out(lake, table, last.changes)
 
     targets, contents = _tables(changed, table), _new_contents(lake, changed, table)
     staged = run_concurrently(lake.spark, [partial(targets[place].stage, rows) for place, rows in contents.items()])
     changes = {place: folder.name for place, folder in zip(contents, staged)}
-    order = {"policy": _rules(changed.policies[table]), "changes": changes}
-    orders.add_file(f"{len(orders.names()):06d}", json.dumps(order))
+    lake.catalog.add_policy_change(table, PolicyChange(rules, changes))
     _carry_out(changed, table, changes)
     for folder in staged:
         folder.discard()
@@ -76,20 +74,7 @@ def apply_policy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_by_state(change_policy(lake, PROTECTED_READINGS), "observations")
 
 
-def _rules(policy: TablePolicy) -> dict:
-    """What a policy says about storage, as JSON values. Columns that senders add later don't change it."""
-    by_default = replace(policy, columns=(), sensitive=()).with_undeclared(policy.undeclared).sensitive
-    sensitive = [column for column in policy.sensitive if column not in by_default]
-    rules = replace(policy, columns=policy.declared_columns, sensitive=sensitive, aliases={}, undeclared=())
-    return json.loads(json.dumps(asdict(rules)))
-
-
-def _last_order(orders: Folder) -> dict | None:
-    names = [name for name in orders.names() if name.isdigit()]
-    return json.loads(orders.read_file(names[-1])) if names else None
-
-
-def _carry_out(lake: Lake, table: str, changes: dict[str, str]) -> None:
+def _carry_out(lake: Lake, table: str, changes: Mapping[str, str]) -> None:
     targets = _tables(lake, table)
     commits = [partial(targets[place].commit, name, targets[place].partitions()) for place, name in changes.items()]
     run_concurrently(lake.spark, commits)

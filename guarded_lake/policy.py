@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql.types import StructType
@@ -104,6 +105,14 @@ class TablePolicy:
             types[KEY_ID] = "string"
         return types
 
+    @property
+    def storage_rules(self) -> str:
+        """What these rules say about stored rows, as text. Columns that senders add later don't change it."""
+        by_default = replace(self, columns=(), sensitive=()).with_undeclared(self.undeclared).sensitive
+        sensitive = sorted(set(self.sensitive) - set(by_default))
+        rules = replace(self, columns=self.declared_columns, sensitive=sensitive, aliases={}, undeclared=())
+        return json.dumps(asdict(rules), sort_keys=True)
+
     def visible_columns(self, with_sensitive: bool) -> list[str]:
         """The columns of a role's view, in table order."""
         return [column for column in self.delivered_types if with_sensitive or column not in self.sensitive]

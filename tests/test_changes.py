@@ -93,6 +93,8 @@ def test_a_stopped_policy_change_is_finished_by_the_next_and_leaves_no_plaintext
     assert stored_files(lake.root) == files
     with pytest.raises(ConfigError):
         change_policy(lake, replace(PROTECTED_READINGS, required=()))
+    with pytest.raises(ConfigError, match="another policy"):
+        store_deliveries(Lake(spark, lake.root.path, lake.keyring), {"observations": frame(spark, "observations", {})})
 
 
 def test_a_changed_table_with_a_key_equals_one_curated_afresh(spark, lake, tmp_path):
