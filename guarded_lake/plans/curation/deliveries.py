@@ -41,7 +41,9 @@ def sealed_rejects(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
     """
     policy = lake.policies[table]
     rejects = rejected_rows(rows, policy)
-    if policy.subject:
+    if policy.subject and MALFORMED_RECORD not in rows.columns:
+        rejects = rejects.withColumn(FIELD_TOKENS, F.lit(None).cast("array<binary>"))
+    elif policy.subject:
         fields = F.array_union(*[F.split(MALFORMED_RECORD, separators) for separators in _FIELD_SEPARATORS])
         rejects = lake.cipher.with_link_tokens(rejects, FIELD_TOKENS, F.array_remove(fields, ""))
     return lake.cipher.seal(rejects, quarantine_policy(policy))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.functions.csv_text import file_text, first_record, is_utf8
 from guarded_lake.lake import Lake
+from guarded_lake.operators.joins import lookup
 from guarded_lake.operators.shaping import cells, of_table, total
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.plans.curation.deliveries import store_deliveries
@@ -109,13 +110,17 @@ def curate_site_files(lake: Lake, files: DataFrame, strict: bool = True) -> Data
         return batch.curate()
 
 
-def column_contents(lake: Lake, columns: Mapping[str, set[str]]) -> DataFrame:
-    """For the named columns of each curated table, the stored cells that aren't null, and their different values."""
-    names = [(table, column, None) for table in columns for column in columns[table]]
-    parts = [literal_frame(lake.spark, names, "table_name string, column_name string, cell string")]
-    parts += [of_table(cells(lake.records().delivered(table), sorted(columns[table])), table) for table in columns]
-    counts = F.count("cell").alias("filled_cells"), F.count_distinct("cell").alias("distinct_values")
-    return union_all(parts).groupBy("table_name", "column_name").agg(*counts)
+def column_contents(lake: Lake, headers: HeaderSummary) -> DataFrame:
+    """For each table and name in its headers, the stored cells that aren't null, and their different values."""
+    names = [(table, *column) for table, columns in headers.columns.items() for column in columns.items()]
+    named = literal_frame(lake.spark, names, "table_name string, column_name string, header_name string")
+    parts = [named.selectExpr("table_name", "column_name", "string(NULL) AS cell")]
+    parts += [of_table(cells(lake.records().delivered(table), own), table) for table, own in headers.columns.items()]
+    return (
+        lookup(union_all(parts), named, ["table_name", "column_name"], "left")
+        .groupBy("table_name", F.col("header_name").alias("column_name"))
+        .agg(F.count("cell").alias("filled_cells"), F.count_distinct("cell").alias("distinct_values"))
+    )
 
 
 def curate_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +141,7 @@ def curate_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         batch = SiteFiles(lake, files)
         headers = batch.admit(strict=False)
         batch.curate()
-    return column_contents(lake, headers.columns)
+    return column_contents(lake, headers)
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> DataFrame:

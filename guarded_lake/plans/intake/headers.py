@@ -34,13 +34,13 @@ class HeaderSummary:
         problems: the files of which no row can be curated, as rows of `unusable_files`.
         files: how many files there are, by table and status.
         readable_bytes: by table, the size of the files that can be parsed.
-        columns: by table, the columns that its headers name.
+        columns: by table, the columns that its headers name, each with its name there.
     """
 
     problems: DataFrame
     files: Counter[tuple[str, str]]
     readable_bytes: dict[str, int]
-    columns: dict[str, set[str]]
+    columns: dict[str, dict[str, str]]
 
 
 def unusable_files(lake: Lake) -> PartitionedTable:
@@ -69,7 +69,7 @@ def summarise_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) ->
     by_table = run_concurrently(files.sparkSession, [partial(judged, *entry) for entry in policies.items()])
     checked = union_all(by_table).withColumn("status", status)
     # Each file is counted once under a null name, and once under each name in its header.
-    names = F.expr("explode(array_append(IF(is_header, _names, array()), NULL))")
+    names = F.expr("explode(array_append(IF(is_header, arrays_zip(_names, _written), array()), NULL))")
     tallies = checked.withColumn("name", names).groupBy("table_name", "status", "name").agg(F.count("*"), F.sum("size"))
 
     missing = F.array_join("missing", ",").alias("missing_columns")
@@ -77,7 +77,7 @@ def summarise_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) ->
     headers = HeaderSummary(problems, Counter(), {}, {})
     for table, verdict, name, count, size in sorted(tallies.collect(), key=lambda row: list(policies).index(row[0])):
         if name is not None:
-            headers.columns.setdefault(table, set()).add(name)
+            headers.columns.setdefault(table, {}).update([name])
             continue
         headers.files[table, verdict] = count
         if verdict in (OK, MISSING_REQUIRED):

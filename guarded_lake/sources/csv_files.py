@@ -29,11 +29,11 @@ def without_aliases(names: Column, policy: TablePolicy) -> Column:
 
 
 def with_column_names(files: DataFrame, header: Column, policy: TablePolicy) -> DataFrame:
-    """Add `_names`: for each field of a header record, the lower-case name of the column that takes it.
+    """Add the lower-case names in a header record as `_written`, and those of the columns that take them as `_names`.
 
     A name that is repeated, reserved, or not a plain word, is made plain and gets a digest that keeps it unique.
     """
-    names = F.col("_names")
+    names = F.col("_written")
     declared = [column.lower() for column in policy.declared_columns]
 
     def column_name(name: Column, place: Column) -> Column:
@@ -43,7 +43,7 @@ def with_column_names(files: DataFrame, header: Column, policy: TablePolicy) ->
         unique = F.concat_ws("_", F.lit("x"), made_plain, F.substring(F.md5(F.concat_ws(":", repeats, name)), 1, 8))
         return F.when(is_usable & (repeats == 0), name).otherwise(unique)
 
-    written = computed_once(files, "_names", without_aliases(field_values(F.lower(header)), policy))
+    written = computed_once(files, "_written", without_aliases(field_values(F.lower(header)), policy))
     return written.withColumn("_names", F.transform(names, column_name))
 
 

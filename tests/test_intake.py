@@ -239,16 +239,16 @@ def test_every_delivered_column_is_counted_as_with_pythons_own_reader(spark, dat
             continue
         header = [SHORT_HEADERS.get(name.lower(), name.lower()) for name in records[0]]
         whole = {tuple(fields) for fields in records[1:] if len(fields) == len(header)}
-        rows = [dict(reversed(list(zip(header, fields)))) for fields in whole]
+        rows = [dict(reversed(list(zip(header, fields)))) | {None: fields} for fields in whole]
         rows = [row for row in rows if all(map(row.get, policy.required))]
         if policy.key:
             order = (*policy.columns, *sorted(header))
             rows.sort(key=lambda row: [(not row.get(name), row.get(name, "")) for name in order])
             rows = {row["id"]: row for row in reversed(rows)}.values()
-        for name in set(header):
-            values[policy.name, name] += [row[name] for row in rows if row[name]]
-    expected = [(*key, len(own), len(set(own))) for key, own in values.items() if key[1].isidentifier()]
-    assert bag(curate_undeclared_columns(spark, data_dir).where("NOT startswith(column_name, 'x_')")) == bag(expected)
+        for place, name in enumerate(header):
+            values[policy.name, name] += [row[None][place] for row in rows if row[None][place]]
+    expected = [(*key, len(own), len(set(own))) for key, own in values.items()]
+    assert bag(curate_undeclared_columns(spark, data_dir)) == bag(expected)
 
 
 def test_long_fields_and_stray_quotes_do_no_harm(spark):
