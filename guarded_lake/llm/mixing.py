@@ -103,11 +103,10 @@ class Mix:
         stretches = (
             self.spans()
             .withColumn("skipped", F.col("start") + F.col("length") - taken_so_far)
-            .groupBy(*document, "skipped", "size", F.struct("doc_id", "fingerprint").alias("identity"))
+            .groupBy(*document, "skipped", "size", _identity(F.col("fingerprint")))
             .agg(F.min("start").cast("int").alias("start"), F.sum("length").cast("int").alias("length"))
         )
-        identity = F.struct("doc_id", _fingerprint())
-        rows = self.docs.select(identity.alias("identity"), F.struct("*").alias("row"))
+        rows = self.docs.select(_identity(_fingerprint()), F.struct("*").alias("row"))
         joined = rows.repartition("identity").dropDuplicates(["identity"]).join(stretches, "identity")
         words = F.regexp_extract_all("row.text", F.lit(f"{WORD}{BLANK}*"), 0)
         stretch = F.array_join(F.slice(words, F.col("start") + 1, F.col("length")), "")
@@ -153,6 +152,11 @@ def _fingerprint() -> Column:
     return F.xxhash64(F.isnull("source"), "source", "text").alias("fingerprint")
 
 
+def _identity(fingerprint: Column) -> Column:
+    """A join key for documents that is never null. A struct would get a cast, and the texts a second shuffle."""
+    return F.concat_ws(":", "doc_id", fingerprint).alias("identity")
+
+
 def _total_before(column: str, window: Window) -> Column:
     return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
