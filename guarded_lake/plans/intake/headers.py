@@ -17,7 +17,7 @@ from guarded_lake.lake import Lake
 from guarded_lake.operators.shaping import computed_once
 from guarded_lake.policy import AGREED_HEADERS, RUN_DATE, TablePolicy
 from guarded_lake.session import run_concurrently, union_all
-from guarded_lake.sources.csv_files import with_column_names, without_aliases
+from guarded_lake.sources.csv_files import name_array, with_column_names, without_aliases
 from guarded_lake.sources.csv_pieces import FAULT
 from guarded_lake.sources.files import FILE_BYTES
 from guarded_lake.sources.inputs import read_input
@@ -56,12 +56,11 @@ def summarise_headers(files: DataFrame, policies: Mapping[str, TablePolicy]) ->
     """
 
     def judged(table: str, policy: TablePolicy) -> DataFrame:
-        required, declared = (F.lit(",".join(names).lower()) for names in (policy.required, policy.columns))
         named = with_column_names(files.where(F.col("table_name") == table), F.col("header"), policy)
         return named.withColumns(
             {
-                "missing": F.array_except(F.array_remove(F.split(required, ","), ""), "_names"),
-                "is_header": F.isnull(FAULT) & F.arrays_overlap("_names", F.split(declared, ",")),
+                "missing": F.array_except(name_array(policy.required), "_names"),
+                "is_header": F.isnull(FAULT) & F.arrays_overlap("_names", name_array(policy.columns)),
             }
         )
 

@@ -6,6 +6,9 @@ the header's, or that has a quote which isn't closed as it should be, also gets
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,14 +20,25 @@ from guarded_lake.sources.files import FILE_BYTES
 
 BROKEN_QUOTES = "_broken_quotes"
 
-_PLAIN_NAME = r"\A[a-z][a-z0-9_]{0,63}\z"
+_PLAIN_NAME = rf"\A(?!({'|'.join(RESERVED_NAMES)})\z)[a-z][a-z0-9_]{{0,63}}\z"
+_REPEATS = "size(filter(slice(_written, 1, place), earlier -> earlier = name))"
+_COLUMN_NAMES = f"""transform(_written, (name, place) -> IF(
+    (array_contains(_declared, name) OR name RLIKE r'{_PLAIN_NAME}') AND {_REPEATS} = 0,
+    name,
+    concat_ws('_', 'x', left(regexp_replace(name, '[^a-z0-9]+', '_'), 40), left(md5({_REPEATS} || ':' || name), 8))
+))"""
+
+
+def name_array(names: Iterable[str]) -> Column:
+    """Column names as an array, in lower case. One literal is built much faster than one for each."""
+    return F.from_json(F.lit(json.dumps([name.lower() for name in names])), "array<string>")
 
 
 def without_aliases(names: Column, policy: TablePolicy) -> Column:
     """An array of lower-case header names with each alias replaced by the name of its column."""
     if not policy.aliases:
         return names
-    columns = F.create_map(*[F.lit(name.lower()) for pair in policy.aliases.items() for name in pair])
+    columns = F.map_from_arrays(name_array(policy.aliases), name_array(policy.aliases.values()))
     return F.transform(names, lambda name: F.coalesce(columns[name], name))
 
 
@@ -33,18 +47,9 @@ def with_column_names(files: DataFrame, header: Column, policy: TablePolicy) ->
 
     A name that is repeated, reserved, or not a plain word, is made plain and gets a digest that keeps it unique.
     """
-    names = F.col("_written")
-    declared = [column.lower() for column in policy.declared_columns]
-
-    def column_name(name: Column, place: Column) -> Column:
-        repeats = F.size(F.slice(names, 1, place)) - F.size(F.array_remove(F.slice(names, 1, place), name))
-        is_usable = name.isin(declared) | (name.rlike(_PLAIN_NAME) & ~name.rlike(rf"\A({'|'.join(RESERVED_NAMES)})\z"))
-        made_plain = F.substring(F.regexp_replace(name, "[^a-z0-9]+", "_"), 1, 40)
-        unique = F.concat_ws("_", F.lit("x"), made_plain, F.substring(F.md5(F.concat_ws(":", repeats, name)), 1, 8))
-        return F.when(is_usable & (repeats == 0), name).otherwise(unique)
-
-    written = computed_once(files, "_written", without_aliases(field_values(F.lower(header)), policy))
-    return written.withColumn("_names", F.transform(names, column_name))
+    lowered = files.withColumns({"_header": F.lower(header), "_declared": name_array(policy.declared_columns)})
+    written = computed_once(lowered, "_written", without_aliases(field_values("_header"), policy))
+    return written.withColumn("_names", F.expr(_COLUMN_NAMES))
 
 
 def parse_csv_cells(files: DataFrame, policy: TablePolicy) -> DataFrame:
@@ -54,16 +59,16 @@ def parse_csv_cells(files: DataFrame, policy: TablePolicy) -> DataFrame:
     """
     kept, content = [column for column in files.columns if column != FILE_BYTES], F.col(FILE_BYTES)
     split = computed_once(files.where(is_utf8(content)), "_records", split_records(file_text(content))).drop(FILE_BYTES)
-    wanted = F.split(F.lit(",".join(policy.columns).lower()), ",")
+    places = "transform(_wanted, name -> int(array_position(_names, name)) - 1) AS _places"
     records = (
         with_column_names(split, F.get("_records", 0), policy)
-        .withColumn("_places", F.transform(wanted, lambda name: F.array_position("_names", name).cast("int") - 1))
-        .selectExpr(*kept, "_places", "size(_names) AS _width", "slice(_records, 2, size(_records)) AS _records")
+        .withColumn("_wanted", name_array(policy.columns))
+        .selectExpr(*kept, places, "size(_names) AS _width", "slice(_records, 2, size(_records)) AS _records")
         .selectExpr(*kept, "_places", "_width", "explode(_records) AS _record")
     )
-    record = F.col("_record")
-    parsed = F.struct(field_values(record).alias("_fields"), has_broken_quotes(record).alias(BROKEN_QUOTES))
-    return computed_once(records, "_parsed", parsed).select("*", "_parsed.*").selectExpr(
+    verdict = has_broken_quotes(F.col("_record")).alias(BROKEN_QUOTES)
+    parsed = computed_once(records, "_parsed", F.struct(field_values("_record").alias("_fields"), verdict))
+    return parsed.select("*", "_parsed.*").selectExpr(
         *kept,
         *[f"nullif(get(_fields, _places[{index}]), '') AS `{name}`" for index, name in enumerate(policy.columns)],
         f"IF({BROKEN_QUOTES} OR size(_fields) != _width, _record, NULL) AS {MALFORMED_RECORD}",

@@ -24,7 +24,7 @@ from guarded_lake.sources.csv_bytes import read_piece, scan_range, size_and_head
 from guarded_lake.sources.files import FILE_BYTES, SOURCE_PATH, per_file, spread
 
 PIECE_BYTES = 8 << 20
-MIN_TASK_BYTES, MAX_TASK_BYTES = 1 << 20, 128 << 20
+MIN_TASK_BYTES, MAX_TASK_BYTES = 2 << 20, 128 << 20
 
 FAULT = "fault"
 
