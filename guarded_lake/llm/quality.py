@@ -2,12 +2,14 @@
 
 One zstandard dictionary is built from good text and one from bad. A text's advantage is how many bytes less it takes
 with the good dictionary, per byte of its own. A logistic curve turns the advantage into the probability that the
-text is good. It is fitted by cross-validation, so no labelled text is judged by a dictionary that has seen it.
+text is good. It is fitted by cross-validation, in which copies share a fold. So no labelled text is judged by a
+dictionary that has seen it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import zlib
+from collections.abc import Callable, Container, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,13 +72,13 @@ def fit_quality(
     if not sample.num_rows:
         return QualityModel(b"", b"", 0.0, Calibration())
     texts, is_good = sample["text"].cast(pa.large_binary()).to_numpy(), sample["label"].to_numpy()
-    weights, fold = np.zeros(len(texts)), np.zeros(len(texts), int)
-    for label in np.unique(is_good):
-        (own,) = np.nonzero(is_good == label)
-        weights[own], fold[own] = population[label] / len(own), np.arange(len(own)) % _FOLDS
+    weights, fold = np.zeros(len(texts)), np.array([zlib.crc32(text) % _FOLDS for text in texts])
+    for label, sampled in zip(*np.unique(is_good, return_counts=True)):
+        weights[is_good == label] = population[label] / sampled
 
     def dictionaries(seen: np.ndarray) -> tuple[bytes, bytes]:
-        return _dictionary(texts[seen & is_good]), _dictionary(texts[seen & ~is_good])
+        good, bad = _distinct_lines(texts[seen & is_good]), _distinct_lines(texts[seen & ~is_good])
+        return _dictionary(good, without=bad), _dictionary(bad, without=good)
 
     saved, sizes = np.zeros(len(texts)), np.array([len(text) for text in texts])
     for number in range(_FOLDS):
@@ -117,9 +119,16 @@ def _pieces(text: bytes) -> Iterator[bytes]:
     return (text[start : start + _PIECE_BYTES] for start in range(0, len(text), _PIECE_BYTES))
 
 
-def _dictionary(texts: Iterable[bytes]) -> bytes:
-    """Short segments suit word-sized matches. Too little text to train on serves as a dictionary itself."""
-    pieces = [piece for text in texts for piece in _pieces(text)]
+def _distinct_lines(texts: Iterable[bytes]) -> dict[bytes, None]:
+    return dict.fromkeys(line for text in texts for line in text.splitlines())
+
+
+def _dictionary(lines: Iterable[bytes], without: Container[bytes]) -> bytes:
+    """A line that both classes have is left out. In just one dictionary, it would decide every short text with it.
+
+    Short segments suit word-sized matches. Too little text to train on serves as a dictionary itself.
+    """
+    pieces = list(_pieces(b"\n".join(line for line in lines if line not in without)))
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, pieces, k=32, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:

@@ -30,6 +30,16 @@ def test_unseen_and_awkward_texts_get_sensible_scores(spark):
     assert 0 < null == empty < 1 and again == good
 
 
+def test_a_footer_that_both_classes_have_condemns_no_short_text(spark):
+    footer = prose(900, 40)
+    good = [(n, prose(n, 150) + f"\n{footer}" * (n == 0)) for n in range(600)]
+    bad = [(n, f"{junk(n, 100)}\n{footer}") for n in range(600, 800)]
+    model = fit_quality(table(spark, good + bad), table(spark, [(n, int(n < 600)) for n in range(800)], LABELS))
+    short = table(spark, [(1, f"{prose(901, 25)}\n{footer}"), (2, f"{junk(902, 80)}\n{footer}")])
+    found = by_id(short.select("doc_id", model.score("text")))
+    assert found[1][1] > 0.5 > found[2][1]
+
+
 @pytest.mark.parametrize("labelled", [0, 12])
 def test_too_few_labels_reject_nothing(spark, labelled):
     docs = table(spark, [(number, prose(number, 30)) for number in range(labelled)])
