@@ -2,7 +2,8 @@
 
 Two character language models are learned, one from accepted URLs and one from rejected ones. Each mixes contexts of
 every length up to its order, by Witten-Bell smoothing. A URL's `log_ratio` is how many bits per character the model
-of accepted URLs saves over the other. A logistic curve, fitted to URLs that the models haven't seen, calibrates it.
+of accepted URLs saves over the other. A logistic curve calibrates it. To fit that, a fifth of the labelled URLs is
+scored by models of the rest.
 
 Both models are one table of counts over all labelled URLs, and scoring is a join with it. All steps are built-in.
 """
@@ -100,14 +101,15 @@ def fit_url_model(labelled: DataFrame, order: int = ORDER) -> UrlModel:
     """Learn from all distinct rows of `url` and the boolean `accepted`. Rows where that is null are skipped."""
     known = materialize(labelled.select(or_empty("url").alias("url"), "accepted").dropna().distinct())
     held_back = F.pmod(F.xxhash64("url"), F.lit(_CALIBRATION_ONE_IN)) == 0
-    longest = _grams(known.where(~held_back), order).groupBy("gram")
+    longest = _grams(known.withColumn("held_back", held_back), order).groupBy("gram", "held_back")
     tallies = longest.agg(F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"))
     sums = [F.sum(name).alias(name) for name in ("accepted", "rejected")]
-    counts = materialize(_suffixes(tallies, order).groupBy("context", "symbol").agg(*sums))
+    by_part = materialize(_suffixes(tallies, order).groupBy("context", "symbol", "held_back").agg(*sums))
+    counts = materialize(by_part.groupBy("context", "symbol").agg(*sums))
 
     # The curve is fitted to a histogram, whose size the range of the ratio bounds.
-    unseen = known.where(held_back)
-    scored = unseen.join(UrlModel(order, counts).score(unseen), "url")
+    unseen, of_the_rest = known.where(held_back), UrlModel(order, by_part.where("NOT held_back").drop("held_back"))
+    scored = unseen.join(of_the_rest.score(unseen), "url")
     histogram = sorted(scored.groupBy(F.round("log_ratio", 2), "accepted").count().collect())
     ratios, accepted, urls = np.array(histogram, float).reshape(-1, 3).T
     return UrlModel(order, counts, Calibration.fit(ratios, accepted > 0, urls))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -37,6 +38,10 @@ def spam(number: int, domain: str) -> str:
     return f"http://casino{number}.{domain}/win?bonus={number * 7919}"
 
 
+def trigrams(url: str) -> list[str]:
+    return [f"\x02\x02{url}\x03"[at : at + 3] for at in range(len(url) + 1)]
+
+
 def test_the_longest_fitting_rule_decides(spark):
     ruled = with_rules(table(spark, [(1, row[0]) for row in RULED], PAGES), EXAMPLE_RULES)
     assert bag(ruled, "url", "host", "path", "rule", "verdict") == bag(RULED)
@@ -53,13 +58,13 @@ def test_the_models_judge_what_no_rule_covers(spark):
     assert found[4].log_ratio == found[5].log_ratio and found[7].log_ratio == found[0].log_ratio
 
 
-def test_ratios_match_plain_witten_bell_smoothing(spark):
+def test_ratios_match_plain_witten_bell_smoothing_over_all_labelled_urls(spark):
     labelled = [(make(n, "a.test"), make is article) for n in range(15) for make in (article, spam)] + [("x", None)]
     model = fit_url_model(table(spark, labelled, "url string, accepted boolean"), order=2)
     followers = {name: defaultdict(Counter) for name in ("accepted", "rejected")}
-    for row in model.counts.collect():
-        for name in filter(row.__getitem__, followers):
-            followers[name][row.context][row.symbol] = row[name]
+    for url, accepted in labelled[:-1]:
+        for gram, start in product(trigrams(url), range(3)):
+            followers["accepted" if accepted else "rejected"][gram[start:2]][gram[2]] += 1
     assert followers["accepted"]["tp"].keys() == {"s"} and followers["rejected"]["tp"].keys() == {":"}
 
     def chance(name: str, gram: str) -> float:
@@ -70,7 +75,7 @@ def test_ratios_match_plain_witten_bell_smoothing(spark):
 
     urls = [article(99, "b.test"), spam(99, "b.test"), "", "\u4e16"]
     for row in model.score(table(spark, zip(urls), "url string")).collect():
-        grams = [f"\x02\x02{row.url}\x03"[at : at + 3] for at in range(len(row.url) + 1)]
+        grams = trigrams(row.url)
         expected = np.mean([math.log2(chance("accepted", gram) / chance("rejected", gram)) for gram in grams])
         assert row.log_ratio == pytest.approx(expected, abs=1e-6)
 
