@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
@@ -12,6 +13,11 @@ GZIP_WINDOW = zlib.MAX_WBITS | 16
 _CHUNK_BYTES = 1 << 20
 _VERSION_LINE_BYTES = 32
 
+# HTTP/1.1 framing (RFC 9112). Some servers end their lines with LF alone.
+_END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;.*)?\r?\n")
+
 
 class DamagedArchive(Exception):
     """The stream stops being a sequence of whole records."""
@@ -60,6 +66,19 @@ def read_block(stream: BinaryIO, fields: Mapping[str, str]) -> Iterator[bytes]:
 
 
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
-    """The block without its HTTP head, if it has one."""
-    is_http = fields.get("content-type", "").lower().startswith("application/http")
-    return block.partition(b"\r\n\r\n")[2] if is_http else block
+    """The block or, if that is an HTTP message, its body without the framing of a chunked transfer."""
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return block
+    head, body = _END_OF_HTTP_HEAD.split(block, maxsplit=1)
+    return _joined_chunks(body) if _CHUNKED.search(head) else body
+
+
+def _joined_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header. So a body that isn't framed to its end stays as it is."""
+    chunks, place = [], 0
+    while frame := _CHUNK_SIZE.match(body, place):
+        if not (size := int(frame[1], 16)):
+            return b"".join(chunks)
+        place = frame.end() + size
+        chunks.append(body[frame.end() : place])
+    return body

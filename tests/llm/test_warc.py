@@ -10,7 +10,7 @@ import pytest
 
 from guarded_lake.llm.warc.normalise import normalise_archives, read_index, read_records
 from guarded_lake.llm.warc.pages import archive_pages, archived_pages, write_pages
-from guarded_lake.llm.warc.records import GZIP_WINDOW
+from guarded_lake.llm.warc.records import GZIP_WINDOW, payload_of
 from tests.llm.support import prose, table
 from tests.support import bag, deliver, table_rows
 
@@ -56,6 +56,21 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path, rows, revisi
     assert bag(inventory) == bag(expected(rows, revisit_from_bytes))
 
 
+@pytest.mark.parametrize(
+    ("after_status", "payload"),
+    [
+        (b"Transfer-Encoding: chunked\r\n\r\n3\r\n0\r\n\r\nA;x=y\r\n0123456789\r\n0\r\n\r\n", b"0\r\n0123456789"),
+        (b"transfer-encoding:Chunked\nA: b\n\n2\nab\n0\n\n", b"ab"),
+        (b"Transfer-Encoding: chunked\r\n\r\nface\r\nwas joined already", b"face\r\nwas joined already"),
+        (b"X-Was-Transfer-Encoding: chunked\r\n\r\n0\r\n\r\n", b"0\r\n\r\n"),
+        (b"A: b\r\n\r\n\r\n\nbody", b"\r\n\nbody"),
+        (b"A: the head is cut", b""),
+    ],
+)
+def test_a_payload_is_the_body_without_its_framing(after_status, payload):
+    assert payload_of({"content-type": "application/http"}, b"HTTP/1.1 200 OK\r\n" + after_status) == payload
+
+
 def test_pages_are_written_as_single_streams_of_a_bounded_size(spark, tmp_path):
     rows = [(number, "http://a.test/", prose(number, 30_000)) for number in range(9)]
     paths = write_pages(table(spark, rows, PAGES).coalesce(1), str(tmp_path), archive_bytes=100_000).collect()
