@@ -90,10 +90,21 @@ def similarity_classes(
         # Settle in a single shard the outsiders that would otherwise visit every shard of the crowd.
         forest = connected_components(forest.union(links(router.by_min_hashes(contested))))
         housed = _relabel(housed, forest)
-    forest = connected_components(forest.union(links(router.by_prefixes(housed))))
+    return _with_components(members, forest.union(links(router.by_prefixes(housed))))
 
-    rooted = lookup(members, forest.toDF("representative", "root"), "representative", "left")
-    return rooted.selectExpr("doc_id", "n_shingles", "coalesce(root, representative) AS component_id")
+
+def link_counts(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
+    """The columns of `similarity_classes`, and in `n_links` how many other documents each one links with.
+
+    This takes all `similar_pairs`. Documents with the same set are counted, and never paired.
+    """
+    pairs, members = similar_pairs(docs, similarity)
+    links = materialize(pairs.select("doc_id", "other_id"))
+    copies = members.groupBy("representative").count()
+    ends = links.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)")
+    within_reach = copies.union(lookup(ends, copies, "representative").select("own", "count"))
+    totals = within_reach.groupBy("representative").agg((F.sum("count") - 1).alias("n_links"))
+    return _with_components(lookup(members, totals, "representative"), links)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES) -> DataFrame:
@@ -123,6 +134,12 @@ def _distinct_sets(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     return members, sets.withColumn("component", F.col("doc_id")), total_shingles
 
 
+def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each document's `representative` by its `component_id`."""
+    rooted = lookup(members, connected_components(links).toDF("representative", "root"), "representative", "left")
+    return rooted.withColumn("component_id", F.coalesce("root", "representative")).drop("root", "representative")
+
+
 def _relabel(sets: DataFrame, forest: DataFrame) -> DataFrame:
     rooted = attach(sets, NarrowTable(forest.toDF("doc_id", "root"), forest.count()), "doc_id", "left")
     return rooted.withColumn("component", F.coalesce("root", "doc_id")).drop("root")

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -10,7 +11,13 @@ from hypothesis import strategies as st
 from guarded_lake.llm import frames
 from guarded_lake.llm.jaccard import parcels
 from guarded_lake.llm.jaccard.divide_skip import InvertedLists
-from guarded_lake.llm.jaccard.join import NEAR_COPY_CLASSES_SQL, near_copy_classes, similar_pairs, similarity_classes
+from guarded_lake.llm.jaccard.join import (
+    NEAR_COPY_CLASSES_SQL,
+    link_counts,
+    near_copy_classes,
+    similar_pairs,
+    similarity_classes,
+)
 from guarded_lake.llm.jaccard.shingles import Similarity, shingle_sets
 from tests.llm.support import edited, prose, table
 from tests.support import bag, run_sql
@@ -86,6 +93,12 @@ def test_pairs_are_all_links_between_different_sets(spark):
     assert bag(links) == bag(plain_links({doc_id: sets[doc_id] for doc_id in first.values()}, 70))
 
 
+def test_every_document_counts_its_links_to_copies_and_near_copies(spark):
+    ends = Counter(end for link in plain_links({doc_id: plain_set(text) for doc_id, text in ROWS}) for end in link[:2])
+    counted = bag(link_counts(table(spark, ROWS + ROWS[:2])), "doc_id", "n_shingles", "component_id", "n_links")
+    assert counted == bag((*row, ends[row[0]]) for row in plain_classes(ROWS))
+
+
 def test_no_rows_give_no_rows(spark):
     assert similarity_classes(table(spark, [])).collect() == []
 
