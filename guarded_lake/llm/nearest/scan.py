@@ -40,9 +40,18 @@ class _Vectors:
 
 
 class ShardScan:
-    """The `k` best that some queries find in those lists of a shard which they probe."""
-
-    def __init__(self, queries: pa.Table, shard: pa.Table, quantizer: Quantizer, k: int, significance: float):
+    """The `k` best that some queries find in those lists of a shard which they probe, but none below their `bars`."""
+
+    def __init__(
+        self,
+        queries: pa.Table,
+        shard: pa.Table,
+        quantizer: Quantizer,
+        k: int,
+        significance: float,
+        bars: np.ndarray | float = -np.inf,
+    ):
+        self._bars = np.broadcast_to(bars, queries.num_rows)
         self._queries, self._shard, self._k = _Vectors(queries, quantizer), _Vectors(shard, quantizer), k
         seen = np.arange(BLOCK_WIDTH, quantizer.dimensions + 1, BLOCK_WIDTH)
         self._allowed_shares = (seen / seen[-1] * (1 + significance / np.sqrt(seen)) ** 2).clip(max=1).tolist()
@@ -57,14 +66,15 @@ class ShardScan:
                 askers, members = np.nonzero(sweep == home)[0], np.nonzero(homes == home)[0]
                 for rows, columns in product(range(0, len(askers), _TILE), range(0, len(members), _TILE)):
                     self._admit(*self._survivors(askers[rows : rows + _TILE], members[columns : columns + _TILE]))
-        found = self._scores > -np.inf
+        found = (self._scores > -np.inf) & (self._scores >= self._bars[:, None])
         query_ids = self._queries.ids[np.nonzero(found)[0]]
         return pa.table({"query_id": query_ids, "vec_id": self._ids[found], "score": self._scores[found]})
 
     def _survivors(self, askers: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a tile that no test abandons. Distances and radii are squared."""
         queries, shard = self._queries, self._shard
-        needed_cosine = np.outer(self._scores[askers, -1] / queries.norms[askers], 1 / shard.norms[members])
+        to_beat = np.maximum(self._scores[askers, -1], self._bars[askers])
+        needed_cosine = np.outer(to_beat / queries.norms[askers], 1 / shard.norms[members])
         radius = (2 + _ROUNDING - 2 * needed_cosine.clip(-np.inf, 2)).clip(max=1e6).astype(np.float32)
         distance = np.zeros_like(radius)
         alive = queries.ids[askers, None] != shard.ids[members]

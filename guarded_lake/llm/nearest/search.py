@@ -1,10 +1,14 @@
-"""Bring queries to the lists that they probe, in blocks of a bounded size, and merge what the scans find."""
+"""Bring queries to the lists that they probe, in blocks of a bounded size, and merge what the scans find.
+
+A query first scans one shard of its nearest list. Its k-th best score there is the bar that it takes to all other
+shards, which can so abandon candidates from the first on, and return only those that may still make the result.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from guarded_lake.llm.batches import boundaries
@@ -24,6 +28,29 @@ _EXHAUSTIVE_UP_TO_K = 16
 _MIN_SHARDS = 16
 
 
+class _Shards:
+    """The lists laid end to end and cut into shards, so that small lists share a shard and a huge one spans many."""
+
+    def __init__(self, spark: SparkSession, lengths: np.ndarray, max_rows: int):
+        layout = zip(range(len(lengths)), boundaries(lengths).tolist(), lengths.tolist())
+        places = literal_frame(spark, layout, "list int, start bigint, length bigint")
+        # One row for each centroid, and the index's sample bounds those.
+        self._places = F.broadcast(places.where("length > 0"))
+        self._rows = min(max_rows, lengths.sum() // _MIN_SHARDS + 1)
+
+    def with_home(self, encoded: DataFrame) -> DataFrame:
+        """Add one `shard` of each vector's nearest list."""
+        placed = encoded.withColumn("list", F.col("lists")[0]).join(self._places, "list")
+        home = f"(start + pmod(xxhash64(vec_id), length)) div {self._rows} AS shard"
+        return placed.selectExpr(*encoded.columns, home)
+
+    def probed(self, encoded: DataFrame) -> DataFrame:
+        """Each `vec_id` with every `shard` of its lists."""
+        placed = encoded.select("vec_id", F.explode("lists").alias("list")).join(self._places, "list")
+        spanned = f"explode(sequence(start div {self._rows}, (start + length - 1) div {self._rows})) AS shard"
+        return placed.selectExpr("vec_id", spanned).distinct()
+
+
 def nearest(
     index: VectorIndex,
     queries: DataFrame,
@@ -40,38 +67,33 @@ def nearest(
     """
     quantizer = index.quantizer
     block_rows = max(1, block_values // quantizer.dimensions)
-    rows = index.rows.withColumn("list", F.col("lists")[0])
     lengths = np.zeros(len(quantizer.centroids), int)
-    for number, length in rows.groupBy("list").count().collect():
+    for number, length in index.rows.groupBy(F.col("lists")[0]).count().collect():
         lengths[number] = length
-    probes = _probes(index, lengths, k, recall)
-    layout = zip(range(len(lengths)), boundaries(lengths).tolist(), lengths.tolist())
-    places = literal_frame(rows.sparkSession, layout, "list int, start bigint, length bigint").where("length > 0")
-
-    # Lists are laid end to end and cut into shards, so small lists share a shard and a huge one spans many.
-    shard_rows = min(block_rows, lengths.sum() // _MIN_SHARDS + 1)
-    own_shard = F.expr(f"(start + pmod(xxhash64(vec_id), length)) div {shard_rows}")
-    sharded = rows.join(F.broadcast(places), "list").withColumn("shard", own_shard)
-    encoded = materialize(quantizer.encode(usable_vectors(queries), probes))
-    spanned = f"explode(sequence(start div {shard_rows}, (start + length - 1) div {shard_rows})) AS shard"
-    probed = encoded.select("vec_id", F.explode("lists").alias("list")).join(F.broadcast(places), "list")
-    visits = materialize(probed.selectExpr("vec_id", spanned).distinct())
-
-    parts = NarrowTable.store(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
-    asking = lookup(attach(visits, parts, "shard"), encoded, "vec_id").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), "parts")
-    )
-    hosting = attach(sharded, parts, "shard").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
+    shards = _Shards(index.rows.sparkSession, lengths, block_rows)
+    encoded = materialize(quantizer.encode(usable_vectors(queries), _probes(index, lengths, k, recall)))
 
     def scan(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not block.num_rows or not shard.num_rows:
             return _FOUND.empty_table()
-        return ShardScan(block.sort_by("vec_id"), shard.sort_by("vec_id"), quantizer, k, significance).run()
-
-    def by_task(side: DataFrame) -> GroupedData:
-        return side.select(F.xxhash64("shard", "part").alias("task"), *index.rows.columns).groupBy("task")
-
-    found = by_task(asking).cogroup(by_task(hosting)).applyInArrow(scan, "query_id bigint, vec_id bigint, score double")
+        block = block.sort_by("vec_id")
+        bars = block["bar"].fill_null(-np.inf).to_numpy()
+        return ShardScan(block, shard.sort_by("vec_id"), quantizer, k, significance, bars).run()
+
+    def search(visits: DataFrame) -> DataFrame:
+        """The best that each `vec_id` finds in a `shard`, of those that reach its `bar`."""
+        parts = NarrowTable.store(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("parts")))
+        asking = lookup(attach(visits, parts, "shard"), encoded, "vec_id")
+        hosting = attach(shards.with_home(index.rows), parts, "shard")
+        blocks = _by_task(asking, F.pmod(F.xxhash64("vec_id"), "parts"))
+        tasks = blocks.cogroup(_by_task(hosting, F.expr("explode(sequence(0L, parts - 1))")))
+        return tasks.applyInArrow(scan, "query_id bigint, vec_id bigint, score double")
+
+    homes = shards.with_home(encoded).select("vec_id", "shard")
+    at_home = materialize(search(homes.withColumn("bar", F.lit(None).cast("double"))))
+    bars = at_home.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score"))).toDF("vec_id", "bar")
+    elsewhere = shards.probed(encoded).join(homes, ["vec_id", "shard"], "left_anti")
+    found = at_home.union(search(materialize(lookup(elsewhere, bars, "vec_id", "left"))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -82,6 +104,11 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
 
 
+def _by_task(rows: DataFrame, part: Column) -> GroupedData:
+    keyed = rows.withColumn("part", part).withColumn("task", F.xxhash64("shard", "part"))
+    return keyed.drop("shard", "part", "parts").groupBy("task")
+
+
 def _probes(index: VectorIndex, lengths: np.ndarray, k: int, recall: float) -> int:
     """Enough lists for the recall, and so many that even the shortest ones hold `k` other vectors."""
     if lengths.sum() <= _EXHAUSTIVE_UP_TO_K * k:

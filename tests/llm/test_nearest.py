@@ -67,6 +67,15 @@ def test_most_candidates_are_abandoned_before_they_are_scored(index, monkeypatch
     assert sum(scored) < 0.2 * 40 * 800
 
 
+def test_a_bar_keeps_what_ties_with_it_and_nothing_below(index):
+    quantizer, shard = index.quantizer, index.rows.toArrow()
+    query = quantizer.encode(index.rows.select("vec_id", "vector").where("vec_id = 1"), len(quantizer.centroids))
+    best = ShardScan(query.toArrow(), shard, quantizer, 10, SIGNIFICANCE).run().to_pylist()
+    bar = best[2]["score"]
+    barred = ShardScan(query.toArrow(), shard, quantizer, 10, SIGNIFICANCE, bar).run().to_pylist()
+    assert barred == [row for row in best if row["score"] >= bar] != best
+
+
 def test_unusable_vectors_take_no_part_and_a_small_index_gives_all_others(spark):
     usable = {0: [1.0, 2.0], 1: [-1.0, -2.0], 2: [3.0], 3: [1.0, 1.0, 5.0], -4: [2.0**100, -(2.0**-100)]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
