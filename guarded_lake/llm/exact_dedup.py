@@ -54,14 +54,13 @@ class HashIndex:
         """`doc_id`, `keep_id`, `group_size`, `kept` and `text_sha256` for every indexed row."""
         overflow = self.entries.where("pages > 1")
         heads = overflow.where("is_head")
-        whole = heads.groupBy("content").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+        keeper = F.struct("keep_id", "page")
+        whole = heads.groupBy("content").agg(F.max(keeper).alias("keeper"), F.sum("group_size").alias("group_size"))
         merged = lookup(heads.select(*_CHAIN_ENTRY, "content"), whole, "content").drop("content")
-        across_pages = lookup(overflow.drop("keep_id", "group_size"), merged, _CHAIN_ENTRY)
-        return (
-            self.entries.where("pages = 1")
-            .unionByName(across_pages)
-            .selectExpr("doc_id", "keep_id", "group_size", "is_head AND doc_id <=> keep_id AS kept", "text_sha256")
-        )
+        across_pages = lookup(overflow.drop("group_size"), merged, _CHAIN_ENTRY)
+        settled = self.entries.where("pages = 1").withColumn("keeper", keeper).unionByName(across_pages)
+        kept = "is_head AND page = keeper.page AS kept"
+        return settled.selectExpr("doc_id", "keeper.keep_id", "group_size", kept, "text_sha256")
 
 
 def build_index(
@@ -90,7 +89,8 @@ def build_index(
     directory = _store(directory, folder.child("directory"))
 
     placed = keyed.withColumn("slot", _prefix(depth)).join(F.broadcast(directory), "slot")
-    paged = placed.withColumn("page", F.pmod(F.xxhash64("doc_id"), "pages"))
+    # Rows with one id, or with none, differ only in their input partition. That stays the same if a task is repeated.
+    paged = placed.withColumn("page", F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), "pages"))
     owners = max(spark.sparkContext.defaultParallelism, total // _OWNER_BYTES)
     return HashIndex(directory, _store(_chain(paged.repartition(owners, "bucket", "page")), folder.child("entries")))
 

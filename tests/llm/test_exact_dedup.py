@@ -66,6 +66,14 @@ def test_a_large_group_of_copies_is_spread_over_overflow_pages(index):
     assert len(pages) > 2 and max(pages.values()) < 25
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_of_one_row_are_spread_too_and_only_one_is_kept(spark, doc_id):
+    row = F.lit(doc_id).cast("bigint").alias("doc_id"), F.lit("again").alias("text")
+    repeats = build_index(spark.range(0, 400, numPartitions=16).select(*row), bucket_bytes=4000)
+    assert max(bag(repeats.entries, "page").values()) < 200
+    assert bag(repeats.copies()) == bag(expected([(doc_id, "again")] * 400))
+
+
 def test_colliding_texts_are_chained_and_never_merged(spark):
     colliding = build_index(table(spark, ROWS), bucket_bytes=400_000, hasher=lambda text: F.xxhash64(text) % 2)
     assert bag(colliding.copies()) == bag(expected(ROWS))
