@@ -2,7 +2,8 @@
 
 The text around each cue word is cut into candidate blocks. A block is compressed with each template as a raw
 zstandard dictionary, and the templates are ranked by how much smaller they make it. Compression forgives changed
-wording, but it can't tell version 2 from version 3. So the winners are confirmed by their exact differences.
+wording, but it can't tell version 2 from version 3. So the templates are confirmed, in that order, by their exact
+differences. Only those are passed over whose essential phrases the block lacks, since they can't be confirmed.
 """
 
 from __future__ import annotations
@@ -20,11 +21,10 @@ from pyspark.sql.pandas.types import from_arrow_type
 from guarded_lake.llm.batches import map_texts
 from guarded_lake.llm.corpus import read_documents
 from guarded_lake.llm.licenses.notices import CUES, STANDARD_TEMPLATES, Template
-from guarded_lake.llm.licenses.wording import WORD, Alignment, align, normal_word, normal_words
+from guarded_lake.llm.licenses.wording import WORD, Alignment, alignments, normal_word, normal_words
 
 MIN_SIMILARITY = 0.8
 
-_WINNERS = 8
 _LEVEL = 6
 _NEGATIONS = frozenset(["no", "not", "never", "neither", "nor"])
 _FINDINGS = pa.list_(
@@ -54,10 +54,15 @@ class _Probe:
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self.compress = zstandard.ZstdCompressor(_LEVEL, dictionary).compress
 
-    def confirm(self, words: list[str]) -> Alignment | None:
-        match = align(self.words, words)
-        stretch = _spaced(words[match.start : match.end])
-        return match if match.edits <= self._max_edits and all(part in stretch for part in self._essential) else None
+    def has_essentials_in(self, spaced: str) -> bool:
+        return all(phrase in spaced for phrase in self._essential)
+
+    def confirm(self, words: list[str], open_ended: bool = False) -> Alignment | None:
+        """The closest stretch with the essential phrases. One that an open end may have cut is left out."""
+        for match in alignments(self.words, words, self._max_edits):
+            if self.has_essentials_in(_spaced(words[match.start : match.end])):
+                return self.confirm(words[: match.start]) if open_ended and match.end == len(words) else match
+        return None
 
 
 class Scanner:
@@ -106,17 +111,17 @@ class Scanner:
                 yield max(place - self._longest, 0), covered + self._longest
 
     def _best_match(self, words: list[str], open_ended: bool) -> tuple[_Probe, int, Alignment] | None:
-        """The closest confirmed winner. One that the block's end may have cut is left to the next block."""
+        """The closest confirmed template. One that the block's end may have cut is left to the next block."""
         block = _spaced(words)
         if not self._cues.search(block):
             return None
         content = block.encode()
         alone = len(self._compress(content))
         savings = [(probe, alone - len(probe.compress(content))) for probe in self._probes]
-        winners = sorted(savings, key=lambda entry: -entry[1] / entry[0].size)[:_WINNERS]
-        matches = [(probe, saved, probe.confirm(words)) for probe, saved in winners]
-        whole = [entry for entry in matches if entry[2] and not (open_ended and entry[2].end == len(words))]
-        return min(whole, key=lambda entry: (entry[2].edits / len(entry[0].words), -entry[1]), default=None)
+        ranked = sorted(savings, key=lambda entry: -entry[1] / entry[0].size)
+        possible = [(probe, saved) for probe, saved in ranked if probe.has_essentials_in(block)]
+        matches = [(probe, saved, match) for probe, saved in possible if (match := probe.confirm(words, open_ended))]
+        return min(matches, key=lambda entry: (entry[2].edits / len(entry[0].words), -entry[1]), default=None)
 
 
 def license_findings(

@@ -1,9 +1,9 @@
-"""The exact differences, word by word, between a template and the stretch of a text that is closest to it."""
+"""The exact differences, word by word, between a template and the stretches of a text that are close to it."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,17 +31,23 @@ class Alignment:
     added: list[str]
 
 
-def align(template: Sequence[str], words: Sequence[str]) -> Alignment:
-    """The stretch of `words` that the fewest insertions, deletions and substitutions turn the template into."""
+def alignments(template: Sequence[str], words: Sequence[str], max_edits: float) -> Iterator[Alignment]:
+    """The stretches of `words` that at most `max_edits` insertions, deletions and substitutions turn the template into.
+
+    There is one for each place where such a stretch ends, and the closest come first.
+    """
     text, steps = np.array(words, object), np.arange(len(words) + 1)
     cost = np.zeros((len(template) + 1, len(words) + 1), int)
     for row, word in enumerate(template, 1):
         cost[row, 0] = row
         cost[row, 1:] = np.minimum(cost[row - 1, :-1] + (text != word), cost[row - 1, 1:] + 1)
         cost[row] = np.minimum.accumulate(cost[row] - steps) + steps
+    ends = np.flatnonzero(cost[-1] <= max_edits).tolist()
+    return (_trace_back(template, words, cost, end) for end in sorted(ends, key=lambda end: cost[-1, end]))
+
 
-    end = column = int(cost[-1].argmin())
-    row, missing, added = len(template), [], []
+def _trace_back(template: Sequence[str], words: Sequence[str], cost: np.ndarray, end: int) -> Alignment:
+    row, column, missing, added = len(template), end, [], []
     while row:
         differs = bool(column) and template[row - 1] != words[column - 1]
         if column and cost[row, column] == cost[row - 1, column - 1] + differs:

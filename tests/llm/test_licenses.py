@@ -45,6 +45,38 @@ def test_a_text_that_is_all_notices_loses_none():
     assert licenses_in("\n".join(one.wording for one in templates)) == [one.license for one in templates]
 
 
+# The notices and the company are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        (
+            "SPDX-License-Identifier: LGPL-2.1-or-later\nCopyright (C) 2020 Acme Inc. All rights reserved.",
+            "LicenseRef-All-Rights-Reserved",
+        ),
+        (
+            "SPDX-License-Identifier: EPL-2.0\nCopyright (C) 2020 Acme Inc. All rights reserved.",
+            "LicenseRef-All-Rights-Reserved",
+        ),
+        (
+            "Released under the MIT License. "
+            "Parts are licensed under the GNU Lesser General Public License, version 2.1.",
+            "MIT",
+        ),
+        ("Licensed under the Zlib License. Released under the Zlib License. Offered under the MIT License.", "MIT"),
+    ],
+)
+def test_an_unknown_license_hides_no_notice_beside_it(text, expected):
+    for padded in [text, *[f"{prose(seed, 90)}\n{text}\n{prose(seed, 90, 'south')}" for seed in range(20)]]:
+        assert licenses_in(padded) == [expected]
+
+
+def test_a_notice_at_the_end_of_a_block_hides_no_earlier_one():
+    for gap in range(130):
+        text = f"Offered under the MIT License. {prose(gap, gap)} Licensed under the MIT License. {prose(0, 9)}"
+        assert licenses_in(text) == ["MIT", "MIT"]
+        assert licenses_in(text.replace("Offered under", "Licensed by")) == ["MIT", "MIT"]
+
+
 def test_awkward_rows_are_scanned_whole(spark):
     late = prose(1, 100_000) + " Released under the MIT Licence. All rights reserved."
     rows = [(1, None), (2, ""), (3, late), (None, "licensed under cc0 1.0"), (None, "licensed under cc0 1.0")]
