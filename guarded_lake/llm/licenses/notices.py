@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Every template has one of these, so only the text around them can hold a notice.
-CUES = r"licen[cs]|copyright|reserved|permission|redistribut|unencumbered"
+# Every template has one of these in an essential phrase, so only the text around them can hold a notice.
+# The short ones count as whole words, which anything but a letter ends, an underscore too.
+CUES = (
+    r"licen[cs]|copyright|reserved|permission|redistribut|unencumbered|identifier|restriction|permitted"
+    r"|(?:^|[^a-z])(?:cc0?|commons|fee)(?:[^a-z]|$)"
+)
 
 
 @dataclass(frozen=True)
@@ -85,8 +89,9 @@ STANDARD_TEMPLATES = (
         for license, names in _NAMES.items()
         for name in names
         for verb in ("Licensed", "Released")
-        if verb == "Licensed" or "License" in name
     ],
+    # In a notice of four words, one changed word is already too many. So each further verb needs a template.
+    *[Template("CC0-1.0", f"{verb} under CC0 1.0", ("CC0 1.0",)) for verb in ("Published", "Available", "Distributed")],
     *[Template(license, f"SPDX-License-Identifier: {license}", (f"Identifier: {license}",)) for license in _NAMES],
     *_OPENINGS,
 )

@@ -134,10 +134,11 @@ def license_findings(
 
     Each has its `license`, its `start` and `end` in characters from 0, the `saved_bytes` of its template, the share
     of words that agree as `similarity`, and the `missing` and `added` words. A negated notice doesn't count. Of
-    equally close templates the one that saves more wins, and then the first. `cues` must match within a word.
+    equally close templates the one that saves more wins, and then the first. `cues` must match within a word,
+    and in an essential phrase of each template, since any other word may be changed.
     """
-    if not templates or not all(re.search(cues, template.wording, re.IGNORECASE) for template in templates):
-        raise ValueError("give at least one template, and a cue word for each")
+    if not templates or not all(_has_essential_cue(template, cues) for template in templates):
+        raise ValueError("give at least one template, and a cue word in an essential phrase of each")
     result_type = from_arrow_type(_FINDINGS).simpleString()
     return map_texts(text, lambda: Scanner(templates, cues, min_similarity).scan_all, result_type)
 
@@ -158,5 +159,9 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scanned.selectExpr("doc_id", "licenses", "size(findings) AS n_notices", "to_json(findings) AS notices")
 
 
+def _has_essential_cue(template: Template, cues: str) -> bool:
+    return any(re.search(cues, word, re.IGNORECASE) for phrase in template.essential for word in normal_words(phrase))
+
+
 def _spaced(words: Sequence[str]) -> str:
     return f" {' '.join(words)} "

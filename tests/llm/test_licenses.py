@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from guarded_lake.llm.licenses.notices import CUES, STANDARD_TEMPLATES, Template
 from guarded_lake.llm.licenses.scan import MIN_SIMILARITY, Scanner, license_findings, license_notices, scan_licenses
+from guarded_lake.llm.licenses.wording import normal_words
 from tests.llm.support import by_id, prose, table
 from tests.support import bag, table_rows
 
@@ -33,6 +35,7 @@ def test_changed_wording_is_reported_word_by_word():
         "This is not licensed under the MIT License.",
         "Licensed under the GNU General Public License, version 4.",
         "Licensed under CC BY-NC-ND 4.0.",
+        "This is not available under CC BY 4.0, and was never published under CC0 1.0.",
         "My driving license expired at MIT, and all seats were reserved.",
     ],
 )
@@ -77,6 +80,33 @@ def test_a_notice_at_the_end_of_a_block_hides_no_earlier_one():
         assert licenses_in(text.replace("Offered under", "Licensed by")) == ["MIT", "MIT"]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("Released under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+        ("Content is available under CC BY-SA 4.0", "CC-BY-SA-4.0"),
+        ("Published under CC0 1.0", "CC0-1.0"),
+        ("Released under CC0 1.0", "CC0-1.0"),
+        ("Shared under _CC BY-ND 4.0_", "CC-BY-ND-4.0"),
+        ("Offered under a Creative Commons Attribution-NonCommercial 4.0", "CC-BY-NC-4.0"),
+        ("Once licensed under CC BY 3.0 or released under CC BY 2.0, now shared under CC BY 4.0", "CC-BY-4.0"),
+    ],
+)
+def test_creative_commons_notices_are_found_with_other_verbs(text, expected):
+    for findings in SCANNER.scan_all(pa.array([text, f"{prose(1, 200)} {text} {prose(2, 200)}"])).to_pylist():
+        assert [finding["license"] for finding in findings] == [expected]
+
+
+def test_the_cues_lose_no_notice_whichever_words_are_changed():
+    texts = []
+    for template in STANDARD_TEMPLATES:
+        words = normal_words(template.wording)
+        for changed in [*({word} for word in words), {"permission", "copyright"}]:
+            texts.append(" ".join("other" if word in changed else word for word in words))
+    everywhere = Scanner(STANDARD_TEMPLATES, ".", MIN_SIMILARITY)
+    assert SCANNER.scan_all(pa.array(texts)).to_pylist() == everywhere.scan_all(pa.array(texts)).to_pylist()
+
+
 def test_awkward_rows_are_scanned_whole(spark):
     late = prose(1, 100_000) + " Released under the MIT Licence. All rights reserved."
     rows = [(1, None), (2, ""), (3, late), (None, "licensed under cc0 1.0"), (None, "licensed under cc0 1.0")]
@@ -90,6 +120,11 @@ def test_a_template_without_a_cue_is_refused():
         license_findings("text", [Template("Own", "Do as you please", ())])
 
 
+def test_a_template_whose_only_cue_may_vary_is_refused(spark):
+    with pytest.raises(ValueError, match="essential"):
+        license_findings("text", [Template("Own", "Licensed to do as you please", ("as you please",))])
+
+
 def test_the_corpus_has_a_finding_for_each_license_line_and_no_other(spark, corpus):
     lines = {
         "Apache License, Version 2.0": "Apache-2.0",
