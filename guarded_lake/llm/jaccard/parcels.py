@@ -1,36 +1,38 @@
-"""A shuffle of numbers that are far too many to travel as rows, such as one for every word of a corpus.
+"""Numbers that are far too many to travel as a row each, such as one for every word of a corpus.
 
-A task packs all that it has for one destination into a parcel. With very many destinations a parcel would hold next
-to nothing, so parcels then go through relays, each of which serves the square root of their number.
+A task gathers what it has for one destination into a parcel, which is a row of typed arrays. Spark's own shuffle
+routes, serialises and compresses the parcels.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from guarded_lake.llm.batches import starts_of_runs
 
-PARCELS = "address bigint, kind string, columns array<binary>"
-MAX_DIRECT_DESTINATIONS = 2048
-
-# A mark is four random bytes and travels as it is. Numbers are compressed, best if they seldom change or rise slowly.
+# A mark is four random bytes. Spark has no unsigned integers, so it travels as the signed one with the same bits.
 MARK, NUMBER = np.uint32, np.int64
+_SIGNED = {MARK: np.int32, NUMBER: np.int64}
+_FIELDS = {MARK: ["marks"], NUMBER: [f"numbers_{place}" for place in range(4)]}
+_ARRAYS = {name: pa.list_(pa.from_numpy_dtype(_SIGNED[dtype])) for dtype, names in _FIELDS.items() for name in names}
+_SCHEMA = pa.schema({"address": pa.int64(), "kind": pa.string(), **_ARRAYS})
 
-_SCHEMA = pa.schema({"address": pa.int64(), "kind": pa.string(), "columns": pa.list_(pa.binary())})
+PARCELS = from_arrow_schema(_SCHEMA)
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """Carries entries to numbered `destinations`. `kinds` gives the types of the columns of each kind of entry."""
+    """Carries entries to numbered `destinations`.
+
+    `kinds` gives the types of the columns of each kind of entry: at most one mark and four numbers.
+    """
 
     destinations: int
     kinds: Mapping[str, Sequence[type]]
@@ -40,59 +42,25 @@ class Exchange:
         return (hashes.view(np.uint64) >> np.uint64(32)).astype(NUMBER) % self.destinations, hashes.astype(MARK)
 
     def send(self, kind: str, destination: np.ndarray, *columns: np.ndarray) -> pa.Table:
-        """Entries as rows of `PARCELS`. A repeated task uses the same relays again."""
-        if self._relay_width == 1:
-            return _pack(kind, destination, columns)
-        offset, lane = destination % self._relay_width, TaskContext.get().partitionId() % self._relay_width
-        return _pack(kind, destination - offset + lane, [*columns, offset])
+        """Entries as rows of `PARCELS`, one for each destination. The arrays that their kind doesn't use are null."""
+        order = np.argsort(destination.astype(np.min_scalar_type(self.destinations)), kind="stable")
+        starts = starts_of_runs(destination[order])
+        bounds = pa.array(np.append(starts, len(order)), pa.int32())
+        arrays = {name: pa.nulls(len(starts), array_type) for name, array_type in _ARRAYS.items()}
+        for (name, dtype), column in zip(self._fields(kind), columns, strict=True):
+            arrays[name] = pa.ListArray.from_arrays(bounds, column[order].astype(_SIGNED[dtype], copy=False))
+        return pa.table([destination[order[starts]], [kind] * len(starts), *arrays.values()], schema=_SCHEMA)
 
     def deliver(self, parcels: DataFrame) -> GroupedData:
-        """What tasks have sent, grouped by its destination, which is then each parcel's `address`."""
-        if self._relay_width > 1:
-            parcels = parcels.groupBy("address").applyInArrow(lambda held: self._relay(held), PARCELS)
+        """What tasks have sent, grouped by its destination, which is each parcel's `address`."""
         return parcels.groupBy("address")
 
     def receive(self, parcels: pa.Table, kind: str) -> list[np.ndarray]:
         """The columns of the delivered entries of one kind."""
-        return _unpack(parcels, kind, self.kinds[kind])
-
-    @property
-    def _relay_width(self) -> int:
-        return 1 if self.destinations <= MAX_DIRECT_DESTINATIONS else math.isqrt(self.destinations) + 1
-
-    def _relay(self, parcels: pa.Table) -> pa.Table:
-        first = parcels["address"][0].as_py() // self._relay_width * self._relay_width
-        onward = []
-        for kind, types in self.kinds.items():
-            *columns, offset = _unpack(parcels, kind, [*types, NUMBER])
-            onward.append(_pack(kind, first + offset, columns))
-        return pa.concat_tables(onward)
-
-
-def _pack(kind: str, address: np.ndarray, columns: Sequence[np.ndarray]) -> pa.Table:
-    order = np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
-    starts = starts_of_runs(address[order])
-    compress = zstandard.ZstdCompressor(level=1).compress
-
-    def parts(values: np.ndarray) -> list[bytes]:
-        if values.dtype == MARK:
-            return [part.tobytes() for part in np.split(values, starts)[1:]]
-        steps = np.diff(values, prepend=0)
-        steps[starts] = values[starts]
-        return [compress(part) for part in np.split(steps, starts)[1:]]
-
-    contents = list(zip(*[parts(column[order]) for column in columns]))
-    return pa.table([address[order[starts]], [kind] * len(starts), contents], schema=_SCHEMA)
-
-
-def _unpack(parcels: pa.Table, kind: str, types: Sequence[type]) -> list[np.ndarray]:
-    contents = parcels["columns"].filter(pc.equal(parcels["kind"], kind)).to_pylist()
-    decompress = zstandard.ZstdDecompressor().decompress
-
-    def values(part: bytes, dtype: type) -> np.ndarray:
-        return np.frombuffer(part, MARK) if dtype is MARK else np.frombuffer(decompress(part), NUMBER).cumsum()
+        own = parcels.filter(pc.equal(parcels["kind"], kind))
+        return [pc.list_flatten(own[name]).to_numpy().view(dtype) for name, dtype in self._fields(kind)]
 
-    return [
-        np.concatenate([np.empty(0, dtype), *[values(parcel[place], dtype) for parcel in contents]])
-        for place, dtype in enumerate(types)
-    ]
+    def _fields(self, kind: str) -> list[tuple[str, type]]:
+        """For each column of a kind, the array of a parcel that holds it, and its type."""
+        free = {dtype: iter(names) for dtype, names in _FIELDS.items()}
+        return [(next(free[dtype]), dtype) for dtype in self.kinds[kind]]

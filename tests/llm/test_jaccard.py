@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from guarded_lake.llm import frames
-from guarded_lake.llm.jaccard import parcels
+from guarded_lake.llm.jaccard import contest, screen
 from guarded_lake.llm.jaccard.divide_skip import InvertedLists
 from guarded_lake.llm.jaccard.join import (
     NEAR_COPY_CLASSES_SQL,
@@ -18,6 +18,7 @@ from guarded_lake.llm.jaccard.join import (
     similar_pairs,
     similarity_classes,
 )
+from guarded_lake.llm.jaccard.parcels import MARK, NUMBER, Exchange
 from guarded_lake.llm.jaccard.shingles import Similarity, shingle_sets
 from tests.llm.support import edited, prose, table
 from tests.support import bag, run_sql
@@ -74,9 +75,24 @@ def plain_classes(rows: list[tuple]) -> list[tuple]:
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
-def test_classes_match_brute_force_with_tiny_shards_relays_and_no_broadcasts(spark, monkeypatch):
+def test_parcels_are_typed_arrays_addressed_to_their_destination_however_many_there_are():
+    exchange = Exchange(5000, {"seen": [MARK, NUMBER], "other": [NUMBER]})
+    marks, numbers = np.array([2**32 - 1, 7, 0], MARK), np.array([-(2**63), 1, 2**63 - 1])
+    sent = exchange.send("seen", np.array([4999, 3, 4999]), marks, numbers)
+    assert sent.select(["address", "marks", "numbers_0"]).to_pydict() == {
+        "address": [3, 4999],
+        "marks": [[7], [-1, 0]],
+        "numbers_0": [[1], [-(2**63), 2**63 - 1]],
+    }
+    received = [column.tolist() for column in exchange.receive(sent[1:], "seen")]
+    assert received == [[2**32 - 1, 0], [-(2**63), 2**63 - 1]]
+    assert [column.tolist() for column in exchange.receive(sent, "other")] == [[]]
+
+
+def test_classes_match_brute_force_with_tiny_shards_many_buckets_and_no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(parcels, "MAX_DIRECT_DESTINATIONS", 1)
+    monkeypatch.setattr(screen, "_MIN_BUCKETS", 2100)
+    monkeypatch.setattr(contest, "_MIN_BLOCKS", 2100)
     repeats = [(4, "Two Words"), (6, "an earlier text under this id"), (None, BASE)]
     classes = similarity_classes(table(spark, ROWS + repeats), shard_shingles=6000)
     expected = plain_classes(ROWS)
