@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.errors import CheckFailed, EmptyRun
 from guarded_lake.lake import Lake
+from guarded_lake.operators.layout import with_census
 from guarded_lake.operators.shaping import of_runs, of_table, run_dates_in, total
 from guarded_lake.operators.validation import is_rejected
 from guarded_lake.plans.curation.deliveries import sealed_valid_rows, store_deliveries, store_rejects
@@ -64,28 +65,25 @@ def curate_runs(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequ
 
 
 def _curate_and_count(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates: Sequence[str]) -> list[RunCounts]:
-    """Each table is read twice, for its valid rows and for its rejects. The counts ride along with those writes."""
+    """Each table is read twice, for its rejects and for its valid rows. The counts ride along with those writes."""
     present = {table: of_runs(rows, run_dates) for table, rows in deliveries.items()}
 
     # Spark applies the counts of a job's last stage once, however often its tasks are retried.
     def per_run(name: str, counted: Column) -> Column:
         return F.array(*[F.count_if((F.col(RUN_DATE) == run_date) & counted) for run_date in run_dates]).alias(name)
 
-    def store_valid(table: str) -> Observation:
-        observed, sealed = Observation(), sealed_valid_rows(lake, table, present[table], run_dates)
-        lake.curated(table).replace(sealed.observe(observed, per_run("valid", F.lit(True))), covering=zip(run_dates))
-        return observed
+    def store(table: str) -> dict[str, list[int]]:
+        rows, policy, read, written = present[table], lake.policies[table], Observation(), Observation()
+        counts = per_run("read", F.lit(True)), per_run("rejected", is_rejected(rows, policy))
+        counted, census = with_census(rows.observe(read, *counts), policy)
+        store_rejects(lake, table, counted, run_dates)
+        sealed = sealed_valid_rows(lake, table, rows, census())
+        lake.curated(table).replace(sealed.observe(written, per_run("valid", F.lit(True))), covering=zip(run_dates))
+        return read.get | written.get
 
-    def store_others(table: str) -> Observation:
-        observed, rows = Observation(), present[table]
-        counts = per_run("read", F.lit(True)), per_run("rejected", is_rejected(rows, lake.policies[table]))
-        store_rejects(lake, table, rows.observe(observed, *counts), run_dates)
-        return observed
-
-    jobs = [(table, partial(store, table)) for store in (store_valid, store_others) for table in present]
     totals = Counter()
-    for (table, _), observed in zip(jobs, run_concurrently(lake.spark, [job for _, job in jobs])):
-        for name, values in observed.get.items():
+    for table, observed in zip(present, run_concurrently(lake.spark, [partial(store, table) for table in present])):
+        for name, values in observed.items():
             totals.update({(table, run_date, name): value for run_date, value in zip(run_dates, values)})
     stored = _count_alike({name: of_runs(lake.curated(name).read(), run_dates).select(RUN_DATE) for name in present})
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.errors import LakeError
 from guarded_lake.lake import FIELD_TOKENS, Lake, quarantine_policy
-from guarded_lake.operators.dedupe import dedupe_deliveries
+from guarded_lake.operators.layout import Census, dedupe_for_storage, take_census, with_census
 from guarded_lake.operators.shaping import of_runs, run_dates_in
 from guarded_lake.operators.validation import MALFORMED_RECORD, rejected_rows, valid_rows
 from guarded_lake.policy import BIRTH_YEAR, RUN_DATE
@@ -22,16 +22,16 @@ from guarded_lake.session import run_concurrently
 _FIELD_SEPARATORS = (r'[,"\r\n]', r'[,;"\s:{}]')
 
 
-def sealed_valid_rows(lake: Lake, table: str, rows: DataFrame, run_dates: Sequence[str] = ()) -> DataFrame:
+def sealed_valid_rows(lake: Lake, table: str, rows: DataFrame, census: Census | None = None) -> DataFrame:
     """What the curated zone keeps of the rows. Sealing comes last, so no ciphertext is ever shuffled.
 
-    Rows of several run dates are gathered by run date first. Otherwise every task would write a file for each.
+    Without a `census` of the rows, they are scanned once more to take it.
     """
     if table in lake.fernet_tables:
         raise LakeError(f"rotate {table} into the lake first, or its new rows would not show beside the Fernet ones")
     policy = lake.policies[table]
-    kept = dedupe_deliveries(valid_rows(rows, policy), policy)
-    return lake.cipher.seal(kept if len(run_dates) == 1 else kept.hint("rebalance", RUN_DATE), policy)
+    census = take_census(rows, policy) if census is None else census
+    return lake.cipher.seal(dedupe_for_storage(valid_rows(rows, policy), policy, census), policy)
 
 
 def sealed_rejects(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def sealed_rejects(lake: Lake, table: str, rows: DataFrame) -> DataFrame:
 
 def store_curated(lake: Lake, table: str, rows: DataFrame, run_dates: Sequence[str] = ()) -> None:
     """Replace the curated run dates that have valid rows, and `run_dates` even if they have none."""
-    lake.curated(table).replace(sealed_valid_rows(lake, table, rows, run_dates), covering=zip(run_dates))
+    lake.curated(table).replace(sealed_valid_rows(lake, table, rows), covering=zip(run_dates))
 
 
 def store_rejects(lake: Lake, table: str, rows: DataFrame, run_dates: Sequence[str] = ()) -> None:
@@ -68,14 +68,13 @@ def store_deliveries(lake: Lake, deliveries: Mapping[str, DataFrame], run_dates:
         deliveries = {table: of_runs(rows, run_dates) for table, rows in deliveries.items()}
     elif any(lake.curated(table).folder.exists() or lake.quarantine(table).folder.exists() for table in deliveries):
         run_dates = run_dates_in(*deliveries.values())
-    run_concurrently(
-        lake.spark,
-        [
-            partial(store, lake, table, rows, run_dates or ())
-            for store in (store_curated, store_rejects)
-            for table, rows in deliveries.items()
-        ],
-    )
+
+    def store(table: str, rows: DataFrame) -> None:
+        counted, census = with_census(rows, lake.policies[table])
+        store_rejects(lake, table, counted, run_dates or ())
+        lake.curated(table).replace(sealed_valid_rows(lake, table, rows, census()), covering=zip(run_dates or ()))
+
+    run_concurrently(lake.spark, [partial(store, table, rows) for table, rows in deliveries.items()])
 
 
 def curate_patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ from guarded_lake.errors import ConfigError, LakeError
 from guarded_lake.functions.parsing import parse_date
 from guarded_lake.inventory import sealed_copies
 from guarded_lake.lake import FIELD_TOKENS, Lake
-from guarded_lake.operators.joins import lookup
+from guarded_lake.operators.joins import broadcast_if_small, lookup
 from guarded_lake.operators.shaping import of_table
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.policy import PATIENT_TOKEN, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
-from guarded_lake.session import literal_frame, run_concurrently, union_all
+from guarded_lake.session import MAX_CONCURRENT_JOBS, literal_frame, run_concurrently, union_all
 from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.tables import PartitionedTable, SealedTable
 
@@ -62,7 +62,8 @@ def erase_patients(lake: Lake, tokens: DataFrame) -> DataFrame:
     if not names:
         raise ConfigError("no table names a subject to erase")
     orders = _open_orders(lake, tokens)
-    doomed = lake.spark.read.schema(f"{PATIENT_TOKEN} binary").parquet(*[order.path for order in orders])
+    ordered = lake.spark.read.schema(f"{PATIENT_TOKEN} binary").parquet(*[order.path for order in orders])
+    doomed = broadcast_if_small(ordered.distinct(), PATIENT_TOKEN, MAX_CONCURRENT_JOBS)
     tables = [SealedTable(lake.curated(name), lake.policies[name]) for name in names]
     others = [*[SealedTable(lake.unopened_cells(name), lake.policies[name]) for name in names], *sealed_copies(lake)]
     tables += [table for table in others if table.policy.subject and table.storage.folder.exists()]
@@ -109,7 +110,7 @@ def _inspect(lake: Lake, tables: Sequence[SealedTable], doomed: DataFrame) -> tu
         return rows.select(F.lit(place), storage.partition_values(), token).toDF("place", "folder", PATIENT_TOKEN)
 
     stacked = union_all(mentions(place, *table) for place, table in enumerate(tables))
-    flagged = lookup(stacked, doomed.distinct().withColumn("doomed", F.lit(True)), PATIENT_TOKEN, "left")
+    flagged = lookup(stacked, doomed.withColumn("doomed", F.lit(True)), PATIENT_TOKEN, "left")
     sizes, affected = [0] * len(tables), [[] for _ in tables]
     for place, folder, rows, hits in flagged.groupBy("place", "folder").agg(F.count("*"), F.count("doomed")).collect():
         sizes[place] += rows

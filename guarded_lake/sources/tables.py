@@ -20,14 +20,14 @@ from guarded_lake.sources.folders import Folder, OwnFolder, without_wildcards
 Partition = tuple[str, ...]
 
 _FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "json": {
         "ignoreNullFields": "false",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     },
 }
-_CHANGES, _COMMITTED, _APPLIED = "_changes", "_COMMITTED", "_APPLIED"
+_CHANGES, _COMMITTED, _CLEARED, _APPLIED = "_changes", "_COMMITTED", "_CLEARED", "_APPLIED"
 
 
 def empty_frame(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
@@ -64,9 +64,8 @@ class PartitionedTable:
         wanted, change = None if partitions is None else _as_text(partitions), self._open_change()
         if change is None:
             return self._scan(wanted)
-        covered = change._in_place().keys() | change._emptied()
-        unchanged = (self._in_place().keys() if wanted is None else wanted) - covered
-        return union_all([self._scan(unchanged), change._scan(wanted)])
+        current = (self._in_place().keys() if wanted is None else wanted) - change._outdated()
+        return union_all([self._scan(current), change._scan(wanted)])
 
     def partition_values(self) -> Column:
         """A row's partition values as an array of text."""
@@ -129,18 +128,31 @@ class PartitionedTable:
             writer.partitionBy(*self.partition_by).save(self.folder.path)
 
     def _apply(self, change: PartitionedTable) -> None:
-        """New partitions are moved in. The others are overwritten with a copy, so that this can be repeated."""
+        """Empty the outdated partitions, then move the staged files in, so that no row is written a second time.
+
+        A marker parts the two steps. A repeat therefore never empties a partition that has got new files.
+        """
         staged, in_place = change._in_place(), self._in_place()
-        for values in staged.keys() - in_place.keys():
-            self.folder.reveal(staged[values], staged[values].path.removeprefix(f"{change.folder.path}/"))
-        writes = []
-        if rewritten := staged.keys() & in_place.keys():
-            writer = self._writer(change._scan(rewritten)).option("partitionOverwriteMode", "dynamic")
-            writes.append(partial(writer.partitionBy(*self.partition_by).save, self.folder.path, mode="overwrite"))
-        nothing = empty_frame(self.folder.spark, self.types).drop(*self.partition_by)
-        for values in change._emptied() & in_place.keys():
-            writes.append(partial(self._writer(nothing).save, in_place[values].path, mode="overwrite"))
-        run_concurrently(self.folder.spark, writes)
+        nothing = empty_frame(self.folder.spark, self.types)
+
+        def clear(values: Partition) -> None:
+            # Without rows, a partitioned write leaves no file, and a plain one leaves a file with the schema.
+            if values in staged:
+                writer = self._writer(nothing).partitionBy(*self.partition_by)
+            else:
+                writer = self._writer(nothing.drop(*self.partition_by))
+            writer.save(in_place[values].path, mode="overwrite", partitionOverwriteMode="static")
+
+        if not change.folder.child(_CLEARED).exists():
+            outdated = change._outdated() & in_place.keys()
+            run_concurrently(self.folder.spark, [partial(clear, values) for values in outdated])
+            change.folder.add_file(_CLEARED)
+        for values, folder in staged.items():
+            if values in in_place:
+                for name in folder.names():
+                    in_place[values].reveal(folder.child(name), name)
+            else:
+                self.folder.reveal(folder, folder.path.removeprefix(f"{change.folder.path}/"))
         change.folder.add_file(_APPLIED)
 
     def _staged(self, name: str) -> PartitionedTable:
@@ -152,9 +164,11 @@ class PartitionedTable:
                 return change
         return None
 
-    def _emptied(self) -> set[Partition]:
-        """The partitions that this change covers without having rows for them."""
-        return _as_text(json.loads(self.folder.read_file(_COMMITTED)))
+    def _outdated(self) -> set[Partition]:
+        """The partitions that this change covers, with rows or without, as long as they may hold old files."""
+        if self.folder.child(_CLEARED).exists():
+            return set()
+        return self._in_place().keys() | _as_text(json.loads(self.folder.read_file(_COMMITTED)))
 
     def _in_place(self) -> dict[Partition, Folder]:
         found = {(): self.folder}
