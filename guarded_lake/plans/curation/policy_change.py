@@ -13,12 +13,14 @@ from guarded_lake.catalog import PolicyChange
 from guarded_lake.errors import ConfigError
 from guarded_lake.inventory import sealed_copies
 from guarded_lake.lake import FIELD_TOKENS, Lake, quarantine_policy
+from guarded_lake.operators.layout import with_census
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.plans.curation.deliveries import sealed_rejects, sealed_valid_rows, store_deliveries
 from guarded_lake.policy import OBSERVATIONS, RUN_DATE, TablePolicy
 from guarded_lake.records import Records
 from guarded_lake.sandbox import sandbox_lake
 from guarded_lake.session import run_concurrently, union_all
+from guarded_lake.sources.folders import OwnFolder
 from guarded_lake.sources.tables import PartitionedTable
 
 ADMITTED = "admitted"
@@ -48,12 +50,11 @@ def change_policy(lake: Lake, new: TablePolicy) -> Lake:
             raise ConfigError(f"{table} is stored under another policy than the one that it is to be changed from")
         _carry_out(lake, table, last.changes)
 
-    targets, contents = _tables(changed, table), _new_contents(lake, changed, table)
-    staged = run_concurrently(lake.spark, [partial(targets[place].stage, rows) for place, rows in contents.items()])
-    changes = {place: folder.name for place, folder in zip(contents, staged)}
+    staged = _stage_new_contents(lake, changed, table)
+    changes = {place: folder.name for place, folder in staged.items()}
     lake.catalog.add_policy_change(table, PolicyChange(rules, changes))
     _carry_out(changed, table, changes)
-    for folder in staged:
+    for folder in staged.values():
         folder.discard()
     return changed
 
@@ -101,8 +102,8 @@ def _opened_rejects(lake: Lake, table: str) -> DataFrame:
     return lake.cipher.unseal(rejects, quarantine_policy(lake.policies[table]))
 
 
-def _new_contents(lake: Lake, changed: Lake, table: str) -> dict[str, DataFrame]:
-    """What each place that holds rows of the table is to hold instead."""
+def _stage_new_contents(lake: Lake, changed: Lake, table: str) -> dict[str, OwnFolder]:
+    """Stage what each place that holds rows of the table is to hold instead."""
     old, new, targets = lake.policies[table], changed.policies[table], _tables(changed, table)
 
     def conformed(rows: DataFrame, wanted: dict[str, str]) -> DataFrame:
@@ -123,6 +124,9 @@ def _new_contents(lake: Lake, changed: Lake, table: str) -> dict[str, DataFrame]
     rejected = _opened_rejects(lake, table).withColumn(ADMITTED, F.lit(True))
     delivered = conformed(union_all([curated, rejected]), new.delivered_types)
     delivered = delivered.select(*new.delivered_types, ADMITTED, MALFORMED_RECORD)
-    contents[_place(lake, lake.curated(table))] = sealed_valid_rows(changed, table, delivered)
-    contents[_place(lake, lake.quarantine(table))] = sealed_rejects(changed, table, delivered)
-    return contents
+    counted, census = with_census(delivered, changed.policies[table])
+    contents[_place(lake, lake.quarantine(table))] = sealed_rejects(changed, table, counted)
+    jobs = [partial(targets[place].stage, rows) for place, rows in contents.items()]
+    staged = dict(zip(contents, run_concurrently(lake.spark, jobs)))
+    place = _place(lake, lake.curated(table))
+    return staged | {place: targets[place].stage(sealed_valid_rows(changed, table, delivered, census()))}

@@ -13,6 +13,7 @@ from guarded_lake.operators import layout
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.layout import dedupe_for_storage, take_census
 from guarded_lake.plans.curation.deliveries import store_deliveries
+from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
 from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
 from guarded_lake.session import literal_frame
@@ -102,3 +103,14 @@ def test_a_replacement_that_stops_between_two_files_loses_and_repeats_none(spark
     table.finish_open_change()
     assert bag(spark.read.parquet(table.folder.path)) == bag(rows(10))
     assert sum(path.endswith(".parquet") for path in stored_files(table.folder)) == 3
+
+
+def test_a_policy_change_shuffles_and_writes_each_row_once(spark, lake):
+    rejects = [{"encounter": None}, {"code": None}] * 2
+    store_deliveries(lake, {"observations": frame(spark, "observations", *visits(), *rejects)})
+    with executed_plans(spark) as plans:
+        changed = change_policy(lake, PROTECTED_READINGS)
+    states = bag(rows_by_state(changed, "observations"), "row_state")
+    assert states == {("kept",): 60, ("admitted",): 1, ("quarantined",): 2}
+    assert shuffles_of("code", plans) == 1
+    assert sum("Scan parquet" in plan or "Scan json" in plan for plan in plans) == 2
