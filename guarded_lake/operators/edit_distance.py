@@ -38,9 +38,10 @@ def near_pairs(texts: DataFrame, segments_from_size: dict[int, int] = SEGMENTS_F
         .selectExpr("*", "explode(array(-1, 0, 1)) AS shift")
         .where("growth <= length AND IF(second_gap = first_gap + 1, shift = 0, abs(growth - shift) <= 1)")
     )
+    # Signatures take many times the room of their texts. A merge can spill them, which a hash table can't.
     candidates = lookup(
         probes.select("block", _signature(), "growth", F.col("text").alias("text_b")),
-        indexed.select("block", _signature(), F.col("text").alias("text_a")),
+        indexed.select("block", _signature(), F.col("text").alias("text_a")).hint("merge"),
         ["block", "signature"],
     )
     return (

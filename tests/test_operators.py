@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import combinations, product
 from random import Random
@@ -114,6 +115,12 @@ def test_near_pairs_misses_none_with_any_number_of_segments(spark, segments):
     assert bag(ordered) == bag(pair for pair in distances if pair[2] <= 2)
 
 
+def test_near_pairs_keeps_no_hash_table_of_all_signatures(spark):
+    pairs = near_pairs(literal_frame(spark, [(1, "abcdef"), (1, "abcdeg"), (1, "uvwxyz")], "block int, text string"))
+    assert bag(pairs.collect()) == bag([(1, "abcdef", "abcdeg", 1)])
+    assert set(re.findall(r"(\w+Join) \[[^]]*signature", plan_text(pairs))) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("edges_in_memory", [1, 40, 100_000])
 def test_components_follow_long_chains_and_large_hubs(spark, edges_in_memory):
     nodes = [f"n{number}" for number in Random(5).sample(range(700), 700)]
