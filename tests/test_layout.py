@@ -15,11 +15,12 @@ from guarded_lake.operators.layout import dedupe_for_storage, take_census
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
+from guarded_lake.plans.runs.daily import run_lake
 from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
 from guarded_lake.session import literal_frame
 from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.tables import PartitionedTable
-from tests.support import bag, executed_plans, frame, local, stored_files
+from tests.support import RUN, bag, deliver, executed_plans, frame, local, stored_files
 from tests.test_changes import power_cut
 
 PART_ROWS = 20
@@ -114,3 +115,14 @@ def test_a_policy_change_shuffles_and_writes_each_row_once(spark, lake):
     assert states == {("kept",): 60, ("admitted",): 1, ("quarantined",): 2}
     assert shuffles_of("code", plans) == 1
     assert sum("Scan parquet" in plan or "Scan json" in plan for plan in plans) == 2
+
+
+@pytest.fixture
+def bundle(tmp_path) -> str:
+    lines = ["PATIENT,ENCOUNTER,CODE", *["{patient},{id},{code}".format(**row) for row in visits("a")]]
+    return deliver(tmp_path / "in", {"conditions.csv": "\n".join(lines).encode()})
+
+
+def test_a_run_stores_each_patients_rows_side_by_side(lake, bundle):
+    run_lake(lake, bundle, RUN)
+    assert lake.stored("conditions").count() == 30 and patients_are_together(lake.curated("conditions"))
