@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from guarded_lake.operators import layout
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.layout import dedupe_for_storage, take_census
+from guarded_lake.plans.curation.accounting import curate_runs
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
@@ -126,3 +127,11 @@ def bundle(tmp_path) -> str:
 def test_a_run_stores_each_patients_rows_side_by_side(lake, bundle):
     run_lake(lake, bundle, RUN)
     assert lake.stored("conditions").count() == 30 and patients_are_together(lake.curated("conditions"))
+
+
+@pytest.mark.parametrize(("table", "valid"), [("conditions", 30), ("encounters", 15)])
+def test_a_backlog_is_accounted_for_with_one_shuffle(spark, lake, table, valid):
+    with executed_plans(spark) as plans:
+        report = curate_runs(lake, {table: frame(spark, table, *visits())}, ["a", "b"])
+    assert bag(report.where("read_rows > 0")) == bag((table, run, 60, 0, 60 - valid, valid, valid) for run in "ab")
+    assert shuffles_of("code", plans) == 1
