@@ -17,6 +17,7 @@ from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
 from guarded_lake.plans.runs.daily import run_lake
+from guarded_lake.plans.runs.metrics import stage_metrics
 from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
 from guarded_lake.session import literal_frame
 from guarded_lake.sources.folders import Folder
@@ -129,6 +130,14 @@ def test_a_run_stores_each_patients_rows_side_by_side(lake, bundle):
     assert lake.stored("conditions").count() == 30 and patients_are_together(lake.curated("conditions"))
 
 
+def test_a_metered_run_sizes_its_parts_without_reading_the_files_a_third_time(spark, lake, bundle):
+    with executed_plans(spark) as plans:
+        run_lake(lake, bundle, RUN)
+    assert bag(stage_metrics(lake).read(), "stage") == bag(zip(["ingestion", "curation", "leak_check", "marts"]))
+    assert len(stored_files(lake.curated("conditions").folder)) >= 2
+    assert sum("read_pieces" in plan for plan in plans) == 2 and shuffles_of("code", plans) == 1
+
+
 @pytest.mark.parametrize(("table", "valid"), [("conditions", 30), ("encounters", 15)])
 def test_a_backlog_is_accounted_for_with_one_shuffle(spark, lake, table, valid):
     with executed_plans(spark) as plans:
