@@ -13,9 +13,10 @@ from guarded_lake.operators import layout
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.layout import dedupe_for_storage, take_census
 from guarded_lake.plans.curation.accounting import curate_runs
-from guarded_lake.plans.curation.deliveries import store_deliveries
+from guarded_lake.plans.curation.deliveries import store_curated, store_deliveries
 from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
+from guarded_lake.plans.leaks.stored_cells import require_no_leaks
 from guarded_lake.plans.runs.daily import run_lake
 from guarded_lake.plans.runs.metrics import stage_metrics
 from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
@@ -144,3 +145,11 @@ def test_a_backlog_is_accounted_for_with_one_shuffle(spark, lake, table, valid):
         report = curate_runs(lake, {table: frame(spark, table, *visits())}, ["a", "b"])
     assert bag(report.where("read_rows > 0")) == bag((table, run, 60, 0, 60 - valid, valid, valid) for run in "ab")
     assert shuffles_of("code", plans) == 1
+
+
+def test_storing_a_table_and_checking_it_for_leaks_shuffles_it_once(spark, lake):
+    with executed_plans(spark) as plans:
+        store_curated(lake, "conditions", frame(spark, "conditions", *visits()))
+        report = require_no_leaks(lake, literal_frame(spark, [("p14",)], "known_text string"))
+    assert bag(report.where("column_name = 'patient'"), "checked_cells") == bag(zip([30, 30]))
+    assert (shuffles_of("code", plans), shuffles_of("cell", plans)) == (1, 0)
