@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from guarded_lake.functions.csv_text import file_text, first_record, is_utf8
 from guarded_lake.lake import Lake
-from guarded_lake.operators.joins import lookup
-from guarded_lake.operators.shaping import cells, of_table, total
+from guarded_lake.operators.shaping import total
 from guarded_lake.operators.validation import MALFORMED_RECORD
 from guarded_lake.plans.curation.deliveries import store_deliveries
 from guarded_lake.plans.intake.headers import HeaderSummary, admit_headers, summarise_headers
@@ -53,7 +52,7 @@ class SiteFiles:
         self._files = named.where(F.col("table_name").isin(list(lake.policies)))
 
     def admit(self, strict: bool = True) -> HeaderSummary:
-        """Put the headers through `admit_headers`."""
+        """Put the headers through `admit_headers`. The contents are read once, for all tables and reports."""
         content = F.col(FILE_BYTES)
         headed = self._files.withColumns(
             {
@@ -63,8 +62,9 @@ class SiteFiles:
             }
         )
         fault = F.expr("CASE WHEN header IS NULL THEN 'unreadable' WHEN header = '' THEN 'no_header' END")
-        headers = summarise_headers(headed.withColumn(FAULT, fault), self._delivered_policies())
-        admit_headers(self._lake, headers, strict)
+        with cached(headed.drop(FILE_BYTES)) as first_records:
+            headers = summarise_headers(first_records.withColumn(FAULT, fault), self._delivered_policies())
+            admit_headers(self._lake, headers, strict)
         return headers
 
     def curate(self) -> DataFrame:
@@ -112,15 +112,20 @@ def curate_site_files(lake: Lake, files: DataFrame, strict: bool = True) -> Data
 
 def column_contents(lake: Lake, headers: HeaderSummary) -> DataFrame:
     """For each table and name in its headers, the stored cells that aren't null, and their different values."""
-    names = [(table, *column) for table, columns in headers.columns.items() for column in columns.items()]
-    named = literal_frame(lake.spark, names, "table_name string, column_name string, header_name string")
-    parts = [named.selectExpr("table_name", "column_name", "string(NULL) AS cell")]
-    parts += [of_table(cells(lake.records().delivered(table), own), table) for table, own in headers.columns.items()]
-    return (
-        lookup(union_all(parts), named, ["table_name", "column_name"], "left")
-        .groupBy("table_name", F.col("header_name").alias("column_name"))
-        .agg(F.count("cell").alias("filled_cells"), F.count_distinct("cell").alias("distinct_values"))
-    )
+    names = sorted({(table, name) for table, columns in headers.columns.items() for name in columns.values()})
+    numbers = {name: number for number, name in enumerate(names)}
+    listed = [(number, *name) for name, number in numbers.items()]
+    named = literal_frame(lake.spark, listed, "number int, table_name string, column_name string")
+
+    # Cells are counted under a number, since their two names would outweigh most of them.
+    def numbered_cells(table: str, columns: Mapping[str, str]) -> DataFrame:
+        pairs = ", ".join(f"{numbers[table, name]}, string(`{column}`)" for column, name in columns.items())
+        return lake.records().delivered(table).selectExpr(f"stack({len(columns)}, {pairs}) AS (number, cell)")
+
+    parts = [named.selectExpr("number", "string(NULL) AS cell")]
+    parts += [numbered_cells(table, columns) for table, columns in headers.columns.items()]
+    counts = F.count("cell").alias("filled_cells"), F.count_distinct("cell").alias("distinct_values")
+    return F.broadcast(named).join(union_all(parts).groupBy("number").agg(*counts), "number").drop("number")
 
 
 def curate_csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,10 +142,10 @@ def curate_undeclared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         pieces = plan_pieces(literal_frame(spark, [(None, today(), "medications.csv", path)], schema))
         files = files.unionByName(load_pieces(pieces, pieces.first()["size"]))
     lake = sandbox_lake(spark, per_file_policies())
-    with cached(files):
-        batch = SiteFiles(lake, files)
-        headers = batch.admit(strict=False)
-        batch.curate()
+    # Uncached, the large file's pieces are skipped by every table but their own.
+    batch = SiteFiles(lake, files)
+    headers = batch.admit(strict=False)
+    batch.curate()
     return column_contents(lake, headers)
 
 

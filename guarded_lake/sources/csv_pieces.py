@@ -92,8 +92,9 @@ def load_pieces(pieces: DataFrame, total_bytes: int) -> DataFrame:
 
 
 def _tasks(spark: SparkSession, total_bytes: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / MIN_TASK_BYTES))
-    return max(1, busy_cores, total_bytes // MAX_TASK_BYTES)
+    """As many tasks for each busy core, so that no core waits for a last, partial wave of them."""
+    busy_cores = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / MIN_TASK_BYTES)))
+    return busy_cores * max(1, math.ceil(total_bytes / (busy_cores * MAX_TASK_BYTES)))
 
 
 def _with_record_start(ranges: DataFrame) -> DataFrame:

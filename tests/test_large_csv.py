@@ -9,10 +9,11 @@ from random import Random
 import pytest
 
 from guarded_lake.errors import CheckFailed
+from guarded_lake.plans.curation import site_files
 from guarded_lake.plans.intake.reading import LARGE_SENDER, read_csv_file, read_large_csv_file
 from guarded_lake.policy import SHORT_HEADERS, TablePolicy
-from guarded_lake.session import literal_frame
-from guarded_lake.sources import csv_bytes
+from guarded_lake.session import cached, literal_frame
+from guarded_lake.sources import csv_bytes, csv_pieces
 from guarded_lake.sources.csv_files import parse_csv_cells
 from guarded_lake.sources.csv_pieces import load_pieces, plan_pieces
 from tests.support import bag, csv_records, deliver, table_rows
@@ -81,3 +82,23 @@ def test_the_file_in_blocks_reads_as_with_pythons_own_reader(spark, data_dir):
         for fields in records
     ]
     assert bag(read_large_csv_file(spark, data_dir)) == bag(expected)
+
+
+def test_every_core_gets_as_many_tasks_of_a_large_file(spark, tmp_path):
+    source = deliver(tmp_path, {"any.csv": b"a,b\n1,2\n"})
+    pieces = plan_pieces(literal_frame(spark, [(f"file:{source}/any.csv",)], "source_path string"))
+    cores = spark.sparkContext.defaultParallelism
+    assert load_pieces(pieces, (cores + 1) * csv_pieces.MAX_TASK_BYTES).rdd.getNumPartitions() == 2 * cores
+
+
+def test_a_large_file_is_curated_beside_small_ones_without_caching_its_bytes(spark, data_dirs, monkeypatch):
+    held = set()
+
+    def noted(rows):
+        held.update(rows.columns)
+        return cached(rows)
+
+    monkeypatch.setattr(site_files, "cached", noted)
+    counts = site_files.curate_undeclared_columns(spark, data_dirs["sample"])
+    assert ("medications", "instructions") in bag(counts.where("filled_cells > 0"), "table_name", "column_name")
+    assert held and "file_bytes" not in held
