@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -143,12 +143,13 @@ class Lake:
 
         return Records(read, self.policies, self.cipher)
 
-    def pseudonymous_records(self, up_to: str | None = None) -> Records:
+    def pseudonymous_records(self, up_to: str | None = None, deduplicated: Collection[str] = ()) -> Records:
         """The curated zone as far as it reads without decrypting, optionally only up to a run date.
 
         Patients are named by their tokens, birthdates are reduced to `birth_year`, and all other
         sensitive columns are absent. Readable ids are tokenised as they are read, which takes the token key.
         Fernet tables store neither tokens nor years, so they take their own keys too.
+        `deduplicated` names tables that the caller knows to store each record once.
         """
 
         def read(table: str) -> DataFrame:
@@ -164,8 +165,13 @@ class Lake:
             rows = rows.select(BIRTH_YEAR, *columns) if policy.birthdate else rows.select(*columns)
             return rows if up_to is None else rows.where(F.col(RUN_DATE) <= up_to)
 
+        def stays_distinct(table: str) -> bool:
+            # Without a key, rows that differ only in an absent column look like copies.
+            policy = self.policies[table]
+            return bool(policy.key) or set(policy.sealed_columns) <= {policy.subject}
+
         already_valid = {name: replace(policy, required=()) for name, policy in self.policies.items()}
-        return Records(read, TablePolicies(already_valid))
+        return Records(read, TablePolicies(already_valid), deduplicated=set(filter(stays_distinct, deduplicated)))
 
     def _stored_policy(self, table: str) -> TablePolicy:
         """Under an outdated policy, a job would store in plaintext what a change has sealed."""

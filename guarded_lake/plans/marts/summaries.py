@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -105,13 +105,13 @@ MEDICATION_TREND = Mart(
 MARTS: Mapping[str, Mart] = {mart.name: mart for mart in (CONDITION_PREVALENCE, ENCOUNTER_VOLUME, MEDICATION_TREND)}
 
 
-def build_marts(lake: Lake, run_date: str, as_of: bool = False) -> DataFrame:
+def build_marts(lake: Lake, run_date: str, as_of: bool = False, deduplicated: Collection[str] = ()) -> DataFrame:
     """Build the standard marts from the curated zone, without decrypting, and report what each one holds.
 
     They cover the whole zone, or with `as_of` only the deliveries up to the run date. A lake whose policy leaves
-    out a mart's source tables doesn't get that mart.
+    out a mart's source tables doesn't get that mart. `deduplicated` names tables known to store each record once.
     """
-    records = lake.pseudonymous_records(up_to=run_date if as_of else None)
+    records = lake.pseudonymous_records(up_to=run_date if as_of else None, deduplicated=deduplicated)
 
     def build(mart: Mart) -> DataFrame:
         return mart.build(lake, records, run_date).agg(

@@ -27,12 +27,15 @@ def run_lake(lake: Lake, source_dir: str, run_date: str, site_id: int = 0, known
         with meter.stage("ingestion"):
             land_folder(lake, source_dir, run_date, site_id)
         with meter.stage("curation"):
-            counts = curate_runs(lake, read_landed(lake, run_date), [run_date])
+            deliveries = read_landed(lake, run_date)
+            counts = curate_runs(lake, deliveries, [run_date])
             population = sum(row.written_rows for row in counts.where("table_name = 'patients'").collect())
         with meter.stage("leak_check"):
             require_no_leaks(lake, known, run_date=run_date)
         with meter.stage("marts"):
-            return build_marts(lake, run_date)
+            # Curation has just dropped this run's copies. Only another run date could repeat a record.
+            only_this_run = [table for table in deliveries if lake.curated(table).partitions() == {(run_date,)}]
+            return build_marts(lake, run_date, deduplicated=only_this_run)
     finally:
         meter.store(population)
 

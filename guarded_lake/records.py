@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ class Records:
 
     Analyses take one of these and so run alike on raw deliveries (`from_folder`) and on a lake's curated
     zone (`Lake.records`, `Lake.pseudonymous_records`). Those that put tokens in their results need the `cipher`.
+    The tables in `deduplicated` are known to hold each record once, so their current records take no shuffle.
     """
 
     def __init__(
@@ -27,10 +28,12 @@ class Records:
         read: Callable[[str], DataFrame],
         policies: Mapping[str, TablePolicy] = HEALTH_TABLES,
         cipher: Cipher | None = None,
+        deduplicated: Collection[str] = (),
     ):
         self._read = cache(read)
         self.policies = policies
         self.cipher = cipher
+        self._deduplicated = deduplicated
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, cipher: Cipher | None = None) -> Records:
@@ -61,6 +64,8 @@ class Records:
         if BIRTH_YEAR in wanted and BIRTH_YEAR not in rows.columns:
             wanted[BIRTH_YEAR] = parse_year(policy.birthdate).alias(BIRTH_YEAR)
             needed.add(policy.birthdate)
+        if table in self._deduplicated:
+            return rows.select(*wanted.values())
         if not policy.key:
             return rows.drop(RUN_DATE).distinct().select(*wanted.values())
         # Columns after the last needed one can only break ties between rows that look the same anyway.

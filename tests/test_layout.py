@@ -17,7 +17,7 @@ from guarded_lake.plans.curation.deliveries import store_curated, store_deliveri
 from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
 from guarded_lake.plans.leaks.stored_cells import require_no_leaks
-from guarded_lake.plans.runs.daily import run_lake
+from guarded_lake.plans.runs.daily import mart_cells, run_lake
 from guarded_lake.plans.runs.metrics import stage_metrics
 from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
 from guarded_lake.session import literal_frame
@@ -153,3 +153,26 @@ def test_storing_a_table_and_checking_it_for_leaks_shuffles_it_once(spark, lake)
         report = require_no_leaks(lake, literal_frame(spark, [("p14",)], "known_text string"))
     assert bag(report.where("column_name = 'patient'"), "checked_cells") == bag(zip([30, 30]))
     assert (shuffles_of("code", plans), shuffles_of("cell", plans)) == (1, 0)
+
+
+def test_marts_look_for_copies_only_once_a_table_holds_several_run_dates(spark, lake, tmp_path):
+    files = {
+        "medications.csv": b"PATIENT,ENCOUNTER,CODE,DESCRIPTION\np1,e1,1,Pill\np1,e1,1,Pill\np2,e1,1,Pill",
+        "encounters.csv": b"Id,PATIENT,START_AT\ne1,p1,2023-02-01\ne1,p1,2023-01-01",
+    }
+    source = deliver(tmp_path / "in", files)
+    expected = bag([("medication_trend", "Pill", None, 2), ("encounter_volume", "2023-01", None, 1)])
+    for run_date, shuffles in [(RUN, 0), ("2024-04-01", 1)]:
+        with executed_plans(spark) as plans:
+            run_lake(lake, source, run_date)
+        marts = [plan for plan in plans if "prescription_count" in plan or "encounter_count" in plan]
+        assert bag(mart_cells(lake, run_date)) == expected
+        assert shuffles_of("code", marts) == shuffles_of("id", marts) == shuffles
+
+
+def test_rows_that_differ_only_in_a_sealed_column_stay_one_pseudonymous_record(spark, lake):
+    lake.add_columns("medications", ["phone"])
+    phones = literal_frame(spark, [("555-0100",), ("555-0101",)], "phone string")
+    store_curated(lake, "medications", frame(spark, "medications", {}).crossJoin(phones))
+    records = lake.pseudonymous_records(deduplicated=["medications"])
+    assert (records.delivered("medications").count(), records.current("medications", "code").count()) == (2, 1)
