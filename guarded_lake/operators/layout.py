@@ -2,6 +2,7 @@
 
 Each run date is dealt into parts of a bounded size, so a task neither spills nor writes a file for every run date.
 A patient's rows stay next to each other, which lets shuffle blocks and files store what they share only once.
+UUIDs cross the shuffle as bytes, and are text again before anything compares or stores them.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from guarded_lake.functions.uuids import UUID_TEXT_BYTES, pack_uuid, unpack_uuid
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.protection import hidden_values
-from guarded_lake.operators.shaping import unused_name
+from guarded_lake.operators.shaping import compiled_apart, unused_name
 from guarded_lake.operators.validation import is_rejected
 from guarded_lake.policy import RUN_DATE, TablePolicy
 from guarded_lake.session import literal_frame
@@ -29,7 +31,8 @@ MIN_PART_ROWS, MAX_PART_ROWS = 50_000, 400_000
 # Patients and keys are counted in this many hash slots, so a census is small whatever the table's size.
 _SLOTS = 1024
 
-# The valid rows per run date and slot. It steers where rows go, never which ones stay.
+# The valid rows per run date and slot, and the columns that seem to hold UUIDs.
+# It steers where and how rows go, never which ones stay.
 Census = Mapping[str, Any]
 
 
@@ -78,19 +81,23 @@ def dedupe_for_storage(rows: DataFrame, policy: TablePolicy, census: Census) ->
 
     part, parts = unused_name(rows, "_part"), {run: math.ceil(count / part_rows) for run, count in runs.items()}
     within_part = replace(policy, key=(*policy.key, part)) if policy.key else policy
-    kept = dedupe_deliveries(_dealt(rows, parts, lot, part), within_part)
+    uuids = [column for column in _text_columns(rows, policy) if column in (census.get("uuids") or ())]
+    kept = dedupe_deliveries(_dealt(rows, parts, lot, part, uuids), within_part)
     readable = [column for column in record if column not in policy.sensitive]
     return kept.withColumn(part, together).sortWithinPartitions(RUN_DATE, part, *readable).drop(part)
 
 
-def _dealt(rows: DataFrame, parts: Mapping[str, int], lot: Column, name: str) -> DataFrame:
+def _dealt(rows: DataFrame, parts: Mapping[str, int], lot: Column, name: str, uuids: Sequence[str]) -> DataFrame:
     """The rows in as many partitions per run date as `parts` says, chosen by `lot` and numbered in column `name`."""
     shares = zip(parts, accumulate(parts.values(), initial=0), parts.values())
     plan = literal_frame(rows.sparkSession, shares, "_run string, _first int, _parts int")
-    total = sum(parts.values())
-    number = F.coalesce(plan["_first"] + F.pmod(lot, plan["_parts"]), F.pmod(F.xxhash64(RUN_DATE), F.lit(total)))
+    first, total = compiled_apart(plan["_first"]), sum(parts.values())
+    number = F.coalesce(first + F.pmod(lot, plan["_parts"]), F.pmod(F.xxhash64(RUN_DATE), F.lit(total)))
     planned = rows.join(F.broadcast(plan), F.col(RUN_DATE).cast("string") == plan["_run"], "left")
-    return planned.select(rows["*"], number.cast("int").alias(name)).repartitionById(total, name)
+    numbered = planned.select(rows["*"], number.cast("int").alias(name))
+    packed = numbered.withColumns({column: pack_uuid(F.col(f"`{column}`")) for column in uuids})
+    dealt = packed.repartitionById(total, name)
+    return dealt.withColumns({column: unpack_uuid(F.col(f"`{column}`")) for column in uuids})
 
 
 def _census(rows: DataFrame, policy: TablePolicy) -> list[Column]:
@@ -100,15 +107,24 @@ def _census(rows: DataFrame, policy: TablePolicy) -> list[Column]:
         "records": _slot(_record_columns(rows, policy)),
     }
     valid, size = ~is_rejected(rows, policy), F.lit(_SLOTS + 1)
-    return [
+    counts = [
         F.call_function("approx_top_k", F.when(valid, value), size, size).alias(name) for name, value in counted.items()
     ]
+    uuids = [
+        F.when(F.expr(f"avg(int(octet_length(`{column}`) = {UUID_TEXT_BYTES})) > 0.5"), column)
+        for column in _text_columns(rows, policy)
+    ]
+    return [*counts, F.array(*uuids).cast("array<string>").alias("uuids")]
 
 
 def _counts(census: Census, name: str) -> dict:
     return {value: count for value, count in census.get(name) or () if value is not None}
 
 
+def _text_columns(rows: DataFrame, policy: TablePolicy) -> list[str]:
+    return [column for column, kind in rows.dtypes if kind == "string" and column in policy.columns]
+
+
 def _record_columns(rows: DataFrame, policy: TablePolicy) -> list[str]:
     """Columns in which all copies of a record agree."""
     present = set(rows.columns)

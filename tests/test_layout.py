@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import re
+import uuid
 from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from guarded_lake.functions.uuids import pack_uuid, unpack_uuid
 from guarded_lake.operators import layout
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.layout import dedupe_for_storage, take_census
@@ -23,7 +25,7 @@ from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
 from guarded_lake.session import literal_frame
 from guarded_lake.sources.folders import Folder
 from guarded_lake.sources.tables import PartitionedTable
-from tests.support import RUN, bag, deliver, executed_plans, frame, local, stored_files
+from tests.support import RUN, bag, deliver, executed_plans, frame, local, plan_text, stored_files
 from tests.test_changes import power_cut
 
 PART_ROWS = 20
@@ -176,3 +178,41 @@ def test_rows_that_differ_only_in_a_sealed_column_stay_one_pseudonymous_record(s
     store_curated(lake, "medications", frame(spark, "medications", {}).crossJoin(phones))
     records = lake.pseudonymous_records(deduplicated=["medications"])
     assert (records.delivered("medications").count(), records.current("medications", "code").count()) == (2, 1)
+
+
+def made_up_uuid(number: int) -> str:
+    return str(uuid.uuid5(uuid.NAMESPACE_OID, str(number)))
+
+
+def bytes_shuffled_so_far(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_uuids_take_fewer_bytes_in_the_shuffle_than_their_text(spark, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_PART_ROWS", 500)
+    monkeypatch.setattr(layout, "MAX_PART_ROWS", 500)
+    policy, columns = HEALTH_TABLES["encounters"], ["id", "patient", "organization", "provider"]
+    ids = [{name: made_up_uuid(4 * row + place) for place, name in enumerate(columns)} for row in range(4000)]
+    rows = frame(spark, "encounters", *ids).coalesce(2)
+    kept = dedupe_for_storage(rows, policy, take_census(rows, policy))
+    before = bytes_shuffled_so_far(spark)
+    assert bag(kept.collect()) == bag(rows)
+    assert 0 < bytes_shuffled_so_far(spark) - before < 0.7 * 36 * len(columns) * len(ids)
+    fused_steps = re.findall(r"\*\(\d+\) .*", plan_text(kept))
+    assert fused_steps and not any("unhex" in step for step in fused_steps)
+
+
+def test_any_text_among_uuids_is_kept_and_compared_byte_for_byte(spark):
+    one = made_up_uuid(0)
+    odd = [one, one.upper(), f"{one}\n", f" {one}", one.replace("-", ""), "-" * 36, "é" * 8, "", None]
+    odd += [letter * size for letter in "a\0" for size in (15, 16, 17)]
+    texts = literal_frame(spark, zip(odd), "text string")
+    own_bytes = literal_frame(spark, [(uuid.UUID(one).bytes,)], "text binary").select(F.col("text").cast("string"))
+    assert texts.union(own_bytes).where(~unpack_uuid(pack_uuid(F.col("text"))).eqNullSafe(F.col("text"))).isEmpty()
+
+    policy, values = HEALTH_TABLES["encounters"], [*odd, *map(made_up_uuid, range(30))]
+    versions = [{"id": key, "provider": value} for place, key in enumerate(values) for value in values[place:][:2]]
+    rows = frame(spark, "encounters", *versions)
+    assert bag(dedupe_for_storage(rows, policy, take_census(rows, policy))) == bag(dedupe_deliveries(rows, policy))
