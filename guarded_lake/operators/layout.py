@@ -2,6 +2,7 @@
 
 Each run date is dealt into parts of a bounded size, so a task neither spills nor writes a file for every run date.
 A patient's rows stay next to each other, which lets shuffle blocks and files store what they share only once.
+A patient with too many rows for that is dealt out visit by visit, and a visit with too many record by record.
 UUIDs cross the shuffle as bytes, and are text again before anything compares or stores them.
 """
 
@@ -28,7 +29,7 @@ from guarded_lake.session import literal_frame
 
 MIN_PART_ROWS, MAX_PART_ROWS = 50_000, 400_000
 
-# Patients and keys are counted in this many hash slots, so a census is small whatever the table's size.
+# Patients, visits and keys are counted in this many hash slots, so a census is small whatever the table's size.
 _SLOTS = 1024
 
 # The valid rows per run date and slot, and the columns that seem to hold UUIDs.
@@ -75,9 +76,10 @@ def dedupe_for_storage(rows: DataFrame, policy: TablePolicy, census: Census) ->
 
     # Without a secret, a row's place in storage would tell whose it is.
     (salt,) = hidden_values(rows.sparkSession, secrets.token_bytes(16))
-    group, record = _group_columns(rows, policy), _record_columns(rows, policy)
-    together = F.xxhash64(salt, *group)
-    lot = F.when(_slot(group).isin(crowded("groups")), F.xxhash64(salt, *record)).otherwise(together)
+    group, visit, record = _group_columns(rows, policy), _visit_columns(rows, policy), _record_columns(rows, policy)
+    together, by_visit, by_record = (F.xxhash64(salt, *columns) for columns in (group, visit, record))
+    spread = F.when(_slot(visit).isin(crowded("visits")), by_record).otherwise(by_visit)
+    lot = F.when(_slot(group).isin(crowded("groups")), spread).otherwise(together)
 
     part, parts = unused_name(rows, "_part"), {run: math.ceil(count / part_rows) for run, count in runs.items()}
     within_part = replace(policy, key=(*policy.key, part)) if policy.key else policy
@@ -104,6 +106,7 @@ def _census(rows: DataFrame, policy: TablePolicy) -> list[Column]:
     counted = {
         "runs": F.col(RUN_DATE).cast("string"),
         "groups": _slot(_group_columns(rows, policy)),
+        "visits": _slot(_visit_columns(rows, policy)),
         "records": _slot(_record_columns(rows, policy)),
     }
     valid, size = ~is_rejected(rows, policy), F.lit(_SLOTS + 1)
@@ -137,5 +140,11 @@ def _group_columns(rows: DataFrame, policy: TablePolicy) -> list[str]:
     return [policy.subject] if policy.subject in record else record
 
 
+def _visit_columns(rows: DataFrame, policy: TablePolicy) -> list[str]:
+    """The group's columns and the record's next required one, which in the clinical tables is the encounter."""
+    group, record = _group_columns(rows, policy), _record_columns(rows, policy)
+    return group + [column for column in policy.required if column in record and column not in group][:1]
+
+
 def _slot(columns: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_SLOTS))

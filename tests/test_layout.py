@@ -216,3 +216,12 @@ def test_any_text_among_uuids_is_kept_and_compared_byte_for_byte(spark):
     versions = [{"id": key, "provider": value} for place, key in enumerate(values) for value in values[place:][:2]]
     rows = frame(spark, "encounters", *versions)
     assert bag(dedupe_for_storage(rows, policy, take_census(rows, policy))) == bag(dedupe_deliveries(rows, policy))
+
+
+def test_a_patient_with_most_of_a_backlog_is_spread_visit_by_visit(spark, lake):
+    rows = [{"encounter": f"e{visit}", "code": code, "run_date": "a"} for visit in range(60) for code in "12"]
+    report = curate_runs(lake, {"conditions": frame(spark, "conditions", *rows * 2)}, ["a"])
+    assert bag(report.where("read_rows > 0")) == bag([("conditions", "a", 240, 0, 120, 120, 120)])
+    files = local(lake.curated("conditions").folder).rglob("*.parquet")
+    visits_per_file = [len(pq.read_table(path)["encounter"].unique()) for path in files]
+    assert sum(visits_per_file) == 60 and max(visits_per_file) <= PART_ROWS
