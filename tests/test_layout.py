@@ -18,7 +18,7 @@ from guarded_lake.plans.curation.accounting import curate_runs
 from guarded_lake.plans.curation.deliveries import store_curated, store_deliveries
 from guarded_lake.plans.curation.policy_change import PROTECTED_READINGS, change_policy, rows_by_state
 from guarded_lake.plans.curation.retention import erase_patients, tokens_of
-from guarded_lake.plans.leaks.stored_cells import require_no_leaks
+from guarded_lake.plans.leaks.stored_cells import leak_report, require_no_leaks
 from guarded_lake.plans.runs.daily import mart_cells, run_lake
 from guarded_lake.plans.runs.metrics import stage_metrics
 from guarded_lake.policy import CONDITIONS, HEALTH_TABLES
@@ -225,3 +225,16 @@ def test_a_patient_with_most_of_a_backlog_is_spread_visit_by_visit(spark, lake):
     files = local(lake.curated("conditions").folder).rglob("*.parquet")
     visits_per_file = [len(pq.read_table(path)["encounter"].unique()) for path in files]
     assert sum(visits_per_file) == 60 and max(visits_per_file) <= PART_ROWS
+
+
+def test_the_gate_finds_a_readable_uuid_that_was_shuffled_as_bytes(spark, lake, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_PART_ROWS", 500)
+    monkeypatch.setattr(layout, "MAX_PART_ROWS", 500)
+    columns = ["patient", "encounter", "description"]
+    ids = [{name: made_up_uuid(3 * row + place) for place, name in enumerate(columns)} for row in range(2000)]
+    before = bytes_shuffled_so_far(spark)
+    store_curated(lake, "conditions", frame(spark, "conditions", *ids).coalesce(2))
+    report = leak_report(lake, literal_frame(spark, zip(ids[0].values()), "known_text string"), ["conditions"])
+    assert 0 < bytes_shuffled_so_far(spark) - before < 0.8 * 36 * len(columns) * len(ids)
+    leaks = bag(report.where("leaking_cells > 0"), "column_name", "checked_cells", "leaking_cells")
+    assert leaks == bag([("encounter", 2000, 1), ("description", 2000, 1)])
