@@ -5,15 +5,18 @@ The values are secrets, so they never become literals of a plan.
 
 from __future__ import annotations
 
+import secrets
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guarded_lake.operators.joins import lookup
+from guarded_lake.functions.crypto import sha256
+from guarded_lake.operators.joins import broadcast_if_small, lookup
 from guarded_lake.operators.protection import hidden_values
 from guarded_lake.operators.shaping import computed_once
+from guarded_lake.session import materialize
 
 # A list up to this size, of values up to this length, is matched in place as one pattern.
 INLINE_VALUES = 1_000
@@ -37,20 +40,18 @@ def contained_values(rows: DataFrame, text: str, values: DataFrame, carry: Seque
     shapes, has_long_values = _lead_shapes(heads.select(lead, F.length("value") > _HEAD).toDF("lead", "is_long"))
 
     carried, digest = rows.select(*carry).columns, F.unhex(F.sha2(text, 256)).alias("_whole_text")
+    cut = computed_once(rows, "stretch", _stretches(rows.sparkSession, F.col(text), shapes))
+    candidates = cut.where(F.size("stretch") > 0)
     # The text is left behind before a row multiplies, or each of its stretches would drag all of it along.
-    stretches = (
-        computed_once(rows, "stretch", _stretches(rows.sparkSession, F.col(text), shapes))
-        .where(F.size("stretch") > 0)
-        .select(*carry, digest, "stretch")
-        .withColumn("stretch", F.explode("stretch"))
-    )
+    stretches = candidates.select(*carry, digest, "stretch").withColumn("stretch", F.explode("stretch"))
     leads = F.array_distinct(F.array(*[F.left("stretch", F.lit(length)) for length in shapes or [_LEAD]]))
     begun = lookup(stretches.withColumn("lead", F.explode(leads)), lengths, "lead")
     prefixes = begun.withColumn("head", F.expr("explode(transform(lengths, length -> left(stretch, length)))"))
     matches = lookup(prefixes, heads, "head")
     found = matches.where("head = value").select(*carried, "value")
     if has_long_values:
-        with_text = lookup(matches.where("head != value"), rows.select(digest, text).distinct(), "_whole_text")
+        long_texts = candidates.where(F.octet_length(text) > _HEAD).select(digest, text).distinct()
+        with_text = lookup(matches.where("head != value"), long_texts, "_whole_text")
         found = found.union(with_text.where(F.contains(text, "value")).select(*carried, "value"))
     return found.distinct()
 
@@ -58,16 +59,20 @@ def contained_values(rows: DataFrame, text: str, values: DataFrame, carry: Seque
 def flag_containing(rows: DataFrame, text: str, values: DataFrame, flag: str) -> DataFrame:
     """Add whether each row's text contains any `value`, null where the text is.
 
-    A short list is matched without a shuffle, and a long one is joined.
+    A short list, however often it repeats its values, is matched in place. A long one is joined, and the digests of
+    the texts that it hits are brought to the rows. The rows are shuffled only if those are too many to broadcast.
     """
-    values = _usable(values)
+    values = _usable(values).distinct()
     if_short = F.when(F.length("value") <= INLINE_VALUE_LENGTH, F.col("value"))
     listed = [value for (value,) in values.select(if_short).limit(INLINE_VALUES + 1).collect()]
     if len(listed) <= INLINE_VALUES and None not in listed:
         (pattern,) = hidden_values(rows.sparkSession, _any_of(listed).encode())
         return rows.withColumn(flag, F.regexp_instr(text, pattern.cast("string")) > 0)
-    digest = F.unhex(F.sha2(text, 256)).alias("_text_digest")
-    hits = contained_values(rows, text, values, [digest]).drop("value").distinct().withColumn(flag, F.lit(True))
+    # The digests get stored, and without a secret a short text could be guessed from its digest.
+    (salt,) = hidden_values(rows.sparkSession, secrets.token_bytes(16))
+    digest = sha256(salt, F.col(text).cast("binary")).alias("_text_digest")
+    digests = materialize(contained_values(rows, text, values, [digest]).drop("value").distinct())
+    hits = broadcast_if_small(digests.withColumn(flag, F.lit(True)), "_text_digest", joins=1)
     flagged = lookup(rows.select("*", digest), hits, "_text_digest", "left").drop("_text_digest")
     return flagged.withColumn(flag, F.when(F.isnotnull(text), F.isnotnull(flag)))
 

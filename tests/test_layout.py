@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from itertools import groupby
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from guarded_lake.functions.uuids import pack_uuid, unpack_uuid
-from guarded_lake.operators import layout
+from guarded_lake.operators import joins, layout, substrings
 from guarded_lake.operators.dedupe import dedupe_deliveries
 from guarded_lake.operators.layout import dedupe_for_storage, take_census
 from guarded_lake.plans.curation.accounting import curate_runs
@@ -238,3 +239,38 @@ def test_the_gate_finds_a_readable_uuid_that_was_shuffled_as_bytes(spark, lake,
     assert 0 < bytes_shuffled_so_far(spark) - before < 0.8 * 36 * len(columns) * len(ids)
     leaks = bag(report.where("leaking_cells > 0"), "column_name", "checked_cells", "leaking_cells")
     assert leaks == bag([("encounter", 2000, 1), ("description", 2000, 1)])
+
+
+@pytest.mark.parametrize(
+    "others",
+    [
+        pytest.param(["Zed 0"] * 1500, id="repeated"),
+        pytest.param([f"Zed {number}" for number in range(1500)], id="many"),
+        pytest.param(["Zed " * 60], id="long"),
+    ],
+)
+def test_the_gate_shuffles_no_clean_cell_whatever_the_known_values(spark, lake, settings, others):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    stored, clean = lake.curated("conditions"), 20_000
+    store_curated(lake, "conditions", frame(spark, "conditions", {}))
+    description = F.when(F.col("id") < clean, F.sha2(F.col("id").cast("string"), 256)).otherwise(f"Ask {others[-1]}.")
+    stored.replace(stored.read().crossJoin(spark.range(clean + 2)).withColumn("description", description))
+
+    before = bytes_shuffled_so_far(spark)
+    report = leak_report(lake, literal_frame(spark, zip(others), "known_text string"), ["conditions"])
+    assert bytes_shuffled_so_far(spark) - before < 16 * clean
+    leaks = bag(report.where("leaking_cells > 0"), "column_name", "checked_cells", "leaking_cells")
+    assert leaks == bag([("description", clean + 2, 2)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_few_or_many_hits_are_flagged_by_digests_that_give_no_text_away(spark, settings, monkeypatch, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    expected = [("Zed 7", True), ("Zed 7", True), ("Zed", False), (None, None)]
+    texts = literal_frame(spark, [row[:1] for row in expected], "text string")
+    values = literal_frame(spark, [(f"Zed {number}",) for number in range(1500)], "value string")
+    flagged = substrings.flag_containing(texts, "text", values, "hit")
+    assert bag(flagged, "text", "hit") == bag(expected)
+    ((digest,),) = spark.read.parquet(*flagged.inputFiles()).collect()
+    assert digest != hashlib.sha256(b"Zed 7").digest() and b"Zed 7" not in digest
